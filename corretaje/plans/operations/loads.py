@@ -48,7 +48,7 @@ def _tally(table: str, before: DataFrame, after: DataFrame, weight: Column) -> D
         n_before.alias("n_before"),
         (n_before - n_after).alias("n_deleted"),
         n_after.alias("n_after"),
-        F.count_distinct("batchname").alias("n_batches_after"),
+        F.count_distinct(F.when(F.col("n_after") > 0, F.col("batchname"))).alias("n_batches_after"),
     )
 
 

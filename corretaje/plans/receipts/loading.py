@@ -76,4 +76,10 @@ def with_holds(receipts: DataFrame) -> DataFrame:
     trigger = is_collected_before_issued()
     noted = receipts.withColumns({"old_estadoreg": F.col("estadoreg"), "is_trigger": holds(trigger)})
     flagged = flag_matching(noted, receipts.where(trigger), MOVEMENT, "held")
-    return update_where(flagged, F.col("held"), {"estadoreg": F.lit(AWAITING_ISSUE)})
+    # A trigger with a null in its movement does not match itself.
+    return update_where(flagged, F.col("held") | F.col("is_trigger"), {"estadoreg": F.lit(AWAITING_ISSUE)}, flag="held")
+
+
+def counts_by_month(receipts: DataFrame) -> DataFrame:
+    """Rows per month number of the data day, movement type and description. The years are merged."""
+    return receipts.groupBy(F.month("fecha_datos").alias("mes"), "tipo_mvto", "desc_mvto").agg(F.count("*").alias("n_rows"))

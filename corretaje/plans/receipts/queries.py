@@ -70,6 +70,11 @@ def reload_receipts(
     return reloaded.rows.select("id", "origen", *RECEIPT_KEY, "importe_mvto_riesgo", "batchname")
 
 
+def movements_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many receipt movements of each type fall in each month of the year, to see the season's usual load."""
+    return loading.counts_by_month(BackOffice(spark, data_dir).receipts)
+
+
 def collected_before_issued(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collections that were sent on for commission although their receipt has not been issued."""
     return BackOffice(spark, data_dir).receipts.where(loading.is_collected_before_issued()).select(_FOUND_COLUMNS)

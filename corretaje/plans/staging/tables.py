@@ -101,7 +101,15 @@ STAGED_TRANSACTIONS = _staging_table(
 
 STAGED_ASSIGNMENTS = _staging_table(
     "staged_assignments",
-    {**_HEAD, "setnumber": INT, **typed(40, "payeeid payeetype"), **typed(127, "positionname titlename"), **_generic_slots(16)},
+    {
+        **_HEAD,
+        # An assignment is not refused for the name of its file.
+        **typed(TEXT, "file_name_out file_name_in batchname"),
+        "setnumber": INT,
+        **typed(40, "payeeid payeetype"),
+        **typed(127, "positionname titlename"),
+        **_generic_slots(16),
+    },
     required=(*TRANSACTION_KEY, "positionname"),
 )
 
