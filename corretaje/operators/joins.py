@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corretaje.functions import ColumnOrName, all_of, as_column, holds
+from corretaje.sources.workspace import materialize
 
 # Columns that both sides have, or for each key column of the lookup side the value that it must equal.
 JoinKeys = Sequence[str] | Mapping[str, ColumnOrName]
@@ -52,6 +53,15 @@ def _distinct_keys(other: DataFrame, on: JoinKeys) -> DataFrame:
     return other.select(*on).distinct()
 
 
+def measured_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct complete keys of `rows`, computed now.
+
+    Spark starts shuffling both sides of a join before it learns that one is small. Given keys of a known size, it
+    broadcasts them if it can, and a wide table that only a few keys change is not shuffled at all.
+    """
+    return materialize(rows.select(*key).dropna().distinct())
+
+
 def matching(rows: DataFrame, other: DataFrame, on: JoinKeys) -> DataFrame:
     """The rows whose key occurs in `other`. A key with a null matches nothing."""
     return attach(rows, _distinct_keys(other, on), on, "left_semi")

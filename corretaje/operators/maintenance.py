@@ -1,23 +1,14 @@
 """Operations on published tables: upserts, dated backups and schema changes."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corretaje.operators.joins import matching, not_matching
+from corretaje.operators.joins import matching, measured_keys, not_matching
 from corretaje.sources.schemas import SchemaError, Table, require_values
-from corretaje.sources.warehouse import (
-    PART,
-    Change,
-    Warehouse,
-    append,
-    new_part_name,
-    replace,
-    replace_parts,
-    stored_part,
-)
+from corretaje.sources.warehouse import PART, Change, Warehouse, append, replace, replace_parts, stored_part
 
 
 def create_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -34,34 +25,33 @@ def not_stored(rows: DataFrame, warehouse: Warehouse, tables: Sequence[str], key
     return rows
 
 
-def upsert(
-    warehouse: Warehouse,
-    table: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    *,
-    keys: DataFrame | None = None,
-    merge: Callable[[DataFrame], DataFrame] | None = None,
-) -> Change:
-    """The change that takes the stored rows with the keys of `rows` out of the table, and adds `rows`.
-
-    Only the parts that hold such a key are rewritten; finding them reads the key columns alone. `keys` gives the
-    keys to take out where these are not just those of `rows`. With `merge`, what is added is its result for the
-    new rows together with the ones taken out.
-    """
-    keys = rows if keys is None else keys
-    touched = []
-    if table in warehouse:
-        located = warehouse.read(table).select(*key, stored_part().alias(PART))
-        touched = [row[PART] for row in matching(located, keys, key).select(PART).distinct().collect()]
-    if not touched:
-        return append(table, merge(rows) if merge else rows)
+def take_out(warehouse: Warehouse, table: str, keys: DataFrame, key: Sequence[str]) -> tuple[Change, DataFrame]:
+    """The change that removes the stored rows with some keys, and those rows.
 
+    Only the parts that hold such a key are rewritten. Finding them reads the key columns alone, and yields the
+    usually few keys that really occur, so the wide rows need not be shuffled.
+    """
+    located = warehouse.read(table).select(*key, stored_part().alias(PART))
+    hits = measured_keys(matching(located, keys, key), [*key, PART])
+    touched = [row[PART] for row in hits.select(PART).distinct().collect()]
     stored = warehouse.read(table, touched)
-    if merge:
-        rows = merge(rows.union(matching(stored, keys, key).select(rows.columns)))
-    staying = not_matching(stored.withColumn(PART, stored_part()), keys, key)
-    return replace_parts(table, staying.unionByName(rows.withColumn(PART, F.lit(new_part_name()))), F.col(PART), touched)
+    staying = not_matching(stored.withColumn(PART, stored_part()), hits, key)
+    return replace_parts(table, staying, F.col(PART), touched), matching(stored, hits, key)
+
+
+def delete_keys(warehouse: Warehouse, tables: Iterable[str], keys: DataFrame, key: Sequence[str]) -> list[Change]:
+    """The changes that remove the rows with some keys from those of the tables that exist."""
+    return [take_out(warehouse, table, keys, key)[0] for table in tables if table in warehouse]
+
+
+def upsert(
+    warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> list[Change]:
+    """The changes that replace the stored rows with the keys of `rows` by what `merge` makes of old and new together."""
+    if table not in warehouse:
+        return [append(table, merge(rows))]
+    removal, old = take_out(warehouse, table, rows, key)
+    return [removal, append(table, merge(rows.union(old.select(rows.columns))))]
 
 
 def backup_name(table: str, day: date) -> str:

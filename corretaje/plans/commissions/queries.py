@@ -10,7 +10,7 @@ from corretaje.plans.commissions import closing, reports, statistics
 from corretaje.plans.commissions.points import rolling_points
 from corretaje.sources import schemas
 from corretaje.sources.back_office import BackOffice
-from corretaje.sources.catalog import period_parts
+from corretaje.sources.catalog import of_months, period_parts
 from corretaje.sources.sheets import SHEET_OPTIONS
 from corretaje.sources.warehouse import append, replace_parts
 
@@ -107,10 +107,11 @@ def month_end_close(
 
 def freeze_months(office: BackOffice, months: Months) -> None:
     """Store the main report of some months, or of all, in place of what was stored for them."""
-    results = schemas.require_values(_results(office, months), ["periodseq", "creditseq"])
+    catalog = office.catalog
+    results = reports.premium_results(of_months(office.credits, catalog, months), office.transactions, office.agents, catalog)
     # Rebalancing gathers each period in few files, and still splits a large one over many tasks.
-    by_period = results.hint("rebalance", "periodseq")
-    office.warehouse.publish(replace_parts(RESULTS, by_period, F.col("periodseq"), period_parts(office.catalog, months)))
+    by_period = schemas.require_values(results, ["periodseq", "creditseq"]).hint("rebalance", "periodseq")
+    office.warehouse.publish(replace_parts(RESULTS, by_period, F.col("periodseq"), period_parts(catalog, months)))
 
 
 def freeze_commission_results(

@@ -9,7 +9,7 @@ from corretaje.functions.dates import Months, in_months
 from corretaje.functions.keys import commission_kind, is_commission
 from corretaje.functions.text import without_commas
 from corretaje.operators.joins import not_matching
-from corretaje.sources.catalog import currencies, periods
+from corretaje.sources.catalog import currencies, of_months, periods
 from corretaje.sources.sheets import as_sheet
 from corretaje.sources.slots import named_agents, named_credits, named_transactions
 
@@ -59,7 +59,7 @@ def _with_agent_and_transaction(
     """
     own_keys = {"positionseq": "credited_position", "salestransactionseq": "credited_transaction"}
     return (
-        named_credits(credits)
+        named_credits(of_months(credits, catalog, months))
         .withColumnsRenamed(own_keys)
         .join(periods(catalog, months), "periodseq")
         .join(named_agents(agents), F.col("credited_position") == F.col("positionseq"), "left")

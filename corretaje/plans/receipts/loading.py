@@ -8,7 +8,7 @@ from corretaje.functions import holds
 from corretaje.functions.amounts import total
 from corretaje.functions.keys import policy_number
 from corretaje.operators.edits import update_where
-from corretaje.operators.joins import flag_matching, not_matching
+from corretaje.operators.joins import flag_matching, measured_keys, not_matching
 from corretaje.sources.schemas import RECEIPTS
 
 # Movement type of a collection, situation of a receipt not issued yet, and the states before and during a hold.
@@ -51,7 +51,7 @@ def load_summary(lines: DataFrame) -> DataFrame:
 
 def next_history(history: DataFrame, load: DataFrame) -> DataFrame:
     """The history rows that the load does not send again (`origen` HIST), and all of the load (LOAD)."""
-    staying = not_matching(history, load, RECEIPT_KEY)
+    staying = not_matching(history, measured_keys(load, RECEIPT_KEY), RECEIPT_KEY)
     return staying.withColumn("origen", F.lit("HIST")).unionByName(load.withColumn("origen", F.lit("LOAD")))
 
 
@@ -75,7 +75,7 @@ def with_holds(receipts: DataFrame) -> DataFrame:
     """
     trigger = is_collected_before_issued()
     noted = receipts.withColumns({"old_estadoreg": F.col("estadoreg"), "is_trigger": holds(trigger)})
-    flagged = flag_matching(noted, receipts.where(trigger), MOVEMENT, "held")
+    flagged = flag_matching(noted, measured_keys(receipts.where(trigger), MOVEMENT), MOVEMENT, "held")
     # A trigger with a null in its movement does not match itself.
     return update_where(flagged, F.col("held") | F.col("is_trigger"), {"estadoreg": F.lit(AWAITING_ISSUE)}, flag="held")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corretaje.codes import RECEIPT_KEY
 from corretaje.defaults import RUN_TIME
 from corretaje.functions.dates import instant
-from corretaje.operators.maintenance import upsert
+from corretaje.operators.maintenance import delete_keys
 from corretaje.operators.search import Search, search
 from corretaje.plans.portfolio.queries import QUEUE, repair_all
 from corretaje.plans.receipts import lateness, loading, reprocessing
@@ -45,14 +45,15 @@ def validate_receipt_loads(spark: SparkSession, data_dir: str, out_dir: str | No
     office = BackOffice(spark, data_dir, out_dir)
     office.check(RECEIPTS)
     warehouse = office.warehouse
-    lines = materialize(loading.screened_lines(office.receipts))
-    complete = F.col("reason").isNull()
-    outputs = {
-        HISTORY: lines.where(complete).select(RECEIPTS.columns),
-        NOT_VALIDATED: lines.where(~complete).select(*RECEIPTS.columns, "reason"),
-    }
-    warehouse.publish(*(upsert(warehouse, table, rows, ["batchname"], keys=lines) for table, rows in outputs.items()))
-    return loading.load_summary(lines)
+    lines = loading.screened_lines(office.receipts)
+    unloaded = warehouse.write(*delete_keys(warehouse, [HISTORY, NOT_VALIDATED], office.receipts, ["batchname"]))
+    rejected, loaded = warehouse.write_split(
+        F.col("reason").isNotNull(),
+        append(NOT_VALIDATED, lines, notes=["n_copies"]),
+        append(HISTORY, lines, notes=["n_copies", "reason"]),
+    )
+    warehouse.commit(*unloaded, rejected, loaded)
+    return loading.load_summary(loaded.rows.union(rejected.rows))
 
 
 def reload_receipts(
@@ -107,8 +108,10 @@ def reprocess_receipts(
         if QUEUE not in warehouse:
             repair_all(office, run_time)
         receipts, transactions = office.receipts, office.transactions
-        rematched = materialize(reprocessing.rematch(receipts, warehouse.read(QUEUE), office.portfolio, transactions))
-        created = reprocessing.new_transactions(rematched, transactions)
+        queued = materialize(reprocessing.queued_receipts(receipts, warehouse.read(QUEUE)))
+        holders = materialize(reprocessing.cover_holders(office.portfolio, queued))
+        rematched = materialize(reprocessing.rematch(queued, holders, transactions))
+        created = reprocessing.new_transactions(rematched, holders, transactions)
         warehouse.publish(
             *office.extend(TRANSACTIONS, created.drop("id")),
             replace(RECEIPTS.name, reprocessing.marked_processed(receipts, rematched)),

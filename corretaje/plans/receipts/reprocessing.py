@@ -48,48 +48,37 @@ def _transaction_key() -> dict[str, Column]:
     }
 
 
-def _active_covers(portfolio: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per wanted cover and start date: its product, the sum of its shares, and its agents as `assignments`.
+def queued_receipts(receipts: DataFrame, queue: DataFrame) -> DataFrame:
+    """The receipts in the queue that are still unmatched, with their cover and their transaction key."""
+    return matching(unmatched_receipts(receipts), queue, ["id"]).withColumns(_transaction_key())
 
-    Copies of a row are merged first, so a list is as long as the cover has different agents with a share.
-    """
+
+def cover_holders(portfolio: DataFrame, queued: DataFrame) -> DataFrame:
+    """The agents on the active rows that have a queued receipt's cover and start date. Copies of a row count once."""
     active = by_cover(portfolio.where(F.col("activo") == 1)).withColumnRenamed("fecha_efecto", "fecha_efecto_anualidad")
-    agents = (
-        matching(active, wanted, _DATED_COVER)
+    return (
+        matching(active, queued, _DATED_COVER)
         .groupBy(*_DATED_COVER, "cod_mediador", "cod_subclave")
         .agg(F.max("p_intermediacion").alias("share"), F.min("idproduct").alias("productid"))
     )
-    is_paid = position_name().isNotNull() & (F.col("cod_mediador") != codes.DIRECT_CHANNEL) & (F.col("share") > 0)
-    paid = F.sort_array(F.collect_list(F.when(is_paid, F.struct("cod_mediador", "cod_subclave", "share"))))
-
-    def assignment(agent: Column, index: Column) -> Column:
-        code, subkey = agent["cod_mediador"], agent["cod_subclave"]
-        return F.struct(index + 1, position_name(code, subkey), code, subkey, agent["share"] / 100)
-
-    return agents.groupBy(*_DATED_COVER).agg(
-        F.min("productid").alias("productid"),
-        F.sum("share").alias("shares"),
-        F.transform(paid, assignment).cast(TRANSACTIONS.types["assignments"]).alias("assignments"),
-    )
 
 
-def rematch(receipts: DataFrame, queue: DataFrame, portfolio: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The queued receipts that are still unmatched, with their transaction key, their cover and a `status`.
+def rematch(queued: DataFrame, holders: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The queued receipts with a `status`.
 
     It is the first that applies of INVALID (incomplete key, date or amount), NO_COVER (no active row with the
     receipt's start date), BAD_SHARES (the cover's shares add up to nothing, or to over 100), SUPERSEDED (a later
     copy is queued too), ALREADY_STORED (its transaction exists) and CREATED.
     """
-    queued = matching(unmatched_receipts(receipts), queue, ["id"]).withColumns(_transaction_key())
+    covers = holders.groupBy(*_DATED_COVER).agg(F.sum(F.greatest("share", F.lit(0))).alias("shares"))
     latest = queued.groupBy(*TRANSACTION_KEY).agg(F.max(F.struct("createdate", "id"))["id"].alias("latest_id"))
-    rows = attach(queued, _active_covers(portfolio, queued), _DATED_COVER)
-    rows = flag_matching(attach(rows, latest, TRANSACTION_KEY), transactions, TRANSACTION_KEY, "stored")
+    rows = attach(attach(queued, covers, _DATED_COVER), latest, TRANSACTION_KEY)
+    rows = flag_matching(rows, transactions, TRANSACTION_KEY, "stored")
     incomplete = any_of(F.col(name).isNull() for name in (*TRANSACTION_KEY, "fecha_datos", "importe_mvto_riesgo"))
-    shares = F.coalesce("shares", F.lit(0))
     status = (
         F.when(incomplete, "INVALID")
-        .when(F.col("assignments").isNull(), "NO_COVER")
-        .when((shares <= 0) | (shares > 100), "BAD_SHARES")
+        .when(F.col("shares").isNull(), "NO_COVER")
+        .when((F.col("shares") == 0) | (F.col("shares") > 100), "BAD_SHARES")
         .when(F.col("id") != F.col("latest_id"), SUPERSEDED)
         .when(F.col("stored"), ALREADY_STORED)
         .otherwise(CREATED)
@@ -97,10 +86,24 @@ def rematch(receipts: DataFrame, queue: DataFrame, portfolio: DataFrame, transac
     return rows.withColumn("status", status).drop("latest_id", "stored", "shares")
 
 
-def new_transactions(rematched: DataFrame, transactions: DataFrame) -> DataFrame:
+def _assignment_lists(holders: DataFrame, created: DataFrame) -> DataFrame:
+    """The product and the `assignments` of the covers that get a transaction. Their agents share 100 percent at most."""
+    is_paid = position_name().isNotNull() & (F.col("cod_mediador") != codes.DIRECT_CHANNEL) & (F.col("share") > 0)
+    paid = F.sort_array(F.collect_list(F.when(is_paid, F.struct("cod_mediador", "cod_subclave", "share"))))
+
+    def assignment(agent: Column, index: Column) -> Column:
+        code, subkey = agent["cod_mediador"], agent["cod_subclave"]
+        return F.struct(index + 1, position_name(code, subkey), code, subkey, agent["share"] / 100)
+
+    covers = matching(holders, created, _DATED_COVER).groupBy(*_DATED_COVER)
+    return covers.agg(F.min("productid").alias("productid"), F.transform(paid, assignment).alias("assignments"))
+
+
+def new_transactions(rematched: DataFrame, holders: DataFrame, transactions: DataFrame) -> DataFrame:
     """A transaction for each CREATED receipt, keyed above the stored ones, followed by the receipt's `id`."""
     created = rematched.where(F.col("status") == CREATED)
-    keyed = allocate_keys(created, ["id"], "salestransactionseq", transactions.select("salestransactionseq"))
+    assigned = attach(created, _assignment_lists(holders, created), _DATED_COVER)
+    keyed = allocate_keys(assigned, ["id"], "salestransactionseq", transactions.select("salestransactionseq"))
     slots = {
         **copied("num_recibo", "tipo_mvto", "cod_riesgo"),
         "num_poliza": F.substring("cod_operacion", 4, 8),

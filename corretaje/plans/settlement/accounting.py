@@ -13,7 +13,7 @@ from corretaje.functions.keys import country
 from corretaje.operators.joins import attach
 from corretaje.plans.settlement.earnings import earnings
 from corretaje.sources.back_office import of_kind
-from corretaje.sources.catalog import companies, currency_names, periods
+from corretaje.sources.catalog import companies, currency_names, of_months, periods
 from corretaje.sources.slots import named_transactions
 
 EXPENSE = "COMMISSION_EXPENSE"
@@ -46,7 +46,8 @@ def ledger_entries(
     An accrual takes its day, product and company from its transaction, and has none without one. An item that is
     stored twice is posted once.
     """
-    live = periods(catalog, months)
+    live = periods(catalog)
+    credits, documents = of_months(credits, catalog, months), of_months(documents, catalog, months)
     sales = named_transactions(transactions).select(
         "salestransactionseq",
         "productid",

@@ -15,12 +15,12 @@ from corretaje.functions.amounts import cents
 from corretaje.functions.dates import Month, instant
 from corretaje.functions.fields import read_integer
 from corretaje.functions.text import full_name
-from corretaje.operators.joins import attach, flag_matching, not_matching
+from corretaje.operators.joins import attach, flag_matching, measured_keys, not_matching
 from corretaje.operators.ordering import allocate_keys, greatest_per, number_within
 from corretaje.plans.settlement.earnings import due, earnings
 from corretaje.plans.settlement.reports import NOT_PAID, payable_payments
 from corretaje.sources.back_office import of_kind
-from corretaje.sources.catalog import companies, currency_names, periods
+from corretaje.sources.catalog import companies, currency_names, of_months
 from corretaje.sources.schemas import DOCUMENTS, copied
 from corretaje.sources.slots import named_transactions
 from corretaje.sources.workspace import materialize
@@ -62,7 +62,7 @@ def open_payments(
         .when(F.col("concepto").isNull() | F.col("importe").isNull() | F.col("moneda").isNull(), "INCOMPLETE")
         .when(F.col("positionname").isNull(), "UNKNOWN_AGENT")
     )
-    settled = of_kind(documents, codes.ITEM).join(periods(catalog, [month]), "periodseq", "left_semi")
+    settled = of_months(of_kind(documents, codes.ITEM), catalog, [month])
     return not_matching(rows, settled, ["positionname", "periodseq", "concepto"]).withColumn("obstacle", obstacle)
 
 
@@ -120,6 +120,7 @@ def new_documents(
 def without_late_run(documents: DataFrame, catalog: DataFrame, month: Month, cutoff: datetime) -> DataFrame:
     """The documents without the month's items that were created after the cutoff, and without their lines."""
     late = of_kind(documents, codes.ITEM).where(F.col("createdate") > instant(cutoff))
-    flagged = flag_matching(documents, late.join(periods(catalog, [month]), "periodseq", "left_semi"), ["iddoc"], "late")
+    numbers = measured_keys(of_months(late, catalog, [month]), ["iddoc"])
+    flagged = flag_matching(documents, numbers, ["iddoc"], "late")
     # Invoices and payments have their own numbering, so the same number means nothing for them.
     return flagged.where(~(F.col("late") & F.col("tipo").isin(codes.ITEM, codes.ITEM_LINE))).drop("late")

@@ -13,7 +13,7 @@ from corretaje.plans.operations.runs import pay_runs
 from corretaje.plans.settlement import instalments, issuing, reports
 from corretaje.plans.settlement.accounting import ledger_entries
 from corretaje.sources.back_office import BackOffice, of_kind
-from corretaje.sources.catalog import period_parts
+from corretaje.sources.catalog import of_months, period_parts
 from corretaje.sources.schemas import DOCUMENTS
 from corretaje.sources.sheets import as_sheet
 from corretaje.sources.warehouse import replace, replace_parts
@@ -85,7 +85,8 @@ def settle_open_period(
     payments = issuing.open_payments(documents, office.agents, catalog, pay_runs(office.records, catalog, [month]), month)
     payments = materialize(payments if position is None else payments.where(F.col("positionname") == position))
     is_clear = F.col("obstacle").isNull()
-    issued = issuing.new_documents(payments.where(is_clear), documents, office.credits, office.transactions, month, run_time)
+    credits = of_months(office.credits, catalog, [month])
+    issued = issuing.new_documents(payments.where(is_clear), documents, credits, office.transactions, month, run_time)
     stored = office.warehouse.publish(*office.extend(DOCUMENTS, issued), replace(UNSETTLED, payments.where(~is_clear)))
     return stored[DOCUMENTS.name]
 

@@ -13,7 +13,7 @@ from corretaje.functions.text import full_name
 from corretaje.operators.joins import attach, matching
 from corretaje.plans.commissions.statistics import commissions
 from corretaje.sources.back_office import of_kind
-from corretaje.sources.catalog import currencies, live_entries, periods
+from corretaje.sources.catalog import currencies, live_entries, of_months, periods
 
 # The deposit that holds manual adjustments, and the earning code of amounts that are not paid out.
 MANUAL_ADJUSTMENTS = "D_SP_Ajustes_Manuales"
@@ -36,8 +36,7 @@ ITEM_COLUMNS = "iddoc periodo concepto importe moneda estado mediador nombre num
 
 def _payments(documents: DataFrame, catalog: DataFrame, months: Months) -> DataFrame:
     columns = ["iddoc", "periodseq", "positionseq", "unittypeforvalue", "concepto", "importe", "createdate"]
-    payments = of_kind(documents, codes.PAYMENT).select(columns)
-    return payments if months is None else payments.join(periods(catalog, months), "periodseq", "left_semi")
+    return of_months(of_kind(documents, codes.PAYMENT), catalog, months).select(columns)
 
 
 def _deposits(documents: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ def traced_payments(documents: DataFrame, agents: DataFrame, catalog: DataFrame,
 def items(documents: DataFrame, catalog: DataFrame, months: Months = None) -> DataFrame:
     """The settlement items of live periods, with the country in Spanish."""
     renamed = {"positionname": "mediador", "nombre_mediador": "nombre", "businessunitname": "pais"}
-    dated = of_kind(documents, codes.ITEM).join(periods(catalog, months), "periodseq")
+    dated = of_months(of_kind(documents, codes.ITEM), catalog, months).join(periods(catalog, months), "periodseq")
     return dated.withColumnsRenamed(renamed).replace("Spain", "España", "pais").select(ITEM_COLUMNS)
 
 

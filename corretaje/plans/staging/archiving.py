@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corretaje.codes import TRANSACTION_KEY
 from corretaje.functions.text import is_blank
-from corretaje.operators.joins import matching, not_matching
+from corretaje.operators.joins import flag_matching
 from corretaje.operators.ordering import next_within
 from corretaje.sources.feeds import LAYOUTS
 
@@ -14,10 +14,10 @@ PROCESS = "id_proceso"
 RECEIPT_VERSION = ["id_poliza", "id_recibo", "vers_recibo"]
 
 
-def split_resent(live: DataFrame, resent: DataFrame, process_id: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose transaction key is not in `resent`, and the others with the process id as their last column."""
-    moved = matching(live, resent, TRANSACTION_KEY).withColumn(PROCESS, F.lit(process_id).cast("bigint"))
-    return not_matching(live, resent, TRANSACTION_KEY), moved
+def mark_resent(live: DataFrame, resent: DataFrame, process_id: int) -> DataFrame:
+    """Add the process id as the last column: set on the rows whose transaction key is in `resent`, else null."""
+    flagged = flag_matching(live, resent, TRANSACTION_KEY, PROCESS)
+    return flagged.withColumn(PROCESS, F.when(F.col(PROCESS), process_id).cast("bigint"))
 
 
 def assignments_of(transactions: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from corretaje.codes import TRANSACTION_KEY
 from corretaje.functions.amounts import RATE
-from corretaje.operators.joins import flag_matching
-from corretaje.operators.maintenance import not_stored, upsert
+from corretaje.operators.joins import flag_matching, measured_keys, not_matching
+from corretaje.operators.maintenance import delete_keys, not_stored
 from corretaje.operators.ordering import allocate_keys, number_rows, page
 from corretaje.plans.staging import archiving, feed, ingesting, resolving, tables
 from corretaje.plans.staging.archiving import PROCESS
@@ -50,7 +50,8 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     verdicts = materialize(ingesting.screened(lines), partition_by="destination")
     outputs = {f"feed_{kind.lower()}": ingesting.typed_lines(verdicts, kind) for kind in LAYOUTS}
     outputs[FEED_QUARANTINE] = ingesting.quarantined(verdicts)
-    warehouse.publish(*(upsert(warehouse, table, rows, ["batchname"], keys=verdicts) for table, rows in outputs.items()))
+    unloads = delete_keys(warehouse, outputs, verdicts, ["batchname"])
+    warehouse.publish(*unloads, *(append(table, rows) for table, rows in outputs.items()))
     return verdicts.select(ingesting.VERDICT_COLUMNS)
 
 
@@ -134,7 +135,7 @@ def stage_assignments(spark: SparkSession, data_dir: str, out_dir: str | None =
     stored = tables.stored_assignments(office.transactions)
     existing = stored.union(warehouse.read(table).where(from_feed)) if table in warehouse else stored
     warehouse.publish(
-        append(table, stored, part="stored"),
+        replace(table, existing),
         append(table, tables.numbered_assignments(accepted, existing)),
         append(REJECTED_ASSIGNMENTS, rejected),
     )
@@ -143,16 +144,18 @@ def stage_assignments(spark: SparkSession, data_dir: str, out_dir: str | None =
     return added.select("line_id", "batchname", *TRANSACTION_KEY, "setnumber", "positionname", share)
 
 
-def _moves(table: str, live: DataFrame, resent: DataFrame, process_id: int) -> list[Change]:
-    staying, moved = archiving.split_resent(live, resent, process_id)
-    return [replace(table, staying), append(history_of(table), moved)]
+def _archive(warehouse: Warehouse, table: str, live: DataFrame, resent: DataFrame, process_id: int) -> list[Draft]:
+    """Write the rows that move to a table's history and those that stay, in one pass."""
+    marked = archiving.mark_resent(live, resent, process_id)
+    moved, staying = append(history_of(table), marked), replace(table, marked, notes=[PROCESS])
+    return warehouse.write_split(F.col(PROCESS).isNotNull(), moved, staying)
 
 
-def _assignment_moves(live: Draft, moved: Draft) -> list[Change]:
-    """Assignments are taken from the written transactions, so the keys are joined only for those."""
+def _assignment_changes(moved: Draft, staying: Draft) -> list[Change]:
+    """Assignments are read from the written transactions, so they need no join of their own."""
     return [
-        replace(ASSIGNMENTS, archiving.assignments_of(live.rows)),
         append(history_of(ASSIGNMENTS), archiving.assignments_of(moved.rows)),
+        replace(ASSIGNMENTS, archiving.assignments_of(staying.rows.drop(PROCESS))),
     ]
 
 
@@ -165,9 +168,9 @@ def archive_transactions(
     """
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
-    resent = materialize(read_feed(office.lines, "TXN").select(*TRANSACTION_KEY))
-    moves = warehouse.write(*_moves(TRANSACTIONS.name, office.transactions, resent, process_id))
-    warehouse.commit(*moves, *warehouse.write(*_assignment_moves(*moves)))
+    resent = measured_keys(read_feed(office.lines, "TXN"), TRANSACTION_KEY)
+    moved, staying = _archive(warehouse, TRANSACTIONS.name, office.transactions, resent, process_id)
+    warehouse.commit(moved, staying, *warehouse.write(*_assignment_changes(moved, staying)))
 
     contents = [
         warehouse.read(name).withColumns({"kind": F.lit(kind), "place": F.lit(place)})
@@ -184,7 +187,7 @@ def stage_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, *
     A line must arrive while loading is switched on, be complete, and name one product and one position. The last
     such line of a key is staged, with one assignment, and the copies that it replaces go to history. Failed lines go
     to `rejected_transaction_lines` and each file's counts to `feed_files`. All is published together, once per
-    process id; a later process takes up only the lines that have come since.
+    process id; a later process takes up the lines that have come since, and those that were switched off.
     """
     office = BackOffice(spark, data_dir, out_dir)
     process = f"process-{process_id}"
@@ -194,23 +197,28 @@ def stage_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, *
 
 
 def _stage_new_lines(office: BackOffice, process_id: int, part: str) -> None:
-    warehouse, transactions = office.warehouse, office.transactions
-    lines = read_feed(not_stored(office.lines, warehouse, [FEED_OUTCOMES], {"id": "id"}), "TXN")
-    checked = materialize(feed.checked_lines(lines, office.catalog, office.positions))
+    warehouse = office.warehouse
+    lines = office.lines
+    if FEED_OUTCOMES in warehouse:
+        lines = not_matching(lines, warehouse.read(FEED_OUTCOMES).where(F.col("status") != feed.OFF), ["id"])
+    checked = materialize(feed.checked_lines(read_feed(lines, "TXN"), office.catalog, office.positions))
     staged = _with_stage_keys(office, feed.lines_to_stage(checked))
-    outcomes = feed.outcomes(checked, flag_matching(staged, transactions, TRANSACTION_KEY, "replaces"))
+    new_rows = feed.staged_rows(staged)
 
-    staging = [append(REJECTED_TRANSACTIONS, feed.failed_lines(checked))]
-    for table, rows in feed.staged_rows(staged).items():
+    moved, staying = drafts = _archive(warehouse, TRANSACTIONS.name, office.transactions, staged, process_id)
+    for table in new_rows:
         if table in warehouse:
-            staging += _moves(table, warehouse.read(table), staged, process_id)
-        staging.append(append(table, rows))
-    live, moved, judged, *drafts = warehouse.write(
-        *_moves(TRANSACTIONS.name, transactions, staged, process_id), append(FEED_OUTCOMES, outcomes, part), *staging
+            drafts += _archive(warehouse, table, warehouse.read(table), staged, process_id)
+
+    outcomes = feed.outcomes(checked, flag_matching(staged, moved.rows, TRANSACTION_KEY, "replaces"))
+    drafts += warehouse.write(
+        *_assignment_changes(moved, staying),
+        *(append(table, rows) for table, rows in new_rows.items()),
+        append(REJECTED_TRANSACTIONS, feed.failed_lines(checked)),
+        append(FEED_OUTCOMES, outcomes, part),
     )
-    files = feed.file_counts(judged.rows).withColumn(PROCESS, F.lit(process_id).cast("bigint"))
-    derived = warehouse.write(*_assignment_moves(live, moved), append(FEED_FILES, files, part))
-    warehouse.commit(live, moved, judged, *drafts, *derived)
+    files = feed.file_counts(drafts[-1].rows).withColumn(PROCESS, F.lit(process_id).cast("bigint"))
+    warehouse.commit(*drafts, *warehouse.write(append(FEED_FILES, files, part)))
 
 
 def archive_receipt_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

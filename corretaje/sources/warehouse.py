@@ -54,9 +54,9 @@ def replace(table: str, rows: DataFrame, notes: Sequence[str] = ()) -> Change:
     return Change(table, rows, dropped_parts=None, part=new_part_name(), notes=notes)
 
 
-def append(table: str, rows: DataFrame, part: str | None = None) -> Change:
+def append(table: str, rows: DataFrame, part: str | None = None, notes: Sequence[str] = ()) -> Change:
     """More rows for the table, as a part of their own. An earlier part of the same name is replaced."""
-    return Change(table, rows, dropped_parts=(), part=part or new_part_name())
+    return Change(table, rows, dropped_parts=(), part=part or new_part_name(), notes=notes)
 
 
 def replace_parts(table: str, rows: DataFrame, part: Column, names: Collection[str] | None, **options: str) -> Change:
@@ -134,6 +134,12 @@ class Warehouse:
             jobs = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
             return [job.result() for job in jobs]
 
+    def write_split(self, condition: Column, chosen: Change, rest: Change) -> list[Draft]:
+        """Write two changes of the same rows in one pass: `chosen` gets those that meet the condition."""
+        part = F.when(condition, chosen.part).otherwise(rest.part)
+        parts = self._write(replace_parts(f"{rest.table}+{chosen.table}", rest.rows, part, None)).parts
+        return [self._draft(change, {name: parts[name] for name in parts if name == change.part}) for change in (chosen, rest)]
+
     def commit(self, *drafts: Draft, marks: Mapping[str, int] | None = None) -> None:
         """Make written changes visible, all at once."""
         tables = dict(self._state["tables"])
@@ -156,7 +162,9 @@ class Warehouse:
             labelled.write.save(f"{self.root}/{folder}", partitionBy=PART, **change.options)
             listing = Folder(self.spark, f"{self.root}/{folder}").names()
             names = [name.removeprefix(f"{PART}=") for name in listing if name.startswith(f"{PART}=")]
-        parts = {name: f"{folder}/{PART}={name}" for name in names}
+        return self._draft(change, {name: f"{folder}/{PART}={name}" for name in names})
+
+    def _draft(self, change: Change, parts: Mapping[str, str]) -> Draft:
         return Draft(change, parts, self._scan(parts.values(), change.rows.drop(PART).schema, change.options))
 
     def _scan(self, folders: Collection[str], schema: StructType, options: Mapping[str, str]) -> DataFrame:

@@ -9,12 +9,12 @@ from corretaje.codes import RECEIPT_KEY
 from corretaje.functions import any_of
 from corretaje.functions.amounts import total
 from corretaje.operators.joins import matching
-from corretaje.operators.maintenance import upsert
+from corretaje.operators.maintenance import delete_keys, upsert
 from corretaje.plans.operations import chains
 from corretaje.sources.slots import named_credits
 from corretaje.sources.warehouse import Change, Warehouse, append, replace
 from corretaje.sources.workspace import materialize
-from corretaje.streaming.runner import keep_current
+from corretaje.streaming.runner import keep_current, state_partitions
 
 DAILY_LOADS = "daily_loads"
 CURRENT_RECEIPTS = "current_receipts"
@@ -43,7 +43,9 @@ def watch_daily_loads(receipts: DataFrame, out_dir: str, every: str | None = Non
     def store(batch: DataFrame, _: Warehouse) -> list[Change]:
         return [replace(DAILY_LOADS, batch)]
 
-    return keep_current(totals, out_dir, DAILY_LOADS, store, every=every, output_mode="complete")
+    # Each state partition writes files for every batch, and a row per day needs few of them whatever the volume.
+    with state_partitions(receipts.sparkSession, 2):
+        return keep_current(totals, out_dir, DAILY_LOADS, store, every=every, output_mode="complete")
 
 
 def _latest_copies(receipts: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def upsert_receipts(receipts: DataFrame, out_dir: str, every: str | None = None)
     """Keep `current_receipts` current: the latest copy of each movement, in whatever order the copies arrive."""
 
     def merge(batch: DataFrame, warehouse: Warehouse) -> list[Change]:
-        return [upsert(warehouse, CURRENT_RECEIPTS, batch, RECEIPT_KEY, merge=_latest_copies)]
+        return upsert(warehouse, CURRENT_RECEIPTS, batch, RECEIPT_KEY, _latest_copies)
 
     return keep_current(receipts.withColumn("n_copies", F.lit(1)), out_dir, CURRENT_RECEIPTS, merge, every=every)
 
@@ -94,7 +96,7 @@ def match_credits(transactions: DataFrame, credits: DataFrame, out_dir: str, eve
     evidence = from_transactions.union(from_credits).toDF("salestransactionseq", "is_stored", "is_sent", "n_credits", "commission")
 
     def merge(batch: DataFrame, warehouse: Warehouse) -> list[Change]:
-        return [upsert(warehouse, CREDIT_MATCHES, batch, ["salestransactionseq"], merge=_match_states)]
+        return upsert(warehouse, CREDIT_MATCHES, batch, ["salestransactionseq"], _match_states)
 
     return keep_current(evidence.dropna(subset="salestransactionseq"), out_dir, CREDIT_MATCHES, merge, every=every)
 
@@ -111,7 +113,10 @@ def track_load_chains(records: DataFrame, out_dir: str, every: str | None = None
         if CHAIN_EVENTS in warehouse:
             events = materialize(batch.unionByName(matching(warehouse.read(CHAIN_EVENTS), batch, ["cadena"])))
         touched = batch.select(chains.chain_name().alias("cadena"))
-        control = upsert(warehouse, CHAIN_CONTROL, chains.control_rows(chains.replay(events)), ["cadena"], keys=touched)
-        return [append(CHAIN_EVENTS, batch), control]
+        return [
+            append(CHAIN_EVENTS, batch),
+            *delete_keys(warehouse, [CHAIN_CONTROL], touched, ["cadena"]),
+            append(CHAIN_CONTROL, chains.control_rows(chains.replay(events))),
+        ]
 
     return keep_current(chains.chain_events(records), out_dir, CHAIN_CONTROL, replay_touched, every=every)

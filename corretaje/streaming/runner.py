@@ -1,6 +1,7 @@
 """Feeding micro-batches to a job so that each one takes effect exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,18 @@ def arriving_files(spark: SparkSession, folder: str, schema: StructType | str, f
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a query that is started in this block so many state partitions. Spark reads the number once, at the start."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def keep_current(
     stream: DataFrame, out_dir: str, name: str, job: BatchJob, *, every: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
