@@ -1,5 +1,7 @@
 """Checks of Spanish tax ids and of bank accounts. Each gives a verdict: NULL, FORMAT, CHECK or OK."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ ENDS_IN_DIGIT = "ABEH"
 ENDS_IN_LETTER = "NPQRSW"
 COMPANY_CONTROL_LETTERS = "JABCDEFGHI"
 
+# For each digit, the sum of the digits of its double.
+DOUBLED_DIGIT_SUMS = "0246813579"
+
 
 def _verdict(text: Column, shape: str, control_passes: Column) -> Column:
     return F.when(text.isNull(), "NULL").when(~fits(text, shape), "FORMAT").when(control_passes, "OK").otherwise("CHECK")
@@ -40,19 +45,16 @@ def personal_id_verdict(tax_id: Column) -> Column:
 def company_id_verdict(tax_id: Column, *, strict: bool = False) -> Column:
     """Check a CIF: it ends in the Luhn check digit of its seven digits, or in the letter for that digit.
 
-    The loads accept any ending from the bodies that must end in a letter; `strict` checks theirs as well.
+    Some initials require the digit, unless the number starts with 00, and some the letter. The loads accept any
+    ending from the latter; `strict` checks theirs as well.
     """
-    digits = [F.substring(tax_id, place, 1).try_cast("int") for place in range(2, 9)]
-    doubled = [F.when(digit < 5, 2 * digit).otherwise(2 * digit - 9) for digit in digits[::2]]
-    control = F.pmod(-sum(doubled + digits[1::2]), F.lit(10))
-    has_digit = tax_id.endswith(control.cast("string"))
-    has_letter = tax_id.endswith(_letter_at(COMPANY_CONTROL_LETTERS, control))
-    initial = F.substring(tax_id, 1, 1)
-    passes = (
-        F.when(initial.isin(*ENDS_IN_LETTER), has_letter if strict else F.lit(True))
-        .when(initial.isin(*ENDS_IN_DIGIT) & (F.substring(tax_id, 2, 2) != "00"), has_digit)
-        .otherwise(has_digit | has_letter)
-    )
+    plain = F.translate(tax_id, COMPANY_CONTROL_LETTERS, digits)
+    doubled = F.translate(tax_id, digits, DOUBLED_DIGIT_SUMS)
+    luhn_sum = sum(F.substring(plain if place % 2 else doubled, place, 1).try_cast("int") for place in range(2, 10))
+    wrong_ending = fits(tax_id, f"[{ENDS_IN_DIGIT}](?!00).*[A-J]|[{ENDS_IN_LETTER}].*[0-9]")
+    passes = (luhn_sum % 10 == 0) & ~wrong_ending
+    if not strict:
+        passes |= F.substring(tax_id, 1, 1).isin(*ENDS_IN_LETTER)
     return _verdict(tax_id, f"[{COMPANY_INITIALS}][0-9]{{7}}[A-J0-9]", passes)
 
 

@@ -66,8 +66,12 @@ def reload_receipts(
     office = BackOffice(spark, data_dir, out_dir)
     warehouse, is_new = office.warehouse, F.col("createdate") >= instant(loaded_from)
     history, load = office.receipts.where(~is_new), office.receipts.where(is_new)
-    [reloaded] = warehouse.write(replace(RECEIPTS.name, loading.next_history(history, load), notes=["origen"]))
-    warehouse.commit(reloaded, *warehouse.write(append(RELOAD_COUNTS, loading.reload_counts(history, reloaded.rows))))
+    [reloaded] = drafts = warehouse.write(replace(RECEIPTS.name, loading.next_history(history, load), notes=["origen"]))
+    # A rerun has nothing left to delete, so the counts of the first run stand.
+    if not warehouse.has_part(RELOAD_COUNTS, run_part(loaded_from)):
+        counts = loading.reload_counts(history, reloaded.rows).withColumn("loaded_from", instant(loaded_from))
+        drafts += warehouse.write(append(RELOAD_COUNTS, counts, part=run_part(loaded_from)))
+    warehouse.commit(*drafts)
     return reloaded.rows.select("id", "origen", *RECEIPT_KEY, "importe_mvto_riesgo", "batchname")
 
 

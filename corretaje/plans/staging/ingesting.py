@@ -1,11 +1,13 @@
 """Screening raw inbound lines against the layout of their kind."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corretaje.functions import mapped
 from corretaje.functions.text import is_blank
-from corretaje.sources.feeds import FIELDS, LAST_FIELD_OPTIONAL, LAYOUTS, Layout, raw_field, split_fields, split_records
+from corretaje.sources.feeds import FIELDS, LAST_FIELD_OPTIONAL, LAYOUTS, split_fields, split_records
 
 OK = "OK"
 QUARANTINE = "QUARANTINE"
@@ -13,14 +15,22 @@ QUARANTINE = "QUARANTINE"
 VERDICT_COLUMNS = ["id", "tipo", "batchname", "n_fields", "status", "bad_field", "first_field", "last_field"]
 
 
-def _first_unreadable(layout: Layout) -> Column:
-    """The place, from 1, of the first typed field that holds text which is not of its type."""
+def _first_unreadable() -> Column:
+    """The place, from 1, of the first typed field that holds text which is not of its type.
+
+    Kinds that have the same type in the same place share one test, which keeps the generated code small enough for
+    the JVM to compile.
+    """
+    kinds_by_test = defaultdict(list)
+    for kind, layout in LAYOUTS.items():
+        for index, reader in enumerate(layout.values()):
+            if reader:
+                kinds_by_test[index, reader].append(kind)
     places = [
-        F.when((raw_field(layout, name) != "") & reader(raw_field(layout, name)).isNull(), place)
-        for place, (name, reader) in enumerate(layout.items(), start=1)
-        if reader
+        F.when(F.col("tipo").isin(kinds) & (F.get(FIELDS, index) != "") & reader(F.get(FIELDS, index)).isNull(), index + 1)
+        for (index, reader), kinds in kinds_by_test.items()
     ]
-    return F.coalesce(*places, F.lit(None).cast("int"))
+    return F.least(*places)
 
 
 def screened(lines: DataFrame) -> DataFrame:
@@ -30,7 +40,7 @@ def screened(lines: DataFrame) -> DataFrame:
         {
             "width": width,
             "n_fields": F.coalesce(F.array_size(FIELDS), F.lit(0)),
-            "unreadable": mapped("tipo", {kind: _first_unreadable(layout) for kind, layout in LAYOUTS.items()}),
+            "unreadable": _first_unreadable(),
         }
     )
     needed = F.col("width") - F.col("tipo").isin(*LAST_FIELD_OPTIONAL).cast("int")

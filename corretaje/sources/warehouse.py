@@ -12,7 +12,7 @@ A table consists of named parts, such as a month or a load, so that a job rewrit
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -103,6 +103,9 @@ class Warehouse:
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._state["tables"])
+
     def has_part(self, table: str, part: str) -> bool:
         """A job that names a part after its run can tell from this that the run has already been published."""
         return table in self and part in self._state["tables"][table]["parts"]
