@@ -24,7 +24,8 @@ DOUBLED_DIGIT_SUMS = "0246813579"
 
 
 def _verdict(text: Column, shape: str, control_passes: Column) -> Column:
-    return F.when(text.isNull(), "NULL").when(~fits(text, shape), "FORMAT").when(control_passes, "OK").otherwise("CHECK")
+    checked = F.when(control_passes, "OK").otherwise("CHECK")
+    return F.when(text.isNull(), "NULL").when(~fits(text, shape), "FORMAT").otherwise(checked)
 
 
 def _letter_at(letters: str, place: Column) -> Column:

@@ -13,13 +13,15 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~holds(condition))
 
 
-def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column], flag: str | None = None) -> DataFrame:
+def update_where(
+    rows: DataFrame, condition: Column, values: Mapping[str, Column], flag: str | None = None
+) -> DataFrame:
     """Set columns where the condition holds. Condition and values see the old row, and columns keep their types.
 
     `flag` names a new column that tells which rows were updated.
     """
     types = dict(rows.dtypes)
-    changes = {name: F.when(condition, value.cast(types[name])).otherwise(F.col(name)) for name, value in values.items()}
+    changes = {name: F.when(condition, new.cast(types[name])).otherwise(F.col(name)) for name, new in values.items()}
     return rows.withColumns({**changes, flag: holds(condition)} if flag else changes)
 
 

@@ -62,6 +62,15 @@ def measured_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return materialize(rows.select(*key).dropna().distinct())
 
 
+def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows between the lowest and the highest value of a join column in `other`, which are computed now.
+
+    No row that could match is lost. Where keys grow with time, the two constants let the scan skip most of a table.
+    """
+    lowest, highest = other.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+
+
 def matching(rows: DataFrame, other: DataFrame, on: JoinKeys) -> DataFrame:
     """The rows whose key occurs in `other`. A key with a null matches nothing."""
     return attach(rows, _distinct_keys(other, on), on, "left_semi")

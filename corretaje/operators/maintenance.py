@@ -6,15 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corretaje.operators.joins import matching, measured_keys, not_matching
+from corretaje.operators.joins import matching, measured_keys, not_matching, within_range_of
 from corretaje.sources.schemas import SchemaError, Table, require_values
 from corretaje.sources.warehouse import PART, Change, Warehouse, append, replace, replace_parts, stored_part
 
 
 def create_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Store the rows' declared columns as the table. Fails on a missing or mistyped column, or a null in a required one."""
+    """Store rows as a declared table. Fails on a missing or mistyped column, or on a null in a required one."""
     table.check(rows)
-    return warehouse.publish(replace(table.name, require_values(rows.select(table.columns), table.required)))[table.name]
+    declared = require_values(rows.select(table.columns), table.required)
+    return warehouse.publish(replace(table.name, declared))[table.name]
 
 
 def not_stored(rows: DataFrame, warehouse: Warehouse, tables: Sequence[str], key: Mapping[str, str]) -> DataFrame:
@@ -31,7 +32,7 @@ def take_out(warehouse: Warehouse, table: str, keys: DataFrame, key: Sequence[st
     Only the parts that hold such a key are rewritten. Finding them reads the key columns alone, and yields the
     usually few keys that really occur, so the wide rows need not be shuffled.
     """
-    located = warehouse.read(table).select(*key, stored_part().alias(PART))
+    located = within_range_of(warehouse.read(table), keys, key[0]).select(*key, stored_part().alias(PART))
     hits = measured_keys(matching(located, keys, key), [*key, PART])
     touched = [row[PART] for row in hits.select(PART).distinct().collect()]
     stored = warehouse.read(table, touched)
@@ -47,7 +48,7 @@ def delete_keys(warehouse: Warehouse, tables: Iterable[str], keys: DataFrame, ke
 def upsert(
     warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
 ) -> list[Change]:
-    """The changes that replace the stored rows with the keys of `rows` by what `merge` makes of old and new together."""
+    """The changes that replace the stored rows with the keys of `rows` by what `merge` makes of old and new."""
     if table not in warehouse:
         return [append(table, merge(rows))]
     removal, old = take_out(warehouse, table, rows, key)

@@ -99,7 +99,8 @@ def running_total(
     totals = large.groupBy(*sliced).agg(F.sum(value).alias("_total"))
     carried = totals.select(*sliced, (_sum_so_far("_total", group, [_SLICE]) - F.col("_total")).alias("_carried"))
     within_slice = large.withColumn(name, _sum_so_far(value, sliced, order))
-    corrected = attach(within_slice, carried, sliced, nulls_equal=True).withColumn(name, F.col(name) + F.col("_carried"))
+    joined = attach(within_slice, carried, sliced, nulls_equal=True)
+    corrected = joined.withColumn(name, F.col(name) + F.col("_carried"))
     return result.unionByName(corrected.drop(_SLICE, "_carried"))
 
 

@@ -45,7 +45,13 @@ def _counts(day: str, months: int, until: str) -> Column:
 
 
 def rolling_points(
-    credits: DataFrame, positions: DataFrame, lines: DataFrame, catalog: DataFrame, months: int, *, corrected: bool = False
+    credits: DataFrame,
+    positions: DataFrame,
+    lines: DataFrame,
+    catalog: DataFrame,
+    months: int,
+    *,
+    corrected: bool = False,
 ) -> DataFrame:
     """Points of the `months` before each period's start (`end_date`), for every position valid on that day.
 

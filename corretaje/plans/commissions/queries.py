@@ -35,7 +35,9 @@ def premium_commissions(spark: SparkSession, data_dir: str, *, months: Months =
     return _results(BackOffice(spark, data_dir), months).select(reports.PREMIUM_COLUMNS)
 
 
-def other_concepts(spark: SparkSession, data_dir: str, *, months: Months = None, live_currencies: bool = False) -> DataFrame:
+def other_concepts(
+    spark: SparkSession, data_dir: str, *, months: Months = None, live_currencies: bool = False
+) -> DataFrame:
     """What agents were credited apart from commissions: subsidies, agency costs and loan instalments."""
     office = BackOffice(spark, data_dir)
     return reports.other_concept_lines(
@@ -43,7 +45,9 @@ def other_concepts(spark: SparkSession, data_dir: str, *, months: Months = None,
     )
 
 
-def service_income(spark: SparkSession, data_dir: str, *, months: Months = None, live_currencies: bool = False) -> DataFrame:
+def service_income(
+    spark: SparkSession, data_dir: str, *, months: Months = None, live_currencies: bool = False
+) -> DataFrame:
     """Commissions on fees for services, with their receipt, rate and agent."""
     office = BackOffice(spark, data_dir)
     return reports.service_lines(
@@ -108,7 +112,8 @@ def month_end_close(
 def freeze_months(office: BackOffice, months: Months) -> None:
     """Store the main report of some months, or of all, in place of what was stored for them."""
     catalog = office.catalog
-    results = reports.premium_results(of_months(office.credits, catalog, months), office.transactions, office.agents, catalog)
+    credits = of_months(office.credits, catalog, months)
+    results = reports.premium_results(credits, office.transactions, office.agents, catalog)
     # Rebalancing gathers each period in few files, and still splits a large one over many tasks.
     by_period = schemas.require_values(results, ["periodseq", "creditseq"]).hint("rebalance", "periodseq")
     office.warehouse.publish(replace_parts(RESULTS, by_period, F.col("periodseq"), period_parts(catalog, months)))

@@ -8,7 +8,7 @@ from corretaje.functions.amounts import APPLIED_RATE, cents
 from corretaje.functions.dates import Months, in_months
 from corretaje.functions.keys import commission_kind, is_commission
 from corretaje.functions.text import without_commas
-from corretaje.operators.joins import not_matching
+from corretaje.operators.joins import not_matching, within_range_of
 from corretaje.sources.catalog import currencies, of_months, periods
 from corretaje.sources.sheets import as_sheet
 from corretaje.sources.slots import named_agents, named_credits, named_transactions
@@ -57,9 +57,12 @@ def _with_agent_and_transaction(
 
     The agent comes first so that the wide transaction columns cross at most one shuffle.
     """
+    if months is not None:
+        credits = of_months(credits, catalog, months)
+        transactions = within_range_of(transactions, credits, "salestransactionseq")
     own_keys = {"positionseq": "credited_position", "salestransactionseq": "credited_transaction"}
     return (
-        named_credits(of_months(credits, catalog, months))
+        named_credits(credits)
         .withColumnsRenamed(own_keys)
         .join(periods(catalog, months), "periodseq")
         .join(named_agents(agents), F.col("credited_position") == F.col("positionseq"), "left")
@@ -109,7 +112,7 @@ def other_concept_lines(
     *,
     live_currencies: bool = False,
 ) -> DataFrame:
-    """Subsidies, agency costs and loan instalments. Each repeats per version of its currency, unless `live_currencies`."""
+    """Subsidies, agency costs and loan instalments. Each repeats per currency version, unless `live_currencies`."""
     chosen = credits.where(F.col("name").isin(*codes.OTHER_CONCEPT_RULES))
     lines = _with_agent_and_transaction(chosen, transactions, agents, catalog, months)
     # These transactions belong to no policy; they use its two slots for the concept and its description.
@@ -150,9 +153,13 @@ def direct_lines(transactions: DataFrame, months: Months = None) -> DataFrame:
     ).select(DIRECT_COLUMNS)
 
 
-def uncredited_lines(transactions: DataFrame, credits: DataFrame, agents: DataFrame, months: Months = None) -> DataFrame:
+def uncredited_lines(
+    transactions: DataFrame, credits: DataFrame, agents: DataFrame, months: Months = None
+) -> DataFrame:
     """Transactions that no credit of any period refers to, once per assignment."""
     dated = named_transactions(transactions.where(in_months("compensationdate", months)))
+    if months is not None:
+        credits = within_range_of(credits, dated, "salestransactionseq")
     assigned = not_matching(dated, credits, ["salestransactionseq"]).withColumn("to", F.explode_outer("assignments"))
     lines = assigned.join(named_agents(agents), F.col("to.positionname") == F.col("positionname"), "left")
     # The codes come from the assignment, so that they show for an unknown agent too.

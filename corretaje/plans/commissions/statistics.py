@@ -56,7 +56,8 @@ def statements(monthly: DataFrame) -> DataFrame:
     month_before = F.when(F.lag("mes").over(by_month) == F.add_months("mes", -1), F.lag("total").over(by_month))
     trends = monthly.withColumn("month_change", as_total(F.col("total") - as_total(month_before)))
     trends = trends.withColumn("year_to_date", as_total(F.sum("total").over(within_year)))
-    return attach(trends, ranks, ["mes", "total"]).select(*monthly.columns, "year_to_date", "month_change", "month_rank")
+    ranked = attach(trends, ranks, ["mes", "total"])
+    return ranked.select(*monthly.columns, "year_to_date", "month_change", "month_rank")
 
 
 def trend_lines(monthly: DataFrame, first: Month, last: Month) -> DataFrame:

@@ -42,20 +42,22 @@ def _snapshot(event: Column, state: Column, files: Column) -> Column:
 
 def _after(chain: Column, event: Column, expected_files: int, exact_names: bool) -> Column:
     """The snapshot of a started chain after one more event."""
-    files = chain["files"]
-    repeated = F.array_contains(files, event["file"]) if exact_names else F.array_join(files, "_").contains(event["file"])
+    files, file = chain["files"], event["file"]
+    repeated = F.array_contains(files, file) if exact_names else F.array_join(files, "_").contains(file)
     progress = F.when(F.size(files) + 1 >= expected_files, COMPLETE).otherwise(LOADING)
     return (
         F.when(chain["estado"] > LOADING, _snapshot(event, F.greatest(chain["estado"], event["estado"]), files))
         .when(repeated, _snapshot(event, F.lit(LOAD_ERROR), files))
-        .otherwise(_snapshot(event, progress, F.array_append(files, event["file"])))
+        .otherwise(_snapshot(event, progress, F.array_append(files, file)))
     )
 
 
 def _courses(events: DataFrame, expected_files: int, exact_names: bool) -> DataFrame:
     """Per started `cadena`, its `course`: a snapshot after each event that could have changed it, in order."""
-    starts = events.where(F.col("estado").isin(LOADING, LOAD_ERROR)).groupBy("cadena").agg(F.min(_moment()).alias("start"))
-    started = attach(events.where(F.col("estado") >= LOADING), starts, ["cadena"], "inner", where=_moment() >= F.col("start"))
+    openers = events.where(F.col("estado").isin(LOADING, LOAD_ERROR))
+    starts = openers.groupBy("cadena").agg(F.min(_moment()).alias("start"))
+    counts = (F.col("estado") >= LOADING) & (_moment() >= F.col("start"))
+    started = attach(events, starts, ["cadena"], "inner", where=counts)
     # Loading uses up at most `expected_files` events, so the next of a state is the last that can raise the chain.
     # Spark applies this limit in each task before the shuffle.
     place = F.row_number().over(Window.partitionBy("cadena", "estado").orderBy("fecha_hora", "id"))
@@ -81,7 +83,8 @@ def replay(events: DataFrame, *, expected_files: int = EXPECTED_FILES, exact_nam
     too_early = ~holds(_moment() >= course[0]["moment"])
     too_low = F.exists(course, lambda past: (past["estado"] > F.col("estado")) & (past["moment"] < _moment()))
     judged = attach(events, _courses(events, expected_files, exact_names), ["cadena"])
-    return judged.select(*EVENT_COLUMNS, (too_early | too_low).alias("ignored"), F.element_at(course, -1).alias("final"))
+    final = F.element_at(course, -1)
+    return judged.select(*EVENT_COLUMNS, (too_early | too_low).alias("ignored"), final.alias("final"))
 
 
 def control_rows(replayed: DataFrame) -> DataFrame:
@@ -108,5 +111,5 @@ def chain_name() -> Column:
 
 def warnings(replayed: DataFrame) -> DataFrame:
     """The ignored events, each with a message."""
-    message = F.format_string("State %d from %s does not apply to chain %s at this point", "estado", "raiz", chain_name())
+    message = F.format_string("Chain %s ignored state %d from %s", chain_name(), "estado", "raiz")
     return replayed.where("ignored").select(*EVENT_COLUMNS, F.lit("warning").alias("nivel"), message.alias("texto"))

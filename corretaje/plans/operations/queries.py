@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from corretaje import codes
 from corretaje.defaults import RUN_TIME
 from corretaje.functions.dates import Months
-from corretaje.operators.edits import delete_where
+from corretaje.operators.edits import delete_where, difference
 from corretaje.operators.maintenance import back_up, backup_name, not_stored, restore
+from corretaje.operators.search import Search
 from corretaje.plans.operations import chains, loads, logs, runs
 from corretaje.sources import schemas
 from corretaje.sources.back_office import BackOffice
@@ -23,6 +24,8 @@ CHAIN_CONTROL = "load_chain_control"
 CHAIN_WARNINGS = "load_chain_warnings"
 PROCESS_LOG = "process_log"
 
+IBERIAN_AGENTS = Search(like={"positionname": "%-0%"}, among={"businessunit": ["Spain", "Portugal"]})
+
 
 def load_chain_state(
     spark: SparkSession,
@@ -39,7 +42,10 @@ def load_chain_state(
     office = BackOffice(spark, data_dir, out_dir)
     events = chains.chain_events(office.records)
     replayed = materialize(chains.replay(events, expected_files=expected_files, exact_names=exact_names))
-    changes = [replace(CHAIN_CONTROL, chains.control_rows(replayed)), replace(CHAIN_WARNINGS, chains.warnings(replayed))]
+    changes = [
+        replace(CHAIN_CONTROL, chains.control_rows(replayed)),
+        replace(CHAIN_WARNINGS, chains.warnings(replayed)),
+    ]
     return office.warehouse.publish(*changes)[CHAIN_CONTROL]
 
 
@@ -64,7 +70,8 @@ def gated_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Append to `process_log` the new messages whose level was switched on, numbered per process. Returns the log."""
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
-    kept = not_stored(logs.switched_on(logs.messages(office.records), office.catalog), warehouse, [PROCESS_LOG], {"id": "id"})
+    wanted = logs.switched_on(logs.messages(office.records), office.catalog)
+    kept = not_stored(wanted, warehouse, [PROCESS_LOG], {"id": "id"})
     log = warehouse.read(PROCESS_LOG) if PROCESS_LOG in warehouse else None
     warehouse.publish(append(PROCESS_LOG, logs.numbered(kept, log)))
     return warehouse.read(PROCESS_LOG)
@@ -109,6 +116,13 @@ def tagged_text_search(spark: SparkSession, data_dir: str, *, terms: Sequence[st
     return logs.term_hits(sources, terms)
 
 
+def pattern_search(
+    spark: SparkSession, data_dir: str, *, table: str = schemas.AGENTS.name, wanted: Search = IBERIAN_AGENTS
+) -> DataFrame:
+    """The rows of any table that fit some patterns, value lists and bounds; by default, the Iberian agents."""
+    return BackOffice(spark, data_dir).read(schemas.TABLES[table]).where(wanted.condition())
+
+
 def load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load file with its rows in each table, to decide what to purge or load again."""
     office = BackOffice(spark, data_dir)
@@ -133,7 +147,9 @@ def purge_batch(
     return _purge(BackOffice(spark, data_dir, out_dir), loaded, loads.from_files(patterns))
 
 
-def purge_line(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, line: str = codes.CREDIT_LINE) -> DataFrame:
+def purge_line(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, line: str = codes.CREDIT_LINE
+) -> DataFrame:
     """Clear a line of business from the portfolio and its feed, ahead of a new initial load. Returns the counts."""
     return _purge(BackOffice(spark, data_dir, out_dir), [schemas.PORTFOLIO, schemas.MOVEMENTS], F.col("ramo") == line)
 
@@ -161,6 +177,15 @@ def snapshot_backup(
     return reduce(DataFrame.union, sizes)
 
 
+def changes_since_backup(
+    spark: SparkSession, data_dir: str, out_dir: str, *, table: str, day: date, ignore: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct rows of a table that its backup of a day lacks, leaving the `ignore` columns out."""
+    office, declared = BackOffice(spark, data_dir, out_dir), schemas.TABLES[table]
+    compared = [name for name in declared.columns if name not in ignore]
+    return difference(office.read(declared), office.warehouse.read(backup_name(table, day)), compared)
+
+
 def snapshot_restore(spark: SparkSession, data_dir: str, out_dir: str, *, table: str, day: date) -> DataFrame:
     """Put a table back as its backup of a day has it, and return it."""
     return restore(BackOffice(spark, data_dir, out_dir).warehouse, table, day)

@@ -45,7 +45,10 @@ def definitive_runs(records: DataFrame, run_time: datetime) -> DataFrame:
     return (
         attach(runs, posts, ["periodseq"], "inner")
         .groupBy("periodseq", "finalize_time", "post_time")
-        .agg(latest(ANY_PAY, "post_time").alias("pay_time"), latest(FULL_PAY, "last_post").alias("pay_time_last_finalize"))
+        .agg(
+            latest(ANY_PAY, "post_time").alias("pay_time"),
+            latest(FULL_PAY, "last_post").alias("pay_time_last_finalize"),
+        )
     )
 
 

@@ -41,7 +41,8 @@ def bank_accounts(agents: DataFrame) -> DataFrame:
     """Every agent's account. `valid_legacy` is false for check digits below 10, which older loads wrongly refuse."""
     accounts = agents.select("positionseq", "iban", identifiers.compact_iban(F.col("iban")).alias("clean_iban"))
     iban = F.col("clean_iban")
-    return _with_verdict(accounts, identifiers.iban_verdict(iban), valid_legacy=identifiers.iban_check_digits(iban) >= 10)
+    has_no_leading_zero = identifiers.iban_check_digits(iban) >= 10
+    return _with_verdict(accounts, identifiers.iban_verdict(iban), valid_legacy=has_no_leading_zero)
 
 
 def counts_by(audit: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -18,13 +18,15 @@ from corretaje.sources.warehouse import replace
 def position_by_tax_id(spark: SparkSession, data_dir: str, *, open_ended_managers: bool = False) -> DataFrame:
     """The position that each transaction line's tax id stood for on its date, with three levels of managers."""
     office = BackOffice(spark, data_dir)
-    return resolving.by_tax_id(read_feed(office.lines, "TXN"), office.positions, open_ended_managers=open_ended_managers)
+    requests = read_feed(office.lines, "TXN")
+    return resolving.by_tax_id(requests, office.positions, open_ended_managers=open_ended_managers)
 
 
 def position_by_code(spark: SparkSession, data_dir: str, *, open_ended_managers: bool = False) -> DataFrame:
     """The position, brokers aside, that each transaction line's agent code stood for, with three levels of managers."""
     office = BackOffice(spark, data_dir)
-    return resolving.by_code(read_feed(office.lines, "TXN"), office.positions, open_ended_managers=open_ended_managers)
+    requests = read_feed(office.lines, "TXN")
+    return resolving.by_code(requests, office.positions, open_ended_managers=open_ended_managers)
 
 
 def collector_redirect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,12 @@ def collector_redirect(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolving.past_collectors(read_feed(office.lines, "TXN"), office.positions)
 
 
+def resolve_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position and managers that each transaction line is finally paid to: by its code, then past any collector."""
+    office = BackOffice(spark, data_dir)
+    return resolving.paid_positions(read_feed(office.lines, "TXN"), office.positions)
+
+
 def resolve_business_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business unit, position and title behind each transaction line's agent code."""
     office = BackOffice(spark, data_dir)
@@ -59,7 +67,7 @@ def credit_position_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def organisation_as_of(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The organisation as it stood on a day: the live version of each position that covers it."""
-    shown = ["positionseq", "name", "titlename", "managerseq", "businessunitmap", "effectivestartdate", "effectiveenddate"]
+    shown = "positionseq name titlename managerseq businessunitmap effectivestartdate effectiveenddate".split()
     return valid_on(BackOffice(spark, data_dir).positions, as_of).select(shown)
 
 

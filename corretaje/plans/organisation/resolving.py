@@ -7,11 +7,12 @@ one after the other and no chains are listed.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corretaje.functions import any_of, holds
 from corretaje.functions.dates import is_live
+from corretaje.operators.edits import update_where
 from corretaje.operators.joins import attach, flag_matching
 from corretaje.operators.lookups import FOUND, OK, lookup_as_of, lookup_status, matches, timeline
 from corretaje.sources.catalog import live_entries
@@ -35,7 +36,8 @@ ROLE_START = "genericdate6"
 ROLE_END = "genericdate5"
 
 _LEVELS = {1: "level1", 2: "level2", 3: "level3"}
-_HOLDER = ["name", "titlename", "managerseq"]
+_MANAGER = ["name", "titlename", "managerseq"]
+_AGENT = [*_MANAGER, "businessunitmap"]
 
 
 def _during_role(positions: DataFrame, key: str, values: list[str]) -> DataFrame:
@@ -45,30 +47,26 @@ def _during_role(positions: DataFrame, key: str, values: list[str]) -> DataFrame
     return timeline(started, [key], values, start=start, end=end)
 
 
-def _with_managers(rows: DataFrame, managers: DataFrame, position: str) -> DataFrame:
-    """Look up three levels above the lookup `position`, on the hierarchy date, and add the chain's `status`."""
-    below = position
-    for level in _LEVELS.values():
+def _chain(rows: DataFrame, managers: DataFrame, *kept: str) -> DataFrame:
+    """For rows with the lookup `agent`: `id`, `status` and, if that is OK, the position and three levels above it."""
+    shown = {"positionname": "agent.name", "titlename": "agent.titlename", "businessunitmap": "agent.businessunitmap"}
+    below = "agent"
+    for number, level in _LEVELS.items():
         rows = lookup_as_of(rows, managers, {"positionseq": f"{below}.managerseq"}, "fecha_jerarquia", level)
+        shown |= {f"manager{number}": f"{level}.name", f"title{number}": f"{level}.titlename"}
         below = level
-    return rows.withColumn("status", lookup_status(position, optional=list(_LEVELS.values())))
-
-
-def _if_ok(values: Mapping[str, str]) -> list[Column]:
-    return [F.when(F.col("status") == OK, F.col(value)).alias(name) for name, value in values.items()]
+    judged = rows.withColumn("status", lookup_status("agent", optional=list(_LEVELS.values())))
+    if_ok = [F.when(F.col("status") == OK, F.col(value)).alias(name) for name, value in shown.items()]
+    return judged.select("id", "status", *if_ok, *kept)
 
 
 def _position_and_managers(
     requests: DataFrame, candidates: DataFrame, positions: DataFrame, on: Mapping[str, str], open_ended_managers: bool
 ) -> DataFrame:
     [key] = on
-    found = lookup_as_of(requests, _during_role(candidates, key, [*_HOLDER, "businessunitmap"]), on, "fecha", "agent")
+    found = lookup_as_of(requests, _during_role(candidates, key, _AGENT), on, "fecha", "agent")
     managers = positions if open_ended_managers else positions.where(F.col(ROLE_END).isNotNull())
-    chains = _with_managers(found, _during_role(managers, "positionseq", _HOLDER), "agent")
-    shown = {"positionname": "agent.name", "titlename": "agent.titlename", "businessunitmap": "agent.businessunitmap"}
-    for number, level in _LEVELS.items():
-        shown |= {f"manager{number}": f"{level}.name", f"title{number}": f"{level}.titlename"}
-    return chains.select("id", "status", *_if_ok(shown))
+    return _chain(found, _during_role(managers, "positionseq", _MANAGER))
 
 
 def by_tax_id(requests: DataFrame, positions: DataFrame, *, open_ended_managers: bool = False) -> DataFrame:
@@ -86,33 +84,45 @@ def by_code(requests: DataFrame, positions: DataFrame, *, open_ended_managers: b
     return _position_and_managers(requests, agents, positions, {CODE: "codigo"}, open_ended_managers)
 
 
-def past_collectors(requests: DataFrame, positions: DataFrame) -> DataFrame:
-    """For the requests whose code is a collector's: the same payee's open selling position, and its managers.
-
-    Where there is not exactly one, the request stays with the collector.
-    """
+def _selling_chains(requests: DataFrame, positions: DataFrame) -> DataFrame:
+    """For the requests whose code is a collector's (`named`): the chain of the same payee's open selling position."""
     agents = _during_role(positions.where(F.col("titlename") != BROKER), CODE, ["name", "titlename", "payeeseq"])
-    collectors = agents.where(F.col(FOUND)["titlename"] == COLLECTOR)
-    collected = lookup_as_of(requests, collectors, {CODE: "codigo"}, "fecha", "named").where(F.col("named").isNotNull())
+    named = lookup_as_of(requests, agents, {CODE: "codigo"}, "fecha", "named")
+    collected = named.where(F.col("named.titlename") == COLLECTOR)
 
     live = positions.where(is_live())
     selling = live.where(F.col(ROLE_END).isNull() & ~F.col("titlename").isin(BROKER, COLLECTOR))
-    found = lookup_as_of(collected, timeline(selling, ["payeeseq"], _HOLDER), {"payeeseq": "named.payeeseq"}, "fecha", "target")
-    chains = _with_managers(found, timeline(live, ["positionseq"], _HOLDER), "target")
+    targets = timeline(selling, ["payeeseq"], _AGENT)
+    found = lookup_as_of(collected, targets, {"payeeseq": "named.payeeseq"}, "fecha", "agent")
+    return _chain(found, timeline(live, ["positionseq"], _MANAGER), "named")
 
-    def final(value: str) -> Column:
-        return F.when(F.col("status") == OK, F.col("target")[value]).otherwise(F.col("named")[value])
 
-    return chains.select(
+def past_collectors(requests: DataFrame, positions: DataFrame) -> DataFrame:
+    """Where the requests that name a collector go. Without exactly one selling position, they stay with it."""
+    return _selling_chains(requests, positions).select(
         "id",
         F.col("named.name").alias("collector"),
         "status",
-        final("name").alias("positionname"),
-        final("titlename").alias("titlename"),
-        *_if_ok({f"manager{number}": f"{level}.name" for number, level in _LEVELS.items()}),
+        F.coalesce("positionname", "named.name").alias("positionname"),
+        F.coalesce("titlename", "named.titlename").alias("titlename"),
+        *(f"manager{number}" for number in _LEVELS),
     )
 
 
+def paid_positions(requests: DataFrame, positions: DataFrame) -> DataFrame:
+    """`by_code`, with a collector's chain replaced by that of its selling position (`redirected`).
+
+    If that second lookup fails, the collector's chain stays and the request takes the failure as its status.
+    """
+    direct = by_code(requests, positions)
+    chain = direct.drop("id", "status").columns
+    redirects = _selling_chains(requests, positions).select("id", F.struct("status", *chain).alias("redirect"))
+    outcome = F.when(F.col("status") == OK, F.col("redirect.status"))
+    replacement = {name: F.col("redirect")[name] for name in chain}
+    replaced = update_where(direct.join(redirects, "id", "left"), outcome == OK, replacement, flag="redirected")
+    return replaced.withColumn("status", F.coalesce(outcome, "status")).drop("redirect")
+
+
 def unit_members(positions: DataFrame) -> DataFrame:
     """The live versions whose title belongs to a business unit."""
     return positions.where(is_live() & ~F.col("titlename").startswith(OUTSIDE_UNITS))
@@ -181,7 +191,8 @@ def credited_versions(credits: DataFrame, transactions: DataFrame, positions: Da
     days = transactions.select("salestransactionseq", F.to_date("compensationdate").alias("fecha"))
     live = positions.where(is_live()).withColumnRenamed("name", "positionname")
     versions = timeline(live, ["positionseq"], ["positionname", "titlename", "managerseq", "businessunitmap"])
-    found = lookup_as_of(credits.join(days, "salestransactionseq", "left"), versions, ["positionseq"], "fecha", "version")
+    dated = credits.join(days, "salestransactionseq", "left")
+    found = lookup_as_of(dated, versions, ["positionseq"], "fecha", "version")
     return found.select(
         "creditseq",
         "positionseq",

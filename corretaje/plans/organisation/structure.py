@@ -47,8 +47,9 @@ def team_totals(positions: DataFrame, credits: DataFrame, day: date) -> DataFram
 
 def users_by_principal(positions: DataFrame, agents: DataFrame) -> DataFrame:
     """The distinct current users that have an email address, beside the principal agent whose payee id they share."""
+    is_additional = F.col("payeeid").contains(ADDITIONAL_USER_MARK)
     users = positions.where(is_live() & (F.col("islast") == 1) & F.col("participantemail").isNotNull()).select(
-        F.when(F.col("payeeid").contains(ADDITIONAL_USER_MARK), "ADICIONAL").otherwise("PRINCIPAL").alias("tipo_usuario"),
+        F.when(is_additional, "ADICIONAL").otherwise("PRINCIPAL").alias("tipo_usuario"),
         F.col("payeeid").alias("cod_usuario"),
         "userid",
         F.col("participantemail").alias("email"),

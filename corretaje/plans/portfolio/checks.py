@@ -4,6 +4,7 @@ Those that judge a group of rows aggregate it and join the verdict back. A windo
 one task.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -89,12 +90,11 @@ def terms_after_expiry(portfolio: DataFrame) -> DataFrame:
     return late.select("num_poliza", *dates, *_AGENT, "p_intermediacion")
 
 
-def policies_under_review(receipts: DataFrame) -> DataFrame:
-    return unmatched_receipts(receipts).groupBy("num_poliza").agg(F.count("*").alias("n_unmatched"))
-
-
-def trace(policies: DataFrame, portfolio: DataFrame, movements: DataFrame) -> DataFrame:
-    """The portfolio rows and the feed movements of the policies under review, under common column names."""
+def trace(
+    receipts: DataFrame, portfolio: DataFrame, movements: DataFrame, policies: Sequence[int] | None = None
+) -> DataFrame:
+    """Portfolio rows and feed movements under common names: of some policies, or of all with unmatched receipts."""
+    unmatched = unmatched_receipts(receipts).groupBy("num_poliza").agg(F.count("*").alias("n_unmatched"))
     shared = ["num_poliza", "ramo", "num_anualidad", "fecha_efecto", "fecha_vencimiento", "createdate"]
     held = portfolio.select(
         *shared,
@@ -115,4 +115,5 @@ def trace(policies: DataFrame, portfolio: DataFrame, movements: DataFrame) -> Da
         F.concat("id_sit_anualidad", F.lit(" "), "desc_sit_anualidad").alias("situacion"),
     )
     both = held.unionByName(fed, allowMissingColumns=True)
-    return attach(both, policies, ["num_poliza"], "inner").select(_TRACE_COLUMNS)
+    wanted = F.col("n_unmatched") > 0 if policies is None else F.col("num_poliza").isin(list(policies))
+    return attach(both, unmatched, ["num_poliza"]).where(wanted).fillna({"n_unmatched": 0}).select(_TRACE_COLUMNS)

@@ -1,5 +1,6 @@
 """Entry points for the portfolio. A job publishes the portfolio's next state and its side tables in one step."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -33,7 +34,8 @@ _STAMP = ["modif_user", "modif_date"]
 
 def _add_feed(office: BackOffice, line: str, run_time: datetime) -> DataFrame:
     rows = loading.portfolio_rows(office.movements, office.catalog, line, run_time)
-    return office.warehouse.publish(*office.extend(PORTFOLIO, rows, part=f"{line}-{run_part(run_time)}"))[PORTFOLIO.name]
+    changes = office.extend(PORTFOLIO, rows, part=f"{line}-{run_part(run_time)}")
+    return office.warehouse.publish(*changes)[PORTFOLIO.name]
 
 
 def portfolio_from_credit(
@@ -228,10 +230,10 @@ def repair_and_requeue(
     return repair_all(BackOffice(spark, data_dir, out_dir), run_time)
 
 
-def policy_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that portfolio and feeds hold about the policies with unmatched receipts, for review by hand."""
+def policy_trace(spark: SparkSession, data_dir: str, *, policies: Sequence[int] | None = None) -> DataFrame:
+    """What portfolio and feeds hold about the policies with unmatched receipts, or about given ones, for review."""
     office = BackOffice(spark, data_dir)
-    return checks.trace(checks.policies_under_review(office.receipts), office.portfolio, office.movements)
+    return checks.trace(office.receipts, office.portfolio, office.movements, policies)
 
 
 def unknown_agents(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -154,5 +154,6 @@ def receipt_id_lists(queue: DataFrame) -> DataFrame:
         ordered = F.sort_array(F.collect_list(F.struct(place, text.alias("text"))))
         return F.array_join(ordered["text"], ",").alias("receipt_ids")
 
-    runs = queue.groupBy(*POLICY_YEAR, F.shiftright("id", 16).alias("run")).agg(joined("id", F.col("id").cast("string")))
+    run = F.shiftright("id", 16).alias("run")
+    runs = queue.groupBy(*POLICY_YEAR, run).agg(joined("id", F.col("id").cast("string")))
     return runs.groupBy(*POLICY_YEAR).agg(joined("run", F.col("receipt_ids")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corretaje import codes
 from corretaje.functions.dates import instant
 from corretaje.functions.keys import principal_of
+from corretaje.operators.edits import difference
 from corretaje.operators.joins import attach, not_matching
 from corretaje.plans.portfolio.loading import of_line, stamp
 from corretaje.sources.schemas import RATE_PLANS, copied
@@ -16,25 +17,30 @@ from corretaje.sources.schemas import RATE_PLANS, copied
 SURETY_FAMILY = "091"
 COPY_SOURCE = "COPIA"
 
-_PLAN_CONTENT = ["idproduct", "productname", "effectivestartdate", "effectiveenddate", "p_emision", "p_renovacion", "ramo"]
+_PLAN_CONTENT = "idproduct productname effectivestartdate effectiveenddate p_emision p_renovacion ramo".split()
 
 
-def subkeys_without_plan(agents: DataFrame, plans: DataFrame) -> DataFrame:
-    """Each `positionname` that has no plan row, with its principal's position as `source`."""
-    positions = agents.select("positionname", principal_of("positionname").alias("source")).dropna().distinct()
-    return not_matching(positions, plans, ["positionname"])
-
-
-def plan_copies(plans: DataFrame, targets: DataFrame, run_time: datetime) -> DataFrame:
-    """New plan rows: for each target `positionname`, the distinct rows of its `source`, expired ones too."""
-    originals = plans.select("positionname", *_PLAN_CONTENT).distinct()
+def _as_copies(rows: DataFrame, run_time: datetime) -> DataFrame:
     values = {
         **copied("positionname", *_PLAN_CONTENT),
         **stamp(codes.ADMINISTRATOR, run_time),
         "createdate": instant(run_time),
         "modif_source": F.lit(COPY_SOURCE),
     }
-    return RATE_PLANS.shape(attach(targets, originals, {"positionname": "source"}, "inner"), values)
+    return RATE_PLANS.shape(rows, values)
+
+
+def copies_for_subkeys(plans: DataFrame, agents: DataFrame, run_time: datetime) -> DataFrame:
+    """New plan rows: for each position without any, the distinct rows of its principal, expired ones too."""
+    targets = not_matching(agents.select("positionname").distinct(), plans, ["positionname"])
+    originals = plans.select("positionname", *_PLAN_CONTENT).distinct()
+    return _as_copies(attach(targets, originals, {"positionname": principal_of("positionname")}, "inner"), run_time)
+
+
+def missing_copies(plans: DataFrame, source: str, target: str, run_time: datetime) -> DataFrame:
+    """New plan rows for the target position: the distinct rows of the source that it lacks."""
+    wanted, held = (plans.where(F.col("positionname") == position) for position in (source, target))
+    return _as_copies(difference(wanted, held, _PLAN_CONTENT).withColumn("positionname", F.lit(target)), run_time)
 
 
 def without_surety_plan(agents: DataFrame, plans: DataFrame, day: date, house_broker: str) -> DataFrame:

@@ -38,7 +38,8 @@ def _plan_timeline(plans: DataFrame) -> DataFrame:
         competes = in_effect(F.col("valid_from")) & F.col(rate).isNotNull()
         return F.max(F.when(competes, F.struct("effectivestartdate", rate)))[rate].alias(rate)
 
-    winners = turning_days.join(terms, _PLAN).groupBy(*_PLAN, "valid_from").agg(F.struct(*map(winner, RATES)).alias(FOUND))
+    both_winners = F.struct(*map(winner, RATES)).alias(FOUND)
+    winners = turning_days.join(terms, _PLAN).groupBy(*_PLAN, "valid_from").agg(both_winners)
     return winners.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*_PLAN).orderBy("valid_from")))
 
 
@@ -72,7 +73,8 @@ def price(rows: DataFrame, plans: DataFrame, catalog: DataFrame, day: str) -> Da
 def portfolio_rates(portfolio: DataFrame, plans: DataFrame, catalog: DataFrame) -> DataFrame:
     """Both rates of each portfolio row, on the day its cover starts."""
     special = [f"p_especial_{rate}" for rate in RATES]
-    rows = portfolio.select("ramo", *_COVER, "idproduct", position_name().alias("positionname"), "fecha_efecto", *special)
+    position = position_name().alias("positionname")
+    rows = portfolio.select("ramo", *_COVER, "idproduct", position, "fecha_efecto", *special)
     return price(rows, plans, catalog, "fecha_efecto").drop(*special)
 
 

@@ -67,13 +67,23 @@ def clone_rate_plan(
 ) -> DataFrame:
     """Give each sub-key that has no commission plan a copy of its principal's. Returns the whole new plan table."""
     office = BackOffice(spark, data_dir, out_dir)
-    plans = office.rate_plans
-    copies = coverage.plan_copies(plans, coverage.subkeys_without_plan(office.agents, plans), run_time)
+    copies = coverage.copies_for_subkeys(office.rate_plans, office.agents, run_time)
     office.warehouse.publish(*office.extend(RATE_PLANS, copies))
     return office.rate_plans
 
 
-def agents_without_plan(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, house_broker: str = "0007") -> DataFrame:
+def copy_rate_plan(
+    spark: SparkSession, data_dir: str, out_dir: str, *, source: str, target: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Give one position the plan rows of another that it does not have yet. Returns the new rows."""
+    office = BackOffice(spark, data_dir, out_dir)
+    copies = coverage.missing_copies(office.rate_plans, source, target, run_time)
+    return office.warehouse.publish(*office.extend(RATE_PLANS, copies))[RATE_PLANS.name]
+
+
+def agents_without_plan(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, house_broker: str = "0007"
+) -> DataFrame:
     """Home-country agents who have no commission plan for surety business."""
     office = BackOffice(spark, data_dir)
     return coverage.without_surety_plan(office.agents, office.rate_plans, as_of, house_broker)

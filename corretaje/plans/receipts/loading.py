@@ -29,7 +29,8 @@ def screened_lines(receipts: DataFrame) -> DataFrame:
     `n_copies` tells how often the file held the line, and `reason` which required values it lacks (null if none).
     """
     content = [name for name in RECEIPTS.columns if name not in _LOAD_COLUMNS]
-    lines = receipts.groupBy(*content).agg(F.min(F.struct(*_LOAD_COLUMNS)).alias("first"), F.count("*").alias("n_copies"))
+    first = F.min(F.struct(*_LOAD_COLUMNS)).alias("first")
+    lines = receipts.groupBy(*content).agg(first, F.count("*").alias("n_copies"))
     required = {name: F.col(name) for name in (*RECEIPT_KEY, "fecha_datos", "importe_mvto_riesgo")}
     required["num_poliza"] = policy_number("cod_operacion")
     missing = F.concat_ws(", ", *(F.when(value.isNull(), name) for name, value in required.items()))
@@ -82,4 +83,5 @@ def with_holds(receipts: DataFrame) -> DataFrame:
 
 def counts_by_month(receipts: DataFrame) -> DataFrame:
     """Rows per month number of the data day, movement type and description. The years are merged."""
-    return receipts.groupBy(F.month("fecha_datos").alias("mes"), "tipo_mvto", "desc_mvto").agg(F.count("*").alias("n_rows"))
+    groups = receipts.groupBy(F.month("fecha_datos").alias("mes"), "tipo_mvto", "desc_mvto")
+    return groups.agg(F.count("*").alias("n_rows"))

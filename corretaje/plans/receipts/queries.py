@@ -125,7 +125,12 @@ def reprocess_receipts(
 
 
 def late_collection_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: date = date(2024, 4, 1), grace_days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: date = date(2024, 4, 1),
+    grace_days: int = 30,
 ) -> DataFrame:
     """Learn from the receipts issued before the cutoff which ones are collected late, and score the later ones.
 

@@ -87,7 +87,7 @@ def rematch(queued: DataFrame, holders: DataFrame, transactions: DataFrame) -> D
 
 
 def _assignment_lists(holders: DataFrame, created: DataFrame) -> DataFrame:
-    """The product and the `assignments` of the covers that get a transaction. Their agents share 100 percent at most."""
+    """Product and `assignments` of the covers that get a transaction, whose agents share at most 100 percent."""
     is_paid = position_name().isNotNull() & (F.col("cod_mediador") != codes.DIRECT_CHANNEL) & (F.col("share") > 0)
     paid = F.sort_array(F.collect_list(F.when(is_paid, F.struct("cod_mediador", "cod_subclave", "share"))))
 

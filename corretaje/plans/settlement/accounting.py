@@ -10,7 +10,7 @@ from corretaje import codes
 from corretaje.functions.amounts import total
 from corretaje.functions.dates import Months
 from corretaje.functions.keys import country
-from corretaje.operators.joins import attach
+from corretaje.operators.joins import attach, within_range_of
 from corretaje.plans.settlement.earnings import earnings
 from corretaje.sources.back_office import of_kind
 from corretaje.sources.catalog import companies, currency_names, of_months, periods
@@ -47,7 +47,9 @@ def ledger_entries(
     stored twice is posted once.
     """
     live = periods(catalog)
-    credits, documents = of_months(credits, catalog, months), of_months(documents, catalog, months)
+    if months is not None:
+        credits, documents = of_months(credits, catalog, months), of_months(documents, catalog, months)
+        transactions = within_range_of(transactions, credits, "salestransactionseq")
     sales = named_transactions(transactions).select(
         "salestransactionseq",
         "productid",

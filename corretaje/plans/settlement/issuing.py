@@ -18,7 +18,7 @@ from corretaje.functions.text import full_name
 from corretaje.operators.joins import attach, flag_matching, measured_keys, not_matching
 from corretaje.operators.ordering import allocate_keys, greatest_per, number_within
 from corretaje.plans.settlement.earnings import due, earnings
-from corretaje.plans.settlement.reports import NOT_PAID, payable_payments
+from corretaje.plans.settlement.reports import LINE_DETAILS, NOT_PAID, payable_payments
 from corretaje.sources.back_office import of_kind
 from corretaje.sources.catalog import companies, currency_names, of_months
 from corretaje.sources.schemas import DOCUMENTS, copied
@@ -34,7 +34,6 @@ OPERATION_LENGTH = 20
 _INVOICE = ["periodseq", "positionname", "moneda"]
 _EARNING = ["positionseq", "periodseq", "concepto"]
 _PAYEE = ["positionname", "nombre_mediador", "num_identificacion", "businessunitname", "sociedad"]
-_LINE_DETAILS = ["cod_operacion", "cod_aval", "num_recibo", "linenumber", "productid", "eventtypeid"]
 
 
 def open_payments(
@@ -79,10 +78,12 @@ def _item_lines(items: DataFrame, credits: DataFrame, transactions: DataFrame) -
         F.rpad(F.substring("orderid", 1, OPERATION_PREFIX_LENGTH), OPERATION_LENGTH, "0").alias("cod_operacion"),
         read_integer(F.coalesce("num_fianza", F.lit("0"))).alias("cod_aval"),
         F.col("num_recibo").try_cast("int").alias("num_recibo"),
-        *("linenumber", "productid", "eventtypeid"),
+        "linenumber",
+        "productid",
+        "eventtypeid",
     )
     listed = attach(due(earnings(credits)), listing, _EARNING, "inner").join(sales, "salestransactionseq", "left")
-    listed = materialize(listed.select("iddoc", "creditseq", "importe", *_LINE_DETAILS))
+    listed = materialize(listed.select("iddoc", "creditseq", "importe", *LINE_DETAILS))
 
     balances = items.select("iddoc", "importe").union(listed.select("iddoc", -F.col("importe")))
     adjustments = balances.groupBy("iddoc").agg(cents(F.sum("importe")).alias("importe")).where(F.col("importe") != 0)
@@ -91,7 +92,12 @@ def _item_lines(items: DataFrame, credits: DataFrame, transactions: DataFrame) -
 
 
 def new_documents(
-    payments: DataFrame, documents: DataFrame, credits: DataFrame, transactions: DataFrame, month: Month, run_time: datetime
+    payments: DataFrame,
+    documents: DataFrame,
+    credits: DataFrame,
+    transactions: DataFrame,
+    month: Month,
+    run_time: datetime,
 ) -> DataFrame:
     """The items, invoices and lines that settle the payments, numbered on from the stored `documents` without gaps."""
     amount = cents(F.sum("importe")).alias("importe")
@@ -106,7 +112,7 @@ def new_documents(
     created = {"createdate": instant(run_time)}
     kinds = {
         codes.ITEM: (items, {**copied(*_EARNING, "moneda", *_PAYEE), **created, "estado": F.lit(INVOICED)}),
-        codes.ITEM_LINE: (_item_lines(items, credits, transactions), copied("idlinea", *_LINE_DETAILS)),
+        codes.ITEM_LINE: (_item_lines(items, credits, transactions), copied("idlinea", *LINE_DETAILS)),
         codes.INVOICE: (invoices, {**copied(*_INVOICE), **created, "concepto": F.lit(f"Liquidación de {month.name}")}),
         codes.INVOICE_LINE: (billed, {"idlinea": F.col("item") - F.col("first_item") + 1, "concepto": "concepto"}),
     }

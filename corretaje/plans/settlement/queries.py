@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corretaje import codes
 from corretaje.defaults import RUN_TIME
 from corretaje.functions.dates import Month, Months
+from corretaje.operators.joins import within_range_of
 from corretaje.operators.maintenance import back_up
 from corretaje.plans.operations.runs import pay_runs
 from corretaje.plans.settlement import instalments, issuing, reports
@@ -82,11 +83,13 @@ def settle_open_period(
     """
     office = BackOffice(spark, data_dir, out_dir)
     documents, catalog = office.documents, office.catalog
-    payments = issuing.open_payments(documents, office.agents, catalog, pay_runs(office.records, catalog, [month]), month)
+    runs = pay_runs(office.records, catalog, [month])
+    payments = issuing.open_payments(documents, office.agents, catalog, runs, month)
     payments = materialize(payments if position is None else payments.where(F.col("positionname") == position))
     is_clear = F.col("obstacle").isNull()
     credits = of_months(office.credits, catalog, [month])
-    issued = issuing.new_documents(payments.where(is_clear), documents, credits, office.transactions, month, run_time)
+    transactions = within_range_of(office.transactions, credits, "salestransactionseq")
+    issued = issuing.new_documents(payments.where(is_clear), documents, credits, transactions, month, run_time)
     stored = office.warehouse.publish(*office.extend(DOCUMENTS, issued), replace(UNSETTLED, payments.where(~is_clear)))
     return stored[DOCUMENTS.name]
 
@@ -112,7 +115,9 @@ def rollback_settlement(
     return of_kind(stored, codes.ITEM, codes.ITEM_LINE).select(shown)
 
 
-def accounting_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, months: Months = None) -> DataFrame:
+def accounting_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, months: Months = None
+) -> DataFrame:
     """Replace the ledger postings of some months, or of all, by ones extracted afresh, and return those.
 
     Commissions are posted as accruals and settlement items as payables; debits equal credits in every entry.

@@ -33,6 +33,9 @@ HEADER_OF = {codes.ITEM_LINE: codes.ITEM, codes.INVOICE_LINE: codes.INVOICE}
 
 ITEM_COLUMNS = "iddoc periodo concepto importe moneda estado mediador nombre num_identificacion pais sociedad".split()
 
+# What a line of an item tells about the receipt that it pays for.
+LINE_DETAILS = ["cod_operacion", "cod_aval", "num_recibo", "linenumber", "productid", "eventtypeid"]
+
 
 def _payments(documents: DataFrame, catalog: DataFrame, months: Months) -> DataFrame:
     columns = ["iddoc", "periodseq", "positionseq", "unittypeforvalue", "concepto", "importe", "createdate"]
@@ -56,7 +59,10 @@ def traced_payments(documents: DataFrame, agents: DataFrame, catalog: DataFrame,
         F.col("positionname").alias("mediador"),
         full_name("nombre", "apellido_razon_social").alias("nombre_mediador"),
         F.concat("forma_pago", F.when(F.col("fact_propia") == 1, "1").otherwise("0")).alias("method"),
-        *("num_identificacion", "tipo_id_fiscal", "businessunit", "cod_pais"),
+        "num_identificacion",
+        "tipo_id_fiscal",
+        "businessunit",
+        "cod_pais",
     )
     concepts = live_entries(catalog, "EARNINGCODE").select("codigo", "name").toDF("concepto", "concept_name")
     routes = of_kind(catalog, "PAYMETHOD").select("codigo", "name").toDF("method", "route")
@@ -99,12 +105,12 @@ def items(documents: DataFrame, catalog: DataFrame, months: Months = None) -> Da
 
 def items_with_lines(documents: DataFrame, catalog: DataFrame, months: Months = None) -> DataFrame:
     headers = items(documents, catalog, months).select(
-        "iddoc", "sociedad", "periodo", "concepto", F.col("importe").alias("importe_total"), "mediador", "nombre", "pais"
+        "iddoc", "sociedad", "periodo", "concepto", "importe", "mediador", "nombre", "pais"
     )
     lines = of_kind(documents, codes.ITEM_LINE).select(
-        "iddoc", "idlinea", "importe", "cod_operacion", "cod_aval", "num_recibo", "linenumber", "productid", "eventtypeid"
+        "iddoc", "idlinea", F.col("importe").alias("importe_detalle"), *LINE_DETAILS
     )
-    return headers.join(lines.withColumnsRenamed({"importe": "importe_detalle", "linenumber": "riesgo"}), "iddoc")
+    return headers.join(lines, "iddoc").withColumnsRenamed({"importe": "importe_total", "linenumber": "riesgo"})
 
 
 def totals_beside_lines(documents: DataFrame) -> DataFrame:
@@ -151,7 +157,8 @@ def earned_beside_settled(credits: DataFrame, agents: DataFrame, documents: Data
         .where(F.col("periodseq").isNotNull() & F.col("concepto").isin(codes.CREDIT_CONCEPT, codes.SURETY_CONCEPT))
         .select("periodseq", "positionname", "iddoc", "importe")
     )
-    sides = earned.unionByName(settled, allowMissingColumns=True).fillna({"positionname": UNKNOWN_AGENT, "n_credits": 0})
+    sides = earned.unionByName(settled, allowMissingColumns=True)
+    sides = sides.fillna({"positionname": UNKNOWN_AGENT, "n_credits": 0})
     totals = sides.groupBy("periodseq", "positionname").agg(
         F.sum("n_credits").alias("n_credits"),
         F.count("iddoc").alias("n_items"),

@@ -1,6 +1,7 @@
 """Screening raw inbound lines against the layout of their kind."""
 
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from corretaje.functions import mapped
 from corretaje.functions.text import is_blank
 from corretaje.sources.feeds import FIELDS, LAST_FIELD_OPTIONAL, LAYOUTS, split_fields, split_records
+from corretaje.sources.schemas import LINES
 
 OK = "OK"
 QUARANTINE = "QUARANTINE"
@@ -15,6 +17,10 @@ QUARANTINE = "QUARANTINE"
 VERDICT_COLUMNS = ["id", "tipo", "batchname", "n_fields", "status", "bad_field", "first_field", "last_field"]
 
 
+def _is_unreadable(text: Column, reader: Callable[[Column], Column]) -> Column:
+    return (text != "") & reader(text).isNull()
+
+
 def _first_unreadable() -> Column:
     """The place, from 1, of the first typed field that holds text which is not of its type.
 
@@ -27,7 +33,7 @@ def _first_unreadable() -> Column:
             if reader:
                 kinds_by_test[index, reader].append(kind)
     places = [
-        F.when(F.col("tipo").isin(kinds) & (F.get(FIELDS, index) != "") & reader(F.get(FIELDS, index)).isNull(), index + 1)
+        F.when(F.col("tipo").isin(kinds) & _is_unreadable(F.get(FIELDS, index), reader), index + 1)
         for (index, reader), kinds in kinds_by_test.items()
     ]
     return F.least(*places)
@@ -68,4 +74,4 @@ def typed_lines(verdicts: DataFrame, kind: str) -> DataFrame:
 
 def quarantined(verdicts: DataFrame) -> DataFrame:
     refused = verdicts.where(F.col("destination") == QUARANTINE)
-    return refused.select("id", "tipo", "batchname", "createdate", "linea", F.col("status").alias("reason"), "bad_field")
+    return refused.select(*LINES.columns, F.col("status").alias("reason"), "bad_field")

@@ -59,7 +59,8 @@ def number_batches(spark: SparkSession, data_dir: str, *, size: int = 1000) -> D
     """Number all inbound lines by arrival and cut them into batches, each of which `fetch_batch` can return."""
     numbered = number_rows(BackOffice(spark, data_dir).lines.select("id", "createdate"), _ARRIVAL_ORDER, "row_num")
     batch_id = F.expr(f"(row_num - 1) div {size:d} + 1")
-    return numbered.withColumns({"batch_id": batch_id, "place_in_batch": ((F.col("row_num") - 1) % size + 1).cast("int")})
+    place = (F.col("row_num") - 1) % size + 1
+    return numbered.withColumns({"batch_id": batch_id, "place_in_batch": place.cast("int")})
 
 
 def fetch_batch(spark: SparkSession, data_dir: str, *, batch_id: int = 1, size: int = 1000) -> DataFrame:
@@ -116,7 +117,8 @@ def stage_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     office = BackOffice(spark, data_dir, out_dir)
     lines = _new_lines(office, "TXN", STAGED_TRANSACTIONS.name, REJECTED_TRANSACTIONS)
     accepted, rejected = tables.screen(lines, STAGED_TRANSACTIONS, tables.FROM_TRANSACTION_LINE)
-    staged = STAGED_TRANSACTIONS.shape(_with_stage_keys(office, accepted), {**tables.FROM_TRANSACTION_LINE, **copied(STAGE_KEY)})
+    values = {**tables.FROM_TRANSACTION_LINE, **copied(STAGE_KEY)}
+    staged = STAGED_TRANSACTIONS.shape(_with_stage_keys(office, accepted), values)
     office.warehouse.publish(append(STAGED_TRANSACTIONS.name, staged), append(REJECTED_TRANSACTIONS, rejected))
     files, figures = ["file_name_out", "file_name_in", "batchname"], ["value", "unittypeforvalue", "compensationdate"]
     stored = office.warehouse.read(STAGED_TRANSACTIONS.name)
@@ -178,7 +180,8 @@ def archive_transactions(
         for place, name in [("LIVE", table), ("HIST", history_of(table))]
     ]
     together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), contents)
-    return together.select("kind", "place", "salestransactionseq", *TRANSACTION_KEY, "setnumber", "positionname", PROCESS)
+    keys = ["salestransactionseq", *TRANSACTION_KEY, "setnumber", "positionname"]
+    return together.select("kind", "place", *keys, PROCESS)
 
 
 def stage_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, process_id: int = 9002) -> DataFrame:

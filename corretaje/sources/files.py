@@ -1,4 +1,4 @@
-"""Small text files on whatever file system Spark is set up to reach."""
+"""Folders and small text files on whatever file system Spark is set up to reach."""
 
 from uuid import uuid4
 
@@ -20,6 +20,13 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))
         try:

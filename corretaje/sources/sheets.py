@@ -31,4 +31,5 @@ def as_sheet(report: DataFrame, typed_columns: tuple[str, ...] = ()) -> DataFram
 
     Decimals show all the places of their type. The `typed_columns`, such as keys, are left as they are.
     """
-    return report.withColumns({column.name: _cell(column) for column in report.schema if column.name not in typed_columns})
+    cells = {column.name: _cell(column) for column in report.schema if column.name not in typed_columns}
+    return report.withColumns(cells)

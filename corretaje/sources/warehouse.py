@@ -12,6 +12,7 @@ A table consists of named parts, such as a month or a load, so that a job rewrit
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -97,8 +98,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
-        latest = max((name for name in self._manifests.names() if name.endswith(".json")), default=None)
-        self._state = json.loads(self._manifests.read(latest)) if latest else {"version": 0, "tables": {}, "marks": {}}
+        self._state = self._manifest(self._latest_version())
 
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
@@ -141,7 +141,10 @@ class Warehouse:
         """Write two changes of the same rows in one pass: `chosen` gets those that meet the condition."""
         part = F.when(condition, chosen.part).otherwise(rest.part)
         parts = self._write(replace_parts(f"{rest.table}+{chosen.table}", rest.rows, part, None)).parts
-        return [self._draft(change, {name: parts[name] for name in parts if name == change.part}) for change in (chosen, rest)]
+        return [
+            self._draft(change, {name: folder for name, folder in parts.items() if name == change.part})
+            for change in (chosen, rest)
+        ]
 
     def commit(self, *drafts: Draft, marks: Mapping[str, int] | None = None) -> None:
         """Make written changes visible, all at once."""
@@ -150,11 +153,32 @@ class Warehouse:
             tables[draft.change.table] = _next_entry(tables.get(draft.change.table), draft)
         state = {"version": self._state["version"] + 1, "tables": tables, "marks": {**self.marks, **(marks or {})}}
         try:
-            self._manifests.create(f"{state['version']:010d}.json", json.dumps(state))
+            self._manifests.create(_manifest_name(state["version"]), json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{self.root} changed while the job was running") from error
         self._state = state
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions use. The owner may expire them once no reader needs those."""
+        earlier = set().union(*(_folders_in(self._manifest(version)) for version in range(self._state["version"])))
+        return [f"{self.root}/{folder}" for folder in sorted(earlier - _folders_in(self._state))]
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one however long a stream has been publishing."""
+
+        def is_free(version: int) -> bool:
+            return not self._manifests.has(_manifest_name(version))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_free)
+
+    def _manifest(self, version: int) -> dict:
+        if version == 0:
+            return {"version": 0, "tables": {}, "marks": {}}
+        return json.loads(self._manifests.read(_manifest_name(version)))
+
     def _write(self, change: Change) -> Draft:
         folder = f"{change.table}/{self._state['version'] + 1:06d}-{uuid4().hex[:12]}"
         if isinstance(change.part, str):
@@ -175,6 +199,14 @@ class Warehouse:
         return self.spark.read.load(paths, schema=schema, recursiveFileLookup=True, **options)
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _folders_in(manifest: Mapping) -> set[str]:
+    return {folder for entry in manifest["tables"].values() for folder in entry["parts"].values()}
+
+
 def _next_entry(entry: Mapping | None, draft: Draft) -> dict:
     change = draft.change
     schema = draft.rows.drop(*change.notes).schema

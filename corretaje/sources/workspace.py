@@ -1,12 +1,19 @@
 """Shared storage for intermediate tables, so that losing an executor never loses one."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corretaje.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,13 +30,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/corretaje/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what `materialize` writes in this block when the block ends, so that a stream does not pile tables up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table and return its scan.
 
     Unlike a checkpoint, the table lets later steps prune columns and partitions, and tells Spark its true size.
+    The new folder is removed when the application ends, or with the enclosing `short_lived_tables` block.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder, partitionBy=partition_by)
+    made = Folder(spark, folder)
+    made.remove_at_exit()
+    if cleanup := _cleanup.get():
+        cleanup.callback(made.remove)
     stored = spark.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored

@@ -8,7 +8,7 @@ from corretaje import codes
 from corretaje.codes import RECEIPT_KEY
 from corretaje.functions import any_of
 from corretaje.functions.amounts import total
-from corretaje.operators.joins import matching
+from corretaje.operators.joins import matching, within_range_of
 from corretaje.operators.maintenance import delete_keys, upsert
 from corretaje.plans.operations import chains
 from corretaje.sources.slots import named_credits
@@ -85,15 +85,22 @@ def _match_states(evidence: DataFrame) -> DataFrame:
     return merged.withColumn("status", status)
 
 
-def match_credits(transactions: DataFrame, credits: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+def match_credits(
+    transactions: DataFrame, credits: DataFrame, out_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep `credit_matches` current.
 
     A stream-stream join would have to buffer every row of both sides for ever. Adding up what is known per
     transaction needs one small row, and does not care which side comes first.
     """
-    from_transactions = transactions.select("salestransactionseq", F.lit(True), F.col("estado") == codes.SENT, F.lit(0), F.lit(0))
-    from_credits = named_credits(credits).select("salestransactionseq", F.lit(False), F.lit(False), F.lit(1), "imp_comision")
-    evidence = from_transactions.union(from_credits).toDF("salestransactionseq", "is_stored", "is_sent", "n_credits", "commission")
+    from_transactions = transactions.select(
+        "salestransactionseq", F.lit(True).alias("is_stored"), (F.col("estado") == codes.SENT).alias("is_sent")
+    )
+    from_credits = named_credits(credits).select(
+        "salestransactionseq", F.lit(1).alias("n_credits"), F.col("imp_comision").alias("commission")
+    )
+    both = from_transactions.unionByName(from_credits, allowMissingColumns=True)
+    evidence = both.fillna({"is_stored": False, "is_sent": False, "n_credits": 0})
 
     def merge(batch: DataFrame, warehouse: Warehouse) -> list[Change]:
         return upsert(warehouse, CREDIT_MATCHES, batch, ["salestransactionseq"], _match_states)
@@ -111,7 +118,8 @@ def track_load_chains(records: DataFrame, out_dir: str, every: str | None = None
     def replay_touched(batch: DataFrame, warehouse: Warehouse) -> list[Change]:
         events = batch
         if CHAIN_EVENTS in warehouse:
-            events = materialize(batch.unionByName(matching(warehouse.read(CHAIN_EVENTS), batch, ["cadena"])))
+            earlier = within_range_of(warehouse.read(CHAIN_EVENTS), batch, "cadena")
+            events = materialize(batch.unionByName(matching(earlier, batch, ["cadena"])))
         touched = batch.select(chains.chain_name().alias("cadena"))
         return [
             append(CHAIN_EVENTS, batch),

@@ -29,7 +29,9 @@ def daily_load_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _when_done(query, spark, warehouse.root, jobs.DAILY_LOADS)
 
 
-def receipt_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3) -> DataFrame:
+def receipt_upsert_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
+) -> DataFrame:
     """The latest copy of each receipt movement, and how many copies of it have come."""
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
@@ -38,14 +40,17 @@ def receipt_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     return history.select("id", *RECEIPT_KEY, "importe_mvto_riesgo", "estadoreg", "batchname", "n_copies")
 
 
-def credit_match_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3) -> DataFrame:
+def credit_match_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
+) -> DataFrame:
     """Which transactions have been credited, which were sent and are still waiting, and which credits lack one."""
     office = BackOffice(spark, data_dir, out_dir)
     warehouse, key = office.warehouse, "salestransactionseq"
     transactions = backfill(office.transactions.select(key, "estado"), warehouse, "transaction_backfill", batches)
     credits = backfill(office.credits.select(key, CREDIT_SLOTS["imp_comision"]), warehouse, "credit_backfill", batches)
     query = jobs.match_credits(transactions, credits, warehouse.root)
-    return _when_done(query, spark, warehouse.root, jobs.CREDIT_MATCHES).select(key, "status", "n_credits", "commission")
+    matches = _when_done(query, spark, warehouse.root, jobs.CREDIT_MATCHES)
+    return matches.select(key, "status", "n_credits", "commission")
 
 
 def load_chain_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from corretaje.sources.warehouse import Change, Warehouse
+from corretaje.sources.workspace import short_lived_tables
 
 # Turns one micro-batch into the changes to publish for it.
 BatchJob = Callable[[DataFrame, Warehouse], Sequence[Change]]
@@ -21,7 +22,7 @@ def arriving_files(spark: SparkSession, folder: str, schema: StructType | str, f
 
 @contextmanager
 def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a query that is started in this block so many state partitions. Spark reads the number once, at the start."""
+    """Give a query that is started in this block so many state partitions. Spark reads the number only once."""
     setting = "spark.sql.shuffle.partitions"
     usual = spark.conf.get(setting)
     spark.conf.set(setting, count)
@@ -43,7 +44,8 @@ def keep_current(
     def publish(batch: DataFrame, batch_id: int) -> None:
         warehouse = Warehouse(batch.sparkSession, out_dir)
         if output_mode == "complete" or batch_id > warehouse.marks.get(name, -1):
-            warehouse.publish(*job(batch, warehouse), marks={name: batch_id})
+            with short_lived_tables():
+                warehouse.publish(*job(batch, warehouse), marks={name: batch_id})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{out_dir}/_streams/{name}")

@@ -30,7 +30,7 @@ def assert_same_result(result: DataFrame, statement: str, data_dir: str) -> int:
         else:
             surplus = database.sql("FROM actual EXCEPT ALL FROM expected ORDER BY ALL").fetchall()
             missing = database.sql("FROM expected EXCEPT ALL FROM actual ORDER BY ALL").fetchall()
-            assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
+            assert not surplus + missing, f"surplus: {surplus[:3]}\nmissing: {missing[:3]}"
         return len(actual)
 
 

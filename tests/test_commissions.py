@@ -62,10 +62,12 @@ def test_a_month_is_not_closed_from_a_table_that_lacks_a_column(spark, tables, o
 
 
 def test_freezing_a_month_replaces_it_and_no_other(spark, tables, out, published):
-    queries.freeze_commission_results(spark, tables(catalogo=CALENDAR, cs_credit=[{"periodseq": 1}, {"periodseq": 2}]), out)
+    first = tables(catalogo=CALENDAR, cs_credit=[{"periodseq": 1}, {"periodseq": 2}])
+    queries.freeze_commission_results(spark, first, out)
     later = tables(catalogo=CALENDAR, cs_credit=[{"creditseq": 3, "periodseq": 1}, {"creditseq": 4, "periodseq": 2}])
     assert values(queries.freeze_commission_results(spark, later, out, months=[AUGUST]), "creditseq") == [1, 4]
-    assert values(queries.freeze_commission_results(spark, tables(catalogo=CALENDAR), out, months=[JULY]), "creditseq") == [4]
+    no_credits = tables(catalogo=CALENDAR)
+    assert values(queries.freeze_commission_results(spark, no_credits, out, months=[JULY]), "creditseq") == [4]
     assert published(queries.RESULTS).columns == RESULT_COLUMNS
 
 
@@ -96,7 +98,8 @@ def test_any_text_survives_the_export(spark, tables, out):
 
 
 @pytest.mark.parametrize(
-    ("query", "rule"), [(queries.other_concepts, "CD_SP_GastosAgencia"), (queries.service_income, "CD_SP_Ingresos_Servicios")]
+    ("query", "rule"),
+    [(queries.other_concepts, "CD_SP_GastosAgencia"), (queries.service_income, "CD_SP_Ingresos_Servicios")],
 )
 def test_a_removed_currency_version_repeats_rows_unless_left_out(spark, tables, query, rule):
     currency = {"seq": 9, "tipo": "UNITTYPE"}
@@ -111,12 +114,19 @@ def test_points_under_the_established_and_the_corrected_rules(spark, tables):
         return {"value": Decimal(points), "genericattribute3": product, "genericattribute5": policy}
 
     def detail(name, points, day, concept=""):
-        return line("PUNTOS", positionname=name, producto="11_01", concepto=concept, puntos=points, fecha_compensacion=day)
+        entry = {"concepto": concept, "puntos": points, "fecha_compensacion": day}
+        return line("PUNTOS", positionname=name, producto="11_01", **entry)
 
     data = tables(
         catalogo=[period(1, JULY), period(2, AUGUST, fec_pre_cie=date(2024, 9, 3))],
         cs_position=[{"name": "credited"}, {"name": "uncredited"}],
-        cs_credit=[credit(1), credit(2, policy=None), credit(4, policy="lapsing"), credit(8, "37X1"), credit(16, "04_83")],
+        cs_credit=[
+            credit(1),
+            credit(2, policy=None),
+            credit(4, policy="lapsing"),
+            credit(8, product="37X1"),
+            credit(16, product="04_83"),
+        ],
         lineas_fichero=[
             line("POLIZAS", cod_ramo=11, num_poliza="lapsing", fec_inic_movim=20240903, fec_prev_prox_red=20250101),
             detail("credited", 100, 20240201),
@@ -170,7 +180,8 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(credits):
 
 
 def test_policy_counts_are_within_five_percent(credits):
-    grouped = credits.dropna(subset="genericattribute5").groupingSets([["positionseq"], ["periodseq"], []], "positionseq", "periodseq")
+    grains = [["positionseq"], ["periodseq"], []]
+    grouped = credits.dropna(subset="genericattribute5").groupingSets(grains, "positionseq", "periodseq")
     exact = {row[:2]: row[2:] for row in grouped.agg(F.count("*"), F.count_distinct("genericattribute5")).collect()}
     estimates = statistics.policy_counts(credits).collect()
     assert len(estimates) == len(exact)

@@ -37,7 +37,8 @@ def test_company_ids(check):
         **dict.fromkeys(["A1234567K", "A123456", "P1234567", "a12345674"], "FORMAT"),
     }
     check(identifiers.company_id_verdict, {**verdicts, "P1234567A": "OK", "P12345674": "OK"})
-    check(partial(identifiers.company_id_verdict, strict=True), {**verdicts, "P1234567A": "CHECK", "P12345674": "CHECK"})
+    strictly = partial(identifiers.company_id_verdict, strict=True)
+    check(strictly, {**verdicts, "P1234567A": "CHECK", "P12345674": "CHECK"})
 
 
 def test_bank_accounts(check):
@@ -55,7 +56,8 @@ def test_bank_accounts(check):
 
 
 def test_typed_fields_are_read_strictly(check):
-    check(fields.read_integer, {"007": 7, "9" * 18: 10**18 - 1, **dict.fromkeys(["9" * 19, "-1", " 1", "1\n", "٣", ""])})
+    not_integers = dict.fromkeys(["9" * 19, "-1", " 1", "1\n", "٣", ""])
+    check(fields.read_integer, {"007": 7, "9" * 18: 10**18 - 1, **not_integers})
     check(fields.read_money, {"-1.5": Decimal("-1.5"), **dict.fromkeys(["1,5", "1.", ".5", "1.234", "+1", "1e3"])})
     check(fields.read_rate, {"0.0425": Decimal("0.0425"), "1": 1, **dict.fromkeys(["10", "0.04255", "-0.1"])})
     check(fields.read_date, {"20240229": date(2024, 2, 29), **dict.fromkeys(["20230229", "18991231", "2024-2-9"])})
@@ -67,7 +69,8 @@ def test_halves_go_away_from_zero(check):
 
 
 def test_like_has_two_wildcards_and_no_escape(check):
-    check(lambda value: text.like(value, "[a]\\_%."), {"[a]\\x.": True, "[a]\\\n\n.": True, "[a]_.": False, "a\\x.": False})
+    expected = {"[a]\\x.": True, "[a]\\\n\n.": True, "[a]_.": False, "a\\x.": False}
+    check(lambda value: text.like(value, "[a]\\_%."), expected)
     check(lambda value: text.like(value, "%"), {"": True, "x": True, None: None})
 
 

@@ -82,11 +82,13 @@ def test_later_messages_continue_the_count_of_their_process(spark, tables, out):
 
 
 def test_log_searches_take_their_bounds_and_terms_as_parameters(spark, tables):
-    data = tables(registro_procesos=[message("load", 1), message("load", 2), message("load ok", 2), message("load 5%", 3)])
+    messages = [message("load", 1), message("load", 2), message("load ok", 2), message("load 5%", 3)]
+    data = tables(registro_procesos=messages)
     wanted = {"since": datetime(2024, 1, 2), "include": "load%"}
     assert values(queries.log_window(spark, data, **wanted, exclude="%ok"), "id") == [2, 4]
     assert values(queries.log_window(spark, data, **wanted, exclude=None, day=date(2024, 1, 2)), "id") == [2, 3]
-    assert values(queries.tagged_text_search(spark, data, terms=["%", "o", "O"]), "term", "n_rows") == [("%", 1), ("o", 4)]
+    hits = queries.tagged_text_search(spark, data, terms=["%", "o", "O"])
+    assert values(hits, "term", "n_rows") == [("%", 1), ("o", 4)]
 
 
 def test_a_purge_takes_its_patterns_and_spares_rows_without_a_file(spark, tables, out, published):

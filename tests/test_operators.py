@@ -92,13 +92,14 @@ def test_a_lookup_returns_each_request_once(frame):
 def test_a_timeline_answers_like_a_scan_of_all_versions(frame):
     chance = random.Random(1)
     days = [date(2024, 1, 1) + timedelta(n) for n in range(15)] + [None]
-    versions = [(chance.choice([0] * 10 + list(range(30))), chance.choice(days), chance.choice(days), n) for n in range(200)]
+    keys = [0] * 10 + list(range(30))
+    versions = [(chance.choice(keys), chance.choice(days), chance.choice(days), n) for n in range(200)]
     stretches = timeline(frame(versions, "k int, a date, b date, v int"), ["k"], ["v"], start="a", end="b")
     found = lookup_as_of(frame(list(product(range(30), days)), "k int, day date"), stretches, ["k"], "day", "hit")
     answers = found.select("k", "day", matches("hit"), "hit.v").collect()
     assert len(answers) == 30 * len(days)
     for key, day, count, value in answers:
-        valid = [v for k, start, end, v in versions if k == key and None not in (day, start, end) and start <= day < end]
+        valid = [v for k, a, b, v in versions if k == key and None not in (day, a, b) and a <= day < b]
         assert (count, value) == (len(valid), valid[0] if len(valid) == 1 else None)
 
 
@@ -123,7 +124,7 @@ def test_keys_continue_exactly_above_the_highest_of_all_tables(frame):
 def test_order_within_groups(frame, uncoalesced, monkeypatch, limit):
     monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", limit)
     chance = random.Random(3)
-    rows = [(chance.choice([None, 0, chance.randrange(99)]), chance.getrandbits(62), chance.randrange(9)) for _ in range(900)]
+    rows = [(chance.choice([None, 0, n % 99]), chance.getrandbits(62), chance.randrange(9)) for n in range(900)]
     groups = defaultdict(list)
     for group, row_id, weight in sorted(rows, key=lambda row: row[1]):
         groups[group].append((row_id, weight))
@@ -166,7 +167,8 @@ def test_climbing_agrees_with_walking(frame, parents):
         below = sum(other + 1 for other in parents if node in paths[other])
         expected.append((node, root, depth, parents[path[-1]] == node, below))
 
-    nodes = frame([(node, parent, node + 1) for node, parent in parents.items()], "node bigint, parent bigint, w bigint")
+    links = [(node, parent, node + 1) for node, parent in parents.items()]
+    nodes = frame(links, "node bigint, parent bigint, w bigint")
     assert values(climb(nodes, ["w"]), "node", "root", "depth", "in_loop", "total_w") == expected
 
 

@@ -31,7 +31,8 @@ def test_audits_publish_their_counts(spark, tables, out, published):
     )
     queries.audit_personal_ids(spark, data, out)
     queries.audit_company_ids(spark, data, out)
-    assert values(queries.audit_bank_accounts(spark, data, out), "valid", "valid_legacy") == [(False, False), (True, False)]
+    accounts = queries.audit_bank_accounts(spark, data, out)
+    assert values(accounts, "valid", "valid_legacy") == [(False, False), (True, False)]
     assert values(published("personal_id_counts")) == [("AGENT", "NULL", 1), ("HOLDER", "OK", 3)]
     assert values(published("company_id_counts")) == [("AGENT", "OK", 1), ("HOLDER", "CHECK", 1)]
     assert values(published("bank_account_counts")) == [("NULL", 1), ("OK", 1)]

@@ -5,7 +5,7 @@ import pytest
 
 from corretaje.codes import OPEN_END
 from corretaje.defaults import RUN_TIME
-from corretaje.plans.operations.queries import snapshot_restore
+from corretaje.plans.operations.queries import changes_since_backup, snapshot_restore
 from corretaje.plans.portfolio import queries
 from corretaje.plans.receipts.queries import reprocess_receipts
 from corretaje.sources.back_office import BackOffice
@@ -73,13 +73,16 @@ def test_repairs_queue_what_they_mend_and_can_be_undone(spark, broken, out, publ
     assert values(outcomes.where("resolved"), "accion") == ["FIX_DATE", "INSERT_YEAR", "REACTIVATE"]
     assert values(published(queries.QUEUE), "id") == [MISSING, MISDATED, CANCELLED]
     assert values(published(queries.FOR_REVIEW), "id") == [UNFED, FOREIGN, BOND]
-    assert values(published("cartera"), "num_poliza", "fecha_efecto", "cod_mediador", "fecha_fin", "activo", "modif_user") == [
+    shown = ["num_poliza", "fecha_efecto", "cod_mediador", "fecha_fin", "activo", "modif_user"]
+    assert values(published("cartera"), *shown) == [
         (MISSING, START, "0002", OPEN_END, 1, "MANUAL"),
         (MISDATED, START, "0002", OPEN_END, 1, "MANUAL"),
         (MISDATED, WRONG, "0001", None, 0, "MANUAL"),
         (CANCELLED, START, "0001", None, 1, "MANUAL"),
         (FOREIGN, START, "0001", None, 1, None),
     ]
+    changes = changes_since_backup(spark, broken, out, table="cartera", day=RUN_TIME.date(), ignore=["modif_date"])
+    assert values(changes, "num_poliza") == [MISSING, MISDATED, MISDATED, CANCELLED]
     restored = snapshot_restore(spark, broken, out, table="cartera", day=RUN_TIME.date())
     assert bag(restored) == bag(BackOffice(spark, broken).portfolio)
 
@@ -124,7 +127,8 @@ def test_reprocessing_creates_each_transaction_once_and_only_for_a_sound_cover(s
         ],
         cs_salestransaction=[{"salestransactionseq": 70, **stored_key}],
     )
-    assert values(reprocess_receipts(spark, data, out), "id", "status", "salestransactionseq", "estado", "setnumber", "share") == [
+    outcomes = reprocess_receipts(spark, data, out)
+    assert values(outcomes, "id", "status", "salestransactionseq", "estado", "setnumber", "share") == [
         (1, "SUPERSEDED", None, None, None, None),
         (2, "CREATED", 71, "PENDIENTE", 1, Decimal("0.6")),
         (2, "CREATED", 71, "PENDIENTE", 2, Decimal("0.4")),
@@ -144,7 +148,8 @@ def test_a_reload_saves_the_old_table_and_keeps_corrections(spark, tables, out,
     before = bag(published("cartera"))
 
     reloaded = queries.reload_credit_portfolio(spark, data, out)
-    assert values(reloaded, "num_poliza", "origen", "cod_mediador") == [(1, "FIX", "0001"), (2, "LOADED", "0002"), (3, "KEPT", "0001")]
+    origins = values(reloaded, "num_poliza", "origen", "cod_mediador")
+    assert origins == [(1, "FIX", "0001"), (2, "LOADED", "0002"), (3, "KEPT", "0001")]
     assert bag(published("cartera_bkp_20241105")) == before
     assert values(published(queries.HAND_FIXED), "num_poliza") == [1]
 
@@ -169,3 +174,9 @@ def test_a_classification_without_a_policy_covers_its_modality_unless_nulls_matc
     )
     assert queries.unclassified_transfers(spark, data).isEmpty()
     assert values(queries.unclassified_transfers(spark, data, nulls_match_nothing=True), "poliza") == ["00000002"]
+
+
+def test_any_policy_can_be_traced(spark, tables):
+    data = tables(cartera=[cover(1), cover(2)], movimiento_polizas=[movement(1)], movimiento_recibos=[receipt(2)])
+    trace = queries.policy_trace(spark, data, policies=[1])
+    assert values(trace, "num_poliza", "n_unmatched", "origen") == [(1, 0, "CARTERA"), (1, 0, "MOVIMIENTO")]

@@ -65,3 +65,15 @@ def test_special_rates_keep_clear_or_set_the_end_and_set_doubtful_lines_aside(sp
         (6, "CONFLICTING_LINES"),
         (7, "INCOMPLETE_KEY"),
     ]
+
+
+def test_one_position_takes_the_plan_rows_that_it_lacks_from_another(spark, tables, out):
+    own = plan("215", "0.1", positionname="0002-0000")
+    data = tables(plan_comisionamiento=[plan("215", "0.1"), plan("091", None), plan("091", None), own])
+
+    def copy():
+        copies = queries.copy_rate_plan(spark, data, out, source="0001-0000", target="0002-0000")
+        return values(copies, "positionname", "idproduct", "modif_source")
+
+    assert copy() == [("0002-0000", "091", "COPIA")]
+    assert copy() == []

@@ -20,7 +20,8 @@ def receipt(number: int, **more) -> dict:
 
 
 def test_loading_a_file_again_replaces_it_in_both_tables(spark, tables, out, published):
-    first = [receipt(1), receipt(1, estadoreg="ERROR"), receipt(2, cod_operacion="215x", cod_aval=None), receipt(3, batchname="other")]
+    incomplete = receipt(2, cod_operacion="215x", cod_aval=None)
+    first = [receipt(1), receipt(1, estadoreg="ERROR"), incomplete, receipt(3, batchname="other")]
     assert values(queries.validate_receipt_loads(spark, tables(movimiento_recibos=first), out)) == [
         ("file", 3, 1, 1, 1, 10),
         ("other", 1, 0, 0, 1, 10),
@@ -44,13 +45,17 @@ def test_a_mistyped_column_stops_the_load(spark, tables, out):
 def test_a_reload_reports_what_it_deleted_and_appended(spark, tables, out, published):
     history = [receipt(1), receipt(1), receipt(2), receipt(3, cod_aval=None)]
     load = [{**row, "createdate": datetime(2024, 10, 1)} for row in (receipt(1), receipt(3, cod_aval=None), receipt(4))]
-    assert values(queries.reload_receipts(spark, tables(movimiento_recibos=history + load), out), "id") == [3, 4, 5, 6, 7]
+    reloaded = queries.reload_receipts(spark, tables(movimiento_recibos=history + load), out)
+    assert values(reloaded, "id") == [3, 4, 5, 6, 7]
     assert values(published(queries.RELOAD_COUNTS), "n_deleted", "n_appended") == [(2, 3)]
 
 
 def test_searches_are_parameters(spark, tables):
     data = tables(movimiento_recibos=[receipt(1, nombre_empresa="a\nb"), receipt(2, nombre_empresa="ab"), receipt(3)])
-    searches = {"name": Search(like={"nombre_empresa": "a_b"}), "number": Search(after={"num_recibo": 0}, among={"id": [1, 3]})}
+    searches = {
+        "name": Search(like={"nombre_empresa": "a_b"}),
+        "number": Search(after={"num_recibo": 0}, among={"id": [1, 3]}),
+    }
     found = queries.receipt_search(spark, data, searches=searches)
     assert values(found, "busqueda", "id") == [("name", 1), ("number", 1), ("number", 3)]
 

@@ -15,8 +15,11 @@ PAY_RUN = {"tipo": "RUN", "periodseq": 1, "texto": "CompensateAndPay"}
 
 
 def payment(number: int, agent: int, concept: str, amount: int, deposit: str = "D_SP_Credito", **more) -> list[dict]:
-    paid = {"periodseq": 1, "positionseq": agent, "unittypeforvalue": 9, "concepto": concept, "importe": Decimal(amount)}
-    return [{"iddoc": number, "tipo": "PAGO", **paid, **more}, {"iddoc": number, "tipo": "DEPOSITO", "concepto": deposit}]
+    paid = {"positionseq": agent, "unittypeforvalue": 9, "concepto": concept, "importe": Decimal(amount)}
+    return [
+        {"iddoc": number, "tipo": "PAGO", "periodseq": 1, **paid, **more},
+        {"iddoc": number, "tipo": "DEPOSITO", "concepto": deposit},
+    ]
 
 
 def credit(amount: int, state: str = "CB", **more) -> dict:

@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from corretaje.sources.back_office import BackOffice
 from corretaje.sources.feeds import split_records
 from corretaje.sources.schemas import PORTFOLIO, SchemaError, Table
 from corretaje.sources.warehouse import ConcurrentChangeError, Warehouse, append, replace, replace_parts
-from corretaje.sources.workspace import new_folder
+from corretaje.sources.workspace import materialize, new_folder, short_lived_tables
 from tests.building import values
 
 DAY = date(2024, 11, 5)
@@ -144,3 +145,25 @@ def test_intermediate_tables_go_to_the_shared_folder_and_never_to_a_local_one_on
     assert new_folder(configured, "step").startswith("hdfs:///shared/corretaje/app/step-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(SimpleNamespace(sparkContext=cluster, conf={}), "step")
+
+
+def test_only_the_tables_made_in_a_short_lived_block_are_removed(spark):
+    def exists(file: str) -> bool:
+        return Path(urlparse(file).path).exists()
+
+    lasting = materialize(spark.range(3))
+    with short_lived_tables():
+        brief = materialize(lasting).inputFiles()
+        assert all(map(exists, brief))
+    assert not any(map(exists, brief))
+    assert materialize(lasting).count() == 3
+
+
+def test_the_latest_version_is_found_and_earlier_folders_are_listed(spark, out, warehouse):
+    folders = []
+    for size in range(1, 7):
+        warehouse.publish(replace("a", spark.range(size).coalesce(1)))
+        reopened = Warehouse(spark, out)
+        assert reopened.read("a").count() == size
+        assert reopened.superseded_folders() == folders
+        folders += reopened.folders("a").values()

@@ -33,7 +33,8 @@ def test_every_line_is_either_typed_or_quarantined(spark, scrambled, out):
 def test_ingesting_a_file_again_replaces_its_rows(spark, tables, out, published):
     first = [sale("a"), sale("b", importe="1,5"), {**sale("c"), "batchname": "other"}]
     queries.ingest_feed_files(spark, tables(lineas_fichero=first), out)
-    assert values(published(queries.FEED_QUARANTINE), "linea", "reason", "bad_field") == [(first[1]["linea"], "BAD_VALUE", 7)]
+    quarantined = values(published(queries.FEED_QUARANTINE), "linea", "reason", "bad_field")
+    assert quarantined == [(first[1]["linea"], "BAD_VALUE", 7)]
 
     queries.ingest_feed_files(spark, tables(lineas_fichero=[sale("b")]), out)
     assert values(published("feed_txn"), "orderid", "fecha") == [("b", date(2024, 1, 1)), ("c", date(2024, 1, 1))]
@@ -69,7 +70,8 @@ def test_set_numbers_go_on_from_stored_and_from_staged_assignments(spark, tables
     for n_lines in (2, 3):
         data = tables(lineas_fichero=[assignment] * n_lines, cs_salestransaction=[stored("a", 1, 3)])
         queries.stage_assignments(spark, data, out)
-    assert values(published(STAGED_ASSIGNMENTS.name), "setnumber", "line_id") == [(1, None), (3, None), (4, 1), (5, 2), (6, 3)]
+    numbers = values(published(STAGED_ASSIGNMENTS.name), "setnumber", "line_id")
+    assert numbers == [(1, None), (3, None), (4, 1), (5, 2), (6, 3)]
 
 
 def test_history_has_all_columns_and_then_the_process(spark, tables, out, published):
@@ -83,7 +85,8 @@ def test_history_has_all_columns_and_then_the_process(spark, tables, out, publis
 
 def test_a_later_file_moves_the_live_receipt_version_to_history(spark, tables, out, published):
     version = line("RECIBOS", id_poliza="p", id_recibo="r", vers_recibo=1)
-    queries.archive_receipt_versions(spark, tables(lineas_fichero=[version, version, line("RECIBOS", id_poliza="p")]), out)
+    first_file = [version, version, line("RECIBOS", id_poliza="p")]
+    queries.archive_receipt_versions(spark, tables(lineas_fichero=first_file), out)
     result = queries.archive_receipt_versions(spark, tables(lineas_fichero=[{**version, "id": 9}]), out)
     assert values(result, "line_id", "place", "id_proceso") == [(1, "HIST", 2), (2, "HIST", 9), (9, "LIVE", None)]
     assert published("receipt_versions_hist").columns[0] == "id_proceso"
@@ -127,4 +130,5 @@ def test_the_feed_is_staged_end_to_end_over_two_processes(spark, tables, out, pu
 def test_a_fetched_page_is_that_batch_in_order(spark, sample):
     batch = queries.number_batches(spark, sample, size=700).where("batch_id = 6").orderBy("place_in_batch").collect()
     assert 0 < len(batch) < 700
-    assert [row.id for row in queries.fetch_batch(spark, sample, batch_id=6, size=700).collect()] == [row.id for row in batch]
+    page = queries.fetch_batch(spark, sample, batch_id=6, size=700).collect()
+    assert [row.id for row in page] == [row.id for row in batch]

@@ -43,7 +43,9 @@ def test_query_matches_its_statement(spark, dataset, sample, written, name):
 def test_queries_without_a_statement_are_the_ones_tested_by_hand():
     assert set(QUERIES) - set(STATED) == {
         "approx_policies_per_agent",
+        "changes_since_backup",
         "commission_quantiles",
+        "copy_rate_plan",
         "correct_policy",
         "late_collection_model",
         "reprocess_receipts",
@@ -52,7 +54,9 @@ def test_queries_without_a_statement_are_the_ones_tested_by_hand():
     }
 
 
-@pytest.mark.parametrize("name", ["premium_commissions", "points_6m", "log_window", "stage_transactions", "daily_load_stream"])
+@pytest.mark.parametrize(
+    "name", ["premium_commissions", "points_6m", "log_window", "stage_transactions", "daily_load_stream"]
+)
 def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, scrambled, settings, name):
     settings({"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.ansi.enabled": "false"})
     assert_same_result(QUERIES[name](spark, scrambled), statement_for(QUERIES[name]), scrambled)
