@@ -20,6 +20,8 @@ AMBIGUOUS = "AMBIGUOUS"
 
 FOUND = "found"
 
+_STRETCHES_PER_PAGE = 64
+
 
 def valid_on(versions: DataFrame, day: date) -> DataFrame:
     """The live versions that cover the day."""
@@ -45,13 +47,12 @@ def timeline(
     start: ColumnOrName = "effectivestartdate",
     end: ColumnOrName = "effectiveenddate",
     copies: str | None = None,
-    keep_gaps: bool = False,
 ) -> DataFrame:
-    """Flatten versions that may overlap into disjoint stretches of days: key, `valid_from`, `valid_to`, `found`.
+    """Flatten versions that may overlap into adjoining stretches of days: key, `valid_from`, `valid_to`, `found`.
 
     A version covers [start, end), and is ignored if that is empty or has a null bound. It counts `copies` times.
-    Starts and ends are added up per key and day before any window, so however many versions a key has, one task
-    sees at most a row per calendar day for it.
+    A gap between versions is a stretch without matches. Starts and ends are added up per key and day before any
+    window, so however many versions a key has, one task sees at most a row per calendar day for it.
     """
     start, end = as_column(start), as_column(end)
     step = F.col(copies) if copies else F.lit(1)
@@ -75,19 +76,29 @@ def timeline(
         F.sum("_step").over(so_far).alias("_count"),
         F.max("_longest").over(so_far).alias("_longest"),
     )
-    wanted = F.col("valid_to").isNotNull() if keep_gaps else F.col("_count") > 0
     found = _found(F.col("_count"), {value: F.col("_longest")[value] for value in values})
-    return stretches.where(wanted).select(*key, "valid_from", "valid_to", found)
+    return stretches.dropna(subset="valid_to").select(*key, "valid_from", "valid_to", found)
 
 
 def lookup_as_of(rows: DataFrame, stretches: DataFrame, on: JoinKeys, day: ColumnOrName, name: str) -> DataFrame:
     """Add the struct `name`: what a timeline holds for each row's key on the row's day.
 
-    At most one stretch can match, so the rows pass through one join and need no grouping afterwards.
+    At most one stretch can match, so the rows pass through one join and need no grouping afterwards. The stretches
+    are joined in pages, so that the rows of a key with a long history are not each compared with all of it.
     """
+    place = F.row_number().over(Window.partitionBy(*on).orderBy("valid_from"))
+    page = F.sort_array(F.collect_list(F.struct(F.date_sub("valid_to", 1).alias("last_day"), FOUND)))
+    pages = stretches.withColumn("_page", F.ceil(place / _STRETCHES_PER_PAGE)).groupBy(*on, "_page").agg(
+        F.min("valid_from").alias("_from"),
+        F.max("valid_to").alias("_to"),
+        page["last_day"].alias("_last_days"),
+        page[FOUND].alias("_found"),
+    )
     day = as_column(day)
-    covered = (F.col("valid_from") <= day) & (day < F.col("valid_to"))
-    return attach(rows, stretches.withColumnRenamed(FOUND, name), on, where=covered).drop("valid_from", "valid_to")
+    on_page = attach(rows, pages, on, where=(F.col("_from") <= day) & (day < F.col("_to")))
+    # Sorted in among the last days, the day takes the place of the stretch that covers it.
+    index = F.array_position(F.sort_array(F.array_append("_last_days", day)), day) - 1
+    return on_page.select(*rows.columns, F.get("_found", index.cast("int")).alias(name))
 
 
 def matches(lookup: str) -> Column:

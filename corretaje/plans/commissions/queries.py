@@ -100,13 +100,11 @@ def month_end_close(
         schemas.DOCUMENTS,
         schemas.CATALOG,
     )
-    warehouse = office.warehouse
     tabs = closing.workbook_tabs(office, month)
-    drafts = warehouse.write(*(append(f"close_{tab}", rows, part=str(month)) for tab, rows in tabs.items()))
-    written = {tab: draft.rows for tab, draft in zip(tabs, drafts)}
-    [control] = warehouse.write(append(CONTROL_SHEET, closing.control_sheet(office, month, written), part=str(month)))
-    warehouse.commit(*drafts, control)
-    return control.rows
+    with office.warehouse.publication() as publication:
+        written = publication.write(*(append(f"close_{tab}", rows, part=str(month)) for tab, rows in tabs.items()))
+        control = closing.control_sheet(office, month, {tab: written[f"close_{tab}"] for tab in tabs})
+        return publication.write(append(CONTROL_SHEET, control, part=str(month)))[CONTROL_SHEET]
 
 
 def freeze_months(office: BackOffice, months: Months) -> None:

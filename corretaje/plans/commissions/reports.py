@@ -24,7 +24,7 @@ PREMIUM_COLUMNS = """
 RESULT_COLUMNS = [*PREMIUM_COLUMNS, "estado_txn_recibo", "periodseq", "positionseq", "salestransactionseq"]
 
 SHEET_COLUMNS = """
-    creditseq periodo nombre_mediador tomador num_aval fec_cobro fechadatos imp_total por_comision imp_comision
+    periodo nombre_mediador tomador num_aval fec_cobro fechadatos imp_total por_comision imp_comision
 """.split()
 
 OTHER_CONCEPT_COLUMNS = """
@@ -99,8 +99,8 @@ def premium_sheet(
 ) -> DataFrame:
     """Every commission on a premium as the text cells of a spreadsheet."""
     lines = _with_agent_and_transaction(credits.where(is_commission()), transactions, agents, catalog, months)
-    cells = {"num_aval": F.lit(""), "por_comision": F.col("por_comision").cast(APPLIED_RATE)}
-    return as_sheet(lines.withColumns(cells).select(SHEET_COLUMNS), typed_columns=("creditseq",))
+    rated = lines.withColumn("por_comision", F.col("por_comision").cast(APPLIED_RATE))
+    return as_sheet(rated, SHEET_COLUMNS, keys=["creditseq"])
 
 
 def other_concept_lines(

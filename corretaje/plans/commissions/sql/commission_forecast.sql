@@ -2,7 +2,9 @@ WITH months AS (
     SELECT seq AS periodseq, date_diff('month', DATE '2023-01-01', min(startdate)) AS x
     FROM live_catalog WHERE tipo = 'PERIOD' GROUP BY seq HAVING x BETWEEN 0 AND 21
 ),
-monthly AS (SELECT positionseq, x, sum(amount) AS total FROM commission_credits JOIN months USING (periodseq) GROUP BY ALL),
+monthly AS (
+    SELECT positionseq, x, sum(amount) AS total FROM commission_credits JOIN months USING (periodseq) GROUP BY ALL
+),
 points AS (
     SELECT grid.*, coalesce(total, 0)::DOUBLE AS y, monthly.x IS NOT NULL AS has_credits
     FROM (SELECT positionseq, unnest(range(22)) AS x FROM (SELECT DISTINCT positionseq FROM monthly)) grid

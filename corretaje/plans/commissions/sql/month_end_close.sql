@@ -10,7 +10,8 @@ tabs(tab, n_items, total) AS (
     UNION ALL
     SELECT 'premium_commissions', count(*), sum(amount) FROM commission_credits WHERE periodseq IN (FROM period)
     UNION ALL
-    SELECT 'uncredited_transactions', count(*), sum(imp_total) FROM sales ANTI JOIN cs_credit USING (salestransactionseq)
+    SELECT 'uncredited_transactions', count(*), sum(imp_total)
+    FROM sales ANTI JOIN cs_credit USING (salestransactionseq)
     UNION ALL
     SELECT 'other_concepts', count(*), sum(round(value, 2))
     FROM cs_credit

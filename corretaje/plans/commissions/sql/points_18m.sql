@@ -10,7 +10,8 @@ versions AS (
 entries AS (
     SELECT true AS is_credit, v.name, v.end_date, c.genericattribute3 AS producto, c.genericattribute5 AS poliza,
         p.startdate AS dated, c.value AS points
-    FROM versions v JOIN cs_credit c USING (positionseq) JOIN live_catalog p ON p.tipo = 'PERIOD' AND p.seq = c.periodseq
+    FROM versions v JOIN cs_credit c USING (positionseq)
+    JOIN live_catalog p ON p.tipo = 'PERIOD' AND p.seq = c.periodseq
     UNION ALL
     SELECT false, name, end_date, producto, num_poliza, fecha_compensacion, if(concepto = 'NMPRODUC', -puntos, puntos)
     FROM (SELECT DISTINCT name, end_date FROM versions) JOIN puntos_lines ON positionname = name

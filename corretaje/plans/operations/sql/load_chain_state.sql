@@ -9,7 +9,9 @@ replay(cadena, step, state, num_fich, fich_proc, fec_modif, n_ignored) AS (
     SELECT DISTINCT cadena, 0::BIGINT, NULL::INT, 0, '', NULL::TIMESTAMP, 0::BIGINT FROM events
     UNION ALL
     SELECT cadena, next_step,
-        CASE effect WHEN 'ignore' THEN state WHEN 'repeat' THEN 3 WHEN 'add' THEN if(num_fich = 4, 2, 1) ELSE estado END,
+        CASE effect
+            WHEN 'ignore' THEN state WHEN 'repeat' THEN 3 WHEN 'add' THEN if(num_fich = 4, 2, 1) ELSE estado
+        END,
         num_fich + if(effect IN ('start', 'add'), 1, 0),
         CASE effect WHEN 'start' THEN file WHEN 'add' THEN fich_proc || '_' || file ELSE fich_proc END,
         if(effect = 'ignore', fec_modif, fecha_hora), n_ignored + if(effect = 'ignore', 1, 0)

@@ -5,7 +5,8 @@ WITH marked AS (
         UNION ALL SELECT 'movimiento_polizas', batchname FROM movimiento_polizas
         UNION ALL SELECT 'lineas_fichero', batchname FROM lineas_fichero
         UNION ALL SELECT 'cs_salestransaction', batchname FROM cs_salestransaction
-        UNION ALL SELECT 'assignments', batchname FROM cs_salestransaction JOIN flat_assignments USING (salestransactionseq)
+        UNION ALL SELECT 'assignments', batchname
+        FROM cs_salestransaction JOIN flat_assignments USING (salestransactionseq)
     )
 ),
 purged(table_name) AS (

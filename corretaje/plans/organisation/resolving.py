@@ -161,7 +161,8 @@ def _broker_timeline(live: DataFrame) -> DataFrame:
         & is_live(edge["removedate"])
         & (edge["effectivestartdate"] < edge["effectiveenddate"])
     )
-    routes = attach(edges, timeline(live, ["name"]), {"name": edge["childpositionname"]}, "inner")
+    children = timeline(live, ["name"]).where(matches(FOUND) > 0)
+    routes = attach(edges, children, {"name": edge["childpositionname"]}, "inner")
     return timeline(
         routes.withColumns({"broker": edge["childpositionname"], "child_versions": matches(FOUND)}),
         ["name"],
@@ -181,7 +182,7 @@ def brokers(transactions: DataFrame, positions: DataFrame) -> DataFrame:
         F.explode(F.array_distinct("assignments.positionname")).alias("outlet"),
     )
     outlets = timeline(live.where(F.col("titlename") == OUTLET), ["name"])
-    sold = lookup_as_of(assigned, outlets, {"name": "outlet"}, "day", "as_outlet").where(F.col("as_outlet").isNotNull())
+    sold = lookup_as_of(assigned, outlets, {"name": "outlet"}, "day", "as_outlet").where(matches("as_outlet") > 0)
     found = lookup_as_of(sold, _broker_timeline(live), {"name": "outlet"}, "day", "route")
     return found.select("salestransactionseq", "outlet", lookup_status("route").alias("status"), "route.broker")
 

@@ -1,6 +1,7 @@
 WITH sales AS (
     SELECT DISTINCT salestransactionseq, positionname AS outlet, compensationdate::DATE AS d
-    FROM cs_salestransaction JOIN flat_assignments USING (salestransactionseq) JOIN live_positions ON name = positionname
+    FROM cs_salestransaction JOIN flat_assignments USING (salestransactionseq)
+    JOIN live_positions ON name = positionname
     WHERE titlename = 'TTL_PV_PUNTO_VENTA' AND effectivestartdate <= d AND d < effectiveenddate
 ),
 routes AS (
@@ -14,6 +15,7 @@ routes AS (
         AND child.effectivestartdate <= d AND d < child.effectiveenddate
     GROUP BY ALL
 )
-SELECT salestransactionseq, outlet, CASE WHEN n = 1 THEN 'OK' WHEN n > 1 THEN 'AMBIGUOUS' ELSE 'NOT_FOUND' END AS status,
+SELECT salestransactionseq, outlet, CASE WHEN n = 1 THEN 'OK' WHEN n > 1 THEN 'AMBIGUOUS' ELSE 'NOT_FOUND' END
+    AS status,
     if(n = 1, child_name, NULL) AS broker
 FROM sales LEFT JOIN routes USING (salestransactionseq, outlet)

@@ -6,5 +6,6 @@ WITH results AS (
     WHERE p.effectivestartdate <= fecha AND fecha < p.effectiveenddate
 ),
 counts AS (SELECT id, count(*) AS n FROM results GROUP BY id)
-SELECT l.id, CASE WHEN n = 1 THEN 'OK' WHEN n > 1 THEN 'AMBIGUOUS' ELSE 'NOT_FOUND' END AS status, results.* EXCLUDE (id)
+SELECT l.id, CASE WHEN n = 1 THEN 'OK' WHEN n > 1 THEN 'AMBIGUOUS' ELSE 'NOT_FOUND' END AS status,
+    results.* EXCLUDE (id)
 FROM txn_lines l LEFT JOIN counts ON counts.id = l.id LEFT JOIN results ON results.id = if(n = 1, l.id, NULL)

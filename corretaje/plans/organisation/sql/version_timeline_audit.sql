@@ -3,7 +3,8 @@ WITH versions AS (
         effectivestartdate AS starts, effectiveenddate AS ends
     FROM live_positions WHERE starts < ends
     UNION ALL
-    SELECT {'origen': 'PLAN', 'positionname': positionname, 'idproduct': idproduct}, effectivestartdate, effectiveenddate
+    SELECT {'origen': 'PLAN', 'positionname': positionname, 'idproduct': idproduct}, effectivestartdate,
+        effectiveenddate
     FROM plan_comisionamiento
     WHERE positionname IS NOT NULL AND idproduct IS NOT NULL AND effectivestartdate < effectiveenddate
 ),
@@ -14,7 +15,8 @@ covered AS (
 ),
 stretches AS (
     SELECT *, lead(d) OVER (PARTITION BY line ORDER BY d) AS next_d,
-        row_number() OVER (PARTITION BY line ORDER BY d) - row_number() OVER (PARTITION BY line, least(n, 2) ORDER BY d) AS run
+        row_number() OVER (PARTITION BY line ORDER BY d) - row_number() OVER (PARTITION BY line, least(n, 2) ORDER BY d)
+            AS run
     FROM covered
 )
 SELECT line.origen, line.positionname, line.idproduct, min(d) AS from_date, max(next_d) AS to_date,

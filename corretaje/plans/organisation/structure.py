@@ -80,7 +80,7 @@ def timeline_problems(positions: DataFrame, plans: DataFrame) -> DataFrame:
     term = ["effectivestartdate", "effectiveenddate"]
     plan_versions = plans.withColumn("origen", F.lit("PLAN")).select(*key, *term).dropna()
     position_versions = positions.where(is_live()).select(F.lit("POSITION"), "name", F.lit(""), *term)
-    stretches = timeline(plan_versions.union(position_versions), key, keep_gaps=True)
+    stretches = timeline(plan_versions.union(position_versions), key)
 
     problem = F.when(matches(FOUND) == 0, "GAP").when(matches(FOUND) > 1, "OVERLAP")
     # A timeline has at most one stretch per day, which bounds these windows.

@@ -177,12 +177,12 @@ def repair_effective_date(
     if not warehouse.has_part(DATE_REPAIRS, run):
         requests = _requests(office, repairs.FIX_DATE)
         inserted = materialize(repairs.rows_to_insert(requests, office.movements, office.catalog, run_time))
-        portfolio, queue = warehouse.write(
-            replace(PORTFOLIO.name, repairs.supersede(office.portfolio, inserted, run_time), notes=["accion"]),
-            append(QUEUE, matching(requests, inserted, POLICY_YEAR)),
-        )
-        changed = portfolio.rows.where(F.col("accion").isNotNull())
-        warehouse.commit(portfolio, queue, *warehouse.write(append(DATE_REPAIRS, changed, part=run)))
+        with warehouse.publication() as publication:
+            repaired = publication.write(
+                replace(PORTFOLIO.name, repairs.supersede(office.portfolio, inserted, run_time), notes=["accion"]),
+                append(QUEUE, matching(requests, inserted, POLICY_YEAR)),
+            )[PORTFOLIO.name]
+            publication.write(append(DATE_REPAIRS, repaired.where(F.col("accion").isNotNull()), part=run))
     shown = ["accion", *POLICY_YEAR, "fecha_efecto", "fecha_fin", "cod_mediador", "cod_subclave", "activo", *_STAMP]
     return warehouse.read(DATE_REPAIRS, [run]).select(shown)
 
@@ -209,13 +209,13 @@ def repair_all(office: BackOffice, run_time: datetime) -> DataFrame:
         inserted = materialize(repairs.rows_to_insert(requests, office.movements, office.catalog, run_time))
         reactivated = repairs.reactivate(office.portfolio, requests, run_time).drop("repaired")
         actions = repairs.carried_out(requests, inserted)
-        portfolio, *lists = warehouse.write(
-            replace(PORTFOLIO.name, repairs.supersede(reactivated, inserted, run_time).drop("accion")),
-            append(QUEUE, actions.where(F.col("accion") != repairs.MANUAL)),
-            replace(FOR_REVIEW, repairs.asking_for(actions, repairs.MANUAL)),
-        )
-        outcomes = append(REPAIR_OUTCOMES, repairs.outcomes(actions, portfolio.rows), part=run)
-        warehouse.commit(portfolio, *lists, *warehouse.write(outcomes))
+        with warehouse.publication() as publication:
+            repaired = publication.write(
+                replace(PORTFOLIO.name, repairs.supersede(reactivated, inserted, run_time).drop("accion")),
+                append(QUEUE, actions.where(F.col("accion") != repairs.MANUAL)),
+                replace(FOR_REVIEW, repairs.asking_for(actions, repairs.MANUAL)),
+            )[PORTFOLIO.name]
+            publication.write(append(REPAIR_OUTCOMES, repairs.outcomes(actions, repaired), part=run))
     return warehouse.read(REPAIR_OUTCOMES, [run])
 
 

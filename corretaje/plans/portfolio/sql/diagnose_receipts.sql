@@ -1,7 +1,8 @@
 WITH held AS (
     SELECT id, max(fecha_efecto) AS starts, min(activo) AS active, max(idpais) AS country
     FROM (
-        SELECT id, c.* FROM unmatched_receipts r JOIN cartera c USING (num_poliza) WHERE is_bond AND num_fianza = cod_aval
+        SELECT id, c.* FROM unmatched_receipts r JOIN cartera c USING (num_poliza)
+        WHERE is_bond AND num_fianza = cod_aval
         UNION ALL
         SELECT id, c.* FROM unmatched_receipts r JOIN cartera c USING (num_poliza)
         WHERE NOT is_bond AND num_anualidad = num_periodo

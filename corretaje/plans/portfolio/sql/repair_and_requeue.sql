@@ -16,7 +16,8 @@ actions AS (
             WHEN active = 0 THEN 'REACTIVATE'
             ELSE 'MANUAL'
         END AS accion
-    FROM unmatched_receipts LEFT JOIN years USING (num_poliza, num_periodo) LEFT JOIN source USING (num_poliza, num_periodo)
+    FROM unmatched_receipts LEFT JOIN years USING (num_poliza, num_periodo)
+    LEFT JOIN source USING (num_poliza, num_periodo)
 ),
 repairs AS (SELECT num_poliza, num_periodo, source_date, list(DISTINCT accion) AS done FROM actions GROUP BY ALL),
 active_after AS (
@@ -29,6 +30,7 @@ active_after AS (
 SELECT id, num_poliza, num_periodo, accion,
     accion <> 'MANUAL' AND EXISTS (
         FROM active_after c
-        WHERE c.num_poliza = a.num_poliza AND c.num_periodo = a.num_periodo AND c.fecha_efecto = a.fecha_efecto_anualidad
+        WHERE c.num_poliza = a.num_poliza AND c.num_periodo = a.num_periodo
+            AND c.fecha_efecto = a.fecha_efecto_anualidad
     ) AS resolved
 FROM actions a

@@ -40,7 +40,8 @@ def _plan_timeline(plans: DataFrame) -> DataFrame:
 
     both_winners = F.struct(*map(winner, RATES)).alias(FOUND)
     winners = turning_days.join(terms, _PLAN).groupBy(*_PLAN, "valid_from").agg(both_winners)
-    return winners.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*_PLAN).orderBy("valid_from")))
+    next_day = F.lead("valid_from").over(Window.partitionBy(*_PLAN).orderBy("valid_from"))
+    return winners.withColumn("valid_to", next_day).dropna(subset="valid_to")
 
 
 def price(rows: DataFrame, plans: DataFrame, catalog: DataFrame, day: str) -> DataFrame:

@@ -23,7 +23,8 @@ tiers AS (
             ORDER BY idproduct = productid DESC, effectivestartdate DESC, rate DESC LIMIT 1
         ) AS planned,
         (
-            SELECT max(if(is_new, p_emision, p_renovacion)) FROM live_catalog WHERE tipo = 'TARIFF' AND codigo = productid
+            SELECT max(if(is_new, p_emision, p_renovacion)) FROM live_catalog
+            WHERE tipo = 'TARIFF' AND codigo = productid
         ) AS tariff
     FROM audited a WHERE positionname IS NOT NULL
 )

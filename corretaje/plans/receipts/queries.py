@@ -16,7 +16,7 @@ from corretaje.plans.portfolio.queries import QUEUE, repair_all
 from corretaje.plans.receipts import lateness, loading, reprocessing
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.schemas import RECEIPTS, TRANSACTIONS
-from corretaje.sources.warehouse import append, new_part_name, replace, run_part
+from corretaje.sources.warehouse import append, replace, run_part, unique_name
 from corretaje.sources.workspace import materialize
 
 HISTORY = "receipt_history"
@@ -46,14 +46,14 @@ def validate_receipt_loads(spark: SparkSession, data_dir: str, out_dir: str | No
     office.check(RECEIPTS)
     warehouse = office.warehouse
     lines = loading.screened_lines(office.receipts)
-    unloaded = warehouse.write(*delete_keys(warehouse, [HISTORY, NOT_VALIDATED], office.receipts, ["batchname"]))
-    rejected, loaded = warehouse.write_split(
-        F.col("reason").isNotNull(),
-        append(NOT_VALIDATED, lines, notes=["n_copies"]),
-        append(HISTORY, lines, notes=["n_copies", "reason"]),
-    )
-    warehouse.commit(*unloaded, rejected, loaded)
-    return loading.load_summary(loaded.rows.union(rejected.rows))
+    with warehouse.publication() as publication:
+        publication.write(*delete_keys(warehouse, [HISTORY, NOT_VALIDATED], office.receipts, ["batchname"]))
+        rejected, loaded = publication.write_split(
+            F.col("reason").isNotNull(),
+            append(NOT_VALIDATED, lines, notes=["n_copies"]),
+            append(HISTORY, lines, notes=["n_copies", "reason"]),
+        )
+    return loading.load_summary(loaded.union(rejected))
 
 
 def reload_receipts(
@@ -64,15 +64,16 @@ def reload_receipts(
     The numbers of deleted and appended rows go to `receipt_reload_counts`.
     """
     office = BackOffice(spark, data_dir, out_dir)
-    warehouse, is_new = office.warehouse, F.col("createdate") >= instant(loaded_from)
+    is_new = F.col("createdate") >= instant(loaded_from)
     history, load = office.receipts.where(~is_new), office.receipts.where(is_new)
-    [reloaded] = drafts = warehouse.write(replace(RECEIPTS.name, loading.next_history(history, load), notes=["origen"]))
-    # A rerun has nothing left to delete, so the counts of the first run stand.
-    if not warehouse.has_part(RELOAD_COUNTS, run_part(loaded_from)):
-        counts = loading.reload_counts(history, reloaded.rows).withColumn("loaded_from", instant(loaded_from))
-        drafts += warehouse.write(append(RELOAD_COUNTS, counts, part=run_part(loaded_from)))
-    warehouse.commit(*drafts)
-    return reloaded.rows.select("id", "origen", *RECEIPT_KEY, "importe_mvto_riesgo", "batchname")
+    with office.warehouse.publication() as publication:
+        change = replace(RECEIPTS.name, loading.next_history(history, load), notes=["origen"])
+        reloaded = publication.write(change)[RECEIPTS.name]
+        # A rerun has nothing left to delete, so the counts of the first run stand.
+        if not office.warehouse.has_part(RELOAD_COUNTS, run_part(loaded_from)):
+            counts = loading.reload_counts(history, reloaded).withColumn("loaded_from", instant(loaded_from))
+            publication.write(append(RELOAD_COUNTS, counts, part=run_part(loaded_from)))
+    return reloaded.select("id", "origen", *RECEIPT_KEY, "importe_mvto_riesgo", "batchname")
 
 
 def movements_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +141,10 @@ def late_collection_model(
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
     known, recent = lateness.split_at(lateness.examples(office.receipts, grace_days), cutoff)
-    model_folder = f"{warehouse.root}/late_collection_model/{new_part_name()}"
+    model_folder = f"{warehouse.root}/late_collection_model/{unique_name()}"
     lateness.train(known).save(model_folder)
-    [scores] = warehouse.write(replace(LATE_SCORES, lateness.score(PipelineModel.load(model_folder), recent)))
-    quality = lateness.quality(scores.rows).withColumn("model", F.lit(model_folder))
-    warehouse.commit(scores, *warehouse.write(replace(LATE_QUALITY, quality)))
-    return scores.rows
+    scored = lateness.score(PipelineModel.load(model_folder), recent)
+    with warehouse.publication() as publication:
+        scores = publication.write(replace(LATE_SCORES, scored))[LATE_SCORES]
+        publication.write(replace(LATE_QUALITY, lateness.quality(scores).withColumn("model", F.lit(model_folder))))
+    return scores

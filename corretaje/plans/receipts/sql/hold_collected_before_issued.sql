@@ -5,7 +5,8 @@ WITH marked AS (
 judged AS (
     SELECT *, is_trigger OR EXISTS (
         FROM marked t
-        WHERE t.is_trigger AND t.cod_operacion = r.cod_operacion AND t.num_recibo = r.num_recibo AND t.num_mvto = r.num_mvto
+        WHERE t.is_trigger AND t.cod_operacion = r.cod_operacion AND t.num_recibo = r.num_recibo
+            AND t.num_mvto = r.num_mvto
     ) AS held
     FROM marked r
 )

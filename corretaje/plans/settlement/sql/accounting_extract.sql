@@ -13,7 +13,8 @@ amounts AS (
     SELECT periodseq, fechadatos AS fecha,
         (
             SELECT min(name) FROM live_catalog
-            WHERE tipo = 'COMPANY' AND idpais = if(try_cast(sucursal AS INT) BETWEEN 1 AND 52, 116, try_cast(sucursal AS INT))
+            WHERE tipo = 'COMPANY'
+                AND idpais = if(try_cast(sucursal AS INT) BETWEEN 1 AND 52, 116, try_cast(sucursal AS INT))
         ) AS sociedad,
         (SELECT last(name ORDER BY removedate, name) FROM catalogo WHERE tipo = 'UNITTYPE' AND seq = unittypeforvalue)
             AS moneda,

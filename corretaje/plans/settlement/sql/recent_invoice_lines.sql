@@ -1,4 +1,5 @@
 SELECT iddoc, idlinea, importe
 FROM liquidaciones
-WHERE tipo = 'DETALLE_FACTURA'
-    AND iddoc IN (SELECT iddoc FROM liquidaciones WHERE tipo = 'FACTURA' AND createdate > TIMESTAMP '2024-02-08 17:00:00')
+WHERE tipo = 'DETALLE_FACTURA' AND iddoc IN (
+    SELECT iddoc FROM liquidaciones WHERE tipo = 'FACTURA' AND createdate > TIMESTAMP '2024-02-08 17:00:00'
+)

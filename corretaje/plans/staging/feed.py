@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from corretaje.codes import TRANSACTION_KEY
 from corretaje.functions import any_of, mapped
 from corretaje.functions.text import is_blank
-from corretaje.operators.joins import attach
 from corretaje.operators.lookups import lookup_as_of, matches, timeline
 from corretaje.plans.organisation.resolving import CODE, unit_members
 from corretaje.plans.staging import tables
@@ -56,11 +55,14 @@ def checked_lines(lines: DataFrame, catalog: DataFrame, positions: DataFrame) ->
     )
 
 
-def lines_to_stage(checked: DataFrame) -> DataFrame:
-    """The last passing line of each transaction key."""
+def lines_to_stage(checked: DataFrame, staged_earlier: DataFrame | None = None) -> DataFrame:
+    """The last passing line of each transaction key, unless a still later one is in the staging table already."""
     passing = checked.where(F.col("reason").isNull()).drop("reason", "linea")
-    last = passing.groupBy(*TRANSACTION_KEY).agg(F.max("id").alias("id"))
-    return attach(passing, last.select("id"), ["id"], "left_semi")
+    rivals = passing.select(*TRANSACTION_KEY, "id")
+    if staged_earlier is not None:
+        rivals = rivals.union(staged_earlier.select(*TRANSACTION_KEY, "line_id"))
+    last = rivals.groupBy(*TRANSACTION_KEY).agg(F.max("id").alias("id"))
+    return passing.join(last.select("id"), "id", "left_semi")
 
 
 def staged_rows(staged: DataFrame) -> dict[str, DataFrame]:

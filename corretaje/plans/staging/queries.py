@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corretaje.codes import TRANSACTION_KEY
 from corretaje.functions.amounts import RATE
-from corretaje.operators.joins import flag_matching, measured_keys, not_matching
+from corretaje.operators.joins import flag_matching, measured_keys, not_matching, within_range_of
 from corretaje.operators.maintenance import delete_keys, not_stored
 from corretaje.operators.ordering import allocate_keys, number_rows, page
 from corretaje.plans.staging import archiving, feed, ingesting, resolving, tables
@@ -16,7 +16,7 @@ from corretaje.plans.staging.tables import STAGE_KEY, STAGED_ASSIGNMENTS, STAGED
 from corretaje.sources.back_office import BackOffice, of_kind
 from corretaje.sources.feeds import LAYOUTS, read_feed
 from corretaje.sources.schemas import TRANSACTIONS, copied
-from corretaje.sources.warehouse import Change, Draft, Warehouse, append, replace
+from corretaje.sources.warehouse import Change, Publication, Warehouse, append, replace
 from corretaje.sources.workspace import materialize
 
 FEED_QUARANTINE = "feed_quarantine"
@@ -30,6 +30,11 @@ RECEIPT_VERSION_QUARANTINE = "receipt_version_quarantine"
 
 _ARRIVAL_ORDER = ["createdate", "id"]
 
+_STAGED_COLUMNS = """
+    stagesalestransactionseq line_id file_name_out file_name_in batchname orderid linenumber sublinenumber eventtypeid
+    value unittypeforvalue compensationdate comments
+""".split()
+
 
 def history_of(table: str) -> str:
     return f"{table}_hist"
@@ -41,11 +46,12 @@ def ingest_feed_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     Lines that do not fit their layout go to `feed_quarantine`. A file that was loaded before is replaced everywhere.
     """
     office = BackOffice(spark, data_dir, out_dir)
-    return ingest_lines(office.lines, office.warehouse)
+    return ingest_lines(office.lines, office.warehouse.root)
 
 
-def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Do what `ingest_feed_files` does, for any lines."""
+def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Do what `ingest_feed_files` does, for lines from anywhere."""
+    warehouse = Warehouse(lines.sparkSession, out_dir)
     # Divided by destination, so that each of the nine writes reads only its own lines.
     verdicts = materialize(ingesting.screened(lines), partition_by="destination")
     outputs = {f"feed_{kind.lower()}": ingesting.typed_lines(verdicts, kind) for kind in LAYOUTS}
@@ -68,7 +74,7 @@ def fetch_batch(spark: SparkSession, data_dir: str, *, batch_id: int = 1, size:
     lines = BackOffice(spark, data_dir).lines
     # Only the two sort columns are numbered; the raw text joins the one page.
     places = page(lines.select(_ARRIVAL_ORDER), _ARRIVAL_ORDER, batch_id, size).select("id", "row_num")
-    return lines.join(places, "id").orderBy("row_num")
+    return within_range_of(lines, places, "id").join(places, "id").orderBy("row_num")
 
 
 def resolve_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +126,7 @@ def stage_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     values = {**tables.FROM_TRANSACTION_LINE, **copied(STAGE_KEY)}
     staged = STAGED_TRANSACTIONS.shape(_with_stage_keys(office, accepted), values)
     office.warehouse.publish(append(STAGED_TRANSACTIONS.name, staged), append(REJECTED_TRANSACTIONS, rejected))
-    files, figures = ["file_name_out", "file_name_in", "batchname"], ["value", "unittypeforvalue", "compensationdate"]
-    stored = office.warehouse.read(STAGED_TRANSACTIONS.name)
-    return stored.select(STAGE_KEY, "line_id", *files, *TRANSACTION_KEY, *figures, "comments")
+    return office.warehouse.read(STAGED_TRANSACTIONS.name).select(_STAGED_COLUMNS)
 
 
 def stage_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,7 +135,8 @@ def stage_assignments(spark: SparkSession, data_dir: str, out_dir: str | None =
     A line that lacks a required value or exceeds a declared length goes to `rejected_assignment_lines`.
     """
     office = BackOffice(spark, data_dir, out_dir)
-    warehouse, table, from_feed = office.warehouse, STAGED_ASSIGNMENTS.name, F.col("line_id").isNotNull()
+    warehouse, table = office.warehouse, STAGED_ASSIGNMENTS.name
+    from_feed = F.col("line_id").isNotNull()
     lines = _new_lines(office, "ASIG", table, REJECTED_ASSIGNMENTS)
     accepted, rejected = tables.screen(lines, STAGED_ASSIGNMENTS, tables.FROM_ASSIGNMENT_LINE)
     stored = tables.stored_assignments(office.transactions)
@@ -146,18 +151,20 @@ def stage_assignments(spark: SparkSession, data_dir: str, out_dir: str | None =
     return added.select("line_id", "batchname", *TRANSACTION_KEY, "setnumber", "positionname", share)
 
 
-def _archive(warehouse: Warehouse, table: str, live: DataFrame, resent: DataFrame, process_id: int) -> list[Draft]:
-    """Write the rows that move to a table's history and those that stay, in one pass."""
+def _archive(
+    publication: Publication, table: str, live: DataFrame, resent: DataFrame, process_id: int
+) -> list[DataFrame]:
+    """Write the rows that move to a table's history and those that stay, in one pass, and return both."""
     marked = archiving.mark_resent(live, resent, process_id)
     moved, staying = append(history_of(table), marked), replace(table, marked, notes=[PROCESS])
-    return warehouse.write_split(F.col(PROCESS).isNotNull(), moved, staying)
+    return publication.write_split(F.col(PROCESS).isNotNull(), moved, staying)
 
 
-def _assignment_changes(moved: Draft, staying: Draft) -> list[Change]:
+def _assignment_changes(moved: DataFrame, staying: DataFrame) -> list[Change]:
     """Assignments are read from the written transactions, so they need no join of their own."""
     return [
-        append(history_of(ASSIGNMENTS), archiving.assignments_of(moved.rows)),
-        replace(ASSIGNMENTS, archiving.assignments_of(staying.rows.drop(PROCESS))),
+        append(history_of(ASSIGNMENTS), archiving.assignments_of(moved)),
+        replace(ASSIGNMENTS, archiving.assignments_of(staying.drop(PROCESS))),
     ]
 
 
@@ -171,8 +178,9 @@ def archive_transactions(
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
     resent = measured_keys(read_feed(office.lines, "TXN"), TRANSACTION_KEY)
-    moved, staying = _archive(warehouse, TRANSACTIONS.name, office.transactions, resent, process_id)
-    warehouse.commit(moved, staying, *warehouse.write(*_assignment_changes(moved, staying)))
+    with warehouse.publication() as publication:
+        moved, staying = _archive(publication, TRANSACTIONS.name, office.transactions, resent, process_id)
+        publication.write(*_assignment_changes(moved, staying))
 
     contents = [
         warehouse.read(name).withColumns({"kind": F.lit(kind), "place": F.lit(place)})
@@ -205,23 +213,24 @@ def _stage_new_lines(office: BackOffice, process_id: int, part: str) -> None:
     if FEED_OUTCOMES in warehouse:
         lines = not_matching(lines, warehouse.read(FEED_OUTCOMES).where(F.col("status") != feed.OFF), ["id"])
     checked = materialize(feed.checked_lines(read_feed(lines, "TXN"), office.catalog, office.positions))
-    staged = _with_stage_keys(office, feed.lines_to_stage(checked))
+    earlier = warehouse.read(STAGED_TRANSACTIONS.name) if STAGED_TRANSACTIONS.name in warehouse else None
+    staged = _with_stage_keys(office, feed.lines_to_stage(checked, earlier))
     new_rows = feed.staged_rows(staged)
 
-    moved, staying = drafts = _archive(warehouse, TRANSACTIONS.name, office.transactions, staged, process_id)
-    for table in new_rows:
-        if table in warehouse:
-            drafts += _archive(warehouse, table, warehouse.read(table), staged, process_id)
-
-    outcomes = feed.outcomes(checked, flag_matching(staged, moved.rows, TRANSACTION_KEY, "replaces"))
-    drafts += warehouse.write(
-        *_assignment_changes(moved, staying),
-        *(append(table, rows) for table, rows in new_rows.items()),
-        append(REJECTED_TRANSACTIONS, feed.failed_lines(checked)),
-        append(FEED_OUTCOMES, outcomes, part),
-    )
-    files = feed.file_counts(drafts[-1].rows).withColumn(PROCESS, F.lit(process_id).cast("bigint"))
-    warehouse.commit(*drafts, *warehouse.write(append(FEED_FILES, files, part)))
+    with warehouse.publication() as publication:
+        moved, staying = _archive(publication, TRANSACTIONS.name, office.transactions, staged, process_id)
+        for table in new_rows:
+            if table in warehouse:
+                _archive(publication, table, warehouse.read(table), staged, process_id)
+        outcomes = feed.outcomes(checked, flag_matching(staged, moved, TRANSACTION_KEY, "replaces"))
+        written = publication.write(
+            *_assignment_changes(moved, staying),
+            *(append(table, rows) for table, rows in new_rows.items()),
+            append(REJECTED_TRANSACTIONS, feed.failed_lines(checked)),
+            append(FEED_OUTCOMES, outcomes, part),
+        )
+        files = feed.file_counts(written[FEED_OUTCOMES]).withColumn(PROCESS, F.lit(process_id).cast("bigint"))
+        publication.write(append(FEED_FILES, files, part))
 
 
 def archive_receipt_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

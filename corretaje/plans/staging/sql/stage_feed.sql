@@ -36,7 +36,8 @@ checked AS (
 ),
 judged AS (
     SELECT *,
-        failure IS NULL AND id = max(id) OVER (PARTITION BY orderid, linenumber, sublinenumber, eventtypeid, failure) AS staged
+        failure IS NULL AND id = max(id) OVER (PARTITION BY orderid, linenumber, sublinenumber, eventtypeid, failure)
+            AS staged
     FROM checked
 )
 SELECT id, coalesce(failure, if(staged, 'STAGED', 'SUPERSEDED')) AS status,

@@ -10,8 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing and not by sorting where every partition has been measured to fit in memory.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One job generates more classes than the default cache of 100 holds, so repeated steps would be compiled again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression takes longer than running the smaller reports.

@@ -1,5 +1,7 @@
 """Delimited text files for spreadsheets set to Spanish conventions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
@@ -26,10 +28,12 @@ def _cell(column: StructField) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def as_sheet(report: DataFrame, typed_columns: tuple[str, ...] = ()) -> DataFrame:
+def as_sheet(report: DataFrame, layout: Sequence[str] | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """A report as its cells should read: decimal commas, ISO dates, and empty text for nulls.
 
-    Decimals show all the places of their type. The `typed_columns`, such as keys, are left as they are.
+    Decimals show all the places of their type. `layout` names the sheet's columns; those that the report lacks are
+    blank placeholders. The `keys` come first and keep their types.
     """
-    cells = {column.name: _cell(column) for column in report.schema if column.name not in typed_columns}
-    return report.withColumns(cells)
+    types = {column.name: column for column in report.schema}
+    cells = [(_cell(types[name]) if name in types else F.lit("")).alias(name) for name in layout or types]
+    return report.select(*keys, *cells)

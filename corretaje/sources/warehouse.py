@@ -13,22 +13,24 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from corretaje.sources.files import Folder
 from corretaje.sources.schemas import SchemaError
 
 PART = "part"
 
+_PARQUET = {"format": "parquet"}
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job published after this one had read the warehouse. Nothing was changed; run the job again."""
@@ -36,39 +38,40 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for a table, and the parts that they replace. Made by `replace`, `append` or `replace_parts`."""
+    """New rows for a table, and the parts that they replace. Made by `replace`, `append` or `replace_parts`.
+
+    `notes` are columns that describe this change, such as which rows it touched. They come back when it is written,
+    which spares computing them again, but do not become columns of the table. `options` go to Spark's writer and
+    reader, and may choose a `format` other than Parquet.
+    """
 
     table: str
     rows: DataFrame
     dropped_parts: Collection[str] | None
     part: str | Column
     notes: Sequence[str] = ()
-    options: Mapping[str, str] = field(default_factory=lambda: {"format": "parquet"})
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
-def replace(table: str, rows: DataFrame, notes: Sequence[str] = ()) -> Change:
-    """The table's whole next state.
-
-    `notes` are columns that describe this change, such as which rows it touched. They come back from
-    `Warehouse.publish`, which spares computing them again, but do not become columns of the table.
-    """
-    return Change(table, rows, dropped_parts=None, part=new_part_name(), notes=notes)
+def replace(table: str, rows: DataFrame, notes: Sequence[str] = (), **options: str) -> Change:
+    """The table's whole next state."""
+    return Change(table, rows, dropped_parts=None, part=unique_name(), notes=notes, options=options)
 
 
 def append(table: str, rows: DataFrame, part: str | None = None, notes: Sequence[str] = ()) -> Change:
     """More rows for the table, as a part of their own. An earlier part of the same name is replaced."""
-    return Change(table, rows, dropped_parts=(), part=part or new_part_name(), notes=notes)
+    return Change(table, rows, dropped_parts=(), part=part or unique_name(), notes=notes)
 
 
 def replace_parts(table: str, rows: DataFrame, part: Column, names: Collection[str] | None, **options: str) -> Change:
     """Drop the parts called `names`, or all parts for None, and store each row in the part that `part` names.
 
-    Part names consist of letters, digits, hyphens and underscores. `options` choose a format other than Parquet.
+    Part names consist of letters, digits, hyphens and underscores.
     """
-    return Change(table, rows, dropped_parts=names, part=part, options={"format": "parquet", **options})
+    return Change(table, rows, dropped_parts=names, part=part, options=options)
 
 
-def new_part_name() -> str:
+def unique_name() -> str:
     return uuid4().hex[:16]
 
 
@@ -83,12 +86,44 @@ def stored_part() -> Column:
 
 
 @dataclass(frozen=True)
-class Draft:
-    """A change whose files are complete, but which is not published yet."""
+class _StoredTable:
+    ddl: str
+    options: dict[str, str]
+    # The folder of each part, below the root.
+    parts: dict[str, str]
 
-    change: Change
-    parts: Mapping[str, str]
-    rows: DataFrame
+
+@dataclass(frozen=True)
+class _Manifest:
+    version: int = 0
+    tables: dict[str, _StoredTable] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
+
+    @staticmethod
+    def file_name(version: int) -> str:
+        return f"{version:010d}.json"
+
+    @classmethod
+    def read(cls, folder: Folder, version: int) -> _Manifest:
+        if version == 0:
+            return cls()
+        stored = json.loads(folder.read(cls.file_name(version)))
+        return cls(version, {name: _StoredTable(**table) for name, table in stored["tables"].items()}, stored["marks"])
+
+    @classmethod
+    def latest(cls, folder: Folder) -> _Manifest:
+        """Versions have no gaps, so a few probes find the last one however long a stream has been publishing."""
+
+        def is_free(version: int) -> bool:
+            return not folder.has(cls.file_name(version))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return cls.read(folder, bisect_left(range(1, bound), True, key=is_free))
+
+    def folders(self) -> set[str]:
+        return {folder for table in self.tables.values() for folder in table.parts.values()}
 
 
 class Warehouse:
@@ -98,121 +133,99 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
-        self._state = self._manifest(self._latest_version())
+        self._current = _Manifest.latest(self._manifests)
 
     def __contains__(self, table: str) -> bool:
-        return table in self._state["tables"]
+        return table in self._current.tables
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._state["tables"])
+        return iter(self._current.tables)
 
     def has_part(self, table: str, part: str) -> bool:
         """A job that names a part after its run can tell from this that the run has already been published."""
-        return table in self and part in self._state["tables"][table]["parts"]
+        return table in self and part in self._current.tables[table].parts
 
     @property
     def marks(self) -> Mapping[str, int]:
         """How far each stream has got, recorded together with its changes."""
-        return self._state["marks"]
+        return self._current.marks
 
     def folders(self, table: str) -> dict[str, str]:
         """The current folder of each part of the table."""
-        return {name: f"{self.root}/{folder}" for name, folder in self._state["tables"][table]["parts"].items()}
+        return {name: f"{self.root}/{folder}" for name, folder in self._current.tables[table].parts.items()}
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions use. The owner may expire them once no reader needs those."""
+        earlier = [_Manifest.read(self._manifests, version).folders() for version in range(self._current.version)]
+        return [f"{self.root}/{folder}" for folder in sorted(set().union(*earlier) - self._current.folders())]
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """The table's current rows, or those of some of its parts."""
-        entry = self._state["tables"][table]
-        folders = [folder for name, folder in entry["parts"].items() if parts is None or name in parts]
-        return self._scan(folders, StructType.fromJson(entry["schema"]), entry["options"])
+        stored = self._current.tables[table]
+        folders = [folder for name, folder in self.folders(table).items() if parts is None or name in parts]
+        return _scan(self.spark, folders, stored.ddl, stored.options)
 
-    def publish(self, *changes: Change, marks: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
+    def publish(self, *changes: Change) -> dict[str, DataFrame]:
         """Apply the changes, all or none. Returns the rows of each as read back, by table."""
-        drafts = self.write(*changes)
-        self.commit(*drafts, marks=marks)
-        return {draft.change.table: draft.rows for draft in drafts}
-
-    def write(self, *changes: Change) -> list[Draft]:
-        """Write the files of the changes, as concurrent Spark jobs, without publishing them."""
-        with ThreadPoolExecutor(max_workers=max(len(changes), 1)) as pool:
-            jobs = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
-            return [job.result() for job in jobs]
-
-    def write_split(self, condition: Column, chosen: Change, rest: Change) -> list[Draft]:
-        """Write two changes of the same rows in one pass: `chosen` gets those that meet the condition."""
-        part = F.when(condition, chosen.part).otherwise(rest.part)
-        parts = self._write(replace_parts(f"{rest.table}+{chosen.table}", rest.rows, part, None)).parts
-        return [
-            self._draft(change, {name: folder for name, folder in parts.items() if name == change.part})
-            for change in (chosen, rest)
-        ]
-
-    def commit(self, *drafts: Draft, marks: Mapping[str, int] | None = None) -> None:
-        """Make written changes visible, all at once."""
-        tables = dict(self._state["tables"])
-        for draft in drafts:
-            tables[draft.change.table] = _next_entry(tables.get(draft.change.table), draft)
-        state = {"version": self._state["version"] + 1, "tables": tables, "marks": {**self.marks, **(marks or {})}}
+        with self.publication() as publication:
+            return publication.write(*changes)
+
+    @contextmanager
+    def publication(self, marks: Mapping[str, int] | None = None) -> Iterator[Publication]:
+        """For changes that build on each other: what the block writes is published when it ends without an error."""
+        draft = _Manifest(self._current.version + 1, dict(self._current.tables), {**self.marks, **(marks or {})})
+        yield Publication(self.spark, self.root, draft)
         try:
-            self._manifests.create(_manifest_name(state["version"]), json.dumps(state))
+            self._manifests.create(_Manifest.file_name(draft.version), json.dumps(asdict(draft)))
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{self.root} changed while the job was running") from error
-        self._state = state
+        self._current = draft
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that only earlier versions use. The owner may expire them once no reader needs those."""
-        earlier = set().union(*(_folders_in(self._manifest(version)) for version in range(self._state["version"])))
-        return [f"{self.root}/{folder}" for folder in sorted(earlier - _folders_in(self._state))]
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last one however long a stream has been publishing."""
+class Publication:
+    """Writes changes to new folders and enters them in a manifest that is not published yet."""
 
-        def is_free(version: int) -> bool:
-            return not self._manifests.has(_manifest_name(version))
+    def __init__(self, spark: SparkSession, root: str, draft: _Manifest):
+        self._spark, self._root, self._draft = spark, root, draft
 
-        bound = 1
-        while not is_free(bound):
-            bound *= 2
-        return bisect_left(range(1, bound), True, key=is_free)
+    def write(self, *changes: Change) -> dict[str, DataFrame]:
+        """Write the changes as concurrent Spark jobs. Returns the rows of each table's last change as read back."""
+        with ThreadPoolExecutor(max_workers=max(len(changes), 1)) as pool:
+            jobs = [pool.submit(inheritable_thread_target(self._spark)(self._save), change) for change in changes]
+        return {change.table: self._enter(change, job.result()) for change, job in zip(changes, jobs)}
 
-    def _manifest(self, version: int) -> dict:
-        if version == 0:
-            return {"version": 0, "tables": {}, "marks": {}}
-        return json.loads(self._manifests.read(_manifest_name(version)))
+    def write_split(self, condition: Column, chosen: Change, rest: Change) -> list[DataFrame]:
+        """Write two changes of the same rows in one pass: `chosen` gets those that meet the condition."""
+        part = F.when(condition, chosen.part).otherwise(rest.part)
+        parts = self._save(replace_parts(f"{rest.table}+{chosen.table}", rest.rows, part, None))
+        return [
+            self._enter(change, {name: folder for name, folder in parts.items() if name == change.part})
+            for change in (chosen, rest)
+        ]
 
-    def _write(self, change: Change) -> Draft:
-        folder = f"{change.table}/{self._state['version'] + 1:06d}-{uuid4().hex[:12]}"
+    def _save(self, change: Change) -> dict[str, str]:
+        """Returns the folder of each new part."""
+        folder = f"{change.table}/{self._draft.version:06d}-{unique_name()}"
+        path, options = f"{self._root}/{folder}", {**_PARQUET, **change.options}
         if isinstance(change.part, str):
-            names = [change.part]
-            change.rows.write.save(f"{self.root}/{folder}/{PART}={change.part}", **change.options)
+            change.rows.write.save(f"{path}/{PART}={change.part}", **options)
         else:
-            labelled = change.rows.withColumn(PART, change.part)
-            labelled.write.save(f"{self.root}/{folder}", partitionBy=PART, **change.options)
-            listing = Folder(self.spark, f"{self.root}/{folder}").names()
-            names = [name.removeprefix(f"{PART}=") for name in listing if name.startswith(f"{PART}=")]
-        return self._draft(change, {name: f"{folder}/{PART}={name}" for name in names})
-
-    def _draft(self, change: Change, parts: Mapping[str, str]) -> Draft:
-        return Draft(change, parts, self._scan(parts.values(), change.rows.drop(PART).schema, change.options))
-
-    def _scan(self, folders: Collection[str], schema: StructType, options: Mapping[str, str]) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, schema=schema, recursiveFileLookup=True, **options)
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
-
-
-def _folders_in(manifest: Mapping) -> set[str]:
-    return {folder for entry in manifest["tables"].values() for folder in entry["parts"].values()}
-
-
-def _next_entry(entry: Mapping | None, draft: Draft) -> dict:
-    change = draft.change
-    schema = draft.rows.drop(*change.notes).schema
-    kept = {}
-    if entry and change.dropped_parts is not None:
-        kept = {name: folder for name, folder in entry["parts"].items() if name not in change.dropped_parts}
-    if kept and StructType.fromJson(entry["schema"]).simpleString() != schema.simpleString():
-        raise SchemaError(f"{change.table}: the new rows have other columns than the stored ones")
-    return {"schema": schema.jsonValue(), "options": dict(change.options), "parts": {**kept, **draft.parts}}
+            change.rows.withColumn(PART, change.part).write.save(path, partitionBy=PART, **options)
+        written = [name for name in Folder(self._spark, path).names() if name.startswith(f"{PART}=")]
+        return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in written}
+
+    def _enter(self, change: Change, parts: Mapping[str, str]) -> DataFrame:
+        folders = [f"{self._root}/{folder}" for folder in parts.values()]
+        rows = _scan(self._spark, folders, change.rows.drop(PART).schema.toDDL(), change.options)
+        ddl = rows.drop(*change.notes).schema.toDDL()
+        before, kept = self._draft.tables.get(change.table), {}
+        if before and change.dropped_parts is not None:
+            kept = {name: folder for name, folder in before.parts.items() if name not in change.dropped_parts}
+        if kept and ddl != before.ddl:
+            raise SchemaError(f"{change.table}: the new rows have other columns than the stored ones")
+        self._draft.tables[change.table] = _StoredTable(ddl, dict(change.options), {**kept, **parts})
+        return rows
+
+
+def _scan(spark: SparkSession, folders: Iterable[str], ddl: str, options: Mapping[str, str]) -> DataFrame:
+    return spark.read.load(list(folders), schema=ddl, recursiveFileLookup=True, **{**_PARQUET, **options})

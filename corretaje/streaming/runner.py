@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from corretaje.sources.warehouse import Change, Warehouse
+from corretaje.sources.warehouse import Change, Warehouse, replace
 from corretaje.sources.workspace import short_lived_tables
 
 # Turns one micro-batch into the changes to publish for it.
@@ -44,8 +45,8 @@ def keep_current(
     def publish(batch: DataFrame, batch_id: int) -> None:
         warehouse = Warehouse(batch.sparkSession, out_dir)
         if output_mode == "complete" or batch_id > warehouse.marks.get(name, -1):
-            with short_lived_tables():
-                warehouse.publish(*job(batch, warehouse), marks={name: batch_id})
+            with short_lived_tables(), warehouse.publication(marks={name: batch_id}) as publication:
+                publication.write(*job(batch, warehouse))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{out_dir}/_streams/{name}")
@@ -55,11 +56,15 @@ def keep_current(
 def backfill(rows: DataFrame, warehouse: Warehouse, name: str, batches: int) -> DataFrame:
     """Stored rows as a stream of about `batches` batches, to build a streamed table up from history.
 
-    The rows are copied once, without a shuffle, to the table `name`. A restart finds the same files there.
+    `rows` are some columns of a stored table. A folder of enough files is streamed where it lies. Any other table is
+    first cut into files, without a shuffle, as the table `name`; a restart finds the same files there.
     """
-    if name not in warehouse:
-        options = {"format": "parquet", "maxRecordsPerFile": str(ceil(rows.count() / batches))}
-        warehouse.publish(Change(name, rows, dropped_parts=None, part="all", options=options))
-    [folder] = warehouse.folders(name).values()
-    n_files = len(warehouse.read(name).inputFiles())
-    return arriving_files(warehouse.spark, folder, rows.schema, max(1, ceil(n_files / batches)))
+    files = rows.inputFiles()
+    folders = {unquote(file.rpartition("/")[0]) for file in files}
+    if len(files) < max(batches, 2) or len(folders) > 1:
+        if name not in warehouse:
+            file_size = str(ceil(rows.count() / batches))
+            warehouse.publish(replace(name, rows, maxRecordsPerFile=file_size))
+        files, folders = warehouse.read(name).inputFiles(), warehouse.folders(name).values()
+    [folder] = folders
+    return arriving_files(warehouse.spark, folder, rows.schema, ceil(len(files) / batches))

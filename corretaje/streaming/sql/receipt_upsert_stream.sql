@@ -3,6 +3,9 @@ SELECT id, cod_operacion, cod_aval, num_recibo, num_mvto, cod_gravamen, cod_ries
 FROM movimiento_recibos
 WINDOW copies AS (
     PARTITION BY cod_operacion, cod_aval, num_recibo, num_mvto, cod_gravamen, cod_riesgo, tipo_mvto,
-        if(cod_operacion || cod_aval || num_recibo || num_mvto || cod_gravamen || cod_riesgo || tipo_mvto IS NULL, id, NULL)
+        CASE
+            WHEN cod_operacion || cod_aval || num_recibo || num_mvto || cod_gravamen || cod_riesgo || tipo_mvto IS NULL
+            THEN id
+        END
 )
 QUALIFY row_number() OVER (copies ORDER BY createdate DESC, id DESC) = 1

@@ -1,10 +1,12 @@
 """Every job can be stopped before it publishes, and can be run again after it has."""
 
 import inspect
+import json
 
 import pytest
 
 from corretaje.registry import QUERIES
+from corretaje.sources.files import Folder
 from corretaje.sources.schemas import TABLES
 from corretaje.sources.warehouse import Warehouse
 from corretaje.statements import statement_for
@@ -32,15 +34,15 @@ def contents(spark, out: str) -> dict:
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - {"snapshot_backup", "late_collection_model"}))
 def test_a_stop_publishes_nothing_and_a_rerun_changes_nothing(spark, tiny, out, monkeypatch, name):
-    job, commit = QUERIES[name], Warehouse.commit
+    job, create = QUERIES[name], Folder.create
 
-    def stop_before_the_change(warehouse, *drafts, **options):
-        if not all(is_preparation(draft.change.table) for draft in drafts):
+    def stop_before_the_change(manifests, file_name, manifest):
+        if not all(map(is_preparation, json.loads(manifest)["tables"])):
             raise RuntimeError("stopped on purpose")
-        commit(warehouse, *drafts, **options)
+        create(manifests, file_name, manifest)
 
     with monkeypatch.context() as stopped:
-        stopped.setattr(Warehouse, "commit", stop_before_the_change)
+        stopped.setattr(Folder, "create", stop_before_the_change)
         with pytest.raises(Exception, match="stopped on purpose"):
             job(spark, tiny, out)
     assert all(is_preparation(table) for table in Warehouse(spark, out))

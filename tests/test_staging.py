@@ -120,8 +120,9 @@ def test_the_feed_is_staged_end_to_end_over_two_processes(spark, tables, out, pu
     assert values(published("cs_transactionassignment_hist"), "orderid", "id_proceso") == [("a", 1)]
     assert values(published(TRANSACTIONS.name), "orderid") == ["kept"]
 
-    second = queries.stage_feed(spark, data([*lines, sale("b")], date(2020, 1, 1)), out, process_id=2)
-    assert values(second, "id", "status", "stageseq") == [(1, "STAGED", 5), (8, "STAGED", 6)]
+    outdated = {**sale("a"), "id": 0}
+    second = queries.stage_feed(spark, data([*lines, sale("b"), outdated], date(2020, 1, 1)), out, process_id=2)
+    assert values(second, "id", "status", "stageseq") == [(0, "SUPERSEDED", None), (1, "STAGED", 5), (8, "STAGED", 6)]
     for table in (STAGED_TRANSACTIONS.name, STAGED_ASSIGNMENTS.name):
         assert values(published(table), "orderid", "line_id") == [("a", 6), ("b", 8), ("early", 1)]
         assert values(published(f"{table}_hist"), "line_id", "id_proceso") == [(7, 2)]

@@ -1,3 +1,4 @@
+import json
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -6,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from corretaje.registry import entry_points
+from corretaje.sources.files import Folder
 from corretaje.sources.schemas import CREDITS, RECEIPTS, RECORDS, TRANSACTIONS, Table
 from corretaje.sources.warehouse import Warehouse
 from corretaje.statements import statement_for
@@ -35,21 +37,31 @@ def landing(spark, tmp_path):
 
 @pytest.mark.parametrize("name", entry_points(queries))
 def test_a_batch_that_was_published_just_before_a_stop_counts_once(spark, tiny, out, monkeypatch, name):
-    query, commit = entry_points(queries)[name], Warehouse.commit
+    query, create = entry_points(queries)[name], Folder.create
 
-    def stop_after_second_batch(warehouse, *drafts, marks=None):
-        commit(warehouse, *drafts, marks=marks)
-        if marks and 1 in marks.values():
+    def stop_after_second_batch(manifests, file_name, manifest):
+        create(manifests, file_name, manifest)
+        if 1 in json.loads(manifest)["marks"].values():
             raise RuntimeError("stopped on purpose")
 
     with monkeypatch.context() as stopped:
-        stopped.setattr(Warehouse, "commit", stop_after_second_batch)
+        stopped.setattr(Folder, "create", stop_after_second_batch)
         with pytest.raises(Exception, match="stopped on purpose"):
             query(spark, tiny, out, batches=4)
     assert_same_result(query(spark, tiny, out, batches=4), statement_for(query), tiny)
     assert list(Warehouse(spark, out).marks.values()) == [3]
 
 
+def test_a_table_of_several_files_is_streamed_without_a_copy(spark, tmp_path, out):
+    folder = tmp_path / "data folder" / f"{RECEIPTS.name}.parquet"
+    folder.mkdir(parents=True)
+    for number in range(3):
+        pq.write_table(arrow_table(RECEIPTS.name, [receipt(number)]), folder / f"{number}.parquet")
+    assert values(queries.daily_load_stream(spark, str(folder.parent), out), "n_rows") == [3]
+    warehouse = Warehouse(spark, out)
+    assert (list(warehouse), warehouse.marks) == ([jobs.DAILY_LOADS], {jobs.DAILY_LOADS: 2})
+
+
 def test_an_older_copy_that_arrives_later_replaces_nothing(landing, out, published):
     stream, deliver = landing(RECEIPTS)
 
