@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self.path = path
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -43,4 +43,4 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._new_path(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+            raise FileExistsError(f"{self.path}/{name}")

@@ -1,9 +1,12 @@
+import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from corretaje.session import build_session
+from corretaje.sources.files import Folder
 from corretaje.sources.warehouse import Warehouse
 from tests.building import write_tables
 from tests.scrambling import write_scrambled
@@ -27,7 +30,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -98,3 +101,50 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def finished_sweeps() -> dict:
+    return {}
+
+
+@pytest.fixture
+def for_each_name(request, finished_sweeps):
+    """For a test over many values of `name`: runs a check for all selected ones side by side, and reports this one's.
+
+    A small query leaves most cores idle, so this is several times faster than one after the other.
+    """
+
+    def sweep_of(item) -> tuple:
+        return item.originalname, item.callspec.params.get("dataset")
+
+    def run(check) -> None:
+        sweep = sweep_of(request.node)
+        if sweep not in finished_sweeps:
+            items = [item for item in request.session.items if hasattr(item, "callspec") and sweep_of(item) == sweep]
+            names = [item.callspec.params["name"] for item in items]
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                finished_sweeps[sweep] = {name: pool.submit(check, name) for name in names}
+        finished_sweeps[sweep][request.node.callspec.params["name"]].result()
+
+    return run
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Makes each output folder fail once: just before, or just after, the first manifest that meets a condition."""
+
+    def arrange(condition, *, published: bool) -> None:
+        create, stopped = Folder.create, set()
+
+        def create_or_stop(folder, file_name, text):
+            stops = folder.path not in stopped and condition(json.loads(text))
+            if published or not stops:
+                create(folder, file_name, text)
+            if stops:
+                stopped.add(folder.path)
+                raise RuntimeError("stopped on purpose")
+
+        monkeypatch.setattr(Folder, "create", create_or_stop)
+
+    return arrange

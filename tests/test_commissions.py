@@ -32,10 +32,13 @@ MONTH_FILTERS = {
 
 
 @pytest.mark.parametrize("name", MONTH_FILTERS)
-def test_a_report_can_be_limited_to_months(spark, scrambled, name):
-    chosen = bag(QUERIES[name](spark, scrambled, months=[JULY, SEPTEMBER]))
-    assert chosen
-    assert chosen == bag(QUERIES[name](spark, scrambled).where(MONTH_FILTERS[name]))
+def test_a_report_can_be_limited_to_months(spark, scrambled, for_each_name, name):
+    def check(name):
+        chosen = bag(QUERIES[name](spark, scrambled, months=[JULY, SEPTEMBER]))
+        assert chosen
+        assert chosen == bag(QUERIES[name](spark, scrambled).where(MONTH_FILTERS[name]))
+
+    for_each_name(check)
 
 
 def test_a_month_reaches_the_scan_of_the_credits(spark, sample, capsys):

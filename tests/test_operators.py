@@ -103,6 +103,16 @@ def test_a_timeline_answers_like_a_scan_of_all_versions(frame):
         assert (count, value) == (len(valid), valid[0] if len(valid) == 1 else None)
 
 
+def test_every_day_of_a_history_of_many_pages_finds_its_version(frame):
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(-1, 700)]
+    # Each version lasts two days, and is followed by a day without any.
+    versions = frame([(0, days[n], days[n + 2], n) for n in range(1, 690, 3)], "k int, a date, b date, v int")
+    stretches = timeline(versions, ["k"], ["v"], start="a", end="b")
+    found = lookup_as_of(frame([(0, day) for day in days], "k int, day date"), stretches, ["k"], "day", "hit")
+    expected = {days[n + offset]: n for n in range(1, 690, 3) for offset in (0, 1)}
+    assert values(found, "day", "hit.v") == [(day, expected.get(day)) for day in days]
+
+
 def test_numbering_is_dense_whatever_the_partitioning(frame, uncoalesced):
     chance = random.Random(2)
     rows = [(chance.choice([5, 5, chance.randrange(100)]), chance.getrandbits(62)) for _ in range(2001)]

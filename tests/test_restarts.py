@@ -1,12 +1,10 @@
 """Every job can be stopped before it publishes, and can be run again after it has."""
 
 import inspect
-import json
 
 import pytest
 
 from corretaje.registry import QUERIES
-from corretaje.sources.files import Folder
 from corretaje.sources.schemas import TABLES
 from corretaje.sources.warehouse import Warehouse
 from corretaje.statements import statement_for
@@ -19,7 +17,10 @@ def runs_with_defaults(query) -> bool:
     return "out_dir" in options and all(option.default is not option.empty for option in options.values())
 
 
-JOBS = [name for name, query in QUERIES.items() if runs_with_defaults(query)]
+# One publishes nothing but backups, and the other saves a new model each time. Both have tests of their own.
+EXCEPTIONS = ("snapshot_backup", "late_collection_model")
+
+JOBS = [name for name, query in QUERIES.items() if runs_with_defaults(query) and name not in EXCEPTIONS]
 
 
 def is_preparation(table: str) -> bool:
@@ -32,19 +33,9 @@ def contents(spark, out: str) -> dict:
     return {table: bag(warehouse.read(table)) for table in warehouse}
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - {"snapshot_backup", "late_collection_model"}))
-def test_a_stop_publishes_nothing_and_a_rerun_changes_nothing(spark, tiny, out, monkeypatch, name):
-    job, create = QUERIES[name], Folder.create
-
-    def stop_before_the_change(manifests, file_name, manifest):
-        if not all(map(is_preparation, json.loads(manifest)["tables"])):
-            raise RuntimeError("stopped on purpose")
-        create(manifests, file_name, manifest)
-
-    with monkeypatch.context() as stopped:
-        stopped.setattr(Folder, "create", stop_before_the_change)
-        with pytest.raises(Exception, match="stopped on purpose"):
-            job(spark, tiny, out)
+def stop_and_run_twice(job, spark, tiny: str, out: str) -> None:
+    with pytest.raises(Exception, match="stopped on purpose"):
+        job(spark, tiny, out)
     assert all(is_preparation(table) for table in Warehouse(spark, out))
 
     result = job(spark, tiny, out)
@@ -56,3 +47,9 @@ def test_a_stop_publishes_nothing_and_a_rerun_changes_nothing(spark, tiny, out,
 
     job(spark, tiny, out)
     assert contents(spark, out) == after_one_run
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_stop_publishes_nothing_and_a_rerun_changes_nothing(spark, tiny, out, stop_once, for_each_name, name):
+    stop_once(lambda manifest: not all(map(is_preparation, manifest["tables"])), published=False)
+    for_each_name(lambda name: stop_and_run_twice(QUERIES[name], spark, tiny, f"{out}/{name}"))

@@ -5,43 +5,41 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from corretaje.operators import ordering
 from corretaje.registry import QUERIES
 from corretaje.statements import statement_for
 from tests.comparing import assert_same_result
 
-STATED = [name for name, query in QUERIES.items() if statement_for(query)]
+STATEMENTS = {name: statement for name, query in QUERIES.items() if (statement := statement_for(query))}
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().sparkPlan().toString()
+def assert_scalable(rows: DataFrame) -> None:
+    assert not UNSCALABLE.findall(rows._jdf.queryExecution().sparkPlan().toString())
 
 
-@pytest.fixture
-def written(monkeypatch) -> list[DataFrame]:
-    """Everything that is written during the test."""
-    frames, start = [], DataFrameWriter.__init__
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(spark, dataset, sample, for_each_name, monkeypatch, name):
+    start_writing = DataFrameWriter.__init__
 
-    def record(writer, rows):
-        frames.append(rows)
-        start(writer, rows)
+    def check_and_write(writer, rows):
+        assert_scalable(rows)
+        start_writing(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return frames
+    def check(name):
+        result = QUERIES[name](spark, dataset)
+        n_rows = assert_same_result(result, STATEMENTS[name], dataset)
+        assert_scalable(result)
+        assert n_rows > 0 or dataset != sample
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, dataset, sample, written, name):
-    result = QUERIES[name](spark, dataset)
-    n_rows = assert_same_result(result, statement_for(QUERIES[name]), dataset)
     if dataset == sample:
-        assert n_rows > 0
-        assert not [found for rows in (*written, result) for found in UNSCALABLE.findall(plan_of(rows))]
+        monkeypatch.setattr(DataFrameWriter, "__init__", check_and_write)
+    for_each_name(check)
 
 
 def test_queries_without_a_statement_are_the_ones_tested_by_hand():
-    assert set(QUERIES) - set(STATED) == {
+    assert set(QUERIES) - set(STATEMENTS) == {
         "approx_policies_per_agent",
         "changes_since_backup",
         "commission_quantiles",
@@ -57,6 +55,17 @@ def test_queries_without_a_statement_are_the_ones_tested_by_hand():
 @pytest.mark.parametrize(
     "name", ["premium_commissions", "points_6m", "log_window", "stage_transactions", "daily_load_stream"]
 )
-def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, scrambled, settings, name):
+def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, scrambled, settings, for_each_name, name):
     settings({"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.ansi.enabled": "false"})
-    assert_same_result(QUERIES[name](spark, scrambled), statement_for(QUERIES[name]), scrambled)
+    for_each_name(lambda name: assert_same_result(QUERIES[name](spark, scrambled), STATEMENTS[name], scrambled))
+
+
+@pytest.mark.parametrize(
+    "name", ["agent_statement", "archive_receipt_versions", "gated_log", "stage_assignments", "stage_feed", "points_6m"]
+)
+def test_results_are_the_same_on_the_paths_that_large_inputs_take(
+    spark, scrambled, settings, monkeypatch, for_each_name, name
+):
+    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 20)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for_each_name(lambda name: assert_same_result(QUERIES[name](spark, scrambled), STATEMENTS[name], scrambled))

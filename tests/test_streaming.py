@@ -1,4 +1,3 @@
-import json
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -7,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from corretaje.registry import entry_points
-from corretaje.sources.files import Folder
 from corretaje.sources.schemas import CREDITS, RECEIPTS, RECORDS, TRANSACTIONS, Table
 from corretaje.sources.warehouse import Warehouse
 from corretaje.statements import statement_for
@@ -36,20 +34,16 @@ def landing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", entry_points(queries))
-def test_a_batch_that_was_published_just_before_a_stop_counts_once(spark, tiny, out, monkeypatch, name):
-    query, create = entry_points(queries)[name], Folder.create
-
-    def stop_after_second_batch(manifests, file_name, manifest):
-        create(manifests, file_name, manifest)
-        if 1 in json.loads(manifest)["marks"].values():
-            raise RuntimeError("stopped on purpose")
-
-    with monkeypatch.context() as stopped:
-        stopped.setattr(Folder, "create", stop_after_second_batch)
+def test_a_batch_that_was_published_just_before_a_stop_counts_once(spark, tiny, out, stop_once, for_each_name, name):
+    def check(name):
+        query, folder = entry_points(queries)[name], f"{out}/{name}"
         with pytest.raises(Exception, match="stopped on purpose"):
-            query(spark, tiny, out, batches=4)
-    assert_same_result(query(spark, tiny, out, batches=4), statement_for(query), tiny)
-    assert list(Warehouse(spark, out).marks.values()) == [3]
+            query(spark, tiny, folder, batches=4)
+        assert_same_result(query(spark, tiny, folder, batches=4), statement_for(query), tiny)
+        assert list(Warehouse(spark, folder).marks.values()) == [3]
+
+    stop_once(lambda manifest: 1 in manifest["marks"].values(), published=True)
+    for_each_name(check)
 
 
 def test_a_table_of_several_files_is_streamed_without_a_copy(spark, tmp_path, out):
