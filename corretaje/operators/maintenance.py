@@ -1,4 +1,4 @@
-"""Operations on published tables: upserts, dated backups and schema changes."""
+"""Operations on published tables: upserts, compaction, dated backups and schema changes."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from corretaje.operators.joins import matching, measured_keys, not_matching, within_range_of
 from corretaje.sources.schemas import SchemaError, Table, require_values
-from corretaje.sources.warehouse import PART, Change, Warehouse, append, replace, replace_parts, stored_part
+from corretaje.sources.warehouse import (
+    PART,
+    UNNAMED,
+    Change,
+    Warehouse,
+    append,
+    replace,
+    replace_parts,
+    stored_part,
+    unique_name,
+)
 
 
 def create_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -55,6 +65,18 @@ def upsert(
     return [removal, append(table, merge(rows.union(old.select(rows.columns))))]
 
 
+def even_out_parts(warehouse: Warehouse, table: str, tasks_per_part: int = 64) -> None:
+    """Rewrite a table's unnamed parts to the size that `tasks_per_part` scan tasks read, without a shuffle.
+
+    This merges the many small parts that a stream leaves, and cuts up a huge first load, all of which an upsert
+    would otherwise rewrite. Parts named after a month or a run stay as they are.
+    """
+    unnamed = [name for name in warehouse.folders(table) if name.startswith(UNNAMED)]
+    part = F.concat(F.lit(f"{UNNAMED}{unique_name()}-"), F.floor(F.spark_partition_id() / tasks_per_part))
+    if unnamed:
+        warehouse.publish(replace_parts(table, warehouse.read(table, unnamed), part, unnamed))
+
+
 def backup_name(table: str, day: date) -> str:
     return f"{table}_bkp_{day:%Y%m%d}"
 

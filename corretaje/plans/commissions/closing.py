@@ -11,7 +11,7 @@ from corretaje.functions.amounts import total
 from corretaje.functions.dates import Month, Months, in_months
 from corretaje.plans.commissions import reports
 from corretaje.plans.portfolio.repairs import diagnosis
-from corretaje.plans.settlement.reports import payable_payments, traced_payments
+from corretaje.plans.settlement.reports import backed_payments, traced_payments
 from corretaje.sources.back_office import BackOffice
 
 
@@ -36,14 +36,15 @@ def control_sheet(office: BackOffice, month: Month, tabs: Mapping[str, DataFrame
     def once(tab: str, key: str, amount: str) -> DataFrame:
         return tabs[tab].select(key, amount).distinct().select(amount)
 
+    # Their tab cannot tell a payment that is stored twice from one with two deposits, so these are counted at source.
+    payments = backed_payments(office.documents, office.catalog, [month]).where("is_backed")
     amounts = {
         "diagnose_receipts": tabs["diagnose_receipts"].select("importe_mvto_riesgo"),
         "direct_channel": tabs["direct_channel"].select("imp_total"),
         "premium_commissions": once("premium_commissions", "creditseq", "imp_comision"),
         "uncredited_transactions": once("uncredited_transactions", "salestransactionseq", "imp_total"),
         "other_concepts": once("other_concepts", "creditseq", "valor"),
-        # The tab cannot tell a payment that is stored twice from one with two deposits, so these are counted at source.
-        "provisional_settlement": payable_payments(office.documents, office.catalog, [month]).select("importe"),
+        "provisional_settlement": payments.select("importe"),
     }
     lines = [
         rows.toDF("amount").agg(F.lit(tab).alias("tab"), F.count("*").alias("n_items"), total("amount").alias("total"))

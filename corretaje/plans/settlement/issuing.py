@@ -2,6 +2,7 @@
 
 An agent gets one item per concept and currency, and one invoice per currency that lists the items. An item's lines
 are the credits behind it, plus one adjustment where these do not add up to the payment, so every document balances.
+An item names the pay run that it settles in its generic slot.
 """
 
 from datetime import datetime
@@ -18,7 +19,7 @@ from corretaje.functions.text import full_name
 from corretaje.operators.joins import attach, flag_matching, measured_keys, not_matching
 from corretaje.operators.ordering import allocate_keys, greatest_per, number_within
 from corretaje.plans.settlement.earnings import due, earnings
-from corretaje.plans.settlement.reports import LINE_DETAILS, NOT_PAID, payable_payments
+from corretaje.plans.settlement.reports import LINE_DETAILS, NOT_PAID, backed_payments
 from corretaje.sources.back_office import of_kind
 from corretaje.sources.catalog import companies, currency_names, of_months
 from corretaje.sources.schemas import DOCUMENTS, copied
@@ -51,12 +52,13 @@ def open_payments(
         F.col("businessunit").alias("businessunitname"),
         "cod_pais",
     )
-    rows = payable_payments(documents, catalog, [month]).distinct()
+    rows = backed_payments(documents, catalog, [month]).distinct()
     rows = attach(rows, pay_runs.select("periodseq", "run_id"), ["periodseq"])
     rows = attach(rows, currency_names(catalog), ["unittypeforvalue"])
     rows = attach(rows, attach(payees, companies(catalog), {"idpais": "cod_pais"}), ["positionseq"])
     obstacle = (
         F.when(F.col("run_id").isNull(), "NO_PAY_RUN")
+        .when(~F.col("is_backed"), "NO_DEPOSIT")
         .when(F.col("concepto") == NOT_PAID, "NOT_TO_BE_PAID")
         .when(F.col("concepto").isNull() | F.col("importe").isNull() | F.col("moneda").isNull(), "INCOMPLETE")
         .when(F.col("positionname").isNull(), "UNKNOWN_AGENT")
@@ -101,7 +103,7 @@ def new_documents(
 ) -> DataFrame:
     """The items, invoices and lines that settle the payments, numbered on from the stored `documents` without gaps."""
     amount = cents(F.sum("importe")).alias("importe")
-    totals = payments.groupBy(*_EARNING, "moneda", *_PAYEE).agg(amount)
+    totals = payments.groupBy(*_EARNING, "moneda", *_PAYEE, "run_id").agg(amount)
     items = _numbered(totals, [*_INVOICE, "concepto", "positionseq"], documents, codes.ITEM, codes.ITEM_LINE)
 
     # An invoice's items have consecutive numbers, which gives their line numbers without a window.
@@ -110,8 +112,9 @@ def new_documents(
     billed = attach(items.withColumnRenamed("iddoc", "item"), invoices.drop("importe"), _INVOICE, "inner")
 
     created = {"createdate": instant(run_time)}
+    item = {**copied(*_EARNING, "moneda", *_PAYEE), **created, "estado": F.lit(INVOICED), "genericattribute1": "run_id"}
     kinds = {
-        codes.ITEM: (items, {**copied(*_EARNING, "moneda", *_PAYEE), **created, "estado": F.lit(INVOICED)}),
+        codes.ITEM: (items, item),
         codes.ITEM_LINE: (_item_lines(items, credits, transactions), copied("idlinea", *LINE_DETAILS)),
         codes.INVOICE: (invoices, {**copied(*_INVOICE), **created, "concepto": F.lit(f"Liquidación de {month.name}")}),
         codes.INVOICE_LINE: (billed, {"idlinea": F.col("item") - F.col("first_item") + 1, "concepto": "concepto"}),

@@ -10,7 +10,7 @@ from corretaje.functions import holds, mapped
 from corretaje.functions.amounts import MONEY_TOTAL, total
 from corretaje.functions.dates import Months, instant
 from corretaje.functions.text import full_name
-from corretaje.operators.joins import attach, matching
+from corretaje.operators.joins import attach, flag_matching, matching
 from corretaje.plans.commissions.statistics import commissions
 from corretaje.sources.back_office import of_kind
 from corretaje.sources.catalog import currencies, live_entries, of_months, periods
@@ -47,9 +47,9 @@ def _deposits(documents: DataFrame) -> DataFrame:
     return regular.select("iddoc", F.col("genericattribute1").alias("mark"))
 
 
-def payable_payments(documents: DataFrame, catalog: DataFrame, months: Months = None) -> DataFrame:
-    """The payments that rest on a deposit other than a manual adjustment."""
-    return matching(_payments(documents, catalog, months), _deposits(documents), ["iddoc"])
+def backed_payments(documents: DataFrame, catalog: DataFrame, months: Months = None) -> DataFrame:
+    """Each payment, with `is_backed`: whether it rests on a deposit other than a manual adjustment."""
+    return flag_matching(_payments(documents, catalog, months), _deposits(documents), ["iddoc"], "is_backed")
 
 
 def traced_payments(documents: DataFrame, agents: DataFrame, catalog: DataFrame, months: Months = None) -> DataFrame:

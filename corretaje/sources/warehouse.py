@@ -29,6 +29,9 @@ from corretaje.sources.schemas import SchemaError
 
 PART = "part"
 
+# How the parts begin whose name means nothing.
+UNNAMED = "rows-"
+
 _PARQUET = {"format": "parquet"}
 
 
@@ -55,12 +58,12 @@ class Change:
 
 def replace(table: str, rows: DataFrame, notes: Sequence[str] = (), **options: str) -> Change:
     """The table's whole next state."""
-    return Change(table, rows, dropped_parts=None, part=unique_name(), notes=notes, options=options)
+    return Change(table, rows, dropped_parts=None, part=UNNAMED + unique_name(), notes=notes, options=options)
 
 
 def append(table: str, rows: DataFrame, part: str | None = None, notes: Sequence[str] = ()) -> Change:
     """More rows for the table, as a part of their own. An earlier part of the same name is replaced."""
-    return Change(table, rows, dropped_parts=(), part=part or unique_name(), notes=notes)
+    return Change(table, rows, dropped_parts=(), part=part or UNNAMED + unique_name(), notes=notes)
 
 
 def replace_parts(table: str, rows: DataFrame, part: Column, names: Collection[str] | None, **options: str) -> Change:

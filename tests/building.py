@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -51,6 +52,13 @@ def line(kind: str, **fields) -> dict:
     return {"tipo": kind, "linea": ";".join(str(fields.get(name, "")) for name in LAYOUTS[kind])}
 
 
+def receipt(number: int, **more) -> dict:
+    """A collection with a complete key."""
+    key = {"cod_operacion": "21500000001", "cod_aval": 0, "num_mvto": 1, "cod_gravamen": "G0", "cod_riesgo": "RI"}
+    figures = {"fecha_datos": date(2024, 1, 1), "importe_mvto_riesgo": Decimal(10)}
+    return {**key, "num_recibo": number, "tipo_mvto": "13", **figures, **more}
+
+
 def period(seq: int, month: Month, **values) -> dict:
     return {"seq": seq, "tipo": "PERIOD", "name": month.period_name, "startdate": month.first_day, **values}
 

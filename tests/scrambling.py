@@ -35,7 +35,7 @@ HOT_COLUMNS = {
 }
 HOT_FIELDS = 3
 
-TEXT_ENDINGS = [" ", "\n", "\r\n", "\t", "\\", '"', ";", ",", "-", "_", "%", " ", "ñ", "😀", "x" * 300]
+TEXT_ENDINGS = [" ", "\n", "\r\n", "\t", "\\", '"', ";", ",", "-", "_", "%", "\u00a0", "ñ", "😀", "x" * 300]
 ODD_NUMBERS = ["-1", "+1", "1,5", "1.", "1.234", "0" * 19, "007", "٣"]
 ODD_FIELDS = ["", "NULL", *ODD_NUMBERS, "20230230", "18991231", "99991231", " 1"]
 

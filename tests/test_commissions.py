@@ -82,7 +82,7 @@ def test_a_credit_without_a_key_is_not_frozen(spark, tables, out):
 
 def test_any_text_survives_the_export(spark, tables, out):
     # Deliberately awkward names, made up for the test.
-    holders = [" a ", '"b";c', "d\ne", "f\r\ng", "h\ri", "\\", '\\"', "#ñ😀", "﻿j", "NULL", '""', "\t", "k" * 9000]
+    holders = [" a ", '"b";c', "d\ne", "f\r\ng", "h\ri", "\\", '\\"', "#ñ😀", "\ufeffj", "NULL", '""', "\t", "k" * 9000]
     data = tables(
         catalogo=CALENDAR,
         cs_salestransaction=[{"genericattribute15": holder, "value": Decimal("-0.004")} for holder in holders],

@@ -10,13 +10,7 @@ from pyspark.ml import PipelineModel
 from corretaje.operators.search import Search
 from corretaje.plans.receipts import queries
 from corretaje.sources.schemas import RECEIPTS, SchemaError
-from tests.building import values
-
-
-def receipt(number: int, **more) -> dict:
-    key = {"cod_operacion": "21500000001", "cod_aval": 0, "num_mvto": 1, "cod_gravamen": "G0", "cod_riesgo": "RI"}
-    figures = {"fecha_datos": date(2024, 1, 1), "importe_mvto_riesgo": Decimal(10)}
-    return {**key, "num_recibo": number, "tipo_mvto": "13", **figures, **more}
+from tests.building import receipt, values
 
 
 def test_loading_a_file_again_replaces_it_in_both_tables(spark, tables, out, published):

@@ -63,7 +63,8 @@ def test_payments_become_numbered_items_and_invoices(spark, open_period, out, pu
         ("RECIBO", 42, None, 5),
         ("RECIBO", 43, None, 20),
     ]
-    assert values(published(queries.UNSETTLED), "iddoc", "obstacle") == [(4, "NOT_TO_BE_PAID"), (5, "UNKNOWN_AGENT")]
+    obstacles = values(published(queries.UNSETTLED), "iddoc", "obstacle")
+    assert obstacles == [(4, "NOT_TO_BE_PAID"), (5, "UNKNOWN_AGENT"), (6, "NO_DEPOSIT")]
 
 
 def test_one_agent_can_be_settled_ahead_of_the_rest(spark, open_period, out):

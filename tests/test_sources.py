@@ -85,6 +85,17 @@ def test_an_upsert_rewrites_only_the_parts_that_hold_its_keys(spark, warehouse):
     assert warehouse.folders("a")["recent"] != before["recent"]
 
 
+def test_unnamed_parts_are_merged_or_cut_up_and_named_ones_stay(spark, warehouse, settings):
+    loads = [append("a", spark.range(start, start + 2, numPartitions=1)) for start in (0, 2, 4)]
+    warehouse.publish(*loads, append("a", spark.range(6, 7), part="2024-09"))
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    for tasks_per_part, n_unnamed in [(64, 1), (1, 3)]:
+        maintenance.even_out_parts(warehouse, "a", tasks_per_part)
+        assert len(warehouse.folders("a")) == n_unnamed + 1
+        assert values(warehouse.read("a"), "id") == list(range(7))
+        assert values(warehouse.read("a", ["2024-09"]), "id") == [6]
+
+
 def test_one_backup_per_day_and_a_stopped_one_does_not_count(spark, warehouse):
     with pytest.raises(Exception, match="failed on purpose"):
         maintenance.back_up(warehouse, {"a": failing(spark.range(5))}, DAY)

@@ -11,10 +11,9 @@ from corretaje.sources.warehouse import Warehouse
 from corretaje.statements import statement_for
 from corretaje.streaming import jobs, queries
 from corretaje.streaming.runner import arriving_files
-from tests.building import arrow_table, values
+from tests.building import arrow_table, receipt, values
 from tests.comparing import assert_same_result
-from tests.test_operations import random_chain_events, replay_one_by_one
-from tests.test_receipts import receipt
+from tests.load_chains import random_chain_events, replay_one_by_one
 
 
 @pytest.fixture
