@@ -52,7 +52,10 @@ def take_out(warehouse: Warehouse, table: str, keys: DataFrame, key: Sequence[st
 
 def delete_keys(warehouse: Warehouse, tables: Iterable[str], keys: DataFrame, key: Sequence[str]) -> list[Change]:
     """The changes that remove the rows with some keys from those of the tables that exist."""
-    return [take_out(warehouse, table, keys, key)[0] for table in tables if table in warehouse]
+    stored = [table for table in tables if table in warehouse]
+    if len(stored) > 1:
+        keys = measured_keys(keys, key)
+    return [take_out(warehouse, table, keys, key)[0] for table in stored]
 
 
 def upsert(

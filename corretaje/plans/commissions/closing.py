@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from corretaje import codes
 from corretaje.functions.amounts import total
 from corretaje.functions.dates import Month, Months, in_months
+from corretaje.functions.keys import is_commission
+from corretaje.operators.joins import attach
 from corretaje.plans.commissions import reports
 from corretaje.plans.portfolio.repairs import diagnosis
 from corretaje.plans.settlement.reports import backed_payments, traced_payments
 from corretaje.sources.back_office import BackOffice
+from corretaje.sources.catalog import currencies, of_months, periods
 
 
 def workbook_tabs(office: BackOffice, month: Month) -> dict[str, DataFrame]:
@@ -60,11 +63,40 @@ def loads_by_day(receipts: DataFrame, months: Months = None) -> DataFrame:
     )
 
 
-def results_by_day(results: DataFrame) -> DataFrame:
-    return results.groupBy(F.col("fechadatos").alias("dia")).agg(F.count("*").alias("n_results"))
+def _copies(rows: DataFrame, key: str, name: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias(name))
 
 
-def loads_beside_results(receipts: DataFrame, results: DataFrame) -> DataFrame:
+def results_by_day(
+    credits: DataFrame, transactions: DataFrame, agents: DataFrame, catalog: DataFrame, months: Months = None
+) -> DataFrame:
+    """How many rows the main report has per compensation day, without building them: partners' copies are multiplied.
+
+    A credit shows once per row of its agent, which the null name stands for below. Each time its transaction repeats
+    a name among its assignments, it shows once more per agent row of that name.
+    """
+    names = F.col("assignments.positionname")
+    repeated_names = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
+    sales = transactions.select(
+        "salestransactionseq", F.to_date("compensationdate").alias("dia"), repeated_names.alias("repeated")
+    )
+    any_or_own_name = F.explode(F.array_distinct(F.array(F.lit(None), "positionname"))).alias("shown_for")
+    agent_rows = agents.select("positionseq", any_or_own_name).groupBy("positionseq", "shown_for").count()
+
+    rows = of_months(credits, catalog, months).where(is_commission())
+    rows = attach(rows, _copies(periods(catalog, months), "periodseq", "n_periods"), ["periodseq"], "inner")
+    rows = attach(rows, _copies(currencies(catalog), "unittypeforvalue", "n_currencies"), ["unittypeforvalue"])
+    rows = rows.join(sales, "salestransactionseq", "left")
+    rows = rows.withColumn("shown_for", F.explode(F.array_append(F.coalesce("repeated", F.array()), None)))
+    rows = attach(rows, agent_rows, ["positionseq", "shown_for"], nulls_equal=True)
+
+    # A credit without an agent or a currency still shows once.
+    n_agents = F.coalesce("count", F.col("shown_for").isNull().cast("int"))
+    n_results = F.col("n_periods") * F.coalesce("n_currencies", F.lit(1)) * n_agents
+    return rows.groupBy("dia").agg(F.sum(n_results).alias("n_results"))
+
+
+def side_by_side(loads: DataFrame, results: DataFrame) -> DataFrame:
     """Both daily counts in one table; rows without a day share the null day."""
-    both = loads_by_day(receipts).unionByName(results_by_day(results), allowMissingColumns=True).fillna(0)
+    both = loads.unionByName(results, allowMissingColumns=True).fillna(0)
     return both.groupBy("dia").agg(*(F.sum(name).alias(name) for name in ("n_loaded", "n_no_cartera", "n_results")))

@@ -26,13 +26,11 @@ _FROZEN_COLUMNS = """
 _NOT_IN_FOLDER_NAMES = "[^A-Za-z0-9]"
 
 
-def _results(office: BackOffice, months: Months = None) -> DataFrame:
-    return reports.premium_results(office.credits, office.transactions, office.agents, office.catalog, months)
-
-
 def premium_commissions(spark: SparkSession, data_dir: str, *, months: Months = None) -> DataFrame:
     """The main report: each commission on new business or a renewal, with its receipt, rate, agent and share."""
-    return _results(BackOffice(spark, data_dir), months).select(reports.PREMIUM_COLUMNS)
+    office = BackOffice(spark, data_dir)
+    results = reports.premium_results(office.credits, office.transactions, office.agents, office.catalog, months)
+    return results.select(reports.PREMIUM_COLUMNS)
 
 
 def other_concepts(
@@ -68,7 +66,8 @@ def uncredited_transactions(spark: SparkSession, data_dir: str, *, months: Month
 
 def credits_per_day(spark: SparkSession, data_dir: str, *, months: Months = None) -> DataFrame:
     """Rows of the main report per compensation day, to spot a day that the calculation missed."""
-    return closing.results_by_day(_results(BackOffice(spark, data_dir), months))
+    office = BackOffice(spark, data_dir)
+    return closing.results_by_day(office.credits, office.transactions, office.agents, office.catalog, months)
 
 
 def loads_per_day(spark: SparkSession, data_dir: str, *, months: Months = None) -> DataFrame:
@@ -78,8 +77,7 @@ def loads_per_day(spark: SparkSession, data_dir: str, *, months: Months = None)
 
 def daily_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's loaded receipts beside its commission results; a day with only one of them needs a look."""
-    office = BackOffice(spark, data_dir)
-    return closing.loads_beside_results(office.receipts, _results(office))
+    return closing.side_by_side(loads_per_day(spark, data_dir), credits_per_day(spark, data_dir))
 
 
 def month_end_close(
