@@ -1,7 +1,8 @@
 """Lookups that need exactly one match, with or without dates.
 
 A plain join drops a request that has no match and multiplies one that has several. These lookups return each
-request once, with a struct that holds the number of `matches` and, if that is one, the values of the match.
+request once, with a struct that holds the number of `matches` and, if that is one, the values of the match. The struct
+may be null where nothing matches, so read the number with `matches`.
 """
 
 from collections.abc import Sequence

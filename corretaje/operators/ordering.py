@@ -37,6 +37,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     for index, size, first_place in slices:
         shifts[index] = next_number - first_place
         next_number += size
+    # Spark folds this text to an array constant, which is much quicker to build than one literal per slice.
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col(_SLICE)]
     return placed.withColumn(name, F.col(_PLACE) + shift).drop(_SLICE, _PLACE)
 

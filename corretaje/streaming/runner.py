@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
+from posixpath import basename, dirname
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,18 +54,23 @@ def keep_current(
     return writer.foreachBatch(publish).trigger(**trigger).start()
 
 
+def _flat_folder(files: Sequence[str]) -> str | None:
+    """The folder that holds all the files, unless there are several or it is a partition of a table."""
+    folder, *others = {unquote(dirname(file)) for file in files}
+    return None if others or "=" in basename(folder) else folder
+
+
 def backfill(rows: DataFrame, warehouse: Warehouse, name: str, batches: int) -> DataFrame:
     """Stored rows as a stream of about `batches` batches, to build a streamed table up from history.
 
-    `rows` are some columns of a stored table. A folder of enough files is streamed where it lies. Any other table is
-    first cut into files, without a shuffle, as the table `name`; a restart finds the same files there.
+    `rows` are some columns of a stored table. A flat folder of enough files is streamed where it lies. Any other table
+    is first cut into files, without a shuffle, as the table `name`; a restart finds the same files there.
     """
     files = rows.inputFiles()
-    folders = {unquote(file.rpartition("/")[0]) for file in files}
-    if len(files) < max(batches, 2) or len(folders) > 1:
+    folder = _flat_folder(files) if len(files) >= max(batches, 2) else None
+    if folder is None:
         if name not in warehouse:
-            file_size = str(ceil(rows.count() / batches))
-            warehouse.publish(replace(name, rows, maxRecordsPerFile=file_size))
-        files, folders = warehouse.read(name).inputFiles(), warehouse.folders(name).values()
-    [folder] = folders
+            warehouse.publish(replace(name, rows, maxRecordsPerFile=str(ceil(rows.count() / batches))))
+        files = warehouse.read(name).inputFiles()
+        [folder] = warehouse.folders(name).values()
     return arriving_files(warehouse.spark, folder, rows.schema, ceil(len(files) / batches))
