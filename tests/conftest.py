@@ -32,7 +32,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as they would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -3,12 +3,14 @@
 import inspect
 
 import pytest
+from pyspark import TaskContext
 
+from corretaje.operators.ordering import number_rows
 from corretaje.registry import QUERIES
 from corretaje.sources.schemas import TABLES
-from corretaje.sources.warehouse import Warehouse
+from corretaje.sources.warehouse import Warehouse, append
 from corretaje.statements import statement_for
-from tests.building import bag
+from tests.building import bag, values
 from tests.comparing import assert_same_result
 
 
@@ -53,3 +55,19 @@ def stop_and_run_twice(job, spark, tiny: str, out: str) -> None:
 def test_a_stop_publishes_nothing_and_a_rerun_changes_nothing(spark, tiny, out, stop_once, for_each_name, name):
     stop_once(lambda manifest: not all(map(is_preparation, manifest["tables"])), published=False)
     for_each_name(lambda name: stop_and_run_twice(QUERIES[name], spark, tiny, f"{out}/{name}"))
+
+
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, out, settings):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("stopped on purpose")
+
+    def unreliable(rows):
+        return rows.mapInArrow(die_on_first_attempt, rows.schema)
+
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = number_rows(unreliable(spark.range(0, 3000, 3, numPartitions=4)), ["id"], "n")
+    stored = Warehouse(spark, out).publish(append("numbers", unreliable(numbered)))["numbers"]
+    assert values(stored) == [(3 * place, place + 1) for place in range(1000)]

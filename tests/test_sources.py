@@ -158,6 +158,18 @@ def test_intermediate_tables_go_to_the_shared_folder_and_never_to_a_local_one_on
         new_folder(SimpleNamespace(sparkContext=cluster, conf={}), "step")
 
 
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", applicationId="app", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    first, second = (Path(new_folder(SimpleNamespace(sparkContext=context, conf={}), "step")) for _ in range(2))
+    assert first != second
+    assert first.parent == second.parent
+    assert first.is_relative_to(tmp_path)
+
+
 def test_only_the_tables_made_in_a_short_lived_block_are_removed(spark):
     def exists(file: str) -> bool:
         return Path(urlparse(file).path).exists()
