@@ -1,4 +1,4 @@
-"""Folders and small text files on whatever file system Spark is set up to reach."""
+"""Folders and small files on whatever file system Spark is set up to reach."""
 
 from uuid import uuid4
 
@@ -21,10 +21,11 @@ class Folder:
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
     def remove(self) -> None:
-        self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)
 
-    def remove_at_exit(self) -> None:
+    def make_until_exit(self) -> None:
+        """Make the folder, to be removed with its content when the application ends."""
+        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
     def read(self, name: str) -> str:
@@ -34,12 +35,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Make the file appear whole or not at all. Raises FileExistsError if it is already there."""
         draft = self._new_path(self._path, f"draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._new_path(self._path, name)):

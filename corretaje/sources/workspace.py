@@ -1,6 +1,5 @@
 """Shared storage for intermediate tables, so that losing an executor never loses one."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -12,22 +11,24 @@ from corretaje.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RUN = uuid4().hex[:12]
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="corretaje-"))
-    return context.getCheckpointDir()
+    """The cluster's checkpoint folder. Where none is named, Spark's warehouse, which all executors reach as well."""
+    checkpoints = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return checkpoints or spark.conf.get(_WAREHOUSE_SETTING)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, in the cluster's checkpoint folder."""
-    return f"{_shared_root(spark).rstrip('/')}/corretaje/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+    """A path in shared storage that nothing uses yet. What is put there is removed when the application ends."""
+    own = Folder(spark, f"{_shared_root(spark).rstrip('/')}/corretaje-{spark.sparkContext.applicationId}-{_RUN}")
+    own.make_until_exit()
+    return f"{own.path}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -47,9 +48,21 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder, partitionBy=partition_by)
-    made = Folder(spark, folder)
-    made.remove_at_exit()
     if cleanup := _cleanup.get():
-        cleanup.callback(made.remove)
+        cleanup.callback(Folder(spark, folder).remove)
     stored = spark.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
+
+
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """`materialize` for a job of many large steps: Spark drops the step's shuffle files as soon as it is written.
+
+    Such a job then needs the local disk of its largest step, and not that of all its steps together.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -149,25 +149,16 @@ def test_records_split_at_every_separator(spark):
     assert values(records, "x", "y", "n") == [(None, None, None), ("", None, None), ('"b', 'c"', None), ("a", "", 7)]
 
 
-def test_intermediate_tables_go_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster():
-    # Stand-ins for a session on a cluster; the address is made up.
-    cluster = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
-    configured = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert new_folder(configured, "step").startswith("hdfs:///shared/corretaje/app/step-")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_folder(SimpleNamespace(sparkContext=cluster, conf={}), "step")
-
-
-def test_a_local_session_without_the_setting_gets_one_folder_of_its_own(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", applicationId="app", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
-    first, second = (Path(new_folder(SimpleNamespace(sparkContext=context, conf={}), "step")) for _ in range(2))
+@pytest.mark.parametrize("chosen", ["spark.checkpoint.dir", "spark.sql.warehouse.dir"])
+def test_intermediate_tables_go_to_the_checkpoint_folder_or_else_to_the_warehouse(spark, tmp_path, chosen):
+    # A stand-in for a session with other settings.
+    context = SimpleNamespace(applicationId="app", getCheckpointDir=lambda: None, _jsc=spark.sparkContext._jsc)
+    settings = {"spark.sql.warehouse.dir": str(tmp_path / "other"), chosen: f"{tmp_path}/shared/"}
+    session = SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm)
+    first, second = (Path(new_folder(session, "step")) for _ in range(2))
     assert first != second
     assert first.parent == second.parent
-    assert first.is_relative_to(tmp_path)
+    assert first.is_relative_to(tmp_path / "shared")
 
 
 def test_only_the_tables_made_in_a_short_lived_block_are_removed(spark):
