@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from corretaje.llm.arrays import fields, sums
 from corretaje.llm.kneser_ney import Model, estimate_level, ngrams, surprisals, symbol_bits
-from corretaje.llm.tasks import Columns, boxed, from_text, map_batches, unboxed
+from corretaje.llm.tasks import Columns, boxed, from_text, map_batches, one_per, unboxed
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -160,7 +160,7 @@ def fit_languages(
 
     A language with more than `documents_per_language` distinct texts is learnt from about that many, picked by a hash.
     Of more than `max_ngrams` n-grams, the rarest long ones are left out, which bounds the models' size. Rows with a
-    null text or language are skipped, as is a language without any letter; repeated rows count each time.
+    null text or language are skipped, as is a language without any letter; repeated rows count once.
     """
     if not 2 <= order <= 7:
         raise ValueError("The order must be from 2 to 7")
@@ -174,10 +174,10 @@ def fit_languages(
     language = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     share = F.lit([documents_per_language / size for _, size in sizes])[language]
     held_out = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0
-    chosen = known.where(F.xxhash64("text") / 2.0**64 + 0.5 <= share)
-    sample = chosen.select("text", "lang", language.alias("language"), held_out.alias("held_out"))
+    chosen = known.where(F.xxhash64("text") / 2.0**64 + 0.5 <= share).withColumn("key", F.xxhash64("text", "lang"))
+    sample = chosen.select("key", "text", "lang", language.alias("language"), held_out.alias("held_out"))
 
-    counts = _kneser_ney_counts(sample, order, max_ngrams)
+    counts = _kneser_ney_counts(one_per(sample, "key"), order, max_ngrams)
     unseeing = _estimate(counts, "rest", languages, order)
     trials = identify_language(sample.where(F.col("held_out") & F.col("lang").isin(unseeing.languages)), unseeing)
     trials = trials.where(~F.col("rejected")).select("lang_pred", "entropy", "characters").distinct()

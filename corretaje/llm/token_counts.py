@@ -94,7 +94,7 @@ def _transducer(content: bytes) -> Transducer:
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
-    """Add or replace `n_tokens`: how many tokens a SentencePiece BPE model with byte fallback makes of the whole `text`.
+    """Add or replace `n_tokens`: the tokens that a SentencePiece BPE model with byte fallback makes of all of `text`.
 
     No begin or end token is counted, and the name of a special token is ordinary text. A null or empty text has 0.
     Each row is counted by itself and keeps its other columns, so repeated rows and empty tables need no care.

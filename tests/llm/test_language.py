@@ -44,7 +44,7 @@ def test_entropies_equal_the_textbook_formula_and_ties_go_by_name(spark):
     fitted = fit_languages(spark.createDataFrame(rows, "text string, lang string"), order=3)
     assert fitted.languages == ["a", "b"]
 
-    counts = Counter(ngram for text in lessons for ngram in trigrams(text))
+    counts = Counter(ngram for text in set(lessons) for ngram in trigrams(text))
     (row,) = identify_language(documents(spark, [(1, "The THIN cats, 42 zoo!")]), fitted).collect()
     expected = np.mean([-log2(kneser_ney(counts, ngram)) for ngram in trigrams("the thin cats zoo")])
     assert (row.lang_pred, row.entropy) == ("a", pytest.approx(expected, abs=1e-3))
