@@ -29,6 +29,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages from all but the first document that has them, and drop the documents that this empties."""
     texts = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    # The box keeps the other columns safe from the operator's own. It need not carry a second copy of the text.
     cut = remove_repeated_passages(texts.withColumn("row", F.col("row").withField("text", F.lit(""))))
     is_emptied = (F.col("removed_words") > 0) & ~F.col("text").rlike(r"\S")
     return unboxed(cut.where(~is_emptied), text=F.col("text"), n_chars=F.length("text").cast("long"))
