@@ -1,24 +1,15 @@
-"""Operations on published tables: upserts, compaction, dated backups and schema changes."""
+"""Operations on published tables: deletes that spare untouched parts, dated backups and schema changes."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corretaje.operators.edits import delete_where
 from corretaje.operators.joins import matching, measured_keys, not_matching, within_range_of
 from corretaje.sources.schemas import SchemaError, Table, require_values
-from corretaje.sources.warehouse import (
-    PART,
-    UNNAMED,
-    Change,
-    Warehouse,
-    append,
-    replace,
-    replace_parts,
-    stored_part,
-    unique_name,
-)
+from corretaje.sources.warehouse import PART, Change, Warehouse, append, replace, replace_parts, stored_part
 
 
 def create_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -58,26 +49,11 @@ def delete_keys(warehouse: Warehouse, tables: Iterable[str], keys: DataFrame, ke
     return [take_out(warehouse, table, keys, key)[0] for table in stored]
 
 
-def upsert(
-    warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
-) -> list[Change]:
-    """The changes that replace the stored rows with the keys of `rows` by what `merge` makes of old and new."""
-    if table not in warehouse:
-        return [append(table, merge(rows))]
-    removal, old = take_out(warehouse, table, rows, key)
-    return [removal, append(table, merge(rows.union(old.select(rows.columns))))]
-
-
-def even_out_parts(warehouse: Warehouse, table: str, tasks_per_part: int = 64) -> None:
-    """Rewrite a table's unnamed parts to the size that `tasks_per_part` scan tasks read, without a shuffle.
-
-    This merges the many small parts that a stream leaves, and cuts up a huge first load, all of which an upsert
-    would otherwise rewrite. Parts named after a month or a run stay as they are.
-    """
-    unnamed = [name for name in warehouse.folders(table) if name.startswith(UNNAMED)]
-    part = F.concat(F.lit(f"{UNNAMED}{unique_name()}-"), F.floor(F.spark_partition_id() / tasks_per_part))
-    if unnamed:
-        warehouse.publish(replace_parts(table, warehouse.read(table, unnamed), part, unnamed))
+def delete_rows(warehouse: Warehouse, table: str, condition: Column) -> tuple[Change, int]:
+    """The change that removes the rows meeting a condition, and their number. Other parts are not rewritten."""
+    hits = dict(warehouse.read(table).where(condition).groupBy(stored_part()).count().collect())
+    staying = delete_where(warehouse.read(table, hits).withColumn(PART, stored_part()), condition)
+    return replace_parts(table, staying, F.col(PART), list(hits)), sum(hits.values())
 
 
 def backup_name(table: str, day: date) -> str:

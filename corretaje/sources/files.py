@@ -2,12 +2,19 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def file_stamp() -> Column:
+    """For rows straight from a scan, a number for their file that changes when the file is written anew."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,6 +35,15 @@ class Folder:
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def put_in_place(self, draft: str, name: str) -> None:
+        """Make a finished file on the same file system the content of `name`, in one step."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        self._system.mkdirs(self._path)
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._new_path(draft), self._new_path(self._path, name), options)
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))
         try:

@@ -61,9 +61,9 @@ def replace(table: str, rows: DataFrame, notes: Sequence[str] = (), **options: s
     return Change(table, rows, dropped_parts=None, part=UNNAMED + unique_name(), notes=notes, options=options)
 
 
-def append(table: str, rows: DataFrame, part: str | None = None, notes: Sequence[str] = ()) -> Change:
+def append(table: str, rows: DataFrame, part: str | None = None, notes: Sequence[str] = (), **options: str) -> Change:
     """More rows for the table, as a part of their own. An earlier part of the same name is replaced."""
-    return Change(table, rows, dropped_parts=(), part=part or UNNAMED + unique_name(), notes=notes)
+    return Change(table, rows, dropped_parts=(), part=part or UNNAMED + unique_name(), notes=notes, options=options)
 
 
 def replace_parts(table: str, rows: DataFrame, part: Column, names: Collection[str] | None, **options: str) -> Change:
@@ -125,9 +125,6 @@ class _Manifest:
             bound *= 2
         return cls.read(folder, bisect_left(range(1, bound), True, key=is_free))
 
-    def folders(self) -> set[str]:
-        return {folder for table in self.tables.values() for folder in table.parts.values()}
-
 
 class Warehouse:
     """The tables published under one folder, as they were when it was opened, plus what was published through it."""
@@ -157,11 +154,6 @@ class Warehouse:
         """The current folder of each part of the table."""
         return {name: f"{self.root}/{folder}" for name, folder in self._current.tables[table].parts.items()}
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that only earlier versions use. The owner may expire them once no reader needs those."""
-        earlier = [_Manifest.read(self._manifests, version).folders() for version in range(self._current.version)]
-        return [f"{self.root}/{folder}" for folder in sorted(set().union(*earlier) - self._current.folders())]
-
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """The table's current rows, or those of some of its parts."""
         stored = self._current.tables[table]

@@ -1,4 +1,10 @@
-"""The streaming jobs. Each takes streams in the columns of the back office's tables and returns its running query."""
+"""The streaming jobs. Each takes streams in the columns of the back office's tables and returns its running query.
+
+Running aggregates live in Spark's state store. A table that grows with the business gets only the rows that a batch
+changed, and is read with `current`.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +15,7 @@ from corretaje.codes import RECEIPT_KEY
 from corretaje.functions import any_of
 from corretaje.functions.amounts import total
 from corretaje.operators.joins import matching, within_range_of
-from corretaje.operators.maintenance import delete_keys, upsert
+from corretaje.operators.ordering import greatest_per
 from corretaje.plans.operations import chains
 from corretaje.sources.slots import named_credits
 from corretaje.sources.warehouse import Change, Warehouse, append, replace
@@ -25,6 +31,11 @@ CHAIN_CONTROL = "streamed_chain_control"
 # A receipt is late if it is loaded more than this many days after its data day.
 LATE_AFTER_DAYS = 2
 
+BATCH = "batch_number"
+
+_LONE_ID = "lone_id"
+_KEYS = {CURRENT_RECEIPTS: [*RECEIPT_KEY, _LONE_ID], CREDIT_MATCHES: ["salestransactionseq"], CHAIN_CONTROL: ["cadena"]}
+
 
 def watch_daily_loads(receipts: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep `daily_loads` current. Its state is one row per calendar day, which Spark's state store holds."""
@@ -48,28 +59,36 @@ def watch_daily_loads(receipts: DataFrame, out_dir: str, every: str | None = Non
         return keep_current(totals, out_dir, DAILY_LOADS, store, every=every, output_mode="complete")
 
 
-def _latest_copies(receipts: DataFrame) -> DataFrame:
-    """The last loaded row of each receipt key, with the sum of `n_copies`. A row with a null in its key stays alone."""
-    alone = F.when(any_of(F.col(name).isNull() for name in RECEIPT_KEY), F.col("id"))
-    ranked = ["createdate", "id"]
-    others = [name for name in receipts.columns if name not in {*RECEIPT_KEY, *ranked, "n_copies"}]
-    merged = receipts.groupBy(*RECEIPT_KEY, alone).agg(
-        F.max(F.struct(*ranked, *others)).alias("latest"), F.sum("n_copies").alias("n_copies")
-    )
-    return merged.select(*RECEIPT_KEY, "latest.*", "n_copies").select(receipts.columns)
+def _changed_rows(table: str, rows: DataFrame, warehouse: Warehouse) -> list[Change]:
+    """Append a batch's changed rows under its number. Nothing stored is rewritten, however long the history."""
+    return [append(table, rows.withColumn(BATCH, F.lit(warehouse.marks.get(table, -1) + 1).cast("bigint")))]
 
 
-def upsert_receipts(receipts: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep `current_receipts` current: the latest copy of each movement, in whatever order the copies arrive."""
+def current(warehouse: Warehouse, table: str) -> DataFrame:
+    """The present state of `current_receipts`, `credit_matches` or `streamed_chain_control`: each key's last row."""
+    return greatest_per(warehouse.read(table), _KEYS[table], [BATCH]).drop(BATCH, _LONE_ID)
 
-    def merge(batch: DataFrame, warehouse: Warehouse) -> list[Change]:
-        return upsert(warehouse, CURRENT_RECEIPTS, batch, RECEIPT_KEY, _latest_copies)
 
-    return keep_current(receipts.withColumn("n_copies", F.lit(1)), out_dir, CURRENT_RECEIPTS, merge, every=every)
+def upsert_receipts(receipts: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+    """Keep `current_receipts` current: the latest copy of each movement, in whatever order the copies arrive.
+
+    A row with a null in its key stays alone.
+    """
+    alone = F.when(any_of(F.col(name).isNull() for name in RECEIPT_KEY), F.col("id")).alias(_LONE_ID)
+    ranked = ["createdate", "id"]
+    others = receipts.drop(*RECEIPT_KEY, *ranked).columns
+    latest = (
+        receipts.groupBy(*RECEIPT_KEY, alone)
+        .agg(F.max(F.struct(*ranked, *others)).alias("latest"), F.count("*").alias("n_copies"))
+        .select("*", "latest.*")
+        .select(*receipts.columns, "n_copies", _LONE_ID)
+    )
+    job = partial(_changed_rows, CURRENT_RECEIPTS)
+    return keep_current(latest, out_dir, CURRENT_RECEIPTS, job, every=every, output_mode="update")
 
 
 def _match_states(evidence: DataFrame) -> DataFrame:
-    """One row per transaction key, from any mix of earlier such rows, transactions and credits."""
+    """One row per transaction key, from any mix of transactions and credits."""
     merged = evidence.groupBy("salestransactionseq").agg(
         F.bool_or("is_stored").alias("is_stored"),
         F.bool_or("is_sent").alias("is_sent"),
@@ -101,11 +120,9 @@ def match_credits(
     )
     both = from_transactions.unionByName(from_credits, allowMissingColumns=True)
     evidence = both.fillna({"is_stored": False, "is_sent": False, "n_credits": 0})
-
-    def merge(batch: DataFrame, warehouse: Warehouse) -> list[Change]:
-        return upsert(warehouse, CREDIT_MATCHES, batch, ["salestransactionseq"], _match_states)
-
-    return keep_current(evidence.dropna(subset="salestransactionseq"), out_dir, CREDIT_MATCHES, merge, every=every)
+    states = _match_states(evidence.dropna(subset="salestransactionseq"))
+    job = partial(_changed_rows, CREDIT_MATCHES)
+    return keep_current(states, out_dir, CREDIT_MATCHES, job, every=every, output_mode="update")
 
 
 def track_load_chains(records: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -120,11 +137,7 @@ def track_load_chains(records: DataFrame, out_dir: str, every: str | None = None
         if CHAIN_EVENTS in warehouse:
             earlier = within_range_of(warehouse.read(CHAIN_EVENTS), batch, "cadena")
             events = materialize(batch.unionByName(matching(earlier, batch, ["cadena"])))
-        touched = batch.select(chains.chain_name().alias("cadena"))
-        return [
-            append(CHAIN_EVENTS, batch),
-            *delete_keys(warehouse, [CHAIN_CONTROL], touched, ["cadena"]),
-            append(CHAIN_CONTROL, chains.control_rows(chains.replay(events))),
-        ]
+        control = chains.control_rows(chains.replay(events))
+        return [append(CHAIN_EVENTS, batch), *_changed_rows(CHAIN_CONTROL, control, warehouse)]
 
     return keep_current(chains.chain_events(records), out_dir, CHAIN_CONTROL, replay_touched, every=every)

@@ -1,6 +1,6 @@
 """Entry points that stream the stored tables through the streaming jobs, in `batches`, and return the final tables.
 
-Run again with the same `out_dir`, they go on after the last published batch.
+Run again with the same `out_dir`, they go on after the last published batch and take in the rows added since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +15,18 @@ from corretaje.streaming import jobs
 from corretaje.streaming.runner import backfill
 
 
-def _when_done(query: StreamingQuery, spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+def _when_done(query: StreamingQuery, spark: SparkSession, out_dir: str) -> Warehouse:
     query.awaitTermination()
-    return Warehouse(spark, out_dir).read(table)
+    return Warehouse(spark, out_dir)
 
 
 def daily_load_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3) -> DataFrame:
     """Per data day, the receipts loaded so far: how many, how many unmatched or late, and their amount."""
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
-    loaded = office.receipts.select("fecha_datos", "estadoreg", "createdate", "importe_mvto_riesgo")
-    query = jobs.watch_daily_loads(backfill(loaded, warehouse, "daily_load_backfill", batches), warehouse.root)
-    return _when_done(query, spark, warehouse.root, jobs.DAILY_LOADS)
+    columns = ["fecha_datos", "estadoreg", "createdate", "importe_mvto_riesgo"]
+    receipts = backfill(office.receipts, columns, warehouse, "daily_load_backfill", batches)
+    return _when_done(jobs.watch_daily_loads(receipts, warehouse.root), spark, warehouse.root).read(jobs.DAILY_LOADS)
 
 
 def receipt_upsert_stream(
@@ -35,8 +35,9 @@ def receipt_upsert_stream(
     """The latest copy of each receipt movement, and how many copies of it have come."""
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
-    query = jobs.upsert_receipts(backfill(office.receipts, warehouse, "receipt_backfill", batches), warehouse.root)
-    history = _when_done(query, spark, warehouse.root, jobs.CURRENT_RECEIPTS)
+    receipts = backfill(office.receipts, office.receipts.columns, warehouse, "receipt_backfill", batches)
+    query = jobs.upsert_receipts(receipts, warehouse.root)
+    history = jobs.current(_when_done(query, spark, warehouse.root), jobs.CURRENT_RECEIPTS)
     return history.select("id", *RECEIPT_KEY, "importe_mvto_riesgo", "estadoreg", "batchname", "n_copies")
 
 
@@ -46,10 +47,10 @@ def credit_match_stream(
     """Which transactions have been credited, which were sent and are still waiting, and which credits lack one."""
     office = BackOffice(spark, data_dir, out_dir)
     warehouse, key = office.warehouse, "salestransactionseq"
-    transactions = backfill(office.transactions.select(key, "estado"), warehouse, "transaction_backfill", batches)
-    credits = backfill(office.credits.select(key, CREDIT_SLOTS["imp_comision"]), warehouse, "credit_backfill", batches)
+    transactions = backfill(office.transactions, [key, "estado"], warehouse, "transaction_backfill", batches)
+    credits = backfill(office.credits, [key, CREDIT_SLOTS["imp_comision"]], warehouse, "credit_backfill", batches)
     query = jobs.match_credits(transactions, credits, warehouse.root)
-    matches = _when_done(query, spark, warehouse.root, jobs.CREDIT_MATCHES)
+    matches = jobs.current(_when_done(query, spark, warehouse.root), jobs.CREDIT_MATCHES)
     return matches.select(key, "status", "n_credits", "commission")
 
 
@@ -57,5 +58,6 @@ def load_chain_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     """How far each load chain has got, with late events put in their place."""
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
-    records = backfill(office.records.select("tipo", *EVENT_COLUMNS), warehouse, "chain_event_backfill", batches)
-    return _when_done(jobs.track_load_chains(records, warehouse.root), spark, warehouse.root, jobs.CHAIN_CONTROL)
+    records = backfill(office.records, ["tipo", *EVENT_COLUMNS], warehouse, "chain_event_backfill", batches)
+    query = jobs.track_load_chains(records, warehouse.root)
+    return jobs.current(_when_done(query, spark, warehouse.root), jobs.CHAIN_CONTROL)

@@ -3,23 +3,27 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
-from posixpath import basename, dirname
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from corretaje.sources.warehouse import Change, Warehouse, replace
+from corretaje.operators.joins import not_matching
+from corretaje.sources.files import file_stamp
+from corretaje.sources.warehouse import Change, Warehouse, append, stored_part
 from corretaje.sources.workspace import short_lived_tables
 
 # Turns one micro-batch into the changes to publish for it.
 BatchJob = Callable[[DataFrame, Warehouse], Sequence[Change]]
 
+_SOURCE = "source_file"
+
 
 def arriving_files(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that land in a folder or below it, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 @contextmanager
@@ -40,37 +44,47 @@ def keep_current(
     """Start publishing the job's changes for each batch: at an interval, or until the files now there are used up.
 
     A batch's number is published together with its changes. When Spark repeats a batch after a stop, that number
-    tells whether it has taken effect already. A complete-mode batch replaces its table, so it is simply done again.
+    tells whether it has taken effect already. It is then only computed, so that Spark can save its own state.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         warehouse = Warehouse(batch.sparkSession, out_dir)
-        if output_mode == "complete" or batch_id > warehouse.marks.get(name, -1):
+        if batch_id > warehouse.marks.get(name, -1):
             with short_lived_tables(), warehouse.publication(marks={name: batch_id}) as publication:
                 publication.write(*job(batch, warehouse))
+        else:
+            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{out_dir}/_streams/{name}")
     return writer.foreachBatch(publish).trigger(**trigger).start()
 
 
-def _flat_folder(files: Sequence[str]) -> str | None:
-    """The folder that holds all the files, unless there are several or it is a partition of a table."""
-    folder, *others = {unquote(dirname(file)) for file in files}
-    return None if others or "=" in basename(folder) else folder
+def _not_streamed(rows: DataFrame, streamed: DataFrame, key: str) -> DataFrame:
+    """The rows of new files, less those that were streamed from a file which has since been rewritten.
+
+    The lists have an entry per file, like Spark's own listing, and let the scan skip the files that are known.
+    """
+    present, seen = ({row[_SOURCE] for row in some.select(_SOURCE).distinct().collect()} for some in (rows, streamed))
+    rewritten = streamed.where(F.col(_SOURCE).isin(seen - present))
+    return not_matching(rows.where(F.col(_SOURCE).isin(present - seen)), rewritten, [key])
 
 
-def backfill(rows: DataFrame, warehouse: Warehouse, name: str, batches: int) -> DataFrame:
-    """Stored rows as a stream of about `batches` batches, to build a streamed table up from history.
+def backfill(table: DataFrame, columns: Sequence[str], warehouse: Warehouse, name: str, batches: int) -> DataFrame:
+    """Some columns of a stored table as a stream. The rows that are new since the last call come in about `batches`.
 
-    `rows` are some columns of a stored table. A flat folder of enough files is streamed where it lies. Any other table
-    is first cut into files, without a shuffle, as the table `name`; a restart finds the same files there.
+    They are first cut into files and added to the table `name`, whose folder is always the stream's source. So it does
+    not matter how many files the table has, or whether it grows or is rewritten. Its first column must be its key.
     """
-    files = rows.inputFiles()
-    folder = _flat_folder(files) if len(files) >= max(batches, 2) else None
-    if folder is None:
-        if name not in warehouse:
-            warehouse.publish(replace(name, rows, maxRecordsPerFile=str(ceil(rows.count() / batches))))
-        files = warehouse.read(name).inputFiles()
-        [folder] = warehouse.folders(name).values()
-    return arriving_files(warehouse.spark, folder, rows.schema, ceil(len(files) / batches))
+    key = table.columns[0]
+    rows = table.select(*dict.fromkeys([key, *columns]), file_stamp().alias(_SOURCE))
+    if name in warehouse:
+        rows = _not_streamed(rows, warehouse.read(name), key)
+    count = rows.count()
+    if count or name not in warehouse:
+        warehouse.publish(append(name, rows, maxRecordsPerFile=str(ceil(count / batches))))
+    parts = list(warehouse.folders(name))
+    files_per_batch = ceil(len(warehouse.read(name, parts[-1:]).inputFiles()) / batches)
+    stream = arriving_files(warehouse.spark, f"{warehouse.root}/{name}", rows.schema, files_per_batch)
+    # A run that was stopped may have left files that it never published.
+    return stream.where(stored_part().isin(parts)).select(*columns)

@@ -73,3 +73,8 @@ def values(rows: DataFrame, *columns: str) -> list:
 def bag(rows: DataFrame) -> Counter:
     """The rows with how often each occurs, for comparing tables whatever their order."""
     return Counter(repr(row) for row in rows.toArrow().to_pylist())
+
+
+def rows_written(out: str, *tables: str) -> int:
+    """All rows that were ever written for some tables of an output folder, replaced ones included."""
+    return sum(pq.read_metadata(file).num_rows for table in tables for file in Path(out, table).rglob("*.parquet"))

@@ -70,32 +70,19 @@ def test_rows_with_other_columns_are_not_appended(spark, warehouse):
         warehouse.publish(append("a", spark.range(1).toDF("other")))
 
 
-def test_an_upsert_rewrites_only_the_parts_that_hold_its_keys(spark, warehouse):
-    def counted(start, end):
-        return spark.range(start, end).withColumn("n", F.lit(1).cast("bigint"))
-
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-    warehouse.publish(append("a", counted(0, 2), part="old"), append("a", counted(2, 4), part="recent"))
+@pytest.mark.parametrize("by_key", [True, False])
+def test_a_delete_rewrites_only_the_parts_that_hold_its_rows(spark, warehouse, by_key):
+    warehouse.publish(append("a", spark.range(0, 2), part="old"), append("a", spark.range(2, 4), part="recent"))
     before = warehouse.folders("a")
-    warehouse.publish(*maintenance.upsert(warehouse, "a", counted(3, 5), ["id"], add_up))
-    assert values(warehouse.read("a")) == [(0, 1), (1, 1), (2, 1), (3, 2), (4, 1)]
+    if by_key:
+        warehouse.publish(*maintenance.delete_keys(warehouse, ["a"], spark.range(3, 5), ["id"]))
+    else:
+        warehouse.publish(maintenance.delete_rows(warehouse, "a", F.col("id") > 2)[0])
+    assert values(warehouse.read("a"), "id") == [0, 1, 2]
     assert warehouse.folders("a")["old"] == before["old"]
     assert warehouse.folders("a")["recent"] != before["recent"]
 
 
-def test_unnamed_parts_are_merged_or_cut_up_and_named_ones_stay(spark, warehouse, settings):
-    loads = [append("a", spark.range(start, start + 2, numPartitions=1)) for start in (0, 2, 4)]
-    warehouse.publish(*loads, append("a", spark.range(6, 7), part="2024-09"))
-    settings({"spark.sql.files.maxPartitionBytes": "1m"})
-    for tasks_per_part, n_unnamed in [(64, 1), (1, 3)]:
-        maintenance.even_out_parts(warehouse, "a", tasks_per_part)
-        assert len(warehouse.folders("a")) == n_unnamed + 1
-        assert values(warehouse.read("a"), "id") == list(range(7))
-        assert values(warehouse.read("a", ["2024-09"]), "id") == [6]
-
-
 def test_one_backup_per_day_and_a_stopped_one_does_not_count(spark, warehouse):
     with pytest.raises(Exception, match="failed on purpose"):
         maintenance.back_up(warehouse, {"a": failing(spark.range(5))}, DAY)
@@ -173,11 +160,8 @@ def test_only_the_tables_made_in_a_short_lived_block_are_removed(spark):
     assert materialize(lasting).count() == 3
 
 
-def test_the_latest_version_is_found_and_earlier_folders_are_listed(spark, out, warehouse):
-    folders = []
+def test_the_latest_version_is_found(spark, out, warehouse):
     for size in range(1, 7):
         warehouse.publish(replace("a", spark.range(size).coalesce(1)))
         reopened = Warehouse(spark, out)
         assert reopened.read("a").count() == size
-        assert reopened.superseded_folders() == folders
-        folders += reopened.folders("a").values()

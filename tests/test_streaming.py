@@ -1,21 +1,27 @@
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from corretaje.registry import entry_points
-from corretaje.sources.schemas import CREDITS, RECEIPTS, RECORDS, TRANSACTIONS, Table
+from corretaje.sources.schemas import CREDITS, RECEIPTS, RECORDS, TABLES, TRANSACTIONS, Table
 from corretaje.sources.warehouse import Warehouse
 from corretaje.statements import statement_for
 from corretaje.streaming import jobs, queries
 from corretaje.streaming.runner import arriving_files
-from tests.building import arrow_table, receipt, values
+from tests.building import arrow_table, receipt, rows_written, values
 from tests.comparing import assert_same_result
 from tests.load_chains import random_chain_events, replay_one_by_one
 
 
+@pytest.fixture
+def current(spark, out):
+    return lambda table: jobs.current(Warehouse(spark, out), table)
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     """For a table: its stream, and a function that delivers one more file to it."""
@@ -45,23 +51,48 @@ def test_a_batch_that_was_published_just_before_a_stop_counts_once(spark, tiny,
     for_each_name(check)
 
 
-def test_a_table_of_several_files_is_streamed_without_a_copy(spark, tmp_path, out):
-    folder = tmp_path / "data folder" / f"{RECEIPTS.name}.parquet"
-    folder.mkdir(parents=True)
-    for number in range(3):
-        pq.write_table(arrow_table(RECEIPTS.name, [receipt(number)]), folder / f"{number}.parquet")
-    assert values(queries.daily_load_stream(spark, str(folder.parent), out), "n_rows") == [3]
-    warehouse = Warehouse(spark, out)
-    assert (list(warehouse), warehouse.marks) == ([jobs.DAILY_LOADS], {jobs.DAILY_LOADS: 2})
+@pytest.mark.parametrize("name", entry_points(queries))
+def test_each_run_takes_in_the_files_that_have_come_since(spark, out, for_each_name, name):
+    file_event = {"tipo": "CONTROL", "cadena": "A", "estado": 1}
+
+    def check(name):
+        query, data = entry_points(queries)[name], Path(out, name, "data folder")
+        data.mkdir(parents=True)
+        for table in TABLES.keys() - {RECEIPTS.name, TRANSACTIONS.name, CREDITS.name, RECORDS.name}:
+            pq.write_table(arrow_table(table, []), data / f"{table}.parquet")
+        for start in (0, 3, 6):
+            numbers = range(start, start + 3)
+            arrivals = {
+                RECEIPTS.name: [receipt(number % 4, id=number) for number in numbers],
+                TRANSACTIONS.name: [{"salestransactionseq": number} for number in numbers],
+                CREDITS.name: [{"creditseq": number, "salestransactionseq": 9 - number} for number in numbers],
+                RECORDS.name: [{**file_event, "id": number, "raiz": f"R{number}"} for number in numbers],
+            }
+            for table, rows in arrivals.items():
+                (data / f"{table}.parquet").mkdir(exist_ok=True)
+                pq.write_table(arrow_table(table, rows), data / f"{table}.parquet" / f"{start}.parquet")
+            result = query(spark, str(data), f"{out}/{name}/out", batches=2)
+            assert assert_same_result(result, statement_for(query), str(data)) > 0
+
+    for_each_name(check)
+
+
+def test_a_rewritten_table_brings_only_its_new_rows_and_history_is_not_rewritten(spark, tables, out):
+    data = tables(movimiento_recibos=[receipt(number) for number in range(40)])
+    queries.receipt_upsert_stream(spark, data, out, batches=2)
+    longer = arrow_table(RECEIPTS.name, [receipt(number % 40) for number in range(42)])
+    pq.write_table(longer, Path(data, f"{RECEIPTS.name}.parquet"))
+    assert values(queries.receipt_upsert_stream(spark, data, out, batches=2), "n_copies") == [1] * 38 + [2] * 2
+    assert rows_written(out, jobs.CURRENT_RECEIPTS) == 42
 
 
-def test_an_older_copy_that_arrives_later_replaces_nothing(landing, out, published):
+def test_an_older_copy_that_arrives_later_replaces_nothing(landing, out, current):
     stream, deliver = landing(RECEIPTS)
 
     def after_delivering(*rows):
         deliver(*rows)
         jobs.upsert_receipts(stream, out).awaitTermination()
-        return values(published(jobs.CURRENT_RECEIPTS), "id", "n_copies")
+        return values(current(jobs.CURRENT_RECEIPTS), "id", "n_copies")
 
     assert after_delivering(receipt(1, id=1), receipt(1, id=2, cod_aval=None)) == [(1, 1), (2, 1)]
     older = receipt(1, id=3, createdate=datetime(2023, 1, 1))
@@ -69,14 +100,14 @@ def test_an_older_copy_that_arrives_later_replaces_nothing(landing, out, publish
     assert after_delivering(receipt(1, id=5)) == [(2, 1), (4, 1), (5, 3)]
 
 
-def test_a_credit_may_come_before_or_after_its_transaction(landing, out, published):
+def test_a_credit_may_come_before_or_after_its_transaction(landing, out, current):
     (transactions, deliver_transactions), (credits, deliver_credits) = landing(TRANSACTIONS), landing(CREDITS)
 
     def after_delivering(transaction: int, credited: int):
         deliver_transactions({"salestransactionseq": transaction, "estado": "ENVIADA"})
         deliver_credits({"salestransactionseq": credited, "genericnumber3": Decimal("0.005")})
         jobs.match_credits(transactions, credits, out).awaitTermination()
-        return values(published(jobs.CREDIT_MATCHES), "salestransactionseq", "status", "commission")
+        return values(current(jobs.CREDIT_MATCHES), "salestransactionseq", "status", "commission")
 
     cent = Decimal("0.01")
     assert after_delivering(transaction=1, credited=2) == [(1, "UNCREDITED", 0), (2, "ORPHAN", cent)]
@@ -97,10 +128,10 @@ def test_a_running_monitor_adds_very_late_rows_to_their_own_day(spark, landing,
         monitor.stop()
 
 
-def test_chains_are_right_after_each_batch_of_events_in_any_order(landing, out, published):
+def test_chains_are_right_after_each_batch_of_events_in_any_order(landing, out, current):
     stream, deliver = landing(RECORDS)
     events = random_chain_events(330)
     for start, end in [(0, 200), (200, 325), (325, 330)]:
         deliver(*events[start:end])
         jobs.track_load_chains(stream, out).awaitTermination()
-        assert values(published(jobs.CHAIN_CONTROL)) == replay_one_by_one(events[:end])[0]
+        assert values(current(jobs.CHAIN_CONTROL)) == replay_one_by_one(events[:end])[0]
