@@ -20,11 +20,25 @@ PRINCIPAL_SUBKEY = "0000"
 
 # Users that changes are stamped with.
 MANUAL_USER = "MANUAL"
+RELOAD_USER = "CARGA"
+SHEET_USER = "INICIAL"
 ADMINISTRATOR = "ADMIN_PORTAL"
 
-# State of a receipt that found no portfolio row, and of a credit whose receipt was collected.
+# State of a receipt that found no portfolio row.
 UNMATCHED = "NO_CARTERA"
+
+# States of the receipt behind a credit or transaction.
+ISSUED = "PP"
 COLLECTED = "CB"
+ANNULLED = "AN"
+RETURNED = "DV"
+
+# For each type of receipt movement, the event of its transaction and the state that it leaves the receipt in.
+COLLECTION = "13"
+MOVEMENT_EVENTS = {"11": "EMISION", COLLECTION: "COBRO", "15": "ANULACION", "17": "DEVOLUCION"}
+MOVEMENT_STATES = {"11": ISSUED, COLLECTION: COLLECTED, "15": ANNULLED, "17": RETURNED}
+
+EXPORT_RISK = "RE"
 
 # Load states of a transaction.
 SENT = "ENVIADA"

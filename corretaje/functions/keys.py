@@ -24,6 +24,16 @@ def is_bond(operation: ColumnOrName) -> Column:
     return F.coalesce(modality(operation).isin(*codes.SURETY_MODALITIES), F.lit(True))
 
 
+def order_id() -> Column:
+    """The order of a receipt movement: its modality and policy, its bond and its receipt number."""
+    return F.concat(F.substring("cod_operacion", 1, 11), F.lit("-"), "cod_aval", F.lit("-"), "num_recibo")
+
+
+def order_line() -> Column:
+    """The line of a receipt movement in its order: 2 for the export risk, else 1."""
+    return F.when(F.col("cod_riesgo") == codes.EXPORT_RISK, 2).otherwise(1).cast("bigint")
+
+
 def country(country_or_province: ColumnOrName) -> Column:
     code = as_column(country_or_province)
     return F.when(code.between(*codes.HOME_PROVINCES), codes.HOME_COUNTRY).otherwise(code)

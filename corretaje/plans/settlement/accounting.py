@@ -1,29 +1,47 @@
 """Double-entry postings for the general ledger.
 
-What agents earn is an expense that accrues as a liability. Settling it moves that liability to the agents' accounts.
+A commission is an expense once, when its receipt is issued. It then moves from account to account:
+
+    receipt issued      expense -> accrued      an annulment reverses this
+    receipt collected   accrued -> due          a return reverses this
+    item settled        due     -> settled
+
+What depends on no receipt, or was collected without ever having been accrued, goes from expense straight to due.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corretaje import codes
+from corretaje.functions import mapped
 from corretaje.functions.amounts import total
-from corretaje.functions.dates import Months
+from corretaje.functions.dates import Months, is_live
 from corretaje.functions.keys import country
-from corretaje.operators.joins import attach, within_range_of
+from corretaje.operators.joins import attach, flag_matching, within_range_of
+from corretaje.operators.lookups import lookup_one
 from corretaje.plans.settlement.earnings import earnings
 from corretaje.sources.back_office import of_kind
 from corretaje.sources.catalog import companies, currency_names, of_months, periods
 from corretaje.sources.slots import named_transactions
 
-EXPENSE = "COMMISSION_EXPENSE"
-ACCRUED = "ACCRUED_COMMISSIONS"
-PAYABLE = "AGENTS_PAYABLE"
+# The uses of an account in the chart of accounts.
+EXPENSE = "GASTO"
+ACCRUED = "DEVENGADO"
+DUE = "EXIGIBLE"
+SETTLED = "LIQUIDADO"
 
-_ENTRY = ["periodseq", "fecha", "sociedad", "moneda", "concepto", "productid"]
+# For each origin of an entry, the use that it debits and the one that it credits.
+_USES = {
+    "ACCRUAL": (EXPENSE, ACCRUED),
+    "COLLECTION": (ACCRUED, DUE),
+    "DIRECT": (EXPENSE, DUE),
+    "SETTLEMENT": (DUE, SETTLED),
+}
+_ENTRY = ["periodseq", "fecha", "sociedad", "moneda", "concepto", "productid", "origen"]
+_RECEIPT_LINE = ["orderid", "linenumber", "concepto"]
 
 
-def _post(amounts: DataFrame, origin: str, debit: str, credit: str) -> DataFrame:
+def _postings(amounts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Two postings per entry. Reversals go to the opposite side and are not netted, so no amount is negative."""
     amount, zero = F.col("importe"), F.lit(0)
     sums = amounts.groupBy(*_ENTRY).agg(
@@ -31,34 +49,56 @@ def _post(amounts: DataFrame, origin: str, debit: str, credit: str) -> DataFrame
         total(F.greatest(amount, zero)).alias("booked"),
         total(F.greatest(-amount, zero)).alias("reversed"),
     )
-    postings = [
-        F.struct(F.lit(account).alias("cuenta"), F.col(debits).alias("debe"), F.col(credits).alias("haber"))
-        for account, debits, credits in [(debit, "booked", "reversed"), (credit, "reversed", "booked")]
-    ]
-    return sums.select(*_ENTRY, F.lit(origin).alias("origen"), F.inline(F.array(*postings)), "n_items")
-
+    debited, credited = (mapped("origen", dict(zip(_USES, side))) for side in zip(*_USES.values()))
+    sides = F.stack(F.lit(2), debited, "booked", "reversed", credited, "reversed", "booked")
+    postings = sums.select("*", sides.alias("uso", "debe", "haber"))
+    chart = accounts.where(is_live()).select("sociedad", "concepto", "uso", "cuenta").distinct()
+    numbered = lookup_one(postings, chart, ["sociedad", "concepto", "uso"], ["cuenta"], "account")
+    return numbered.select(*_ENTRY, "uso", "account.cuenta", "debe", "haber", "n_items")
 
-def ledger_entries(
-    credits: DataFrame, transactions: DataFrame, documents: DataFrame, catalog: DataFrame, months: Months = None
-) -> DataFrame:
-    """The postings of live periods, summed per day, company, currency, concept and product.
 
-    An accrual takes its day, product and company from its transaction, and has none without one. An item that is
-    stored twice is posted once.
-    """
-    live = periods(catalog)
+def _earned(credits: DataFrame, transactions: DataFrame, catalog: DataFrame, months: Months) -> DataFrame:
+    """The earnings of the months, with the `origen` of their entry. Only the search for an accrual spans all months."""
+    state = F.col("estado_recibo")
+    receipt_lines = transactions.select("salestransactionseq", "orderid", "linenumber")
+    accruals = earnings(credits).where(state == codes.ISSUED).join(receipt_lines, "salestransactionseq")
     if months is not None:
-        credits, documents = of_months(credits, catalog, months), of_months(documents, catalog, months)
+        credits = of_months(credits, catalog, months)
         transactions = within_range_of(transactions, credits, "salestransactionseq")
     sales = named_transactions(transactions).select(
-        "salestransactionseq",
+        *receipt_lines.columns,
         "productid",
         F.col("fechadatos").alias("fecha"),
         country(F.col("sucursal").try_cast("int")).alias("idpais"),
     )
-    accrued = earnings(credits).join(live, "periodseq", "left_semi").join(sales, "salestransactionseq", "left")
-    accrued = attach(attach(accrued, companies(catalog), ["idpais"]), currency_names(catalog), ["unittypeforvalue"])
+    rows = earnings(credits).join(sales, "salestransactionseq", "left")
+    rows = flag_matching(rows, accruals, _RECEIPT_LINE, "was_accrued")
+    never_accrued = F.isnotnull("orderid") & F.isnotnull("linenumber") & ~F.col("was_accrued")
+    origin = (
+        F.when(F.col("concepto") == codes.OTHER_CONCEPT, "DIRECT")
+        .when(state.isin(codes.COLLECTED, codes.RETURNED), F.when(never_accrued, "DIRECT").otherwise("COLLECTION"))
+        .otherwise("ACCRUAL")
+    )
+    rows = attach(rows.withColumn("origen", origin), companies(catalog), ["idpais"])
+    return attach(rows, currency_names(catalog), ["unittypeforvalue"]).select(*_ENTRY, "importe")
+
+
+def ledger_entries(
+    credits: DataFrame,
+    transactions: DataFrame,
+    documents: DataFrame,
+    catalog: DataFrame,
+    accounts: DataFrame,
+    months: Months = None,
+) -> DataFrame:
+    """The postings of live periods, summed per day, company, currency, concept, product and origin.
 
-    items = of_kind(documents, codes.ITEM).join(live, "periodseq", "left_semi").dropna(subset="importe")
-    settled = items.withColumn("fecha", F.to_date("createdate")).select("iddoc", *_ENTRY, "importe").distinct()
-    return _post(accrued, "ACCRUAL", EXPENSE, ACCRUED).union(_post(settled, "SETTLEMENT", ACCRUED, PAYABLE))
+    A credit takes its day, product and company from its transaction, and has none without one. Annulments and returns
+    are credited with a minus, which is what reverses them. An item that is stored twice is posted once. `cuenta` is
+    null unless the chart has exactly one live account for the company, concept and `uso`.
+    """
+    items = of_kind(of_months(documents, catalog, months), codes.ITEM).dropna(subset="importe")
+    items = items.withColumns({"fecha": F.to_date("createdate"), "origen": F.lit("SETTLEMENT")})
+    settled = items.select("iddoc", *_ENTRY, "importe").distinct().drop("iddoc")
+    amounts = _earned(credits, transactions, catalog, months).union(settled)
+    return _postings(amounts.join(periods(catalog), "periodseq", "left_semi"), accounts)

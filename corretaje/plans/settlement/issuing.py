@@ -8,7 +8,7 @@ An item names the pay run that it settles in its generic slot.
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corretaje import codes
@@ -16,7 +16,7 @@ from corretaje.functions.amounts import cents
 from corretaje.functions.dates import Month, instant
 from corretaje.functions.fields import read_integer
 from corretaje.functions.text import full_name
-from corretaje.operators.joins import attach, flag_matching, measured_keys, not_matching
+from corretaje.operators.joins import attach, flag_matching, matching, measured_keys, not_matching
 from corretaje.operators.ordering import allocate_keys, greatest_per, number_within
 from corretaje.plans.settlement.earnings import due, earnings
 from corretaje.plans.settlement.reports import LINE_DETAILS, NOT_PAID, backed_payments
@@ -33,16 +33,25 @@ OPERATION_PREFIX_LENGTH = 11
 OPERATION_LENGTH = 20
 
 _INVOICE = ["periodseq", "positionname", "moneda"]
-_EARNING = ["positionseq", "periodseq", "concepto"]
+_BILLED = [*_INVOICE, "concepto"]
+_EARNING = ["positionseq", "periodseq", "concepto", "moneda"]
+_PAYMENT = ["iddoc", "positionseq", "periodseq", "concepto", "unittypeforvalue"]
 _PAYEE = ["positionname", "nombre_mediador", "num_identificacion", "businessunitname", "sociedad"]
 
 
 def open_payments(
-    documents: DataFrame, agents: DataFrame, catalog: DataFrame, pay_runs: DataFrame, month: Month
+    documents: DataFrame,
+    agents: DataFrame,
+    catalog: DataFrame,
+    pay_runs: DataFrame,
+    settled: DataFrame | None,
+    month: Month,
 ) -> DataFrame:
     """The month's distinct payments that are not settled yet, with their agent and the `run_id` of the pay run.
 
-    `obstacle` tells why a payment cannot be settled, and is null if it can.
+    `settled` has the `payment_items` of earlier runs. An item that it does not list came from elsewhere, and is taken
+    to settle all payments of its agent, concept and currency. `obstacle` tells why a payment cannot be settled, and is
+    null if it can.
     """
     payees = greatest_per(agents, ["positionseq"], ["positionname"]).select(
         "positionseq",
@@ -63,8 +72,37 @@ def open_payments(
         .when(F.col("concepto").isNull() | F.col("importe").isNull() | F.col("moneda").isNull(), "INCOMPLETE")
         .when(F.col("positionname").isNull(), "UNKNOWN_AGENT")
     )
-    settled = of_months(of_kind(documents, codes.ITEM), catalog, [month])
-    return not_matching(rows, settled, ["positionname", "periodseq", "concepto"]).withColumn("obstacle", obstacle)
+    foreign = of_months(of_kind(documents, codes.ITEM), catalog, [month])
+    if settled is not None:
+        rows, foreign = not_matching(rows, settled, _PAYMENT), not_matching(foreign, settled, {"item": "iddoc"})
+    return not_matching(rows, foreign, _BILLED).withColumn("obstacle", obstacle)
+
+
+def against_earlier_documents(payments: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add what earlier runs left for each payment's agent, concept and currency, so that nothing is issued twice.
+
+    `has_item`: an item already lists the credits. `is_invoiced`: an invoice stands whose item was rolled back. It is
+    used again if the payments still add up to it; otherwise they get the obstacle INVOICE_DIFFERS.
+    """
+    invoices = matching(of_kind(documents, codes.INVOICE), payments, _INVOICE).select("iddoc", *_INVOICE).distinct()
+    lines = attach(of_kind(documents, codes.INVOICE_LINE).drop(*_INVOICE), invoices, ["iddoc"], "inner")
+    items = matching(of_kind(documents, codes.ITEM), payments, _INVOICE)
+    clear = payments.where(F.isnull("obstacle")).withColumn("tipo", F.lit(codes.PAYMENT))
+    sides = [rows.select(*_BILLED, "tipo", "importe") for rows in (lines, items, clear)]
+
+    is_line, n_items = F.col("tipo") == codes.INVOICE_LINE, F.count_if(F.col("tipo") == codes.ITEM)
+    balances = reduce(DataFrame.union, sides).groupBy(*_BILLED).agg(
+        (n_items > 0).alias("has_item"),
+        (F.count_if(is_line) > n_items).alias("is_invoiced"),
+        F.sum(F.when(is_line, F.col("importe")).otherwise(-F.col("importe"))).alias("difference"),
+    )
+    differs = F.when(F.col("is_invoiced") & (F.col("difference") != 0), "INVOICE_DIFFERS")
+    balanced = attach(payments, balances, _BILLED)
+    return balanced.withColumn("obstacle", F.coalesce("obstacle", differs)).drop("difference")
+
+
+def _amount() -> Column:
+    return cents(F.sum("importe")).alias("importe")
 
 
 def _numbered(rows: DataFrame, order: list[str], documents: DataFrame, *kinds: str) -> DataFrame:
@@ -72,9 +110,22 @@ def _numbered(rows: DataFrame, order: list[str], documents: DataFrame, *kinds: s
     return allocate_keys(rows, order, "iddoc", of_kind(documents, *kinds).select("iddoc"))
 
 
-def _item_lines(items: DataFrame, credits: DataFrame, transactions: DataFrame) -> DataFrame:
-    # Credits are not told apart by currency: where a concept is paid in several, its first item lists them.
-    listing = items.groupBy(*_EARNING).agg(F.min("iddoc").alias("iddoc"))
+def new_items(payments: DataFrame, documents: DataFrame) -> DataFrame:
+    """The items that settle the payments, numbered on from the stored `documents` without gaps."""
+    totals = payments.groupBy(*_EARNING, *_PAYEE, "run_id", "has_item", "is_invoiced").agg(_amount())
+    order = [*_INVOICE, "is_invoiced", "concepto", "positionseq"]
+    return _numbered(totals, order, documents, codes.ITEM, codes.ITEM_LINE)
+
+
+def payment_items(payments: DataFrame, items: DataFrame) -> DataFrame:
+    """Each payment with the number of the `item` that settles it."""
+    numbers = items.select(*_EARNING, F.col("iddoc").alias("item"))
+    return attach(payments, numbers, _EARNING).select(*_PAYMENT, "importe", "item")
+
+
+def _item_lines(items: DataFrame, credits: DataFrame, transactions: DataFrame, catalog: DataFrame) -> DataFrame:
+    listing = items.where(~F.col("has_item")).select(*_EARNING, "iddoc")
+    owed = attach(due(earnings(credits)), currency_names(catalog), ["unittypeforvalue"])
     sales = named_transactions(transactions).select(
         "salestransactionseq",
         F.rpad(F.substring("orderid", 1, OPERATION_PREFIX_LENGTH), OPERATION_LENGTH, "0").alias("cod_operacion"),
@@ -84,7 +135,7 @@ def _item_lines(items: DataFrame, credits: DataFrame, transactions: DataFrame) -
         "productid",
         "eventtypeid",
     )
-    listed = attach(due(earnings(credits)), listing, _EARNING, "inner").join(sales, "salestransactionseq", "left")
+    listed = attach(owed, listing, _EARNING, "inner").join(sales, "salestransactionseq", "left")
     listed = materialize(listed.select("iddoc", "creditseq", "importe", *LINE_DETAILS))
 
     balances = items.select("iddoc", "importe").union(listed.select("iddoc", -F.col("importe")))
@@ -94,28 +145,26 @@ def _item_lines(items: DataFrame, credits: DataFrame, transactions: DataFrame) -
 
 
 def new_documents(
-    payments: DataFrame,
+    items: DataFrame,
     documents: DataFrame,
     credits: DataFrame,
     transactions: DataFrame,
+    catalog: DataFrame,
     month: Month,
     run_time: datetime,
 ) -> DataFrame:
-    """The items, invoices and lines that settle the payments, numbered on from the stored `documents` without gaps."""
-    amount = cents(F.sum("importe")).alias("importe")
-    totals = payments.groupBy(*_EARNING, "moneda", *_PAYEE, "run_id").agg(amount)
-    items = _numbered(totals, [*_INVOICE, "concepto", "positionseq"], documents, codes.ITEM, codes.ITEM_LINE)
-
+    """The new items as documents, with their lines, and invoices for those that have none standing."""
+    unbilled = items.where(~F.col("is_invoiced"))
     # An invoice's items have consecutive numbers, which gives their line numbers without a window.
-    bills = items.groupBy(*_INVOICE).agg(amount, F.min("iddoc").alias("first_item"))
+    bills = unbilled.groupBy(*_INVOICE).agg(_amount(), F.min("iddoc").alias("first_item"))
     invoices = _numbered(bills, ["first_item"], documents, codes.INVOICE, codes.INVOICE_LINE)
-    billed = attach(items.withColumnRenamed("iddoc", "item"), invoices.drop("importe"), _INVOICE, "inner")
+    billed = attach(unbilled.withColumnRenamed("iddoc", "item"), invoices.drop("importe"), _INVOICE, "inner")
 
     created = {"createdate": instant(run_time)}
-    item = {**copied(*_EARNING, "moneda", *_PAYEE), **created, "estado": F.lit(INVOICED), "genericattribute1": "run_id"}
+    item = {**copied(*_EARNING, *_PAYEE), **created, "estado": F.lit(INVOICED), "genericattribute1": "run_id"}
     kinds = {
         codes.ITEM: (items, item),
-        codes.ITEM_LINE: (_item_lines(items, credits, transactions), copied("idlinea", *LINE_DETAILS)),
+        codes.ITEM_LINE: (_item_lines(items, credits, transactions, catalog), copied("idlinea", *LINE_DETAILS)),
         codes.INVOICE: (invoices, {**copied(*_INVOICE), **created, "concepto": F.lit(f"Liquidación de {month.name}")}),
         codes.INVOICE_LINE: (billed, {"idlinea": F.col("item") - F.col("first_item") + 1, "concepto": "concepto"}),
     }

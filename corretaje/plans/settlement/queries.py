@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from corretaje import codes
 from corretaje.defaults import RUN_TIME
 from corretaje.functions.dates import Month, Months
-from corretaje.operators.joins import within_range_of
+from corretaje.operators.edits import delete_where
+from corretaje.operators.joins import matching, not_matching, within_range_of
 from corretaje.operators.maintenance import back_up
 from corretaje.plans.operations.runs import pay_runs
 from corretaje.plans.settlement import instalments, issuing, reports
 from corretaje.plans.settlement.accounting import ledger_entries
+from corretaje.plans.settlement.auditing import traced_collections
 from corretaje.sources.back_office import BackOffice, of_kind
-from corretaje.sources.catalog import of_months, period_parts
+from corretaje.sources.catalog import of_months, period_keys, period_parts
 from corretaje.sources.schemas import DOCUMENTS
 from corretaje.sources.sheets import as_sheet
-from corretaje.sources.warehouse import replace, replace_parts
+from corretaje.sources.warehouse import append, replace, replace_parts
 from corretaje.sources.workspace import materialize
 
+SETTLED = "settled_payments"
 UNSETTLED = "unsettled_payments"
 LEDGER = "accounting_entries"
 INSTALMENTS = "instalments"
@@ -67,6 +70,12 @@ def credits_vs_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.earned_beside_settled(office.credits, office.agents, office.documents)
 
 
+def collection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collected receipt followed to its settlement lines, to find those lost on the way, unpaid or paid twice."""
+    office = BackOffice(spark, data_dir)
+    return traced_collections(office.receipts, office.transactions, office.credits, office.documents)
+
+
 def settle_open_period(
     spark: SparkSession,
     data_dir: str,
@@ -78,20 +87,31 @@ def settle_open_period(
 ) -> DataFrame:
     """Turn the payments of a month's pay run into numbered items, invoices and their lines, and return these.
 
-    Settles all agents, or the one `position`. What is settled already is skipped, so one agent can go ahead of the
-    rest and a rerun issues nothing twice. Payments that cannot be settled go to `unsettled_payments`.
+    Settles all agents, or the one `position`. Each payment ends up either in `settled_payments`, with its item, or in
+    `unsettled_payments`, with its obstacle. So one agent can go ahead of the rest, a held payment is settled once its
+    obstacle is gone, and a rerun issues nothing twice. After a rollback, the invoices that this job issued stand.
     """
     office = BackOffice(spark, data_dir, out_dir)
-    documents, catalog = office.documents, office.catalog
+    warehouse, documents, catalog = office.warehouse, office.documents, office.catalog
+    in_scope = F.col("periodseq").isin(period_keys(catalog, [month]))
+    if position is not None:
+        in_scope &= F.col("positionname") == position
+
+    settled = warehouse.read(SETTLED) if SETTLED in warehouse else None
     runs = pay_runs(office.records, catalog, [month])
-    payments = issuing.open_payments(documents, office.agents, catalog, runs, month)
-    payments = materialize(payments if position is None else payments.where(F.col("positionname") == position))
-    is_clear = F.col("obstacle").isNull()
+    payments = issuing.open_payments(documents, office.agents, catalog, runs, settled, month).where(in_scope)
+    payments = materialize(issuing.against_earlier_documents(materialize(payments), documents))
+    clear, held = payments.where(F.isnull("obstacle")), payments.where(F.isnotnull("obstacle"))
+    if UNSETTLED in warehouse:
+        others = delete_where(warehouse.read(UNSETTLED), in_scope)
+        held = held.union(not_matching(others, payments, ["iddoc", "positionseq", "periodseq"]))
+
     credits = of_months(office.credits, catalog, [month])
     transactions = within_range_of(office.transactions, credits, "salestransactionseq")
-    issued = issuing.new_documents(payments.where(is_clear), documents, credits, transactions, month, run_time)
-    stored = office.warehouse.publish(*office.extend(DOCUMENTS, issued), replace(UNSETTLED, payments.where(~is_clear)))
-    return stored[DOCUMENTS.name]
+    items = issuing.new_items(clear, documents)
+    issued = issuing.new_documents(items, documents, credits, transactions, catalog, month, run_time)
+    changes = [append(SETTLED, issuing.payment_items(clear, items)), replace(UNSETTLED, held)]
+    return warehouse.publish(*office.extend(DOCUMENTS, issued), *changes)[DOCUMENTS.name]
 
 
 def rollback_settlement(
@@ -105,12 +125,17 @@ def rollback_settlement(
 ) -> DataFrame:
     """Undo a month's late settlement run. Returns the items and lines that remain, of all periods.
 
-    All documents are backed up first. The run's items and their lines then leave in one change.
+    All documents are backed up first. The run's items and their lines then leave in one change, which opens their
+    payments again. Invoices stay.
     """
     office = BackOffice(spark, data_dir, out_dir)
     back_up(office.warehouse, {DOCUMENTS.name: office.documents}, run_time.date())
     remaining = issuing.without_late_run(office.documents, office.catalog, month, cutoff)
-    stored = office.warehouse.publish(replace(DOCUMENTS.name, remaining))[DOCUMENTS.name]
+    with office.warehouse.publication() as publication:
+        stored = publication.write(replace(DOCUMENTS.name, remaining))[DOCUMENTS.name]
+        if SETTLED in office.warehouse:
+            still_settled = matching(office.warehouse.read(SETTLED), of_kind(stored, codes.ITEM), {"iddoc": "item"})
+            publication.write(replace(SETTLED, still_settled))
     shown = ["tipo", "iddoc", "idlinea", "periodseq", "concepto", "importe", "createdate"]
     return of_kind(stored, codes.ITEM, codes.ITEM_LINE).select(shown)
 
@@ -120,12 +145,13 @@ def accounting_extract(
 ) -> DataFrame:
     """Replace the ledger postings of some months, or of all, by ones extracted afresh, and return those.
 
-    Commissions are posted as accruals and settlement items as payables; debits equal credits in every entry.
+    A commission is expensed once, falls due on collection and is cleared by settlement; every entry balances.
     """
     office = BackOffice(spark, data_dir, out_dir)
-    entries = ledger_entries(office.credits, office.transactions, office.documents, office.catalog, months)
+    catalog = office.catalog
+    entries = ledger_entries(office.credits, office.transactions, office.documents, catalog, office.accounts, months)
     by_period = entries.hint("rebalance", "periodseq")
-    change = replace_parts(LEDGER, by_period, F.col("periodseq"), period_parts(office.catalog, months))
+    change = replace_parts(LEDGER, by_period, F.col("periodseq"), period_parts(catalog, months))
     return office.warehouse.publish(change)[LEDGER]
 
 

@@ -1,14 +1,17 @@
 WITH earnings AS (
-    SELECT * EXCLUDE (tpo_comision), if(name LIKE '%Caucion', 'COM_CAUCION', 'COM_CREDITO') AS concepto
+    SELECT * EXCLUDE (tpo_comision), if(name LIKE '%Caucion', 'COM_CAUCION', 'COM_CREDITO') AS concepto,
+        genericattribute9 AS state
     FROM commission_credits
     UNION ALL
-    SELECT *, round(genericnumber3, 2), 'SERVICIOS' FROM cs_credit WHERE name = 'CD_SP_Ingresos_Servicios'
+    SELECT *, round(genericnumber3, 2), 'SERVICIOS', genericattribute9
+    FROM cs_credit WHERE name = 'CD_SP_Ingresos_Servicios'
     UNION ALL
-    SELECT *, round(value, 2), 'OTROS' FROM cs_credit
+    SELECT *, round(value, 2), 'OTROS', NULL FROM cs_credit
     WHERE name IN (
         'CD_SP_Subvenciones_Fijas', 'CD_SP_Subvenciones_Complementaria', 'CD_SP_GastosAgencia', 'CD_SP_Prestamo_Cuota'
     )
 ),
+sold AS (FROM earnings LEFT JOIN named_sales USING (salestransactionseq)),
 amounts AS (
     SELECT periodseq, fechadatos AS fecha,
         (
@@ -18,8 +21,19 @@ amounts AS (
         ) AS sociedad,
         (SELECT last(name ORDER BY removedate, name) FROM catalogo WHERE tipo = 'UNITTYPE' AND seq = unittypeforvalue)
             AS moneda,
-        concepto, productid, 'ACCRUAL' AS origen, amount
-    FROM earnings LEFT JOIN named_sales USING (salestransactionseq)
+        concepto, productid,
+        CASE
+            WHEN concepto = 'OTROS' THEN 'DIRECT'
+            WHEN (state IN ('CB', 'DV')) IS NOT TRUE THEN 'ACCRUAL'
+            WHEN orderid IS NULL OR linenumber IS NULL OR EXISTS (
+                FROM sold issued
+                WHERE issued.state = 'PP' AND issued.orderid = sold.orderid AND issued.linenumber = sold.linenumber
+                    AND issued.concepto = sold.concepto AND issued.amount IS NOT NULL
+            ) THEN 'COLLECTION'
+            ELSE 'DIRECT'
+        END AS origen,
+        amount
+    FROM sold
     UNION ALL
     SELECT * EXCLUDE (iddoc)
     FROM (
@@ -27,13 +41,19 @@ amounts AS (
         FROM liquidaciones WHERE tipo = 'RECIBO'
     )
 ),
-accounts(origen, cuenta, side) AS (
-    VALUES ('ACCRUAL', 'COMMISSION_EXPENSE', 1), ('ACCRUAL', 'ACCRUED_COMMISSIONS', -1),
-        ('SETTLEMENT', 'ACCRUED_COMMISSIONS', 1), ('SETTLEMENT', 'AGENTS_PAYABLE', -1)
+uses(origen, uso, side) AS (
+    VALUES ('ACCRUAL', 'GASTO', 1), ('ACCRUAL', 'DEVENGADO', -1), ('DIRECT', 'GASTO', 1), ('DIRECT', 'EXIGIBLE', -1),
+        ('COLLECTION', 'DEVENGADO', 1), ('COLLECTION', 'EXIGIBLE', -1),
+        ('SETTLEMENT', 'EXIGIBLE', 1), ('SETTLEMENT', 'LIQUIDADO', -1)
+),
+chart AS (
+    SELECT sociedad, concepto, uso, min(cuenta) AS cuenta
+    FROM (SELECT DISTINCT sociedad, concepto, uso, cuenta FROM cuentas_contables WHERE removedate = '2200-01-01')
+    GROUP BY ALL HAVING count(*) = 1
 )
-SELECT periodseq, fecha, sociedad, moneda, concepto, productid, origen, cuenta,
+SELECT periodseq, fecha, sociedad, moneda, concepto, productid, origen, uso, cuenta,
     sum(greatest(side * amount, 0))::DECIMAL(28, 2) AS debe, sum(greatest(-side * amount, 0))::DECIMAL(28, 2) AS haber,
     count(*) AS n_items
-FROM amounts JOIN accounts USING (origen)
+FROM amounts JOIN uses USING (origen) LEFT JOIN chart USING (sociedad, concepto, uso)
 WHERE amount IS NOT NULL AND periodseq IN (SELECT seq FROM live_catalog WHERE tipo = 'PERIOD')
 GROUP BY ALL

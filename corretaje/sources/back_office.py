@@ -1,4 +1,4 @@
-"""The back office's twelve tables, read under their declared schemas."""
+"""The back office's tables, read under their declared schemas."""
 
 from functools import cached_property
 
@@ -25,7 +25,7 @@ class BackOffice:
 
     The extract is never changed. Once a job has published a table's next state, to `out_dir` or to `data_dir`
     itself, that state is read in its place, so jobs build on each other. Without an `out_dir`, results go to a
-    new folder in the cluster's checkpoint folder.
+    new folder in the cluster's checkpoint folder, which lasts as long as the application.
     """
 
     credits = _table(schemas.CREDITS)
@@ -40,6 +40,7 @@ class BackOffice:
     lines = _table(schemas.LINES)
     records = _table(schemas.RECORDS)
     catalog = _table(schemas.CATALOG)
+    accounts = _table(schemas.ACCOUNTS)
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
@@ -61,15 +62,19 @@ class BackOffice:
             return warehouse.read(table.name)
         return self.spark.read.schema(table.ddl).parquet(self._extract(table))
 
+    def published(self, table: str) -> list[DataFrame]:
+        """What jobs have published under a name, to the output folder and beside the extract."""
+        return [warehouse.read(table) for warehouse in self._published if table in warehouse]
+
     def check(self, *tables: Table) -> None:
         """Raise SchemaError unless the tables are stored with all their declared columns and types."""
         for table in tables:
             table.check(self.read(table) if self._publisher(table) else self.spark.read.parquet(self._extract(table)))
 
-    def extend(self, table: Table, rows: DataFrame, part: str | None = None) -> list[Change]:
+    def extend(self, table: Table, rows: DataFrame) -> list[Change]:
         """The changes that add rows to a table, after copying it to the warehouse if it is not there yet."""
         copy = [] if table.name in self.warehouse else [replace(table.name, self.read(table))]
-        return [*copy, append(table.name, require_values(rows, table.required), part)]
+        return [*copy, append(table.name, require_values(rows, table.required))]
 
     def _publisher(self, table: Table) -> Warehouse | None:
         return next((warehouse for warehouse in self._published if table.name in warehouse), None)

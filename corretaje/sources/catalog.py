@@ -19,7 +19,7 @@ def periods(catalog: DataFrame, months: Months = None) -> DataFrame:
     return live.select(F.col("seq").alias("periodseq"), F.col("name").alias("periodo"))
 
 
-def _period_keys(catalog: DataFrame, months: Months) -> list[int]:
+def period_keys(catalog: DataFrame, months: Months) -> list[int]:
     return sorted({period.periodseq for period in periods(catalog, months).collect()})
 
 
@@ -28,12 +28,12 @@ def of_months(rows: DataFrame, catalog: DataFrame, months: Months) -> DataFrame:
 
     The few keys are looked up first, because a list of constants lets the scan skip other months and a join does not.
     """
-    return rows if months is None else rows.where(F.col("periodseq").isin(_period_keys(catalog, months)))
+    return rows if months is None else rows.where(F.col("periodseq").isin(period_keys(catalog, months)))
 
 
 def period_parts(catalog: DataFrame, months: Months) -> list[str] | None:
     """The parts that the months occupy in a table divided by `periodseq`; None for all months."""
-    return None if months is None else [str(key) for key in _period_keys(catalog, months)]
+    return None if months is None else [str(key) for key in period_keys(catalog, months)]
 
 
 def period_months(catalog: DataFrame) -> DataFrame:

@@ -59,6 +59,11 @@ class Table:
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows from outside in this table's column order. They must have its columns, and no others."""
+        self.check(rows)
+        return require_values(self.shape(rows, copied(*rows.columns)), self.required)
+
     def shape(self, rows: DataFrame, values: Mapping[str, ColumnOrName], keep: Iterable[str] = ()) -> DataFrame:
         """Rows of this table, in its column order and types, followed by the `keep` columns.
 
@@ -297,6 +302,12 @@ CATALOG = Table(
     required=("seq", "tipo", "name", *_VERSIONED),
 )
 
+ACCOUNTS = Table(
+    "cuentas_contables",
+    {"accountseq": LONG, **typed(TEXT, "sociedad concepto uso cuenta"), "removedate": DATE},
+    required=("accountseq", "removedate"),
+)
+
 TABLES = {
     table.name: table
     for table in (
@@ -312,5 +323,6 @@ TABLES = {
         LINES,
         RECORDS,
         CATALOG,
+        ACCOUNTS,
     )
 }

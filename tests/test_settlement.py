@@ -1,13 +1,15 @@
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from corretaje.codes import OPEN_END
 from corretaje.functions.dates import Month
 from corretaje.plans.settlement import queries
 from corretaje.sources.back_office import BackOffice, of_kind
-from tests.building import bag, period, values
+from corretaje.sources.warehouse import Warehouse, append
+from tests.building import arrow_table, bag, period, values
 
 SEPTEMBER, OCTOBER = Month(2024, 9), Month(2024, 10)
 CATALOG = [period(1, OCTOBER), period(2, SEPTEMBER), {"seq": 9, "tipo": "UNITTYPE", "name": "EUR"}]
@@ -114,12 +116,82 @@ def test_a_rollback_takes_items_and_lines_but_not_other_documents_of_their_numbe
 
 
 def test_extracting_a_period_again_replaces_its_postings_only(spark, tables, out, published):
-    queries.accounting_extract(spark, tables(catalogo=CATALOG, cs_credit=[credit(1), credit(2, periodseq=2)]), out)
-    later = tables(catalogo=CATALOG, cs_credit=[credit(30), credit(-10), credit(99, periodseq=2)])
+    first = tables(catalogo=CATALOG, cs_credit=[credit(1, "PP"), credit(2, "PP", periodseq=2)])
+    queries.accounting_extract(spark, first, out)
+    later = tables(catalogo=CATALOG, cs_credit=[credit(30, "PP"), credit(-10, "AN"), credit(99, periodseq=2)])
     queries.accounting_extract(spark, later, out, months=[OCTOBER])
-    assert values(published(queries.LEDGER), "periodseq", "cuenta", "debe", "haber") == [
-        (1, "ACCRUED_COMMISSIONS", 10, 30),
-        (1, "COMMISSION_EXPENSE", 30, 10),
-        (2, "ACCRUED_COMMISSIONS", 0, 2),
-        (2, "COMMISSION_EXPENSE", 2, 0),
+    assert values(published(queries.LEDGER), "periodseq", "uso", "debe", "haber") == [
+        (1, "DEVENGADO", 10, 30),
+        (1, "GASTO", 30, 10),
+        (2, "DEVENGADO", 0, 2),
+        (2, "GASTO", 2, 0),
     ]
+
+
+def test_a_commission_is_expensed_once_whatever_becomes_of_its_receipt(spark, tables):
+    courses = {"settled": ["PP", "CB"], "annulled": ["PP", "AN"], "returned": ["PP", "CB", "DV"], "unissued": ["CB"]}
+    steps = [(name, state) for name, states in courses.items() for state in states]
+    chart = [("GASTO", "061", OPEN_END), ("GASTO", "060", date(2022, 1, 1)), *(("EXIGIBLE", n, OPEN_END) for n in "12")]
+    booked = {"sociedad": "S1", "concepto": "COM_CREDITO"}
+    data = tables(
+        catalogo=[*CATALOG, {"tipo": "COMPANY", "name": "S1", "idpais": 116}],
+        cuentas_contables=[{**booked, "uso": use, "cuenta": number, "removedate": end} for use, number, end in chart],
+        cs_salestransaction=[
+            {"orderid": name, "linenumber": 1, "productid": name, "genericattribute12": "28"} for name, _ in steps
+        ],
+        cs_credit=[
+            credit(-100 if state in ("AN", "DV") else 100, state, salestransactionseq=n, periodseq=1 + (state == "PP"))
+            for n, (_, state) in enumerate(steps, 1)
+        ],
+        liquidaciones=[{"tipo": "RECIBO", "periodseq": 1, "productid": "settled", "importe": 100, **booked}],
+    )
+    september, october = (queries.accounting_extract(spark, data, months=[month]) for month in (SEPTEMBER, OCTOBER))
+    balances = september.union(october).groupBy("productid", "uso", "cuenta").agg(F.expr("sum(debe - haber) AS net"))
+    assert values(balances.where("net <> 0")) == [
+        ("returned", "DEVENGADO", None, -100),
+        ("returned", "GASTO", "061", 100),
+        ("settled", "GASTO", "061", 100),
+        ("settled", "LIQUIDADO", None, -100),
+        ("unissued", "EXIGIBLE", None, -100),
+        ("unissued", "GASTO", "061", 100),
+    ]
+
+
+def test_held_payments_are_settled_later_in_their_own_currency(spark, tables, out, published):
+    paid = [*payment(1, 1, "COM_CREDITO", 100), *payment(2, 1, "COM_CREDITO", 70, unittypeforvalue=8)]
+    paid += [*payment(3, 1, "COM_CREDITO", 5, unittypeforvalue=7), *payment(4, 2, "SIN_PAGO", 1)]
+
+    def lines_after_settling(*currencies: dict, **options) -> list:
+        data = tables(
+            catalogo=[*CATALOG, *currencies],
+            registro_procesos=[PAY_RUN],
+            modificar_mediador=[{"positionname": "A"}, {"positionname": "B"}],
+            cs_credit=[credit(100), credit(70, unittypeforvalue=8)],
+            liquidaciones=paid,
+        )
+        issued = queries.settle_open_period(spark, data, out, **options)
+        return values(of_kind(issued, "DETALLE_RECIBO"), "iddoc", "importe")
+
+    assert lines_after_settling() == [(1, 100)]
+    assert values(published(queries.UNSETTLED), "iddoc") == [2, 3, 4]
+    added = [{"seq": 8, "tipo": "UNITTYPE", "name": "USD"}, {"seq": 7, "tipo": "UNITTYPE", "name": "EUR"}]
+    assert lines_after_settling(*added, position="A") == [(2, 5), (3, 70)]
+    assert values(published(queries.SETTLED), "iddoc", "item") == [(1, 1), (2, 3), (3, 2)]
+    assert values(published(queries.UNSETTLED), "iddoc", "obstacle") == [(4, "NOT_TO_BE_PAID")]
+
+
+def test_an_invoice_that_outlives_a_rollback_is_used_again_or_reported(spark, tables, out, published):
+    data = tables(
+        catalogo=CATALOG,
+        registro_procesos=[PAY_RUN],
+        modificar_mediador=[{"positionname": "A"}, {"positionname": "B"}],
+        liquidaciones=[*payment(1, 1, "OTROS", 100), *payment(2, 2, "OTROS", 20)],
+    )
+    queries.settle_open_period(spark, data, out)
+    queries.rollback_settlement(spark, data, out, month=OCTOBER, cutoff=datetime(2024, 11, 1))
+    late_payment = spark.createDataFrame(arrow_table("liquidaciones", payment(3, 2, "OTROS", 1)))
+    Warehouse(spark, out).publish(append("liquidaciones", late_payment))
+    queries.settle_open_period(spark, data, out)
+    headers = values(of_kind(published("liquidaciones"), "RECIBO", "FACTURA"), "tipo", "positionname", "importe")
+    assert headers == [("FACTURA", "A", 100), ("FACTURA", "B", 20), ("RECIBO", "A", 100)]
+    assert values(published(queries.UNSETTLED), "iddoc", "obstacle") == [(2, "INVOICE_DIFFERS"), (3, "INVOICE_DIFFERS")]
