@@ -53,10 +53,9 @@ def allocate_keys(rows: DataFrame, order: Sequence[ColumnOrName], name: str, *ta
     return number_rows(rows, order, name).withColumn(name, F.col(name) + F.lit(highest_key(*taken)))
 
 
-def page(rows: DataFrame, order: Sequence[ColumnOrName], number: int, size: int) -> DataFrame:
-    """One page of the rows in `order`, counted from 1. Unlike OFFSET, no task has to hold the pages before it."""
-    numbered = number_rows(rows, order, "row_num")
-    return numbered.where(F.col("row_num").between((number - 1) * size + 1, number * size)).orderBy("row_num")
+def page(numbered: DataFrame, name: str, number: int, size: int) -> DataFrame:
+    """One page, counted from 1, of rows that `number_rows` numbered in `name`. No other page is read."""
+    return numbered.where(F.col(name).between((number - 1) * size + 1, number * size)).orderBy(name)
 
 
 def greatest_per(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

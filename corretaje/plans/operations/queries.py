@@ -11,13 +11,14 @@ from corretaje import codes
 from corretaje.defaults import RUN_TIME
 from corretaje.functions.dates import Months
 from corretaje.operators.edits import delete_where, difference
-from corretaje.operators.maintenance import back_up, backup_name, not_stored, restore
+from corretaje.operators.maintenance import back_up, backup_name, delete_keys, not_stored, restore
 from corretaje.operators.search import Search
 from corretaje.plans.operations import chains, loads, logs, runs
+from corretaje.plans.staging.store import ASSIGNMENTS, withdrawal
 from corretaje.sources import schemas
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.schemas import Table
-from corretaje.sources.warehouse import append, replace
+from corretaje.sources.warehouse import Change, append, replace
 from corretaje.sources.workspace import materialize
 
 CHAIN_CONTROL = "load_chain_control"
@@ -129,10 +130,10 @@ def load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.inventory(office.receipts, office.transactions, office.movements, office.lines, office.portfolio)
 
 
-def _purge(office: BackOffice, tables: Sequence[Table], condition: Column) -> DataFrame:
+def _purge(office: BackOffice, tables: Sequence[Table], condition: Column, *along: Change) -> DataFrame:
     before = {table.name: office.read(table) for table in tables}
-    after = office.warehouse.publish(*(replace(name, delete_where(rows, condition)) for name, rows in before.items()))
-    return loads.purge_counts(before, after)
+    changes = [replace(name, delete_where(rows, condition)) for name, rows in before.items()]
+    return loads.purge_counts(before, office.warehouse.publish(*changes, *along))
 
 
 def purge_batch(
@@ -142,9 +143,15 @@ def purge_batch(
     *,
     patterns: Sequence[str] = ("%MVREC%202311%", "%OC_202310%"),
 ) -> DataFrame:
-    """Remove the loads whose file name is LIKE one of the patterns, from all tables at once. Returns the counts."""
+    """Remove the loads whose file name is LIKE one of the patterns, from all tables at once.
+
+    That includes the staging, reject and assignment tables of the output folder. Returns the counts of the loaded ones.
+    """
+    office, purged = BackOffice(spark, data_dir, out_dir), loads.from_files(patterns)
     loaded = [schemas.RECEIPTS, schemas.MOVEMENTS, schemas.LINES, schemas.TRANSACTIONS]
-    return _purge(BackOffice(spark, data_dir, out_dir), loaded, loads.from_files(patterns))
+    staged, _ = withdrawal(office.warehouse, purged)
+    orphans = delete_keys(office.warehouse, [ASSIGNMENTS], office.transactions.where(purged), ["salestransactionseq"])
+    return _purge(office, loaded, purged, *staged, *orphans)
 
 
 def purge_line(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from corretaje.codes import TRANSACTION_KEY
 from corretaje.functions.text import is_blank
-from corretaje.operators.joins import flag_matching
 from corretaje.operators.ordering import next_within
 from corretaje.sources.feeds import LAYOUTS
 
@@ -14,16 +13,9 @@ PROCESS = "id_proceso"
 RECEIPT_VERSION = ["id_poliza", "id_recibo", "vers_recibo"]
 
 
-def mark_resent(live: DataFrame, resent: DataFrame, process_id: int) -> DataFrame:
-    """Add the process id as the last column: set on the rows whose transaction key is in `resent`, else null."""
-    flagged = flag_matching(live, resent, TRANSACTION_KEY, PROCESS)
-    return flagged.withColumn(PROCESS, F.when(F.col(PROCESS), process_id).cast("bigint"))
-
-
-def assignments_of(transactions: DataFrame) -> DataFrame:
-    """One row per assignment, after its transaction's keys and, in history, before the process id."""
-    process = [PROCESS] if PROCESS in transactions.columns else []
-    return transactions.select("salestransactionseq", *TRANSACTION_KEY, F.inline("assignments"), *process)
+def assignments_of(transactions: DataFrame, *kept: str) -> DataFrame:
+    """One row per assignment, after its transaction's keys."""
+    return transactions.select("salestransactionseq", *TRANSACTION_KEY, F.inline("assignments"), *kept)
 
 
 def receipt_versions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

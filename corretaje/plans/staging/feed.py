@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corretaje.codes import TRANSACTION_KEY
-from corretaje.functions import any_of, mapped
-from corretaje.functions.text import is_blank
+from corretaje.functions import mapped
 from corretaje.operators.lookups import lookup_as_of, matches, timeline
 from corretaje.plans.organisation.resolving import CODE, unit_members
 from corretaje.plans.staging import tables
@@ -32,15 +31,10 @@ def checked_lines(lines: DataFrame, catalog: DataFrame, positions: DataFrame) ->
     agents = timeline(unit_members(positions), [CODE], ["name", "titlename"])
     resolved = with_product(with_load_switch(lines, catalog), catalog)
     resolved = lookup_as_of(resolved, agents, {CODE: "codigo"}, "fecha", "agent")
-    flaws = [
-        is_blank("orderid"),
-        is_blank("eventtypeid"),
-        *(F.col(name).isNull() for name in ("linenumber", "sublinenumber", "fecha", "importe")),
-        F.length("orderid") > STAGED_TRANSACTIONS.lengths["orderid"],
-    ]
+    flaw = tables.first_violation(STAGED_TRANSACTIONS, tables.FROM_TRANSACTION_LINE)
     reason = (
         F.when(~F.col("switched_on"), OFF)
-        .when(any_of(flaws), "INVALID")
+        .when(flaw.isNotNull(), "INVALID")
         .when(matches("product") != 1, "NO_PRODUCT")
         .when(matches("agent") != 1, "NO_POSITION")
     )

@@ -1,5 +1,7 @@
 """Entry points for staging. The jobs skip lines that they have dealt with before, so a rerun doubles nothing."""
 
+import json
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +12,30 @@ from corretaje.functions.amounts import RATE
 from corretaje.operators.joins import flag_matching, measured_keys, not_matching, within_range_of
 from corretaje.operators.maintenance import delete_keys, not_stored
 from corretaje.operators.ordering import allocate_keys, number_rows, page
-from corretaje.plans.staging import archiving, feed, ingesting, resolving, tables
+from corretaje.plans.operations.loads import from_files
+from corretaje.plans.staging import archiving, feed, ingesting, resolving, store, tables
 from corretaje.plans.staging.archiving import PROCESS
+from corretaje.plans.staging.store import (
+    ASSIGNMENTS,
+    FEED_FILES,
+    FEED_OUTCOMES,
+    FEED_QUARANTINE,
+    RECEIPT_VERSION_QUARANTINE,
+    REJECTED_ASSIGNMENTS,
+    REJECTED_TRANSACTIONS,
+    history_of,
+)
 from corretaje.plans.staging.tables import STAGE_KEY, STAGED_ASSIGNMENTS, STAGED_TRANSACTIONS
 from corretaje.sources.back_office import BackOffice, of_kind
 from corretaje.sources.feeds import LAYOUTS, read_feed
+from corretaje.sources.files import file_stamp
 from corretaje.sources.schemas import TRANSACTIONS, copied
-from corretaje.sources.warehouse import Change, Publication, Warehouse, append, replace
+from corretaje.sources.warehouse import Change, Warehouse, append, replace, replace_parts
 from corretaje.sources.workspace import materialize
 
-FEED_QUARANTINE = "feed_quarantine"
-REJECTED_TRANSACTIONS = "rejected_transaction_lines"
-REJECTED_ASSIGNMENTS = "rejected_assignment_lines"
-FEED_OUTCOMES = "feed_outcomes"
-FEED_FILES = "feed_files"
-ASSIGNMENTS = "cs_transactionassignment"
 RECEIPT_VERSIONS = "receipt_versions"
-RECEIPT_VERSION_QUARANTINE = "receipt_version_quarantine"
+LINE_NUMBERS = "line_numbers"
+STAGING_LOG = "staging_log"
 
 _ARRIVAL_ORDER = ["createdate", "id"]
 
@@ -36,10 +45,6 @@ _STAGED_COLUMNS = """
 """.split()
 
 
-def history_of(table: str) -> str:
-    return f"{table}_hist"
-
-
 def ingest_feed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the raw lines into one typed table `feed_<kind>` per kind. Returns the verdict on every line.
 
@@ -54,7 +59,7 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     warehouse = Warehouse(lines.sparkSession, out_dir)
     # Divided by destination, so that each of the nine writes reads only its own lines.
     verdicts = materialize(ingesting.screened(lines), partition_by="destination")
-    outputs = {f"feed_{kind.lower()}": ingesting.typed_lines(verdicts, kind) for kind in LAYOUTS}
+    outputs = {table: ingesting.typed_lines(verdicts, kind) for kind, table in store.FEED_TABLES.items()}
     outputs[FEED_QUARANTINE] = ingesting.quarantined(verdicts)
     unloads = delete_keys(warehouse, outputs, verdicts, ["batchname"])
     warehouse.publish(*unloads, *(append(table, rows) for table, rows in outputs.items()))
@@ -69,11 +74,21 @@ def number_batches(spark: SparkSession, data_dir: str, *, size: int = 1000) -> D
     return numbered.withColumns({"batch_id": batch_id, "place_in_batch": place.cast("int")})
 
 
-def fetch_batch(spark: SparkSession, data_dir: str, *, batch_id: int = 1, size: int = 1000) -> DataFrame:
-    """One batch of inbound lines as a page, in order of arrival."""
-    lines = BackOffice(spark, data_dir).lines
-    # Only the two sort columns are numbered; the raw text joins the one page.
-    places = page(lines.select(_ARRIVAL_ORDER), _ARRIVAL_ORDER, batch_id, size).select("id", "row_num")
+def fetch_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_id: int = 1, size: int = 1000
+) -> DataFrame:
+    """One batch of inbound lines as a page, in order of arrival.
+
+    The numbering is kept in `line_numbers`, so further pages sort nothing until the files of the lines change.
+    """
+    office = BackOffice(spark, data_dir, out_dir)
+    lines, warehouse = office.lines, office.warehouse
+    files = f"files-{lines.select(file_stamp().alias('stamp')).distinct().agg(F.bit_xor('stamp')).first()[0]}"
+    if not warehouse.has_part(LINE_NUMBERS, files):
+        # Only the two sort columns are numbered; the raw text joins the one page.
+        numbered = number_rows(lines.select(_ARRIVAL_ORDER), _ARRIVAL_ORDER, "row_num").select("id", "row_num")
+        warehouse.publish(replace_parts(LINE_NUMBERS, numbered, F.lit(files), None))
+    places = page(warehouse.read(LINE_NUMBERS), "row_num", batch_id, size)
     return within_range_of(lines, places, "id").join(places, "id").orderBy("row_num")
 
 
@@ -109,19 +124,26 @@ def _new_lines(office: BackOffice, kind: str, *done: str) -> DataFrame:
 
 
 def _with_stage_keys(office: BackOffice, lines: DataFrame) -> DataFrame:
-    taken = [office.transactions.select("salestransactionseq")]
-    if STAGED_TRANSACTIONS.name in office.warehouse:
-        taken.append(office.warehouse.read(STAGED_TRANSACTIONS.name).select(STAGE_KEY))
-    return allocate_keys(lines, ["id"], STAGE_KEY, *taken)
+    return allocate_keys(lines, ["id"], STAGE_KEY, *store.taken_keys(office))
+
+
+def _unstaged_transaction_lines(office: BackOffice, *retried: str) -> DataFrame:
+    """The lines that neither staging job has dealt with. The `retried` outcomes of `stage_feed` do not count."""
+    staged = STAGED_TRANSACTIONS.name
+    lines = _new_lines(office, "TXN", staged, history_of(staged), REJECTED_TRANSACTIONS)
+    if FEED_OUTCOMES not in office.warehouse:
+        return lines
+    return not_matching(lines, office.warehouse.read(FEED_OUTCOMES).where(~F.col("status").isin(*retried)), ["id"])
 
 
 def stage_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert the transaction lines into `staged_transactions`, under new keys above all known ones. Returns the table.
 
-    A line that lacks a required value or exceeds a declared length goes to `rejected_transaction_lines`.
+    A line that lacks a required value or exceeds a declared length goes to `rejected_transaction_lines`. Lines that
+    `stage_feed` has judged are left to it.
     """
     office = BackOffice(spark, data_dir, out_dir)
-    lines = _new_lines(office, "TXN", STAGED_TRANSACTIONS.name, REJECTED_TRANSACTIONS)
+    lines = _unstaged_transaction_lines(office)
     accepted, rejected = tables.screen(lines, STAGED_TRANSACTIONS, tables.FROM_TRANSACTION_LINE)
     values = {**tables.FROM_TRANSACTION_LINE, **copied(STAGE_KEY)}
     staged = STAGED_TRANSACTIONS.shape(_with_stage_keys(office, accepted), values)
@@ -140,9 +162,15 @@ def stage_assignments(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines = _new_lines(office, "ASIG", table, REJECTED_ASSIGNMENTS)
     accepted, rejected = tables.screen(lines, STAGED_ASSIGNMENTS, tables.FROM_ASSIGNMENT_LINE)
     stored = tables.stored_assignments(office.transactions)
-    existing = stored.union(warehouse.read(table).where(from_feed)) if table in warehouse else stored
+    existing, uncopied, removals = stored, stored, []
+    if table in warehouse:
+        # The copies of the stored assignments are brought up to date transaction by transaction.
+        key, copies = ["salestransactionseq"], warehouse.read(table).where(~from_feed)
+        existing, uncopied = stored.union(warehouse.read(table).where(from_feed)), not_matching(stored, copies, key)
+        removals = delete_keys(warehouse, [table], not_matching(copies, office.transactions, key), key)
     warehouse.publish(
-        replace(table, existing),
+        *removals,
+        append(table, uncopied),
         append(table, tables.numbered_assignments(accepted, existing)),
         append(REJECTED_ASSIGNMENTS, rejected),
     )
@@ -151,21 +179,50 @@ def stage_assignments(spark: SparkSession, data_dir: str, out_dir: str | None =
     return added.select("line_id", "batchname", *TRANSACTION_KEY, "setnumber", "positionname", share)
 
 
-def _archive(
-    publication: Publication, table: str, live: DataFrame, resent: DataFrame, process_id: int
-) -> list[DataFrame]:
-    """Write the rows that move to a table's history and those that stay, in one pass, and return both."""
-    marked = archiving.mark_resent(live, resent, process_id)
-    moved, staying = append(history_of(table), marked), replace(table, marked, notes=[PROCESS])
-    return publication.write_split(F.col(PROCESS).isNotNull(), moved, staying)
+def _logged(spark: SparkSession, action: str, counts: Mapping[str, int]) -> Change:
+    rows = F.explode(F.from_json(F.lit(json.dumps(counts)), "map<string,bigint>")).alias("table_name", "n_rows")
+    return append(STAGING_LOG, spark.range(1, numPartitions=1).select(F.lit(action).alias("accion"), rows))
 
 
-def _assignment_changes(moved: DataFrame, staying: DataFrame) -> list[Change]:
-    """Assignments are read from the written transactions, so they need no join of their own."""
-    return [
-        append(history_of(ASSIGNMENTS), archiving.assignments_of(moved)),
-        replace(ASSIGNMENTS, archiving.assignments_of(staying.drop(PROCESS))),
-    ]
+def purge_staging(spark: SparkSession, data_dir: str, out_dir: str, *, patterns: Sequence[str]) -> DataFrame:
+    """Withdraw the files whose name is LIKE a pattern from all staging, reject and not-validated tables.
+
+    Their lines stay, so that they can be staged again. Returns the rows deleted per table, which `staging_log` keeps.
+    """
+    warehouse = BackOffice(spark, data_dir, out_dir).warehouse
+    changes, counts = store.withdrawal(warehouse, from_files(patterns))
+    return warehouse.publish(*changes, _logged(spark, "DELETE", counts))[STAGING_LOG]
+
+
+def restage_load(spark: SparkSession, data_dir: str, out_dir: str, *, patterns: Sequence[str]) -> DataFrame:
+    """Withdraw a bad load with `purge_staging` and stage its files again. Returns every staged or rejected line.
+
+    The numbers that the purge frees no longer count, and other lines keep theirs. `staging_log` gets the rows that each
+    table lost and gained.
+    """
+    purge_staging(spark, data_dir, out_dir, patterns=patterns)
+    purged = Warehouse(spark, out_dir)
+    stage_transactions(spark, data_dir, out_dir)
+    stage_assignments(spark, data_dir, out_dir)
+    warehouse = Warehouse(spark, out_dir)
+
+    none = F.lit(None)
+    contents = {
+        STAGED_TRANSACTIONS.name: ("TXN", "STAGED", F.col(STAGE_KEY), none),
+        STAGED_ASSIGNMENTS.name: ("ASIG", "STAGED", none, F.col("setnumber")),
+        REJECTED_TRANSACTIONS: ("TXN", "REJECTED", none, none),
+        REJECTED_ASSIGNMENTS: ("ASIG", "REJECTED", none, none),
+    }
+    lines, added = [], {}
+    for table, (kind, status, *numbers) in contents.items():
+        rows = warehouse.read(table)
+        added[table] = rows.count() - (purged.read(table).count() if table in purged else 0)
+        if table == STAGED_ASSIGNMENTS.name:
+            # Its other rows are copies of stored assignments, or came with a transaction line.
+            rows = rows.where(F.col("line_id").isNotNull() & F.col(STAGE_KEY).isNull())
+        lines.append(rows.select("line_id", F.lit(kind), "batchname", F.lit(status), from_files(patterns), *numbers))
+    warehouse.publish(_logged(spark, "INSERT", added))
+    return reduce(DataFrame.union, lines).toDF("id", "tipo", "batchname", "status", "reloaded", "stageseq", "setnumber")
 
 
 def archive_transactions(
@@ -178,9 +235,7 @@ def archive_transactions(
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
     resent = measured_keys(read_feed(office.lines, "TXN"), TRANSACTION_KEY)
-    with warehouse.publication() as publication:
-        moved, staying = _archive(publication, TRANSACTIONS.name, office.transactions, resent, process_id)
-        publication.write(*_assignment_changes(moved, staying))
+    warehouse.publish(*store.archive_live(office, resent, process_id))
 
     contents = [
         warehouse.read(name).withColumns({"kind": F.lit(kind), "place": F.lit(place)})
@@ -209,26 +264,21 @@ def stage_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, *
 
 def _stage_new_lines(office: BackOffice, process_id: int, part: str) -> None:
     warehouse = office.warehouse
-    lines = office.lines
-    if FEED_OUTCOMES in warehouse:
-        lines = not_matching(lines, warehouse.read(FEED_OUTCOMES).where(F.col("status") != feed.OFF), ["id"])
-    checked = materialize(feed.checked_lines(read_feed(lines, "TXN"), office.catalog, office.positions))
+    lines = _unstaged_transaction_lines(office, feed.OFF)
+    checked = materialize(feed.checked_lines(lines, office.catalog, office.positions))
     earlier = warehouse.read(STAGED_TRANSACTIONS.name) if STAGED_TRANSACTIONS.name in warehouse else None
     staged = _with_stage_keys(office, feed.lines_to_stage(checked, earlier))
     new_rows = feed.staged_rows(staged)
 
     with warehouse.publication() as publication:
-        moved, staying = _archive(publication, TRANSACTIONS.name, office.transactions, staged, process_id)
-        for table in new_rows:
-            if table in warehouse:
-                _archive(publication, table, warehouse.read(table), staged, process_id)
-        outcomes = feed.outcomes(checked, flag_matching(staged, moved, TRANSACTION_KEY, "replaces"))
-        written = publication.write(
-            *_assignment_changes(moved, staying),
+        moved = publication.write(
+            *store.archive_live(office, staged, process_id),
+            *store.archive_keys(warehouse, list(new_rows), staged, process_id),
             *(append(table, rows) for table, rows in new_rows.items()),
             append(REJECTED_TRANSACTIONS, feed.failed_lines(checked)),
-            append(FEED_OUTCOMES, outcomes, part),
-        )
+        )[history_of(TRANSACTIONS.name)]
+        outcomes = feed.outcomes(checked, flag_matching(staged, moved, TRANSACTION_KEY, "replaces"))
+        written = publication.write(append(FEED_OUTCOMES, outcomes, part))
         files = feed.file_counts(written[FEED_OUTCOMES]).withColumn(PROCESS, F.lit(process_id).cast("bigint"))
         publication.write(append(FEED_FILES, files, part))
 

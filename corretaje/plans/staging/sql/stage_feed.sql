@@ -27,7 +27,8 @@ checked AS (
     SELECT *,
         CASE
             WHEN NOT switched_on THEN 'OFF'
-            WHEN (len(orderid) BETWEEN 1 AND 40 AND eventtypeid <> '') IS NOT TRUE
+            WHEN (len(orderid) BETWEEN 1 AND 40 AND len(eventtypeid) BETWEEN 1 AND 40) IS NOT TRUE
+                OR len(moneda) > 255 OR len(comentario) > 255 OR len(batchname) > 90
                 OR linenumber IS NULL OR sublinenumber IS NULL OR fecha IS NULL OR importe IS NULL THEN 'INVALID'
             WHEN len(products) IS DISTINCT FROM 1 THEN 'NO_PRODUCT'
             WHEN len(positions) IS DISTINCT FROM 1 THEN 'NO_POSITION'

@@ -120,7 +120,8 @@ def test_numbering_is_dense_whatever_the_partitioning(frame, uncoalesced):
     for partitions in (1, 7):
         stored = frame(rows, "at int, id bigint").repartition(partitions)
         assert values(ordering.number_rows(stored, ["at", "id"], "n")) == expected
-    assert [tuple(row) for row in ordering.page(stored, ["at", "id"], 2, 1000).collect()] == expected[1000:2000]
+    second = ordering.page(ordering.number_rows(stored, ["at", "id"], "n"), "n", 2, 1000)
+    assert [tuple(row) for row in second.collect()] == expected[1000:2000]
 
 
 def test_keys_continue_exactly_above_the_highest_of_all_tables(frame):

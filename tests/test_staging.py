@@ -2,12 +2,13 @@ from datetime import date, datetime
 
 import pytest
 
+from corretaje.plans.operations.queries import purge_batch
 from corretaje.plans.staging import queries
 from corretaje.plans.staging.tables import STAGED_ASSIGNMENTS, STAGED_TRANSACTIONS
 from corretaje.sources.back_office import BackOffice, of_kind
 from corretaje.sources.schemas import TRANSACTIONS
 from corretaje.sources.warehouse import Warehouse
-from tests.building import line, values
+from tests.building import line, rows_written, values
 
 
 def key(order: str) -> dict:
@@ -133,3 +134,66 @@ def test_a_fetched_page_is_that_batch_in_order(spark, sample):
     assert 0 < len(batch) < 700
     page = queries.fetch_batch(spark, sample, batch_id=6, size=700).collect()
     assert [row.id for row in page] == [row.id for row in batch]
+
+
+def test_pages_share_one_numbering_until_the_lines_change(spark, tables, out):
+    data = tables(lineas_fichero=[sale("a")] * 5)
+    pages = [values(queries.fetch_batch(spark, data, out, batch_id=number, size=3), "id") for number in (1, 2)]
+    assert pages == [[1, 2, 3], [4, 5]]
+    assert rows_written(out, queries.LINE_NUMBERS) == 5
+    longer = tables(lineas_fichero=[sale("a")] * 7)
+    assert values(queries.fetch_batch(spark, longer, out, batch_id=2, size=3), "id") == [4, 5, 6]
+
+
+@pytest.fixture
+def history_with(tables):
+    """Writes a data folder with ten stored transactions in each of three months, and some feed lines."""
+    return lambda *lines: tables(
+        lineas_fichero=list(lines),
+        catalogo=[
+            {"tipo": "FLAG", "name": "CARGA_TXN", "genericboolean1": 1, "effectivestartdate": date(2024, 1, 1)},
+            {"tipo": "PRODUCT", "codigo": "11_01"},
+        ],
+        cs_position=[{"name": "agent", "titlename": "TTL_AG", "genericattribute1": "C1"}],
+        cs_salestransaction=[
+            {**stored(f"{month}-{n}", 1), "compensationdate": datetime(2024, month, 1), "batchname": f"load {month}"}
+            for month in (1, 2, 3)
+            for n in range(10)
+        ],
+    )
+
+
+def test_what_is_written_follows_the_load_and_not_the_history(spark, history_with, out):
+    facts = [TRANSACTIONS.name, queries.ASSIGNMENTS, STAGED_TRANSACTIONS.name, STAGED_ASSIGNMENTS.name]
+    written = []
+    for process, lines in enumerate([[sale("new")], [sale("new")], [sale("new"), sale("3-0")]]):
+        queries.stage_feed(spark, history_with(*lines), out, process_id=process)
+        written.append(rows_written(out, *facts) - sum(written))
+    assert written == [2 * 30 + 2, 0, 2 * 9 + 2]
+    for _ in range(2):
+        queries.stage_assignments(spark, history_with(), out)
+    assert rows_written(out, *facts) - sum(written) == 29
+
+
+def test_loads_purges_and_reloads_in_one_folder_leave_no_double_and_no_orphan(spark, history_with, out, published):
+    early = {**sale("off"), "createdate": datetime(2023, 1, 1)}
+    second_file = [{**sent, "batchname": "load 2"} for sent in (sale("b"), sale(""))]
+    data = history_with(early, sale("1-0"), sale("1-0"), *second_file, line("ASIG", **key("3-0"), positionname="new"))
+    queries.stage_feed(spark, data, out)
+    assert values(queries.stage_transactions(spark, data, out), "line_id") == [3, 4]
+
+    restaged = queries.restage_load(spark, data, out, patterns=["load 2"])
+    assert values(restaged, "id", "status", "stageseq", "setnumber") == [
+        (3, "STAGED", 31, None),
+        (4, "STAGED", 32, None),
+        (5, "REJECTED", None, None),
+        (6, "STAGED", None, 2),
+    ]
+    log = published(queries.STAGING_LOG).where("table_name = 'staged_transactions'")
+    assert values(log, "accion", "n_rows") == [("DELETE", 1), ("INSERT", 1)]
+
+    assert purge_batch(spark, data, out, patterns=["load 2"]).count() == 5
+    for table in Warehouse(spark, out):
+        assert "batchname" not in published(table).columns or published(table).where("batchname = 'load 2'").isEmpty()
+    live = values(published(TRANSACTIONS.name), "salestransactionseq")
+    assert values(published(queries.ASSIGNMENTS), "salestransactionseq") == live == [*range(2, 11), *range(21, 31)]
