@@ -151,13 +151,15 @@ def reloaded(
 ) -> DataFrame:
     """The portfolio with one line rebuilt from the latest movements of its feed, and `fixes` put back over that.
 
-    `origen` tells the rows apart: KEPT for other lines, LOADED and FIX.
+    `origen` tells the rows apart: KEPT for other lines, LOADED and FIX. Loaded rows get a stamp of their own, so that
+    the next reload does not take them for hand fixes.
     """
     key = _FEEDS[line].version_key
     versions = of_line(movements, line)
     load_times = versions.groupBy(*key).agg(F.max("createdate").alias("createdate"))
     latest = attach(versions, load_times, [*key, "createdate"], "left_semi", nulls_equal=True)
-    loaded = greatest_per(portfolio_rows(latest, catalog, line, run_time), IDENTIFYING_COLUMNS, ["fecha_fin"])
+    rows = portfolio_rows(latest, catalog, line, run_time).withColumns(stamp(codes.RELOAD_USER, run_time))
+    loaded = greatest_per(rows, IDENTIFYING_COLUMNS, ["fecha_fin"])
 
     def labelled(rows: DataFrame, origin: str) -> DataFrame:
         return rows.withColumn("origen", F.lit(origin))

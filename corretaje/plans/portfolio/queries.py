@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from corretaje import codes
 from corretaje.defaults import AS_OF, RUN_TIME
-from corretaje.functions.dates import Months
+from corretaje.functions.dates import Months, instant
 from corretaje.functions.text import like
 from corretaje.operators.edits import update_where
 from corretaje.operators.joins import attach, matching, not_matching
-from corretaje.operators.maintenance import back_up
+from corretaje.operators.maintenance import back_up, not_stored
 from corretaje.plans.portfolio import checks, loading, repairs, transfers
 from corretaje.plans.portfolio.repairs import POLICY_YEAR
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.schemas import PORTFOLIO
-from corretaje.sources.warehouse import append, replace, run_part
+from corretaje.sources.warehouse import Change, append, replace, run_part
 from corretaje.sources.workspace import materialize
 
 HAND_FIXED = "portfolio_hand_fixed"
@@ -27,15 +27,23 @@ FOR_REVIEW = "receipts_for_review"
 WITHOUT_MOVEMENT = "requests_without_movement"
 DATE_REPAIRS = "portfolio_date_repairs"
 REPAIR_OUTCOMES = "repair_outcomes"
+REPAIR_INSERTS = "portfolio_repair_inserts"
+FEED_LOADS = "portfolio_feed_loads"
+APPLIED_FIXES = "portfolio_applied_fixes"
 
 _ROW = ["num_poliza", "num_anualidad", "num_fianza", "cod_mediador", "cod_subclave"]
+_INSERTED_ROW = [*_ROW, "fecha_efecto"]
 _STAMP = ["modif_user", "modif_date"]
 
 
 def _add_feed(office: BackOffice, line: str, run_time: datetime) -> DataFrame:
+    """Finished loads are recorded in a table of their own, which outlasts any later rewrite of the portfolio."""
     rows = loading.portfolio_rows(office.movements, office.catalog, line, run_time)
-    changes = office.extend(PORTFOLIO, rows, part=f"{line}-{run_part(run_time)}")
-    return office.warehouse.publish(*changes)[PORTFOLIO.name]
+    run = f"{line}-{run_part(run_time)}"
+    if office.warehouse.has_part(FEED_LOADS, run):
+        return rows
+    record = office.spark.range(1, numPartitions=1).select(F.lit(line), instant(run_time)).toDF("ramo", "run_time")
+    return office.warehouse.publish(*office.extend(PORTFOLIO, rows), append(FEED_LOADS, record, run))[PORTFOLIO.name]
 
 
 def portfolio_from_credit(
@@ -60,13 +68,10 @@ def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reload(office: BackOffice, line: str, run_time: datetime) -> DataFrame:
     warehouse, run = office.warehouse, f"{line}-{run_part(run_time)}"
     back_up(warehouse, {PORTFOLIO.name: office.portfolio}, run_time.date())
-    # Loaded rows are stamped like hand-made ones, so a retry must go by the fixes that were saved the first time.
-    if not warehouse.has_part(HAND_FIXED, run):
-        warehouse.publish(append(HAND_FIXED, loading.hand_fixed_rows(office.portfolio, line), part=run))
-    fixes = warehouse.read(HAND_FIXED, [run])
+    fixes = warehouse.publish(append(HAND_FIXED, loading.hand_fixed_rows(office.portfolio, line), run))[HAND_FIXED]
     rows = loading.reloaded(office.portfolio, fixes, office.movements, office.catalog, line, run_time)
     stored = warehouse.publish(replace(PORTFOLIO.name, rows, notes=["origen"]))[PORTFOLIO.name]
-    return stored.select("origen", *loading.IDENTIFYING_COLUMNS)
+    return stored.select("origen", *loading.IDENTIFYING_COLUMNS, "modif_user")
 
 
 def reload_credit_portfolio(
@@ -89,6 +94,41 @@ def reload_surety_portfolio(
     return _reload(BackOffice(spark, data_dir, out_dir), codes.SURETY_LINE, run_time)
 
 
+def apply_portfolio_fixes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    fixes: str | DataFrame,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Replace whole credit policies by the rows of a fixes table, or Parquet path, in the portfolio's columns.
+
+    A credit policy that any fix row names loses all its rows, and every fix row is added as it is, so a surety fix
+    stands beside the old rows. The portfolio is backed up first, and the same fixes are applied once per run time.
+    Returns the old and the new rows, with KEEP, DELETE or INSERT in `accion`.
+    """
+    office = BackOffice(spark, data_dir, out_dir)
+    fixes = materialize(PORTFOLIO.conform(spark.read.parquet(fixes) if isinstance(fixes, str) else fixes))
+    checksum = fixes.agg(F.sum(F.xxhash64(*PORTFOLIO.columns).cast("decimal(38,0)"))).first()[0]
+    warehouse, run = office.warehouse, f"{run_part(run_time)}-{checksum}"
+
+    def labelled(rows: DataFrame, action: str) -> DataFrame:
+        return rows.select(F.lit(action).alias("accion"), *PORTFOLIO.columns)
+
+    if not warehouse.has_part(APPLIED_FIXES, run):
+        before = office.portfolio
+        back_up(warehouse, {PORTFOLIO.name: before}, run_time.date())
+        deleted = matching(loading.of_line(before, codes.CREDIT_LINE), fixes, ["num_poliza"])
+        warehouse.publish(
+            replace(PORTFOLIO.name, loading.replace_policies(before, fixes, codes.CREDIT_LINE)),
+            append(APPLIED_FIXES, labelled(deleted, "DELETE").union(labelled(fixes, "INSERT")), run),
+        )
+    shown = ["accion", "ramo", *_ROW, "p_intermediacion", "fecha_efecto", "activo", *_STAMP, "modif_source"]
+    kept = labelled(office.portfolio, "KEEP").select(shown).exceptAll(labelled(fixes, "KEEP").select(shown))
+    return kept.union(warehouse.read(APPLIED_FIXES, [run]).select(shown))
+
+
 def portfolio_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit rows that the feed does not explain, and that a reload would therefore change or lose."""
     office = BackOffice(spark, data_dir)
@@ -145,6 +185,19 @@ def _requests(office: BackOffice, *actions: str) -> DataFrame:
     return materialize(repairs.asking_for(repairs.repair_requests(office.receipts, office.portfolio), *actions))
 
 
+def _enqueue(office: BackOffice, requests: DataFrame) -> Change:
+    return append(QUEUE, not_stored(requests, office.warehouse, [QUEUE], {"id": "id"}))
+
+
+def _not_inserted_yet(office: BackOffice, rows: DataFrame) -> DataFrame:
+    """The rows but those that an earlier repair inserted and that are still active."""
+    if REPAIR_INSERTS not in office.warehouse:
+        return rows
+    active = office.portfolio.where(F.col("activo") == 1).select(_INSERTED_ROW)
+    standing = active.intersect(office.warehouse.read(REPAIR_INSERTS))
+    return materialize(attach(rows, standing, _INSERTED_ROW, "left_anti", nulls_equal=True))
+
+
 def repair_missing_year(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -156,11 +209,13 @@ def repair_missing_year(
     office = BackOffice(spark, data_dir, out_dir)
     requests = _requests(office, repairs.INSERT_YEAR)
     inserted = materialize(repairs.rows_to_insert(requests, office.movements, office.catalog, run_time))
-    queued = office.warehouse.publish(
+    queued = matching(requests, inserted, POLICY_YEAR)
+    office.warehouse.publish(
         *office.extend(PORTFOLIO, inserted),
-        append(QUEUE, matching(requests, inserted, POLICY_YEAR)),
+        append(REPAIR_INSERTS, inserted.select(_INSERTED_ROW)),
+        _enqueue(office, queued),
         replace(WITHOUT_MOVEMENT, not_matching(requests, inserted, POLICY_YEAR)),
-    )[QUEUE]
+    )
     term = ["fecha_efecto", "fecha_inicio", "fecha_fin", "cod_mediador", "cod_subclave", "p_intermediacion", "activo"]
     return attach(inserted.select(*POLICY_YEAR, *term, *_STAMP), repairs.receipt_id_lists(queued), POLICY_YEAR)
 
@@ -177,10 +232,12 @@ def repair_effective_date(
     if not warehouse.has_part(DATE_REPAIRS, run):
         requests = _requests(office, repairs.FIX_DATE)
         inserted = materialize(repairs.rows_to_insert(requests, office.movements, office.catalog, run_time))
+        new = _not_inserted_yet(office, inserted)
         with warehouse.publication() as publication:
             repaired = publication.write(
-                replace(PORTFOLIO.name, repairs.supersede(office.portfolio, inserted, run_time), notes=["accion"]),
-                append(QUEUE, matching(requests, inserted, POLICY_YEAR)),
+                replace(PORTFOLIO.name, repairs.supersede(office.portfolio, inserted, new, run_time), notes=["accion"]),
+                append(REPAIR_INSERTS, new.select(_INSERTED_ROW)),
+                _enqueue(office, matching(requests, inserted, POLICY_YEAR)),
             )[PORTFOLIO.name]
             publication.write(append(DATE_REPAIRS, repaired.where(F.col("accion").isNotNull()), part=run))
     shown = ["accion", *POLICY_YEAR, "fecha_efecto", "fecha_fin", "cod_mediador", "cod_subclave", "activo", *_STAMP]
@@ -195,7 +252,7 @@ def repair_cancelled(
     requests = _requests(office, repairs.REACTIVATE)
     stored = office.warehouse.publish(
         replace(PORTFOLIO.name, repairs.reactivate(office.portfolio, requests, run_time), notes=["repaired"]),
-        append(QUEUE, requests),
+        _enqueue(office, requests),
     )[PORTFOLIO.name]
     return stored.select("ramo", *_ROW, "activo", *_STAMP, "repaired")
 
@@ -208,11 +265,12 @@ def repair_all(office: BackOffice, run_time: datetime) -> DataFrame:
         requests = materialize(repairs.repair_requests(office.receipts, office.portfolio))
         inserted = materialize(repairs.rows_to_insert(requests, office.movements, office.catalog, run_time))
         reactivated = repairs.reactivate(office.portfolio, requests, run_time).drop("repaired")
-        actions = repairs.carried_out(requests, inserted)
+        actions, new = repairs.carried_out(requests, inserted), _not_inserted_yet(office, inserted)
         with warehouse.publication() as publication:
             repaired = publication.write(
-                replace(PORTFOLIO.name, repairs.supersede(reactivated, inserted, run_time).drop("accion")),
-                append(QUEUE, actions.where(F.col("accion") != repairs.MANUAL)),
+                replace(PORTFOLIO.name, repairs.supersede(reactivated, inserted, new, run_time).drop("accion")),
+                append(REPAIR_INSERTS, new.select(_INSERTED_ROW)),
+                _enqueue(office, actions.where(F.col("accion") != repairs.MANUAL)),
                 replace(FOR_REVIEW, repairs.asking_for(actions, repairs.MANUAL)),
             )[PORTFOLIO.name]
             publication.write(append(REPAIR_OUTCOMES, repairs.outcomes(actions, repaired), part=run))

@@ -114,12 +114,12 @@ def reactivate(portfolio: DataFrame, requests: DataFrame, run_time: datetime) ->
     return update_where(flagged, F.col("repaired"), {"activo": F.lit(1), **stamp(codes.MANUAL_USER, run_time)})
 
 
-def supersede(portfolio: DataFrame, inserted: DataFrame, run_time: datetime) -> DataFrame:
-    """The portfolio plus `inserted`, whose policy years lose their rows of any other start date to deactivation.
+def supersede(portfolio: DataFrame, right_rows: DataFrame, inserted: DataFrame, run_time: datetime) -> DataFrame:
+    """The portfolio plus `inserted`. The policy years of `right_rows` lose their rows of any other start date.
 
     `accion` is INSERT or DEACTIVATE on the rows that this touched.
     """
-    right_dates = inserted.select(*POLICY_YEAR, F.col("fecha_efecto").alias("right_date"))
+    right_dates = right_rows.select(*POLICY_YEAR, F.col("fecha_efecto").alias("right_date"))
     misdated = F.col("fecha_efecto") != F.col("right_date")
     deactivation = {"activo": F.lit(0), **stamp(codes.MANUAL_USER, run_time)}
     existing = update_where(attach(portfolio, right_dates, POLICY_YEAR), misdated, deactivation)

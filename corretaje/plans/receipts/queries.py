@@ -1,6 +1,6 @@
 """Entry points for premium receipts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.ml import PipelineModel
@@ -12,15 +12,15 @@ from corretaje.defaults import RUN_TIME
 from corretaje.functions.dates import instant
 from corretaje.operators.maintenance import delete_keys
 from corretaje.operators.search import Search, search
-from corretaje.plans.portfolio.queries import QUEUE, repair_all
 from corretaje.plans.receipts import lateness, loading, reprocessing
+from corretaje.plans.staging import store
 from corretaje.sources.back_office import BackOffice
-from corretaje.sources.schemas import RECEIPTS, TRANSACTIONS
+from corretaje.sources.schemas import RECEIPTS
 from corretaje.sources.warehouse import append, replace, run_part, unique_name
 from corretaje.sources.workspace import materialize
 
-HISTORY = "receipt_history"
-NOT_VALIDATED = "receipts_not_validated"
+HISTORY = store.RECEIPT_HISTORY
+NOT_VALIDATED = store.RECEIPTS_NOT_VALIDATED
 RELOAD_COUNTS = "receipt_reload_counts"
 REPROCESSED = "reprocessed_receipts"
 LATE_SCORES = "late_collection_scores"
@@ -100,27 +100,32 @@ def receipt_search(spark: SparkSession, data_dir: str, *, searches: Mapping[str,
 
 
 def reprocess_receipts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    ids: Sequence[int] | DataFrame | None = None,
+    portfolio: DataFrame | None = None,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Match the queued receipts to the repaired portfolio, and create their transactions and assignments.
+    """Match the unmatched receipts to the portfolio again, and create their transactions and assignments.
 
-    If no repair has queued any receipts yet, the portfolio is repaired first. The new transactions and the receipts'
-    new states are published together, once per run time. Returns each receipt's status and assignments.
+    `ids` limits this to some receipts, such as the table `receipts_to_reprocess` of a repair. The `portfolio` is by
+    default the current one, with whatever a repair has published to the same folder. The new transactions and the
+    receipts' new states are published together, once per run time. Returns each receipt's state and assignments.
     """
     office = BackOffice(spark, data_dir, out_dir)
     warehouse, run = office.warehouse, run_part(run_time)
     if not warehouse.has_part(REPROCESSED, run):
-        if QUEUE not in warehouse:
-            repair_all(office, run_time)
-        receipts, transactions = office.receipts, office.transactions
-        queued = materialize(reprocessing.queued_receipts(receipts, warehouse.read(QUEUE)))
-        holders = materialize(reprocessing.cover_holders(office.portfolio, queued))
-        rematched = materialize(reprocessing.rematch(queued, holders, transactions))
-        created = reprocessing.new_transactions(rematched, holders, transactions)
+        receipts = office.receipts
+        queue = receipts.where(F.col("id").isin(list(ids))) if isinstance(ids, Sequence) else ids
+        queued = materialize(reprocessing.queued_receipts(receipts, queue))
+        portfolio = office.portfolio if portfolio is None else portfolio
+        rematched = materialize(reprocessing.rematch(queued, portfolio, office.transactions))
         warehouse.publish(
-            *office.extend(TRANSACTIONS, created.drop("id")),
+            *store.add_transactions(office, reprocessing.new_transactions(rematched, store.taken_keys(office))),
             replace(RECEIPTS.name, reprocessing.marked_processed(receipts, rematched)),
-            append(REPROCESSED, reprocessing.outcomes(rematched, created), part=run),
+            append(REPROCESSED, reprocessing.outcomes(rematched), part=run),
         )
     return warehouse.read(REPROCESSED, [run])
 

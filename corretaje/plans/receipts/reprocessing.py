@@ -3,145 +3,134 @@
 A receipt movement becomes one transaction, assigned to the agents who hold its cover in proportion to their shares.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corretaje import codes
 from corretaje.codes import TRANSACTION_KEY
 from corretaje.functions import any_of, mapped
-from corretaje.functions.keys import position_name
+from corretaje.functions.amounts import WIDE
+from corretaje.functions.keys import is_bond, order_id, order_line, policy_number, position_name
 from corretaje.operators.edits import update_where
 from corretaje.operators.joins import attach, flag_matching, matching
 from corretaje.operators.ordering import allocate_keys
-from corretaje.plans.portfolio.repairs import COVER, by_cover, unmatched_receipts
-from corretaje.sources.schemas import TRANSACTIONS, copied
+from corretaje.sources.schemas import TIME, TRANSACTIONS, copied
 from corretaje.sources.slots import TRANSACTION_SLOTS
+from corretaje.sources.workspace import materialize
 
-CREATED = "CREATED"
-ALREADY_STORED = "ALREADY_STORED"
-SUPERSEDED = "SUPERSEDED"
-
-# For each movement type, the event of its transaction and the state that it leaves the receipt in.
-EVENTS = {"11": "EMISION", "13": "COBRO", "15": "ANULACION", "17": "DEVOLUCION"}
-RECEIPT_STATES = {"11": "PP", "13": "CB", "15": "AN", "17": "DV"}
-
-# An order's lines are 1 for the home risk and 2 for the export risk; a service fee takes lines 11 and 12.
-EXPORT_RISK = "RE"
-SERVICE_FEE = "Gastos de estudio"
-SERVICE_EVENT = "SERVICIO"
-SERVICE_LINE_OFFSET = 10
-
+INVALID = "INVALID"
+DUPLICATE = "DUPLICATE"
 PROCESSED = "PROCESADO"
 
-_DATED_COVER = [*COVER, "fecha_efecto_anualidad"]
-
-
-def _transaction_key() -> dict[str, Column]:
-    is_service = F.col("desc_tipo_recibo") == SERVICE_FEE
-    risk_line = F.when(F.col("cod_riesgo") == EXPORT_RISK, 2).when(F.col("cod_riesgo").isNotNull(), 1)
-    hyphen = F.lit("-")
-    return {
-        "orderid": F.concat(F.substring("cod_operacion", 1, 11), hyphen, "cod_aval", hyphen, "num_recibo"),
-        "linenumber": (risk_line + F.when(is_service, SERVICE_LINE_OFFSET).otherwise(0)).cast("bigint"),
-        "sublinenumber": F.col("num_mvto").cast("bigint"),
-        "eventtypeid": F.when(is_service, SERVICE_EVENT).otherwise(mapped("tipo_mvto", EVENTS)),
-    }
+_REQUIRED = [*TRANSACTION_KEY, "value", "compensationdate"]
+# A cover is a bond, in any country, or a policy year in one country.
+_COVER = ["num_poliza", "fecha_efecto", "is_bond", "cover", "country"]
+
+
+def queued_receipts(receipts: DataFrame, queue: DataFrame | None) -> DataFrame:
+    """The unmatched receipts, or those of them in the queue, with their cover and what their transaction must have."""
+    unmatched, bond = receipts.where(F.col("estadoreg") == codes.UNMATCHED), is_bond("cod_operacion")
+    return (unmatched if queue is None else matching(unmatched, queue, ["id"])).withColumns(
+        {
+            "num_poliza": policy_number("cod_operacion"),
+            "fecha_efecto": F.col("fecha_efecto_anualidad"),
+            "is_bond": bond,
+            "cover": F.when(bond, F.col("cod_aval")).otherwise(F.col("num_periodo")),
+            "country": F.when(bond, 0).otherwise(F.col("idpais")),
+            "orderid": order_id(),
+            "linenumber": order_line(),
+            "sublinenumber": F.col("num_mvto").cast("bigint"),
+            "eventtypeid": mapped("tipo_mvto", codes.MOVEMENT_EVENTS),
+            "value": F.col("importe_mvto_riesgo").try_cast(WIDE),
+            "compensationdate": F.col("fecha_datos").cast(TIME),
+        }
+    )
 
 
-def queued_receipts(receipts: DataFrame, queue: DataFrame) -> DataFrame:
-    """The receipts in the queue that are still unmatched, with their cover and their transaction key."""
-    return matching(unmatched_receipts(receipts), queue, ["id"]).withColumns(_transaction_key())
+def _holders(portfolio: DataFrame, queued: DataFrame) -> DataFrame:
+    """Per cover and data day that is asked for and matched: its product and `assignments`, one per paid position."""
+    kinds = F.stack(F.lit(2), F.lit(True), "num_fianza", F.lit(0), F.lit(False), "year", "idpais")
+    agent = F.when(F.col("cod_mediador") != codes.DIRECT_CHANNEL, position_name()).alias("positionname")
+    rows = (
+        portfolio.where(F.col("activo") == 1)
+        .withColumns({"year": F.col("num_anualidad").cast("bigint"), "codes": F.struct("cod_mediador", "cod_subclave")})
+        .select("*", agent, kinds.alias("is_bond", "cover", "country"))
+    )
+    merged = [F.min(name).alias(name) for name in ("idproduct", "codes")]
+    merged.append(F.max("p_intermediacion").alias("p_intermediacion"))
+    terms = matching(rows, queued, _COVER).groupBy(*_COVER, "positionname", "fecha_inicio").agg(*merged)
+    asked = queued.select(*_COVER, "fecha_datos").distinct()
+    started = attach(asked, terms, _COVER, "inner", where=F.col("fecha_inicio") <= F.col("fecha_datos"))
 
+    def assignment(held: Column, index: Column) -> Column:
+        code, subkey = held["codes"]["cod_mediador"], held["codes"]["cod_subclave"]
+        return F.struct(index + 1, held["positionname"], code, subkey, held["p_intermediacion"] / 100)
 
-def cover_holders(portfolio: DataFrame, queued: DataFrame) -> DataFrame:
-    """The agents on the active rows that have a queued receipt's cover and start date. Copies of a row count once."""
-    active = by_cover(portfolio.where(F.col("activo") == 1)).withColumnRenamed("fecha_efecto", "fecha_efecto_anualidad")
-    return (
-        matching(active, queued, _DATED_COVER)
-        .groupBy(*_DATED_COVER, "cod_mediador", "cod_subclave")
-        .agg(F.max("p_intermediacion").alias("share"), F.min("idproduct").alias("productid"))
-    )
+    paid = F.when(F.col("positionname").isNotNull(), F.struct("positionname", "codes", "p_intermediacion"))
+    assignments = F.transform(F.sort_array(F.collect_list(paid)), assignment).cast(TRANSACTIONS.types["assignments"])
+    covers = started.groupBy(*asked.columns, "positionname").agg(*merged).groupBy(*asked.columns)
+    return covers.agg(F.min("idproduct").alias("productid"), assignments.alias("assignments"))
 
 
-def rematch(queued: DataFrame, holders: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The queued receipts with a `status`.
+def rematch(queued: DataFrame, portfolio: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The queued receipts with their product, their assignments and an `estado`.
 
-    It is the first that applies of INVALID (incomplete key, date or amount), NO_COVER (no active row with the
-    receipt's start date), BAD_SHARES (the cover's shares add up to nothing, or to over 100), SUPERSEDED (a later
-    copy is queued too), ALREADY_STORED (its transaction exists) and CREATED.
+    That is the first that applies of INVALID (incomplete key, date or amount), NO_CARTERA (still no active row),
+    DUPLICATE (a stored transaction or a later receipt has the key), ENVIADA (it has an agent) and SIN MEDIADOR.
     """
-    covers = holders.groupBy(*_DATED_COVER).agg(F.sum(F.greatest("share", F.lit(0))).alias("shares"))
-    latest = queued.groupBy(*TRANSACTION_KEY).agg(F.max(F.struct("createdate", "id"))["id"].alias("latest_id"))
-    rows = attach(attach(queued, covers, _DATED_COVER), latest, TRANSACTION_KEY)
-    rows = flag_matching(rows, transactions, TRANSACTION_KEY, "stored")
-    incomplete = any_of(F.col(name).isNull() for name in (*TRANSACTION_KEY, "fecha_datos", "importe_mvto_riesgo"))
-    status = (
-        F.when(incomplete, "INVALID")
-        .when(F.col("shares").isNull(), "NO_COVER")
-        .when((F.col("shares") == 0) | (F.col("shares") > 100), "BAD_SHARES")
-        .when(F.col("id") != F.col("latest_id"), SUPERSEDED)
-        .when(F.col("stored"), ALREADY_STORED)
-        .otherwise(CREATED)
+    failure = F.when(any_of(map(F.isnull, _REQUIRED)), INVALID).when(F.isnull("assignments"), codes.UNMATCHED)
+    rows = attach(queued, _holders(portfolio, queued), [*_COVER, "fecha_datos"])
+    rows = materialize(rows.withColumn("estado", failure))
+    latest = rows.where(F.isnull("estado")).groupBy(*TRANSACTION_KEY).agg(F.max("id").alias("latest_id"))
+    rows = flag_matching(attach(rows, latest, TRANSACTION_KEY), transactions, TRANSACTION_KEY, "stored")
+    outcome = (
+        F.when(F.col("stored") | (F.col("id") != F.col("latest_id")), DUPLICATE)
+        .when(F.size("assignments") > 0, codes.SENT)
+        .otherwise(codes.WITHOUT_AGENT)
     )
-    return rows.withColumn("status", status).drop("latest_id", "stored", "shares")
-
-
-def _assignment_lists(holders: DataFrame, created: DataFrame) -> DataFrame:
-    """Product and `assignments` of the covers that get a transaction, whose agents share at most 100 percent."""
-    is_paid = position_name().isNotNull() & (F.col("cod_mediador") != codes.DIRECT_CHANNEL) & (F.col("share") > 0)
-    paid = F.sort_array(F.collect_list(F.when(is_paid, F.struct("cod_mediador", "cod_subclave", "share"))))
-
-    def assignment(agent: Column, index: Column) -> Column:
-        code, subkey = agent["cod_mediador"], agent["cod_subclave"]
-        return F.struct(index + 1, position_name(code, subkey), code, subkey, agent["share"] / 100)
-
-    covers = matching(holders, created, _DATED_COVER).groupBy(*_DATED_COVER)
-    return covers.agg(F.min("productid").alias("productid"), F.transform(paid, assignment).alias("assignments"))
+    return rows.withColumn("estado", F.coalesce("estado", outcome)).drop("latest_id", "stored")
 
 
-def new_transactions(rematched: DataFrame, holders: DataFrame, transactions: DataFrame) -> DataFrame:
-    """A transaction for each CREATED receipt, keyed above the stored ones, followed by the receipt's `id`."""
-    created = rematched.where(F.col("status") == CREATED)
-    assigned = attach(created, _assignment_lists(holders, created), _DATED_COVER)
-    keyed = allocate_keys(assigned, ["id"], "salestransactionseq", transactions.select("salestransactionseq"))
+def new_transactions(rematched: DataFrame, taken_keys: Sequence[DataFrame]) -> DataFrame:
+    """A transaction for each receipt that is matched and no duplicate, keyed above all the taken keys."""
+    created = rematched.where(F.col("estado").isin(codes.SENT, codes.WITHOUT_AGENT))
     slots = {
         **copied("num_recibo", "tipo_mvto", "cod_riesgo"),
         "num_poliza": F.substring("cod_operacion", 4, 8),
         "num_fianza": F.when(F.col("is_bond"), F.col("cod_aval")),
         "anualidad": "num_periodo",
-        "estado_txn_recibo": mapped("tipo_mvto", RECEIPT_STATES),
+        "estado_txn_recibo": mapped("tipo_mvto", codes.MOVEMENT_STATES),
         "id_situacion": "situacion_recibo",
         "cia": "idcompania",
         "sucursal": "idpais",
         "tomador": "nombre_empresa",
         "divisa": "iddivisa",
         "tpo_prima": "desc_tipo_recibo",
-        "ambito": F.when(F.col("cod_riesgo") == EXPORT_RISK, "EXTERIOR").otherwise("INTERIOR"),
+        "ambito": F.when(F.col("cod_riesgo") == codes.EXPORT_RISK, "EXTERIOR").otherwise("INTERIOR"),
         "fec_emisrec": "fecha_emision",
         "fec_cobro": "fecha_cobro",
         "fec_efecanua": "fecha_efecto_anualidad",
         "fec_cobro_situacion": "fecha_datos",
-        "fechadatos": "fecha_datos",
     }
     values = {
-        **copied("salestransactionseq", *TRANSACTION_KEY, "productid", "batchname", "assignments"),
+        **copied("salestransactionseq", *_REQUIRED, "productid", "batchname", "estado", "assignments"),
         **{TRANSACTION_SLOTS[name]: value for name, value in slots.items()},
-        "value": "importe_mvto_riesgo",
-        "estado": F.when(F.size("assignments") == 0, codes.WITHOUT_AGENT).otherwise(codes.PENDING),
     }
-    return TRANSACTIONS.shape(keyed, values, keep=["id"])
+    return TRANSACTIONS.shape(allocate_keys(created, ["id"], "salestransactionseq", *taken_keys), values)
 
 
 def marked_processed(receipts: DataFrame, rematched: DataFrame) -> DataFrame:
-    """The receipts' next state: those that now have a transaction, or a later copy, are no longer unmatched."""
-    settled = rematched.where(F.col("status").isin(CREATED, ALREADY_STORED, SUPERSEDED))
+    """The receipts' next state: those that now have a transaction, or are duplicates, are no longer unmatched."""
+    settled = rematched.where(~F.col("estado").isin(INVALID, codes.UNMATCHED))
     flagged = flag_matching(receipts, settled, ["id"], "settled")
     return update_where(flagged, F.col("settled"), {"estadoreg": F.lit(PROCESSED)}).drop("settled")
 
 
-def outcomes(rematched: DataFrame, created: DataFrame) -> DataFrame:
-    """Each receipt's status, once per assignment of its new transaction."""
-    assigned = created.select("id", "salestransactionseq", "productid", "estado", F.inline_outer("assignments"))
-    shown = assigned.drop("genericattribute2", "genericattribute3").withColumnRenamed("genericnumber1", "share")
-    judged = rematched.select("id", "status", "num_poliza", "num_periodo", *TRANSACTION_KEY, "importe_mvto_riesgo")
-    return judged.join(shown, "id", "left")
+def outcomes(rematched: DataFrame) -> DataFrame:
+    """Each receipt's state, once per assignment of its new transaction."""
+    assignment = F.explode_outer(F.when(F.col("estado") == codes.SENT, F.col("assignments")))
+    rows = rematched.withColumn("assignment", assignment)
+    share = F.col("assignment.genericnumber1").alias("cuota")
+    return rows.select("id", "estado", *_REQUIRED, "assignment.positionname", share)

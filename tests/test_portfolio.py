@@ -8,7 +8,10 @@ from corretaje.defaults import RUN_TIME
 from corretaje.plans.operations.queries import changes_since_backup, snapshot_restore
 from corretaje.plans.portfolio import queries
 from corretaje.plans.receipts.queries import reprocess_receipts
+from corretaje.plans.staging.queries import archive_transactions
 from corretaje.sources.back_office import BackOffice
+from corretaje.sources.schemas import SchemaError
+from corretaje.sources.warehouse import Warehouse
 from tests.building import bag, line, values
 
 START, WRONG = date(2024, 1, 1), date(2024, 2, 1)
@@ -35,12 +38,13 @@ def receipt(policy: int, modality: str = "215", **more) -> dict:
 
 def cover(policy: int, agent: str = "0001", share: int = 100, **more) -> dict:
     held = {"cod_mediador": agent, "cod_subclave": "0000", "p_intermediacion": Decimal(share), "activo": 1}
-    return {"num_poliza": policy, "num_anualidad": 1, "fecha_efecto": START, "idpais": 116, **held, **more}
+    term = {"num_anualidad": 1, "fecha_efecto": START, "fecha_inicio": START}
+    return {"num_poliza": policy, "idpais": 116, **term, **held, **more}
 
 
 def movement(policy: int, **more) -> dict:
     agent = {"idmediador": "2", "idsubclave": "0", "porc_intermediacion": Decimal(1)}
-    return {"num_poliza": policy, "num_anualidad": 1, "fecha_efecto": START, **agent, **more}
+    return {"num_poliza": policy, "num_anualidad": 1, "fecha_efecto": START, "idpais": 116, **agent, **more}
 
 
 @pytest.fixture
@@ -100,45 +104,94 @@ def test_the_three_repairs_one_by_one_equal_all_at_once(spark, broken, out, publ
 
 
 def test_reprocessed_receipts_leave_the_diagnosis(spark, broken):
-    outcomes = reprocess_receipts(spark, broken, out_dir=broken)
-    assert values(outcomes, "id", "status", "salestransactionseq", "orderid", "positionname", "share") == [
-        (MISSING, "CREATED", 1, "21500000001-0-1", "0002-0000", 1),
-        (MISDATED, "CREATED", 2, "21500000002-0-1", "0002-0000", 1),
-        (CANCELLED, "CREATED", 3, "21500000003-0-1", "0001-0000", 1),
+    queries.repair_and_requeue(spark, broken, out_dir=broken)
+    outcomes = reprocess_receipts(spark, broken, out_dir=broken, ids=Warehouse(spark, broken).read(queries.QUEUE))
+    assert values(outcomes, "id", "estado", "orderid", "positionname", "cuota") == [
+        (MISSING, "ENVIADA", "21500000001-0-1", "0002-0000", 1),
+        (MISDATED, "ENVIADA", "21500000002-0-1", "0002-0000", 1),
+        (CANCELLED, "ENVIADA", "21500000003-0-1", "0001-0000", 1),
     ]
     assert values(queries.diagnose_receipts(spark, broken), "id") == [UNFED, FOREIGN, BOND]
-    assert values(BackOffice(spark, broken).transactions, "value", "estado") == [(50, "PENDIENTE")] * 3
+    assert values(BackOffice(spark, broken).transactions, "salestransactionseq", "value") == [(1, 50), (2, 50), (3, 50)]
 
 
-def test_reprocessing_creates_each_transaction_once_and_only_for_a_sound_cover(spark, tables, out, published):
-    shared, direct, overassigned, stored = range(1, 5)
+def test_reprocessing_creates_each_transaction_once_under_a_key_never_used(spark, tables, out, published):
+    shared, direct, not_begun, stored = range(1, 5)
     stored_key = {"orderid": "21500000004-0-1", "linenumber": 1, "sublinenumber": 1, "eventtypeid": "EMISION"}
+    resent_key = {**stored_key, "orderid": "resent"}
     data = tables(
         movimiento_recibos=[
-            *(receipt(policy) for policy in (shared, shared, direct, overassigned, stored)),
+            *(receipt(policy) for policy in (shared, shared, direct, not_begun, stored)),
             receipt(shared, num_recibo=None),
-            receipt(shared, num_recibo=2, fecha_efecto_anualidad=None),
+            receipt(shared, num_recibo=2, idpais=131),
         ],
         cartera=[
-            *(cover(shared, agent, share, activo=0) for agent, share in [("0001", 60), ("0001", 60), ("0002", 40)]),
-            *(cover(overassigned, agent, activo=0) for agent in ("0001", "0002")),
-            cover(direct, "0000", activo=0),
-            cover(stored, activo=0),
+            *(cover(shared, agent, share) for agent, share in [("0001", 60), ("0001", 50), ("0002", 40)]),
+            cover(not_begun, fecha_inicio=WRONG),
+            cover(direct, "0000"),
+            cover(stored),
         ],
-        cs_salestransaction=[{"salestransactionseq": 70, **stored_key}],
+        cs_salestransaction=[{"salestransactionseq": 60, **stored_key}, {"salestransactionseq": 70, **resent_key}],
+        lineas_fichero=[line("TXN", **resent_key)],
     )
-    outcomes = reprocess_receipts(spark, data, out)
-    assert values(outcomes, "id", "status", "salestransactionseq", "estado", "setnumber", "share") == [
-        (1, "SUPERSEDED", None, None, None, None),
-        (2, "CREATED", 71, "PENDIENTE", 1, Decimal("0.6")),
-        (2, "CREATED", 71, "PENDIENTE", 2, Decimal("0.4")),
-        (3, "CREATED", 72, "SIN MEDIADOR", None, None),
-        (4, "BAD_SHARES", None, None, None, None),
-        (5, "ALREADY_STORED", None, None, None, None),
-        (6, "INVALID", None, None, None, None),
-        (7, "NO_COVER", None, None, None, None),
+    archive_transactions(spark, data, out)
+    assert values(reprocess_receipts(spark, data, out), "id", "estado", "positionname", "cuota") == [
+        (1, "DUPLICATE", None, None),
+        (2, "ENVIADA", "0001-0000", Decimal("0.6")),
+        (2, "ENVIADA", "0002-0000", Decimal("0.4")),
+        (3, "SIN MEDIADOR", None, None),
+        (4, "NO_CARTERA", None, None),
+        (5, "DUPLICATE", None, None),
+        (6, "INVALID", None, None),
+        (7, "NO_CARTERA", None, None),
     ]
     assert values(published("movimiento_recibos").where("estadoreg = 'NO_CARTERA'"), "id") == [4, 6, 7]
+    assert values(published("cs_salestransaction"), "salestransactionseq") == [60, 71, 72]
+    assert values(published("cs_transactionassignment"), "salestransactionseq", "setnumber") == [(71, 1), (71, 2)]
+
+
+def test_a_second_repair_inserts_and_queues_nothing_twice(spark, broken, out, published):
+    queries.repair_effective_date(spark, broken, out)
+    queries.repair_and_requeue(spark, broken, out)
+    assert values(published("cartera").where(f"num_poliza = {MISDATED} AND activo = 1"), "fecha_efecto") == [START]
+    assert values(published(queries.QUEUE), "id") == [MISSING, MISDATED, CANCELLED]
+
+
+@pytest.mark.parametrize(
+    ("reload", "ramo", "sent"),
+    [(queries.reload_credit_portfolio, "CREDITO", "{}"), (queries.reload_surety_portfolio, "CAUCION", "{}-0")],
+)
+def test_a_later_reload_takes_the_feeds_changes_and_keeps_hand_fixes(spark, tables, out, reload, ramo, sent):
+    def feed(agent: int, *policies: int) -> str:
+        return tables(movimiento_polizas=[movement(n, ramo=ramo, idmediador=sent.format(agent)) for n in policies])
+
+    reload(spark, feed(7, 1, 2), out)
+    queries.correct_policy(spark, feed(7), out, policy=1, active=False)
+    assert values(reload(spark, feed(8, 1, 2, 3), out), "num_poliza", "origen", "cod_mediador", "modif_user") == [
+        (1, "FIX", "0007", "MANUAL"),
+        (2, "LOADED", "0008", "CARGA"),
+        (3, "LOADED", "0008", "CARGA"),
+    ]
+
+
+def test_a_load_is_not_repeated_after_the_portfolio_was_rewritten(spark, tables, out, published):
+    data = tables(movimiento_polizas=[movement(1)])
+    for job in (queries.portfolio_from_credit, queries.fix_zero_shares, queries.portfolio_from_credit):
+        job(spark, data, out)
+    assert values(published("cartera"), "num_poliza") == [1]
+
+
+def test_fixes_replace_credit_policies_once_and_must_fit_the_portfolio(spark, tables, out, published):
+    data = tables(cartera=[cover(1), cover(1, num_anualidad=2), cover(2), cover(3, ramo="CAUCION")])
+    fixes = tables(cartera=[cover(1, "0009"), cover(3, "0009", ramo="CAUCION")]) + "/cartera.parquet"
+    with pytest.raises(SchemaError, match="activo is missing"):
+        queries.apply_portfolio_fixes(spark, data, out, fixes=spark.read.parquet(fixes).drop("activo"))
+    for _ in range(2):
+        actions = values(queries.apply_portfolio_fixes(spark, data, out, fixes=fixes), "accion", "num_poliza")
+        assert actions == [("DELETE", 1), ("DELETE", 1), ("INSERT", 1), ("INSERT", 3), ("KEEP", 2), ("KEEP", 3)]
+    held = values(published("cartera"), "num_poliza", "cod_mediador")
+    assert held == [(1, "0009"), (2, "0001"), (3, "0001"), (3, "0009")]
+    assert published("cartera_bkp_20241105").count() == 4
 
 
 def test_a_reload_saves_the_old_table_and_keeps_corrections(spark, tables, out, published):
@@ -155,7 +208,7 @@ def test_a_reload_saves_the_old_table_and_keeps_corrections(spark, tables, out,
 
 
 def test_feed_rows_are_added_to_a_copy_of_the_portfolio(spark, tables, out, published):
-    surety = movement(3, ramo="CAUCION", idmediador="12-3-4")
+    surety = movement(3, ramo="CAUCION", idmediador="12-3-4", idpais=None)
     data = tables(cartera=[cover(1)], movimiento_polizas=[movement(2, idpais=28), surety])
     queries.portfolio_from_credit(spark, data, out)
     queries.portfolio_from_surety(spark, data, out)
