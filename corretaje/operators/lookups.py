@@ -5,7 +5,7 @@ request once, with a struct that holds the number of `matches` and, if that is o
 may be null where nothing matches, so read the number with `matches`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -81,6 +81,46 @@ def timeline(
     return stretches.dropna(subset="valid_to").select(*key, "valid_from", "valid_to", found)
 
 
+def greatest_timeline(versions: DataFrame, key: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Like `timeline`, but `found` holds the greatest of each value among the versions that are valid.
+
+    No version is paired with the days in it. Counted in binary, a version's first and last day lie in two neighbouring
+    blocks of 2^level days: it runs to the end of one and from the start of the other. Within a block, the greatest is
+    thus a running maximum, forwards or backwards, and a day need only be looked up at the few levels in use.
+    """
+    start, end = F.col("effectivestartdate"), F.col("effectiveenddate")
+
+    def number(day: Column) -> Column:
+        return F.unix_date(day).cast("bigint") + 2**31
+
+    level = F.length(F.bin(number(start).bitwiseXOR(number(end) - 1))) - 1
+    offers = versions.where(start < end).select(*key, start, end, level.alias("_own_level"), *_named(values))
+    is_forwards, is_own = F.col("_forwards"), F.col("_level") == F.col("_own_level")
+    marks = [
+        F.struct(day.alias("valid_from"), F.lit(is_offer).alias("_is_offer"))
+        for day, is_offer in [(F.when(is_forwards, start).otherwise(end - 1), True), (start, False), (end, False)]
+    ]
+    marked = (
+        offers.withColumn("_levels", F.collect_set("_own_level").over(Window.partitionBy(*key)))
+        .withColumn("_level", F.explode("_levels"))
+        .withColumn("_forwards", F.explode(F.array(F.lit(True), F.lit(False))))
+        .select("*", F.inline(F.array(*marks)))
+        .where(is_own | ~F.col("_is_offer"))
+        .withColumn("_day", number(F.col("valid_from")))
+    )
+    block = Window.partitionBy(*key, "_level", "_forwards", F.expr("shiftright(_day, _level)"))
+    so_far = block.orderBy(F.when(is_forwards, F.col("_day")).otherwise(-F.col("_day")))
+    running = {name: F.max(F.when(F.col("_is_offer"), F.col(name))).over(so_far) for name in values}
+    days = marked.withColumns(running).where(~F.col("_is_offer")).groupBy(*key, "valid_from")
+    stretches = days.agg(F.struct(*_named({name: F.max(name) for name in values})).alias(FOUND))
+    next_day = F.lead("valid_from").over(Window.partitionBy(*key).orderBy("valid_from"))
+    return stretches.withColumn("valid_to", next_day).dropna(subset="valid_to")
+
+
+def _named(values: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in values.items()]
+
+
 def lookup_as_of(rows: DataFrame, stretches: DataFrame, on: JoinKeys, day: ColumnOrName, name: str) -> DataFrame:
     """Add the struct `name`: what a timeline holds for each row's key on the row's day.
 

@@ -11,7 +11,7 @@ from corretaje.functions.keys import principal_of
 from corretaje.operators.edits import difference
 from corretaje.operators.joins import attach, not_matching
 from corretaje.plans.portfolio.loading import of_line, stamp
-from corretaje.sources.schemas import RATE_PLANS, copied
+from corretaje.sources.schemas import RATE_PLANS, Table, copied
 
 # The product family that every surety plan prices, and the source that copied plan rows are marked with.
 SURETY_FAMILY = "091"
@@ -19,17 +19,41 @@ COPY_SOURCE = "COPIA"
 
 _PLAN_CONTENT = "idproduct productname effectivestartdate effectiveenddate p_emision p_renovacion ramo".split()
 
+# A commission sheet has the columns of the plan table but for the stamps.
+SHEET = Table("sheet", {name: RATE_PLANS.types[name] for name in ["positionname", *_PLAN_CONTENT]})
 
-def _as_copies(rows: DataFrame, run_time: datetime) -> DataFrame:
+
+def _plan_rows(rows: DataFrame, user: str, source: str, run_time: datetime) -> DataFrame:
     values = {
         **copied("positionname", *_PLAN_CONTENT),
-        **stamp(codes.ADMINISTRATOR, run_time),
+        **stamp(user, run_time),
         "createdate": instant(run_time),
-        "modif_source": F.lit(COPY_SOURCE),
+        "modif_source": F.lit(source),
     }
     return RATE_PLANS.shape(rows, values)
 
 
+def _as_copies(rows: DataFrame, run_time: datetime) -> DataFrame:
+    return _plan_rows(rows, codes.ADMINISTRATOR, COPY_SOURCE, run_time)
+
+
+def sheet_rows(sheet: DataFrame, name: str, plans: DataFrame, run_time: datetime) -> DataFrame:
+    """New plan rows: those of the sheet that were not loaded from it before.
+
+    `n_overlaps` counts the existing rows of the same position and product that share a day with each.
+    """
+    loaded = plans.where(F.col("modif_source") == name).select(SHEET.columns).distinct()
+    fresh = attach(SHEET.conform(sheet), loaded, SHEET.columns, "left_anti", nulls_equal=True)
+    rows = _plan_rows(fresh, codes.SHEET_USER, name, run_time)
+
+    plan, term = ["positionname", "idproduct"], ["effectivestartdate", "effectiveenddate"]
+    existing = plans.groupBy(*plan, *term).count().toDF(*plan, "start", "end", "copies")
+    overlaps = (F.col("start") < F.col("effectiveenddate")) & (F.col("end") > F.col("effectivestartdate"))
+    pairs = attach(rows.select(*plan, *term).distinct(), existing, plan, "inner", where=overlaps)
+    counts = pairs.groupBy(*plan, *term).agg(F.sum("copies").alias("n_overlaps"))
+    return attach(rows, counts, [*plan, *term]).fillna({"n_overlaps": 0})
+
+
 def copies_for_subkeys(plans: DataFrame, agents: DataFrame, run_time: datetime) -> DataFrame:
     """New plan rows: for each position without any, the distinct rows of its principal, expired ones too."""
     targets = not_matching(agents.select("positionname").distinct(), plans, ["positionname"])

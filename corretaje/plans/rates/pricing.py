@@ -1,6 +1,6 @@
 """Which rate applies: the policy's special rate, else the agent's plan, else the product's default."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corretaje.functions import holds
@@ -9,10 +9,11 @@ from corretaje.functions.dates import in_effect
 from corretaje.functions.fields import read_integer
 from corretaje.functions.keys import position_name, product_family
 from corretaje.operators.joins import attach
-from corretaje.operators.lookups import FOUND, lookup_as_of
+from corretaje.operators.lookups import FOUND, greatest_timeline, lookup_as_of
 from corretaje.plans.commissions.statistics import commissions
 from corretaje.sources.catalog import live_entries
 from corretaje.sources.slots import TRANSACTION_SLOTS
+from corretaje.sources.workspace import materialize
 
 # The two rates, for new business and for renewals, as they end the names of their columns.
 RATES = ("emision", "renovacion")
@@ -27,21 +28,10 @@ def _plan_timeline(plans: DataFrame) -> DataFrame:
 
     Overlaps are settled here, among the plan's distinct terms, so the rows to be priced are never multiplied.
     """
-    terms = (
-        plans.where(F.col("effectivestartdate") < F.col("effectiveenddate"))
-        .groupBy(*_PLAN, *_TERM)
-        .agg(*(F.max(f"p_{rate}").alias(rate) for rate in RATES))
-    )
-    turning_days = plans.select(*_PLAN, F.explode(F.array(*_TERM)).alias("valid_from")).dropna().distinct()
-
-    def winner(rate: str) -> Column:
-        competes = in_effect(F.col("valid_from")) & F.col(rate).isNotNull()
-        return F.max(F.when(competes, F.struct("effectivestartdate", rate)))[rate].alias(rate)
-
-    both_winners = F.struct(*map(winner, RATES)).alias(FOUND)
-    winners = turning_days.join(terms, _PLAN).groupBy(*_PLAN, "valid_from").agg(both_winners)
-    next_day = F.lead("valid_from").over(Window.partitionBy(*_PLAN).orderBy("valid_from"))
-    return winners.withColumn("valid_to", next_day).dropna(subset="valid_to")
+    terms = plans.dropna(subset=_PLAN).groupBy(*_PLAN, *_TERM).agg(*(F.max(f"p_{rate}").alias(rate) for rate in RATES))
+    claims = {rate: F.when(F.col(rate).isNotNull(), F.struct("effectivestartdate", rate)) for rate in RATES}
+    winners = F.struct(*(F.col(FOUND)[rate][rate].alias(rate) for rate in RATES))
+    return materialize(greatest_timeline(terms, _PLAN, claims).withColumn(FOUND, winners))
 
 
 def price(rows: DataFrame, plans: DataFrame, catalog: DataFrame, day: str) -> DataFrame:

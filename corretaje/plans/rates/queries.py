@@ -3,16 +3,17 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corretaje.defaults import AS_OF, RUN_TIME
 from corretaje.plans.rates import coverage, pricing, special
+from corretaje.plans.rates.coverage import SHEET
+from corretaje.plans.staging.store import RATE_QUARANTINE
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.schemas import PORTFOLIO, RATE_PLANS
 from corretaje.sources.warehouse import replace
 from corretaje.sources.workspace import materialize
 
-RATE_QUARANTINE = "special_rate_quarantine"
-
 _UPDATED_COLUMNS = """
     idmodalidad num_poliza num_anualidad num_fianza cod_mediador cod_subclave
     p_especial_emision p_especial_renovacion fecha_fin modif_user modif_date updated
@@ -81,6 +82,30 @@ def copy_rate_plan(
     return office.warehouse.publish(*office.extend(RATE_PLANS, copies))[RATE_PLANS.name]
 
 
+def load_rate_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    sheet: str | DataFrame | list[tuple],
+    name: str,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Add a commission sheet to the plans. Returns all plan rows, marked if `added`, with what the new ones overlap.
+
+    The sheet is a Parquet path, a table or literal rows of: positionname, idproduct, productname, effectivestartdate,
+    effectiveenddate, p_emision, p_renovacion, ramo. No existing row is closed, and loading it again adds nothing.
+    """
+    if not isinstance(sheet, DataFrame):
+        sheet = spark.read.parquet(sheet) if isinstance(sheet, str) else spark.createDataFrame(sheet, SHEET.ddl)
+    office = BackOffice(spark, data_dir, out_dir)
+    existing = office.rate_plans
+    added = materialize(coverage.sheet_rows(sheet, name, existing, run_time))
+    office.warehouse.publish(*office.extend(RATE_PLANS, added.drop("n_overlaps")))
+    new_rows = added.select(*RATE_PLANS.columns, F.lit(True).alias("added"), "n_overlaps")
+    return existing.withColumn("added", F.lit(False)).unionByName(new_rows, allowMissingColumns=True)
+
+
 def agents_without_plan(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, house_broker: str = "0007"
 ) -> DataFrame:

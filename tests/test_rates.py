@@ -1,7 +1,11 @@
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from random import Random
+
+import pytest
 
 from corretaje.plans.rates import queries
+from corretaje.sources.schemas import SchemaError
 from tests.building import values
 
 DAY = date(2024, 6, 1)
@@ -77,3 +81,56 @@ def test_one_position_takes_the_plan_rows_that_it_lacks_from_another(spark, tabl
 
     assert copy() == [("0002-0000", "091", "COPIA")]
     assert copy() == []
+
+
+def test_the_latest_start_wins_among_thousands_of_overlapping_terms(spark, tables):
+    random, first = Random(1), date(1965, 1, 1)
+    starts = [random.randrange(4000) for _ in range(3000)]
+    terms = [(start, start + random.choice([0, 1, 1, 2, 3, 8, 70]), Decimal(random.randrange(99))) for start in starts]
+    terms.append((1000, 3000, Decimal(1)))
+    data = tables(
+        cartera=[cover(day, "215NG", fecha_efecto=first + timedelta(day)) for day in range(-1, 4100)],
+        plan_comisionamiento=[
+            plan("215", str(rate), effectivestartdate=first + timedelta(start), effectiveenddate=first + timedelta(end))
+            for start, end, rate in terms
+        ],
+    )
+    assert values(queries.commission_rate(spark, data), "num_poliza", "rate_emision") == [
+        (day, max(((start, rate) for start, end, rate in terms if start <= day < end), default=[None])[-1])
+        for day in range(-1, 4100)
+    ]
+
+
+def test_applied_rates_are_set_beside_each_tier(spark, tables):
+    def sale(policy: str, product: str) -> dict:
+        sold = {"productid": product, "compensationdate": datetime(2024, 6, 1, 23)}
+        return {"genericattribute1": policy, "genericnumber3": Decimal(1), **sold}
+
+    applied = ["0.05004", "0.20005", "0.4", "0.4", None, "0.1"]
+    data = tables(
+        cs_salestransaction=[sale("007", "215NG"), *(sale("8", code) for code in ("215NG", "999NG", "x", "215NG"))],
+        cs_credit=[{"salestransactionseq": n, "genericnumber1": r and Decimal(r)} for n, r in enumerate(applied, 1)],
+        modificar_mediador=[{"positionname": "0001-0000"}],
+        cartera=[cover(7, num_anualidad=1, num_fianza=0, p_especial_emision=Decimal("0.05"))],
+        plan_comisionamiento=[plan("215", "0.2", effectivestartdate=DAY), plan("999", "0.9", effectiveenddate=DAY)],
+        catalogo=[{"tipo": "TARIFF", "codigo": "999NG", "p_emision": Decimal("0.4")}],
+    )
+    assert values(queries.audit_applied_rates(spark, data), "creditseq", "rate_source", "differs") == [
+        (1, "SPECIAL", False),
+        (2, "PLAN", True),
+        (3, "DEFAULT", False),
+        (4, "NONE", False),
+        (5, "PLAN", False),
+    ]
+
+
+def test_a_sheet_is_added_once_with_its_overlaps_and_must_fit_the_plans(spark, tables, out, published):
+    data = tables(plan_comisionamiento=[*[plan("215", "0.1")] * 2, plan("215", "0.1", effectiveenddate=DAY)])
+    sheet = [("0001-0000", code, None, DAY, date(2025, 1, 1), Decimal(1), None, "CREDITO") for code in ("215", "x")]
+    with pytest.raises(SchemaError):
+        queries.load_rate_sheet(spark, data, out, sheet=spark.range(1), name="June")
+    loaded = queries.load_rate_sheet(spark, data, out, sheet=sheet, name="June")
+    shown = values(loaded, "added", "idproduct", "n_overlaps", "modif_source")
+    assert shown == [*[(False, "215", None, None)] * 3, (True, "215", 2, "June"), (True, "x", 0, "June")]
+    assert values(queries.load_rate_sheet(spark, data, out, sheet=sheet, name="June"), "added") == [False] * 5
+    assert published("plan_comisionamiento").count() == 5
