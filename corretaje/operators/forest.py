@@ -70,7 +70,7 @@ def _double(state: DataFrame, kept: Sequence[str], measures: Sequence[str]) -> D
         .groupBy("ahead")
         .agg(F.struct(F.count("*").alias("senders"), *(F.try_sum(name).alias(name) for name in totals)).alias("inflow"))
     )
-    joined = attach(attach(state, onward, {"node": "ahead"}), inflow, {"ahead": "node"})
+    joined = attach(state, onward, {"node": "ahead"}).join(inflow.withColumnRenamed("ahead", "node"), "node", "left")
     # Inside a loop the totals circle and may overflow, which does no harm: they are replaced at the end.
     grown = [
         F.try_add(F.col(name), F.coalesce(F.col("inflow")[name], F.lit(0))).try_cast(data_type).alias(name)

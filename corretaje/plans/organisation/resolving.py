@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from corretaje.functions import any_of, holds
 from corretaje.functions.dates import is_live
-from corretaje.operators.edits import update_where
 from corretaje.operators.joins import attach, flag_matching
 from corretaje.operators.lookups import FOUND, OK, lookup_as_of, lookup_status, matches, timeline
 from corretaje.sources.catalog import live_entries
+from corretaje.sources.workspace import materialize
 
 # Titles with a special part in the lookups, and the prefix of the titles that belong to no business unit.
 BROKER = "TTL_CO_CORREDOR"
@@ -84,22 +84,24 @@ def by_code(requests: DataFrame, positions: DataFrame, *, open_ended_managers: b
     return _position_and_managers(requests, agents, positions, {CODE: "codigo"}, open_ended_managers)
 
 
-def _selling_chains(requests: DataFrame, positions: DataFrame) -> DataFrame:
-    """For the requests whose code is a collector's (`named`): the chain of the same payee's open selling position."""
-    agents = _during_role(positions.where(F.col("titlename") != BROKER), CODE, ["name", "titlename", "payeeseq"])
-    named = lookup_as_of(requests, agents, {CODE: "codigo"}, "fecha", "named")
-    collected = named.where(F.col("named.titlename") == COLLECTOR)
+def _with_agent(requests: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add the lookup `agent` by code, brokers aside, and its `payeeseq`."""
+    agents = _during_role(positions.where(F.col("titlename") != BROKER), CODE, [*_AGENT, "payeeseq"])
+    return lookup_as_of(requests, agents, {CODE: "codigo"}, "fecha", "agent").select("*", "agent.payeeseq")
 
+
+def _selling_chains(collected: DataFrame, positions: DataFrame) -> DataFrame:
+    """For requests that name a collector (`named`, `payeeseq`): the chain of the same payee's open selling position."""
     live = positions.where(is_live())
     selling = live.where(F.col(ROLE_END).isNull() & ~F.col("titlename").isin(BROKER, COLLECTOR))
-    targets = timeline(selling, ["payeeseq"], _AGENT)
-    found = lookup_as_of(collected, targets, {"payeeseq": "named.payeeseq"}, "fecha", "agent")
+    found = lookup_as_of(collected, timeline(selling, ["payeeseq"], _AGENT), ["payeeseq"], "fecha", "agent")
     return _chain(found, timeline(live, ["positionseq"], _MANAGER), "named")
 
 
 def past_collectors(requests: DataFrame, positions: DataFrame) -> DataFrame:
     """Where the requests that name a collector go. Without exactly one selling position, they stay with it."""
-    return _selling_chains(requests, positions).select(
+    named = _with_agent(requests, positions).withColumnRenamed("agent", "named")
+    return _selling_chains(named.where(F.col("named.titlename") == COLLECTOR), positions).select(
         "id",
         F.col("named.name").alias("collector"),
         "status",
@@ -112,15 +114,19 @@ def past_collectors(requests: DataFrame, positions: DataFrame) -> DataFrame:
 def paid_positions(requests: DataFrame, positions: DataFrame) -> DataFrame:
     """`by_code`, with a collector's chain replaced by that of its selling position (`redirected`).
 
-    If that second lookup fails, the collector's chain stays and the request takes the failure as its status.
+    If that second lookup fails, the collector's chain stays and the request takes the failure as its status. Every
+    request is resolved once, and only those of collectors go on.
     """
-    direct = by_code(requests, positions)
-    chain = direct.drop("id", "status").columns
-    redirects = _selling_chains(requests, positions).select("id", F.struct("status", *chain).alias("redirect"))
-    outcome = F.when(F.col("status") == OK, F.col("redirect.status"))
-    replacement = {name: F.col("redirect")[name] for name in chain}
-    replaced = update_where(direct.join(redirects, "id", "left"), outcome == OK, replacement, flag="redirected")
-    return replaced.withColumn("status", F.coalesce(outcome, "status")).drop("redirect")
+    managers = _during_role(positions.where(F.col(ROLE_END).isNotNull()), "positionseq", _MANAGER)
+    for_redirect = ["fecha", "fecha_jerarquia", "payeeseq"]
+    direct = materialize(_chain(_with_agent(requests, positions), managers, *for_redirect))
+    chain, is_collector = direct.drop("id", "status", *for_redirect).columns, holds(F.col("titlename") == COLLECTOR)
+
+    collected = direct.where(is_collector).select("id", *for_redirect, F.struct(*chain).alias("named"))
+    is_found = F.col("status") == OK
+    shown = [F.when(is_found, F.col(name)).otherwise(F.col("named")[name]) for name in chain]
+    redirects = _selling_chains(collected, positions).select("id", "status", *shown, is_found)
+    return direct.where(~is_collector).select("id", "status", *chain, F.lit(False).alias("redirected")).union(redirects)
 
 
 def unit_members(positions: DataFrame) -> DataFrame:
@@ -162,13 +168,15 @@ def _broker_timeline(live: DataFrame) -> DataFrame:
         & (edge["effectivestartdate"] < edge["effectiveenddate"])
     )
     children = timeline(live, ["name"]).where(matches(FOUND) > 0)
-    routes = attach(edges, children, {"name": edge["childpositionname"]}, "inner")
+    start = F.greatest("effectivestartdate", edge["effectivestartdate"], "valid_from")
+    end = F.least("effectiveenddate", edge["effectiveenddate"], "valid_to")
+    routes = attach(edges, children, {"name": edge["childpositionname"]}, "inner", where=start < end)
     return timeline(
         routes.withColumns({"broker": edge["childpositionname"], "child_versions": matches(FOUND)}),
         ["name"],
         ["broker"],
-        start=F.greatest("effectivestartdate", edge["effectivestartdate"], "valid_from"),
-        end=F.least("effectiveenddate", edge["effectiveenddate"], "valid_to"),
+        start=start,
+        end=end,
         copies="child_versions",
     )
 
