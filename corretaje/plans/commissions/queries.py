@@ -10,8 +10,8 @@ from corretaje.plans.commissions import closing, reports, statistics
 from corretaje.plans.commissions.points import rolling_points
 from corretaje.sources import schemas
 from corretaje.sources.back_office import BackOffice
-from corretaje.sources.catalog import of_months, period_parts
-from corretaje.sources.sheets import SHEET_OPTIONS
+from corretaje.sources.catalog import period_parts
+from corretaje.sources.sheets import write_sheets
 from corretaje.sources.warehouse import append, replace_parts
 
 RESULTS = "commission_results"
@@ -108,8 +108,7 @@ def month_end_close(
 def freeze_months(office: BackOffice, months: Months) -> None:
     """Store the main report of some months, or of all, in place of what was stored for them."""
     catalog = office.catalog
-    credits = of_months(office.credits, catalog, months)
-    results = reports.premium_results(credits, office.transactions, office.agents, catalog)
+    results = reports.premium_results(office.credits, office.transactions, office.agents, catalog, months)
     # Rebalancing gathers each period in few files, and still splits a large one over many tasks.
     by_period = schemas.require_values(results, ["periodseq", "creditseq"]).hint("rebalance", "periodseq")
     office.warehouse.publish(replace_parts(RESULTS, by_period, F.col("periodseq"), period_parts(catalog, months)))
@@ -135,15 +134,14 @@ def export_commission_sheets(
 ) -> DataFrame:
     """Export commissions as text files for spreadsheets, in one folder per period, and return them as read back.
 
-    Amounts have a decimal comma and dates are ISO. Exporting a period again replaces its files.
+    Amounts have a decimal comma and dates are ISO. A period's files are in
+    `commission_sheets/period=<name>`, and exporting it again replaces them.
     """
     office = BackOffice(spark, data_dir, out_dir)
     sheet = reports.premium_sheet(office.credits, office.transactions, office.agents, office.catalog, months)
     folder = F.regexp_replace("periodo", _NOT_IN_FOLDER_NAMES, "_")
     replaced = None if months is None else [re.sub(_NOT_IN_FOLDER_NAMES, "_", month.period_name) for month in months]
-    change = replace_parts(SHEETS, sheet.hint("rebalance", "periodo"), folder, replaced, **SHEET_OPTIONS)
-    # Spark reads an empty cell as null.
-    return office.warehouse.publish(change)[SHEETS].fillna("")
+    return write_sheets(sheet.hint("rebalance", "periodo"), f"{office.warehouse.root}/{SHEETS}", folder, replaced)
 
 
 def points_6m(spark: SparkSession, data_dir: str, *, corrected: bool = False) -> DataFrame:

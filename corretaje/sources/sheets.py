@@ -1,11 +1,14 @@
 """Delimited text files for spreadsheets set to Spanish conventions."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
+from corretaje.sources.files import Folder
+
 # Options for writing and reading that let any text through unchanged, line breaks and outer blanks included.
 SHEET_OPTIONS = {
     "format": "csv",
@@ -20,6 +23,9 @@ SHEET_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_PERIOD = "period"
+_FILE_NAME = "sheet-{:05d}.csv"
+
 
 def _cell(column: StructField) -> Column:
     text = F.col(column.name).cast("string")
@@ -37,3 +43,34 @@ def as_sheet(report: DataFrame, layout: Sequence[str] | None = None, keys: Seque
     types = {column.name: column for column in report.schema}
     cells = [(_cell(types[name]) if name in types else F.lit("")).alias(name) for name in layout or types]
     return report.select(*keys, *cells)
+
+
+def _fill(target: Folder, drafts: Folder, header: str) -> list[str]:
+    """Put the drafts in place under numbered names, and return these. Names that are left over get just a header."""
+    names = sorted(name for name in drafts.names() if name.endswith(".csv"))
+    while target.has(surplus := _FILE_NAME.format(len(names))):
+        drafts.create(surplus, header)
+        names.append(surplus)
+    for number, name in enumerate(names):
+        target.put_in_place(f"{drafts.path}/{name}", _FILE_NAME.format(number))
+    return [f"{target.path}/{_FILE_NAME.format(number)}" for number in range(len(names))]
+
+
+def write_sheets(sheet: DataFrame, root: str, period: Column, periods: Collection[str] | None) -> DataFrame:
+    """Write the `periods`, or all for None, to one lasting folder each below `root`. Returns the rows as read back.
+
+    The files have fixed names, so a later export takes their place. No folder is cleared, and whatever else people keep
+    there stays.
+    """
+    spark = sheet.sparkSession
+    drafts = Folder(spark, f"{root}/_draft-{uuid4().hex}")
+    sheet.withColumn(_PERIOD, period).write.save(drafts.path, partitionBy=_PERIOD, **SHEET_OPTIONS)
+    earlier = Folder(spark, root).names() if periods is None else [f"{_PERIOD}={name}" for name in periods]
+    header = SHEET_OPTIONS["sep"].join(sheet.columns) + SHEET_OPTIONS["lineSep"]
+    files = []
+    for name in {*drafts.names(), *earlier}:
+        if name.startswith(f"{_PERIOD}="):
+            files += _fill(Folder(spark, f"{root}/{name}"), Folder(spark, f"{drafts.path}/{name}"), header)
+    drafts.remove()
+    # Spark reads an empty cell as null.
+    return spark.read.load(files, schema=sheet.schema, **SHEET_OPTIONS).fillna("")

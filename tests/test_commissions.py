@@ -95,7 +95,7 @@ def test_any_text_survives_the_export(spark, tables, out):
     assert values(exported, "creditseq", "tomador") == list(enumerate(holders, 1))
     assert set(values(exported, "imp_total", "por_comision", "imp_comision")) == {("0,00", "0,0001", "-1234,57")}
 
-    [file] = Path(Warehouse(spark, out).folders(queries.SHEETS)["Julio_2024"]).glob("*.csv")
+    [file] = Path(out, queries.SHEETS, "period=Julio_2024").glob("*.csv")
     with file.open(encoding="utf-8", newline="") as text:
         assert sorted(row["tomador"] for row in csv.DictReader(text, delimiter=";")) == sorted(holders)
 
@@ -197,3 +197,19 @@ def test_policy_counts_are_within_five_percent(credits):
 def test_estimates_over_no_credits(spark, empty):
     assert values(queries.approx_policies_per_agent(spark, empty)) == [("ALL", None, None, 0, 0)]
     assert queries.commission_quantiles(spark, empty).isEmpty()
+
+
+def test_a_second_export_takes_the_place_of_the_first_and_leaves_other_files_alone(spark, tables, out):
+    def listed() -> dict[str, list[str]]:
+        files = Path(out, queries.SHEETS).rglob("*.csv")
+        sheets = {file: csv.DictReader(file.read_text().splitlines(), delimiter=";") for file in files}
+        return {f"{file.parent.name}/{file.name}": [row["creditseq"] for row in rows] for file, rows in sheets.items()}
+
+    queries.export_commission_sheets(spark, tables(catalogo=CALENDAR, cs_credit=[{}, {"periodseq": 2}]), out)
+    (notes := Path(out, queries.SHEETS, "period=Julio_2024", "notes.txt")).write_text("checked")
+    later = tables(catalogo=CALENDAR, cs_credit=[{"creditseq": 7}])
+    assert values(queries.export_commission_sheets(spark, later, out, months=[JULY]), "creditseq") == [7]
+    assert listed() == {"period=Julio_2024/sheet-00000.csv": ["7"], "period=Agosto_2024/sheet-00000.csv": ["2"]}
+    assert values(queries.export_commission_sheets(spark, later, out), "creditseq") == [7]
+    assert listed() == {"period=Julio_2024/sheet-00000.csv": ["7"], "period=Agosto_2024/sheet-00000.csv": []}
+    assert notes.read_text() == "checked"

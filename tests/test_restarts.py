@@ -19,8 +19,8 @@ def runs_with_defaults(query) -> bool:
     return "out_dir" in options and all(option.default is not option.empty for option in options.values())
 
 
-# One publishes nothing but backups, and the other saves a new model each time. Both have tests of their own.
-EXCEPTIONS = ("snapshot_backup", "late_collection_model")
+# These publish nothing but backups, save a new model each time, or write plain files. They have tests of their own.
+EXCEPTIONS = ("snapshot_backup", "late_collection_model", "export_commission_sheets")
 
 JOBS = [name for name, query in QUERIES.items() if runs_with_defaults(query) and name not in EXCEPTIONS]
 
