@@ -40,13 +40,16 @@ def test_query_matches_its_statement(spark, dataset, sample, for_each_name, monk
 
 def test_queries_without_a_statement_are_the_ones_tested_by_hand():
     assert set(QUERIES) - set(STATEMENTS) == {
+        "apply_portfolio_fixes",
         "approx_policies_per_agent",
         "changes_since_backup",
         "commission_quantiles",
         "copy_rate_plan",
         "correct_policy",
         "late_collection_model",
-        "reprocess_receipts",
+        "load_rate_sheet",
+        "purge_staging",
+        "restage_load",
         "settle_open_period",
         "snapshot_restore",
     }
