@@ -11,8 +11,8 @@ from importlib.resources import files
 
 def statement_for(query: Callable) -> str | None:
     """The query's result as one self-contained statement; None if it has no exact statement."""
-    file = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not file.is_file():
+    package = query.__module__.rpartition(".")[0]
+    if not package or not (file := files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
     statement = file.read_text(encoding="utf-8")
     views = {view.name.removesuffix(".sql"): view for view in (files("corretaje.sources") / "sql").iterdir()}
