@@ -11,7 +11,6 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame

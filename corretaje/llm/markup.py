@@ -34,6 +34,8 @@ _HEADER_WORDS = frozenset("head header masthead topbar".split())
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 # A name that starts like this describes the element's surroundings or subject, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# In these, as in "col-md-8", a number is a width and the same on every page.
+_GRID_CLASSES = (".col", ".grid", ".span")
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -105,9 +107,10 @@ def _role(tag: str, values: dict[str, str]) -> Role:
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, str, Role]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = "".join(sorted(f".{name}" for name in values.get("class", "").split()))
-    names = classes + (f"#{values['id']}" if values.get("id") else "")
-    return classes, tag + _SERIAL_NUMBER.sub("*", names), _role(tag, values)
+    classes = sorted(f".{name}" for name in values.get("class", "").split())
+    names = classes + [f"#{name}" for name in values.get("id", "").split()]
+    general = (name if name.startswith(_GRID_CLASSES) else _SERIAL_NUMBER.sub("*", name) for name in names)
+    return "".join(classes), tag + "".join(general), _role(tag, values)
 
 
 class Page:
