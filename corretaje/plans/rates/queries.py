@@ -87,20 +87,20 @@ def load_rate_sheet(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    sheet: str | DataFrame | list[tuple],
+    rows: str | DataFrame | list[tuple],
     name: str,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Add a commission sheet to the plans. Returns all plan rows, marked if `added`, with what the new ones overlap.
 
-    The sheet is a Parquet path, a table or literal rows of: positionname, idproduct, productname, effectivestartdate,
+    Its `rows` are a Parquet path, a table or tuples of: positionname, idproduct, productname, effectivestartdate,
     effectiveenddate, p_emision, p_renovacion, ramo. No existing row is closed, and loading it again adds nothing.
     """
-    if not isinstance(sheet, DataFrame):
-        sheet = spark.read.parquet(sheet) if isinstance(sheet, str) else spark.createDataFrame(sheet, SHEET.ddl)
+    if not isinstance(rows, DataFrame):
+        rows = spark.read.parquet(rows) if isinstance(rows, str) else spark.createDataFrame(rows, SHEET.ddl)
     office = BackOffice(spark, data_dir, out_dir)
     existing = office.rate_plans
-    added = materialize(coverage.sheet_rows(sheet, name, existing, run_time))
+    added = materialize(coverage.sheet_rows(rows, name, existing, run_time))
     office.warehouse.publish(*office.extend(RATE_PLANS, added.drop("n_overlaps")))
     new_rows = added.select(*RATE_PLANS.columns, F.lit(True).alias("added"), "n_overlaps")
     return existing.withColumn("added", F.lit(False)).unionByName(new_rows, allowMissingColumns=True)

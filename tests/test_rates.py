@@ -128,9 +128,9 @@ def test_a_sheet_is_added_once_with_its_overlaps_and_must_fit_the_plans(spark, t
     data = tables(plan_comisionamiento=[*[plan("215", "0.1")] * 2, plan("215", "0.1", effectiveenddate=DAY)])
     sheet = [("0001-0000", code, None, DAY, date(2025, 1, 1), Decimal(1), None, "CREDITO") for code in ("215", "x")]
     with pytest.raises(SchemaError):
-        queries.load_rate_sheet(spark, data, out, sheet=spark.range(1), name="June")
-    loaded = queries.load_rate_sheet(spark, data, out, sheet=sheet, name="June")
+        queries.load_rate_sheet(spark, data, out, rows=spark.range(1), name="June")
+    loaded = queries.load_rate_sheet(spark, data, out, rows=sheet, name="June")
     shown = values(loaded, "added", "idproduct", "n_overlaps", "modif_source")
     assert shown == [*[(False, "215", None, None)] * 3, (True, "215", 2, "June"), (True, "x", 0, "June")]
-    assert values(queries.load_rate_sheet(spark, data, out, sheet=sheet, name="June"), "added") == [False] * 5
+    assert values(queries.load_rate_sheet(spark, data, out, rows=sheet, name="June"), "added") == [False] * 5
     assert published("plan_comisionamiento").count() == 5

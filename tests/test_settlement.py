@@ -9,7 +9,7 @@ from corretaje.functions.dates import Month
 from corretaje.plans.settlement import queries
 from corretaje.sources.back_office import BackOffice, of_kind
 from corretaje.sources.warehouse import Warehouse, append
-from tests.building import arrow_table, bag, period, values
+from tests.building import bag, period, values
 
 SEPTEMBER, OCTOBER = Month(2024, 9), Month(2024, 10)
 CATALOG = [period(1, OCTOBER), period(2, SEPTEMBER), {"seq": 9, "tipo": "UNITTYPE", "name": "EUR"}]
@@ -189,7 +189,7 @@ def test_an_invoice_that_outlives_a_rollback_is_used_again_or_reported(spark, ta
     )
     queries.settle_open_period(spark, data, out)
     queries.rollback_settlement(spark, data, out, month=OCTOBER, cutoff=datetime(2024, 11, 1))
-    late_payment = spark.createDataFrame(arrow_table("liquidaciones", payment(3, 2, "OTROS", 1)))
+    late_payment = BackOffice(spark, tables(liquidaciones=payment(3, 2, "OTROS", 1))).documents
     Warehouse(spark, out).publish(append("liquidaciones", late_payment))
     queries.settle_open_period(spark, data, out)
     headers = values(of_kind(published("liquidaciones"), "RECIBO", "FACTURA"), "tipo", "positionname", "importe")
