@@ -24,10 +24,14 @@ from corretaje.sources.workspace import new_folder
 
 # Texts are worked on in slices of about this size, which bounds a task's memory. A longer text is never cut.
 SLICE_BYTES = 2 << 20
+# Spark's own default of 64 MB is held several times per task, outside the heap.
+BATCH_BYTES = 8 << 20
 
 # The columns of some result rows, in the order of their schema.
 Columns = Sequence[np.ndarray | pa.Array | list]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -53,6 +57,13 @@ def _supply_executors(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Get a session ready for array code. A batch size that it has chosen itself stays."""
+    _supply_executors(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows that together hold about SLICE_BYTES of text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
@@ -66,7 +77,7 @@ def from_text(
 
     For a struct result, `compute` returns the fields.
     """
-    _supply_executors(SparkSession.active())
+    _prepare(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -89,7 +100,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Call `work` once per partition, with its non-empty batches."""
-    _supply_executors(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches):
