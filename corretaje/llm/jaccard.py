@@ -30,7 +30,7 @@ from corretaje.llm.arrays import (
     to_lists,
 )
 from corretaje.llm.components import label_classes
-from corretaje.llm.postings import Routing, map_buckets, pack, packed_schema, set_keys, survey
+from corretaje.llm.postings import Routing, map_buckets, pack, packed_schema, set_keys, take_census
 from corretaje.llm.signature_trees import build_tree, leaf_bitmaps, similar_leaves
 from corretaje.llm.tasks import Columns, boxed, map_batches, map_texts, one_per, unboxed
 from corretaje.llm.words import SHINGLE_WORDS, counted_shingles
@@ -180,7 +180,7 @@ def _classified(docs: DataFrame, threshold: float, width: int, tree_leaves: int)
         raise ValueError("The threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_key().alias("row_key"), "text")
-    profiles, routing = survey(texts, width)
+    profiles, routing = take_census(texts, width)
     sets = (
         profiles.where(F.col("n_shingles") > 0)
         .groupBy(F.col("set_key").alias("key"))

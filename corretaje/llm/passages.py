@@ -37,7 +37,7 @@ from corretaje.llm.arrays import (
     to_lists,
 )
 from corretaje.llm.compact_windows import cartesian_windows, cut_at_pages, overlaps, similar_passages
-from corretaje.llm.postings import Routing, map_buckets, pack, packed_schema, survey
+from corretaje.llm.postings import Routing, map_buckets, pack, packed_schema, take_census
 from corretaje.llm.tasks import Columns, boxed, from_text, map_batches, map_groups, map_texts, one_per, unboxed
 from corretaje.llm.words import SHINGLE_WORDS, shingles, word_spans
 from corretaje.operators.joins import attach
@@ -117,7 +117,7 @@ def _shared_windows(routing: Routing, least, functions, docs, ranks, centres, le
 
 def _matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Each window that is not the first of its min-hash, with the `source` of the first and the `shift` to it."""
-    _, routing = survey(texts, rule.shingle_words)
+    _, routing = take_census(texts, rule.shingle_words)
     packed = map_texts(texts, partial(_windows, routing, rule), packed_schema(_WINDOW))
     schema = "min_hash long, doc long, rank long, centre int, start int, end int"
     windows = materialize_step(map_buckets(packed, _WINDOW, partial(_shared_windows, routing), schema))

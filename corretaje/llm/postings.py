@@ -1,7 +1,7 @@
 """Bringing the occurrences of each shingle together, for the operators that look for shared text.
 
 A corpus has about as many postings as words, which is too many to shuffle as one row each. They travel packed instead:
-one row per batch and bucket, with a binary column per field. A survey of the corpus fixes the number of buckets and
+one row per batch and bucket, with a binary column per field. A census of the corpus fixes the number of buckets and
 finds the common shingles, whose postings are salted so that boilerplate does not swamp a bucket.
 """
 
@@ -73,7 +73,7 @@ def _profile(width: int, batch: pa.RecordBatch) -> Columns:
     return batch["doc_id"], batch["row_key"], set_keys(sets), np.diff(sets.offsets), to_lists(repeats, on_first_row)
 
 
-def survey(texts: DataFrame, width: int) -> tuple[DataFrame, Routing]:
+def take_census(texts: DataFrame, width: int) -> tuple[DataFrame, Routing]:
     """Read (doc_id, row_key, text) once. Returns (doc_id, row_key, set_key, n_shingles) per row, and the routing."""
     spark = texts.sparkSession
     schema = "doc_id long, row_key long, set_key long, n_shingles long, repeats array<struct<shingle:long,texts:long>>"
