@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corretaje.llm.arrays import offsets_of, owners, to_binary
-from corretaje.llm.packing_plan import Pack, plan_packs
+from corretaje.llm.packing_plan import Plan, limit_padding, plan_packs
 from corretaje.llm.tasks import Columns, boxed, map_texts, unboxed
 from corretaje.llm.vocabularies import (
     ID_TYPE,
@@ -59,42 +59,84 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: i
     return map_texts(docs.select("doc_id", "text"), work, schema)
 
 
-def _places(spark: SparkSession, packs: list[Pack]) -> DataFrame:
-    """The plan as a table: which of the pieces of a length, by their number, go into which run of sequences."""
-    places, taken, sequence = [], Counter(), 0
-    for _, content, repeats in packs:
-        offset = 0
+def _stored(pieces: DataFrame) -> DataFrame:
+    return materialize(boxed(pieces, length=F.coalesce("length", F.lit(0)), mixing=F.xxhash64("doc_id", "start")))
+
+
+def _plan(stored: DataFrame, window: int, max_padding: float) -> Plan:
+    histogram = dict(stored.groupBy(F.least("length", F.lit(window + 1))).count().collect())
+    return limit_padding(plan_packs(histogram, window), window, max_padding)
+
+
+def _places(spark: SparkSession, plan: Plan) -> DataFrame:
+    """The plan as a table: where the pieces of a length, by their number, lie if all sequences are laid end to end."""
+    strides = [plan.window] * len(plan.tight) + [plan.window - room for room, *_ in plan.loose]
+    places, taken, origin = [], Counter(), 0
+    for (_, content, repeats), stride in zip(plan.tight + plan.loose, strides):
+        position = origin
         for length, times in content:
-            places.append((length, taken[length] + 1, taken[length] + times * repeats, times, sequence, offset))
+            places.append((length, taken[length] + 1, taken[length] + times * repeats, times, position, stride))
             taken[length] += times * repeats
-            offset += length * times
-        sequence += repeats
-    names = ["for_length", "first", "last", "times", "first_sequence", "first_offset"]
+            position += length * times
+        origin += stride * repeats
+    names = ["for_length", "first", "last", "times", "first_position", "stride"]
     return spark.createDataFrame(pa.table(list(np.array(places, np.int64).reshape(-1, len(names)).T), names))
 
 
-def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add or replace `sequence_id` (from 0) and `offset` (in the sequence, without gaps) for (doc_id, start, length).
+def _cut_at_windows(placed: DataFrame, window: int) -> DataFrame:
+    """Make two of each piece that runs over the end of a sequence."""
+    head = F.least("length", window - F.col("position") % window)
+    parts = [(F.lit(0).cast("long"), head), (head, F.col("length") - head)]
+    both = F.array(*(F.struct(skip.alias("skip"), size.alias("size")) for skip, size in parts))
+    skip, size = F.col("skip"), F.col("size")
+    ids = F.substring("row.ids", skip * ID_TYPE.itemsize + 1, size * ID_TYPE.itemsize)
+    row = F.col("row").withField("start", F.col("row.start") + skip).withField("length", size).withField("ids", ids)
+    split = placed.select("row", "position", F.inline(both)).where(size > 0)
+    return split.select(row.alias("row"), (F.col("position") + skip).alias("position"))
 
-    Pieces are never cut again, so a corpus in which nearly all are just over half a window stays half padding. Pieces
-    of one length are dealt out in the order of a hash, which mixes documents and does not depend on partitioning.
-    Repeated pieces each get a place. A length that is null or outside 1 to `window` is an error. No pieces give no
-    rows.
-    """
-    mixing = F.xxhash64("doc_id", "start")
-    stored = materialize(boxed(pieces, length=F.coalesce("length", F.lit(0)), mixing=mixing))
-    histogram = dict(stored.groupBy(F.least("length", F.lit(window + 1))).count().collect())
-    places = _places(pieces.sparkSession, plan_packs(histogram, window))
 
+def _placed(stored: DataFrame, plan: Plan) -> DataFrame:
     numbered = number_within(stored, ["length"], ["mixing"], "number")
     is_place = (F.col("length") == F.col("for_length")) & F.col("number").between(F.col("first"), F.col("last"))
+    position = F.expr("first_position + (number - first) div times * stride + (number - first) % times * length")
+    placed = numbered.join(F.broadcast(_places(stored.sparkSession, plan)), is_place).withColumn("position", position)
     return unboxed(
-        numbered.join(F.broadcast(places), is_place),
-        sequence_id=F.expr("first_sequence + (number - first) div times"),
-        offset=F.expr("first_offset + (number - first) % times * length"),
+        _cut_at_windows(placed, plan.window) if plan.loose else placed,
+        sequence_id=F.expr(f"position div {plan.window}"),
+        offset=F.col("position") % plan.window,
     )
 
 
+def pack(pieces: DataFrame, window: int = WINDOW, max_padding: float = 1.0) -> DataFrame:
+    """Add or replace `sequence_id` (from 0) and `offset` (in the sequence, without gaps) for (doc_id, start, length).
+
+    By default no piece is cut again. If whole pieces would leave a greater share of padding than `max_padding`, as when
+    most are just over half a window, those of the emptiest sequences are laid end to end instead. One that then runs
+    over the end of a sequence becomes two rows, each with its own `start`, `length` and `ids`.
+
+    Pieces of one length are dealt out in the order of a hash, which mixes documents and does not depend on
+    partitioning. Repeated pieces each get a place. A length that is null or outside 1 to `window` is an error. No
+    pieces give no rows.
+    """
+    stored = _stored(pieces)
+    return _placed(stored, _plan(stored, window, max_padding))
+
+
+def _checksummed(pieces: DataFrame) -> DataFrame:
+    leading = ["doc_id", "start", "length"]
+    return pieces.select(*leading, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*leading, "ids").columns)
+
+
+def manifest(pieces: DataFrame, window: int = WINDOW, max_padding: float = 1.0) -> DataFrame:
+    """`pack` for the result of `cut_into_pieces`, with the checksum `ids_crc32` in place of `ids`.
+
+    The ids are neither stored nor shuffled, unless the plan cuts pieces; then they are computed a second time.
+    """
+    stored = _stored(_checksummed(pieces))
+    plan = _plan(stored, window, max_padding)
+    return _checksummed(_placed(_stored(pieces), plan)) if plan.loose else _placed(stored, plan)
+
+
 def sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
     """One row per sequence of packed pieces: `sequence_id`, `ids` padded to the window, and the pieces' `lengths`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))

@@ -26,6 +26,14 @@ class Pack(NamedTuple):
     repeats: int
 
 
+class Plan(NamedTuple):
+    """The `tight` packs become sequences as they are. The `loose` ones are laid end to end and cut at every window."""
+
+    window: int
+    tight: list[Pack]
+    loose: list[Pack]
+
+
 def combinations(total: int, depth: int, sizes: list[int]) -> Iterator[tuple[int, ...]]:
     """Each way to make up `total` from at most `depth` of the descending `sizes`, which may repeat."""
     for place, size in enumerate(sizes):
@@ -121,3 +129,16 @@ def plan_packs(histogram: Mapping[int, int], window: int) -> list[Pack]:
     for repeats, sizes in _solved_repeats(by_class, window // unit):
         packs += _drawn(supply, [range(size * unit, (size - 1) * unit, -1) for size in sizes], repeats, window)
     return _best_fit(packs, +supply, window)
+
+
+def limit_padding(packs: list[Pack], window: int, max_padding: float) -> Plan:
+    """Keep as many of the packs, fullest first, as leave at most this share of padding, or else the least possible."""
+    if not 0 <= max_padding <= 1:
+        raise ValueError("The share of padding must be from 0 to 1")
+    tokens, padding = sum((window - room) * repeats for room, _, repeats in packs), 0
+    for kept, (room, _, repeats) in enumerate(packs):
+        padding += room * repeats
+        with_last = padding + -(tokens + padding) % window
+        if with_last >= window and with_last > max_padding * (tokens + with_last):
+            return Plan(window, packs[:kept], packs[kept:])
+    return Plan(window, packs, [])

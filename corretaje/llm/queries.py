@@ -12,13 +12,14 @@ from corretaje.llm.embeddings import near_duplicate_vectors
 from corretaje.llm.extraction import extract_main_text
 from corretaje.llm.jaccard import jaccard_join
 from corretaje.llm.language import LanguageModels, fit_languages, identify_language
-from corretaje.llm.packing import cut_into_pieces, pack
+from corretaje.llm.packing import cut_into_pieces, manifest
 from corretaje.llm.passages import remove_repeated_passages
 from corretaje.llm.sharding import assign_shards
 from corretaje.llm.token_counts import count_tokens
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+MAX_PADDING = 0.01
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,8 +41,7 @@ def learn_languages(docs: DataFrame) -> LanguageModels:
 
 def packing_manifest(docs: DataFrame, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return manifest(cut_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT), max_padding=MAX_PADDING)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from corretaje.llm.packing import cut_into_pieces, pack, sequences
-from corretaje.llm.packing_plan import non_negative_least_squares, plan_packs
+from corretaje.llm.packing_plan import limit_padding, non_negative_least_squares, plan_packs
 from corretaje.llm.queries import PACKING_TOKENIZER, packed_documents, packing_manifest
 from corretaje.llm.vocabularies import ID_TYPE, library_encoder, load_tokenizer, read_vocabulary
 from tests.llm.texts import documents, odd_rows, with_clashing
@@ -81,6 +81,36 @@ def test_the_query_checksums_every_id_once_and_pads_little(spark, sample, sample
         assert piece.ids_crc32 == crc32(np.array(expected[piece.doc_id][piece.start :][: piece.length], ID_TYPE))
 
 
+def test_only_the_emptiest_packs_are_given_up_and_only_to_save_a_sequence():
+    packs = plan_packs({100: 50, 99: 50, 60: 50}, 100)
+    assert [room for room, *_ in limit_padding(packs, 100, 0.01).loose] == [40]
+    assert limit_padding(packs, 100, 0.2).loose == []
+    assert limit_padding(plan_packs({60: 2}, 100), 100, 0).loose == []
+
+
+def test_documents_of_just_over_half_a_window_are_cut_to_fill_sequences(spark):
+    texts = [" ".join(Random(n).choices(["a", "the", "of"], k=1100 + n % 3)) for n in range(90)] + ["a " * 5000, None]
+    expected = token_ids(texts)
+    pieces = packing_manifest(documents(spark, list(enumerate(texts)))).collect()
+    assert len(filled_lengths(pieces, 2048)) == -(-sum(map(len, expected)) // 2048)
+
+    covered = Counter()
+    for doc_id, start, length, checksum, doc_tokens, *_ in sorted(pieces):
+        assert (start, doc_tokens) == (covered[doc_id], len(expected[doc_id]))
+        assert checksum == crc32(np.array(expected[doc_id][start : start + length], ID_TYPE))
+        covered[doc_id] += length
+    assert covered == dict(enumerate(map(len, expected)))
+
+
+def test_cut_pieces_of_repeated_rows_keep_their_other_columns(spark):
+    rows = [(None, 0, 5, np.arange(2, 7, dtype=ID_TYPE).tobytes(), "p", "s")] * 8
+    schema = "doc_id long, start long, length long, ids binary, position string, skip string"
+    packed = pack(spark.createDataFrame(rows, schema), 8, max_padding=0)
+    assert {(piece.position, piece.skip) for piece in packed.collect()} == {("p", "s")}
+    joined = b"".join(row.ids for row in sorted(sequences(packed, 0, 8).collect()))
+    assert np.frombuffer(joined, ID_TYPE).tolist() == [2, 3, 4, 5, 6] * 8
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert packing_manifest(documents(spark, [])).collect() == []
 
