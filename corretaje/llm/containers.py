@@ -22,7 +22,7 @@ class ScoredPage:
     def _boilerplate(self) -> set[Element]:
         """The elements that are, or lie in, something other than main text."""
         size, linked, links = defaultdict(int), defaultdict(int), defaultdict(int)
-        around_content, around_main = set(), set()
+        around_article, around_title, around_main = set(), set(), set()
         for block in self._blocks:
             size[block.element] += len(block.text)
             linked[block.element] += block.linked
@@ -30,24 +30,29 @@ class ScoredPage:
             links[element] += element.links
             for totals in (size, linked, links):
                 totals[element.parent] += totals[element]
-            if element.role is Role.CONTENT or element.tag == "h1" or element in around_content:
-                around_content.add(element.parent)
+            if element.role is Role.CONTENT or element in around_article:
+                around_article.add(element.parent)
+            if element.tag == "h1" or element in around_title:
+                around_title.add(element.parent)
             if element.tag == "main" or element in around_main:
                 around_main.add(element.parent)
 
         root, dropped, in_content = self._elements[0], set(), set()
+        around_content = around_article | around_title
         for element in self._elements[1:]:
             if element.role is Role.CONTENT or element.parent in in_content:
                 in_content.add(element)
+            holds_most = 2 * (size[element] - linked[element]) > size[root] - linked[root]
             if element.role is Role.FRAME:
-                holds_most = 2 * (size[element] - linked[element]) > size[root] - linked[root]
                 is_boilerplate = not (holds_most and element in around_content)
             elif element.role is Role.HEADER:
                 is_boilerplate = element not in in_content
             elif element.role is Role.PLAIN and element.tag != "p" and element not in around_content:
                 is_boilerplate = links[element] > 1 and linked[element] > _MENU_SHARE * size[element]
             else:
-                is_boilerplate = element.role is Role.NOISE
+                # A name such as "comments-open" may stand on the article itself, or on a wrapper around it.
+                is_story = element in around_title and (element.tag == "article" or element in around_article)
+                is_boilerplate = element.role is Role.NOISE and not (holds_most and is_story)
             if element.parent in dropped or is_boilerplate and element not in around_main:
                 dropped.add(element)
         return dropped

@@ -51,7 +51,7 @@ _SERIAL_NUMBER = re.compile(r"(?<![^\W_])\d+|\d{3,}")
 
 
 class Role(Enum):
-    """What an element's tag and names say about it. NOISE is never main text; a FRAME may be wrapped around it."""
+    """What an element's tag and names say about it. NOISE stands beside main text; a FRAME may be around it."""
 
     PLAIN = auto()
     CONTENT = auto()

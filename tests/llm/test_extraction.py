@@ -38,6 +38,9 @@ def alone(html: str) -> str:
             f"{STORY}\nLinked end",
         ),
         (f"<div class=post>Short.</div><div id=comments><article>{STORY * 9}</article></div>", "Short."),
+        (f"{MENU}<article class='post comments-open'><h1>Title</h1><p>{STORY}</article>", f"Title\n{STORY}"),
+        (f"<div class=ad-free><article><h1>Title</h1><p>{STORY}<p class=ad>Buy</article></div>", f"Title\n{STORY}"),
+        (f"<div class=cookie-modal><h1>Privacy</h1><p>{STORY * 9}</div><article>Short.</article>", "Short."),
         (f"<form><div class='has-sidebar'><div id=content>{STORY}</div><div id=sidebar>Side</div></div></form>", STORY),
         (f"<table><tr><td>{MENU}<td class=x1><p>{STORY}<p>More.<td class=x2>Weather</table>", f"{STORY}\nMore."),
         (f"<div class=a><h2>Title</h2><div class=b><p>{STORY}</div></div><div class=c>Us</div>", f"Title\n{STORY}"),
