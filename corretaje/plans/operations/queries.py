@@ -11,7 +11,7 @@ from corretaje import codes
 from corretaje.defaults import RUN_TIME
 from corretaje.functions.dates import Months
 from corretaje.operators.edits import delete_where, difference
-from corretaje.operators.maintenance import back_up, backup_name, delete_keys, not_stored, restore
+from corretaje.operators.maintenance import back_up, backup_name, delete_keys, delete_rows, not_stored, restore
 from corretaje.operators.search import Search
 from corretaje.plans.operations import chains, loads, logs, runs
 from corretaje.plans.staging.store import ASSIGNMENTS, withdrawal
@@ -132,8 +132,12 @@ def load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _purge(office: BackOffice, tables: Sequence[Table], condition: Column, *along: Change) -> DataFrame:
     before = {table.name: office.read(table) for table in tables}
-    changes = [replace(name, delete_where(rows, condition)) for name, rows in before.items()]
-    return loads.purge_counts(before, office.warehouse.publish(*changes, *along))
+    warehouse = office.warehouse
+    # A table that is published already keeps its parts, and only those with purged rows are rewritten.
+    trimmed = [delete_rows(warehouse, name, condition)[0] for name in before if name in warehouse]
+    copied = [replace(name, delete_where(rows, condition)) for name, rows in before.items() if name not in warehouse]
+    warehouse.publish(*trimmed, *copied, *along)
+    return loads.purge_counts(before, {name: warehouse.read(name) for name in before})
 
 
 def purge_batch(

@@ -197,3 +197,15 @@ def test_loads_purges_and_reloads_in_one_folder_leave_no_double_and_no_orphan(sp
         assert "batchname" not in published(table).columns or published(table).where("batchname = 'load 2'").isEmpty()
     live = values(published(TRANSACTIONS.name), "salestransactionseq")
     assert values(published(queries.ASSIGNMENTS), "salestransactionseq") == live == [*range(2, 11), *range(21, 31)]
+
+
+def test_a_purge_rewrites_only_the_months_that_its_load_reached(spark, tables, out, published):
+    sales = [(1, "good"), (1, "good"), (2, "good"), (2, "bad"), (3, None)]
+    stored = [{"compensationdate": datetime(2024, month, 1), "batchname": name} for month, name in sales]
+    data = tables(cs_salestransaction=stored)
+    queries.archive_transactions(spark, data, out)
+    written = rows_written(out, TRANSACTIONS.name)
+    for _ in range(2):
+        purge_batch(spark, data, out, patterns=["bad"])
+        assert values(published(TRANSACTIONS.name), "salestransactionseq") == [1, 2, 3, 5]
+        assert rows_written(out, TRANSACTIONS.name) == written + 1
