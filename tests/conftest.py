@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from corretaje.registry import QUERIES
 from corretaje.session import build_session
 from corretaje.sources.files import Folder
 from corretaje.sources.warehouse import Warehouse
@@ -81,6 +82,12 @@ def tables(spark, tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
+@pytest.fixture
+def run(spark, tables):
+    """Runs a query by name on a new data folder made from lists of partial rows."""
+    return lambda query, **rows: QUERIES[query](spark, tables(**rows))
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")

@@ -7,17 +7,11 @@ import pytest
 
 from corretaje.defaults import AS_OF
 from corretaje.functions.dates import Month
-from corretaje.registry import QUERIES
 from tests.building import period, receipt, values
 
 BEFORE, AFTER = date(2024, 1, 1), date(2024, 11, 1)
 
 
-@pytest.fixture
-def run(spark, tables):
-    return lambda query, **rows: QUERIES[query](spark, tables(**rows))
-
-
 def held(policy: int, agent: str = "0001", subkey: str | None = "0000", **more) -> dict:
     cover = {"num_poliza": policy, "idproduct": "P", "idmodalidad": 215, "num_fianza": 0, "num_anualidad": 1}
     term = {"fecha_efecto": BEFORE, "fecha_vencimiento": AFTER, "activo": 1}
