@@ -10,7 +10,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corretaje.llm.arrays import offsets_of, owners, to_binary
@@ -28,6 +28,8 @@ from corretaje.operators.ordering import number_within
 from corretaje.sources.workspace import materialize
 
 WINDOW = 2048
+# The pieces of one length are numbered in this many lanes, so that a frequent length is not the work of one task.
+LANES = 32
 
 
 @lru_cache(maxsize=1)
@@ -60,7 +62,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: i
 
 
 def _stored(pieces: DataFrame) -> DataFrame:
-    return materialize(boxed(pieces, length=F.coalesce("length", F.lit(0)), mixing=F.xxhash64("doc_id", "start")))
+    length, mixing = F.coalesce("length", F.lit(0)), F.xxhash64("doc_id", "start")
+    return materialize(boxed(pieces, length=length, mixing=mixing)).withColumn("lane", F.pmod("mixing", F.lit(LANES)))
 
 
 def _plan(stored: DataFrame, window: int, max_padding: float) -> Plan:
@@ -95,8 +98,17 @@ def _cut_at_windows(placed: DataFrame, window: int) -> DataFrame:
     return split.select(row.alias("row"), (F.col("position") + skip).alias("position"))
 
 
+def _numbered(stored: DataFrame) -> DataFrame:
+    """Add each piece's `number` among those of its length. The broadcast has at most LANES rows per valid length."""
+    lane = ["length", "lane"]
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    lanes = stored.groupBy(lane).count().select(*lane, before.alias("before"))
+    within_lane = number_within(stored, lane, ["mixing"], "number")
+    return within_lane.join(F.broadcast(lanes), lane).withColumn("number", F.col("before") + F.col("number"))
+
+
 def _placed(stored: DataFrame, plan: Plan) -> DataFrame:
-    numbered = number_within(stored, ["length"], ["mixing"], "number")
+    numbered = _numbered(stored)
     is_place = (F.col("length") == F.col("for_length")) & F.col("number").between(F.col("first"), F.col("last"))
     position = F.expr("first_position + (number - first) div times * stride + (number - first) % times * length")
     placed = numbered.join(F.broadcast(_places(stored.sparkSession, plan)), is_place).withColumn("position", position)
