@@ -225,3 +225,52 @@ def test_purging_a_line_twice_leaves_the_other_line(spark, tables, out):
     for rows, movements in [(2, 1), (0, 0)]:
         counts = values(QUERIES["purge_line"](spark, data, out), "table_name", "n_deleted", "n_after")
         assert counts == [("cartera", rows, 1), ("movimiento_polizas", movements, 0)]
+
+
+def test_keys_are_padded_and_only_credit_provinces_become_the_home_country(run):
+    credit = [{"idpais": country, "idmediador": "7", "idsubclave": "1"} for country in (52, 53)]
+    result = run("normalize_keys", movimiento_polizas=[*credit, {"ramo": "CAUCION", "idpais": 52, "idmediador": "8-2"}])
+    assert values(result, "idpais", "positionname") == [(52, "0008-0002"), (53, "0007-0001"), (116, "0007-0001")]
+
+
+def test_the_feed_explains_rows_with_equal_nulls_but_not_inactive_ones(run):
+    held = {"num_poliza": 1, "cod_mediador": "0007", "activo": 1}
+    result = run(
+        "portfolio_diff",
+        cartera=[held, held, {**held, "activo": 0}, {**held, "activo": 0}, {"ramo": "CAUCION"}],
+        movimiento_polizas=[{"num_poliza": policy, "idmediador": "7"} for policy in (1, 2)],
+    )
+    assert values(result, "num_poliza", "activo") == [(1, 0)]
+
+
+def test_a_settlement_sheet_has_decimal_commas_and_empty_cells(run):
+    item = {"tipo": "RECIBO", "iddoc": 1, "periodseq": 1, "importe": Decimal("-1234.5")}
+    lines = [{"tipo": "DETALLE_RECIBO", "iddoc": number} for number in (1, 2)]
+    result = run("settlement_sheet", liquidaciones=[item, *lines], catalogo=[period(1, Month(2024, 1))])
+    assert values(result, "iddoc", "importe_total", "importe_detalle") == [("1", "-1234,50", "")]
+
+
+def test_a_load_switch_holds_from_its_first_day_until_before_its_last(run):
+    arrivals = [datetime(2023, 12, 31, 23), datetime(2024, 1, 1), datetime(2024, 1, 31, 23), datetime(2024, 2, 1)]
+    result = run(
+        "load_switches",
+        lineas_fichero=[{**line("TXN"), "batchname": name, "createdate": at} for name, at in zip("abcd", arrivals)],
+        catalogo=[{"tipo": "FLAG", "name": "CARGA_TXN", "genericboolean1": 1, **term(JANUARY, FEBRUARY)}],
+    )
+    assert values(result) == [("a", False, 1), ("b", True, 1), ("c", True, 1), ("d", False, 1)]
+
+
+def test_a_transaction_is_stored_only_under_its_whole_key_without_nulls(run):
+    key = {"orderid": "A", "sublinenumber": 1, "eventtypeid": "COBRO"}
+    result = run(
+        "transaction_exists",
+        cs_salestransaction=[{**key, "linenumber": number} for number in (1, 1, None)],
+        lineas_fichero=[line("TXN", **key, linenumber=number) for number in (1, 2, "")],
+    )
+    assert values(result, "id", "is_stored") == [(1, True), (2, False), (3, False)]
+
+
+def test_the_default_search_needs_both_the_pattern_and_a_listed_unit(run):
+    agents = [("1-0000", "Spain"), ("2-0001", "Portugal"), ("3-1000", "Spain"), ("4-0000", "spain"), (None, "Spain")]
+    rows = [{"positionname": name, "businessunit": unit} for name, unit in agents]
+    assert values(run("pattern_search", modificar_mediador=rows), "positionname") == ["1-0000", "2-0001"]
