@@ -1,6 +1,7 @@
 """How the operators run array code on executors: over Arrow batches of a bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from ctypes import pythonapi
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from io import BytesIO
@@ -64,6 +65,13 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and each would stay as large as it once was."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows that together hold about SLICE_BYTES of text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
@@ -88,6 +96,7 @@ def from_text(
                 if pa.types.is_struct(arrow_type):
                     result = pa.record_batch(list(result), schema=pa.schema(arrow_type)).to_struct_array()
                 yield result
+        _release_memory()
 
     def of_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return of_columns(zip(batches))
@@ -106,6 +115,7 @@ def map_partitions(
     def run(batches):
         for columns in work(batch for batch in batches if len(batch)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
