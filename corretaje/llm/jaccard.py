@@ -87,8 +87,9 @@ def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
 def _leaves(texts: DataFrame, sets: DataFrame, routing: Routing, width: int, threshold: Fraction) -> DataFrame:
     """The sets that share enough of their shingles with others to have a link at all, with their atoms."""
     postings = map_texts(texts.select("text"), partial(_postings, routing, width), packed_schema(_POSTING))
-    holdings = map_buckets(postings, _POSTING, partial(_holdings, routing), packed_schema(_HOLDING))
-    lists = map_buckets(holdings, _HOLDING, _atom_lists, "key long, atoms array<long>, reach array<long>")
+    holdings = map_buckets(postings, _POSTING, partial(_holdings, routing), packed_schema(_HOLDING), routing.tasks)
+    schema = "key long, atoms array<long>, reach array<long>"
+    lists = map_buckets(holdings, _HOLDING, _atom_lists, schema, routing.tasks)
     sized = lists.join(sets.drop("first_id"), "key").withColumn("shared", F.col("reach")[0])
     return materialize_step(sized.where(_reaches(F.col("shared"), F.col("size"), threshold)))
 

@@ -120,7 +120,7 @@ def _matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
     _, routing = take_census(texts, rule.shingle_words)
     packed = map_texts(texts, partial(_windows, routing, rule), packed_schema(_WINDOW))
     schema = "min_hash long, doc long, rank long, centre int, start int, end int"
-    windows = materialize_step(map_buckets(packed, _WINDOW, partial(_shared_windows, routing), schema))
+    windows = materialize_step(map_buckets(packed, _WINDOW, partial(_shared_windows, routing), schema, routing.tasks))
     firsts = (
         windows.groupBy("min_hash")
         .agg(

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from corretaje.llm.words import Hashes, counted_shingles
 from corretaje.sources.workspace import materialize_step
 
 POSTINGS_PER_BUCKET = 500_000
+MAX_BUCKETS_PER_TASK = 32
 # A shingle is common if batches that hold it in several texts do so this often in all. Only the plan depends on these.
 MIN_COMMON_TEXTS = 1000
 MAX_COMMON_SHINGLES = 1 << 18
@@ -36,6 +38,7 @@ class Routing:
     """Which bucket a posting goes to. That depends on the posting alone, so a task that is run again agrees."""
 
     buckets: int
+    tasks: int
     common: Broadcast
 
     def commonness(self, shingles: np.ndarray) -> np.ndarray:
@@ -89,8 +92,10 @@ def take_census(texts: DataFrame, width: int) -> tuple[DataFrame, Routing]:
         .toArrow()
         .sort_by("shingle")
     )
-    buckets = max(postings // POSTINGS_PER_BUCKET, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    routing = Routing(buckets, spark.sparkContext.broadcast(fields(common, "shingle", "texts")))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(postings // POSTINGS_PER_BUCKET, 2 * partitions)
+    tasks = max(ceil(buckets / MAX_BUCKETS_PER_TASK), partitions)
+    routing = Routing(buckets, tasks, spark.sparkContext.broadcast(fields(common, "shingle", "texts")))
     return profiles.drop("repeats"), routing
 
 
@@ -107,11 +112,11 @@ def pack(layout: Layout, buckets: np.ndarray, *columns: np.ndarray) -> Columns:
     return [buckets[order[offsets[:-1]]], *(to_binary(column, offsets) for column in typed)]
 
 
-def map_buckets(packed: DataFrame, layout: Layout, work: Callable[..., Columns], schema: str) -> DataFrame:
-    """Shuffle packed rows, and call `work` with the fields of all records of one bucket."""
+def map_buckets(packed: DataFrame, layout: Layout, work: Callable[..., Columns], schema: str, tasks: int) -> DataFrame:
+    """Deal packed rows out to some `tasks`, and call `work` with the fields of all records of one bucket."""
 
     def run(table: pa.Table) -> Iterator[Columns]:
         for start, end in pairwise(runs(table["bucket"].to_numpy()).tolist()):
             yield work(*(from_binary(table[name][start:end], dtype)[0] for name, dtype in layout.items()))
 
-    return map_groups(packed, "bucket", run, schema)
+    return map_groups(packed, "bucket", run, schema, tasks)

@@ -129,10 +129,13 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema
     return map_batches(rows, lambda batch: (work(batch[part]) for part in text_slices(batch["text"])), schema)
 
 
-def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Columns]], schema: str, tasks: int | None = None
+) -> DataFrame:
     """Call `work` with whole groups of an integer key, sorted by it and many at a time.
 
-    The caller must see to it that no group can outgrow a task.
+    The caller must see to it that no group can outgrow a task. Keys are hashed to tasks, unless they count from 0 and
+    the number of `tasks` is given: they are then dealt out in turn, which is even also for a few large groups.
     """
 
     def run(batches):
@@ -147,7 +150,8 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Co
         if pending:
             yield from work(pa.Table.from_batches(pending))
 
-    return map_partitions(rows.repartition(key).sortWithinPartitions(key), run, schema)
+    dealt = rows.repartitionById(tasks, F.col(key).cast("int")) if tasks else rows.repartition(key)
+    return map_partitions(dealt.sortWithinPartitions(key), run, schema)
 
 
 def one_per(rows: DataFrame, key: str) -> DataFrame:
