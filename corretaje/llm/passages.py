@@ -8,7 +8,7 @@ The tokens are word shingles. The method follows Peng, Wang and Deng (2023):
 4. These are verified against the source. Texts are fetched as pages of tokens, so no row grows with a document.
 
 A still earlier document that has only a part of a passage can draw the matches away from the passage's first holder.
-Such *contested* passages are settled by comparing their fingerprints, so that no exact repeat is missed.
+Such *contested* passages are compared with their other holders too, so it hides neither an exact nor a near copy.
 """
 
 from collections.abc import Iterator
@@ -37,6 +37,7 @@ from corretaje.llm.arrays import (
     to_lists,
 )
 from corretaje.llm.compact_windows import cartesian_windows, cut_at_pages, overlaps, similar_passages
+from corretaje.llm.contested_passages import TOKEN, contested_repeats
 from corretaje.llm.postings import Routing, map_buckets, pack, packed_schema, take_census
 from corretaje.llm.tasks import Columns, boxed, from_text, map_batches, map_groups, map_texts, one_per, unboxed
 from corretaje.llm.words import SHINGLE_WORDS, shingles, word_spans
@@ -47,7 +48,6 @@ from corretaje.sources.workspace import materialize_step
 PAGE = 256
 
 _PAGES_AT_ONCE = 1000
-_TOKEN = np.dtype(np.uint32)
 _LAST_RANK = np.iinfo(np.int64).max
 _WINDOW = {
     "shingle": np.int64,
@@ -116,7 +116,7 @@ def _shared_windows(routing: Routing, least, functions, docs, ranks, centres, le
 
 
 def _matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each window that is not the first of its min-hash, with the `source` of the first and the `shift` to it."""
+    """Each window whose min-hash another document has, with the `source` of the first and the `shift` to it."""
     _, routing = take_census(texts, rule.shingle_words)
     packed = map_texts(texts, partial(_windows, routing, rule), packed_schema(_WINDOW))
     schema = "min_hash long, doc long, rank long, centre int, start int, end int"
@@ -130,17 +130,16 @@ def _matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
         )
         .where("is_shared")
     )
-    is_later = (F.col("doc") != F.col("first.doc")) | (F.col("centre") != F.col("first.centre"))
     shift = F.col("first.centre") - F.col("centre")
-    later = attach(windows.drop("rank"), firsts, ["min_hash"], "inner", where=is_later)
-    return later.select("doc", "start", "end", F.col("first.doc").alias("source"), shift.alias("shift"), "contested")
+    shared = attach(windows.drop("rank"), firsts, ["min_hash"], "inner")
+    return shared.select("doc", "start", "end", F.col("first.doc").alias("source"), shift.alias("shift"), "contested")
 
 
 def _join_intervals(rule: PassageRule, matches: pa.Table) -> Iterator[Columns]:
     """The intervals to verify, cut at the pages of both sides. Contested ones have no source.
 
-    If a later holder of a passage is not led to its first holder, then that one's own windows were nearly all taken by
-    earlier ones. So both are among the contested.
+    If two passages agree on enough min-hashes and the later is not led to the earlier, then a third window has one of
+    these. So both are among the contested.
     """
     docs, starts, ends, sources, shifts, contested = fields(matches, *matches.column_names)
     foreign, contested = np.flatnonzero((sources != docs) & (ends + shifts > 0)), np.flatnonzero(contested)
@@ -152,10 +151,12 @@ def _join_intervals(rule: PassageRule, matches: pa.Table) -> Iterator[Columns]:
     rows = foreign[rows[parts[smaller]]]
     yield docs[rows], low, high, sources[rows], low + shifts[rows]
 
-    depth = rule.hashes - rule.agreeing + 1
-    rows, low, high = overlaps([docs[contested]], starts[contested], ends[contested], depth)
+    shared = overlaps([docs], starts, ends, rule.agreeing)
+    rows, low, high = overlaps([docs[contested]], starts[contested], ends[contested], 1)
+    either, low, high = map(np.concatenate, zip(shared, (contested[rows], low, high)))
+    rows, low, high = overlaps([docs[either]], low, high, 2)
     parts, low, high = cut_at_pages(low, high, np.zeros_like(low), PAGE)
-    yield docs[contested[rows[parts]]], low, high, pa.nulls(len(low)), pa.nulls(len(low))
+    yield docs[either[rows[parts]]], low, high, pa.nulls(len(low)), pa.nulls(len(low))
 
 
 def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -173,7 +174,7 @@ def _cut_pages(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
     rows = owners(page_offsets)
     starts = offsets[rows] + pages.to_numpy() * PAGE
     sizes = (offsets[rows + 1] - starts).clip(0, PAGE + rule.length - 1)
-    content = to_binary(tokens[spread(starts, sizes)].astype(_TOKEN), offsets_of(sizes))
+    content = to_binary(tokens[spread(starts, sizes)].astype(TOKEN), offsets_of(sizes))
     return batch["row_key"].take(rows), batch["doc_id"].take(rows), pages, content
 
 
@@ -189,7 +190,7 @@ def _pages(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFr
 
 def _verify_pages(rule: PassageRule, pages: pa.RecordBatch) -> Iterator[Columns]:
     docs, ranks, numbers = fields(pages, "doc", "rank", "page")
-    tokens, offsets = from_binary(pages["tokens"], _TOKEN)
+    tokens, offsets = from_binary(pages["tokens"], TOKEN)
     checks, check_offsets = from_lists(pages["checks"])
     places, counts = fields(checks, "place", "count")
     places = places + offsets[owners(check_offsets)]
@@ -197,26 +198,29 @@ def _verify_pages(rule: PassageRule, pages: pa.RecordBatch) -> Iterator[Columns]
 
     sizes = counts[sourced] + rule.length - 1
     own = tokens[spread(places[sourced], sizes)], offsets_of(sizes)
-    other = from_binary(checks.field("source_tokens").filter(sourced), _TOKEN)
+    other = from_binary(checks.field("source_tokens").filter(sourced), TOKEN)
     similar = similar_passages(*own, *other, rule.length, rule.needed_overlap)
-    repeated, contested = np.zeros((2, len(tokens)), bool)
+    repeated = np.zeros(len(tokens), bool)
     repeated[spread(places[sourced], counts[sourced])[similar]] = True
-    contested[spread(places[~sourced], counts[~sourced])] = True
 
-    def passages(firsts: np.ndarray, widths: np.ndarray | int, fingerprints: np.ndarray | pa.Array) -> Columns:
+    def passages(firsts: np.ndarray, widths: np.ndarray, *contents: pa.Array) -> Columns:
         rows = np.searchsorted(offsets, firsts, side="right") - 1
         starts = firsts - offsets[rows] + numbers[rows] * PAGE
-        return docs[rows], ranks[rows], starts, starts + widths, fingerprints
+        return docs[rows], ranks[rows], starts, starts + widths, *contents
 
     found = np.flatnonzero(repeated)
     adjacent = runs(found - np.arange(len(found)), np.searchsorted(offsets, found, side="right"))
-    yield passages(found[adjacent[:-1]], np.diff(adjacent), pa.nulls(len(adjacent) - 1))
-    undecided = np.flatnonzero(contested & ~repeated)
-    yield passages(undecided, 1, sum(tokens[undecided + place] * salt for place, salt in enumerate(salts(rule.length))))
+    nothing = pa.nulls(len(adjacent) - 1)
+    yield passages(found[adjacent[:-1]], np.diff(adjacent), nothing, nothing)
+
+    places, counts = places[~sourced], counts[~sourced]
+    sizes = counts + rule.length - 1
+    undecided = to_binary(~repeated[spread(places, counts)], offsets_of(counts))
+    yield passages(places, counts, to_binary(tokens[spread(places, sizes)], offsets_of(sizes)), undecided)
 
 
 def _verify(rule: PassageRule, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Intervals of verified passages, and a row with a fingerprint for each contested passage that is left."""
+    """Intervals of verified passages, and of contested ones with their tokens and which of them are undecided."""
     for start in range(0, len(batch), _PAGES_AT_ONCE):
         yield from _verify_pages(rule, batch.slice(start, _PAGES_AT_ONCE))
 
@@ -227,7 +231,7 @@ def _repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
     pages = _pages(texts, candidates, rule)
     count = F.col("end") - F.col("start")
     excerpt = F.substring(
-        "tokens", F.col("source_start") % PAGE * _TOKEN.itemsize + 1, (count + rule.length - 1) * _TOKEN.itemsize
+        "tokens", F.col("source_start") % PAGE * TOKEN.itemsize + 1, (count + rule.length - 1) * TOKEN.itemsize
     )
     source_page = {"doc": "source", "page": _page_of("source_start")}
     sourced = attach(candidates.where(F.isnotnull("source")), pages.drop("rank"), source_page, "inner")
@@ -237,13 +241,12 @@ def _repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
         .groupBy("doc", _page_of("start").alias("page"))
         .agg(F.collect_list(check).alias("checks"))
     )
-    schema = "doc long, rank long, start int, end int, fingerprint long"
+    schema = "doc long, rank long, start int, end int, tokens binary, undecided binary"
     verdicts = materialize_step(map_batches(checks.join(pages, ["doc", "page"]), partial(_verify, rule), schema))
 
-    contested = verdicts.where(F.isnotnull("fingerprint"))
-    firsts = contested.groupBy("fingerprint").agg(F.min(F.struct("rank", "doc"))["doc"].alias("first"))
-    settled = attach(contested, firsts, ["fingerprint"], "inner", where=F.col("doc") != F.col("first"))
-    repeats = verdicts.where(F.isnull("fingerprint")).unionByName(settled.drop("first"))
+    settled = contested_repeats(verdicts.where(F.isnotnull("tokens")), rule.length, rule.needed_overlap)
+    verified = verdicts.where(F.isnull("tokens")).select("doc", "start", "end")
+    repeats = verified.unionByName(settled.withColumn("end", F.col("start") + 1))
     return materialize_step(repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("repeats")))
 
 

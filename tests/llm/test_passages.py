@@ -77,6 +77,40 @@ def test_near_copies_go_and_shorter_or_looser_matches_stay(spark):
     assert found == [set(range(30, 30 + size)) for size in (0, 200, 0, 0, 50, 0, 30_000)]
 
 
+def test_earlier_fragments_do_not_hide_a_near_copy(spark):
+    random, halves, wholes = Random(7), [], []
+    for _ in range(20):
+        passage = words(random, 80)
+        halves += [words(random, 15) + passage[:40], passage[40:] + words(random, 15)]
+        wholes += [passage, passage[:40] + ["changed"] + passage[41:]]
+    alone, found = removed_places(spark, wholes), removed_places(spark, halves + wholes)
+    assert set(range(80)) in alone and not any(found[: len(halves)] + found[len(halves) :: 2])
+    assert all(map(set.issuperset, found[len(halves) :], alone))
+
+
+def test_a_near_copy_of_a_near_copy_goes(spark):
+    random, texts = Random(8), []
+    for _ in range(20):
+        passage = words(random, 80)
+        edited = passage[:34] + ["changed"] + passage[35:]
+        texts += [passage, edited, edited[:45] + ["changed"] + edited[46:]]
+    found = removed_places(spark, texts)
+    assert not any(found[::3]) and all(gone >= set(range(30, 50)) for gone in found[2::3])
+
+
+def test_the_only_match_is_found_in_whichever_tile_it_lies(spark, monkeypatch):
+    monkeypatch.setattr("corretaje.llm.contested_passages.TILE", 4)
+    random, loose, wholes = Random(9), [], []
+    for _ in range(10):
+        passage = words(random, 80)
+        # Each loose copy has two changed words in any fifty.
+        loose += [[f"x{n}" if at % 25 == 5 + n % 15 else word for at, word in enumerate(passage)] for n in range(60)]
+        wholes += [passage, passage[:49] + ["changed"] + passage[50:]]
+    alone, found = removed_places(spark, wholes), removed_places(spark, loose + wholes)
+    assert any(alone) and not any(found[: len(loose)] + found[len(loose) :: 2])
+    assert all(least <= gone <= set(range(5, 80)) for least, gone in zip(alone, found[len(loose) :]))
+
+
 def test_odd_rows_keep_their_text_and_columns(spark):
     passage = " ".join(words(Random(6), 60))
     copy = "Intró.\n" + passage.upper().replace(" ", "\t ") + " \nEnd.\n"
