@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from corretaje.llm.arrays import fields, from_lists, owners, smallest_connected, to_binary, to_lists
 from corretaje.llm.components import connected_components, label_classes
-from corretaje.llm.nn_descent import SKETCH, SKETCH_ERROR, Descent, neighbour_graph
+from corretaje.llm.nn_descent import SKETCH, SKETCH_ERROR, Descent, find_links
 from corretaje.llm.tasks import Columns, map_batches
 from corretaje.operators.joins import attach, flag_matching
 from corretaje.sources.workspace import materialize_step
@@ -112,6 +112,7 @@ def near_duplicate_vectors(
 
     Returns per input row: `vec_id`, `n_links` (the other rows that it links to directly), `component_id` (the smallest
     id that its links lead to, its own included), `kept` (whether that is its own) and the search's `audited_recall`.
+    That is null if the audit took a sample and found no link in it.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links to nothing; nor do vectors of
     different lengths link. A repeated row is a copy like any other, and a null id names a component only if it has no
@@ -123,8 +124,8 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), key.alias("key"), embedding.alias("embedding"))
 
     points = _points(rows)
-    graph, recall = neighbour_graph(points.select("key", "sketch"), threshold - SKETCH_ERROR, descent)
-    findings = materialize_step(_findings(points, graph, threshold, descent, tile_points))
+    confirm = partial(_findings, points, threshold=threshold, descent=descent, tile_points=tile_points)
+    findings, recall = find_links(points.drop("first_id"), threshold, descent, confirm)
     labels = label_classes(points.select("key", "copies", "first_id"), findings)
     component = F.coalesce("component_id", "vec_id")
     return attach(rows.drop("embedding"), labels, ["key"]).select(

@@ -7,11 +7,11 @@ with *links*, neighbours above the threshold, doubles in length. An audit agains
 Vectors travel as half-precision *sketches*, so similarities here are off by up to SKETCH_ERROR.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
-from math import ceil, log2
+from math import acos, ceil, log2, pi
 from warnings import warn
 
 import numpy as np
@@ -20,7 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corretaje.llm.arrays import fields, from_binary, mix, owners, runs, smallest_connected, spread, sums, to_lists
+from corretaje.llm.arrays import (
+    fields,
+    from_binary,
+    from_lists,
+    mix,
+    owners,
+    runs,
+    smallest_connected,
+    spread,
+    sums,
+    to_lists,
+)
 from corretaje.llm.tasks import Columns, map_batches, map_groups
 from corretaje.operators.joins import attach
 from corretaje.sources.workspace import materialize_step
@@ -34,6 +45,7 @@ _LISTED, _OFFERED, _BRIDGE = range(3)
 # How many neighbours that are no links a vector is offered from one group.
 _OFFERS = 3
 _ROWS_AT_ONCE = 2000
+_PROBES_AT_ONCE = 2000
 _OFFER = "key long, other long, similarity float, kind int"
 _GRAPH = (
     "key long, neighbours array<struct<other:long,similarity:float,is_new:boolean>>, bridges array<long>, "
@@ -47,8 +59,9 @@ class Descent:
 
     Lists start with `neighbours` entries and grow to `max_neighbours`. A vector with that many links is *crowded*, and
     its links are left to an exact comparison. Seeding uses `tables` sets of hyperplanes, with buckets of about
-    `bucket_size`. The search ends once `probes` vectors, compared with all others, have `recall` of their links and a
-    pass adds less than `tolerance` to the links; a pass that starts below that recall also seeds afresh.
+    `bucket_size`. One vector in `probe_every`, and at least `probes`, is compared with all others. The search ends once
+    the crowded and the uncrowded probes each have `recall` of all their links and a pass adds less than `tolerance` to
+    the links. A pass seeds afresh if it starts below that recall, or if a lone pair has had a smaller chance to meet.
     """
 
     neighbours: int = 8
@@ -59,6 +72,7 @@ class Descent:
     recall: float = 0.98
     tolerance: float = 0.002
     max_passes: int = 20
+    probe_every: int = 50
 
 
 def _matrices(sketches: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -78,10 +92,20 @@ def _hyperplane_buckets(tables: range, bits: int, batch: pa.RecordBatch) -> Iter
             yield mix(sides @ (1 << np.arange(bits)) + random.integers(2**62)), batch["key"].take(rows)
 
 
+def _bits(count: int, descent: Descent) -> int:
+    return ceil(log2(max(count / descent.bucket_size, 1)))
+
+
+def _chance_to_meet(count: int, threshold: float, descent: Descent, seedings: int) -> float:
+    """How likely a pair at the threshold has shared a bucket. This holds also for links too rare for any probe."""
+    in_one_table = (1 - acos(np.clip(threshold, -1, 1)) / pi) ** _bits(count, descent)
+    return 1 - (1 - in_one_table) ** (seedings * descent.tables)
+
+
 def _seed_groups(points: DataFrame, count: int, descent: Descent, turn: int) -> DataFrame:
     """(group, key, is_new) for vectors on the same sides of some hyperplanes. An overfull bucket is dealt out."""
     tables = range(turn * descent.tables, (turn + 1) * descent.tables)
-    bits = ceil(log2(max(count / descent.bucket_size, 1)))
+    bits = _bits(count, descent)
     hashed = map_batches(points, partial(_hyperplane_buckets, tables, bits), "bucket long, key long")
     parts = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * descent.bucket_size)).alias("parts"))
     part = F.pmod(F.xxhash64("bucket", "key"), F.coalesce("parts", F.lit(1)))
@@ -118,7 +142,8 @@ def _local_joins(threshold: float, descent: Descent, members: pa.Table) -> Itera
         is_untried = is_new[start:end, None] | is_new[start:end]
         left, right = np.nonzero((similar >= least[:, None]) & (similar > floors[start:end, None]) & is_untried)
         offers.append((start + left, start + right, similar[left, right]))
-        if links.max() > 1:
+        # A crowded vector takes no offers, so even a single link of its needs a bridge.
+        if links.max() > 1 or links[np.isposinf(floors[start:end])].any():
             roots[start:end] = start + smallest_connected(size, *np.nonzero(similar >= threshold))
     left, right, similarity = map(np.concatenate, zip(*offers))
     distinct = np.unique(mix(keys[left]) + keys[right], return_index=True)[1]
@@ -173,48 +198,93 @@ def _refined(
     return materialize_step(map_groups(offers, "key", partial(_updated_lists, threshold, descent), _GRAPH))
 
 
-def _probe_links(probes: Broadcast, threshold: float, batch: pa.RecordBatch) -> Iterator[Columns]:
-    by_size = {vectors.shape[1]: (rows, vectors) for rows, vectors in _matrices(probes.value["sketch"])}
-    keys, counts = probes.value["key"].to_numpy(), np.zeros(len(probes.value), np.int64)
-    for start in range(0, len(batch), _ROWS_AT_ONCE):
-        for _, vectors in _matrices(batch["sketch"].slice(start, _ROWS_AT_ONCE)):
-            if vectors.shape[1] in by_size:
-                rows, probed = by_size[vectors.shape[1]]
-                counts[rows] += np.count_nonzero(probed @ vectors.T >= threshold, axis=1)
-    yield keys[counts > 0], counts[counts > 0]
-
-
-def _true_links(points: DataFrame, threshold: float, descent: Descent) -> DataFrame:
-    """By brute force, how many links the list of each probe should have. Keys are hashes, so the first are a sample."""
-    probes = points.sparkSession.sparkContext.broadcast(points.orderBy("key").limit(descent.probes).toArrow())
-    counts = map_batches(points, partial(_probe_links, probes, threshold), "key long, found long")
-    due = F.least(F.sum("found") - 1, F.lit(descent.max_neighbours))
-    return materialize_step(counts.groupBy("key").agg(due.alias("due")).where(F.col("due") > 0))
+def _units(points: pa.RecordBatch | pa.Table, rows: np.ndarray, size: int) -> np.ndarray:
+    units = points["unit"].take(rows)
+    values, _ = from_lists(units.combine_chunks() if isinstance(units, pa.ChunkedArray) else units)
+    return values.to_numpy().reshape(-1, size)
 
 
-def _audit(graph: DataFrame, truth: DataFrame) -> float:
-    """The mean share of its links that a probe has; 1 if no probe has any to find."""
+def _probe_links(block: Broadcast, threshold: float, batch: pa.RecordBatch) -> Iterator[Columns]:
+    probes = block.value
+    by_size = {vectors.shape[1]: (rows, vectors) for rows, vectors in _matrices(probes["sketch"])}
+    keys, (listed, due) = probes["key"].to_numpy(), np.zeros((2, len(probes)), np.int64)
+    other_keys, copies = fields(batch, "key", "copies")
+    for start in range(0, len(batch), _ROWS_AT_ONCE):
+        for others, vectors in _matrices(batch["sketch"].slice(start, _ROWS_AT_ONCE)):
+            if (size := vectors.shape[1]) in by_size:
+                (rows, probed), others = by_size[size], start + others
+                near = (probed @ vectors.T >= threshold - SKETCH_ERROR) & (keys[rows, None] != other_keys[others])
+                left, right = near.any(axis=1), near.any(axis=0)
+                rows, others, near = rows[left], others[right], near[np.ix_(left, right)]
+                linked = near & (_units(probes, rows, size) @ _units(batch, others, size).T >= threshold)
+                listed[rows] += np.count_nonzero(near, axis=1)
+                due[rows] += linked @ copies[others]
+    yield keys[listed > 0], listed[listed > 0], due[listed > 0]
+
+
+def _true_links(points: DataFrame, probes: int, threshold: float) -> DataFrame:
+    """By brute force, the points `near` each probe by their sketches, and the rows that it is `due` to link to.
+
+    Keys are hashes, so the first are a sample. They are sent to the executors in blocks of a bounded size.
+    """
+    spark, schema = points.sparkSession, "key long, near long, due long"
+    unprobed, parts = points, [spark.createDataFrame([], schema).limit(0)]
+    for done in range(0, probes, _PROBES_AT_ONCE):
+        chosen = unprobed.orderBy("key").limit(min(probes - done, _PROBES_AT_ONCE)).toArrow()
+        block = spark.sparkContext.broadcast(chosen)
+        counts = map_batches(points, partial(_probe_links, block, threshold), schema)
+        totals = counts.groupBy("key").agg(F.sum("near").alias("near"), F.sum("due").alias("due"))
+        parts.append(materialize_step(totals.where(F.col("due") > 0)))
+        block.unpersist()
+        unprobed = points.where(F.col("key") > chosen["key"][-1].as_py())
+    return reduce(lambda first, second: first.union(second), parts)
+
+
+def _audit_lists(graph: DataFrame, truth: DataFrame, descent: Descent) -> float:
+    """The mean share of its links that an uncrowded probe lists; 1 if there is none to show a lack."""
+    share = F.least(F.coalesce("links", F.lit(0)) / F.col("near"), F.lit(1.0))
+    uncrowded = truth.where(F.col("near") < descent.max_neighbours)
+    return uncrowded.join(graph, "key", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+
+
+def _audit(findings: DataFrame, truth: DataFrame, descent: Descent) -> float | None:
+    """The mean share of all its links that a probe has, among the crowded or the uncrowded, whichever is lower."""
+    found = findings.groupBy("key").agg(F.sum("links").alias("links"))
     share = F.least(F.coalesce("links", F.lit(0)) / F.col("due"), F.lit(1.0))
-    return truth.join(graph, "key", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+    kinds = truth.join(found, "key", "left").groupBy(F.col("near") < descent.max_neighbours)
+    return kinds.agg(F.avg(share).alias("recall")).agg(F.min("recall")).first()[0]
 
 
-def neighbour_graph(points: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, float]:
-    """The graph of distinct points (key, sketch), and its audited recall. Warns if that stays below the target.
+def find_links(
+    points: DataFrame, threshold: float, descent: Descent, confirm: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, float | None]:
+    """The findings for distinct points (key, copies, unit, sketch), and their audited recall. Warns if that is too low.
 
-    A row has the `key`, its `neighbours`, how many of these are `links`, and `bridges` to keys that it is connected to.
+    A row of the graph has the `key`, its `neighbours`, how many of these are `links`, and `bridges` to keys that it is
+    connected to. `confirm` turns the graph into findings, whose `links` add up to the rows that a `key` links to.
+    The recall is None, for unknown, if no probe has a link and not every point is a probe.
     """
-    count, truth = points.count(), _true_links(points, threshold, descent)
-    graph = _refined(points, None, _seed_groups(points, count, descent, 0), threshold, descent)
-    recall = _audit(graph, truth)
-    for turn in range(1, descent.max_passes + 1):
+    count, sketches, loose = points.count(), points.select("key", "sketch"), threshold - SKETCH_ERROR
+    probes = min(max(descent.probes, ceil(count / descent.probe_every)), count)
+    truth = _true_links(points, probes, threshold)
+    graph, seedings = _refined(sketches, None, _seed_groups(sketches, count, descent, 0), loose, descent), 1
+    for turn in range(descent.max_passes + 1):
+        is_last = turn == descent.max_passes
+        is_short = (
+            _chance_to_meet(count, threshold, descent, seedings) < descent.recall
+            or _audit_lists(graph, truth, descent) < descent.recall
+        )
+        is_growing = not turn or graph.agg(F.sum("new_links") > descent.tolerance * F.sum("links")).first()[0]
+        if is_last or not (is_short or is_growing):
+            findings = materialize_step(confirm(graph))
+            recall = _audit(findings, truth, descent)
+            is_short = recall is not None and recall < descent.recall
+            if is_last or not is_short:
+                break
         groups = _neighbour_groups(graph, descent)
-        if recall < descent.recall:
-            groups = groups.union(_seed_groups(points, count, descent, turn))
-        graph = _refined(points, graph, groups, threshold, descent)
-        recall = _audit(graph, truth)
-        is_growing = graph.agg(F.sum("new_links") > descent.tolerance * F.sum("links")).first()[0]
-        if recall >= descent.recall and not is_growing:
-            break
-    if recall < descent.recall:
+        if is_short:
+            groups, seedings = groups.union(_seed_groups(sketches, count, descent, seedings)), seedings + 1
+        graph = _refined(sketches, graph, groups, loose, descent)
+    if is_short:
         warn(f"The neighbour graph has a recall of only {recall:.3f} after {descent.max_passes} passes", stacklevel=2)
-    return graph, recall
+    return findings, 1.0 if recall is None and probes == count else recall

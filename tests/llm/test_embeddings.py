@@ -52,6 +52,31 @@ def test_the_descent_recovers_what_poor_seeds_miss_and_the_audit_knows(spark):
     assert sum(row.n_links for row in descended) / due > 0.9
 
 
+def test_links_between_two_crowds_are_audited_and_sought(spark):
+    random, angle = np.random.default_rng(13), np.arccos(0.91)
+    planes = [np.linalg.qr(random.normal(size=(32, 2)))[0] for _ in range(8)]
+    centres = np.concatenate([np.array([[1, 0], [np.cos(angle), np.sin(angle)]]) @ plane.T for plane in planes])
+    vectors = np.repeat(centres, 70, axis=0) + 1e-5 * random.normal(size=(16 * 70, 32))
+
+    with pytest.warns(UserWarning, match="recall of only"):
+        seeded = searched(spark, vectors, descent=Descent(tables=1, max_passes=0))
+    assert seeded[0].audited_recall == pytest.approx(np.mean([row.n_links / 139 for row in seeded]))
+    found = searched(spark, vectors, descent=Descent(tables=1))
+    assert [(row.component_id, row.n_links) for row in found] == brute_force(vectors)
+
+
+def test_probes_grow_with_the_table_and_no_link_among_them_proves_nothing(spark, monkeypatch):
+    monkeypatch.setattr("corretaje.llm.nn_descent._PROBES_AT_ONCE", 150)
+    random = np.random.default_rng(14)
+    lone = random.normal(size=(360, 32))
+    vectors = np.concatenate([lone, lone[:40] + 0.2 * random.normal(size=(40, 32))])
+    descent = Descent(tables=1, bucket_size=2, probes=1, probe_every=1, max_passes=0)
+    with pytest.warns(UserWarning, match="recall of only"):
+        found = searched(spark, vectors, descent=descent)
+    assert found[0].audited_recall == pytest.approx(sum(row.n_links for row in found) / 80)
+    assert searched(spark, lone, descent=Descent(probes=1, max_passes=0))[0].audited_recall is None
+
+
 def test_odd_vectors_link_to_nothing(spark):
     nan, inf = float("nan"), float("inf")
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
