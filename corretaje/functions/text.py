@@ -1,6 +1,7 @@
-"""Text matching and slicing. Nothing here trims or folds case."""
+"""Text matching and slicing. Nothing here trims, and matching never folds case."""
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,12 @@ def is_blank(text: ColumnOrName) -> Column:
     return text.isNull() | (text == "")
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """A-Z in lower case, and all else as it is. For plain ASCII, `lower` does the same and is much quicker."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def before(text: ColumnOrName, separator: str) -> Column:
     """The text up to the first separator; empty if there is no separator."""
     return F.left(text, F.instr(text, separator) - 1)

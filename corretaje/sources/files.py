@@ -19,6 +19,10 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 

@@ -1,8 +1,9 @@
 """Shared storage for intermediate tables, so that losing an executor never loses one."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,13 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Where none is named, Spark's warehouse, which all executors reach as well."""
-    checkpoints = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return checkpoints or spark.conf.get(_WAREHOUSE_SETTING)
+    """The cluster's checkpoint folder. Where none is named, Spark's warehouse, if all executors reach that."""
+    if checkpoints := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return checkpoints
+    warehouse = spark.conf.get(_WAREHOUSE_SETTING)
+    if Folder(spark, warehouse).is_local and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{warehouse} is on this machine only; set {CHECKPOINT_SETTING} to a shared folder")
+    return warehouse
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -66,3 +71,19 @@ def materialize_step(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: store the rows that a function returns, and then remove the tables that it made on the way."""
+
+    @wraps(build)
+    def build_and_store(*arguments, **options) -> DataFrame:
+        with ExitStack() as on_the_way:
+            outer = _cleanup.set(on_the_way)
+            try:
+                rows = build(*arguments, **options)
+            finally:
+                _cleanup.reset(outer)
+            return materialize_step(rows)
+
+    return build_and_store

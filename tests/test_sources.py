@@ -13,7 +13,7 @@ from corretaje.sources.back_office import BackOffice
 from corretaje.sources.feeds import split_records
 from corretaje.sources.schemas import PORTFOLIO, SchemaError, Table
 from corretaje.sources.warehouse import ConcurrentChangeError, Warehouse, append, replace, replace_parts
-from corretaje.sources.workspace import materialize, new_folder, short_lived_tables
+from corretaje.sources.workspace import materialize, materialized, new_folder, short_lived_tables
 from tests.building import values
 
 DAY = date(2024, 11, 5)
@@ -136,22 +136,46 @@ def test_records_split_at_every_separator(spark):
     assert values(records, "x", "y", "n") == [(None, None, None), ("", None, None), ('"b', 'c"', None), ("a", "", 7)]
 
 
+def session_with(spark, master: str, settings: dict) -> SimpleNamespace:
+    """A stand-in for a session with another master and other settings."""
+    context = {"applicationId": "app", "master": master, "getCheckpointDir": lambda: None}
+    context = SimpleNamespace(**context, _jsc=spark.sparkContext._jsc)
+    return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm)
+
+
+def test_a_cluster_does_not_fall_back_on_a_folder_of_one_machine(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(session_with(spark, "yarn", {"spark.sql.warehouse.dir": f"file:{tmp_path}"}), "step")
+    assert new_folder(session_with(spark, "yarn", {"spark.checkpoint.dir": str(tmp_path)}), "step")
+
+
 @pytest.mark.parametrize("chosen", ["spark.checkpoint.dir", "spark.sql.warehouse.dir"])
 def test_intermediate_tables_go_to_the_checkpoint_folder_or_else_to_the_warehouse(spark, tmp_path, chosen):
-    # A stand-in for a session with other settings.
-    context = SimpleNamespace(applicationId="app", getCheckpointDir=lambda: None, _jsc=spark.sparkContext._jsc)
     settings = {"spark.sql.warehouse.dir": str(tmp_path / "other"), chosen: f"{tmp_path}/shared/"}
-    session = SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm)
+    session = session_with(spark, "local[2]", settings)
     first, second = (Path(new_folder(session, "step")) for _ in range(2))
     assert first != second
     assert first.parent == second.parent
     assert first.is_relative_to(tmp_path / "shared")
 
 
-def test_only_the_tables_made_in_a_short_lived_block_are_removed(spark):
-    def exists(file: str) -> bool:
-        return Path(urlparse(file).path).exists()
+def exists(file: str) -> bool:
+    return Path(urlparse(file).path).exists()
+
 
+def test_a_stored_result_outlasts_the_tables_that_led_to_it(spark):
+    steps = []
+
+    @materialized
+    def doubled(rows):
+        steps.append(materialize(rows))
+        return steps[0].select(F.col("id") * 2)
+
+    assert values(doubled(spark.range(3))) == [(0,), (2,), (4,)]
+    assert not any(map(exists, steps[0].inputFiles()))
+
+
+def test_only_the_tables_made_in_a_short_lived_block_are_removed(spark):
     lasting = materialize(spark.range(3))
     with short_lived_tables():
         brief = materialize(lasting).inputFiles()
