@@ -20,8 +20,9 @@ from pyspark.sql.types import DataType
 
 from corretaje.functions import ColumnOrName
 from corretaje.llm.arrays import runs
+from corretaje.operators.joins import attach
 from corretaje.sources.files import Folder
-from corretaje.sources.workspace import new_folder
+from corretaje.sources.workspace import materialize_step, new_folder
 
 # Texts are worked on in slices of about this size, which bounds a task's memory. A longer text is never cut.
 SLICE_BYTES = 2 << 20
@@ -154,6 +155,13 @@ def map_groups(
     return map_partitions(dealt.sortWithinPartitions(key), run, schema)
 
 
+def tiled(rows: DataFrame, key: Sequence[str], entry: Column, size: int, name: str) -> DataFrame:
+    """The key, and in `name` a sorted list of about `size` of its entries at most. A key has as many as it needs."""
+    needed = rows.groupBy(*key).agg(F.ceil(F.count("*") / size).alias("_tiles")).where(F.col("_tiles") > 1)
+    dealt = attach(rows, materialize_step(needed), key).groupBy(*key, F.pmod(F.xxhash64(entry), "_tiles"))
+    return dealt.agg(F.sort_array(F.collect_list(entry)).alias(name)).select(*key, name)
+
+
 def one_per(rows: DataFrame, key: str) -> DataFrame:
     """Any one row of each key. Each task drops its own repeats before the shuffle, so a hot key does no harm."""
     copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
