@@ -1,7 +1,7 @@
 """The training-data operators with their production settings, over the tables of a data folder.
 
-The tables are `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url, html) and `embeddings` (vec_id,
-embedding, label).
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic), `pages` (page_id,
+url, html) and `embeddings` (vec_id, embedding, label).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +10,32 @@ from pyspark.sql import functions as F
 from corretaje.llm import bpe
 from corretaje.llm.embeddings import near_duplicate_vectors
 from corretaje.llm.extraction import extract_main_text
+from corretaje.llm.infilling import fill_in_middle, restored
 from corretaje.llm.jaccard import jaccard_join
 from corretaje.llm.language import LanguageModels, fit_languages, identify_language
 from corretaje.llm.packing import cut_into_pieces, manifest
 from corretaje.llm.passages import remove_repeated_passages
 from corretaje.llm.sharding import assign_shards
+from corretaje.llm.spelling import count_words, group_variants, word_occurrences
 from corretaje.llm.token_counts import count_tokens
+from corretaje.llm.url_filters import ALLOW, BLOCK, UrlRule, judge_urls
+from corretaje.operators.joins import attach
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 MAX_PADDING = 0.01
 
+URL_RULES = (
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
+
+# A page's path ends in the id of the document that it shows.
+_SHOWN_DOCUMENT = r"://[^?#]*/([0-9]+)(?:\.html|/)?(?:[?#]|\z)"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -113,3 +128,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     identified = identify_language(docs.select("doc_id", "text"), learn_languages(docs))
     return identified.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """(url, is_bad) for the pages that show a labelled document. One of low quality is bad, and so is a toxic one."""
+    is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
+    verdicts = labels.groupBy("doc_id").agg(F.max(is_bad).alias("is_bad"))
+    shown = F.regexp_extract("url", _SHOWN_DOCUMENT, 1).try_cast("long")
+    return attach(pages.select("url"), verdicts, {"doc_id": shown}, "inner")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by the standing rules, else by the labels of the pages with its path template."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, labelled_urls(pages, read_table(spark, data_dir, "labels")), URL_RULES).drop("url")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of five letters and three occurrences or more, with the spelling that it is a variant of."""
+    return group_variants(count_words(word_occurrences(read_table(spark, data_dir, "documents"))))
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the outcome and of the text that is rebuilt from it."""
+    transformed = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digests = {"output_sha256": F.col("output"), "restored_sha256": restored()}
+    hashed = transformed.withColumns({name: F.sha2(text.cast("binary"), 256) for name, text in digests.items()})
+    return hashed.drop("text", "output")
