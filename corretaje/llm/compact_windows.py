@@ -4,11 +4,52 @@ A *passage* here is a run of exactly `length` tokens and is known by where it st
 passages, so everything is an interval [start, end) of starting places.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from fractions import Fraction
+from math import ceil
 
 import numpy as np
 
-from corretaje.llm.arrays import offsets_of, owners, runs, spread
+from corretaje.llm.arrays import offsets_of, owners, runs, salts, spread
+from corretaje.llm.words import SHINGLE_WORDS
+
+MAX_HASH = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class PassageRule:
+    """What counts as a repeat: `min_words` or more words whose shingles have the given Jaccard `similarity`.
+
+    A passage is verified if `agreeing` of the `hashes` point to the same source. More hashes find more of the near
+    copies; exact copies are always found.
+    """
+
+    min_words: int = 50
+    similarity: float = 0.8
+    hashes: int = 4
+    agreeing: int = 2
+    shingle_words: int = SHINGLE_WORDS
+
+    def __post_init__(self):
+        if not (1 <= self.shingle_words <= self.min_words < 2**16 and 1 <= self.agreeing <= self.hashes < 2**8):
+            raise ValueError("Need shingle_words <= min_words < 65536 and agreeing <= hashes < 256, all positive")
+        if not 0 < self.similarity <= 1:
+            raise ValueError("The similarity must be above 0 and at most 1")
+
+    @property
+    def length(self) -> int:
+        return self.min_words - self.shingle_words + 1
+
+    @property
+    def needed_overlap(self) -> int:
+        similarity = Fraction(self.similarity).limit_denominator(10_000)
+        return ceil(2 * self.length * similarity / (1 + similarity))
+
+
+def token_hashes(tokens: np.ndarray, functions: int) -> Iterator[np.ndarray]:
+    """For each of some fixed hash functions, the tokens' values from 0 to MAX_HASH."""
+    return ((tokens * (salt | 1) >> 33) + 2**30 for salt in salts(functions))
 
 
 def cartesian_windows(
@@ -53,6 +94,12 @@ def overlaps(
     return rows[opens[wide]], places[opens[wide]], places[closes[wide]]
 
 
+def consecutive(places: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place and the size of each run of ascending places that follow each other within one row."""
+    adjacent = runs(places - np.arange(len(places)), np.searchsorted(offsets, places, side="right"))
+    return places[adjacent[:-1]], np.diff(adjacent)
+
+
 def cut_at_pages(
     starts: np.ndarray, ends: np.ndarray, shifts: np.ndarray, page: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,188 +1,309 @@
-"""Comparing passages with all their earlier holders, where the first holder of their min-hashes was no match.
+"""Comparing passages with all earlier holders of their min-hashes, where the first holder was no match.
 
 The input is *stretches*: runs of passages (doc, rank, start) with their `tokens` and a flag per passage that says if it
-is `undecided`. Any stretch can be a source. Pairing all holders of a frequent line would take quadratic time, so three
-steps, none of which loses a repeat, come before the comparison:
-
-1. A passage is dropped if earlier documents, all taken together, have too few of its tokens.
-2. Of equal passages, only those of the first document are compared. The others are repeats.
-3. A near copy leaves at most `length - needed` tokens without a partner, so its source has one of any
-   `length - needed + 1` of them. The rarest are taken as *anchors*. Both ends must have a partner, so an end that is
-   among them is enough alone.
-
-A passage then meets the first holder of each distinct excerpt around its anchors, in tiles of a bounded size.
+is `undecided`. Any passage can be a *source*, and an undecided one is also a *query*. Pairing all holders of a frequent
+line would take quadratic time. These steps avoid that, and none of them loses a pair that agrees on enough min-hashes:
+
+1. Tokens that can have no partner are blanked: in a query those that no earlier document has, in a source those that no
+   other has. A passage with too many blanks is dropped, as is a frequent line in text of its own.
+2. The compact windows of what is left are intersected, for each choice of `agreeing` hash functions. That cuts it into
+   *excerpts*, in which all passages share a *signature* of these min-hashes.
+3. Equal excerpts count once. Near copies that differ only in words of their own are equal by now.
+4. The queries and sources of a signature meet in tiles of a bounded size. Bit masks tell for 64 sources at a time which
+   have enough of a passage's tokens, and only those are verified, each as a whole excerpt.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corretaje.llm.arrays import fields, from_binary, from_lists, offsets_of, owners, runs, spread, to_binary, to_lists
-from corretaje.llm.compact_windows import similar_passages
-from corretaje.llm.tasks import Columns, map_batches
+from corretaje.llm.arrays import (
+    fields,
+    find,
+    from_binary,
+    from_lists,
+    grouped,
+    mix,
+    offsets_of,
+    owners,
+    runs,
+    spread,
+    sums,
+    to_binary,
+    to_lists,
+)
+from corretaje.llm.compact_windows import (
+    MAX_HASH,
+    PassageRule,
+    cartesian_windows,
+    consecutive,
+    similar_passages,
+    token_hashes,
+)
+from corretaje.llm.postings import MAX_BUCKETS_PER_TASK, map_buckets, pack, packed_schema
+from corretaje.llm.tasks import Columns, map_batches, map_groups, tiled
 from corretaje.operators.joins import attach
-from corretaje.sources.workspace import materialize_step
+from corretaje.sources.workspace import materialize_step, materialized
 
-TOKEN = np.dtype(np.uint32)
-# About this many passages meet about this many excerpts in one tile. Only the plan depends on it.
+TOKEN = np.dtype(np.int64)
+# Where two passages are compared, half of a token's bits tell it from the others.
+SHORT_TOKEN = np.dtype(np.uint32)
+# About this many queries meet about this many sources in one tile. Only the plan depends on it.
 TILE = 1024
 
-_STRETCHES_AT_ONCE = 250
-_PAIRS_AT_ONCE = 5000
-_NO_TOKEN = 1 << 8 * TOKEN.itemsize
-_PLACE = "token long, doc long, start int, place int"
-
-
-def _map_stretches(stretches: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    def run(batch: pa.RecordBatch) -> Iterator[Columns]:
-        return (work(batch.slice(start, _STRETCHES_AT_ONCE)) for start in range(0, len(batch), _STRETCHES_AT_ONCE))
-
-    return map_batches(stretches, run, schema)
-
+_BLANK = 0
+_NO_TOKEN = 1 << 8 * SHORT_TOKEN.itemsize
+_MASK_BITS = 64
+_TOKENS_PER_BUCKET = 200_000
+_EXCERPTS_AT_ONCE = 4000
 
-def _undecided(stretches: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
-    """Where the undecided passages start among the tokens of all stretches."""
-    flags, flag_offsets = from_binary(stretches["undecided"], bool)
-    return spread(offsets[:-1], np.diff(flag_offsets))[flags]
+_HOLDER = {"token": np.int64, "rank": np.int64, "doc": np.int64, "is_shared": np.bool_}
+_NOVELTY = {"mark": np.int64, "is_shared": np.bool_}
+_RUN = (
+    "is_query boolean, doc long, rank long, start int, tokens binary, "
+    "excerpts array<struct<signature:long,place:int,size:int,centre:int>>"
+)
 
 
-def _first_holders(stretches: pa.RecordBatch) -> Columns:
-    tokens, offsets = from_binary(stretches["tokens"], TOKEN)
-    ranks, docs = (column[owners(offsets)] for column in fields(stretches, "rank", "doc"))
-    order = np.lexsort((docs, ranks, tokens))
+def _first_holders(tokens: np.ndarray, ranks: np.ndarray, docs: np.ndarray, is_shared: np.ndarray) -> Columns:
+    """Each token once, with its first holder and whether it has another."""
+    order = np.argsort(tokens)
     equal = runs(tokens[order])
-    firsts = order[equal[:-1]]
-    return tokens[firsts].astype(np.int64), ranks[firsts], docs[firsts], np.diff(equal)
-
-
-def _places(stretches: pa.RecordBatch) -> Columns:
-    tokens, offsets = from_binary(stretches["tokens"], TOKEN)
-    rows = owners(offsets)
-    docs, starts = fields(stretches, "doc", "start")
-    return tokens.astype(np.int64), docs[rows], starts[rows], np.arange(len(tokens)) - offsets[rows]
-
-
-def _undecided_places(length: int, stretches: pa.RecordBatch) -> Columns:
-    _, offsets = from_binary(stretches["tokens"], TOKEN)
-    starts, steps = _undecided(stretches, offsets), np.zeros(offsets[-1] + 1, np.int64)
-    steps[starts] += 1
-    steps[starts + length] -= 1
-    covered = np.flatnonzero(np.cumsum(steps))
-    return [column[covered] for column in _places(stretches)]
+    firsts, ranks, docs = equal[:-1], ranks[order], docs[order]
+    first_ranks = np.minimum.reduceat(ranks, firsts)
+    is_first = ranks == first_ranks[owners(equal)]
+    first_docs = np.minimum.reduceat(np.where(is_first, docs, np.iinfo(np.int64).max), firsts)
+    has_others = sums(is_shared[order] | (docs != first_docs[owners(equal)]), equal) > 0
+    return tokens[order[firsts]], first_ranks, first_docs, has_others
 
 
-def _anchor(length: int, needed: int, stretches: pa.RecordBatch) -> Columns:
+def _holders(buckets: int, stretches: pa.RecordBatch) -> Iterator[Columns]:
+    """A batch sends each of its tokens once, so a frequent one does not swamp its bucket."""
     tokens, offsets = from_binary(stretches["tokens"], TOKEN)
-    known, known_offsets = from_lists(stretches["known"])
-    places, counts = fields(known, "place", "holders")
-    holders = np.zeros(len(tokens), np.int64)
-    holders[places + offsets[owners(known_offsets)]] = counts
-
-    firsts, seen = _undecided(stretches, offsets), offsets_of(holders > 0)
-    has_ends = (holders[firsts] > 0) & (holders[firsts + length - 1] > 0)
-    firsts = firsts[has_ends & (seen[firsts + length] - seen[firsts] >= needed)]
-    passages = firsts[:, None] + np.arange(length)
-    rarest = np.argsort((holders << 32 | tokens)[passages], axis=1, kind="stable")[:, : length - needed + 1]
-    anchored = firsts[:, None] + rarest
-    is_end = (rarest == 0) | (rarest == length - 1)
-    chosen = np.where(is_end.any(axis=1, keepdims=True), is_end & (is_end.cumsum(axis=1) == 1), holders[anchored] > 0)
-    columns = [tokens[anchored[chosen]].astype(np.int64), rarest[chosen]]
-    anchors = to_lists(pa.StructArray.from_arrays(columns, ["token", "lead"]), offsets_of(chosen.sum(axis=1)))
+    ranks, docs = (np.repeat(column, np.diff(offsets)) for column in fields(stretches, "rank", "doc"))
+    holders = _first_holders(tokens, ranks, docs, np.zeros(len(tokens), bool))
+    yield pack(_HOLDER, holders[0] % buckets, *holders)
+
+
+def _novelties(buckets: int, *holders: np.ndarray) -> Columns:
+    """Tell each token's first holder that the token is new there."""
+    tokens, _, docs, is_shared = _first_holders(*holders)
+    return pack(_NOVELTY, docs % buckets, mix(docs) + tokens, is_shared)
+
+
+def _excerpts(rule: PassageRule, tokens: np.ndarray, offsets: np.ndarray, margin: int) -> pa.Array:
+    """Per row of tokens, where its excerpts lie, with a `margin` on both sides, and the first min-hash in each."""
+    centres = []
+    for hashes in token_hashes(tokens, rule.hashes):
+        hashes[tokens == _BLANK] = MAX_HASH
+        rows, places, starts, ends = cartesian_windows(hashes, offsets, rule.length)
+        centres.append(np.repeat(offsets[rows] + places, ends - starts))
+    passages, found = spread(offsets[:-1], np.diff(offsets) - rule.length + 1), []
+    for choice, chosen in enumerate(combinations(centres, rule.agreeing)):
+        same = runs(*chosen)
+        signatures = np.full(len(same) - 1, choice)
+        for centre in chosen:
+            signatures = mix(signatures + tokens[centre[same[:-1]]])
+        found.append((passages[same[:-1]], np.diff(same), signatures, chosen[0][same[:-1]]))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    order = np.argsort(columns[0], kind="stable")
+    firsts, counts, signatures, centres = (column[order] for column in columns)
 
     rows = np.searchsorted(offsets, firsts, side="right") - 1
-    docs, ranks, starts = (column[rows] for column in fields(stretches, "doc", "rank", "start"))
-    content = to_binary(tokens[passages.ravel()], np.arange(len(firsts) + 1) * length)
-    return docs, ranks, starts + firsts - offsets[rows], content, anchors
-
-
-def _possible_repeats(stretches: DataFrame, length: int, needed: int) -> DataFrame:
-    """The undecided passages of which earlier documents have enough tokens, with their `anchors`."""
-    holders = (
-        _map_stretches(stretches, _first_holders, "token long, rank long, doc long, holders long")
-        .groupBy("token")
-        .agg(F.min(F.struct("rank", "doc"))["doc"].alias("first"), F.sum("holders").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    places = _map_stretches(stretches, partial(_undecided_places, length), _PLACE)
-    known = (
-        attach(places, holders, ["token"], "inner", where=F.col("doc") != F.col("first"))
-        .groupBy("doc", "start")
-        .agg(F.collect_list(F.struct("place", "holders")).alias("known"))
-        .where(F.size("known") >= needed)
-    )
-    schema = "doc long, rank long, start int, tokens binary, anchors array<struct<token:long,lead:long>>"
-    informed = stretches.join(known, ["doc", "start"])
-    return materialize_step(_map_stretches(informed, partial(_anchor, length, needed), schema))
-
-
-def _excerpts(stretches: DataFrame, anchors: DataFrame, length: int, needed: int) -> DataFrame:
-    """The first holder of each distinct run of tokens around an anchor, which comes after `lead` of them."""
-    slack = length - needed
-    reach = anchors.groupBy("token").agg(
-        (F.max("lead") + slack).alias("before"), (length - F.min("lead") + slack).alias("onward")
-    )
-    wanted = attach(_map_stretches(stretches, _places, _PLACE), materialize_step(reach), ["token"], "inner")
-    lead = F.least("place", "before")
-    size = (lead + F.col("onward")) * TOKEN.itemsize
-    excerpt = F.substring("tokens", (F.col("place") - lead) * TOKEN.itemsize + 1, size)
-    return materialize_step(
-        wanted.join(stretches, ["doc", "start"])
-        .groupBy("token", lead.alias("lead"), excerpt.alias("tokens"))
-        .agg(F.min(F.struct("rank", "doc")).alias("first"))
-        .select("token", "lead", "tokens", "first.*")
-    )
+    starts = np.maximum(firsts - margin, offsets[rows])
+    ends = np.minimum(firsts + counts + rule.length - 1 + margin, offsets[rows + 1])
+    places = [column.astype(np.int32) for column in (starts - offsets[rows], ends - starts, centres - starts)]
+    excerpts = pa.StructArray.from_arrays([signatures, *places], ["signature", "place", "size", "centre"])
+    return to_lists(excerpts, np.searchsorted(firsts, offsets))
 
 
-def _tiles(rows: DataFrame, name: str) -> DataFrame:
-    """All rows of each token, in lists of about TILE."""
-    sizes = rows.groupBy("token").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    entry = F.struct(*rows.drop("token").columns)
-    dealt = attach(rows, sizes, ["token"], "inner").groupBy("token", F.pmod(F.xxhash64(entry), "tiles"))
-    return dealt.agg(F.collect_list(entry).alias(name)).select("token", name)
-
-
-def _compare_tiles(length: int, needed: int, tiles: pa.RecordBatch) -> Iterator[Columns]:
-    """Each passage meets its tile's excerpts from earlier documents, until one matches or none is left."""
-    (passages, offsets), (excerpts, excerpt_offsets) = from_lists(tiles["passages"]), from_lists(tiles["excerpts"])
-    docs, ranks, starts, leads = fields(passages, "doc", "rank", "start", "lead")
-    sources, source_ranks, source_leads = fields(excerpts, "doc", "rank", "lead")
-    tokens = from_binary(passages.field("tokens"), TOKEN)[0].reshape(-1, length)
-    source_tokens, bounds = from_binary(excerpts.field("tokens"), TOKEN)
-
-    # The sort is stable, so a passage comes before the excerpts of its own document.
-    keys = (docs, sources), (ranks, source_ranks), (owners(offsets), owners(excerpt_offsets))
+def _sift(rule: PassageRule, bucket: pa.Table) -> Iterator[Columns]:
+    """From whole documents' stretches and novelties, the runs of queries and of sources that may still match."""
+    stretches = bucket.filter(bucket["tokens"].is_valid())
+    tokens, offsets = from_binary(stretches["tokens"], TOKEN)
+    docs, ranks, starts = fields(stretches, "doc", "rank", "start")
+    marks, is_shared = (from_binary(bucket[name], dtype)[0] for name, dtype in _NOVELTY.items())
+    order = np.argsort(marks)
+    novelty = find(marks[order], mix(docs)[owners(offsets)] + tokens)
+    is_old = novelty < 0
+
+    passages = spread(offsets[:-1], np.diff(offsets) - rule.length + 1)
+    undecided = from_binary(stretches["undecided"], bool)[0] & is_old[passages] & is_old[passages + rule.length - 1]
+    roles = [(True, is_old, passages[undecided]), (False, is_old | is_shared[order][novelty], passages)]
+    for is_query, can_pair, candidates in roles:
+        pairable = offsets_of(can_pair)
+        is_viable = pairable[candidates + rule.length] - pairable[candidates] >= rule.needed_overlap
+        if is_viable.any():
+            firsts, counts = consecutive(candidates[is_viable], offsets)
+            rows, sizes = np.searchsorted(offsets, firsts, side="right") - 1, counts + rule.length - 1
+            kept, bounds = np.where(can_pair, tokens, _BLANK)[spread(firsts, sizes)], offsets_of(sizes)
+            short = to_binary((kept | (kept != _BLANK)).astype(SHORT_TOKEN), bounds)
+            excerpts = _excerpts(rule, kept, bounds, 0 if is_query else rule.length - rule.needed_overlap)
+            origins = docs[rows], ranks[rows], starts[rows] + firsts - offsets[rows]
+            yield np.full(len(rows), is_query), *origins, short, excerpts
+
+
+@materialized
+def _viable_runs(stretches: DataFrame, rule: PassageRule) -> DataFrame:
+    """Tokens travel packed to the bucket of their value, and the news of who has them first to that of the doc."""
+    tokens = stretches.agg(F.sum(F.col("end") - F.col("start") + rule.length)).first()[0] or 1
+    buckets = ceil(tokens / _TOKENS_PER_BUCKET)
+    partitions = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(ceil(buckets / MAX_BUCKETS_PER_TASK), min(buckets, partitions))
+    holders = map_batches(stretches, partial(_holders, buckets), packed_schema(_HOLDER))
+    novelties = map_buckets(holders, _HOLDER, partial(_novelties, buckets), packed_schema(_NOVELTY), tasks)
+    placed = stretches.withColumn("bucket", F.pmod("doc", F.lit(buckets)))
+    together = placed.unionByName(materialize_step(novelties), allowMissingColumns=True)
+    return map_groups(together, "bucket", partial(_sift, rule), _RUN, tasks)
+
+
+def _holding_enough(masks: np.ndarray, passages: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """From a mask per token of the sources that have it, a mask per passage of those that lack few enough tokens."""
+    lacking = np.zeros((rule.length - rule.needed_overlap + 1, len(passages)), np.uint64)
+    for place in range(rule.length):
+        missing = ~masks[passages + place]
+        lacking[1:] |= lacking[:-1] & missing
+        lacking[0] |= missing
+    return ~lacking[-1]
+
+
+class _Side:
+    """The queries or the sources of some tiles."""
+
+    def __init__(self, lists: pa.Array):
+        self.entries, self.offsets = from_lists(lists)
+        self.tiles = owners(self.offsets)
+        self.ranks, self.docs, self.centres = fields(self.entries, "rank", "doc", "centre")
+        self.tokens, self.bounds = from_binary(self.entries.field("tokens"), SHORT_TOKEN)
+        self.sizes = np.diff(self.bounds)
+
+    def keyed(self, excerpts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of some excerpts' tokens, and for each a key of tile and token."""
+        places = spread(self.bounds[excerpts], self.sizes[excerpts])
+        return places, np.repeat(self.tiles[excerpts], self.sizes[excerpts]) * _NO_TOKEN + self.tokens[places]
+
+
+def _earlier_sources(queries: _Side, sources: _Side) -> np.ndarray:
+    """For each query, how many of its tile's sources, which are in order, come before its last holder."""
+    # The sort is stable, so a query comes before the sources of the same document.
+    keys = (queries.docs, sources.docs), (queries.ranks, sources.ranks), (queries.tiles, sources.tiles)
     order = np.lexsort([np.concatenate(key) for key in keys])
-    is_excerpt = order >= len(docs)
-    queue, nexts, ends = order[is_excerpt] - len(docs), excerpt_offsets[owners(offsets)], np.zeros_like(docs)
-    ends[order[~is_excerpt]] = np.cumsum(is_excerpt)[~is_excerpt]
-
-    slack, found = length - needed, np.zeros(len(docs), bool)
-    around = np.arange(-slack, length + slack)
-    while len(waiting := np.flatnonzero(~found & (nexts < ends))[:_PAIRS_AT_ONCE]):
-        counts = np.minimum(ends[waiting] - nexts[waiting], _PAIRS_AT_ONCE // len(waiting))
-        left, right = np.repeat(waiting, counts), queue[spread(nexts[waiting], counts)]
-        nexts[waiting] += counts
-        places = (bounds[right] + source_leads[right] - leads[left])[:, None] + around
-        inside = (places >= bounds[right, None]) & (places < bounds[right + 1, None])
-        own, other = np.full(places.shape, _NO_TOKEN), np.full(places.shape, _NO_TOKEN + 1)
-        own[:, slack : slack + length], other[inside] = tokens[left], source_tokens[places[inside]]
-        rows = np.arange(len(left) + 1) * len(around)
-        similar = similar_passages(own.ravel(), rows, other.ravel(), rows, length, needed)
-        found[left[similar[slack :: 2 * slack + 1]]] = True
-    yield docs[found], starts[found]
-
-
-def contested_repeats(stretches: DataFrame, length: int, needed: int) -> DataFrame:
-    """The undecided passages (doc, start) that a stretch of an earlier document has, exactly or nearly."""
-    passages = _possible_repeats(stretches, length, needed).withColumn("fingerprint", F.xxhash64("tokens"))
-    firsts = passages.groupBy("fingerprint").agg(F.min(F.struct("rank", "doc"))["doc"].alias("first"))
-    marked, is_first = attach(passages, firsts, ["fingerprint"], "inner"), F.col("doc") == F.col("first")
-    anchors = materialize_step(marked.where(is_first).select("doc", "rank", "start", "tokens", F.inline("anchors")))
-    excerpts = _excerpts(stretches, anchors, length, needed)
-    tiles = attach(_tiles(anchors, "passages"), _tiles(excerpts, "excerpts"), ["token"], "inner")
-    near = map_batches(tiles, partial(_compare_tiles, length, needed), "doc long, start int")
-    return marked.where(~is_first).select("doc", "start").union(near.distinct())
+    is_source, counts = order >= len(queries.docs), np.zeros_like(queries.tiles)
+    counts[order[~is_source]] = np.cumsum(is_source)[~is_source]
+    return counts - sources.offsets[queries.tiles]
+
+
+def _token_masks(queries: _Side, asking: np.ndarray, sources: _Side, skipped: int) -> np.ndarray:
+    """For each token of the asking queries, which of their tile's next 64 sources have it."""
+    tiles = np.unique(queries.tiles[asking])
+    counts = (np.diff(sources.offsets)[tiles] - skipped).clip(max=_MASK_BITS)
+    block = spread(sources.offsets[tiles] + skipped, counts)
+    bits = np.repeat(np.uint64(1) << spread(np.zeros_like(counts), counts).astype(np.uint64), sources.sizes[block])
+    _, keys = sources.keyed(block)
+    order, equal = grouped(keys)
+    holders = np.append(np.bitwise_or.reduceat(bits[order], equal[:-1]), np.uint64(0))
+    places, wanted = queries.keyed(asking)
+    masks = np.zeros(len(queries.tokens), np.uint64)
+    masks[places] = holders[find(keys[order[equal[:-1]]], wanted)] * (queries.tokens[places] != _BLANK)
+    return masks
+
+
+def _are_similar(
+    rule: PassageRule, queries: _Side, passages: np.ndarray, sources: _Side, offered: np.ndarray
+) -> np.ndarray:
+    """Whether each passage is a near copy in the source offered for it, once the two are aligned at their min-hash."""
+    asking = np.searchsorted(queries.bounds, passages, side="right") - 1
+    pairs, pair_of = np.unique(asking * len(sources.docs) + offered, return_inverse=True)
+    (left, right), slack = np.divmod(pairs, len(sources.docs)), rule.length - rule.needed_overlap
+    sizes = queries.sizes[left] + 2 * slack
+
+    def aligned(side: _Side, excerpts: np.ndarray, nothing: int) -> np.ndarray:
+        starts = side.bounds[excerpts]
+        places = spread(starts + side.centres[excerpts] - queries.centres[left] - slack, sizes)
+        inside = (places >= np.repeat(starts, sizes)) & (places < np.repeat(side.bounds[excerpts + 1], sizes))
+        tokens = side.tokens.take(places, mode="clip").astype(np.int64)
+        return np.where(inside & (tokens != _BLANK), tokens, nothing)
+
+    own, other, rows = aligned(queries, left, _NO_TOKEN), aligned(sources, right, _NO_TOKEN + 1), offsets_of(sizes)
+    similar = similar_passages(own, rows, other, rows, rule.length, rule.needed_overlap)
+    return similar[offsets_of(sizes - rule.length + 1)[pair_of] + slack + passages - queries.bounds[asking]]
+
+
+def _compare(rule: PassageRule, queries: _Side, sources: _Side) -> Columns:
+    """The runs of each query's passages that have the same earliest source in the tile, with that source."""
+    counts = queries.sizes - rule.length + 1
+    passages, asking = spread(queries.bounds[:-1], counts), owners(offsets_of(counts))
+    earlier, found = _earlier_sources(queries, sources)[asking], np.full(len(passages), -1)
+    for skipped in range(0, earlier.max(), _MASK_BITS):
+        if not len(rows := np.flatnonzero((found < 0) & (earlier > skipped))):
+            break
+        masks = _token_masks(queries, np.unique(asking[rows]), sources, skipped)
+        offers = ~np.uint64(0) >> (_MASK_BITS + skipped - earlier[rows]).clip(min=0).astype(np.uint64)
+        offers &= masks[passages[rows]] & masks[passages[rows] + rule.length - 1]
+        rows, offers = rows[offers > 0], offers[offers > 0]
+        offers &= _holding_enough(masks, passages[rows], rule)
+        while offers.any():
+            rows, offers = rows[offers > 0], offers[offers > 0]
+            first = offers & -offers
+            offered = sources.offsets[queries.tiles[asking[rows]]] + skipped + np.bitwise_count(first - np.uint64(1))
+            similar = _are_similar(rule, queries, passages[rows], sources, offered)
+            found[rows[similar]] = offered[similar]
+            offers = (offers ^ first) * ~similar
+    same = runs(asking, found)
+    firsts, sizes = same[:-1][found[same[:-1]] >= 0], np.diff(same)[found[same[:-1]] >= 0]
+    starts = passages[firsts] - queries.bounds[asking[firsts]]
+    names = queries.entries.field("query").take(asking[firsts])
+    return names, starts, starts + sizes, sources.ranks[found[firsts]], sources.docs[found[firsts]]
+
+
+def _compare_tiles(rule: PassageRule, tiles: pa.RecordBatch) -> Iterator[Columns]:
+    sizes = sum(lists.value_lengths().to_numpy() for lists in tiles.columns)
+    bounds = runs(offsets_of(sizes)[:-1] // _EXCERPTS_AT_ONCE)
+    for part in map(slice, bounds, bounds[1:]):
+        yield _compare(rule, _Side(tiles["queries"][part]), _Side(tiles["sources"][part]))
+
+
+def _excerpt_tokens() -> Column:
+    width = SHORT_TOKEN.itemsize
+    return F.substring("tokens", F.col("place") * width + 1, F.col("size") * width)
+
+
+def _sources(viable: DataFrame, queries: DataFrame, holder: Column) -> DataFrame:
+    """The first holder of each distinct excerpt whose signature a later query has. Others' tokens are never cut out."""
+    asked = queries.groupBy("signature").agg(F.max(holder).alias("last"))
+    places = viable.select("doc", "rank", "start", F.inline("excerpts"))
+    wanted = attach(places, asked, ["signature"], "left_semi", where=holder < F.col("last"))
+    cut = wanted.join(viable.select("doc", "start", "tokens"), ["doc", "start"]).withColumn("tokens", _excerpt_tokens())
+    distinct = cut.groupBy("signature", "centre", "tokens").agg(F.min(holder).alias("first"))
+    return materialize_step(distinct.select("signature", "centre", "tokens", "first.*"))
+
+
+@materialized
+def contested_repeats(stretches: DataFrame, rule: PassageRule) -> DataFrame:
+    """Intervals (doc, start, end) of the undecided passages that an earlier document has, exactly or nearly."""
+    viable, holder = _viable_runs(stretches, rule), F.struct("rank", "doc")
+    excerpts = viable.where("is_query").select("*", F.inline("excerpts")).withColumn("tokens", _excerpt_tokens())
+    asking = excerpts.withColumn("query", F.xxhash64("signature", "tokens"))
+    distinct = asking.groupBy("query", "signature", "centre", "tokens").agg(F.max(holder).alias("last"))
+    queries = materialize_step(distinct.select("query", "signature", "centre", "tokens", "last.*"))
+    sources = _sources(viable.where("NOT is_query"), queries, holder)
+
+    entry = ["rank", "doc", "centre", "tokens"]
+    tiles = attach(
+        tiled(queries, ["signature"], F.struct("query", *entry), TILE, "queries"),
+        tiled(sources, ["signature"], F.struct(*entry), TILE, "sources"),
+        ["signature"],
+        "inner",
+    )
+    schema = "query long, low int, high int, rank long, doc long"
+    found = map_batches(tiles.drop("signature"), partial(_compare_tiles, rule), schema)
+    earliest = found.groupBy("query", "low", "high").agg(F.min(holder).alias("source"))
+    answered = attach(asking, earliest, ["query"], "inner", where=F.col("source") < holder)
+    start, end = (F.col("start") + F.col("place") + F.col(name) for name in ("low", "high"))
+    return answered.select("doc", start.alias("start"), end.alias("end"))

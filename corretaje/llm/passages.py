@@ -7,19 +7,18 @@ The tokens are word shingles. The method follows Peng, Wang and Deng (2023):
 3. An interval join finds the passages on which enough hash functions agree about the source and the place in it.
 4. These are verified against the source. Texts are fetched as pages of tokens, so no row grows with a document.
 
+Equal texts are one *doc*, ranked by their first id, so their copies take no part in any of this.
+
 A still earlier document that has only a part of a passage can draw the matches away from the passage's first holder.
 Such *contested* passages are compared with their other holders too, so it hides neither an exact nor a near copy.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corretaje.llm.arrays import (
@@ -30,25 +29,33 @@ from corretaje.llm.arrays import (
     offsets_of,
     owners,
     runs,
-    salts,
     spread,
     sums,
     to_binary,
     to_lists,
 )
-from corretaje.llm.compact_windows import cartesian_windows, cut_at_pages, overlaps, similar_passages
-from corretaje.llm.contested_passages import TOKEN, contested_repeats
+from corretaje.llm.compact_windows import (
+    PassageRule,
+    cartesian_windows,
+    consecutive,
+    cut_at_pages,
+    overlaps,
+    similar_passages,
+    token_hashes,
+)
+from corretaje.llm.contested_passages import SHORT_TOKEN, TOKEN, contested_repeats
 from corretaje.llm.postings import Routing, map_buckets, pack, packed_schema, take_census
-from corretaje.llm.tasks import Columns, boxed, from_text, map_batches, map_groups, map_texts, one_per, unboxed
-from corretaje.llm.words import SHINGLE_WORDS, shingles, word_spans
+from corretaje.llm.tasks import Columns, boxed, from_text, map_batches, map_groups, map_texts, unboxed
+from corretaje.llm.words import shingles, word_spans
 from corretaje.operators.joins import attach
-from corretaje.sources.workspace import materialize_step
+from corretaje.sources.workspace import materialize_step, materialized
 
 # A page holds the tokens of this many consecutive passages.
 PAGE = 256
 
-_PAGES_AT_ONCE = 1000
+_PAGES_AT_ONCE = 400
 _LAST_RANK = np.iinfo(np.int64).max
+_LAST_PLACE = np.iinfo(np.int32).max
 _WINDOW = {
     "shingle": np.int64,
     "function": np.uint8,
@@ -61,41 +68,16 @@ _WINDOW = {
 _CUT = "text string, words long, spans array<struct<start:long,end:long>>"
 
 
-@dataclass(frozen=True)
-class PassageRule:
-    """What counts as a repeat: `min_words` or more words whose shingles have the given Jaccard `similarity`.
-
-    A passage is verified if `agreeing` of the `hashes` point to the same source. More hashes find more of the near
-    copies; exact copies are always found.
-    """
-
-    min_words: int = 50
-    similarity: float = 0.8
-    hashes: int = 4
-    agreeing: int = 2
-    shingle_words: int = SHINGLE_WORDS
-
-    def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.min_words < 2**16 and 1 <= self.agreeing <= self.hashes < 2**8):
-            raise ValueError("Need shingle_words <= min_words < 65536 and agreeing <= hashes < 256, all positive")
-        if not 0 < self.similarity <= 1:
-            raise ValueError("The similarity must be above 0 and at most 1")
-
-    @property
-    def length(self) -> int:
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def needed_overlap(self) -> int:
-        similarity = Fraction(self.similarity).limit_denominator(10_000)
-        return ceil(2 * self.length * similarity / (1 + similarity))
+def _first_ranked(keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For each key, a row that has its least rank."""
+    order = np.lexsort((ranks, keys))
+    return np.sort(order[runs(keys[order])[:-1]])
 
 
 def _windows(routing: Routing, rule: PassageRule, batch: pa.RecordBatch) -> Columns:
-    batch = batch.take(np.unique(batch["row_key"].to_numpy(), return_index=True)[1])
+    batch = batch.take(_first_ranked(*fields(batch, "row_key", "doc_id")))
     tokens, offsets = shingles(batch["text"], rule.shingle_words)
-    rehashed = ((tokens * (salt | 1) >> 33) + 2**30 for salt in salts(rule.hashes))
-    found = [cartesian_windows(hashes, offsets, rule.length) for hashes in rehashed]
+    found = [cartesian_windows(hashes, offsets, rule.length) for hashes in token_hashes(tokens, rule.hashes)]
     functions = np.repeat(np.arange(rule.hashes), [len(rows) for rows, *_ in found])
     rows, centres, starts, ends = map(np.concatenate, zip(*found))
     docs, ranks = (column[rows] for column in fields(batch, "row_key", "doc_id"))
@@ -108,16 +90,14 @@ def _shared_windows(routing: Routing, least, functions, docs, ranks, centres, le
     """The distinct windows of a bucket that another document may share, as plain rows. Most windows are not."""
     shared = routing.maybe_shared(least, docs)
     min_hashes = least[shared] + functions[shared]
-    distinct = np.unique(mix(mix(min_hashes ^ docs[shared]) + centres[shared]), return_index=True)[1]
-    distinct.sort()
+    distinct = _first_ranked(mix(mix(min_hashes ^ docs[shared]) + centres[shared]), ranks[shared])
     rows = shared[distinct]
     starts = centres[rows] - leads[rows]
     return min_hashes[distinct], docs[rows], ranks[rows], centres[rows], starts, starts + widths[rows]
 
 
-def _matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _matches(texts: DataFrame, routing: Routing, rule: PassageRule) -> DataFrame:
     """Each window whose min-hash another document has, with the `source` of the first and the `shift` to it."""
-    _, routing = take_census(texts, rule.shingle_words)
     packed = map_texts(texts, partial(_windows, routing, rule), packed_schema(_WINDOW))
     schema = "min_hash long, doc long, rank long, centre int, start int, end int"
     windows = materialize_step(map_buckets(packed, _WINDOW, partial(_shared_windows, routing), schema, routing.tasks))
@@ -159,33 +139,39 @@ def _join_intervals(rule: PassageRule, matches: pa.Table) -> Iterator[Columns]:
     yield docs[either[rows[parts]]], low, high, pa.nulls(len(low)), pa.nulls(len(low))
 
 
-def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
+@materialized
+def _candidates(texts: DataFrame, routing: Routing, rule: PassageRule) -> DataFrame:
     schema = "doc long, start int, end int, source long, source_start int"
-    return materialize_step(map_groups(_matches(texts, rule), "doc", partial(_join_intervals, rule), schema))
+    return map_groups(_matches(texts, routing, rule), "doc", partial(_join_intervals, rule), schema)
 
 
 def _page_of(place: str) -> Column:
     return (F.col(place) / PAGE).cast("int")
 
 
-def _cut_pages(rule: PassageRule, batch: pa.RecordBatch) -> Columns:
-    tokens, offsets = shingles(batch["text"], rule.shingle_words)
-    pages, page_offsets = from_lists(batch["pages"])
-    rows = owners(page_offsets)
-    starts = offsets[rows] + pages.to_numpy() * PAGE
-    sizes = (offsets[rows + 1] - starts).clip(0, PAGE + rule.length - 1)
-    content = to_binary(tokens[spread(starts, sizes)].astype(TOKEN), offsets_of(sizes))
-    return batch["row_key"].take(rows), batch["doc_id"].take(rows), pages, content
+def _cut_pages(rule: PassageRule, batch: pa.RecordBatch) -> Iterator[Columns]:
+    for texts in (batch[part] for part in text_slices(batch["text"])):
+        tokens, offsets = shingles(texts["text"], rule.shingle_words)
+        for is_source, column, kind in [(False, "own_pages", TOKEN), (True, "source_pages", SHORT_TOKEN)]:
+            pages, page_offsets = from_lists(texts[column])
+            rows = owners(page_offsets)
+            starts = offsets[rows] + pages.to_numpy() * PAGE
+            sizes = (offsets[rows + 1] - starts).clip(0, PAGE + rule.length - 1)
+            content = to_binary(tokens[spread(starts, sizes)].astype(kind), offsets_of(sizes))
+            yield np.full(len(rows), is_source), texts["row_key"].take(rows), texts["doc_id"].take(rows), pages, content
 
 
-def _pages(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """The pages of tokens that the candidates refer to."""
-    own = candidates.select(F.col("doc").alias("row_key"), _page_of("start").alias("page"))
-    theirs = candidates.where(F.isnotnull("source")).select("source", _page_of("source_start"))
-    wanted = own.union(theirs).groupBy("row_key").agg(F.collect_set("page").alias("pages"))
-    chosen = one_per(texts, "row_key").join(wanted, "row_key")
-    schema = "doc long, rank long, page int, tokens binary"
-    return materialize_step(map_texts(chosen, partial(_cut_pages, rule), schema))
+def _pages(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
+    """The pages of tokens that the candidates lie on, and those that their sources lie on."""
+    own = candidates.select(F.col("doc").alias("row_key"), _page_of("start").alias("own"), F.lit(None).alias("source"))
+    theirs = candidates.where(F.isnotnull("source")).select("source", F.lit(None), _page_of("source_start"))
+    lists = [F.collect_set(side).alias(f"{side}_pages") for side in ("own", "source")]
+    wanted = own.union(theirs).groupBy("row_key").agg(*lists)
+    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("doc_id"))
+    chosen = texts.withColumn("copy", copy).where(F.col("copy") == 1).join(wanted, "row_key")
+    schema = "is_source boolean, doc long, rank long, page int, tokens binary"
+    pages = materialize_step(map_batches(chosen, partial(_cut_pages, rule), schema))
+    return pages.where("NOT is_source").drop("is_source"), pages.where("is_source").select("doc", "page", "tokens")
 
 
 def _verify_pages(rule: PassageRule, pages: pa.RecordBatch) -> Iterator[Columns]:
@@ -197,23 +183,23 @@ def _verify_pages(rule: PassageRule, pages: pa.RecordBatch) -> Iterator[Columns]
     sourced = checks.field("source_tokens").is_valid().to_numpy(zero_copy_only=False)
 
     sizes = counts[sourced] + rule.length - 1
-    own = tokens[spread(places[sourced], sizes)], offsets_of(sizes)
-    other = from_binary(checks.field("source_tokens").filter(sourced), TOKEN)
-    similar = similar_passages(*own, *other, rule.length, rule.needed_overlap)
-    repeated = np.zeros(len(tokens), bool)
-    repeated[spread(places[sourced], counts[sourced])[similar]] = True
+    own = tokens[spread(places[sourced], sizes)].astype(SHORT_TOKEN), offsets_of(sizes)
+    other = from_binary(checks.field("source_tokens").filter(sourced), SHORT_TOKEN)
+    checked, (repeated, is_exact) = spread(places[sourced], counts[sourced]), np.zeros((2, len(tokens)), bool)
+    repeated[checked[similar_passages(*own, *other, rule.length, rule.needed_overlap)]] = True
+    is_exact[checked[similar_passages(*own, *other, rule.length, rule.length)]] = True
 
     def passages(firsts: np.ndarray, widths: np.ndarray, *contents: pa.Array) -> Columns:
         rows = np.searchsorted(offsets, firsts, side="right") - 1
         starts = firsts - offsets[rows] + numbers[rows] * PAGE
         return docs[rows], ranks[rows], starts, starts + widths, *contents
 
-    found = np.flatnonzero(repeated)
-    adjacent = runs(found - np.arange(len(found)), np.searchsorted(offsets, found, side="right"))
-    nothing = pa.nulls(len(adjacent) - 1)
-    yield passages(found[adjacent[:-1]], np.diff(adjacent), nothing, nothing)
+    firsts, widths = consecutive(np.flatnonzero(repeated), offsets)
+    yield passages(firsts, widths, pa.nulls(len(firsts)), pa.nulls(len(firsts)))
 
-    places, counts = places[~sourced], counts[~sourced]
+    # An exact repeat is of no further use even as a source, since its own source is contested as well.
+    contested = np.sort(spread(places[~sourced], counts[~sourced]))
+    places, counts = consecutive(contested[~is_exact[contested]], offsets)
     sizes = counts + rule.length - 1
     undecided = to_binary(~repeated[spread(places, counts)], offsets_of(counts))
     yield passages(places, counts, to_binary(tokens[spread(places, sizes)], offsets_of(sizes)), undecided)
@@ -225,16 +211,15 @@ def _verify(rule: PassageRule, batch: pa.RecordBatch) -> Iterator[Columns]:
         yield from _verify_pages(rule, batch.slice(start, _PAGES_AT_ONCE))
 
 
-def _repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, the intervals in which a repeated passage starts."""
-    candidates = _candidates(texts, rule)
-    pages = _pages(texts, candidates, rule)
-    count = F.col("end") - F.col("start")
-    excerpt = F.substring(
-        "tokens", F.col("source_start") % PAGE * TOKEN.itemsize + 1, (count + rule.length - 1) * TOKEN.itemsize
-    )
+@materialized
+def _verdicts(texts: DataFrame, routing: Routing, rule: PassageRule) -> DataFrame:
+    """The intervals that repeat the first holder of their min-hashes, and the contested ones with their tokens."""
+    candidates = _candidates(texts, routing, rule)
+    pages, source_pages = _pages(texts, candidates, rule)
+    count, width = F.col("end") - F.col("start"), SHORT_TOKEN.itemsize
+    excerpt = F.substring("tokens", F.col("source_start") % PAGE * width + 1, (count + rule.length - 1) * width)
     source_page = {"doc": "source", "page": _page_of("source_start")}
-    sourced = attach(candidates.where(F.isnotnull("source")), pages.drop("rank"), source_page, "inner")
+    sourced = attach(candidates.where(F.isnotnull("source")), source_pages, source_page, "inner")
     check = F.struct((F.col("start") % PAGE).alias("place"), count.alias("count"), excerpt.alias("source_tokens"))
     checks = (
         sourced.unionByName(candidates.where(F.isnull("source")), allowMissingColumns=True)
@@ -242,12 +227,19 @@ def _repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
         .agg(F.collect_list(check).alias("checks"))
     )
     schema = "doc long, rank long, start int, end int, tokens binary, undecided binary"
-    verdicts = materialize_step(map_batches(checks.join(pages, ["doc", "page"]), partial(_verify, rule), schema))
+    return map_batches(checks.join(pages, ["doc", "page"]), partial(_verify, rule), schema)
+
 
-    settled = contested_repeats(verdicts.where(F.isnotnull("tokens")), rule.length, rule.needed_overlap)
+@materialized
+def _repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per doc, the intervals in which a repeated passage starts, and its `first_rank` if it has later copies."""
+    census, routing = take_census(texts, rule.shingle_words)
+    verdicts = _verdicts(texts, routing, rule)
     verified = verdicts.where(F.isnull("tokens")).select("doc", "start", "end")
-    repeats = verified.unionByName(settled.withColumn("end", F.col("start") + 1))
-    return materialize_step(repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("repeats")))
+    intervals = verified.unionByName(contested_repeats(verdicts.where(F.isnotnull("tokens")), rule))
+    repeats = intervals.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
+    ranks = census.groupBy("row_key").agg(F.min("doc_id"), F.max("doc_id")).toDF("doc", "first_rank", "last_rank")
+    return repeats.join(ranks.where(F.col("first_rank") < F.col("last_rank")).drop("last_rank"), "doc", "full")
 
 
 def _cut_out(rule: PassageRule, texts: pa.Array, repeats: pa.Array) -> Columns:
@@ -257,7 +249,9 @@ def _cut_out(rule: PassageRule, texts: pa.Array, repeats: pa.Array) -> Columns:
     intervals, interval_offsets = from_lists(repeats)
     starts, ends = (column.astype(np.int64) for column in fields(intervals, "start", "end"))
     texts_of = owners(interval_offsets)
-    rows, starts, ends = overlaps([texts_of], starts, ends - 1 + rule.min_words, 1)
+    ends = np.minimum(ends - 1 + rule.min_words, np.diff(word_offsets)[texts_of])
+    texts_of, starts, ends = (column[ends - starts >= rule.min_words] for column in (texts_of, starts, ends))
+    rows, starts, ends = overlaps([texts_of], starts, ends, 1)
     rows = texts_of[rows]
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
 
@@ -280,12 +274,14 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     and different texts with one id are ordered by a hash. Rows with the same id and text are one document, and each
     gets its result. An empty table gives an empty result.
     """
-    key = F.xxhash64(F.col("doc_id").cast("long"), "text")
-    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK))
+    key, rank = F.xxhash64("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK))
     repeats = _repeats(docs.select(rank.alias("doc_id"), key.alias("row_key"), "text"), rule)
+    everything = F.array(F.struct(F.lit(0).alias("start"), F.lit(_LAST_PLACE).alias("end")))
+    own_repeats = F.when(F.col("rank") > F.col("first_rank"), everything).otherwise(F.col("repeats"))
 
     text, is_affected = F.col("row.text"), F.isnotnull("repeats")
     cut = from_text(partial(_cut_out, rule), _CUT, F.when(is_affected, text), "repeats")
-    result = attach(boxed(docs, doc=key), repeats, ["doc"]).withColumn("cut", cut)
+    marked = attach(boxed(docs, doc=key, rank=rank), repeats, ["doc"]).withColumn("repeats", own_repeats)
+    result = marked.withColumn("cut", cut)
     shortened = F.when(is_affected, F.col("cut.text")).otherwise(text)
     return unboxed(result, text=shortened, removed_words=F.col("cut.words"), removed_spans=F.col("cut.spans"))

@@ -30,6 +30,24 @@ def exact_repeats(texts: list[list[str]], length: int) -> list[set[int]]:
     return repeats
 
 
+def near_repeats(texts: list[list[str]], length: int = 50, margin: int = 5) -> list[set[int]]:
+    """Likewise, but the earlier text may have one word replaced, added or missing, away from both ends of the run."""
+    seen, repeats, places = set(), [], range(margin, length - margin)
+    for text in texts:
+        runs = [tuple(text[at : at + length]) for at in range(len(text) - length + 1)]
+        found = set()
+        for at, run in enumerate(runs):
+            variants = [run, *(run[:cut] + (None,) + run[cut:] for cut in places)]
+            variants += [run[:cut] + other + run[cut + 1 :] for cut in places for other in [(), (None,)]]
+            if not seen.isdisjoint(map(hash, variants)):
+                found.update(range(at, at + length))
+        repeats.append(found)
+        for size in (length - 1, length, length + 1):
+            for run in (tuple(text[at : at + size]) for at in range(len(text) - size + 1)):
+                seen.update(map(hash, [run, *(run[:cut] + (None,) + run[cut + 1 :] for cut in range(size))]))
+    return repeats
+
+
 def removed_places(spark, texts: list[list[str]], rule: PassageRule = PassageRule()) -> list[set[int]]:
     result = sorted(remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts))), rule).collect())
     places = [{place for start, end in row.removed_spans for place in range(start, end)} for row in result]
@@ -111,6 +129,35 @@ def test_the_only_match_is_found_in_whichever_tile_it_lies(spark, monkeypatch):
     assert all(least <= gone <= set(range(5, 80)) for least, gone in zip(alone, found[len(loose) :]))
 
 
+def test_nearly_all_near_copies_go_among_fragments_and_generations_of_edits(spark):
+    random, texts = Random(10), []
+    for _ in range(25):
+        family = [words(random, 130)]
+        texts += [family[0][at : at + 35] + words(random, 20) for at in range(0, 100, 25)]
+        for _ in range(10):
+            edited = list(random.choice(family))
+            for at in random.sample(range(120), 3):
+                edited[at : at + 1] = random.choice([[], words(random, 1), [edited[at], *words(random, 1)]])
+            family.append(edited)
+        texts += [words(random, 9) + text + words(random, 9) for text in random.sample(family, len(family))]
+
+    found, exact = removed_places(spark, texts), exact_repeats(texts, 50)
+    due = [near - same for near, same in zip(near_repeats(texts), exact)]
+    assert all(map(set.issuperset, found, exact))
+    assert sum(len(gone & near) for gone, near in zip(found, due)) >= 0.97 * sum(map(len, due)) > 5000
+    assert not any(gone and not shared for gone, shared in zip(found, exact_repeats(texts, 24)))
+
+
+def test_equal_texts_go_whole_but_for_the_first_id(spark):
+    random = Random(11)
+    long, short = (" ".join(words(random, size)) for size in (50, 49))
+    rows = [(number, text) for number in random.sample(range(3, 300), 297) for text in (long, short)]
+    result = remove_repeated_passages(documents(spark, [*rows, (4, f"{long} more")])).collect()
+    kept = Counter(row.text for row in result)
+    assert kept == {long: 1, "": 296, short: 297, "more": 1}
+    assert [row.doc_id for row in result if row.text == long] == [3]
+
+
 def test_odd_rows_keep_their_text_and_columns(spark):
     passage = " ".join(words(Random(6), 60))
     copy = "Intró.\n" + passage.upper().replace(" ", "\t ") + " \nEnd.\n"
