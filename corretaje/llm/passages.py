@@ -45,7 +45,7 @@ from corretaje.llm.compact_windows import (
 )
 from corretaje.llm.contested_passages import SHORT_TOKEN, TOKEN, contested_repeats
 from corretaje.llm.postings import Routing, map_buckets, pack, packed_schema, take_census
-from corretaje.llm.tasks import Columns, boxed, from_text, map_batches, map_groups, map_texts, unboxed
+from corretaje.llm.tasks import Columns, boxed, from_text, map_batches, map_groups, map_texts, text_slices, unboxed
 from corretaje.llm.words import shingles, word_spans
 from corretaje.operators.joins import attach
 from corretaje.sources.workspace import materialize_step, materialized
