@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corretaje.sources import schemas
-from corretaje.sources.schemas import Table, require_values
+from corretaje.sources.files import Folder
+from corretaje.sources.schemas import Table, constrained_like, require_values
 from corretaje.sources.warehouse import Change, Warehouse, append, replace
 from corretaje.sources.workspace import new_folder
 
@@ -41,6 +42,7 @@ class BackOffice:
     records = _table(schemas.RECORDS)
     catalog = _table(schemas.CATALOG)
     accounts = _table(schemas.ACCOUNTS)
+    invoice_register = _table(schemas.INVOICE_REGISTER)
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
@@ -60,7 +62,8 @@ class BackOffice:
     def read(self, table: Table) -> DataFrame:
         if warehouse := self._publisher(table):
             return warehouse.read(table.name)
-        return self.spark.read.schema(table.ddl).parquet(self._extract(table))
+        is_absent = table.optional and not Folder(self.spark, self._beside_extract.root).has(f"{table.name}.parquet")
+        return self.spark.read.load([] if is_absent else self._extract(table), "parquet", table.ddl)
 
     def published(self, table: str) -> list[DataFrame]:
         """What jobs have published under a name, to the output folder and beside the extract."""
@@ -73,8 +76,9 @@ class BackOffice:
 
     def extend(self, table: Table, rows: DataFrame) -> list[Change]:
         """The changes that add rows to a table, after copying it to the warehouse if it is not there yet."""
-        copy = [] if table.name in self.warehouse else [replace(table.name, self.read(table))]
-        return [*copy, append(table.name, require_values(rows, table.required))]
+        stored = self.read(table)
+        copy = [] if table.name in self.warehouse else [replace(table.name, stored)]
+        return [*copy, append(table.name, constrained_like(require_values(rows, table.required), stored))]
 
     def _publisher(self, table: Table) -> Warehouse | None:
         return next((warehouse for warehouse in self._published if table.name in warehouse), None)

@@ -18,6 +18,9 @@ FLAG = "smallint"
 INT = "int"
 LONG = "bigint"
 
+# The comment of a stored column that must not be null. Spark keeps it through Parquet files, DDL and renaming.
+NOT_NULL = "NOT NULL"
+
 
 class SchemaError(ValueError):
     """Rows do not have the columns that their table declares."""
@@ -33,12 +36,26 @@ def require_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in columns})
 
 
+def constrained(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Like `require_values`, and the columns' metadata carry the constraint into the table that stores the rows."""
+    for name in columns:
+        rows = require_values(rows, [name]).withMetadata(name, {"comment": NOT_NULL})
+    return rows
+
+
+def constrained_like(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """New rows for a stored table, under the constraints that it keeps."""
+    return constrained(rows, [column.name for column in stored.schema if column.metadata.get("comment") == NOT_NULL])
+
+
 @dataclass(frozen=True)
 class Table:
     name: str
     types: Mapping[str, str]
     required: tuple[str, ...] = ()
     lengths: Mapping[str, int] = field(default_factory=dict)
+    # A data folder may lack an optional table, which is then empty.
+    optional: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -308,6 +325,13 @@ ACCOUNTS = Table(
     required=("accountseq", "removedate"),
 )
 
+INVOICE_REGISTER = Table(
+    "registro_facturas",
+    {**typed(LONG, "iddoc periodseq"), "positionname": TEXT},
+    required=("periodseq",),
+    optional=True,
+)
+
 TABLES = {
     table.name: table
     for table in (
@@ -324,5 +348,6 @@ TABLES = {
         RECORDS,
         CATALOG,
         ACCOUNTS,
+        INVOICE_REGISTER,
     )
 }

@@ -118,6 +118,20 @@ def test_changing_columns_and_appending_by_position(spark, warehouse):
             maintenance.alter_columns(warehouse, "a", **change)
 
 
+def test_a_required_column_stays_required_through_a_rename_and_a_restore(spark, out, warehouse, published):
+    declared = Table("a", {"id": "bigint", "note": "string"}, required=("id",))
+    maintenance.create_table(warehouse, declared, spark.sql("SELECT 1L AS id, 'text' AS note"))
+    maintenance.alter_columns(warehouse, "a", rename={"id": "iddoc"}, add={"id": "int"})
+    maintenance.back_up(warehouse, {"a": warehouse.read("a")}, DAY)
+    maintenance.restore(warehouse, "a", DAY)
+
+    reopened = Warehouse(spark, out)
+    maintenance.append_by_position(reopened, "a", spark.sql("SELECT 2 AS x, NULL AS y, NULL AS z"))
+    with pytest.raises(Exception, match="iddoc must not be null"):
+        maintenance.append_by_position(reopened, "a", spark.sql("SELECT NULL AS x, 'text' AS y, 3 AS z"))
+    assert values(published("a"), "iddoc") == [1, 2]
+
+
 def test_a_published_state_is_read_in_place_of_the_extract(spark, tables, out):
     data = tables(cartera=[{"num_poliza": 1}, {"num_poliza": 2}])
     office = BackOffice(spark, data, out)
