@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from corretaje.operators.edits import delete_where
 from corretaje.operators.joins import matching, measured_keys, not_matching, within_range_of
-from corretaje.sources.schemas import SchemaError, Table, require_values
+from corretaje.sources.schemas import SchemaError, Table, constrained, constrained_like
 from corretaje.sources.warehouse import PART, Change, Warehouse, append, replace, replace_parts, stored_part
 
 
 def create_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Store rows as a declared table. Fails on a missing or mistyped column, or on a null in a required one."""
+    """Store rows as a declared table. Fails on a missing or mistyped column, or on a null in a required one.
+
+    The table keeps its required columns, also under another name, and later appends and updates are held to them.
+    """
     table.check(rows)
-    declared = require_values(rows.select(table.columns), table.required)
+    declared = constrained(rows.select(table.columns), table.required)
     return warehouse.publish(replace(table.name, declared))[table.name]
 
 
@@ -27,8 +30,8 @@ def not_stored(rows: DataFrame, warehouse: Warehouse, tables: Sequence[str], key
     return rows
 
 
-def take_out(warehouse: Warehouse, table: str, keys: DataFrame, key: Sequence[str]) -> tuple[Change, DataFrame]:
-    """The change that removes the stored rows with some keys, and those rows.
+def _without_keys(warehouse: Warehouse, table: str, keys: DataFrame, key: Sequence[str]) -> Change:
+    """The change that removes the stored rows with some keys, by which the table is not laid out.
 
     Only the parts that hold such a key are rewritten. Finding them reads the key columns alone, and yields the
     usually few keys that really occur, so the wide rows need not be shuffled.
@@ -38,7 +41,7 @@ def take_out(warehouse: Warehouse, table: str, keys: DataFrame, key: Sequence[st
     touched = [row[PART] for row in hits.select(PART).distinct().collect()]
     stored = warehouse.read(table, touched)
     staying = not_matching(stored.withColumn(PART, stored_part()), hits, key)
-    return replace_parts(table, staying, F.col(PART), touched), matching(stored, hits, key)
+    return replace_parts(table, staying, F.col(PART), touched)
 
 
 def delete_keys(warehouse: Warehouse, tables: Iterable[str], keys: DataFrame, key: Sequence[str]) -> list[Change]:
@@ -46,7 +49,7 @@ def delete_keys(warehouse: Warehouse, tables: Iterable[str], keys: DataFrame, ke
     stored = [table for table in tables if table in warehouse]
     if len(stored) > 1:
         keys = measured_keys(keys, key)
-    return [take_out(warehouse, table, keys, key)[0] for table in stored]
+    return [_without_keys(warehouse, table, keys, key) for table in stored]
 
 
 def delete_rows(warehouse: Warehouse, table: str, condition: Column) -> tuple[Change, int]:
@@ -60,6 +63,10 @@ def backup_name(table: str, day: date) -> str:
     return f"{table}_bkp_{day:%Y%m%d}"
 
 
+def is_backup(table: str) -> bool:
+    return "_bkp_" in table
+
+
 def back_up(warehouse: Warehouse, tables: Mapping[str, DataFrame], day: date) -> list[str]:
     """Copy each table to its backup of the day, unless that exists. Returns the tables that were copied.
 
@@ -99,9 +106,12 @@ def alter_columns(
 
 
 def append_by_position(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
-    """Append rows whose columns line up with the table's, whatever their names. Values are cast to its types."""
-    columns = warehouse.read(table).dtypes
-    if len(rows.columns) != len(columns):
-        raise SchemaError(f"{table} has {len(columns)} columns, but the new rows have {len(rows.columns)}")
-    named = rows.toDF(*(name for name, _ in columns))
-    warehouse.publish(append(table, named.select(*(F.col(name).cast(data_type) for name, data_type in columns))))
+    """Append rows whose columns line up with the table's, whatever their names. Values are cast to its types.
+
+    Fails, and appends nothing, on a null in a column that the table requires.
+    """
+    stored = warehouse.read(table, ())
+    if len(rows.columns) != len(stored.columns):
+        raise SchemaError(f"{table} has {len(stored.columns)} columns, but the new rows have {len(rows.columns)}")
+    typed = rows.toDF(*stored.columns).select(*(F.col(name).cast(data_type) for name, data_type in stored.dtypes))
+    warehouse.publish(append(table, constrained_like(typed, stored)))

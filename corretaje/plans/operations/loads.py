@@ -34,8 +34,8 @@ def inventory(
     )
 
 
-def from_files(patterns: Sequence[str]) -> Column:
-    return any_of(like("batchname", pattern) for pattern in patterns)
+def from_files(patterns: Sequence[str], file_name: str = "batchname") -> Column:
+    return any_of(like(file_name, pattern) for pattern in patterns)
 
 
 def _tally(table: str, before: DataFrame, after: DataFrame, weight: Column) -> DataFrame:

@@ -11,10 +11,12 @@ from corretaje import codes
 from corretaje.defaults import RUN_TIME
 from corretaje.functions.dates import Months
 from corretaje.operators.edits import delete_where, difference
-from corretaje.operators.maintenance import back_up, backup_name, delete_keys, delete_rows, not_stored, restore
+from corretaje.operators.maintenance import back_up, backup_name, delete_rows, not_stored, restore
+from corretaje.operators.partitions import TABLE_LAYOUTS, partitions_of
 from corretaje.operators.search import Search
 from corretaje.plans.operations import chains, loads, logs, runs
-from corretaje.plans.staging.store import ASSIGNMENTS, withdrawal
+from corretaje.plans.staging import store
+from corretaje.plans.staging.withdrawing import Reach, Withdrawal
 from corretaje.sources import schemas
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.schemas import Table
@@ -130,14 +132,19 @@ def load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.inventory(office.receipts, office.transactions, office.movements, office.lines, office.portfolio)
 
 
-def _purge(office: BackOffice, tables: Sequence[Table], condition: Column, *along: Change) -> DataFrame:
+def _deletion(office: BackOffice, table: Table, condition: Column) -> Change:
+    """A table that is published already keeps its parts, and only those that lose a row are rewritten."""
+    if table.name in office.warehouse:
+        return delete_rows(office.warehouse, table.name, condition)[0]
+    if table.name in TABLE_LAYOUTS:
+        return partitions_of(office, table).deleted(condition)
+    return replace(table.name, delete_where(office.read(table), condition))
+
+
+def _purge(office: BackOffice, tables: Sequence[Table], changes: Sequence[Change]) -> DataFrame:
     before = {table.name: office.read(table) for table in tables}
-    warehouse = office.warehouse
-    # A table that is published already keeps its parts, and only those with purged rows are rewritten.
-    trimmed = [delete_rows(warehouse, name, condition)[0] for name in before if name in warehouse]
-    copied = [replace(name, delete_where(rows, condition)) for name, rows in before.items() if name not in warehouse]
-    warehouse.publish(*trimmed, *copied, *along)
-    return loads.purge_counts(before, {name: warehouse.read(name) for name in before})
+    office.warehouse.publish(*changes)
+    return loads.purge_counts(before, {name: office.warehouse.read(name) for name in before})
 
 
 def purge_batch(
@@ -149,20 +156,37 @@ def purge_batch(
 ) -> DataFrame:
     """Remove the loads whose file name is LIKE one of the patterns, from all tables at once.
 
-    That includes the staging, reject and assignment tables of the output folder. Returns the counts of the loaded ones.
+    That includes every table of the output folder whose rows name their file: staging, rejects, histories and queues,
+    but no backup. What the loads had displaced is live again. Returns the counts of the four source tables.
     """
     office, purged = BackOffice(spark, data_dir, out_dir), loads.from_files(patterns)
-    loaded = [schemas.RECEIPTS, schemas.MOVEMENTS, schemas.LINES, schemas.TRANSACTIONS]
-    staged, _ = withdrawal(office.warehouse, purged)
-    orphans = delete_keys(office.warehouse, [ASSIGNMENTS], office.transactions.where(purged), ["salestransactionseq"])
-    return _purge(office, loaded, purged, *staged, *orphans)
+    sources = [schemas.RECEIPTS, schemas.MOVEMENTS, schemas.LINES]
+    first_states = [_deletion(office, table, purged) for table in sources if table.name not in office.warehouse]
+    withdrawal = Withdrawal(office, patterns, Reach.EVERY_TABLE)
+    return _purge(office, [*sources, schemas.TRANSACTIONS], [*first_states, *withdrawal.changes])
 
 
 def purge_line(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, line: str = codes.CREDIT_LINE
 ) -> DataFrame:
     """Clear a line of business from the portfolio and its feed, ahead of a new initial load. Returns the counts."""
-    return _purge(BackOffice(spark, data_dir, out_dir), [schemas.PORTFOLIO, schemas.MOVEMENTS], F.col("ramo") == line)
+    office, tables = BackOffice(spark, data_dir, out_dir), [schemas.PORTFOLIO, schemas.MOVEMENTS]
+    return _purge(office, tables, [_deletion(office, table, F.col("ramo") == line) for table in tables])
+
+
+def lay_out_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Fit the partitions of the folder's large tables to their size again, merging those that daily loads have added.
+
+    No row changes. Returns each table's number of partitions before and after.
+    """
+    office = BackOffice(spark, data_dir, out_dir)
+    warehouse = office.warehouse
+    tables = [partitions_of(office, table) for table in (schemas.RECEIPTS, schemas.PORTFOLIO)]
+    tables += [*store.stored_tables(office), *store.staging_tables(warehouse), *store.version_tables(warehouse)]
+    published = [whole for whole in tables if whole.table in warehouse]
+    warehouse.publish(*(whole.laid_out(whole.rows) for whole in published))
+    counts = [(whole.table, len(whole.names), len(warehouse.folders(whole.table))) for whole in published]
+    return spark.createDataFrame(counts, "table_name string, n_before bigint, n_after bigint")
 
 
 def snapshot_backup(

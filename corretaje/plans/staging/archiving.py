@@ -1,4 +1,4 @@
-"""Moving replaced rows from a live table to its history twin."""
+"""Which copy of a key is live, and which line replaced each of the others."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,22 @@ from corretaje.sources.feeds import LAYOUTS
 PROCESS = "id_proceso"
 
 RECEIPT_VERSION = ["id_poliza", "id_recibo", "vers_recibo"]
+VERSION_COLUMNS = ["line_id", *LAYOUTS["RECIBOS"], "batchname"]
 
 
-def assignments_of(transactions: DataFrame, *kept: str) -> DataFrame:
-    """One row per assignment, after its transaction's keys."""
-    return transactions.select("salestransactionseq", *TRANSACTION_KEY, F.inline("assignments"), *kept)
+def assignments_of(transactions: DataFrame) -> DataFrame:
+    """One row per assignment, after its transaction's keys, day and load file."""
+    inherited = ["salestransactionseq", *TRANSACTION_KEY, "compensationdate", "batchname"]
+    return transactions.select(*inherited, F.inline("assignments"))
+
+
+def last_lines(lines: DataFrame, staged_earlier: DataFrame | None) -> DataFrame:
+    """Per transaction key, the `id` and `batchname` of its last line, be that one of these or one staged earlier."""
+    rivals = lines.select(*TRANSACTION_KEY, "id", "batchname")
+    if staged_earlier is not None:
+        rivals = rivals.union(staged_earlier.select(*TRANSACTION_KEY, "line_id", "batchname"))
+    last = rivals.groupBy(*TRANSACTION_KEY).agg(F.max(F.struct("id", "batchname")).alias("last"))
+    return last.select(*TRANSACTION_KEY, "last.*")
 
 
 def receipt_versions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -23,7 +34,7 @@ def receipt_versions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     sent = lines.withColumnRenamed("id", "line_id")
     incomplete = is_blank("id_poliza") | is_blank("id_recibo") | F.col("vers_recibo").isNull()
     refused = sent.where(incomplete).select("line_id", "batchname", "linea", F.lit("INCOMPLETE_KEY").alias("reason"))
-    return sent.where(~incomplete).select("line_id", *LAYOUTS["RECIBOS"]), refused
+    return sent.where(~incomplete).select(VERSION_COLUMNS), refused
 
 
 def with_successor(versions: DataFrame) -> DataFrame:

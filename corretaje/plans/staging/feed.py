@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corretaje.codes import TRANSACTION_KEY
 from corretaje.functions import mapped
+from corretaje.operators.joins import attach
 from corretaje.operators.lookups import lookup_as_of, matches, timeline
 from corretaje.plans.organisation.resolving import CODE, unit_members
 from corretaje.plans.staging import tables
@@ -49,14 +50,8 @@ def checked_lines(lines: DataFrame, catalog: DataFrame, positions: DataFrame) ->
     )
 
 
-def lines_to_stage(checked: DataFrame, staged_earlier: DataFrame | None = None) -> DataFrame:
-    """The last passing line of each transaction key, unless a still later one is in the staging table already."""
-    passing = checked.where(F.col("reason").isNull()).drop("reason", "linea")
-    rivals = passing.select(*TRANSACTION_KEY, "id")
-    if staged_earlier is not None:
-        rivals = rivals.union(staged_earlier.select(*TRANSACTION_KEY, "line_id"))
-    last = rivals.groupBy(*TRANSACTION_KEY).agg(F.max("id").alias("id"))
-    return passing.join(last.select("id"), "id", "left_semi")
+def passing_lines(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNull()).drop("reason", "linea")
 
 
 def staged_rows(staged: DataFrame) -> dict[str, DataFrame]:
@@ -78,13 +73,17 @@ def failed_lines(checked: DataFrame) -> DataFrame:
     return tables.as_rejects(checked.where(F.col("reason") != OFF))
 
 
-def outcomes(checked: DataFrame, staged: DataFrame) -> DataFrame:
-    """Every line's status, with what it was staged as."""
+def outcomes(checked: DataFrame, staged: DataFrame, last: DataFrame) -> DataFrame:
+    """Every line's status, with what it was staged as, or in which file the `last` line of its key superseded it."""
     results = staged.select("id", "productid", "positionname", "replaces", F.col(STAGE_KEY).alias("stageseq"))
+    winners = last.withColumnsRenamed({"id": "last_id", "batchname": "superseded_in"})
+    has_lost = F.isnull("reason") & (F.col("id") < F.col("last_id"))
+    lines = checked.select("id", "batchname", "reason", *TRANSACTION_KEY)
+    lines = attach(lines, winners, TRANSACTION_KEY, where=has_lost)
     status = F.coalesce("reason", F.when(F.col("stageseq").isNull(), SUPERSEDED).otherwise(STAGED))
-    judged = checked.select("id", "batchname", "reason").join(results, "id", "left").withColumn("status", status)
+    judged = lines.join(results, "id", "left").withColumn("status", status)
     stage_status = mapped("status", STAGE_STATUSES).alias("stage_status")
-    return judged.select("id", "batchname", "status", stage_status, *results.drop("id").columns)
+    return judged.select("id", "batchname", "status", stage_status, *results.drop("id").columns, "superseded_in")
 
 
 def file_counts(judged: DataFrame) -> DataFrame:

@@ -2,38 +2,40 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corretaje.codes import TRANSACTION_KEY
 from corretaje.functions.amounts import RATE
-from corretaje.operators.joins import flag_matching, measured_keys, not_matching, within_range_of
-from corretaje.operators.maintenance import delete_keys, not_stored
-from corretaje.operators.ordering import allocate_keys, number_rows, page
+from corretaje.operators.joins import flag_matching, matching, not_matching, within_range_of
+from corretaje.operators.maintenance import delete_keys
+from corretaje.operators.ordering import number_rows, page
 from corretaje.plans.operations.loads import from_files
-from corretaje.plans.staging import archiving, feed, ingesting, resolving, store, tables
+from corretaje.plans.staging import archiving, feed, ingesting, jobs, resolving, store
 from corretaje.plans.staging.archiving import PROCESS
 from corretaje.plans.staging.store import (
     ASSIGNMENTS,
-    FEED_FILES,
+    CLAIMS,
     FEED_OUTCOMES,
     FEED_QUARANTINE,
     RECEIPT_VERSION_QUARANTINE,
+    RECEIPT_VERSIONS,
     REJECTED_ASSIGNMENTS,
     REJECTED_TRANSACTIONS,
+    STAGED_FILES,
     history_of,
 )
 from corretaje.plans.staging.tables import STAGE_KEY, STAGED_ASSIGNMENTS, STAGED_TRANSACTIONS
+from corretaje.plans.staging.withdrawing import Reach, Withdrawal, loaded_copies, with_restored
 from corretaje.sources.back_office import BackOffice, of_kind
 from corretaje.sources.feeds import LAYOUTS, read_feed
 from corretaje.sources.files import file_stamp
-from corretaje.sources.schemas import TRANSACTIONS, copied
-from corretaje.sources.warehouse import Change, Warehouse, append, replace, replace_parts
+from corretaje.sources.schemas import TRANSACTIONS
+from corretaje.sources.warehouse import Change, Warehouse, append, replace_parts
 from corretaje.sources.workspace import materialize
 
-RECEIPT_VERSIONS = "receipt_versions"
 LINE_NUMBERS = "line_numbers"
 STAGING_LOG = "staging_log"
 
@@ -118,24 +120,6 @@ def transaction_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_matching(keys, office.transactions, TRANSACTION_KEY, "is_stored")
 
 
-def _new_lines(office: BackOffice, kind: str, *done: str) -> DataFrame:
-    """The typed lines of a kind that none of the `done` tables has as a `line_id`."""
-    return read_feed(not_stored(office.lines, office.warehouse, done, {"line_id": "id"}), kind)
-
-
-def _with_stage_keys(office: BackOffice, lines: DataFrame) -> DataFrame:
-    return allocate_keys(lines, ["id"], STAGE_KEY, *store.taken_keys(office))
-
-
-def _unstaged_transaction_lines(office: BackOffice, *retried: str) -> DataFrame:
-    """The lines that neither staging job has dealt with. The `retried` outcomes of `stage_feed` do not count."""
-    staged = STAGED_TRANSACTIONS.name
-    lines = _new_lines(office, "TXN", staged, history_of(staged), REJECTED_TRANSACTIONS)
-    if FEED_OUTCOMES not in office.warehouse:
-        return lines
-    return not_matching(lines, office.warehouse.read(FEED_OUTCOMES).where(~F.col("status").isin(*retried)), ["id"])
-
-
 def stage_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert the transaction lines into `staged_transactions`, under new keys above all known ones. Returns the table.
 
@@ -143,39 +127,32 @@ def stage_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     `stage_feed` has judged are left to it.
     """
     office = BackOffice(spark, data_dir, out_dir)
-    lines = _unstaged_transaction_lines(office)
-    accepted, rejected = tables.screen(lines, STAGED_TRANSACTIONS, tables.FROM_TRANSACTION_LINE)
-    values = {**tables.FROM_TRANSACTION_LINE, **copied(STAGE_KEY)}
-    staged = STAGED_TRANSACTIONS.shape(_with_stage_keys(office, accepted), values)
-    office.warehouse.publish(append(STAGED_TRANSACTIONS.name, staged), append(REJECTED_TRANSACTIONS, rejected))
+    jobs.insert_transactions(office, jobs.unstaged_transaction_lines(office))
     return office.warehouse.read(STAGED_TRANSACTIONS.name).select(_STAGED_COLUMNS)
 
 
+def load_transactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, process_id: int = 9003
+) -> DataFrame:
+    """Stage the transaction lines in order, each in place of whatever is live under its key.
+
+    Lines are checked and keyed as by `stage_transactions`. The stored and staged transactions that they replace go to
+    history with their assignments. Returns every copy, with its place and the line that replaced it.
+    """
+    office = BackOffice(spark, data_dir, out_dir)
+    jobs.replace_transactions(office, jobs.unstaged_transaction_lines(office), process_id)
+    return loaded_copies(office)
+
+
 def stage_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the assignment lines to their transactions' assignments in `staged_assignments`. Returns the added rows.
 
     A line that lacks a required value or exceeds a declared length goes to `rejected_assignment_lines`.
     """
     office = BackOffice(spark, data_dir, out_dir)
-    warehouse, table = office.warehouse, STAGED_ASSIGNMENTS.name
-    from_feed = F.col("line_id").isNotNull()
-    lines = _new_lines(office, "ASIG", table, REJECTED_ASSIGNMENTS)
-    accepted, rejected = tables.screen(lines, STAGED_ASSIGNMENTS, tables.FROM_ASSIGNMENT_LINE)
-    stored = tables.stored_assignments(office.transactions)
-    existing, uncopied, removals = stored, stored, []
-    if table in warehouse:
-        # The copies of the stored assignments are brought up to date transaction by transaction.
-        key, copies = ["salestransactionseq"], warehouse.read(table).where(~from_feed)
-        existing, uncopied = stored.union(warehouse.read(table).where(from_feed)), not_matching(stored, copies, key)
-        removals = delete_keys(warehouse, [table], not_matching(copies, office.transactions, key), key)
-    warehouse.publish(
-        *removals,
-        append(table, uncopied),
-        append(table, tables.numbered_assignments(accepted, existing)),
-        append(REJECTED_ASSIGNMENTS, rejected),
-    )
+    jobs.insert_assignments(office, jobs.unstaged_assignment_lines(office))
     share = F.col("genericnumber1").cast(RATE).alias("cuota")
-    added = warehouse.read(table).where(from_feed)
+    added = office.warehouse.read(STAGED_ASSIGNMENTS.name).where(F.col("line_id").isNotNull())
     return added.select("line_id", "batchname", *TRANSACTION_KEY, "setnumber", "positionname", share)
 
 
@@ -184,27 +161,63 @@ def _logged(spark: SparkSession, action: str, counts: Mapping[str, int]) -> Chan
     return append(STAGING_LOG, spark.range(1, numPartitions=1).select(F.lit(action).alias("accion"), rows))
 
 
+def _withdraw(office: BackOffice, patterns: Sequence[str], reach: Reach) -> DataFrame:
+    withdrawal = Withdrawal(office, patterns, reach)
+    log = _logged(office.spark, "DELETE", withdrawal.deleted)
+    return office.warehouse.publish(*withdrawal.changes, log)[STAGING_LOG]
+
+
 def purge_staging(spark: SparkSession, data_dir: str, out_dir: str, *, patterns: Sequence[str]) -> DataFrame:
     """Withdraw the files whose name is LIKE a pattern from all staging, reject and not-validated tables.
 
-    Their lines stay, so that they can be staged again. Returns the rows deleted per table, which `staging_log` keeps.
+    What they had displaced is live again, and their lines stay, so that they can be staged again. Returns the rows
+    deleted per table, which `staging_log` keeps.
     """
-    warehouse = BackOffice(spark, data_dir, out_dir).warehouse
-    changes, counts = store.withdrawal(warehouse, from_files(patterns))
-    return warehouse.publish(*changes, _logged(spark, "DELETE", counts))[STAGING_LOG]
+    office = BackOffice(spark, data_dir, out_dir)
+    return _withdraw(office, patterns, Reach.STAGING)
 
 
-def restage_load(spark: SparkSession, data_dir: str, out_dir: str, *, patterns: Sequence[str]) -> DataFrame:
+def revert_load(spark: SparkSession, data_dir: str, out_dir: str, *, patterns: Sequence[str]) -> DataFrame:
+    """Undo the loads whose file name is LIKE a pattern, in the live, history, staging and reject tables at once.
+
+    The transactions and receipt versions that they displaced are live again, with their assignments, unless a line of
+    another file has come for the same key. The raw lines stay, to be corrected and loaded again; `purge_batch` removes
+    those too. Returns every remaining copy, with its place, the line that replaced it and whether it was `restored`.
+    """
+    office = BackOffice(spark, data_dir, out_dir)
+    _withdraw(office, patterns, Reach.LOADED_TABLES)
+    copies = with_restored(loaded_copies(office), office, patterns)
+    return copies.select("kind", "id", "batchname", "place", "replaced_by", "restored", "n_assignments")
+
+
+def _stage_as_before(office: BackOffice, process_id: int) -> None:
+    """Give the unstaged lines of each known file to the job that staged the file; the strictest, if several did."""
+    files = office.warehouse.read(STAGED_FILES)
+    used = {job for (job,) in files.select("job").distinct().collect()}
+    for job, unstaged, stage in [
+        (store.BY_FEED, jobs.unstaged_transaction_lines, partial(jobs.feed_transactions, process_id=process_id)),
+        (store.BY_LOAD, jobs.unstaged_transaction_lines, partial(jobs.replace_transactions, process_id=process_id)),
+        (store.BY_INSERT, jobs.unstaged_transaction_lines, jobs.insert_transactions),
+        (store.BY_ASSIGNING, jobs.unstaged_assignment_lines, jobs.insert_assignments),
+    ]:
+        if job in used:
+            stage(office, matching(unstaged(office), files.where(F.col("job") == job), {"file_name": "batchname"}))
+
+
+def restage_load(
+    spark: SparkSession, data_dir: str, out_dir: str, *, patterns: Sequence[str], process_id: int = 9004
+) -> DataFrame:
     """Withdraw a bad load with `purge_staging` and stage its files again. Returns every staged or rejected line.
 
-    The numbers that the purge frees no longer count, and other lines keep theirs. `staging_log` gets the rows that each
-    table lost and gained.
+    Each file goes through the job that staged it before, with the same checks. The numbers that the purge frees no
+    longer count, and other lines keep theirs. `staging_log` gets the rows of the files that each table lost and gained.
     """
-    purge_staging(spark, data_dir, out_dir, patterns=patterns)
-    purged = Warehouse(spark, out_dir)
-    stage_transactions(spark, data_dir, out_dir)
-    stage_assignments(spark, data_dir, out_dir)
-    warehouse = Warehouse(spark, out_dir)
+    office = BackOffice(spark, data_dir, out_dir)
+    warehouse = office.warehouse
+    if STAGED_FILES not in warehouse:
+        raise LookupError(f"Nothing has been staged in {out_dir}")
+    _withdraw(office, patterns, Reach.STAGING)
+    _stage_as_before(office, process_id)
 
     none = F.lit(None)
     contents = {
@@ -215,8 +228,10 @@ def restage_load(spark: SparkSession, data_dir: str, out_dir: str, *, patterns:
     }
     lines, added = [], {}
     for table, (kind, status, *numbers) in contents.items():
+        if table not in warehouse:
+            continue
         rows = warehouse.read(table)
-        added[table] = rows.count() - (purged.read(table).count() if table in purged else 0)
+        added[table] = rows.where(from_files(patterns)).count()
         if table == STAGED_ASSIGNMENTS.name:
             # Its other rows are copies of stored assignments, or came with a transaction line.
             rows = rows.where(F.col("line_id").isNotNull() & F.col(STAGE_KEY).isNull())
@@ -230,12 +245,18 @@ def archive_transactions(
 ) -> DataFrame:
     """Move the stored transactions that the feed sends again, and their assignments, to the history tables.
 
-    The four tables change together, so a retry finds nothing left to move. Returns the keys of all their rows.
+    The first run lays the live tables out by month and key hash; later ones rewrite only the partitions of a resent
+    key. The four tables change together, so a retry finds nothing left to move. Returns the keys of all their rows.
     """
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
-    resent = measured_keys(read_feed(office.lines, "TXN"), TRANSACTION_KEY)
-    warehouse.publish(*store.archive_live(office, resent, process_id))
+    lines = read_feed(office.lines, "TXN").select("id", "batchname", *TRANSACTION_KEY)
+    resent = unclaimed = materialize(lines.dropna(subset=TRANSACTION_KEY))
+    if CLAIMS in warehouse:
+        claimed = warehouse.read(CLAIMS).where(F.col("job") == store.BY_ARCHIVING)
+        unclaimed = not_matching(resent, claimed, {"line_id": "id", "batchname": "batchname"})
+    moves = store.archive_keys(store.stored_tables(office), resent, process_id)
+    warehouse.publish(*moves, store.claim_keys(unclaimed, store.BY_ARCHIVING, process_id))
 
     contents = [
         warehouse.read(name).withColumns({"kind": F.lit(kind), "place": F.lit(place)})
@@ -258,50 +279,22 @@ def stage_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, *
     office = BackOffice(spark, data_dir, out_dir)
     process = f"process-{process_id}"
     if not office.warehouse.has_part(FEED_OUTCOMES, process):
-        _stage_new_lines(office, process_id, process)
-    return office.warehouse.read(FEED_OUTCOMES, [process]).drop("batchname")
-
-
-def _stage_new_lines(office: BackOffice, process_id: int, part: str) -> None:
-    warehouse = office.warehouse
-    lines = _unstaged_transaction_lines(office, feed.OFF)
-    checked = materialize(feed.checked_lines(lines, office.catalog, office.positions))
-    earlier = warehouse.read(STAGED_TRANSACTIONS.name) if STAGED_TRANSACTIONS.name in warehouse else None
-    staged = _with_stage_keys(office, feed.lines_to_stage(checked, earlier))
-    new_rows = feed.staged_rows(staged)
-
-    with warehouse.publication() as publication:
-        moved = publication.write(
-            *store.archive_live(office, staged, process_id),
-            *store.archive_keys(warehouse, list(new_rows), staged, process_id),
-            *(append(table, rows) for table, rows in new_rows.items()),
-            append(REJECTED_TRANSACTIONS, feed.failed_lines(checked)),
-        )[history_of(TRANSACTIONS.name)]
-        outcomes = feed.outcomes(checked, flag_matching(staged, moved, TRANSACTION_KEY, "replaces"))
-        written = publication.write(append(FEED_OUTCOMES, outcomes, part))
-        files = feed.file_counts(written[FEED_OUTCOMES]).withColumn(PROCESS, F.lit(process_id).cast("bigint"))
-        publication.write(append(FEED_FILES, files, part))
+        jobs.feed_transactions(office, jobs.unstaged_transaction_lines(office, feed.OFF), process_id, process)
+    return office.warehouse.read(FEED_OUTCOMES, [process]).drop("batchname", "superseded_in")
 
 
 def archive_receipt_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the last copy of each receipt version live and move the copies that it replaces to history.
 
-    A history row's process id is the line that replaced it. Lines without a complete key go to
-    `receipt_version_quarantine`. Returns both tables, told apart by `place`.
+    A history row's process id is the line that replaced it. Only the keys of new lines are worked on. Lines without a
+    complete key go to `receipt_version_quarantine`. Returns both tables, told apart by `place`.
     """
     office = BackOffice(spark, data_dir, out_dir)
     warehouse, live, history = office.warehouse, RECEIPT_VERSIONS, history_of(RECEIPT_VERSIONS)
-    lines = _new_lines(office, "RECIBOS", live, history, RECEIPT_VERSION_QUARANTINE)
+    lines = jobs.new_lines(office, "RECIBOS", live, history, RECEIPT_VERSION_QUARANTINE)
     versions, refused = archiving.receipt_versions(lines)
-    if live in warehouse:
-        versions = versions.unionByName(warehouse.read(live))
-    chained = materialize(archiving.with_successor(versions))
-    is_replaced = F.col(PROCESS).isNotNull()
-    warehouse.publish(
-        replace(live, chained.where(~is_replaced).drop(PROCESS)),
-        append(history, chained.where(is_replaced)),
-        append(RECEIPT_VERSION_QUARANTINE, refused),
-    )
+    changes, _ = store.rechain_versions(warehouse, versions, is_gone=F.lit(False))
+    warehouse.publish(*changes, append(RECEIPT_VERSION_QUARANTINE, refused))
     both = warehouse.read(history).unionByName(warehouse.read(live), allowMissingColumns=True)
-    place = F.when(is_replaced, "HIST").otherwise("LIVE").alias("place")
+    place = F.when(F.isnull(PROCESS), "LIVE").otherwise("HIST").alias("place")
     return both.select(PROCESS, "line_id", place, *LAYOUTS["RECIBOS"])

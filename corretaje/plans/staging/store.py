@@ -1,19 +1,26 @@
-"""The published tables that loads reach, and the changes that must keep several of them in step."""
+"""The published tables that loads reach, and the changes that must keep several of them in step.
+
+Every row carries the name of the file that it came from. Every line that takes a transaction key over is entered in
+`transaction_claims`, whether or not it found anything to move. Between them, these two let a load be withdrawn.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corretaje.codes import TRANSACTION_KEY
-from corretaje.operators.joins import matching, not_matching
-from corretaje.operators.maintenance import delete_rows, take_out
-from corretaje.plans.staging.archiving import PROCESS, assignments_of
+from corretaje.operators.joins import matching, measured_keys
+from corretaje.operators.partitions import TABLE_LAYOUTS, Layout, Partitions, partitions_of
+from corretaje.plans.staging.archiving import PROCESS, RECEIPT_VERSION, VERSION_COLUMNS, assignments_of, with_successor
 from corretaje.plans.staging.tables import STAGE_KEY, STAGED_ASSIGNMENTS, STAGED_TRANSACTIONS
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.feeds import LAYOUTS
 from corretaje.sources.schemas import TRANSACTIONS
-from corretaje.sources.warehouse import PART, Change, Warehouse, append, replace_parts
+from corretaje.sources.warehouse import Change, Warehouse, append
+from corretaje.sources.workspace import materialize
 
 ASSIGNMENTS = "cs_transactionassignment"
+CLAIMS = "transaction_claims"
+STAGED_FILES = "staged_files"
 FEED_TABLES = {kind: f"feed_{kind.lower()}" for kind in LAYOUTS}
 FEED_QUARANTINE = "feed_quarantine"
 FEED_OUTCOMES = "feed_outcomes"
@@ -22,31 +29,42 @@ REJECTED_TRANSACTIONS = "rejected_transaction_lines"
 REJECTED_ASSIGNMENTS = "rejected_assignment_lines"
 RECEIPT_HISTORY = "receipt_history"
 RECEIPTS_NOT_VALIDATED = "receipts_not_validated"
+RECEIPT_VERSIONS = "receipt_versions"
 RECEIPT_VERSION_QUARANTINE = "receipt_version_quarantine"
 RATE_QUARANTINE = "special_rate_quarantine"
 
+# The jobs, as `transaction_claims` and `staged_files` name them. Archiving alone leaves the staging tables as they are.
+BY_ARCHIVING = "archive_transactions"
+BY_FEED = "stage_feed"
+BY_LOAD = "load_transactions"
+BY_INSERT = "stage_transactions"
+BY_ASSIGNING = "stage_assignments"
+
 
 def history_of(table: str) -> str:
     return f"{table}_hist"
 
 
-# The tables that hold a load's rows on their way in, under the name of its file.
-_ON_THE_WAY_IN = [
-    *FEED_TABLES.values(),
-    FEED_QUARANTINE,
-    FEED_OUTCOMES,
-    FEED_FILES,
-    STAGED_TRANSACTIONS.name,
-    STAGED_ASSIGNMENTS.name,
-    history_of(STAGED_TRANSACTIONS.name),
-    history_of(STAGED_ASSIGNMENTS.name),
-    REJECTED_TRANSACTIONS,
-    REJECTED_ASSIGNMENTS,
-    RECEIPT_HISTORY,
-    RECEIPTS_NOT_VALIDATED,
-    RECEIPT_VERSION_QUARANTINE,
-    RATE_QUARANTINE,
-]
+def by_transaction(warehouse: Warehouse, table: str) -> Partitions:
+    """A staging or history table, laid out by the transaction key."""
+    return Partitions.of(warehouse, table, Layout(TRANSACTION_KEY))
+
+
+def staging_tables(warehouse: Warehouse) -> list[Partitions]:
+    tables = (STAGED_TRANSACTIONS.name, STAGED_ASSIGNMENTS.name)
+    return [by_transaction(warehouse, table) for table in tables if table in warehouse]
+
+
+def stored_tables(office: BackOffice) -> list[Partitions]:
+    """The live transactions and their assignments, both laid out by month and transaction key."""
+    assignments = Partitions.of(office.warehouse, ASSIGNMENTS, TABLE_LAYOUTS[TRANSACTIONS.name])
+    return [partitions_of(office, TRANSACTIONS), assignments.starting_from(lambda: assignments_of(office.transactions))]
+
+
+def staged_near(warehouse: Warehouse, lines: DataFrame) -> DataFrame | None:
+    """The staged transactions that may share a key with one of the lines; None if nothing was ever staged."""
+    table = STAGED_TRANSACTIONS.name
+    return by_transaction(warehouse, table).near(lines).rows if table in warehouse else None
 
 
 def taken_keys(office: BackOffice) -> list[DataFrame]:
@@ -62,44 +80,59 @@ def taken_keys(office: BackOffice) -> list[DataFrame]:
 
 def add_transactions(office: BackOffice, rows: DataFrame) -> list[Change]:
     """The changes that add live transactions, and their assignments where those have a table of their own."""
-    assignments = [append(ASSIGNMENTS, assignments_of(rows))] if ASSIGNMENTS in office.warehouse else []
-    return [*office.extend(TRANSACTIONS, rows), *assignments]
+    transactions, assignments = stored_tables(office)
+    changes = transactions.extended(rows, TRANSACTIONS.required)
+    return [*changes, assignments.appended(assignments_of(rows))] if ASSIGNMENTS in office.warehouse else changes
 
 
-def _to_history(table: str, rows: DataFrame, process_id: int) -> Change:
-    return append(history_of(table), rows.withColumn(PROCESS, F.lit(process_id).cast("bigint")))
+def of_process(rows: DataFrame, process_id: int) -> DataFrame:
+    return rows.withColumn(PROCESS, F.lit(process_id).cast("bigint"))
 
 
-def archive_keys(warehouse: Warehouse, tables: list[str], resent: DataFrame, process_id: int) -> list[Change]:
-    """The changes that move the rows with some transaction keys to history, in those of the tables that exist."""
+def archive_keys(tables: list[Partitions], resent: DataFrame, process_id: int) -> list[Change]:
+    """The changes that move the rows with some transaction keys from live tables to their history."""
     changes = []
-    for table in tables:
-        if table in warehouse:
-            removal, moved = take_out(warehouse, table, resent, TRANSACTION_KEY)
-            changes += [removal, _to_history(table, moved, process_id)]
+    for live in tables:
+        removal, moved = live.taken_out(resent, TRANSACTION_KEY)
+        changes += [removal, append(history_of(live.table), of_process(moved, process_id))]
     return changes
 
 
-def archive_live(office: BackOffice, resent: DataFrame, process_id: int) -> list[Change]:
-    """`archive_keys` for the live transactions and their assignments.
+def claim_keys(lines: DataFrame, job: str, process_id: int) -> Change:
+    claims = lines.select(*TRANSACTION_KEY, F.col("id").alias("line_id"), "batchname", F.lit(job).alias("job"))
+    return append(CLAIMS, of_process(claims, process_id))
+
+
+def record_files(lines: DataFrame, job: str) -> Change:
+    """Note which job stages the lines' files. The note outlasts a purge of staging, so they can be staged alike."""
+    return append(STAGED_FILES, lines.select(F.col("batchname").alias("file_name"), F.lit(job).alias("job")).distinct())
+
+
+def version_tables(warehouse: Warehouse) -> list[Partitions]:
+    """The live receipt versions and their history."""
+    tables = (RECEIPT_VERSIONS, history_of(RECEIPT_VERSIONS))
+    return [Partitions.of(warehouse, table, Layout(RECEIPT_VERSION)) for table in tables]
+
+
+def rechain_versions(warehouse: Warehouse, versions: DataFrame, is_gone: Column) -> tuple[list[Change], DataFrame]:
+    """Add some receipt versions, but remove those of them that are gone, and chain the copies of their keys anew.
 
-    The first time, both tables are stored in one part per month. From then on only the months with a resent key are
-    rewritten.
+    Returns the changes, and the copies that came back from history. No other key is looked at, and of the stored
+    copies only those move whose successor is now another.
     """
-    if ASSIGNMENTS in office.warehouse:
-        return archive_keys(office.warehouse, [TRANSACTIONS.name, ASSIGNMENTS], resent, process_id)
-    month = F.coalesce(F.date_format("compensationdate", "yyyy-MM"), F.lit("undated"))
-    staying = not_matching(office.transactions, resent, TRANSACTION_KEY).withColumn(PART, month)
-    moved = matching(office.transactions, resent, TRANSACTION_KEY)
-    return [
-        replace_parts(TRANSACTIONS.name, staying, F.col(PART), None),
-        replace_parts(ASSIGNMENTS, assignments_of(staying, PART), F.col(PART), None),
-        _to_history(TRANSACTIONS.name, moved, process_id),
-        _to_history(ASSIGNMENTS, assignments_of(moved), process_id),
-    ]
-
-
-def withdrawal(warehouse: Warehouse, is_withdrawn: Column) -> tuple[list[Change], dict[str, int]]:
-    """The changes that take some files out of all staging, reject and not-validated tables, and the rows each loses."""
-    found = [delete_rows(warehouse, table, is_withdrawn) for table in _ON_THE_WAY_IN if table in warehouse]
-    return [change for change, count in found if count], {change.table: count for change, count in found}
+    versions, (live, history) = materialize(versions.select(VERSION_COLUMNS)), version_tables(warehouse)
+    copies = versions.where(~is_gone).withColumns({"was": F.lit(None).cast("bigint"), "is_new": F.lit(True)})
+    if RECEIPT_VERSIONS in warehouse:
+        stored = history.near(versions).rows.unionByName(live.near(versions).rows, allowMissingColumns=True)
+        staying = matching(stored.where(~is_gone), versions, RECEIPT_VERSION).withColumnRenamed(PROCESS, "was")
+        copies = materialize(copies.unionByName(staying.withColumn("is_new", F.lit(False))))
+    moved = materialize(with_successor(copies).where(F.col("is_new") | ~F.col(PROCESS).eqNullSafe(F.col("was"))))
+
+    changes, copy = [], [*RECEIPT_VERSION, "line_id"]
+    if RECEIPT_VERSIONS in warehouse:
+        outdated = measured_keys(moved.where(~F.col("is_new")).select(copy).union(versions.where(is_gone)[copy]), copy)
+        changes = [table.taken_out(outdated, copy)[0] for table in (live, history)]
+    is_live = F.col(PROCESS).isNull()
+    changes.append(live.appended(moved.where(is_live).select(VERSION_COLUMNS)))
+    changes.append(history.appended(moved.where(~is_live).select(PROCESS, *VERSION_COLUMNS)))
+    return changes, moved.where(is_live & ~F.col("is_new"))

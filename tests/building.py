@@ -52,6 +52,21 @@ def line(kind: str, **fields) -> dict:
     return {"tipo": kind, "linea": ";".join(str(fields.get(name, "")) for name in LAYOUTS[kind])}
 
 
+def transaction_key(order: str) -> dict:
+    return {"orderid": order, "linenumber": 1, "sublinenumber": 1, "eventtypeid": "COBRO"}
+
+
+def sale(order: str, **fields) -> dict:
+    """A complete transaction line."""
+    usual = {"fecha": 20240101, "importe": 5, "ramo": 11, "codigo": "C1"}
+    return line("TXN", **{**transaction_key(order), **usual, **fields})
+
+
+def stored(order: str, *setnumbers: int) -> dict:
+    """A stored transaction with its assignments."""
+    return {**transaction_key(order), "assignments": [{"setnumber": n, "positionname": "old"} for n in setnumbers]}
+
+
 def receipt(number: int, **more) -> dict:
     """A collection with a complete key."""
     key = {"cod_operacion": "21500000001", "cod_aval": 0, "num_mvto": 1, "cod_gravamen": "G0", "cod_riesgo": "RI"}

@@ -2,25 +2,15 @@ from datetime import date, datetime
 
 import pytest
 
+from corretaje.operators.partitions import MIN_BITS, TABLE_LAYOUTS
 from corretaje.plans.operations.queries import purge_batch
 from corretaje.plans.staging import queries
+from corretaje.plans.staging.store import FEED_FILES
 from corretaje.plans.staging.tables import STAGED_ASSIGNMENTS, STAGED_TRANSACTIONS
 from corretaje.sources.back_office import BackOffice, of_kind
 from corretaje.sources.schemas import TRANSACTIONS
 from corretaje.sources.warehouse import Warehouse
-from tests.building import line, rows_written, values
-
-
-def key(order: str) -> dict:
-    return {"orderid": order, "linenumber": 1, "sublinenumber": 1, "eventtypeid": "COBRO"}
-
-
-def sale(order: str, **fields) -> dict:
-    return line("TXN", **{**key(order), "fecha": 20240101, "importe": 5, "ramo": 11, "codigo": "C1", **fields})
-
-
-def stored(order: str, *setnumbers: int) -> dict:
-    return {**key(order), "assignments": [{"setnumber": number, "positionname": "old"} for number in setnumbers]}
+from tests.building import line, rows_written, sale, stored, transaction_key, values
 
 
 def test_every_line_is_either_typed_or_quarantined(spark, scrambled, out):
@@ -67,7 +57,7 @@ def test_lengths_count_characters_and_later_lines_continue_the_keys(spark, table
 
 
 def test_set_numbers_go_on_from_stored_and_from_staged_assignments(spark, tables, out, published):
-    assignment = line("ASIG", **key("a"), positionname="new")
+    assignment = line("ASIG", **transaction_key("a"), positionname="new")
     for n_lines in (2, 3):
         data = tables(lineas_fichero=[assignment] * n_lines, cs_salestransaction=[stored("a", 1, 3)])
         queries.stage_assignments(spark, data, out)
@@ -116,7 +106,7 @@ def test_the_feed_is_staged_end_to_end_over_two_processes(spark, tables, out, pu
         (6, "STAGED", True, 3),
         (7, "STAGED", False, 4),
     ]
-    assert values(published(queries.FEED_FILES), "n_lines", "n_staged", "n_off", "id_proceso") == [(7, 2, 1, 1)]
+    assert values(published(FEED_FILES), "n_lines", "n_staged", "n_off", "id_proceso") == [(7, 2, 1, 1)]
     assert values(published(queries.REJECTED_TRANSACTIONS), "reason") == ["INVALID", "NO_POSITION", "NO_PRODUCT"]
     assert values(published("cs_transactionassignment_hist"), "orderid", "id_proceso") == [("a", 1)]
     assert values(published(TRANSACTIONS.name), "orderid") == ["kept"]
@@ -169,7 +159,10 @@ def test_what_is_written_follows_the_load_and_not_the_history(spark, history_wit
     for process, lines in enumerate([[sale("new")], [sale("new")], [sale("new"), sale("3-0")]]):
         queries.stage_feed(spark, history_with(*lines), out, process_id=process)
         written.append(rows_written(out, *facts) - sum(written))
-    assert written == [2 * 30 + 2, 0, 2 * 9 + 2]
+    placed = BackOffice(spark, history_with()).transactions
+    places = dict(placed.select("orderid", TABLE_LAYOUTS[TRANSACTIONS.name].partition(MIN_BITS)).collect())
+    neighbours = list(places.values()).count(places["3-0"]) - 1
+    assert written == [2 * 30 + 2, 0, 2 * neighbours + 2] and neighbours < 9
     for _ in range(2):
         queries.stage_assignments(spark, history_with(), out)
     assert rows_written(out, *facts) - sum(written) == 29
@@ -178,9 +171,11 @@ def test_what_is_written_follows_the_load_and_not_the_history(spark, history_wit
 def test_loads_purges_and_reloads_in_one_folder_leave_no_double_and_no_orphan(spark, history_with, out, published):
     early = {**sale("off"), "createdate": datetime(2023, 1, 1)}
     second_file = [{**sent, "batchname": "load 2"} for sent in (sale("b"), sale(""))]
-    data = history_with(early, sale("1-0"), sale("1-0"), *second_file, line("ASIG", **key("3-0"), positionname="new"))
+    assignment = line("ASIG", **transaction_key("3-0"), positionname="new")
+    data = history_with(early, sale("1-0"), sale("1-0"), *second_file, assignment)
     queries.stage_feed(spark, data, out)
     assert values(queries.stage_transactions(spark, data, out), "line_id") == [3, 4]
+    queries.stage_assignments(spark, data, out)
 
     restaged = queries.restage_load(spark, data, out, patterns=["load 2"])
     assert values(restaged, "id", "status", "stageseq", "setnumber") == [
