@@ -140,10 +140,15 @@ def hand_fixed_rows(portfolio: DataFrame, line: str) -> DataFrame:
     return matching(rows, rows.where(F.col("modif_user").isin(codes.MANUAL_USER, _FEEDS[line].user)), ["num_poliza"])
 
 
+def policies_of(fixes: DataFrame, line: str) -> DataFrame:
+    """The policies, by `num_poliza` and `ramo`, that some fixes replace in a line."""
+    return fixes.select("num_poliza", F.lit(line).alias("ramo"))
+
+
 def replace_policies(portfolio: DataFrame, fixes: DataFrame, line: str) -> DataFrame:
     """The portfolio without the line's rows of the policies in `fixes`, plus all of `fixes`."""
-    replaced = fixes.select("num_poliza", F.lit(line).alias("ramo"))
-    return not_matching(portfolio, replaced, ["num_poliza", "ramo"]).unionByName(fixes)
+    replaced = policies_of(fixes, line)
+    return not_matching(portfolio, replaced, replaced.columns).unionByName(fixes)
 
 
 def reloaded(

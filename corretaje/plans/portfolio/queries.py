@@ -1,4 +1,7 @@
-"""Entry points for the portfolio. A job publishes the portfolio's next state and its side tables in one step."""
+"""Entry points for the portfolio. A job publishes the portfolio's next state and its side tables in one step.
+
+The first job on an output folder lays the portfolio out by policy. Later ones rewrite only the partitions they change.
+"""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -11,9 +14,10 @@ from corretaje import codes
 from corretaje.defaults import AS_OF, RUN_TIME
 from corretaje.functions.dates import Months, instant
 from corretaje.functions.text import like
-from corretaje.operators.edits import update_where
+from corretaje.operators.edits import checksum, update_where
 from corretaje.operators.joins import attach, matching, not_matching
 from corretaje.operators.maintenance import back_up, not_stored
+from corretaje.operators.partitions import partitions_of
 from corretaje.plans.portfolio import checks, loading, repairs, transfers
 from corretaje.plans.portfolio.repairs import POLICY_YEAR
 from corretaje.sources.back_office import BackOffice
@@ -43,7 +47,8 @@ def _add_feed(office: BackOffice, line: str, run_time: datetime) -> DataFrame:
     if office.warehouse.has_part(FEED_LOADS, run):
         return rows
     record = office.spark.range(1, numPartitions=1).select(F.lit(line), instant(run_time)).toDF("ramo", "run_time")
-    return office.warehouse.publish(*office.extend(PORTFOLIO, rows), append(FEED_LOADS, record, run))[PORTFOLIO.name]
+    additions = partitions_of(office, PORTFOLIO).extended(rows, PORTFOLIO.required)
+    return office.warehouse.publish(*additions, append(FEED_LOADS, record, run))[PORTFOLIO.name]
 
 
 def portfolio_from_credit(
@@ -70,7 +75,7 @@ def _reload(office: BackOffice, line: str, run_time: datetime) -> DataFrame:
     back_up(warehouse, {PORTFOLIO.name: office.portfolio}, run_time.date())
     fixes = warehouse.publish(append(HAND_FIXED, loading.hand_fixed_rows(office.portfolio, line), run))[HAND_FIXED]
     rows = loading.reloaded(office.portfolio, fixes, office.movements, office.catalog, line, run_time)
-    stored = warehouse.publish(replace(PORTFOLIO.name, rows, notes=["origen"]))[PORTFOLIO.name]
+    stored = warehouse.publish(partitions_of(office, PORTFOLIO).laid_out(rows, notes=["origen"]))[PORTFOLIO.name]
     return stored.select("origen", *loading.IDENTIFYING_COLUMNS, "modif_user")
 
 
@@ -110,18 +115,18 @@ def apply_portfolio_fixes(
     """
     office = BackOffice(spark, data_dir, out_dir)
     fixes = materialize(PORTFOLIO.conform(spark.read.parquet(fixes) if isinstance(fixes, str) else fixes))
-    checksum = fixes.agg(F.sum(F.xxhash64(*PORTFOLIO.columns).cast("decimal(38,0)"))).first()[0]
-    warehouse, run = office.warehouse, f"{run_part(run_time)}-{checksum}"
+    warehouse, run = office.warehouse, f"{run_part(run_time)}-{checksum(fixes)}"
 
     def labelled(rows: DataFrame, action: str) -> DataFrame:
         return rows.select(F.lit(action).alias("accion"), *PORTFOLIO.columns)
 
     if not warehouse.has_part(APPLIED_FIXES, run):
-        before = office.portfolio
-        back_up(warehouse, {PORTFOLIO.name: before}, run_time.date())
-        deleted = matching(loading.of_line(before, codes.CREDIT_LINE), fixes, ["num_poliza"])
+        back_up(warehouse, {PORTFOLIO.name: office.portfolio}, run_time.date())
+        portfolio, policies = partitions_of(office, PORTFOLIO), loading.policies_of(fixes, codes.CREDIT_LINE)
+        removal, deleted = portfolio.taken_out(policies, policies.columns)
         warehouse.publish(
-            replace(PORTFOLIO.name, loading.replace_policies(before, fixes, codes.CREDIT_LINE)),
+            removal,
+            portfolio.appended(fixes),
             append(APPLIED_FIXES, labelled(deleted, "DELETE").union(labelled(fixes, "INSERT")), run),
         )
     shown = ["accion", "ramo", *_ROW, "p_intermediacion", "fecha_efecto", "activo", *_STAMP, "modif_source"]
@@ -142,8 +147,9 @@ def fix_zero_shares(
     office = BackOffice(spark, data_dir, out_dir)
     left_at_zero = like("modif_source", source) & (F.col("p_intermediacion") == 0)
     whole_share = {"p_intermediacion": F.lit(100), "modif_user": F.lit(codes.MANUAL_USER)}
-    rows = update_where(office.portfolio, left_at_zero, whole_share, flag="updated")
-    stored = office.warehouse.publish(replace(PORTFOLIO.name, rows, notes=["updated"]))[PORTFOLIO.name]
+    touched = partitions_of(office, PORTFOLIO).where(left_at_zero)
+    rows = update_where(touched.rows, left_at_zero, whole_share, flag="updated")
+    stored = touched.published_as(rows, notes={"updated": F.lit(False)})
     return stored.select(*_ROW, "p_intermediacion", *_STAMP, "modif_source", "updated")
 
 
@@ -171,8 +177,9 @@ def correct_policy(
     chosen = F.col("num_poliza") == policy
     if year is not None:
         chosen &= F.col("num_anualidad") == year
-    rows = update_where(office.portfolio, chosen, {**values, **loading.stamp(codes.MANUAL_USER, run_time)})
-    return office.warehouse.publish(replace(PORTFOLIO.name, rows))[PORTFOLIO.name].where(chosen)
+    touched = partitions_of(office, PORTFOLIO).near(spark.range(policy, policy + 1).toDF("num_poliza")).where(chosen)
+    rows = update_where(touched.rows, chosen, {**values, **loading.stamp(codes.MANUAL_USER, run_time)})
+    return office.warehouse.publish(touched.replaced_by(rows))[PORTFOLIO.name].where(chosen)
 
 
 def diagnose_receipts(spark: SparkSession, data_dir: str, *, months: Months = None) -> DataFrame:
@@ -211,7 +218,7 @@ def repair_missing_year(
     inserted = materialize(repairs.rows_to_insert(requests, office.movements, office.catalog, run_time))
     queued = matching(requests, inserted, POLICY_YEAR)
     office.warehouse.publish(
-        *office.extend(PORTFOLIO, inserted),
+        *partitions_of(office, PORTFOLIO).extended(inserted, PORTFOLIO.required),
         append(REPAIR_INSERTS, inserted.select(_INSERTED_ROW)),
         _enqueue(office, queued),
         replace(WITHOUT_MOVEMENT, not_matching(requests, inserted, POLICY_YEAR)),
@@ -233,13 +240,16 @@ def repair_effective_date(
         requests = _requests(office, repairs.FIX_DATE)
         inserted = materialize(repairs.rows_to_insert(requests, office.movements, office.catalog, run_time))
         new = _not_inserted_yet(office, inserted)
-        with warehouse.publication() as publication:
-            repaired = publication.write(
-                replace(PORTFOLIO.name, repairs.supersede(office.portfolio, inserted, new, run_time), notes=["accion"]),
-                append(REPAIR_INSERTS, new.select(_INSERTED_ROW)),
-                _enqueue(office, matching(requests, inserted, POLICY_YEAR)),
-            )[PORTFOLIO.name]
-            publication.write(append(DATE_REPAIRS, repaired.where(F.col("accion").isNotNull()), part=run))
+        touched = partitions_of(office, PORTFOLIO).holding(inserted, POLICY_YEAR)
+        rows = repairs.supersede(touched.rows, inserted, run_time)
+        changed = rows.dropna(subset="accion").unionByName(new.withColumn("accion", F.lit("INSERT")))
+        warehouse.publish(
+            touched.replaced_by(rows),
+            touched.appended(new),
+            append(REPAIR_INSERTS, new.select(_INSERTED_ROW)),
+            append(DATE_REPAIRS, changed, part=run),
+            _enqueue(office, matching(requests, inserted, POLICY_YEAR)),
+        )
     shown = ["accion", *POLICY_YEAR, "fecha_efecto", "fecha_fin", "cod_mediador", "cod_subclave", "activo", *_STAMP]
     return warehouse.read(DATE_REPAIRS, [run]).select(shown)
 
@@ -250,10 +260,9 @@ def repair_cancelled(
     """Reactivate the cancelled policy years that still get receipts, and queue those. Returns all portfolio rows."""
     office = BackOffice(spark, data_dir, out_dir)
     requests = _requests(office, repairs.REACTIVATE)
-    stored = office.warehouse.publish(
-        replace(PORTFOLIO.name, repairs.reactivate(office.portfolio, requests, run_time), notes=["repaired"]),
-        _enqueue(office, requests),
-    )[PORTFOLIO.name]
+    touched = partitions_of(office, PORTFOLIO).holding(requests, POLICY_YEAR)
+    rows = repairs.reactivate(touched.rows, requests, run_time)
+    stored = touched.published_as(rows, _enqueue(office, requests), notes={"repaired": F.lit(False)})
     return stored.select("ramo", *_ROW, "activo", *_STAMP, "repaired")
 
 
@@ -264,17 +273,20 @@ def repair_all(office: BackOffice, run_time: datetime) -> DataFrame:
         back_up(warehouse, {PORTFOLIO.name: office.portfolio}, run_time.date())
         requests = materialize(repairs.repair_requests(office.receipts, office.portfolio))
         inserted = materialize(repairs.rows_to_insert(requests, office.movements, office.catalog, run_time))
-        reactivated = repairs.reactivate(office.portfolio, requests, run_time).drop("repaired")
         actions, new = repairs.carried_out(requests, inserted), _not_inserted_yet(office, inserted)
+        repaired = actions.where(F.col("accion") != repairs.MANUAL)
+        touched = partitions_of(office, PORTFOLIO).holding(repaired, POLICY_YEAR)
+        rows = repairs.supersede(repairs.reactivate(touched.rows, requests, run_time), inserted, run_time)
         with warehouse.publication() as publication:
-            repaired = publication.write(
-                replace(PORTFOLIO.name, repairs.supersede(reactivated, inserted, new, run_time).drop("accion")),
+            rewritten = publication.write(
+                touched.appended(new),
+                touched.replaced_by(rows),
                 append(REPAIR_INSERTS, new.select(_INSERTED_ROW)),
-                _enqueue(office, actions.where(F.col("accion") != repairs.MANUAL)),
+                _enqueue(office, repaired),
                 replace(FOR_REVIEW, repairs.asking_for(actions, repairs.MANUAL)),
             )[PORTFOLIO.name]
-            publication.write(append(REPAIR_OUTCOMES, repairs.outcomes(actions, repaired), part=run))
-    return warehouse.read(REPAIR_OUTCOMES, [run])
+            publication.write(append(REPAIR_OUTCOMES, repairs.outcomes(actions, rewritten.unionByName(new)), part=run))
+    return warehouse.read(REPAIR_OUTCOMES, [run]).drop("batchname")
 
 
 def repair_and_requeue(

@@ -92,6 +92,7 @@ def repair_requests(receipts: DataFrame, portfolio: DataFrame) -> DataFrame:
         F.col("fecha_efecto_anualidad").alias("fecha_efecto"),
         "cause.accion",
         "cause.motivo",
+        "batchname",
     )
 
 
@@ -114,17 +115,16 @@ def reactivate(portfolio: DataFrame, requests: DataFrame, run_time: datetime) ->
     return update_where(flagged, F.col("repaired"), {"activo": F.lit(1), **stamp(codes.MANUAL_USER, run_time)})
 
 
-def supersede(portfolio: DataFrame, right_rows: DataFrame, inserted: DataFrame, run_time: datetime) -> DataFrame:
-    """The portfolio plus `inserted`. The policy years of `right_rows` lose their rows of any other start date.
+def supersede(portfolio: DataFrame, right_rows: DataFrame, run_time: datetime) -> DataFrame:
+    """The portfolio, in which the policy years of `right_rows` lose their rows of any other start date.
 
-    `accion` is INSERT or DEACTIVATE on the rows that this touched.
+    `accion` is DEACTIVATE on the rows that this touched.
     """
     right_dates = right_rows.select(*POLICY_YEAR, F.col("fecha_efecto").alias("right_date"))
     misdated = F.col("fecha_efecto") != F.col("right_date")
     deactivation = {"activo": F.lit(0), **stamp(codes.MANUAL_USER, run_time)}
     existing = update_where(attach(portfolio, right_dates, POLICY_YEAR), misdated, deactivation)
-    existing = existing.withColumn("accion", F.when(misdated, "DEACTIVATE")).drop("right_date")
-    return existing.unionByName(inserted.withColumn("accion", F.lit("INSERT")))
+    return existing.withColumn("accion", F.when(misdated, "DEACTIVATE")).drop("right_date")
 
 
 def carried_out(requests: DataFrame, inserted: DataFrame) -> DataFrame:
@@ -138,9 +138,8 @@ def outcomes(requests: DataFrame, repaired: DataFrame) -> DataFrame:
     """Per receipt, whether its repair left an active row with the start date that the receipt names."""
     checked = flag_matching(requests, repaired.where(F.col("activo") == 1), [*POLICY_YEAR, "fecha_efecto"], "covered")
     resolved = F.col("covered") & (F.col("accion") != MANUAL)
-    return checked.select(
-        "id", "num_poliza", F.col("num_anualidad").alias("num_periodo"), "accion", resolved.alias("resolved")
-    )
+    year = F.col("num_anualidad").alias("num_periodo")
+    return checked.select("id", "num_poliza", year, "accion", resolved.alias("resolved"), "batchname")
 
 
 def receipt_id_lists(queue: DataFrame) -> DataFrame:

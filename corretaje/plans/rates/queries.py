@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corretaje.defaults import AS_OF, RUN_TIME
+from corretaje.operators.partitions import partitions_of
 from corretaje.plans.rates import coverage, pricing, special
 from corretaje.plans.rates.coverage import SHEET
 from corretaje.plans.staging.store import RATE_QUARANTINE
@@ -36,11 +37,10 @@ def apply_special_rates(
     office = BackOffice(spark, data_dir, out_dir)
     rates = special.rate_lines(office.lines)
     accepted = materialize(special.instructions(rates))
-    stored = office.warehouse.publish(
-        replace(PORTFOLIO.name, special.with_special_rates(office.portfolio, accepted, run_time), notes=["updated"]),
-        replace(RATE_QUARANTINE, special.set_aside(rates, accepted)),
-    )
-    return stored[PORTFOLIO.name].select(_UPDATED_COLUMNS)
+    touched = partitions_of(office, PORTFOLIO).holding(accepted, special.KEY)
+    rows = special.with_special_rates(touched.rows, accepted, run_time)
+    quarantine = replace(RATE_QUARANTINE, special.set_aside(rates, accepted))
+    return touched.published_as(rows, quarantine, notes={"updated": F.lit(False)}).select(_UPDATED_COLUMNS)
 
 
 def commission_rate(spark: SparkSession, data_dir: str) -> DataFrame:

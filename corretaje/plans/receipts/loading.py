@@ -8,7 +8,7 @@ from corretaje.functions import holds
 from corretaje.functions.amounts import total
 from corretaje.functions.keys import policy_number
 from corretaje.operators.edits import update_where
-from corretaje.operators.joins import flag_matching, measured_keys, not_matching
+from corretaje.operators.joins import flag_matching, measured_keys
 from corretaje.sources.schemas import RECEIPTS
 
 # Movement type of a collection, situation of a receipt not issued yet, and the states before and during a hold.
@@ -50,33 +50,23 @@ def load_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def next_history(history: DataFrame, load: DataFrame) -> DataFrame:
-    """The history rows that the load does not send again (`origen` HIST), and all of the load (LOAD)."""
-    staying = not_matching(history, measured_keys(load, RECEIPT_KEY), RECEIPT_KEY)
-    return staying.withColumn("origen", F.lit("HIST")).unionByName(load.withColumn("origen", F.lit("LOAD")))
-
-
-def reload_counts(history: DataFrame, reloaded: DataFrame) -> DataFrame:
-    """One row: how many rows a reload deleted from the history, and how many it appended."""
-    n_before = history.agg(F.count("*")).scalar()
-    kept = F.col("origen") == "HIST"
-    counts = reloaded.agg(F.count_if(kept).alias("n_kept"), F.count_if(~kept).alias("n_appended"))
-    return counts.select((n_before - F.col("n_kept")).alias("n_deleted"), "n_appended")
-
-
 def is_collected_before_issued() -> Column:
     is_collection = (F.col("estadoreg") == SENT_AS_ORDER) & (F.col("tipo_mvto") == COLLECTION)
     return is_collection & (F.col("situacion_recibo") == NOT_ISSUED)
 
 
-def with_holds(receipts: DataFrame) -> DataFrame:
-    """The receipts, with all rows of each movement that was collected before its issue put on hold.
+def early_movements(receipts: DataFrame) -> DataFrame:
+    """The movements that were collected before their issue."""
+    return measured_keys(receipts.where(is_collected_before_issued()), MOVEMENT)
+
+
+def with_holds(receipts: DataFrame, early: DataFrame) -> DataFrame:
+    """The receipts, with all rows of the `early` movements put on hold.
 
     Adds `old_estadoreg`, `is_trigger` for the rows that show the early collection, and `held`.
     """
-    trigger = is_collected_before_issued()
-    noted = receipts.withColumns({"old_estadoreg": F.col("estadoreg"), "is_trigger": holds(trigger)})
-    flagged = flag_matching(noted, measured_keys(receipts.where(trigger), MOVEMENT), MOVEMENT, "held")
+    notes = {"old_estadoreg": F.col("estadoreg"), "is_trigger": holds(is_collected_before_issued())}
+    flagged = flag_matching(receipts.withColumns(notes), early, MOVEMENT, "held")
     # A trigger with a null in its movement does not match itself.
     return update_where(flagged, F.col("held") | F.col("is_trigger"), {"estadoreg": F.lit(AWAITING_ISSUE)}, flag="held")
 

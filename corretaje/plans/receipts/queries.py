@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from corretaje.codes import RECEIPT_KEY
 from corretaje.defaults import RUN_TIME
-from corretaje.functions.dates import instant
+from corretaje.operators.edits import checksum
 from corretaje.operators.maintenance import delete_keys
+from corretaje.operators.partitions import partitions_of
 from corretaje.operators.search import Search, search
-from corretaje.plans.receipts import lateness, loading, reprocessing
+from corretaje.plans.receipts import lateness, loading, reprocessing, upserting
 from corretaje.plans.staging import store
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.schemas import RECEIPTS
@@ -21,7 +22,7 @@ from corretaje.sources.workspace import materialize
 
 HISTORY = store.RECEIPT_HISTORY
 NOT_VALIDATED = store.RECEIPTS_NOT_VALIDATED
-RELOAD_COUNTS = "receipt_reload_counts"
+RELOAD_COUNTS = upserting.RELOAD_COUNTS
 REPROCESSED = "reprocessed_receipts"
 LATE_SCORES = "late_collection_scores"
 LATE_QUALITY = "late_collection_quality"
@@ -57,23 +58,28 @@ def validate_receipt_loads(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def reload_receipts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, loaded_from: datetime = datetime(2024, 10, 1)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    load: str | DataFrame | None = None,
+    loaded_from: datetime = datetime(2024, 10, 1),
 ) -> DataFrame:
-    """Let the receipts loaded from a moment on replace their earlier copies. Returns the new history.
+    """Let a load of receipts replace their earlier copies. Returns the new history, with HIST or LOAD in `origen`.
 
-    The numbers of deleted and appended rows go to `receipt_reload_counts`.
+    The `load` is a table or a Parquet path, and is appended. Without one, it is the stored receipts that were loaded
+    from a moment on. Only the partitions that hold a resent key are rewritten. The numbers of deleted and appended rows
+    go to `receipt_reload_counts`, and a load that is there already changes nothing.
     """
     office = BackOffice(spark, data_dir, out_dir)
-    is_new = F.col("createdate") >= instant(loaded_from)
-    history, load = office.receipts.where(~is_new), office.receipts.where(is_new)
-    with office.warehouse.publication() as publication:
-        change = replace(RECEIPTS.name, loading.next_history(history, load), notes=["origen"])
-        reloaded = publication.write(change)[RECEIPTS.name]
-        # A rerun has nothing left to delete, so the counts of the first run stand.
-        if not office.warehouse.has_part(RELOAD_COUNTS, run_part(loaded_from)):
-            counts = loading.reload_counts(history, reloaded).withColumn("loaded_from", instant(loaded_from))
-            publication.write(append(RELOAD_COUNTS, counts, part=run_part(loaded_from)))
-    return reloaded.select("id", "origen", *RECEIPT_KEY, "importe_mvto_riesgo", "batchname")
+    receipts = partitions_of(office, RECEIPTS)
+    if load is None:
+        reload = upserting.of_latest_rows(receipts, loaded_from)
+    else:
+        reload = upserting.of_new_rows(receipts, spark.read.parquet(load) if isinstance(load, str) else load)
+    office.warehouse.publish(*upserting.upsert(receipts, reload))
+    origin = F.when(F.col("is_loaded"), "LOAD").otherwise("HIST").alias("origen")
+    return reload.flag(office.receipts).select("id", origin, *RECEIPT_KEY, "importe_mvto_riesgo", "batchname")
 
 
 def movements_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +95,10 @@ def collected_before_issued(spark: SparkSession, data_dir: str) -> DataFrame:
 def hold_collected_before_issued(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hold back every row of the movements that were collected before their issue. Returns all receipts' states."""
     office = BackOffice(spark, data_dir, out_dir)
-    change = replace(RECEIPTS.name, loading.with_holds(office.receipts), notes=["old_estadoreg", "is_trigger", "held"])
-    stored = office.warehouse.publish(change)[RECEIPTS.name]
+    early = loading.early_movements(office.receipts)
+    touched = partitions_of(office, RECEIPTS).with_rows(lambda rows: loading.with_holds(rows, early).where("held"))
+    unheld = {"old_estadoreg": F.col("estadoreg"), "is_trigger": F.lit(False), "held": F.lit(False)}
+    stored = touched.published_as(loading.with_holds(touched.rows, early), notes=unheld)
     return stored.select("id", *loading.MOVEMENT, "old_estadoreg", "estadoreg", "is_trigger", "held")
 
 
@@ -112,22 +120,25 @@ def reprocess_receipts(
 
     `ids` limits this to some receipts, such as the table `receipts_to_reprocess` of a repair. The `portfolio` is by
     default the current one, with whatever a repair has published to the same folder. The new transactions and the
-    receipts' new states are published together, once per run time. Returns each receipt's state and assignments.
+    receipts' new states are published together. Only a retry, with the same ids, portfolio and run time, does nothing.
+    Returns each receipt's state and assignments.
     """
     office = BackOffice(spark, data_dir, out_dir)
-    warehouse, run = office.warehouse, run_part(run_time)
+    receipts, portfolio = office.receipts, office.portfolio if portfolio is None else portfolio
+    queue = receipts.where(F.col("id").isin(list(ids))) if isinstance(ids, Sequence) else ids
+    request = "all" if queue is None else checksum(queue.select(F.col("id").cast("bigint")).distinct())
+    warehouse, run = office.warehouse, f"{run_part(run_time)}-{request}-{checksum(portfolio)}"
     if not warehouse.has_part(REPROCESSED, run):
-        receipts = office.receipts
-        queue = receipts.where(F.col("id").isin(list(ids))) if isinstance(ids, Sequence) else ids
         queued = materialize(reprocessing.queued_receipts(receipts, queue))
-        portfolio = office.portfolio if portfolio is None else portfolio
         rematched = materialize(reprocessing.rematch(queued, portfolio, office.transactions))
+        settled = reprocessing.settled_receipts(rematched)
+        touched = partitions_of(office, RECEIPTS).near(settled).holding(settled, ["id"])
         warehouse.publish(
             *store.add_transactions(office, reprocessing.new_transactions(rematched, store.taken_keys(office))),
-            replace(RECEIPTS.name, reprocessing.marked_processed(receipts, rematched)),
+            touched.replaced_by(reprocessing.marked_processed(touched.rows, settled)),
             append(REPROCESSED, reprocessing.outcomes(rematched), part=run),
         )
-    return warehouse.read(REPROCESSED, [run])
+    return warehouse.read(REPROCESSED, [run]).drop("batchname")
 
 
 def late_collection_model(

@@ -121,9 +121,13 @@ def new_transactions(rematched: DataFrame, taken_keys: Sequence[DataFrame]) -> D
     return TRANSACTIONS.shape(allocate_keys(created, ["id"], "salestransactionseq", *taken_keys), values)
 
 
-def marked_processed(receipts: DataFrame, rematched: DataFrame) -> DataFrame:
-    """The receipts' next state: those that now have a transaction, or are duplicates, are no longer unmatched."""
-    settled = rematched.where(~F.col("estado").isin(INVALID, codes.UNMATCHED))
+def settled_receipts(rematched: DataFrame) -> DataFrame:
+    """The receipts that now have a transaction, or are duplicates."""
+    return rematched.where(~F.col("estado").isin(INVALID, codes.UNMATCHED))
+
+
+def marked_processed(receipts: DataFrame, settled: DataFrame) -> DataFrame:
+    """The receipts' next state, in which the settled ones are no longer unmatched."""
     flagged = flag_matching(receipts, settled, ["id"], "settled")
     return update_where(flagged, F.col("settled"), {"estadoreg": F.lit(PROCESSED)}).drop("settled")
 
@@ -133,4 +137,4 @@ def outcomes(rematched: DataFrame) -> DataFrame:
     assignment = F.explode_outer(F.when(F.col("estado") == codes.SENT, F.col("assignments")))
     rows = rematched.withColumn("assignment", assignment)
     share = F.col("assignment.genericnumber1").alias("cuota")
-    return rows.select("id", "estado", *_REQUIRED, "assignment.positionname", share)
+    return rows.select("id", "estado", *_REQUIRED, "assignment.positionname", share, "batchname")

@@ -115,6 +115,13 @@ def test_reprocessed_receipts_leave_the_diagnosis(spark, broken):
     assert values(BackOffice(spark, broken).transactions, "salestransactionseq", "value") == [(1, 50), (2, 50), (3, 50)]
 
 
+def test_each_list_of_ids_is_reprocessed_and_only_a_retry_is_not(spark, tables, out, published):
+    data = tables(movimiento_recibos=[receipt(1), receipt(2)], cartera=[cover(1), cover(2)])
+    for ids in ([1], [2], [1]):
+        assert values(reprocess_receipts(spark, data, out, ids=ids), "id", "estado") == [(ids[0], "ENVIADA")]
+    assert values(published("cs_salestransaction"), "salestransactionseq") == [1, 2]
+
+
 def test_reprocessing_creates_each_transaction_once_under_a_key_never_used(spark, tables, out, published):
     shared, direct, not_begun, stored = range(1, 5)
     stored_key = {"orderid": "21500000004-0-1", "linenumber": 1, "sublinenumber": 1, "eventtypeid": "EMISION"}
