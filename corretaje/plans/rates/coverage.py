@@ -9,9 +9,11 @@ from corretaje import codes
 from corretaje.functions.dates import instant
 from corretaje.functions.keys import principal_of
 from corretaje.operators.edits import difference
+from corretaje.operators.intervals import count_overlaps
 from corretaje.operators.joins import attach, not_matching
 from corretaje.plans.portfolio.loading import of_line, stamp
 from corretaje.sources.schemas import RATE_PLANS, Table, copied
+from corretaje.sources.workspace import materialize
 
 # The product family that every surety plan prices, and the source that copied plan rows are marked with.
 SURETY_FAMILY = "091"
@@ -45,13 +47,7 @@ def sheet_rows(sheet: DataFrame, name: str, plans: DataFrame, run_time: datetime
     loaded = plans.where(F.col("modif_source") == name).select(SHEET.columns).distinct()
     fresh = attach(SHEET.conform(sheet), loaded, SHEET.columns, "left_anti", nulls_equal=True)
     rows = _plan_rows(fresh, codes.SHEET_USER, name, run_time)
-
-    plan, term = ["positionname", "idproduct"], ["effectivestartdate", "effectiveenddate"]
-    existing = plans.groupBy(*plan, *term).count().toDF(*plan, "start", "end", "copies")
-    overlaps = (F.col("start") < F.col("effectiveenddate")) & (F.col("end") > F.col("effectivestartdate"))
-    pairs = attach(rows.select(*plan, *term).distinct(), existing, plan, "inner", where=overlaps)
-    counts = pairs.groupBy(*plan, *term).agg(F.sum("copies").alias("n_overlaps"))
-    return attach(rows, counts, [*plan, *term]).fillna({"n_overlaps": 0})
+    return count_overlaps(materialize(rows), plans, ["positionname", "idproduct"], "n_overlaps")
 
 
 def copies_for_subkeys(plans: DataFrame, agents: DataFrame, run_time: datetime) -> DataFrame:

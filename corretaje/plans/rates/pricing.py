@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from corretaje.functions import holds
 from corretaje.functions.amounts import APPLIED_RATE
-from corretaje.functions.dates import in_effect
 from corretaje.functions.fields import read_integer
 from corretaje.functions.keys import position_name, product_family
+from corretaje.operators.intervals import interval_join
 from corretaje.operators.joins import attach
 from corretaje.operators.lookups import FOUND, greatest_timeline, lookup_as_of
 from corretaje.plans.commissions.statistics import commissions
@@ -125,5 +125,5 @@ def candidate_plan_rows(transactions: DataFrame, plans: DataFrame) -> DataFrame:
     ).withColumn("idproduct", F.explode(F.array_distinct(F.array("productid", product_family("productid")))))
     candidates = plans.select("positionname", *shown).distinct()
     fit = F.when(F.col("idproduct") == F.col("productid"), "EXACT").otherwise("FAMILY")
-    fitting = attach(requests, candidates, _PLAN, "inner", where=in_effect(F.col("day")))
+    fitting = interval_join(requests, candidates, _PLAN, "day")
     return fitting.select("salestransactionseq", "positionname", fit.alias("fit"), *shown)
