@@ -27,6 +27,12 @@ class Month:
         first_day = datetime.strptime(text, "%Y-%m")
         return cls(first_day.year, first_day.month)
 
+    @classmethod
+    def of_period(cls, name: str) -> Month:
+        """The month of a commission period, from a name such as Septiembre 2024."""
+        month, year = name.split(" ")
+        return cls(int(year), MONTH_NAMES.index(month) + 1)
+
     @property
     def first_day(self) -> date:
         return date(self.year, self.number, 1)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corretaje.functions.dates import Months, instant
+from corretaje.functions.dates import Month, Months, instant
 from corretaje.functions.text import like
 from corretaje.operators.joins import attach
 from corretaje.operators.lookups import lookup_one, lookup_status
@@ -52,12 +52,27 @@ def definitive_runs(records: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+def _pay_runs(records: DataFrame) -> DataFrame:
+    return of_kind(records, "RUN").where(F.col("texto").contains(PAY_RUN))
+
+
+def named_pay_run(records: DataFrame, catalog: DataFrame, run_id: int) -> tuple[Month, DataFrame]:
+    """The month of one pay run, and one row with its `periodseq`, `run_id` and the start of the period's `next_run`."""
+    runs = _pay_runs(records)
+    run = runs.where(F.col("id") == run_id).join(periods(catalog), "periodseq").orderBy("periodo").first()
+    if run is None:
+        raise LookupError(f"{run_id} is no pay run of a live period")
+    is_later = F.struct("fecha_hora", "id") > F.struct(instant(run.fecha_hora), F.lit(run_id).cast("bigint"))
+    of_period = runs.where(F.col("periodseq") == run.periodseq).groupBy("periodseq")
+    next_run = F.min(F.when(is_later, F.col("fecha_hora"))).alias("next_run")
+    return Month.of_period(run.periodo), of_period.agg(F.lit(run_id).cast("bigint").alias("run_id"), next_run)
+
+
 def pay_runs(records: DataFrame, catalog: DataFrame, months: Months = None) -> DataFrame:
     """Each live period's latest run that is described as a pay run, and how many it has."""
     latest = F.max(F.struct("fecha_hora", "id"))
     runs = (
-        of_kind(records, "RUN")
-        .where(F.col("texto").contains(PAY_RUN))
+        _pay_runs(records)
         .groupBy("periodseq")
         .agg(latest["id"].alias("run_id"), latest["fecha_hora"].alias("fecha_hora"), F.count("*").alias("n_runs"))
     )

@@ -6,23 +6,23 @@ A commission is an expense once, when its receipt is issued. It then moves from
     receipt collected   accrued -> due          a return reverses this
     item settled        due     -> settled
 
-What depends on no receipt, or was collected without ever having been accrued, goes from expense straight to due.
+What depends on no receipt, such as a subsidy, goes from expense straight to due. A reversal is a negative amount.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corretaje import codes
 from corretaje.functions import mapped
-from corretaje.functions.amounts import total
-from corretaje.functions.dates import Months, is_live
-from corretaje.functions.keys import country
-from corretaje.operators.joins import attach, flag_matching, within_range_of
-from corretaje.operators.lookups import lookup_one
-from corretaje.plans.settlement.earnings import earnings
-from corretaje.sources.back_office import of_kind
-from corretaje.sources.catalog import companies, currency_names, of_months, periods
-from corretaje.sources.slots import named_transactions
+from corretaje.functions.amounts import as_total, total
+from corretaje.functions.dates import Months, in_range, is_live
+from corretaje.operators.joins import attach, within_range_of
+from corretaje.operators.lookups import AMBIGUOUS, OK, lookup_one, matches
+from corretaje.plans.settlement.earnings import with_concept
+from corretaje.sources.back_office import BackOffice, of_kind
+from corretaje.sources.catalog import currencies, of_months, periods
 
 # The uses of an account in the chart of accounts.
 EXPENSE = "GASTO"
@@ -37,68 +37,74 @@ _USES = {
     "DIRECT": (EXPENSE, DUE),
     "SETTLEMENT": (DUE, SETTLED),
 }
-_ENTRY = ["periodseq", "fecha", "sociedad", "moneda", "concepto", "productid", "origen"]
-_RECEIPT_LINE = ["orderid", "linenumber", "concepto"]
+_BOOKING = ["periodseq", "fechadatos", "sociedad", "moneda", "concepto"]
+_ENTRY = [*_BOOKING, "productid"]
 
 
 def _postings(amounts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Two postings per entry. Reversals go to the opposite side and are not netted, so no amount is negative."""
-    amount, zero = F.col("importe"), F.lit(0)
-    sums = amounts.groupBy(*_ENTRY).agg(
-        F.count("*").alias("n_items"),
-        total(F.greatest(amount, zero)).alias("booked"),
-        total(F.greatest(-amount, zero)).alias("reversed"),
-    )
+    """Each amount as a debit and a credit, summed per entry and use, with the account or the reason why it has none."""
     debited, credited = (mapped("origen", dict(zip(_USES, side))) for side in zip(*_USES.values()))
-    sides = F.stack(F.lit(2), debited, "booked", "reversed", credited, "reversed", "booked")
-    postings = sums.select("*", sides.alias("uso", "debe", "haber"))
-    chart = accounts.where(is_live()).select("sociedad", "concepto", "uso", "cuenta").distinct()
-    numbered = lookup_one(postings, chart, ["sociedad", "concepto", "uso"], ["cuenta"], "account")
-    return numbered.select(*_ENTRY, "uso", "account.cuenta", "debe", "haber", "n_items")
+    sides = F.stack(F.lit(2), debited, "importe", F.lit(None), credited, F.lit(None), "importe")
+    postings = amounts.select(*_ENTRY, sides.alias("uso", "debe", "haber"))
+    sums = postings.groupBy(*_ENTRY, "uso").agg(total("debe").alias("debe"), total("haber").alias("haber"))
+    numbered = lookup_one(sums, accounts.where(is_live()), ["sociedad", "concepto", "uso"], ["cuenta"], "account")
+    status = (
+        F.when(F.isnull("sociedad"), "NO_COMPANY")
+        .when(matches("account") == 0, "NO_ACCOUNT")
+        .when(matches("account") == 1, OK)
+        .otherwise(AMBIGUOUS)
+    )
+    return numbered.select(*_ENTRY, "uso", "account.cuenta", status.alias("account_status"), "debe", "haber")
 
 
-def _earned(credits: DataFrame, transactions: DataFrame, catalog: DataFrame, months: Months) -> DataFrame:
-    """The earnings of the months, with the `origen` of their entry. Only the search for an accrual spans all months."""
-    state = F.col("estado_recibo")
-    receipt_lines = transactions.select("salestransactionseq", "orderid", "linenumber")
-    accruals = earnings(credits).where(state == codes.ISSUED).join(receipt_lines, "salestransactionseq")
-    if months is not None:
-        credits = of_months(credits, catalog, months)
+def _paying_companies(agents: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Exactly one `sociedad` per position: the group's company in its agent's country."""
+    companies = of_kind(catalog, "COMPANY").select(F.col("idpais").alias("cod_pais"), "name")
+    return agents.join(companies, "cod_pais").groupBy("positionseq").agg(F.min("name").alias("sociedad"))
+
+
+def _earned(office: BackOffice, months: Months, day: date | None) -> DataFrame:
+    """The credits that are posted, with the `origen` of their entry."""
+    credits, transactions = of_months(office.credits, office.catalog, months), office.transactions
+    if day is not None:
+        transactions = transactions.where(in_range("compensationdate", day, day + timedelta(1)))
+        credits = within_range_of(credits, transactions, "salestransactionseq")
+    elif months is not None:
         transactions = within_range_of(transactions, credits, "salestransactionseq")
-    sales = named_transactions(transactions).select(
-        *receipt_lines.columns,
-        "productid",
-        F.col("fechadatos").alias("fecha"),
-        country(F.col("sucursal").try_cast("int")).alias("idpais"),
-    )
-    rows = earnings(credits).join(sales, "salestransactionseq", "left")
-    rows = flag_matching(rows, accruals, _RECEIPT_LINE, "was_accrued")
-    never_accrued = F.isnotnull("orderid") & F.isnotnull("linenumber") & ~F.col("was_accrued")
+    state = F.col("estado_recibo")
     origin = (
         F.when(F.col("concepto") == codes.OTHER_CONCEPT, "DIRECT")
-        .when(state.isin(codes.COLLECTED, codes.RETURNED), F.when(never_accrued, "DIRECT").otherwise("COLLECTION"))
-        .otherwise("ACCRUAL")
+        .when(state.isin(codes.ISSUED, codes.ANNULLED), "ACCRUAL")
+        .when(state.isin(codes.COLLECTED, codes.RETURNED), "COLLECTION")
     )
-    rows = attach(rows.withColumn("origen", origin), companies(catalog), ["idpais"])
-    return attach(rows, currency_names(catalog), ["unittypeforvalue"]).select(*_ENTRY, "importe")
-
-
-def ledger_entries(
-    credits: DataFrame,
-    transactions: DataFrame,
-    documents: DataFrame,
-    catalog: DataFrame,
-    accounts: DataFrame,
-    months: Months = None,
-) -> DataFrame:
-    """The postings of live periods, summed per day, company, currency, concept, product and origin.
-
-    A credit takes its day, product and company from its transaction, and has none without one. Annulments and returns
-    are credited with a minus, which is what reverses them. An item that is stored twice is posted once. `cuenta` is
-    null unless the chart has exactly one live account for the company, concept and `uso`.
+    sales = transactions.select("salestransactionseq", "productid", F.to_date("compensationdate").alias("fechadatos"))
+    names = currencies(office.catalog).groupBy("unittypeforvalue").agg(F.min("moneda").alias("moneda"))
+    rows = with_concept(credits).withColumn("origen", origin).dropna(subset="origen")
+    rows = attach(rows, _paying_companies(office.agents, office.catalog), ["positionseq"])
+    rows = attach(rows, names, ["unittypeforvalue"]).join(sales, "salestransactionseq", "inner" if day else "left")
+    return rows.select(*_ENTRY, "origen", "importe")
+
+
+def _settled(office: BackOffice, months: Months, day: date | None) -> DataFrame:
+    """The lines of the settlement items. Both sides are aggregated first, so their pairs are never built."""
+    items = of_months(of_kind(office.documents, codes.ITEM), office.catalog, months)
+    lines = of_kind(office.documents, codes.ITEM_LINE)
+    if day is not None:
+        items = items.where(in_range("createdate", day, day + timedelta(1)))
+    if day is not None or months is not None:
+        lines = within_range_of(lines, items, "iddoc")
+    bookings = items.distinct().withColumn("fechadatos", F.to_date("createdate")).groupBy("iddoc", *_BOOKING).count()
+    products = lines.distinct().groupBy("iddoc", "productid").agg(total("importe").alias("importe"))
+    amount = as_total(F.col("importe") * F.col("count"))
+    return attach(products, bookings, ["iddoc"], "inner").select(*_ENTRY, F.lit("SETTLEMENT"), amount)
+
+
+def ledger_entries(office: BackOffice, months: Months = None, day: date | None = None) -> DataFrame:
+    """The postings of live periods, summed per data day, company, currency, concept, product and use.
+
+    A credit takes its day and product from its transaction, and its company from its agent. A settlement line takes
+    all but its product from its item, and an item or line that is stored twice is posted once. `cuenta` is null unless
+    the chart has exactly one live account for the company, concept and `uso`; `account_status` then tells why.
     """
-    items = of_kind(of_months(documents, catalog, months), codes.ITEM).dropna(subset="importe")
-    items = items.withColumns({"fecha": F.to_date("createdate"), "origen": F.lit("SETTLEMENT")})
-    settled = items.select("iddoc", *_ENTRY, "importe").distinct().drop("iddoc")
-    amounts = _earned(credits, transactions, catalog, months).union(settled)
-    return _postings(amounts.join(periods(catalog), "periodseq", "left_semi"), accounts)
+    amounts = _earned(office, months, day).union(_settled(office, months, day))
+    return _postings(amounts.join(periods(office.catalog), "periodseq", "left_semi"), office.accounts)

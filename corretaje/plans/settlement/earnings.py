@@ -12,7 +12,7 @@ from corretaje.sources.slots import named_credits
 SURETY_RULE_ENDING = "Caucion"
 
 
-def earnings(credits: DataFrame) -> DataFrame:
+def with_concept(credits: DataFrame) -> DataFrame:
     """The credits that stand for money owed, with `concepto` and `importe`. Points and premium bases do not."""
     is_other = F.col("name").isin(*codes.OTHER_CONCEPT_RULES)
     is_service = F.col("name") == codes.SERVICE_RULE
@@ -24,7 +24,12 @@ def earnings(credits: DataFrame) -> DataFrame:
     )
     amount = F.when(is_other, cents("value")).otherwise(F.col("imp_comision"))
     owed = named_credits(credits.where(is_other | is_service | is_commission()))
-    return owed.withColumns({"concepto": concept, "importe": amount}).dropna(subset="importe").drop("value", "name")
+    return owed.withColumns({"concepto": concept, "importe": amount}).drop("value", "name")
+
+
+def earnings(credits: DataFrame) -> DataFrame:
+    """The credits with a concept and an amount."""
+    return with_concept(credits).dropna(subset="importe")
 
 
 def due(earned: DataFrame) -> DataFrame:

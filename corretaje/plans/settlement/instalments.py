@@ -19,7 +19,7 @@ DETAILS = ["id_cuota", "positionname", "importe", "fecha_pago", "fecha_pago_real
 
 def current_instalments(lines: DataFrame) -> DataFrame:
     """Each instalment as its last CUOTAS line describes it."""
-    sent = read_feed(lines, "CUOTAS").dropna(subset="id_cuota").select("id", *DETAILS, "estado")
+    sent = read_feed(lines, "CUOTAS").dropna(subset="id_cuota").select("id", *DETAILS, "estado", "batchname")
     return greatest_per(sent, ["id_cuota"], ["id"]).drop("id")
 
 

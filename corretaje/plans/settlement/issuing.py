@@ -26,13 +26,16 @@ from corretaje.sources.schemas import DOCUMENTS, copied
 from corretaje.sources.slots import named_transactions
 from corretaje.sources.workspace import materialize
 
+# States of an item whose invoice was issued with it, and of one whose agent was invoiced in another way.
 INVOICED = "FACTURADO"
+INVOICED_APART = "FACTURADO_APARTE"
 
 # An operation code is the modality and policy of the order, filled up with zeros.
 OPERATION_PREFIX_LENGTH = 11
 OPERATION_LENGTH = 20
 
-_INVOICE = ["periodseq", "positionname", "moneda"]
+_AGENT = ["periodseq", "positionname"]
+_INVOICE = [*_AGENT, "moneda"]
 _BILLED = [*_INVOICE, "concepto"]
 _EARNING = ["positionseq", "periodseq", "concepto", "moneda"]
 _PAYMENT = ["iddoc", "positionseq", "periodseq", "concepto", "unittypeforvalue"]
@@ -62,11 +65,12 @@ def open_payments(
         "cod_pais",
     )
     rows = backed_payments(documents, catalog, [month]).distinct()
-    rows = attach(rows, pay_runs.select("periodseq", "run_id"), ["periodseq"])
+    rows = attach(rows, pay_runs.select("periodseq", "run_id", "next_run"), ["periodseq"])
     rows = attach(rows, currency_names(catalog), ["unittypeforvalue"])
     rows = attach(rows, attach(payees, companies(catalog), {"idpais": "cod_pais"}), ["positionseq"])
     obstacle = (
         F.when(F.col("run_id").isNull(), "NO_PAY_RUN")
+        .when(F.col("createdate") >= F.col("next_run"), "LATER_PAY_RUN")
         .when(~F.col("is_backed"), "NO_DEPOSIT")
         .when(F.col("concepto") == NOT_PAID, "NOT_TO_BE_PAID")
         .when(F.col("concepto").isNull() | F.col("importe").isNull() | F.col("moneda").isNull(), "INCOMPLETE")
@@ -75,7 +79,7 @@ def open_payments(
     foreign = of_months(of_kind(documents, codes.ITEM), catalog, [month])
     if settled is not None:
         rows, foreign = not_matching(rows, settled, _PAYMENT), not_matching(foreign, settled, {"item": "iddoc"})
-    return not_matching(rows, foreign, _BILLED).withColumn("obstacle", obstacle)
+    return not_matching(rows, foreign, _BILLED).withColumn("obstacle", obstacle).drop("next_run")
 
 
 def against_earlier_documents(payments: DataFrame, documents: DataFrame) -> DataFrame:
@@ -101,6 +105,17 @@ def against_earlier_documents(payments: DataFrame, documents: DataFrame) -> Data
     return balanced.withColumn("obstacle", F.coalesce("obstacle", differs)).drop("difference")
 
 
+def against_register(payments: DataFrame, register: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add `is_apart`: the agent has no item in the period yet, but an invoice that was issued by hand or elsewhere.
+
+    That invoice is taken to cover these payments, which thus get their items and no second invoice.
+    """
+    own = of_kind(documents, codes.INVOICE)
+    foreign = not_matching(matching(register, payments, _AGENT), own, ["iddoc", *_AGENT])
+    flagged = flag_matching(payments, not_matching(foreign, of_kind(documents, codes.ITEM), _AGENT), _AGENT, "is_apart")
+    return flagged.withColumn("is_invoiced", F.col("is_invoiced") | F.col("is_apart"))
+
+
 def _amount() -> Column:
     return cents(F.sum("importe")).alias("importe")
 
@@ -112,7 +127,7 @@ def _numbered(rows: DataFrame, order: list[str], documents: DataFrame, *kinds: s
 
 def new_items(payments: DataFrame, documents: DataFrame) -> DataFrame:
     """The items that settle the payments, numbered on from the stored `documents` without gaps."""
-    totals = payments.groupBy(*_EARNING, *_PAYEE, "run_id", "has_item", "is_invoiced").agg(_amount())
+    totals = payments.groupBy(*_EARNING, *_PAYEE, "run_id", "has_item", "is_invoiced", "is_apart").agg(_amount())
     order = [*_INVOICE, "is_invoiced", "concepto", "positionseq"]
     return _numbered(totals, order, documents, codes.ITEM, codes.ITEM_LINE)
 
@@ -161,7 +176,8 @@ def new_documents(
     billed = attach(unbilled.withColumnRenamed("iddoc", "item"), invoices.drop("importe"), _INVOICE, "inner")
 
     created = {"createdate": instant(run_time)}
-    item = {**copied(*_EARNING, *_PAYEE), **created, "estado": F.lit(INVOICED), "genericattribute1": "run_id"}
+    state = F.when(F.col("is_apart"), INVOICED_APART).otherwise(INVOICED)
+    item = {**copied(*_EARNING, *_PAYEE), **created, "estado": state, "genericattribute1": "run_id"}
     kinds = {
         codes.ITEM: (items, item),
         codes.ITEM_LINE: (_item_lines(items, credits, transactions, catalog), copied("idlinea", *LINE_DETAILS)),
@@ -175,10 +191,14 @@ def new_documents(
     return reduce(DataFrame.union, shaped)
 
 
-def without_late_run(documents: DataFrame, catalog: DataFrame, month: Month, cutoff: datetime) -> DataFrame:
-    """The documents without the month's items that were created after the cutoff, and without their lines."""
+def late_items(documents: DataFrame, catalog: DataFrame, month: Month, cutoff: datetime) -> DataFrame:
+    """The numbers (`iddoc`) of the month's items that were created after the cutoff."""
     late = of_kind(documents, codes.ITEM).where(F.col("createdate") > instant(cutoff))
-    numbers = measured_keys(of_months(late, catalog, [month]), ["iddoc"])
+    return measured_keys(of_months(late, catalog, [month]), ["iddoc"])
+
+
+def without_items(documents: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The documents without some items and their lines."""
     flagged = flag_matching(documents, numbers, ["iddoc"], "late")
     # Invoices and payments have their own numbering, so the same number means nothing for them.
     return flagged.where(~(F.col("late") & F.col("tipo").isin(codes.ITEM, codes.ITEM_LINE))).drop("late")

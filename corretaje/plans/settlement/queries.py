@@ -1,5 +1,6 @@
 """Entry points for settlement. `months` limits a report to some months; by default it covers all."""
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,16 @@ from corretaje import codes
 from corretaje.defaults import RUN_TIME
 from corretaje.functions.dates import Month, Months
 from corretaje.operators.edits import delete_where
-from corretaje.operators.joins import matching, not_matching, within_range_of
-from corretaje.operators.maintenance import back_up
-from corretaje.plans.operations.runs import pay_runs
-from corretaje.plans.settlement import instalments, issuing, reports
+from corretaje.operators.joins import flag_matching, matching, not_matching, within_range_of
+from corretaje.operators.maintenance import back_up, delete_keys
+from corretaje.operators.partitions import Layout, Partitions
+from corretaje.plans.operations.runs import named_pay_run, pay_runs
+from corretaje.plans.settlement import booking, instalments, issuing, reports
 from corretaje.plans.settlement.accounting import ledger_entries
 from corretaje.plans.settlement.auditing import traced_collections
 from corretaje.sources.back_office import BackOffice, of_kind
 from corretaje.sources.catalog import of_months, period_keys, period_parts
-from corretaje.sources.schemas import DOCUMENTS
+from corretaje.sources.schemas import DOCUMENTS, INVOICE_REGISTER, TIME
 from corretaje.sources.sheets import as_sheet
 from corretaje.sources.warehouse import append, replace, replace_parts
 from corretaje.sources.workspace import materialize
@@ -82,6 +84,7 @@ def settle_open_period(
     out_dir: str | None = None,
     *,
     month: Month = Month(2024, 10),
+    run_id: int | None = None,
     position: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
@@ -90,15 +93,22 @@ def settle_open_period(
     Settles all agents, or the one `position`. Each payment ends up either in `settled_payments`, with its item, or in
     `unsettled_payments`, with its obstacle. So one agent can go ahead of the rest, a held payment is settled once its
     obstacle is gone, and a rerun issues nothing twice. After a rollback, the invoices that this job issued stand.
+
+    The pay run is the month's last, unless `run_id` names another, of any month; payments made since the run after it
+    are then held. Invoices are entered in the register. An agent who is there already, say with an invoice by hand,
+    gets items in the state FACTURADO_APARTE and no second invoice.
     """
     office = BackOffice(spark, data_dir, out_dir)
     warehouse, documents, catalog = office.warehouse, office.documents, office.catalog
+    if run_id is None:
+        runs = pay_runs(office.records, catalog, [month]).withColumn("next_run", F.lit(None).cast(TIME))
+    else:
+        month, runs = named_pay_run(office.records, catalog, run_id)
     in_scope = F.col("periodseq").isin(period_keys(catalog, [month]))
     if position is not None:
         in_scope &= F.col("positionname") == position
 
     settled = warehouse.read(SETTLED) if SETTLED in warehouse else None
-    runs = pay_runs(office.records, catalog, [month])
     payments = issuing.open_payments(documents, office.agents, catalog, runs, settled, month).where(in_scope)
     payments = materialize(issuing.against_earlier_documents(materialize(payments), documents))
     clear, held = payments.where(F.isnull("obstacle")), payments.where(F.isnotnull("obstacle"))
@@ -108,10 +118,32 @@ def settle_open_period(
 
     credits = of_months(office.credits, catalog, [month])
     transactions = within_range_of(office.transactions, credits, "salestransactionseq")
-    items = issuing.new_items(clear, documents)
+    items = issuing.new_items(issuing.against_register(clear, office.invoice_register, documents), documents)
     issued = issuing.new_documents(items, documents, credits, transactions, catalog, month, run_time)
     changes = [append(SETTLED, issuing.payment_items(clear, items)), replace(UNSETTLED, held)]
-    return warehouse.publish(*office.extend(DOCUMENTS, issued), *changes)[DOCUMENTS.name]
+    with warehouse.publication() as publication:
+        issued = publication.write(*office.extend(DOCUMENTS, issued), *changes)[DOCUMENTS.name]
+        publication.write(*office.extend(INVOICE_REGISTER, of_kind(issued, codes.INVOICE)[INVOICE_REGISTER.columns]))
+    return issued
+
+
+def backdate_settlement(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, dates: str | DataFrame | Mapping[int, date]
+) -> DataFrame:
+    """Book some settlement items on another day than that of their issue, such as the last of their own period.
+
+    `dates` is a Parquet path, a table or a mapping of `iddoc` and `fecha_alta`. The items go to `booked_items` with all
+    their columns, and those that it does not name keep the day that they have. Returns every item with the day of its
+    issue (`old_fecha_alta`), its booking day, and whether this request `backdated` it.
+    """
+    if isinstance(dates, Mapping):
+        dates = spark.createDataFrame(list(dates.items()), booking.REQUEST.ddl)
+    office = BackOffice(spark, data_dir, out_dir)
+    days = booking.requested_days(spark.read.parquet(dates) if isinstance(dates, str) else dates)
+    office.warehouse.publish(*booking.book_items(office, days))
+    items = flag_matching(office.warehouse.read(booking.BOOKED), days, ["iddoc"], "backdated")
+    shown = ["iddoc", "periodseq", "positionname", "concepto", "importe", "createdate"]
+    return items.select(*shown, F.to_date("createdate").alias("old_fecha_alta"), "fecha_alta", "backdated")
 
 
 def rollback_settlement(
@@ -130,9 +162,11 @@ def rollback_settlement(
     """
     office = BackOffice(spark, data_dir, out_dir)
     back_up(office.warehouse, {DOCUMENTS.name: office.documents}, run_time.date())
-    remaining = issuing.without_late_run(office.documents, office.catalog, month, cutoff)
+    late = issuing.late_items(office.documents, office.catalog, month, cutoff)
+    unbooked = delete_keys(office.warehouse, [booking.BOOKED], late, ["iddoc"])
     with office.warehouse.publication() as publication:
-        stored = publication.write(replace(DOCUMENTS.name, remaining))[DOCUMENTS.name]
+        remaining = replace(DOCUMENTS.name, issuing.without_items(office.documents, late))
+        stored = publication.write(remaining, *unbooked)[DOCUMENTS.name]
         if SETTLED in office.warehouse:
             still_settled = matching(office.warehouse.read(SETTLED), of_kind(stored, codes.ITEM), {"iddoc": "item"})
             publication.write(replace(SETTLED, still_settled))
@@ -141,18 +175,25 @@ def rollback_settlement(
 
 
 def accounting_extract(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, months: Months = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, months: Months = None, day: date | None = None
 ) -> DataFrame:
-    """Replace the ledger postings of some months, or of all, by ones extracted afresh, and return those.
+    """Replace the ledger postings of some months, of one data day, or all, by ones extracted afresh. Returns those.
 
     A commission is expensed once, falls due on collection and is cleared by settlement; every entry balances.
     """
+    if months is not None and day is not None:
+        raise ValueError("Give months or a day, not both")
     office = BackOffice(spark, data_dir, out_dir)
-    catalog = office.catalog
-    entries = ledger_entries(office.credits, office.transactions, office.documents, catalog, office.accounts, months)
-    by_period = entries.hint("rebalance", "periodseq")
-    change = replace_parts(LEDGER, by_period, F.col("periodseq"), period_parts(catalog, months))
-    return office.warehouse.publish(change)[LEDGER]
+    warehouse, entries = office.warehouse, ledger_entries(office, months, day)
+    periods, is_extracted = period_parts(office.catalog, months), F.lit(True)
+    if day is not None and LEDGER in warehouse:
+        # The ledger is divided by period, so the periods that have or get postings of that day are written anew.
+        entries, is_extracted = materialize(entries), F.col("fechadatos") == F.lit(day)
+        reached = warehouse.read(LEDGER).where(is_extracted).union(entries).select("periodseq").distinct()
+        periods = [str(key) for (key,) in reached.collect()]
+        entries = delete_where(warehouse.read(LEDGER, periods), is_extracted).union(entries)
+    change = replace_parts(LEDGER, entries.hint("rebalance", "periodseq"), F.col("periodseq"), periods)
+    return warehouse.publish(change)[LEDGER].where(is_extracted)
 
 
 def overdue_instalments(spark: SparkSession, data_dir: str, *, due_before: date = _DUE_BEFORE) -> DataFrame:
@@ -170,6 +211,7 @@ def reload_instalments(
 ) -> DataFrame:
     """Reopen the instalments paid on one day so that they load again. Returns all, with the overdue ones flagged."""
     office = BackOffice(spark, data_dir, out_dir)
-    rows = instalments.reopened(instalments.current_instalments(office.lines), paid_on, due_before)
-    stored = office.warehouse.publish(replace(INSTALMENTS, rows, notes=["old_estado", "overdue"]))[INSTALMENTS]
-    return stored.select(*instalments.DETAILS, "old_estado", "estado", "overdue")
+    rows = materialize(instalments.reopened(instalments.current_instalments(office.lines), paid_on, due_before))
+    stored = Partitions.of(office.warehouse, INSTALMENTS, Layout(["id_cuota"]))
+    office.warehouse.publish(*stored.made_equal_to(rows.drop("old_estado", "overdue")))
+    return rows.select(*instalments.DETAILS, "old_estado", "estado", "overdue")

@@ -11,49 +11,41 @@ WITH earnings AS (
         'CD_SP_Subvenciones_Fijas', 'CD_SP_Subvenciones_Complementaria', 'CD_SP_GastosAgencia', 'CD_SP_Prestamo_Cuota'
     )
 ),
-sold AS (FROM earnings LEFT JOIN named_sales USING (salestransactionseq)),
+documents AS (SELECT DISTINCT * FROM liquidaciones),
 amounts AS (
-    SELECT periodseq, fechadatos AS fecha,
+    SELECT periodseq, compensationdate::DATE AS fechadatos,
         (
-            SELECT min(name) FROM live_catalog
-            WHERE tipo = 'COMPANY'
-                AND idpais = if(try_cast(sucursal AS INT) BETWEEN 1 AND 52, 116, try_cast(sucursal AS INT))
+            SELECT min(company.name) FROM catalogo company JOIN modificar_mediador agent ON idpais = cod_pais
+            WHERE tipo = 'COMPANY' AND agent.positionseq = earnings.positionseq
         ) AS sociedad,
-        (SELECT last(name ORDER BY removedate, name) FROM catalogo WHERE tipo = 'UNITTYPE' AND seq = unittypeforvalue)
-            AS moneda,
+        (SELECT min(name) FROM live_catalog WHERE tipo = 'UNITTYPE' AND seq = unittypeforvalue) AS moneda,
         concepto, productid,
         CASE
-            WHEN concepto = 'OTROS' THEN 'DIRECT'
-            WHEN (state IN ('CB', 'DV')) IS NOT TRUE THEN 'ACCRUAL'
-            WHEN orderid IS NULL OR linenumber IS NULL OR EXISTS (
-                FROM sold issued
-                WHERE issued.state = 'PP' AND issued.orderid = sold.orderid AND issued.linenumber = sold.linenumber
-                    AND issued.concepto = sold.concepto AND issued.amount IS NOT NULL
-            ) THEN 'COLLECTION'
-            ELSE 'DIRECT'
-        END AS origen,
+            WHEN concepto = 'OTROS' THEN ['GASTO', 'EXIGIBLE']
+            WHEN state IN ('PP', 'AN') THEN ['GASTO', 'DEVENGADO']
+            WHEN state IN ('CB', 'DV') THEN ['DEVENGADO', 'EXIGIBLE']
+        END AS uses,
         amount
-    FROM sold
+    FROM earnings LEFT JOIN cs_salestransaction USING (salestransactionseq)
     UNION ALL
-    SELECT * EXCLUDE (iddoc)
-    FROM (
-        SELECT DISTINCT iddoc, periodseq, createdate::DATE, sociedad, moneda, concepto, productid, 'SETTLEMENT', importe
-        FROM liquidaciones WHERE tipo = 'RECIBO'
-    )
+    SELECT item.periodseq, item.createdate::DATE, item.sociedad, item.moneda, item.concepto, line.productid,
+        ['EXIGIBLE', 'LIQUIDADO'], line.importe
+    FROM documents item JOIN documents line USING (iddoc)
+    WHERE item.tipo = 'RECIBO' AND line.tipo = 'DETALLE_RECIBO'
 ),
-uses(origen, uso, side) AS (
-    VALUES ('ACCRUAL', 'GASTO', 1), ('ACCRUAL', 'DEVENGADO', -1), ('DIRECT', 'GASTO', 1), ('DIRECT', 'EXIGIBLE', -1),
-        ('COLLECTION', 'DEVENGADO', 1), ('COLLECTION', 'EXIGIBLE', -1),
-        ('SETTLEMENT', 'EXIGIBLE', 1), ('SETTLEMENT', 'LIQUIDADO', -1)
+postings AS (
+    SELECT periodseq, fechadatos, sociedad, moneda, concepto, productid, uses[side] AS uso,
+        coalesce(sum(amount) FILTER (side = 1), 0)::DECIMAL(28, 2) AS debe,
+        coalesce(sum(amount) FILTER (side = 2), 0)::DECIMAL(28, 2) AS haber
+    FROM amounts, (VALUES (1), (2)) sides(side)
+    WHERE uses IS NOT NULL AND periodseq IN (SELECT seq FROM live_catalog WHERE tipo = 'PERIOD')
+    GROUP BY ALL
 ),
 chart AS (
-    SELECT sociedad, concepto, uso, min(cuenta) AS cuenta
-    FROM (SELECT DISTINCT sociedad, concepto, uso, cuenta FROM cuentas_contables WHERE removedate = '2200-01-01')
-    GROUP BY ALL HAVING count(*) = 1
+    SELECT sociedad, concepto, uso, if(count(*) = 1, min(cuenta), NULL) AS cuenta,
+        if(count(*) = 1, 'OK', 'AMBIGUOUS') AS status
+    FROM cuentas_contables WHERE removedate = '2200-01-01' GROUP BY ALL
 )
-SELECT periodseq, fecha, sociedad, moneda, concepto, productid, origen, uso, cuenta,
-    sum(greatest(side * amount, 0))::DECIMAL(28, 2) AS debe, sum(greatest(-side * amount, 0))::DECIMAL(28, 2) AS haber,
-    count(*) AS n_items
-FROM amounts JOIN uses USING (origen) LEFT JOIN chart USING (sociedad, concepto, uso)
-WHERE amount IS NOT NULL AND periodseq IN (SELECT seq FROM live_catalog WHERE tipo = 'PERIOD')
-GROUP BY ALL
+SELECT postings.* EXCLUDE (debe, haber), cuenta,
+    coalesce(status, if(sociedad IS NULL, 'NO_COMPANY', 'NO_ACCOUNT')) AS account_status, debe, haber
+FROM postings LEFT JOIN chart USING (sociedad, concepto, uso)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from corretaje.codes import OPEN_END
 from corretaje.functions.dates import Month
 from corretaje.plans.settlement import queries
+from corretaje.plans.settlement.booking import BOOKED
 from corretaje.sources.back_office import BackOffice, of_kind
 from corretaje.sources.warehouse import Warehouse, append
-from tests.building import bag, period, values
+from tests.building import bag, period, rows_written, values
 
 SEPTEMBER, OCTOBER = Month(2024, 9), Month(2024, 10)
 CATALOG = [period(1, OCTOBER), period(2, SEPTEMBER), {"seq": 9, "tipo": "UNITTYPE", "name": "EUR"}]
@@ -91,7 +92,10 @@ def test_the_provisional_settlement_can_be_limited_to_a_month(spark, open_period
 def test_every_issued_document_balances_on_damaged_tables(spark, scrambled):
     issued = queries.settle_open_period(spark, scrambled)
     stored = BackOffice(spark, scrambled).documents
-    assert len({total for _, total in issued.groupBy("tipo").agg(F.sum("importe")).collect()}) == 1
+    totals = dict(issued.groupBy("tipo").agg(F.sum("importe")).collect())
+    invoiced_apart = sum(values(issued.where("estado = 'FACTURADO_APARTE'"), "importe"))
+    assert totals["RECIBO"] == totals["DETALLE_RECIBO"] == totals["FACTURA"] + invoiced_apart
+    assert totals["FACTURA"] == totals["DETALLE_FACTURA"]
     for kind in ("RECIBO", "FACTURA"):
         headers = dict(values(of_kind(issued, kind), "iddoc", "importe"))
         lines = dict(of_kind(issued, f"DETALLE_{kind}").groupBy("iddoc").agg(F.sum("importe")).collect())
@@ -121,42 +125,116 @@ def test_extracting_a_period_again_replaces_its_postings_only(spark, tables, out
     later = tables(catalogo=CATALOG, cs_credit=[credit(30, "PP"), credit(-10, "AN"), credit(99, periodseq=2)])
     queries.accounting_extract(spark, later, out, months=[OCTOBER])
     assert values(published(queries.LEDGER), "periodseq", "uso", "debe", "haber") == [
-        (1, "DEVENGADO", 10, 30),
-        (1, "GASTO", 30, 10),
+        (1, "DEVENGADO", 0, 20),
+        (1, "GASTO", 20, 0),
         (2, "DEVENGADO", 0, 2),
         (2, "GASTO", 2, 0),
     ]
 
 
-def test_a_commission_is_expensed_once_whatever_becomes_of_its_receipt(spark, tables):
+def test_extracting_a_day_again_replaces_its_postings_in_whichever_period(spark, tables, out, published):
+    def data(*credits: tuple) -> str:
+        return tables(
+            catalogo=CATALOG,
+            cs_salestransaction=[{"compensationdate": datetime(2024, 10, day, 23)} for day in (1, 2)],
+            cs_credit=[credit(amount, "PP", salestransactionseq=day, periodseq=seq) for day, seq, amount in credits],
+        )
+
+    queries.accounting_extract(spark, data((1, 2, 10), (2, 1, 20), (None, 1, 30)), out)
+    extracted = queries.accounting_extract(spark, data((1, 1, 11), (2, 1, 99)), out, day=date(2024, 10, 1))
+    assert values(extracted, "uso", "debe", "haber") == [("DEVENGADO", 0, 11), ("GASTO", 11, 0)]
+    assert values(published(queries.LEDGER).where("uso = 'GASTO'"), "periodseq", "debe") == [(1, 11), (1, 20), (1, 30)]
+
+
+def test_a_commission_is_expensed_once_and_what_is_settled_leaves_nothing_due(spark, tables):
     courses = {"settled": ["PP", "CB"], "annulled": ["PP", "AN"], "returned": ["PP", "CB", "DV"], "unissued": ["CB"]}
     steps = [(name, state) for name, states in courses.items() for state in states]
     chart = [("GASTO", "061", OPEN_END), ("GASTO", "060", date(2022, 1, 1)), *(("EXIGIBLE", n, OPEN_END) for n in "12")]
     booked = {"sociedad": "S1", "concepto": "COM_CREDITO"}
+    credits = [
+        credit(-100 if state in ("AN", "DV") else 100, state, salestransactionseq=n, periodseq=1 + (state == "PP"))
+        for n, (_, state) in enumerate(steps, 1)
+    ]
+    subsidies = [{"name": "CD_SP_Subvenciones_Fijas", "value": Decimal(7), "positionseq": agent} for agent in (1, 2)]
+    settled = [
+        {"iddoc": 1, "tipo": "RECIBO", "periodseq": 1, **booked},
+        {"iddoc": 1, "tipo": "DETALLE_RECIBO", "productid": "settled", "importe": 100},
+        {"iddoc": 2, "tipo": "RECIBO", "periodseq": 1, **booked, "concepto": "OTROS"},
+        {"iddoc": 2, "tipo": "DETALLE_RECIBO", "importe": 7},
+    ]
     data = tables(
         catalogo=[*CATALOG, {"tipo": "COMPANY", "name": "S1", "idpais": 116}],
+        modificar_mediador=[{"cod_pais": 116}],
         cuentas_contables=[{**booked, "uso": use, "cuenta": number, "removedate": end} for use, number, end in chart],
-        cs_salestransaction=[
-            {"orderid": name, "linenumber": 1, "productid": name, "genericattribute12": "28"} for name, _ in steps
-        ],
-        cs_credit=[
-            credit(-100 if state in ("AN", "DV") else 100, state, salestransactionseq=n, periodseq=1 + (state == "PP"))
-            for n, (_, state) in enumerate(steps, 1)
-        ],
-        liquidaciones=[{"tipo": "RECIBO", "periodseq": 1, "productid": "settled", "importe": 100, **booked}],
+        cs_salestransaction=[{"productid": name} for name, _ in steps],
+        cs_credit=credits + subsidies,
+        liquidaciones=settled * 2,
     )
     september, october = (queries.accounting_extract(spark, data, months=[month]) for month in (SEPTEMBER, OCTOBER))
-    balances = september.union(october).groupBy("productid", "uso", "cuenta").agg(F.expr("sum(debe - haber) AS net"))
-    assert values(balances.where("net <> 0")) == [
-        ("returned", "DEVENGADO", None, -100),
-        ("returned", "GASTO", "061", 100),
-        ("settled", "GASTO", "061", 100),
-        ("settled", "LIQUIDADO", None, -100),
-        ("unissued", "EXIGIBLE", None, -100),
-        ("unissued", "GASTO", "061", 100),
+    accounts = september.union(october).groupBy("productid", "sociedad", "uso", "cuenta", "account_status")
+    assert values(accounts.agg(F.expr("sum(debe - haber) AS net")).where("net <> 0")) == [
+        (None, None, "EXIGIBLE", None, "NO_COMPANY", -7),
+        (None, None, "GASTO", None, "NO_COMPANY", 7),
+        (None, "S1", "GASTO", None, "NO_ACCOUNT", 7),
+        (None, "S1", "LIQUIDADO", None, "NO_ACCOUNT", -7),
+        ("returned", "S1", "DEVENGADO", None, "NO_ACCOUNT", -100),
+        ("returned", "S1", "GASTO", "061", "OK", 100),
+        ("settled", "S1", "GASTO", "061", "OK", 100),
+        ("settled", "S1", "LIQUIDADO", None, "NO_ACCOUNT", -100),
+        ("unissued", "S1", "DEVENGADO", None, "NO_ACCOUNT", 100),
+        ("unissued", "S1", "EXIGIBLE", None, "AMBIGUOUS", -100),
     ]
 
 
+def test_a_named_pay_run_settles_its_own_period_and_payments(spark, tables, out, published):
+    def made_on(day: int) -> dict:
+        return {"periodseq": 2, "createdate": datetime(2024, 10, day, 12)}
+
+    data = tables(
+        catalogo=CATALOG,
+        registro_procesos=[{**PAY_RUN, "periodseq": 2, "fecha_hora": datetime(2024, 10, day)} for day in (1, 3)],
+        modificar_mediador=[{"positionname": "A"}],
+        liquidaciones=[*payment(1, 1, "OTROS", 10, **made_on(1)), *payment(2, 1, "OTROS", 20, **made_on(3))],
+    )
+    items = of_kind(queries.settle_open_period(spark, data, out, run_id=1), "RECIBO")
+    assert values(items, "periodseq", "importe", "genericattribute1") == [(2, 10, "1")]
+    assert values(published(queries.UNSETTLED), "iddoc", "obstacle") == [(2, "LATER_PAY_RUN")]
+    with pytest.raises(LookupError, match="no pay run"):
+        queries.settle_open_period(spark, data, out, run_id=3)
+
+
+def test_an_agent_who_was_invoiced_by_hand_gets_items_but_no_second_invoice(spark, tables, out, published):
+    data = tables(
+        catalogo=CATALOG,
+        registro_procesos=[PAY_RUN],
+        registro_facturas=[{"periodseq": 1, "positionname": "A"}, {"periodseq": 2, "positionname": "B"}],
+        modificar_mediador=[{"positionname": "A"}, {"positionname": "B"}],
+        liquidaciones=[*payment(1, 1, "OTROS", 100), *payment(2, 2, "OTROS", 20)],
+    )
+    headers = of_kind(queries.settle_open_period(spark, data, out), "RECIBO", "FACTURA")
+    states = values(headers, "tipo", "positionname", "estado")
+    assert states == [("FACTURA", "B", None), ("RECIBO", "A", "FACTURADO_APARTE"), ("RECIBO", "B", "FACTURADO")]
+    assert values(published("registro_facturas")) == [(None, 1, "A"), (None, 2, "B"), (1, 1, "B")]
+
+
+def test_items_keep_their_booking_day_until_they_are_named_or_rolled_back(spark, open_period, out, published):
+    def days_after(dates: dict) -> list:
+        items = queries.backdate_settlement(spark, open_period, out, dates=dates)
+        return values(items, "iddoc", "fecha_alta", "backdated")
+
+    september, october, issued = date(2024, 9, 30), date(2024, 10, 31), date(2024, 11, 5)
+    assert days_after({40: september, 7: october}) == [(40, september, True)]
+    queries.settle_open_period(spark, open_period, out)
+    expected = [(40, september, False), (41, issued, False), (42, october, True), (43, issued, False)]
+    assert days_after({42: october}) == expected
+    written = rows_written(out, BOOKED)
+    assert days_after({42: october}) == expected and rows_written(out, BOOKED) == written
+    assert bag(published(BOOKED).drop("fecha_alta")) == bag(of_kind(published("liquidaciones"), "RECIBO"))
+
+    queries.rollback_settlement(spark, open_period, out, month=OCTOBER, cutoff=datetime(2024, 11, 1))
+    assert days_after({40: october}) == [(40, october, True)]
+
+
 def test_held_payments_are_settled_later_in_their_own_currency(spark, tables, out, published):
     paid = [*payment(1, 1, "COM_CREDITO", 100), *payment(2, 1, "COM_CREDITO", 70, unittypeforvalue=8)]
     paid += [*payment(3, 1, "COM_CREDITO", 5, unittypeforvalue=7), *payment(4, 2, "SIN_PAGO", 1)]

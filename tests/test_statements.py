@@ -42,14 +42,17 @@ def test_queries_without_a_statement_are_the_ones_tested_by_hand():
     assert set(QUERIES) - set(STATEMENTS) == {
         "apply_portfolio_fixes",
         "approx_policies_per_agent",
+        "backdate_settlement",
         "changes_since_backup",
         "commission_quantiles",
         "copy_rate_plan",
         "correct_policy",
         "late_collection_model",
+        "lay_out_tables",
         "load_rate_sheet",
         "purge_staging",
         "restage_load",
+        "revert_load",
         "settle_open_period",
         "snapshot_restore",
     }
