@@ -22,12 +22,12 @@ AREAS = (commissions, portfolio, rates, receipts, settlement, staging, organisat
 
 
 def entry_points(area: ModuleType) -> dict[str, Query]:
-    """An area's functions that take a session and a data folder."""
+    """An area's public functions that take a session and a data folder."""
     functions = {name: value for name, value in vars(area).items() if inspect.isfunction(value)}
     return {
         name: function
         for name, function in functions.items()
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 

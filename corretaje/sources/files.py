@@ -57,11 +57,15 @@ class Folder:
 
     def create(self, name: str, content: str | bytes) -> None:
         """Make the file appear whole or not at all. Raises FileExistsError if it is already there."""
-        draft = self._new_path(self._path, f"draft-{uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"draft-{uuid4().hex}"
+        stream = self._system.create(self._new_path(self._path, draft), False)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._new_path(self._path, name)):
+        self.finish(draft, name)
+
+    def finish(self, draft: str, name: str) -> None:
+        """Give a finished file or subfolder its lasting name. Raises FileExistsError if that is taken."""
+        if self.has(name) or not self._system.rename(*(self._new_path(self._path, own) for own in (draft, name))):
             raise FileExistsError(f"{self.path}/{name}")

@@ -100,7 +100,6 @@ class _StoredTable:
 class _Manifest:
     version: int = 0
     tables: dict[str, _StoredTable] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
 
     @staticmethod
     def file_name(version: int) -> str:
@@ -111,11 +110,11 @@ class _Manifest:
         if version == 0:
             return cls()
         stored = json.loads(folder.read(cls.file_name(version)))
-        return cls(version, {name: _StoredTable(**table) for name, table in stored["tables"].items()}, stored["marks"])
+        return cls(version, {name: _StoredTable(**table) for name, table in stored["tables"].items()})
 
     @classmethod
     def latest(cls, folder: Folder) -> _Manifest:
-        """Versions have no gaps, so a few probes find the last one however long a stream has been publishing."""
+        """Versions have no gaps, so a few probes find the last one however many there are."""
 
         def is_free(version: int) -> bool:
             return not folder.has(cls.file_name(version))
@@ -145,11 +144,6 @@ class Warehouse:
         """A job that names a part after its run can tell from this that the run has already been published."""
         return table in self and part in self._current.tables[table].parts
 
-    @property
-    def marks(self) -> Mapping[str, int]:
-        """How far each stream has got, recorded together with its changes."""
-        return self._current.marks
-
     def folders(self, table: str) -> dict[str, str]:
         """The current folder of each part of the table."""
         return {name: f"{self.root}/{folder}" for name, folder in self._current.tables[table].parts.items()}
@@ -166,9 +160,9 @@ class Warehouse:
             return publication.write(*changes)
 
     @contextmanager
-    def publication(self, marks: Mapping[str, int] | None = None) -> Iterator[Publication]:
+    def publication(self) -> Iterator[Publication]:
         """For changes that build on each other: what the block writes is published when it ends without an error."""
-        draft = _Manifest(self._current.version + 1, dict(self._current.tables), {**self.marks, **(marks or {})})
+        draft = _Manifest(self._current.version + 1, dict(self._current.tables))
         yield Publication(self.spark, self.root, draft)
         try:
             self._manifests.create(_Manifest.file_name(draft.version), json.dumps(asdict(draft)))

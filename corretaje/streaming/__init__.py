@@ -1,5 +1,5 @@
-"""Structured Streaming jobs that keep a published table current while files arrive.
+"""Structured Streaming jobs that keep a table current while files arrive.
 
-No row is ever too late for these tables, so there are no watermarks. Where the keys grow with the business, the
-published table is itself the state: a batch is merged into just the parts that hold its keys.
+No row is ever too late for these tables, so there are no watermarks. What is known per key lives in Spark's state
+store, and each batch adds the rows that it changed as one more partition, so its cost does not follow the history.
 """

@@ -1,12 +1,10 @@
 """The streaming jobs. Each takes streams in the columns of the back office's tables and returns its running query.
 
-Running aggregates live in Spark's state store. A table that grows with the business gets only the rows that a batch
-changed, and is read with `current`.
+Running aggregates live in Spark's state store. A table gets only the rows that a batch changed, and is read with
+`current`.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,13 +12,13 @@ from corretaje import codes
 from corretaje.codes import RECEIPT_KEY
 from corretaje.functions import any_of
 from corretaje.functions.amounts import total
-from corretaje.operators.joins import matching, within_range_of
+from corretaje.operators.joins import matching
 from corretaje.operators.ordering import greatest_per
 from corretaje.plans.operations import chains
 from corretaje.sources.slots import named_credits
-from corretaje.sources.warehouse import Change, Warehouse, append, replace
 from corretaje.sources.workspace import materialize
 from corretaje.streaming.runner import keep_current, state_partitions
+from corretaje.streaming.sinks import BATCH, BatchTable
 
 DAILY_LOADS = "daily_loads"
 CURRENT_RECEIPTS = "current_receipts"
@@ -31,10 +29,18 @@ CHAIN_CONTROL = "streamed_chain_control"
 # A receipt is late if it is loaded more than this many days after its data day.
 LATE_AFTER_DAYS = 2
 
-BATCH = "batch_number"
-
 _LONE_ID = "lone_id"
-_KEYS = {CURRENT_RECEIPTS: [*RECEIPT_KEY, _LONE_ID], CREDIT_MATCHES: ["salestransactionseq"], CHAIN_CONTROL: ["cadena"]}
+_KEYS = {
+    DAILY_LOADS: ["fecha_datos"],
+    CURRENT_RECEIPTS: [*RECEIPT_KEY, _LONE_ID],
+    CREDIT_MATCHES: ["salestransactionseq"],
+    CHAIN_CONTROL: ["cadena"],
+}
+
+
+def current(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The present state of one of the four tables: each key's row from the last batch that changed it."""
+    return greatest_per(BatchTable(spark, out_dir, table).read(), _KEYS[table], [BATCH]).drop(BATCH, _LONE_ID)
 
 
 def watch_daily_loads(receipts: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -50,23 +56,9 @@ def watch_daily_loads(receipts: DataFrame, out_dir: str, every: str | None = Non
             F.max("createdate").alias("last_loaded"),
         )
     )
-
-    def store(batch: DataFrame, _: Warehouse) -> list[Change]:
-        return [replace(DAILY_LOADS, batch)]
-
     # Each state partition writes files for every batch, and a row per day needs few of them whatever the volume.
     with state_partitions(receipts.sparkSession, 2):
-        return keep_current(totals, out_dir, DAILY_LOADS, store, every=every, output_mode="complete")
-
-
-def _changed_rows(table: str, rows: DataFrame, warehouse: Warehouse) -> list[Change]:
-    """Append a batch's changed rows under its number. Nothing stored is rewritten, however long the history."""
-    return [append(table, rows.withColumn(BATCH, F.lit(warehouse.marks.get(table, -1) + 1).cast("bigint")))]
-
-
-def current(warehouse: Warehouse, table: str) -> DataFrame:
-    """The present state of `current_receipts`, `credit_matches` or `streamed_chain_control`: each key's last row."""
-    return greatest_per(warehouse.read(table), _KEYS[table], [BATCH]).drop(BATCH, _LONE_ID)
+        return keep_current(totals, out_dir, DAILY_LOADS, every)
 
 
 def upsert_receipts(receipts: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -83,8 +75,7 @@ def upsert_receipts(receipts: DataFrame, out_dir: str, every: str | None = None)
         .select("*", "latest.*")
         .select(*receipts.columns, "n_copies", _LONE_ID)
     )
-    job = partial(_changed_rows, CURRENT_RECEIPTS)
-    return keep_current(latest, out_dir, CURRENT_RECEIPTS, job, every=every, output_mode="update")
+    return keep_current(latest, out_dir, CURRENT_RECEIPTS, every)
 
 
 def _match_states(evidence: DataFrame) -> DataFrame:
@@ -121,23 +112,33 @@ def match_credits(
     both = from_transactions.unionByName(from_credits, allowMissingColumns=True)
     evidence = both.fillna({"is_stored": False, "is_sent": False, "n_credits": 0})
     states = _match_states(evidence.dropna(subset="salestransactionseq"))
-    job = partial(_changed_rows, CREDIT_MATCHES)
-    return keep_current(states, out_dir, CREDIT_MATCHES, job, every=every, output_mode="update")
+    return keep_current(states, out_dir, CREDIT_MATCHES, every)
 
 
-def track_load_chains(records: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+def track_load_chains(records: DataFrame, out_dir: str, every: str | None = None, buckets: int = 8) -> StreamingQuery:
     """Keep `streamed_chain_control` current.
 
-    A late event can change the meaning of all that follow it. So events are kept in `streamed_chain_events`, and
-    each batch replays the chains that it touches by the same rules as the batch job.
+    A late event can change the meaning of all that follow it, so each batch replays the chains that it touches, by the
+    same rules as the batch job. One chain may have too many events for a row of Spark's state. They are stored in
+    `streamed_chain_events` instead, by arrival and in `buckets` by a hash of the chain, and the state only lists the
+    partitions that hold each chain. A batch opens those of its own chains and no others, however long the history.
     """
-
-    def replay_touched(batch: DataFrame, warehouse: Warehouse) -> list[Change]:
-        events = batch
-        if CHAIN_EVENTS in warehouse:
-            earlier = within_range_of(warehouse.read(CHAIN_EVENTS), batch, "cadena")
-            events = materialize(batch.unionByName(matching(earlier, batch, ["cadena"])))
-        control = chains.control_rows(chains.replay(events))
-        return [append(CHAIN_EVENTS, batch), *_changed_rows(CHAIN_CONTROL, control, warehouse)]
-
-    return keep_current(chains.chain_events(records), out_dir, CHAIN_CONTROL, replay_touched, every=every)
+    spark, events = records.sparkSession, chains.chain_events(records)
+    stored = BatchTable(spark, out_dir, CHAIN_EVENTS, "arrival")
+    # In a stream this is the time of the batch, which Spark logs and uses again when it repeats the batch.
+    place = {"arrival": F.unix_millis(F.current_timestamp()), "bucket": F.pmod(F.xxhash64("cadena"), F.lit(buckets))}
+    placed = events.withColumns(place)
+    index = placed.groupBy("cadena").agg(F.collect_set(F.struct(*place)).alias("partitions"))
+
+    def replay_touched(batch: DataFrame) -> DataFrame:
+        batch = materialize(batch)
+        arrived, touched = batch.where(F.isnull("partitions")), batch.where(F.isnotnull("partitions"))
+        if (event := arrived.first()) and event.arrival not in stored:
+            stored.add(event.arrival, arrived.select(*events.columns, "bucket"), partition_by="bucket")
+        partitions = touched.select(F.inline("partitions")).distinct().collect()
+        folders = [f"{stored.folder_of(arrival)}/bucket={bucket}" for arrival, bucket in partitions]
+        own = matching(spark.read.load(folders, "parquet", events.schema), touched, ["cadena"])
+        return chains.control_rows(chains.replay(materialize(own)))
+
+    both = placed.unionByName(index, allowMissingColumns=True)
+    return keep_current(both, out_dir, CHAIN_CONTROL, every, replay_touched)

@@ -1,43 +1,40 @@
 """Entry points that stream the stored tables through the streaming jobs, in `batches`, and return the final tables.
 
-Run again with the same `out_dir`, they go on after the last published batch and take in the rows added since.
+Run again with the same `out_dir`, they go on after the last stored batch and take in the rows added since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from corretaje.codes import RECEIPT_KEY
 from corretaje.plans.operations.chains import EVENT_COLUMNS
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.slots import CREDIT_SLOTS
-from corretaje.sources.warehouse import Warehouse
+from corretaje.sources.workspace import new_folder
 from corretaje.streaming import jobs
 from corretaje.streaming.runner import backfill
 
 
-def _when_done(query: StreamingQuery, spark: SparkSession, out_dir: str) -> Warehouse:
-    query.awaitTermination()
-    return Warehouse(spark, out_dir)
+def _opened(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[BackOffice, str]:
+    return BackOffice(spark, data_dir, out_dir), out_dir or new_folder(spark, "output")
 
 
 def daily_load_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3) -> DataFrame:
     """Per data day, the receipts loaded so far: how many, how many unmatched or late, and their amount."""
-    office = BackOffice(spark, data_dir, out_dir)
-    warehouse = office.warehouse
+    office, out_dir = _opened(spark, data_dir, out_dir)
     columns = ["fecha_datos", "estadoreg", "createdate", "importe_mvto_riesgo"]
-    receipts = backfill(office.receipts, columns, warehouse, "daily_load_backfill", batches)
-    return _when_done(jobs.watch_daily_loads(receipts, warehouse.root), spark, warehouse.root).read(jobs.DAILY_LOADS)
+    receipts = backfill(office.receipts, columns, out_dir, "daily_load_backfill", batches)
+    jobs.watch_daily_loads(receipts, out_dir).awaitTermination()
+    return jobs.current(spark, out_dir, jobs.DAILY_LOADS)
 
 
 def receipt_upsert_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
     """The latest copy of each receipt movement, and how many copies of it have come."""
-    office = BackOffice(spark, data_dir, out_dir)
-    warehouse = office.warehouse
-    receipts = backfill(office.receipts, office.receipts.columns, warehouse, "receipt_backfill", batches)
-    query = jobs.upsert_receipts(receipts, warehouse.root)
-    history = jobs.current(_when_done(query, spark, warehouse.root), jobs.CURRENT_RECEIPTS)
+    office, out_dir = _opened(spark, data_dir, out_dir)
+    receipts = backfill(office.receipts, office.receipts.columns, out_dir, "receipt_backfill", batches)
+    jobs.upsert_receipts(receipts, out_dir).awaitTermination()
+    history = jobs.current(spark, out_dir, jobs.CURRENT_RECEIPTS)
     return history.select("id", *RECEIPT_KEY, "importe_mvto_riesgo", "estadoreg", "batchname", "n_copies")
 
 
@@ -45,19 +42,16 @@ def credit_match_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
     """Which transactions have been credited, which were sent and are still waiting, and which credits lack one."""
-    office = BackOffice(spark, data_dir, out_dir)
-    warehouse, key = office.warehouse, "salestransactionseq"
-    transactions = backfill(office.transactions, [key, "estado"], warehouse, "transaction_backfill", batches)
-    credits = backfill(office.credits, [key, CREDIT_SLOTS["imp_comision"]], warehouse, "credit_backfill", batches)
-    query = jobs.match_credits(transactions, credits, warehouse.root)
-    matches = jobs.current(_when_done(query, spark, warehouse.root), jobs.CREDIT_MATCHES)
-    return matches.select(key, "status", "n_credits", "commission")
+    (office, out_dir), key = _opened(spark, data_dir, out_dir), "salestransactionseq"
+    transactions = backfill(office.transactions, [key, "estado"], out_dir, "transaction_backfill", batches)
+    credits = backfill(office.credits, [key, CREDIT_SLOTS["imp_comision"]], out_dir, "credit_backfill", batches)
+    jobs.match_credits(transactions, credits, out_dir).awaitTermination()
+    return jobs.current(spark, out_dir, jobs.CREDIT_MATCHES).select(key, "status", "n_credits", "commission")
 
 
 def load_chain_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3) -> DataFrame:
     """How far each load chain has got, with late events put in their place."""
-    office = BackOffice(spark, data_dir, out_dir)
-    warehouse = office.warehouse
-    records = backfill(office.records, ["tipo", *EVENT_COLUMNS], warehouse, "chain_event_backfill", batches)
-    query = jobs.track_load_chains(records, warehouse.root)
-    return jobs.current(_when_done(query, spark, warehouse.root), jobs.CHAIN_CONTROL)
+    office, out_dir = _opened(spark, data_dir, out_dir)
+    records = backfill(office.records, ["tipo", *EVENT_COLUMNS], out_dir, "chain_event_backfill", batches)
+    jobs.track_load_chains(records, out_dir).awaitTermination()
+    return jobs.current(spark, out_dir, jobs.CHAIN_CONTROL)

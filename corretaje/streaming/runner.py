@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 
 from corretaje.operators.joins import not_matching
 from corretaje.sources.files import file_stamp
-from corretaje.sources.warehouse import Change, Warehouse, append, stored_part
 from corretaje.sources.workspace import short_lived_tables
+from corretaje.streaming.sinks import BatchTable
 
-# Turns one micro-batch into the changes to publish for it.
-BatchJob = Callable[[DataFrame, Warehouse], Sequence[Change]]
+# Turns one micro-batch into the rows to store for it.
+BatchJob = Callable[[DataFrame], DataFrame]
 
 _SOURCE = "source_file"
 
@@ -39,25 +39,25 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
 
 
 def keep_current(
-    stream: DataFrame, out_dir: str, name: str, job: BatchJob, *, every: str | None = None, output_mode: str = "append"
+    stream: DataFrame, out_dir: str, name: str, every: str | None, job: BatchJob = lambda batch: batch
 ) -> StreamingQuery:
-    """Start publishing the job's changes for each batch: at an interval, or until the files now there are used up.
+    """Start adding each batch's changed rows to a table: at an interval, or until the files now there are used up.
 
-    A batch's number is published together with its changes. When Spark repeats a batch after a stop, that number
-    tells whether it has taken effect already. It is then only computed, so that Spark can save its own state.
+    When Spark repeats a batch after a stop, the batch's partition tells whether it has taken effect already. It is then
+    only computed, so that Spark can save its own state.
     """
+    table = BatchTable(stream.sparkSession, out_dir, name)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        warehouse = Warehouse(batch.sparkSession, out_dir)
-        if batch_id > warehouse.marks.get(name, -1):
-            with short_lived_tables(), warehouse.publication(marks={name: batch_id}) as publication:
-                publication.write(*job(batch, warehouse))
-        else:
+    def store(batch: DataFrame, number: int) -> None:
+        if number in table:
             batch.write.format("noop").mode("append").save()
+        else:
+            with short_lived_tables():
+                table.add(number, job(batch))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{out_dir}/_streams/{name}")
-    return writer.foreachBatch(publish).trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/_streams/{name}")
+    return writer.foreachBatch(store).trigger(**trigger).start()
 
 
 def _not_streamed(rows: DataFrame, streamed: DataFrame, key: str) -> DataFrame:
@@ -70,21 +70,18 @@ def _not_streamed(rows: DataFrame, streamed: DataFrame, key: str) -> DataFrame:
     return not_matching(rows.where(F.col(_SOURCE).isin(present - seen)), rewritten, [key])
 
 
-def backfill(table: DataFrame, columns: Sequence[str], warehouse: Warehouse, name: str, batches: int) -> DataFrame:
+def backfill(table: DataFrame, columns: Sequence[str], out_dir: str, name: str, batches: int) -> DataFrame:
     """Some columns of a stored table as a stream. The rows that are new since the last call come in about `batches`.
 
     They are first cut into files and added to the table `name`, whose folder is always the stream's source. So it does
     not matter how many files the table has, or whether it grows or is rewritten. Its first column must be its key.
     """
-    key = table.columns[0]
+    spark, key = table.sparkSession, table.columns[0]
+    source = BatchTable(spark, out_dir, name)
     rows = table.select(*dict.fromkeys([key, *columns]), file_stamp().alias(_SOURCE))
-    if name in warehouse:
-        rows = _not_streamed(rows, warehouse.read(name), key)
-    count = rows.count()
-    if count or name not in warehouse:
-        warehouse.publish(append(name, rows, maxRecordsPerFile=str(ceil(count / batches))))
-    parts = list(warehouse.folders(name))
-    files_per_batch = ceil(len(warehouse.read(name, parts[-1:]).inputFiles()) / batches)
-    stream = arriving_files(warehouse.spark, f"{warehouse.root}/{name}", rows.schema, files_per_batch)
-    # A run that was stopped may have left files that it never published.
-    return stream.where(stored_part().isin(parts)).select(*columns)
+    if len(source):
+        rows = _not_streamed(rows, source.read(), key)
+    if (count := rows.count()) or not len(source):
+        source.add(len(source), rows, maxRecordsPerFile=str(ceil(count / batches)))
+    latest = spark.read.schema(rows.schema).parquet(source.folder_of(len(source) - 1))
+    return arriving_files(spark, source.path, rows.schema, ceil(len(latest.inputFiles()) / batches)).select(*columns)

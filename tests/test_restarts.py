@@ -6,10 +6,11 @@ import pytest
 from pyspark import TaskContext
 
 from corretaje.operators.ordering import number_rows
-from corretaje.registry import QUERIES
+from corretaje.registry import QUERIES, entry_points
 from corretaje.sources.schemas import TABLES
 from corretaje.sources.warehouse import Warehouse, append
 from corretaje.statements import statement_for
+from corretaje.streaming import queries as streams
 from tests.building import bag, values
 from tests.comparing import assert_same_result
 
@@ -20,14 +21,14 @@ def runs_with_defaults(query) -> bool:
 
 
 # These publish nothing but backups, save a new model each time, or write plain files. They have tests of their own.
-EXCEPTIONS = ("snapshot_backup", "late_collection_model", "export_commission_sheets")
+EXCEPTIONS = ("snapshot_backup", "late_collection_model", "export_commission_sheets", *entry_points(streams))
 
 JOBS = [name for name, query in QUERIES.items() if runs_with_defaults(query) and name not in EXCEPTIONS]
 
 
 def is_preparation(table: str) -> bool:
     """Whether a job publishes this table ahead of its real change."""
-    return "_bkp_" in table or table.endswith(("_backfill", "_hand_fixed"))
+    return "_bkp_" in table or table.endswith("_hand_fixed")
 
 
 def contents(spark, out: str) -> dict:

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from corretaje.registry import entry_points
+from corretaje.sources.files import Folder
 from corretaje.sources.schemas import CREDITS, RECEIPTS, RECORDS, TABLES, TRANSACTIONS, Table
-from corretaje.sources.warehouse import Warehouse
 from corretaje.statements import statement_for
 from corretaje.streaming import jobs, queries
 from corretaje.streaming.runner import arriving_files
@@ -19,7 +20,7 @@ from tests.load_chains import random_chain_events, replay_one_by_one
 
 @pytest.fixture
 def current(spark, out):
-    return lambda table: jobs.current(Warehouse(spark, out), table)
+    return lambda table: jobs.current(spark, out, table)
 
 
 @pytest.fixture
@@ -39,15 +40,35 @@ def landing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", entry_points(queries))
-def test_a_batch_that_was_published_just_before_a_stop_counts_once(spark, tiny, out, stop_once, for_each_name, name):
+def test_a_batch_counts_once_if_stopped_just_before_or_after_it_is_stored(
+    spark, tiny, out, monkeypatch, for_each_name, name
+):
+    finish, stopped = Folder.finish, set()
+
+    def finish_or_stop(folder, draft, batch):
+        stops = batch.endswith(("=1", "=2")) and (folder.path, batch) not in stopped
+        if batch.endswith("=2") or not stops:
+            finish(folder, draft, batch)
+        if stops:
+            stopped.add((folder.path, batch))
+            raise RuntimeError("stopped on purpose")
+
     def check(name):
         query, folder = entry_points(queries)[name], f"{out}/{name}"
-        with pytest.raises(Exception, match="stopped on purpose"):
-            query(spark, tiny, folder, batches=4)
-        assert_same_result(query(spark, tiny, folder, batches=4), statement_for(query), tiny)
-        assert list(Warehouse(spark, folder).marks.values()) == [3]
 
-    stop_once(lambda manifest: 1 in manifest["marks"].values(), published=True)
+        def batches() -> list[str]:
+            found = Path(folder).glob("*/batch_number=*")
+            return sorted(path.name[-1] for path in found if "backfill" not in path.parent.name)
+
+        for stored in ("0", "012"):
+            with pytest.raises(Exception, match="stopped on purpose"):
+                query(spark, tiny, folder, batches=4)
+            assert batches() == list(stored)
+        for _ in range(2):
+            assert_same_result(query(spark, tiny, folder, batches=4), statement_for(query), tiny)
+            assert batches() == list("0123")
+
+    monkeypatch.setattr(Folder, "finish", finish_or_stop)
     for_each_name(check)
 
 
@@ -114,7 +135,7 @@ def test_a_credit_may_come_before_or_after_its_transaction(landing, out, current
     assert after_delivering(transaction=2, credited=1) == [(1, "CREDITED", cent), (2, "CREDITED", cent)]
 
 
-def test_a_running_monitor_adds_very_late_rows_to_their_own_day(spark, landing, out, published):
+def test_a_running_monitor_adds_very_late_rows_to_their_own_day(spark, landing, out, current):
     stream, deliver = landing(RECEIPTS)
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     monitor = jobs.watch_daily_loads(stream, out, every="100 milliseconds")
@@ -123,7 +144,7 @@ def test_a_running_monitor_adds_very_late_rows_to_their_own_day(spark, landing,
         for loaded, expected in [(datetime(2024, 1, 3, 23, 59), (1, 0, 10)), (datetime(2026, 1, 1), (2, 1, 20))]:
             deliver(receipt(1, fecha_datos=date(2024, 1, 1), createdate=loaded))
             monitor.processAllAvailable()
-            assert values(published(jobs.DAILY_LOADS), "n_rows", "n_late", "amount") == [expected]
+            assert values(current(jobs.DAILY_LOADS), "n_rows", "n_late", "amount") == [expected]
     finally:
         monitor.stop()
 
@@ -135,3 +156,24 @@ def test_chains_are_right_after_each_batch_of_events_in_any_order(landing, out,
         deliver(*events[start:end])
         jobs.track_load_chains(stream, out).awaitTermination()
         assert values(current(jobs.CHAIN_CONTROL)) == replay_one_by_one(events[:end])[0]
+
+
+def test_a_batch_reads_only_its_own_chains_however_long_the_history(landing, out, current, monkeypatch):
+    stream, deliver = landing(RECORDS)
+    numbers, load, read = count(1), DataFrameReader.load, []
+
+    def event(chain: str) -> dict:
+        return {"id": (number := next(numbers)), "tipo": "CONTROL", "cadena": chain, "raiz": f"R{number}.", "estado": 1}
+
+    def counting_load(reader, folders, *arguments, **options):
+        read.append(sum(rows_written(folder, "") for folder in folders))
+        return load(reader, folders, *arguments, **options)
+
+    deliver(event("m"), event("m"))
+    for history in range(3):
+        deliver(*(event(f"{letter}{history}-{number}") for letter in "az" for number in range(50)))
+    deliver(event("m"))
+    monkeypatch.setattr(DataFrameReader, "load", counting_load)
+    jobs.track_load_chains(stream, out).awaitTermination()
+    assert read == [2, 100, 100, 100, 3]
+    assert values(current(jobs.CHAIN_CONTROL).where("cadena = 'ODL_m'"), "num_fich") == [3]
