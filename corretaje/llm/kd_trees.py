@@ -14,13 +14,15 @@ import numpy as np
 DIMENSIONS = 80
 PLANES = 64
 
-_PAIRS_AT_ONCE = 100_000
+_PAIRS_AT_ONCE = 20_000
 
 
 def letter_counts(letters: np.ndarray) -> np.ndarray:
     """From the code points of words of one length, a row each, to how often each word has each letter."""
+    counts = np.zeros((len(letters), DIMENSIONS), np.min_scalar_type(letters.shape[1]))
     cells = np.arange(len(letters))[:, None] * DIMENSIONS + letters % DIMENSIONS
-    return np.bincount(cells.ravel(), minlength=len(letters) * DIMENSIONS).reshape(-1, DIMENSIONS)
+    np.add.at(counts.ravel(), cells.ravel(), counts.dtype.type(1))
+    return counts
 
 
 class Planes(NamedTuple):

@@ -18,35 +18,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corretaje.functions.text import ascii_lower
-from corretaje.llm.arrays import fields, grouped, offsets_of, runs, salts, spread, to_strings
+from corretaje.llm.arrays import fields, find, grouped, offsets_of, runs, salts, spread, to_strings
 from corretaje.llm.kd_trees import KdTree, Planes, covering_tree, letter_counts, range_search, tight_tree
 from corretaje.llm.tasks import Columns, map_batches, tiled
 from corretaje.operators.forest import climb
 from corretaje.operators.joins import attach
 from corretaje.sources.workspace import materialize_step
 
-# Runs of the letters of ASCII and Latin-1.
-WORD = "[A-Za-z\u00c0-\u00ff]+"
+# The letters of ASCII and Latin-1.
+LETTER = "[A-Za-z\u00c0-\u00ff]"
+MIN_LENGTH = 5
 
 # About this many words make a cell, and one side of a tile. Only the plan depends on these two.
-CELL_WORDS = 16_000
+CELL_WORDS = 50_000
 SAMPLED_WORDS = 200_000
 
 # Longer words are rare, and leaving them out bounds the bytes of the sample. All of one length share a cell.
 _LONGEST_SAMPLED = 64
-_LETTERS_AT_ONCE = 2_000_000
+_WORDS_AT_ONCE = 50_000
+_LETTERS_AT_ONCE = 200_000
 
 _Cells = dict[int, tuple[Planes, KdTree]]
 _Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def word_occurrences(docs: DataFrame, pattern: str = WORD) -> DataFrame:
-    """(doc_id, word) for every match of the pattern in every whole text, with A-Z in lower case. Null texts have none."""
-    found = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("word"))
-    return found.withColumn("word", ascii_lower("word"))
+def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH, letter: str = LETTER) -> DataFrame:
+    """(doc_id, word) for every run of so many letters or more, with A-Z in lower case. A null text has none."""
+    words = F.regexp_extract_all("text", F.lit(f"{letter}{{{min_length},}}+"), 0)
+    return docs.select("doc_id", F.explode(words).alias("word")).withColumn("word", ascii_lower("word"))
 
 
-def count_words(occurrences: DataFrame, min_length: int = 5, min_count: int = 3) -> DataFrame:
+def count_words(occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = 3) -> DataFrame:
     """Each `word` of at least so many code points and occurrences, with their number `n`. Repeated rows all count."""
     counted = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
     return counted.where(F.col("n") >= min_count)
@@ -89,7 +91,7 @@ class _Anagrams:
 
     def members(self, classes: np.ndarray, partners: np.ndarray) -> Iterator[_Pairs]:
         """The pairs again, with each class replaced by each of its words."""
-        for rows, places in _expanded(self._starts[classes], self._sizes[classes], _LETTERS_AT_ONCE):
+        for rows, places in _expanded(self._starts[classes], self._sizes[classes], _WORDS_AT_ONCE):
             yield self._order[places], partners[rows]
 
 
@@ -126,35 +128,49 @@ def one_edit_apart(words: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (from_start | (words[:, 1:] == others)).all(axis=1)
 
 
-def _halves(letters: np.ndarray, size: int) -> list[np.ndarray]:
-    """Hashes of each word's two ends, which have `size` letters together. An edit leaves one of them as it is."""
-    head, tail = letters[:, : size // 2], letters[:, letters.shape[1] - (size - size // 2) :]
-    return [half @ salts(half.shape[1]) for half in (head, tail)]
+def _without_a_third(letters: np.ndarray, size: int) -> list[np.ndarray]:
+    """Hashes of what each word has before and after each third of `size` letters. An edit leaves one as it is."""
+    thirds, longer = pairwise(size * third // 3 for third in range(4)), letters.shape[1] - size
+    rests = (np.delete(letters, slice(start, end + longer), axis=1) for start, end in thirds)
+    return [rest @ salts(rest.shape[1]) for rest in rests]
+
+
+class _KeyIndex:
+    def __init__(self, keys: np.ndarray):
+        self._order, self._offsets = grouped(keys)
+        self._keys = keys[self._order[self._offsets[:-1]]]
+
+    def matches(self, wanted: np.ndarray, at_once: int) -> Iterator[_Pairs]:
+        """The place of each wanted key with each row that has it."""
+        places = find(self._keys, wanted)
+        found = np.flatnonzero(places >= 0)
+        starts, ends = self._offsets[places[found]], self._offsets[places[found] + 1]
+        for rows, members in _expanded(starts, ends - starts, at_once):
+            yield found[rows], self._order[members]
 
 
 def near_pairs(words: np.ndarray, others: np.ndarray) -> Iterator[_Pairs]:
     """The rows of `words` and of `others`, which are as long or one shorter, that are one edit apart. Each comes once.
 
-    The trees pair classes of anagrams. Within two such classes, a word is verified only against those that begin or end
-    as it does, so a large class does not take quadratic time.
+    The trees pair classes of anagrams. Within two such classes, a word is verified only against those that have two of
+    its thirds, so a large class does not take quadratic time.
     """
     vectors = letter_counts(words), letter_counts(others)
     planes = Planes.dividing(np.concatenate(vectors))
     own, other = (_Anagrams(planes.points(side)) for side in vectors)
-    own_halves, other_halves = (_halves(side, others.shape[1]) for side in (words, others))
-    orders = [np.argsort(half + other.class_of) for half in other_halves]
-    keys = [(half + other.class_of)[order] for half, order in zip(other_halves, orders)]
+    own_rests, other_rests = (_without_a_third(side, others.shape[1]) for side in (words, others))
+    indexes = [_KeyIndex(rest + other.class_of) for rest in other_rests]
+    at_once = ceil(_LETTERS_AT_ONCE / words.shape[1])
 
     for classes in range_search(own.tree, other.tree, 1, int(words.shape[1] == others.shape[1])):
         for members, partners in own.members(*classes):
-            for is_tail, (half, order, known) in enumerate(zip(own_halves, orders, keys)):
-                starts, ends = (np.searchsorted(known, half[members] + partners, side) for side in ("left", "right"))
-                for rows, places in _expanded(starts, ends - starts, ceil(_LETTERS_AT_ONCE / words.shape[1])):
-                    left, right = members[rows], order[places]
-                    is_near = one_edit_apart(words[left], others[right])
-                    if is_tail:
-                        is_near &= own_halves[0][left] != other_halves[0][right]
-                    yield left[is_near], right[is_near]
+            for third, index in enumerate(indexes):
+                for rows, right in index.matches(own_rests[third][members] + partners, at_once):
+                    left = members[rows]
+                    is_new = one_edit_apart(words.take(left, axis=0), others.take(right, axis=0))
+                    for earlier in range(third):
+                        is_new &= own_rests[earlier][left] != other_rests[earlier][right]
+                    yield left[is_new], right[is_new]
 
 
 def _search_tiles(tiles: pa.RecordBatch) -> Iterator[Columns]:

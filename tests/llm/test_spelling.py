@@ -20,7 +20,8 @@ def is_near(word: str, other: str) -> bool:
     shorter, longer = sorted([word, other], key=len)
     if len(shorter) == len(longer):
         return sum(map(str.__ne__, word, other)) == 1
-    return len(longer) - len(shorter) == 1 and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+    shortened = (longer[:at] + longer[at + 1 :] for at in range(len(longer)))
+    return len(longer) - len(shorter) == 1 and shorter in shortened
 
 
 def brute_force(counts: dict[str, int]) -> list[tuple]:
@@ -71,11 +72,11 @@ def test_every_point_has_one_cell_also_if_the_sample_lacked_it():
 @pytest.mark.parametrize("length, other_length", [(1, 1), (2, 1), (5, 5), (6, 5), (7, 6)])
 def test_each_near_pair_comes_once(length, other_length):
     words, others = (random_words(Random(size), "abñ", size, 200) for size in (length, other_length))
-    expected = [(a, b) for (a, word), (b, other) in product(enumerate(words), enumerate(others)) if is_near(word, other)]
+    expected = [(a, b) for a, b in product(range(len(words)), range(len(others))) if is_near(words[a], others[b])]
     assert all_pairs(near_pairs(letters(words), letters(others))) == expected != []
 
 
-@pytest.mark.parametrize("cell_words, sampled_words", [(16_000, 200_000), (12, 300)])
+@pytest.mark.parametrize("cell_words, sampled_words", [(spelling.CELL_WORDS, spelling.SAMPLED_WORDS), (12, 300)])
 def test_variants_equal_brute_force_however_small_the_cells(spark, monkeypatch, cell_words, sampled_words):
     monkeypatch.setattr(spelling, "CELL_WORDS", cell_words)
     monkeypatch.setattr(spelling, "SAMPLED_WORDS", sampled_words)
