@@ -19,7 +19,6 @@ WITH drawn AS (
 SELECT doc_id, n, form,
     if(form = 'plain', NULL, low) AS prefix_chars,
     if(form = 'plain', NULL, high - low) AS middle_chars,
-    sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle WHEN 'spm' THEN suffix || prefix || middle ELSE text END)
-        AS output_sha256,
+    sha256(if(form = 'plain', text, if(form = 'psm', prefix || suffix, suffix || prefix) || middle)) AS output_sha256,
     sha256(text) AS restored_sha256
 FROM marked

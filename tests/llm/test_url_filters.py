@@ -92,7 +92,8 @@ def test_templates_equal_those_of_a_recursive_tree_and_judge_unlabelled_urls(spa
     hosts = defaultdict(list)
     for url, (host, *segments) in split.items():
         is_rare = [segment and support[host, at, segment] < RULE.min_support for at, segment in enumerate(segments)]
-        hosts[host].append((url, ["{any}" if rare else segment for rare, segment in zip(is_rare, segments)], labels[url]))
+        general = ["{any}" if rare else segment for rare, segment in zip(is_rare, segments)]
+        hosts[host].append((url, general, labels[url]))
     bad, good = tally(sum(hosts.values(), []))
     prior = bad / (bad + good)
     for paths in hosts.values():
@@ -147,7 +148,8 @@ def test_odd_urls_and_ties_between_rules(spark):
     ]
     pages = with_clashing(spark.createDataFrame([row[:1] for row in expected], "url string"))
     labelled = spark.createDataFrame([(None, True), ("http://deep.test/", None)], "url string, is_bad boolean")
-    rows = judge_urls(pages, labelled, [*URL_RULES, UrlRule("allow", "a.org"), UrlRule("block", "org", "/bc")]).collect()
+    tied = [UrlRule("allow", "a.org"), UrlRule("block", "org", "/bc")]
+    rows = judge_urls(pages, labelled, [*URL_RULES, *tied]).collect()
     assert Counter((row.url, row.host, row.path, row.rule, row.verdict) for row in rows) == Counter(expected)
     assert all(row[name] == name for row in rows for name in CLASHING if name != "host")
 
@@ -161,8 +163,8 @@ def test_pages_take_the_label_of_their_document(spark):
 
 
 def test_the_query_follows_its_rules_and_needs_no_python_worker(spark, sample, monkeypatch):
-    plans, start_writing = [], DataFrameWriter.__init__
-    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: plans.append(rows) or start_writing(writer, rows))
+    plans, start = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: plans.append(rows) or start(writer, rows))
     result = page_verdicts(spark, sample)
     for rows in [*plans, result]:
         assert not re.search("Python|Arrow|Pandas|RDD", rows._jdf.queryExecution().sparkPlan().toString())
