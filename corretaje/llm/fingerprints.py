@@ -76,7 +76,10 @@ def fingerprint(text: ColumnOrName, samples: int = SAMPLES, term_words: int = 1)
 
 
 def add_fingerprints(docs: DataFrame, samples: int = SAMPLES, term_words: int = 1) -> DataFrame:
-    """Add or replace the `fingerprint` of `text`. Every row stays, repeated or not, with its other columns."""
+    """Add or replace the `fingerprint` of `text`.
+
+    Every row stays, repeated or not, with its other columns, and an empty table gives an empty result.
+    """
     return docs.withColumn("fingerprint", fingerprint("text", samples, term_words))
 
 

@@ -6,7 +6,6 @@ hash with `symbol_bits` per character, the latest lowest, so that shifting gives
 
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +13,8 @@ import pyarrow as pa
 
 from corretaje.llm.arrays import find, offsets_of, runs, spread, sums, to_strings
 
-# A longer text is read in stretches of this many characters, each of which starts without context.
-STRETCH = 1 << 19
+# This many n-grams are made at a time, which bounds a task's memory and changes none of them.
+NGRAMS_AT_ONCE = 1 << 20
 
 _BORDER = 1
 _USUAL_DISCOUNT = 0.75
@@ -32,32 +31,33 @@ def _symbols(bits: int) -> np.ndarray:
     return np.where(np.strings.isalpha(points.view("U1")), points % ((1 << bits) - 2) + 2, _BORDER).astype(np.uint16)
 
 
-def _ngrams(stretches: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
-    bits, lead = symbol_bits(order), order - 1
-    padded = [" " * lead + stretch.lower() + " " for stretch in stretches]
-    offsets = offsets_of([len(stretch) for stretch in padded])
+def _normalised(texts: list[str], bits: int, lead: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of the texts, each after `lead` borders, and how many each has besides those."""
+    padded = [" " * lead + text.lower() + " " for text in texts]
+    offsets = offsets_of([len(text) for text in padded])
     symbols = _symbols(bits).take(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
-
     is_letter = symbols != _BORDER
     kept = is_letter | np.roll(is_letter, 1)
     counts = np.add.reduceat(kept, offsets[:-1], dtype=np.int64)
     kept[spread(offsets[:-1], np.full(len(padded), lead))] = True
-    symbols = symbols[kept]
-    hashes = np.zeros(len(symbols) - lead, np.int64)
-    for place in range(order):
-        hashes <<= bits
-        hashes |= symbols[place : place + len(hashes)]
-    straddling = spread(offsets_of(counts + lead)[1:-1] - lead, np.full(len(padded) - 1, lead))
-    return np.delete(hashes, straddling), offsets_of(counts)
+    return symbols[kept], counts
 
 
 def ngrams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """All n-grams of the texts, a bounded number at a time: the text of each stretch, the hashes and their offsets."""
-    strings = to_strings(texts)
-    found = [(row, text[at : at + STRETCH]) for row, text in enumerate(strings) for at in range(0, len(text), STRETCH)]
-    for start, end in pairwise(runs(offsets_of([len(stretch) for _, stretch in found])[:-1] // (2 * STRETCH))):
-        rows, stretches = zip(*found[start:end])
-        yield np.array(rows), *_ngrams(list(stretches), order)
+    """All n-grams of the texts, a bounded number at a time: the texts they are in, the hashes and their offsets."""
+    bits, lead = symbol_bits(order), order - 1
+    symbols, counts = _normalised(to_strings(texts), bits, lead)
+    offsets = offsets_of(counts)
+    for start in range(0, offsets[-1], NGRAMS_AT_ONCE):
+        bounds = offsets.clip(start, start + NGRAMS_AT_ONCE)
+        rows = np.flatnonzero(np.diff(bounds))
+        firsts, sizes = bounds[rows] + rows * lead, np.diff(bounds)[rows]
+        hashes = np.zeros(firsts[-1] + sizes[-1] - firsts[0], np.int64)
+        for place in range(firsts[0], firsts[0] + order):
+            hashes <<= bits
+            hashes |= symbols[place : place + len(hashes)]
+        ends = (firsts + sizes)[:-1]
+        yield rows, np.delete(hashes, spread(ends - firsts[0], firsts[1:] - ends)), offsets_of(sizes)
 
 
 class Level(NamedTuple):

@@ -78,7 +78,7 @@ def identify_language(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
     - `entropy` and `characters`: the bits per character that it needs, and the letters and word borders counted.
 
     A null text, one without a letter, and any text if no language was learnt, is `und` with score 0 and is rejected.
-    Every row stays, repeated or not, with its other columns.
+    Every row stays, repeated or not, with its other columns, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
     predicted = boxed(docs, result=from_text(lambda texts: _predict(shared.value, texts), _PREDICTION, "text"))
@@ -95,7 +95,7 @@ def _count_ngrams(order: int, batch: pa.RecordBatch) -> Iterator[Columns]:
             yield np.full(len(totals), group), *fields(totals, "values", "counts_sum")
 
 
-def _kneser_ney_counts(sample: DataFrame, order: int, max_ngrams: int) -> pa.Table:
+def _kneser_ney_counts(sample: DataFrame, order: int) -> pa.Table:
     """Per language, length and hash: the count in `all` of the sample, and in the `rest` without the held-out texts."""
     group = F.col("language") * 2 + F.col("held_out").cast("int")
     grouped = sample.select(group.alias("group"), "text")
@@ -121,8 +121,7 @@ def _kneser_ney_counts(sample: DataFrame, order: int, max_ngrams: int) -> pa.Tab
         .groupBy("language", "length", "hash")
         .agg(counted("all"), counted("rest"))
     )
-    kept = counts.orderBy("length", F.desc("all"), "language", "hash").limit(max_ngrams).toArrow()
-    return kept.sort_by([(name, "ascending") for name in ("language", "length", "hash")])
+    return counts.toArrow().sort_by([(name, "ascending") for name in ("language", "length", "hash")])
 
 
 def _estimate(counts: pa.Table, column: str, languages: list[str], order: int) -> LanguageModels:
@@ -151,7 +150,6 @@ def fit_languages(
     order: int = 4,
     false_rejections: float = 0.0005,
     documents_per_language: int = 20_000,
-    max_ngrams: int = 2_000_000,
 ) -> LanguageModels:
     """Learn a model of n-grams of `order` characters for each `lang` of some documents (text, lang).
 
@@ -159,8 +157,8 @@ def fit_languages(
     texts with models that have not seen them. A language without any such text rejects nothing.
 
     A language with more than `documents_per_language` distinct texts is learnt from about that many, picked by a hash.
-    Of more than `max_ngrams` n-grams, the rarest long ones are left out, which bounds the models' size. Rows with a
-    null text or language are skipped, as is a language without any letter; repeated rows count once.
+    That alone bounds the models' size: every n-gram of these texts is kept. Rows with a null text or language are
+    skipped, as is a language without any letter; repeated rows count once, and an empty table gives no language.
     """
     if not 2 <= order <= 7:
         raise ValueError("The order must be from 2 to 7")
@@ -177,7 +175,7 @@ def fit_languages(
     chosen = known.where(F.xxhash64("text") / 2.0**64 + 0.5 <= share).withColumn("key", F.xxhash64("text", "lang"))
     sample = chosen.select("key", "text", "lang", language.alias("language"), held_out.alias("held_out"))
 
-    counts = _kneser_ney_counts(one_per(sample, "key"), order, max_ngrams)
+    counts = _kneser_ney_counts(one_per(sample, "key"), order)
     unseeing = _estimate(counts, "rest", languages, order)
     trials = identify_language(sample.where(F.col("held_out") & F.col("lang").isin(unseeing.languages)), unseeing)
     trials = trials.where(~F.col("rejected")).select("lang_pred", "entropy", "characters").distinct()

@@ -88,10 +88,28 @@ def test_held_out_labels_are_never_learnt(spark):
     assert learn_languages(docs).languages == ["shown"]
 
 
-def test_the_bounds_on_training_hold(spark, sample, learnt):
-    small = fit_languages(read_table(spark, sample, "documents"), documents_per_language=20, max_ngrams=3000)
+def test_the_bound_on_training_rows_holds(spark, sample, learnt):
+    small = fit_languages(read_table(spark, sample, "documents"), documents_per_language=20)
     assert small.languages == learnt.languages
-    assert sum(len(level.hashes) for model in small.models for level in model) == 3000
+    assert all(len(few[-1].hashes) < len(many[-1].hashes) for few, many in zip(small.models, learnt.models))
+
+
+def test_every_ngram_of_the_sample_is_kept(spark):
+    # Random ideographs, made up for the test: over two million different n-grams in all.
+    text = "".join(map(chr, Random(1).choices(range(0x4E00, 0x9000), k=700_000)))
+    fitted = fit_languages(spark.createDataFrame([(text, "big"), ("a tiny one", "small")], "text string, lang string"))
+    assert [len(model[-1].hashes) for model in fitted.models] == [len(text) + 1, 11]
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 1000])
+def test_ngrams_are_the_same_however_few_are_made_at_a_time(monkeypatch, at_once):
+    def all_ngrams() -> list[tuple]:
+        parts = ngrams(pa.array([text for _, text in odd_rows()]), 4)
+        return [pair for rows, hashes, offsets in parts for pair in zip(np.repeat(rows, np.diff(offsets)), hashes)]
+
+    in_one_piece = all_ngrams()
+    monkeypatch.setattr("corretaje.llm.kneser_ney.NGRAMS_AT_ONCE", at_once)
+    assert all_ngrams() == in_one_piece
 
 
 def test_without_labels_nothing_is_determined(spark, learnt):
