@@ -1,7 +1,7 @@
 """Scoring the containers of one page, and taking the text of the chosen ones."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Sequence, Set
 
 from corretaje.llm.markup import HEADINGS, PROSE_TAGS, Element, Page, Role
 
@@ -10,26 +10,32 @@ _DECAY = 0.5
 _ARTICLE_BONUS, _CONTENT_BONUS = 3.0, 1.5
 # A container of several links that make up this share of its text is a menu.
 _MENU_SHARE = 0.8
+# For one whose name suggests boilerplate, this share is enough.
+_SUSPECT_SHARE = 1 / 3
 
 
 class ScoredPage:
     def __init__(self, html: str):
         page = Page(html)
         self._elements, self._blocks = page.elements, page.blocks
-        self._dropped = self._boilerplate()
+        self._size, self._linked, self._links = defaultdict(int), defaultdict(int), defaultdict(int)
+        for block in self._blocks:
+            self._size[block.element] += len(block.text)
+            self._linked[block.element] += block.linked
+        for element in self._elements[:0:-1]:
+            self._links[element] += element.links
+            for totals in (self._size, self._linked, self._links):
+                totals[element.parent] += totals[element]
+        self._suspects = self._boilerplate()
+        self._cleared = self._accused_by_name_alone()
+        self._dropped = self._left_out_of_scoring()
         self._scores = self._container_scores()
 
     def _boilerplate(self) -> set[Element]:
-        """The elements that are, or lie in, something other than main text."""
-        size, linked, links = defaultdict(int), defaultdict(int), defaultdict(int)
+        """The elements that look like something other than main text."""
+        size, linked, links = self._size, self._linked, self._links
         around_article, around_title, around_main = set(), set(), set()
-        for block in self._blocks:
-            size[block.element] += len(block.text)
-            linked[block.element] += block.linked
         for element in self._elements[:0:-1]:
-            links[element] += element.links
-            for totals in (size, linked, links):
-                totals[element.parent] += totals[element]
             if element.role is Role.CONTENT or element in around_article:
                 around_article.add(element.parent)
             if element.tag == "h1" or element in around_title:
@@ -37,7 +43,7 @@ class ScoredPage:
             if element.tag == "main" or element in around_main:
                 around_main.add(element.parent)
 
-        root, dropped, in_content = self._elements[0], set(), set()
+        root, suspects, in_content = self._elements[0], set(), set()
         around_content = around_article | around_title
         for element in self._elements[1:]:
             if element.role is Role.CONTENT or element.parent in in_content:
@@ -53,9 +59,47 @@ class ScoredPage:
                 # A name such as "comments-open" may stand on the article itself, or on a wrapper around it.
                 is_story = element in around_title and (element.tag == "article" or element in around_article)
                 is_boilerplate = element.role is Role.NOISE and not (holds_most and is_story)
-            if element.parent in dropped or is_boilerplate and element not in around_main:
-                dropped.add(element)
-        return dropped
+            if is_boilerplate and element not in around_main:
+                suspects.add(element)
+        return suspects
+
+    def _accused_by_name_alone(self) -> set[Element]:
+        """The suspects that count as main text where they lie in it, since only a doubtful name is against them.
+
+        Other evidence is many links, a form, or text that is mostly in other boilerplate or in a row of like posts.
+        """
+        named = {element for element in self._suspects if element.role in (Role.NOISE, Role.FRAME)}
+        in_code = self._below({element for element in self._elements if element.tag == "pre"})
+        cleared = {element for element in named & in_code if not element.is_unseen}
+        if all(element.subject is None for element in named):
+            return cleared
+        headings = {block.element.parent: block.text for block in self._blocks[::-1] if block.element.tag in HEADINGS}
+        doubtful = {element for element in named if element.may_be_named_for_its_subject(headings.get(element, ""))}
+        items = (element for element in self._elements if element.classes and element.tag in ("div", "li"))
+        alike = Counter((item.parent, item.step) for item in items)
+        foreign, around_form = defaultdict(int), set()
+        for element in self._elements[:0:-1]:
+            size = self._size[element]
+            is_plain = self._linked[element] <= _SUSPECT_SHARE * size and 2 * foreign[element] <= size
+            if element in doubtful and is_plain and element not in around_form:
+                cleared.add(element)
+            is_post = element.tag == "article" or alike[element.parent, element.step] > 1
+            is_foreign = is_post or element in self._suspects and element not in cleared
+            foreign[element.parent] += size if is_foreign else foreign[element]
+            if element.tag == "form" or element in around_form:
+                around_form.add(element.parent)
+        return cleared
+
+    def _below(self, elements: Iterable[Element], but: Set[Element] = frozenset()) -> set[Element]:
+        """The elements and all that lies in them, `but` for some with what lies in those."""
+        inside = set(elements)
+        if inside:
+            inside.update(element for element in self._elements if element.parent in inside and element not in but)
+        return inside
+
+    def _left_out_of_scoring(self) -> set[Element]:
+        in_article = self._cleared and self._below(element for element in self._elements if element.tag == "article")
+        return self._below(self._suspects - (self._cleared & in_article))
 
     def _container_scores(self) -> dict[Element, float]:
         """Characters of unlinked text: in full from a container's paragraphs and sections, less from deeper down."""
@@ -101,12 +145,12 @@ class ScoredPage:
         best = max(found, key=lambda element: self._scores.get(element, 0), default=None)
         return [element for element in found if element is best or best.classes and element.classes == best.classes]
 
-    def _within(self, containers: Iterable[Element]) -> set[Element]:
-        inside = set(containers)
-        inside.update(element for element in self._elements if element.parent in inside)
-        return inside - self._dropped
+    def _within(self, containers: Sequence[Element]) -> set[Element]:
+        """Their main text. The whole page is no sign that a suspect belongs to it."""
+        is_whole_page = self._elements[0] in containers
+        return self._below(containers, but=self._dropped if is_whole_page else self._suspects - self._cleared)
 
-    def text_of(self, containers: Iterable[Element]) -> str:
+    def text_of(self, containers: Sequence[Element]) -> str:
         inside = self._within(containers)
         return "\n".join(block.text for block in self._blocks if block.element in inside)
 

@@ -53,20 +53,20 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.05)
 def _main_texts(pages: pa.Array, host_paths: pa.Array) -> pa.Array:
     texts = []
     for page, paths in zip(map(ScoredPage, to_strings(pages)), host_paths.to_pylist()):
-        containers = next(filter(None, map(page.containers_at, paths or [])), None)
-        texts.append(page.text_of(containers or [page.best_container()]))
+        places = list(filter(None, map(page.containers_at, paths or []))) or [[page.best_container()]]
+        texts.append(next(filter(None, map(page.text_of, places)), ""))
     return pa.array(texts, pa.string())
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Add or replace `text`: the article in the whole `html` of each page (url, html).
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out. Character references
-    are decoded, white space within a block becomes one blank, and blocks are joined by line feeds.
+    Menus, headers, footers, sidebars, notices, adverts, forms, embedded code and comments are left out. Character
+    references are decoded, white space within a block becomes one blank, and blocks are joined by line feeds.
 
     `paths` are those of `winning_paths`, by default for these pages. A page is read at the first of its host's paths
-    that it has. Without one, as with a null url, its own best container counts. Null or empty html gives an empty text.
-    Every row stays, repeated or not, with its other columns.
+    where it has text. If it has none of them, as with a null url, its own best container counts. Null or empty html
+    gives an empty text. Every row stays, repeated or not, with its other columns, and an empty table stays empty.
     """
     known = attach(boxed(pages, host=_host()), winning_paths(pages) if paths is None else paths, ["host"])
     return unboxed(known, text=from_text(_main_texts, "string", "row.html", "paths"))

@@ -32,6 +32,12 @@ _NOISE_WORDS = frozenset(
 _FRAME_WORDS = frozenset("aside foot footer menu nav navbar navigation rail search side sidebar toolbar widget".split())
 _HEADER_WORDS = frozenset("head header masthead topbar".split())
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
+_LABEL_WORDS = _NOISE_WORDS | _FRAME_WORDS
+# Labels that are also ordinary words for what a part of an article is about.
+_SUBJECT_WORDS = frozenset(
+    """advertising alert complementary consent cookies copyright dialog discussion foot menu navigation rail recommended
+    related responses search sharing side social""".split()
+)
 # A name that starts like this describes the element's surroundings or subject, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 # In these, as in "col-md-8", a number is a width and the same on every page.
@@ -60,14 +66,31 @@ class Role(Enum):
     NOISE = auto()
 
 
+class Description(NamedTuple):
+    """What a start tag says. `subject` has the words of its id if no other name surely marks it as boilerplate."""
+
+    classes: str = ""
+    step: str = "body"
+    role: Role = Role.PLAIN
+    is_unseen: bool = False
+    subject: frozenset[str] | None = None
+
+
 class Element:
     """A block element. Its `step` is its tag with its class names and id, less the numbers that vary between pages."""
 
-    __slots__ = ("tag", "classes", "step", "role", "parent", "links")
+    __slots__ = ("tag", "classes", "step", "role", "is_unseen", "subject", "parent", "links")
 
-    def __init__(self, tag: str, classes: str, step: str, role: Role, parent: "Element | None"):
-        self.tag, self.classes, self.step, self.role, self.parent = tag, classes, step, role, parent
-        self.links = 0
+    def __init__(self, tag: str, description: Description, parent: "Element | None"):
+        self.tag, self.parent, self.links = tag, parent, 0
+        self.classes, self.step, self.role, self.is_unseen, self.subject = description
+
+    def may_be_named_for_its_subject(self, heading: str) -> bool:
+        """As `side-effects` may, or `ad-hoc-networks` under that heading, but not `sidebar` or `comments`."""
+        if self.subject is None:
+            return False
+        is_anchor = self.subject - _LABEL_WORDS and self.subject <= _words(heading)
+        return bool(is_anchor) or self.subject & _LABEL_WORDS <= _SUBJECT_WORDS
 
 
 class Block(NamedTuple):
@@ -85,14 +108,32 @@ class _Open(NamedTuple):
     is_muted: bool
 
 
-def _role(tag: str, values: dict[str, str]) -> Role:
+def _words(name: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in _NAME_WORD.findall(name))
+
+
+def _names(values: dict[str, str], *attributes: str) -> list[frozenset[str]]:
+    """The words of each name in some attributes."""
+    names = (name for attribute in attributes for name in values.get(attribute, "").split())
+    return [_words(name) for name in names if (lead := _NAME_WORD.search(name)) and lead[0].lower() not in _QUALIFIERS]
+
+
+def _is_unseen(tag: str, values: dict[str, str]) -> bool:
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    if tag in _NOISE_TAGS or is_hidden or _HIDDEN_STYLE.search(values.get("style", "")):
-        return Role.NOISE
+    return tag in _NOISE_TAGS or is_hidden or bool(_HIDDEN_STYLE.search(values.get("style", "")))
+
+
+def _subject(tag: str, values: dict[str, str]) -> frozenset[str] | None:
+    """Classes and roles come from a page's template, whereas an id is often made from a heading."""
+    names = _names(values, "class", "role", "itemprop")
+    is_labelled = any(words & _LABEL_WORDS - _SUBJECT_WORDS or words <= _LABEL_WORDS for words in names)
+    return None if is_labelled or tag == "form" else _words(values.get("id", ""))
+
+
+def _role(tag: str, values: dict[str, str]) -> Role:
     # The id of a heading is usually made from its words.
     naming = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "id", "role", "itemprop")
-    names = (_NAME_WORD.findall(name) for attribute in naming for name in values.get(attribute, "").split())
-    words = {word.lower() for name in names if name and name[0].lower() not in _QUALIFIERS for word in name}
+    words = frozenset().union(*_names(values, *naming))
     if tag == "main":
         return Role.CONTENT
     if words & _NOISE_WORDS:
@@ -105,12 +146,14 @@ def _role(tag: str, values: dict[str, str]) -> Role:
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, str, Role]:
+def _describe(tag: str, attributes: str) -> Description:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = sorted(f".{name}" for name in values.get("class", "").split())
     names = classes + [f"#{name}" for name in values.get("id", "").split()]
     general = (name if name.startswith(_GRID_CLASSES) else _SERIAL_NUMBER.sub("*", name) for name in names)
-    return "".join(classes), tag + "".join(general), _role(tag, values)
+    if _is_unseen(tag, values):
+        return Description("".join(classes), tag + "".join(general), Role.NOISE, is_unseen=True)
+    return Description("".join(classes), tag + "".join(general), _role(tag, values), subject=_subject(tag, values))
 
 
 class Page:
@@ -120,7 +163,7 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.elements = [Element("body", "", "body", Role.PLAIN, None)]
+        self.elements = [Element("body", Description(), None)]
         self.blocks: list[Block] = []
         self._open, self._open_tags = [_Open("body", self.elements[0], False, False)], Counter()
         self._texts, self._linked = [], 0
@@ -152,17 +195,17 @@ class Page:
             if tag in ("br", "hr"):
                 self._end_block()
             return
-        classes, step, role = _describe(tag, attributes)
+        description = _describe(tag, attributes)
         if tag in _BLOCK_TAGS:
             self._end_block()
             for implied in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 if self._open[-1].element.tag == implied:
                     self._end(implied)
             _, parent, is_link, is_muted = self._open[-1]
-            self.elements.append(element := Element(tag, classes, step, role, parent))
+            self.elements.append(element := Element(tag, description, parent))
         else:
             _, element, is_link, is_muted = self._open[-1]
-            is_link, is_muted = is_link or tag == "a", is_muted or role is Role.NOISE
+            is_link, is_muted = is_link or tag == "a", is_muted or description.is_unseen
             element.links += tag == "a"
         self._open.append(_Open(tag, element, is_link, is_muted))
         self._open_tags[tag] += 1

@@ -1,13 +1,13 @@
 """All pages, hosts and reader comments here are made up."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 
 import pyarrow.parquet as pq
 import pytest
 
-from corretaje.llm.containers import ScoredPage
+from corretaje.llm.containers import ScoredPage, ancestry
 from corretaje.llm.extraction import extract_main_text, winning_paths
 from corretaje.llm.queries import page_texts
 from tests.building import values
@@ -51,6 +51,27 @@ def test_one_page_by_its_own_scores(html, expected):
     assert alone(html) == expected
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    "part, expected",
+    [
+        ("<section id=side-effects><p>Nausea.</section>", ["Nausea."]),
+        (f"<div id=related-work><h2>Prior art</h2><p>{STORY}<a href=/>[1]</a></div>", ["Prior art", f"{STORY}[1]"]),
+        (f"<section id=discussion><h2>Discussion</h2><p>{STORY}<p class=ad>Buy</section>", ["Discussion", STORY]),
+        ("<section id=ad-hoc-networks><h2>2. Ad hoc networks</h2></section>", ["2. Ad hoc networks"]),
+        ("<p>See <a class=related-link>the report</a> for more.", ["See the report for more."]),
+        ("<pre>x <span class='token comment'># one</span><div class=comment># two</div></pre>", ["x # one", "# two"]),
+        ("<section id=comments><h2>Comments</h2><p>I disagree.</section><div id=ad-slot>Buy</div>", []),
+        ("<section id=discussion><h2>Talk</h2><div class=m>I disagree.</div><div class=m>So do I.</div></section>", []),
+        ("<div id=responses><p class=comment>I disagree.</div><div id=search>Find more<form></form></div>", []),
+        ("<div class=related-posts>Read <a href=/>another story</a></div><p class=copyright>Ours", []),
+    ],
+)
+def test_a_doubtful_name_removes_a_part_of_the_article_only_with_other_evidence(container, part, expected):
+    html = f"<div id=side><p>About me</div><{container} class=k><p>{STORY}</p>{part}<p>End.</{container}>"
+    assert alone(html).split("\n") == [STORY, *expected, "End."]
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert alone("<article>" + "<div><i>word " * 30_000) == "\n".join(["word"] * 30_000)
 
@@ -75,6 +96,37 @@ def test_the_host_outvotes_a_misleading_page(spark):
     assert Counter(row[:3] for row in extracted.collect()) == Counter(rows)
 
 
+def test_the_vote_equals_a_plain_count_with_several_templates_per_host(spark):
+    templates = [
+        "<div class=a><p>{}</div>",
+        "<div class=a></div><div class=b><p>{}</div>",
+        "<div class=c><article><p>{}</article></div>",
+        "<div class=rare><p>{}</div>",
+    ]
+    uses = {"one.test": [30, 9, 9, 2], "two.test": [1, 3, 2, 0], "three.test": [1, 0, 0, 1]}
+    rows = [
+        (f"http://{host}/", MENU + template.format(story := f"{number} {STORY}"), story)
+        for host, counts in uses.items()
+        for template, count in zip(templates, counts)
+        for number in [*range(count)] * 2
+    ]
+    ballots = defaultdict(set)
+    for url, html, story in rows:
+        path = tuple(element.step for element in reversed(ancestry(ScoredPage(html).best_container())))
+        ballots[url.split("/")[2]].add((path, story))
+    expected = {}
+    for host, cast in ballots.items():
+        votes = Counter(path for path, _ in cast)
+        if winners := [path for path, count in votes.items() if count >= max(2, 0.05 * len(cast))]:
+            expected[host] = [list(path) for path in sorted(winners, key=lambda path: (-votes[path], -len(path)))]
+
+    pages = spark.createDataFrame(rows, "url string, html string, story string")
+    paths = winning_paths(pages)
+    assert dict(values(paths)) == expected
+    assert [path[-1] for path in expected["one.test"]] == ["div.a", "article", "div.b"]
+    assert all(row.text == row.story for row in extract_main_text(pages, paths).collect())
+
+
 def test_the_query_returns_the_article_of_each_sample_page(spark, sample):
     expected = []
     for row in pq.read_table(f"{sample}/pages.parquet").to_pylist():
