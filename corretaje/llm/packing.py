@@ -6,15 +6,16 @@ histogram of lengths and the plan made from it pass through the application; bot
 
 from collections import Counter
 from functools import lru_cache, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corretaje.llm.arrays import offsets_of, owners, to_binary
-from corretaje.llm.packing_plan import Plan, limit_padding, plan_packs
+from corretaje.llm.packing_plan import Plan, plan_sequences
 from corretaje.llm.tasks import Columns, boxed, map_texts, unboxed
 from corretaje.llm.vocabularies import (
     ID_TYPE,
@@ -68,34 +69,45 @@ def _stored(pieces: DataFrame) -> DataFrame:
 
 def _plan(stored: DataFrame, window: int, max_padding: float) -> Plan:
     histogram = dict(stored.groupBy(F.least("length", F.lit(window + 1))).count().collect())
-    return limit_padding(plan_packs(histogram, window), window, max_padding)
+    return plan_sequences(histogram, window, max_padding)
+
+
+def _by_number(numbered: DataFrame, ranges: list[tuple], *names: str) -> DataFrame:
+    """Join each piece to the rows of a plan, (length, first number, last number, values), that cover it."""
+    names = ["for_length", "first", "last", *names]
+    table = pa.table(list(np.array(ranges, np.int64).reshape(-1, len(names)).T), names)
+    covers = (F.col("length") == F.col("for_length")) & F.col("number").between(F.col("first"), F.col("last"))
+    return numbered.join(F.broadcast(numbered.sparkSession.createDataFrame(table)), covers)
+
+
+def _cut(numbered: DataFrame, plan: Plan) -> DataFrame:
+    """The parts that the plan makes of the pieces, each numbered among those of its own length."""
+    ranges, taken, made = [], Counter(), Counter()
+    for parts, count in plan.cuts.items():
+        length = sum(parts)
+        for skip, size in zip(accumulate(parts, initial=0), parts):
+            ranges.append((length, taken[length] + 1, taken[length] + count, skip, size, made[size] - taken[length]))
+            made[size] += count
+        taken[length] += count
+    skip, size = F.col("skip"), F.col("size")
+    row = F.col("row").withField("start", F.col("row.start") + skip).withField("length", size)
+    if "ids" in numbered.schema["row"].dataType.names:
+        row = row.withField("ids", F.substring("row.ids", skip * ID_TYPE.itemsize + 1, size * ID_TYPE.itemsize))
+    parts = _by_number(numbered, ranges, "skip", "size", "shift")
+    return parts.select(row.alias("row"), size.alias("length"), (F.col("number") + F.col("shift")).alias("number"))
 
 
-def _places(spark: SparkSession, plan: Plan) -> DataFrame:
-    """The plan as a table: where the pieces of a length, by their number, lie if all sequences are laid end to end."""
-    strides = [plan.window] * len(plan.tight) + [plan.window - room for room, *_ in plan.loose]
+def _places(plan: Plan) -> list[tuple]:
+    """Where the pieces of a length, by their number, lie if all sequences are laid end to end."""
     places, taken, origin = [], Counter(), 0
-    for (_, content, repeats), stride in zip(plan.tight + plan.loose, strides):
+    for _, content, repeats in plan.packs:
         position = origin
         for length, times in content:
-            places.append((length, taken[length] + 1, taken[length] + times * repeats, times, position, stride))
+            places.append((length, taken[length] + 1, taken[length] + times * repeats, times, position))
             taken[length] += times * repeats
             position += length * times
-        origin += stride * repeats
-    names = ["for_length", "first", "last", "times", "first_position", "stride"]
-    return spark.createDataFrame(pa.table(list(np.array(places, np.int64).reshape(-1, len(names)).T), names))
-
-
-def _cut_at_windows(placed: DataFrame, window: int) -> DataFrame:
-    """Make two of each piece that runs over the end of a sequence."""
-    head = F.least("length", window - F.col("position") % window)
-    parts = [(F.lit(0).cast("long"), head), (head, F.col("length") - head)]
-    both = F.array(*(F.struct(skip.alias("skip"), size.alias("size")) for skip, size in parts))
-    skip, size = F.col("skip"), F.col("size")
-    ids = F.substring("row.ids", skip * ID_TYPE.itemsize + 1, size * ID_TYPE.itemsize)
-    row = F.col("row").withField("start", F.col("row.start") + skip).withField("length", size).withField("ids", ids)
-    split = placed.select("row", "position", F.inline(both)).where(size > 0)
-    return split.select(row.alias("row"), (F.col("position") + skip).alias("position"))
+        origin += plan.window * repeats
+    return places
 
 
 def _numbered(stored: DataFrame) -> DataFrame:
@@ -109,13 +121,11 @@ def _numbered(stored: DataFrame) -> DataFrame:
 
 def _placed(stored: DataFrame, plan: Plan) -> DataFrame:
     numbered = _numbered(stored)
-    is_place = (F.col("length") == F.col("for_length")) & F.col("number").between(F.col("first"), F.col("last"))
-    position = F.expr("first_position + (number - first) div times * stride + (number - first) % times * length")
-    placed = numbered.join(F.broadcast(_places(stored.sparkSession, plan)), is_place).withColumn("position", position)
+    placed = _by_number(_cut(numbered, plan) if plan.cut_lengths else numbered, _places(plan), "times", "position")
     return unboxed(
-        _cut_at_windows(placed, plan.window) if plan.loose else placed,
-        sequence_id=F.expr(f"position div {plan.window}"),
-        offset=F.col("position") % plan.window,
+        placed,
+        sequence_id=F.expr(f"position div {plan.window} + (number - first) div times"),
+        offset=F.expr(f"position % {plan.window} + (number - first) % times * length"),
     )
 
 
@@ -123,8 +133,8 @@ def pack(pieces: DataFrame, window: int = WINDOW, max_padding: float = 1.0) -> D
     """Add or replace `sequence_id` (from 0) and `offset` (in the sequence, without gaps) for (doc_id, start, length).
 
     By default no piece is cut again. If whole pieces would leave a greater share of padding than `max_padding`, as when
-    most are just over half a window, those of the emptiest sequences are laid end to end instead. One that then runs
-    over the end of a sequence becomes two rows, each with its own `start`, `length` and `ids`.
+    most are just over half a window, some are cut into the lengths that the others lack. Each part is a row with its
+    own `start`, `length` and `ids`.
 
     Pieces of one length are dealt out in the order of a hash, which mixes documents and does not depend on
     partitioning. Repeated pieces each get a place. A length that is null or outside 1 to `window` is an error. No
@@ -134,19 +144,22 @@ def pack(pieces: DataFrame, window: int = WINDOW, max_padding: float = 1.0) -> D
     return _placed(stored, _plan(stored, window, max_padding))
 
 
-def _checksummed(pieces: DataFrame) -> DataFrame:
+def checksummed(pieces: DataFrame) -> DataFrame:
+    """The pieces with `ids_crc32`, the checksum of their ids, after their length."""
     leading = ["doc_id", "start", "length"]
-    return pieces.select(*leading, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*leading, "ids").columns)
+    return pieces.select(*leading, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*leading).columns)
 
 
 def manifest(pieces: DataFrame, window: int = WINDOW, max_padding: float = 1.0) -> DataFrame:
     """`pack` for the result of `cut_into_pieces`, with the checksum `ids_crc32` in place of `ids`.
 
-    The ids are neither stored nor shuffled, unless the plan cuts pieces; then they are computed a second time.
+    The texts are tokenized once. Ids are read back and shuffled only for the lengths that the plan cuts.
     """
-    stored = _stored(_checksummed(pieces))
+    stored = _stored(checksummed(pieces))
     plan = _plan(stored, window, max_padding)
-    return _checksummed(_placed(_stored(pieces), plan)) if plan.loose else _placed(stored, plan)
+    needed = F.col("row").withField("ids", F.when(F.col("length").isin(plan.cut_lengths), F.col("row.ids")))
+    placed = _placed(stored.withColumn("row", needed), plan)
+    return placed.withColumn("ids_crc32", F.coalesce(F.crc32("ids"), "ids_crc32")).drop("ids")
 
 
 def sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:

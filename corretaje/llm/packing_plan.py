@@ -1,18 +1,19 @@
 """From a histogram of piece lengths to the combinations that fill training sequences.
 
 This is the non-negative least-squares histogram packing of Krell et al. (2021). Its cost depends on the window, and not
-on the number of pieces.
+on the number of pieces. Where whole pieces would leave too much padding, those of the emptiest sequences are cut into
+the lengths that the others lack, and the new histogram is solved again.
 """
 
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from math import ceil
+from math import ceil, floor, inf
 from typing import NamedTuple
 
 import numpy as np
 
-# Lengths are rounded up to this many classes for the solver. The plan itself has exact lengths.
+# More lengths than this are rounded up to so many classes for the solver. The plan itself has exact lengths.
 LENGTH_CLASSES = 256
 # The most pieces in a combination that the solver considers. Residuals are packed without such a limit.
 DEPTH = 3
@@ -27,11 +28,15 @@ class Pack(NamedTuple):
 
 
 class Plan(NamedTuple):
-    """The `tight` packs become sequences as they are. The `loose` ones are laid end to end and cut at every window."""
+    """How many pieces are cut into each tuple of lengths, of which an uncut piece has one, and the packs of those."""
 
     window: int
-    tight: list[Pack]
-    loose: list[Pack]
+    cuts: Counter[tuple[int, ...]]
+    packs: list[Pack]
+
+    @property
+    def cut_lengths(self) -> list[int]:
+        return sorted({sum(parts) for parts in self.cuts if len(parts) > 1})
 
 
 def combinations(total: int, depth: int, sizes: list[int]) -> Iterator[tuple[int, ...]]:
@@ -101,19 +106,24 @@ def _drawn(supply: Counter, choices: list[range], repeats: int, window: int) ->
         yield Pack(window - sum(chosen.elements()), tuple(chosen.items()), count)
 
 
+def _fill(packs: list[Pack], pack: Pack, length: int, pieces: int) -> int:
+    """Put as many equal pieces as fit alike into a pack's sequences, and those among `packs`. Returns how many."""
+    room, content, repeats = pack
+    times = min(room // length, pieces)
+    filled = min(repeats, pieces // times)
+    insort(packs, Pack(room - length * times, (*content, (length, times)), filled))
+    if content and filled < repeats:
+        insort(packs, Pack(room, content, repeats - filled))
+    return filled * times
+
+
 def _best_fit(packs: list[Pack], residuals: Counter, window: int) -> list[Pack]:
     """Put the residual pieces, longest first, where they leave the least room. Equal sequences are filled together."""
     packs = sorted(packs)
     for length, left in sorted(residuals.items(), reverse=True):
         while left:
             place = bisect_left(packs, (length,))
-            room, content, repeats = packs.pop(place) if place < len(packs) else Pack(window, (), left)
-            times = min(room // length, left)
-            filled = min(repeats, left // times)
-            insort(packs, Pack(room - length * times, (*content, (length, times)), filled))
-            if content and filled < repeats:
-                insort(packs, Pack(room, content, repeats - filled))
-            left -= filled * times
+            left -= _fill(packs, packs.pop(place) if place < len(packs) else Pack(window, (), left), length, left)
     return packs
 
 
@@ -121,7 +131,7 @@ def plan_packs(histogram: Mapping[int, int], window: int) -> list[Pack]:
     """Sequences that hold exactly the pieces of the histogram, fullest first."""
     if not all(0 < length <= window for length in histogram):
         raise ValueError(f"Pieces must have 1 to {window} tokens")
-    unit = ceil(window / LENGTH_CLASSES)
+    unit = ceil(window / LENGTH_CLASSES) if len(histogram) > LENGTH_CLASSES else 1
     supply, by_class = Counter(histogram), Counter()
     for length, count in sorted(histogram.items()):
         by_class[ceil(length / unit)] += count
@@ -131,14 +141,51 @@ def plan_packs(histogram: Mapping[int, int], window: int) -> list[Pack]:
     return _best_fit(packs, +supply, window)
 
 
-def limit_padding(packs: list[Pack], window: int, max_padding: float) -> Plan:
-    """Keep as many of the packs, fullest first, as leave at most this share of padding, or else the least possible."""
+def _cut(cuts: Counter, length: int, head: int, count: int) -> None:
+    """Note that so many parts of a length are cut once more, after `head` tokens."""
+    while count:
+        parts = next(parts for parts in cuts if length in parts)
+        place, taken = parts.index(length), min(count, cuts[parts])
+        cuts[*parts[:place], head, length - head, *parts[place + 1 :]] += taken
+        cuts[parts] -= taken
+        count -= taken
+        if not cuts[parts]:
+            del cuts[parts]
+
+
+def _squeezed(packs: list[Pack], sequences: float, cuts: Counter) -> list[Pack]:
+    """Empty all but the fullest `sequences` into these. A piece that fits nowhere is cut to fill the largest room."""
+    kept, residuals = [], Counter()
+    for room, content, repeats in packs:
+        if staying := min(repeats, sequences):
+            kept.append(Pack(room, content, staying))
+        sequences -= staying
+        for length, times in content:
+            residuals[length] += times * (repeats - staying)
+    for length in range(max(residuals, default=0), 0, -1):
+        while residuals[length]:
+            pack = kept.pop(min(bisect_left(kept, (length,)), len(kept) - 1))
+            placed = _fill(kept, pack, min(length, pack.room), residuals[length])
+            residuals[length] -= placed
+            if length > pack.room:
+                _cut(cuts, length, pack.room, placed)
+                residuals[length - pack.room] += placed
+    return kept
+
+
+def plan_sequences(histogram: Mapping[int, int], window: int, max_padding: float) -> Plan:
+    """A plan that leaves at most this share of padding, or else the least possible."""
     if not 0 <= max_padding <= 1:
         raise ValueError("The share of padding must be from 0 to 1")
-    tokens, padding = sum((window - room) * repeats for room, _, repeats in packs), 0
-    for kept, (room, _, repeats) in enumerate(packs):
-        padding += room * repeats
-        with_last = padding + -(tokens + padding) % window
-        if with_last >= window and with_last > max_padding * (tokens + with_last):
-            return Plan(window, packs[:kept], packs[kept:])
-    return Plan(window, packs, [])
+    tokens = sum(length * count for length, count in histogram.items())
+    allowed = max(-(-tokens // window), floor(tokens / window / (1 - max_padding)) if max_padding < 1 else inf)
+    packs = plan_packs(histogram, window)
+    cuts = Counter({(length,): count for length, count in sorted(histogram.items())})
+    if sum(pack.repeats for pack in packs) > allowed:
+        lengths = Counter()
+        for _, content, repeats in _squeezed(packs, allowed, cuts):
+            for length, times in content:
+                lengths[length] += times * repeats
+        # Rounding the new solution may leave a few sequences too many again.
+        packs = _squeezed(plan_packs(lengths, window), allowed, cuts)
+    return Plan(window, cuts, packs)

@@ -13,7 +13,7 @@ from corretaje.llm.extraction import extract_main_text
 from corretaje.llm.infilling import fill_in_middle, restored
 from corretaje.llm.jaccard import jaccard_join
 from corretaje.llm.language import LanguageModels, fit_languages, identify_language
-from corretaje.llm.packing import cut_into_pieces, manifest
+from corretaje.llm.packing import checksummed, cut_into_pieces, manifest, pack
 from corretaje.llm.passages import remove_repeated_passages
 from corretaje.llm.sharding import assign_shards
 from corretaje.llm.spelling import count_words, group_variants, word_occurrences
@@ -59,6 +59,12 @@ def packing_manifest(docs: DataFrame, tokenizer_file: str = PACKING_TOKENIZER) -
     return manifest(cut_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT), max_padding=MAX_PADDING)
 
 
+def packed_pieces(docs: DataFrame, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
+    """The columns of `packing_manifest`, followed by the `ids` themselves."""
+    packed = checksummed(pack(cut_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT), max_padding=MAX_PADDING))
+    return packed.select(*packed.drop("ids").columns, "ids")
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
     """All documents as pieces of training sequences of 2,048 tokens."""
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_file)

@@ -5,8 +5,9 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from corretaje.llm import packing_plan
 from corretaje.llm.packing import cut_into_pieces, pack, sequences
-from corretaje.llm.packing_plan import limit_padding, non_negative_least_squares, plan_packs
+from corretaje.llm.packing_plan import non_negative_least_squares, plan_packs, plan_sequences
 from corretaje.llm.queries import PACKING_TOKENIZER, packed_documents, packing_manifest
 from corretaje.llm.vocabularies import ID_TYPE, library_encoder, load_tokenizer, read_vocabulary
 from tests.llm.texts import documents, odd_rows, with_clashing
@@ -81,11 +82,51 @@ def test_the_query_checksums_every_id_once_and_pads_little(spark, sample, sample
         assert piece.ids_crc32 == crc32(np.array(expected[piece.doc_id][piece.start :][: piece.length], ID_TYPE))
 
 
-def test_only_the_emptiest_packs_are_given_up_and_only_to_save_a_sequence():
-    packs = plan_packs({100: 50, 99: 50, 60: 50}, 100)
-    assert [room for room, *_ in limit_padding(packs, 100, 0.01).loose] == [40]
-    assert limit_padding(packs, 100, 0.2).loose == []
-    assert limit_padding(plan_packs({60: 2}, 100), 100, 0).loose == []
+def fewest_sequences(lengths: list[int], window: int, rooms: tuple[int, ...] = ()) -> int:
+    """By trying every sequence for every piece."""
+    if not lengths:
+        return len(rooms)
+    length, *others = lengths
+    ways = [(*rooms[:at], room - length, *rooms[at + 1 :]) for at, room in enumerate((*rooms, window))]
+    return min(fewest_sequences(others, window, way) for way in {tuple(sorted(way)) for way in ways if min(way) >= 0})
+
+
+def test_small_plans_are_at_most_one_sequence_from_the_exhaustive_optimum():
+    random, excess = Random(1), Counter()
+    for _ in range(150):
+        lengths = sorted((random.randint(3, 20) for _ in range(8)), reverse=True)
+        excess[sum(pack.repeats for pack in plan_packs(Counter(lengths), 24)) - fewest_sequences(lengths, 24)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 140
+
+
+def test_only_the_emptiest_packs_are_cut_and_only_to_save_a_sequence():
+    histogram = {100: 50, 99: 50, 60: 50}
+    assert plan_sequences(histogram, 100, 0.01).cut_lengths == [60]
+    assert plan_sequences(histogram, 100, 0.2).cut_lengths == []
+    assert plan_sequences({60: 2}, 100, 0).cut_lengths == []
+
+
+@pytest.mark.parametrize("lengths", [[700], [1100], range(600, 1501)], ids=str)
+def test_pieces_that_fit_no_combination_are_cut_and_solved_again(monkeypatch, lengths):
+    drawn, solved = packing_plan._drawn, []
+
+    def recording(*arguments):
+        solved.extend(packs := list(drawn(*arguments)))
+        return packs
+
+    monkeypatch.setattr(packing_plan, "_drawn", recording)
+    histogram = Counter(Random(2).choices(lengths, k=10_000))
+    plan = plan_sequences(histogram, 2048, 0.01)
+    n_sequences = sum(pack.repeats for pack in plan.packs)
+    assert sum(histogram.elements()) >= 0.99 * 2048 * n_sequences
+    assert sum(pack.repeats for pack in solved) > 0.8 * n_sequences
+
+    placed = Counter()
+    for room, content, repeats in plan.packs:
+        assert 0 <= room == 2048 - sum(length * times for length, times in content)
+        placed.update([length for length, times in content for _ in range(times * repeats)])
+    assert Counter(map(sum, plan.cuts.elements())) == histogram
+    assert Counter(length for parts in plan.cuts.elements() for length in parts) == placed
 
 
 def test_documents_of_just_over_half_a_window_are_cut_to_fill_sequences(spark):
@@ -107,8 +148,11 @@ def test_cut_pieces_of_repeated_rows_keep_their_other_columns(spark):
     schema = "doc_id long, start long, length long, ids binary, position string, skip string"
     packed = pack(spark.createDataFrame(rows, schema), 8, max_padding=0)
     assert {(piece.position, piece.skip) for piece in packed.collect()} == {("p", "s")}
-    joined = b"".join(row.ids for row in sorted(sequences(packed, 0, 8).collect()))
-    assert np.frombuffer(joined, ID_TYPE).tolist() == [2, 3, 4, 5, 6] * 8
+    built = [np.frombuffer(row.ids, ID_TYPE) for row in sorted(sequences(packed, 0, 8).collect())]
+    assert sorted(np.concatenate(built)) == sorted([2, 3, 4, 5, 6] * 8)
+    for piece in packed.collect():
+        ids = built[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert ids.tolist() == list(range(2 + piece.start, 2 + piece.start + piece.length))
 
 
 def test_an_empty_table_has_no_pieces(spark):
