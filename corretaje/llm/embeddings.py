@@ -1,27 +1,33 @@
 """Near-duplicate vectors by cosine similarity.
 
 Equal vectors are one point. NN-descent proposes the links between points, and each is confirmed in double precision.
-Where points have more links than a neighbour list holds, their whole region is compared exactly, in tiles of a bounded
-size that report counts and a spanning forest instead of pairs.
+
+Points with more links than a neighbour list holds form *crowds*, each held as a representative, its mean direction, and
+its members' angles to that. Members within half the linking angle are all linked to each other, so they are only
+counted. The others are compared with the members at a similar angle, in tiles that report counts instead of pairs.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from math import acos
+from warnings import warn
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corretaje.llm.arrays import fields, from_lists, owners, smallest_connected, to_binary, to_lists
 from corretaje.llm.components import connected_components, label_classes
 from corretaje.llm.nn_descent import SKETCH, SKETCH_ERROR, Descent, find_links
 from corretaje.llm.tasks import Columns, map_batches
-from corretaje.operators.joins import attach, flag_matching
+from corretaje.operators.joins import attach, flag_matching, matching
 from corretaje.sources.workspace import materialize_step
 
 TILE_POINTS = 1024
 
+# Far more than the rounding error of an angle.
+_ANGLE_MARGIN = 1e-6
 _FINDINGS = "key long, root long, links long"
 
 
@@ -45,12 +51,16 @@ def _points(rows: DataFrame) -> DataFrame:
     return materialize_step(map_batches(distinct, _normalised, schema))
 
 
+def _dot(left: str, right: str) -> Column:
+    products = F.zip_with(left, right, lambda first, second: first * second)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def _confirmed(pairs: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
     """Findings for both ends of the pairs (key, other) that really reach the threshold."""
     ends = points.select("key", "copies", "unit")
     both = attach(attach(pairs, ends, ["key"]), ends.toDF("other", "other_copies", "other_unit"), ["other"])
-    products = F.zip_with("unit", "other_unit", lambda left, right: left * right)
-    linked = both.where(F.aggregate(products, F.lit(0.0), lambda total, product: total + product) >= threshold)
+    linked = both.where(_dot("unit", "other_unit") >= threshold)
     sides = F.stack(F.lit(2), "key", "other", "other_copies", "other", "other", "copies")
     return linked.select(sides.alias("key", "root", "links"))
 
@@ -58,13 +68,12 @@ def _confirmed(pairs: DataFrame, points: DataFrame, threshold: float) -> DataFra
 def _compare_tiles(threshold: float, batch: pa.RecordBatch) -> Iterator[Columns]:
     for first, second, is_same in zip(batch["points"], batch["other_points"], batch["is_same"].to_pylist()):
         points = first.values if is_same else pa.concat_arrays([first.values, second.values])
-        keys, copies, is_crowded = fields(points, "key", "copies", "is_crowded")
+        keys, copies = fields(points, "key", "copies")
         vectors = points.field("unit").flatten().to_numpy().reshape(len(points), -1)
         skipped = 0 if is_same else len(first)
         left, right = np.nonzero(vectors[: len(first)] @ vectors[skipped:].T >= threshold)
         right += skipped
-        wanted = (left < right) & (is_crowded[left] | is_crowded[right])
-        left, right = left[wanted], right[wanted]
+        left, right = left[left < right], right[left < right]
         links = np.zeros(len(keys), np.int64)
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
@@ -72,37 +81,66 @@ def _compare_tiles(threshold: float, batch: pa.RecordBatch) -> Iterator[Columns]
         yield keys[links > 0], roots[links > 0], links[links > 0]
 
 
-def _crowded_findings(edges: DataFrame, points: DataFrame, threshold: float, tile_points: int) -> DataFrame:
-    """Findings for all links of crowded points within the regions that the edges connect."""
-    roots = connected_components(edges).toDF("key", "region")
-    located = points.join(roots, "key", "left").withColumn("region", F.coalesce("region", "key"))
-    sizes = (
-        located.groupBy("region")
-        .agg(F.ceil(F.count("*") / tile_points).alias("tiles"), F.max("is_crowded").alias("has_crowd"))
-        .where("has_crowd")
-    )
+def _tiled_findings(members: DataFrame, threshold: float, tile_points: int) -> DataFrame:
+    """Findings for all links within each `crowd` between members at most two `shell`s apart, unless both are in 0."""
+    shell = ["crowd", "shell"]
+    sizes = materialize_step(members.groupBy(shell).agg(F.ceil(F.count("*") / tile_points).alias("tiles")))
     tiles = materialize_step(
-        attach(located, sizes, ["region"], "inner")
-        .groupBy("region", "tiles", F.pmod("key", "tiles").alias("tile"))
-        .agg(F.collect_list(F.struct("key", "copies", "is_crowded", "unit")).alias("points"))
+        attach(members, sizes, shell, "inner")
+        .groupBy(*shell, F.pmod("key", "tiles").alias("tile"))
+        .agg(F.collect_list(F.struct("key", "copies", "unit")).alias("points"))
+    )
+    outwards = F.explode(F.sequence(F.greatest("shell", F.lit(1)), F.col("shell") + 2)).alias("other_shell")
+    in_other_shell, is_own_shell = {"crowd": "crowd", "shell": "other_shell"}, F.col("shell") == F.col("other_shell")
+    meetings = attach(tiles.select(*shell, "tile", outwards), sizes, in_other_shell, "inner").withColumn(
+        "other_tile", F.explode(F.sequence(F.when(is_own_shell, F.col("tile")).otherwise(0), F.col("tiles") - 1))
     )
-    meetings = tiles.withColumn("other", F.explode(F.sequence("tile", F.col("tiles") - 1)))
-    others = tiles.select("region", F.col("tile").alias("other"), F.col("points").alias("other_points"))
-    is_same = (F.col("tile") == F.col("other")).alias("is_same")
-    work = attach(meetings, others, ["region", "other"], "inner").select("points", "other_points", is_same)
-    return map_batches(work, partial(_compare_tiles, threshold), _FINDINGS)
+    others = tiles.withColumnRenamed("points", "other_points")
+    work = attach(attach(meetings, tiles, [*shell, "tile"]), others, {**in_other_shell, "tile": "other_tile"})
+    is_same = (is_own_shell & (F.col("tile") == F.col("other_tile"))).alias("is_same")
+    return map_batches(work.select("points", "other_points", is_same), partial(_compare_tiles, threshold), _FINDINGS)
+
+
+def crowd_members(points: DataFrame, connections: DataFrame, threshold: float) -> DataFrame:
+    """The points with their `crowd` and `shell`: how many half linking angles they are from its representative."""
+    roots = connected_components(connections).toDF("key", "crowd")
+    members = materialize_step(points.join(roots, "key", "left").withColumn("crowd", F.coalesce("crowd", "key")))
+    axes = members.select("crowd", F.posexplode("unit")).groupBy("crowd", "pos").agg(F.avg("col").alias("mean"))
+    direction = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
+    representatives = axes.groupBy("crowd").agg(direction.alias("mean"))
+    cosine = F.coalesce(F.try_divide(_dot("unit", "mean"), F.sqrt(_dot("mean", "mean"))), F.lit(0.0))
+    angle = F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0)))
+    shell = F.floor(2 * (angle + _ANGLE_MARGIN) / (acos(np.clip(threshold, -1, 1)) + _ANGLE_MARGIN))
+    return materialize_step(attach(members, representatives, ["crowd"]).withColumn("shell", shell).drop("mean"))
+
+
+def _crowd_findings(members: DataFrame, threshold: float, tile_points: int) -> DataFrame:
+    core = members.where(F.col("shell") == 0)
+    cores = core.groupBy("crowd").agg(F.min("key").alias("root"), F.sum("copies").alias("rows"))
+    counted = attach(core, cores, ["crowd"]).select("key", "root", (F.col("rows") - F.col("copies")).alias("links"))
+    return counted.union(_tiled_findings(members, threshold, tile_points))
 
 
 def _findings(points: DataFrame, graph: DataFrame, threshold: float, descent: Descent, tile_points: int) -> DataFrame:
-    crowded = graph.where(F.col("links") == descent.max_neighbours).select("key")
-    edges = graph.select("key", F.inline("neighbours")).where(F.col("similarity") >= threshold - SKETCH_ERROR)
-    pairs = edges.select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other")).distinct()
+    def links_of(lists: DataFrame) -> DataFrame:
+        edges = lists.select("key", F.inline("neighbours"))
+        return edges.where(F.col("similarity") >= threshold - SKETCH_ERROR).select("key", "other")
+
+    crowded = graph.where(F.col("links") == descent.max_neighbours)
+    pairs = links_of(graph).select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other"))
     if crowded.isEmpty():
-        return _confirmed(pairs, points, threshold)
-    sparse = attach(attach(pairs, crowded, ["key"], "left_anti"), crowded, {"key": "other"}, "left_anti")
-    connections = edges.select("key", "other").union(graph.select("key", F.explode("bridges")))
-    flagged = flag_matching(points.select("key", "copies", "unit"), crowded, ["key"], "is_crowded")
-    return _confirmed(sparse, points, threshold).union(_crowded_findings(connections, flagged, threshold, tile_points))
+        return _confirmed(pairs.distinct(), points, threshold)
+    ends = flag_matching(flag_matching(pairs, crowded, ["key"], "first"), crowded, {"key": "other"}, "second")
+    sparse = ends.where(~F.col("first") | ~F.col("second")).select("key", "other").distinct()
+    connections = links_of(crowded).union(crowded.select("key", F.explode("bridges")))
+    members = crowd_members(matching(points.select("key", "copies", "unit"), crowded, ["key"]), connections, threshold)
+    return _confirmed(sparse, points, threshold).union(_crowd_findings(members, threshold, tile_points))
+
+
+def _completed(points: DataFrame, threshold: float, tile_points: int) -> DataFrame:
+    """Findings for all links, from comparing all points of each dimension."""
+    members = points.select("key", "copies", "unit", F.size("unit").alias("crowd"), F.lit(1).alias("shell"))
+    return materialize_step(_tiled_findings(members, threshold, tile_points))
 
 
 def near_duplicate_vectors(
@@ -112,7 +150,8 @@ def near_duplicate_vectors(
 
     Returns per input row: `vec_id`, `n_links` (the other rows that it links to directly), `component_id` (the smallest
     id that its links lead to, its own included), `kept` (whether that is its own) and the search's `audited_recall`.
-    That is null if the audit took a sample and found no link in it.
+    That is null if the audit took a sample and found no link in it. Should the descent use up its passes below the
+    recall asked for, it warns and all vectors are compared, which takes quadratic time but misses nothing.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links to nothing; nor do vectors of
     different lengths link. A repeated row is a copy like any other, and a null id names a component only if it has no
@@ -126,6 +165,9 @@ def near_duplicate_vectors(
     points = _points(rows)
     confirm = partial(_findings, points, threshold=threshold, descent=descent, tile_points=tile_points)
     findings, recall = find_links(points.drop("first_id"), threshold, descent, confirm)
+    if recall is not None and recall < descent.recall:
+        warn(f"The descent ended with a recall of only {recall:.6f}, so all vectors are compared", stacklevel=2)
+        findings, recall = _completed(points, threshold, tile_points), 1.0
     labels = label_classes(points.select("key", "copies", "first_id"), findings)
     component = F.coalesce("component_id", "vec_id")
     return attach(rows.drop("embedding"), labels, ["key"]).select(

@@ -9,15 +9,13 @@ Vectors travel as half-precision *sketches*, so similarities here are off by up
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 from math import acos, ceil, log2, pi
-from warnings import warn
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corretaje.llm.arrays import (
@@ -33,7 +31,7 @@ from corretaje.llm.arrays import (
     to_lists,
 )
 from corretaje.llm.tasks import Columns, map_batches, map_groups
-from corretaje.operators.joins import attach
+from corretaje.operators.joins import attach, matching
 from corretaje.sources.workspace import materialize_step
 
 SKETCH = np.float16
@@ -44,8 +42,10 @@ SKETCH_ERROR = 0.0011
 _LISTED, _OFFERED, _BRIDGE = range(3)
 # How many neighbours that are no links a vector is offered from one group.
 _OFFERS = 3
-_ROWS_AT_ONCE = 2000
-_PROBES_AT_ONCE = 2000
+_ROWS_AT_ONCE = 500
+# The audit compares about so many probes with so many points in one cell.
+_PROBES_AT_ONCE = 8000
+_POINTS_AT_ONCE = 8000
 _OFFER = "key long, other long, similarity float, kind int"
 _GRAPH = (
     "key long, neighbours array<struct<other:long,similarity:float,is_new:boolean>>, bridges array<long>, "
@@ -58,7 +58,7 @@ class Descent:
     """The effort of the search.
 
     Lists start with `neighbours` entries and grow to `max_neighbours`. A vector with that many links is *crowded*, and
-    its links are left to an exact comparison. Seeding uses `tables` sets of hyperplanes, with buckets of about
+    links among such vectors are counted, not listed. Seeding uses `tables` sets of hyperplanes, with buckets of about
     `bucket_size`. One vector in `probe_every`, and at least `probes`, is compared with all others. The search ends once
     the crowded and the uncrowded probes each have `recall` of all their links and a pass adds less than `tolerance` to
     the links. A pass seeds afresh if it starts below that recall, or if a lone pair has had a smaller chance to meet.
@@ -119,8 +119,11 @@ def _neighbour_groups(graph: DataFrame, descent: Descent) -> DataFrame:
     edges = open_lists.select("key", F.inline("neighbours"))
     nearest = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("similarity"), "key"))
     listing = edges.withColumn("place", nearest).where(F.col("place") <= descent.neighbours)
+    # A crowded vector takes no offers, but shows its neighbours to those that have newly found it.
+    found = matching(graph.where(F.col("links") == descent.max_neighbours), listing.where("is_new"), {"other": "key"})
     return (
-        edges.select(F.col("key").alias("group"), F.col("other").alias("key"), "is_new")
+        edges.union(found.select("key", F.inline("neighbours")))
+        .select(F.col("key").alias("group"), F.col("other").alias("key"), "is_new")
         .union(listing.select("other", "key", "is_new"))
         .union(open_lists.select("key", "key", F.lit(False)))
     )
@@ -204,8 +207,7 @@ def _units(points: pa.RecordBatch | pa.Table, rows: np.ndarray, size: int) -> np
     return values.to_numpy().reshape(-1, size)
 
 
-def _probe_links(block: Broadcast, threshold: float, batch: pa.RecordBatch) -> Iterator[Columns]:
-    probes = block.value
+def _probe_links(probes: pa.Table, batch: pa.Table, threshold: float) -> Columns:
     by_size = {vectors.shape[1]: (rows, vectors) for rows, vectors in _matrices(probes["sketch"])}
     keys, (listed, due) = probes["key"].to_numpy(), np.zeros((2, len(probes)), np.int64)
     other_keys, copies = fields(batch, "key", "copies")
@@ -219,25 +221,38 @@ def _probe_links(block: Broadcast, threshold: float, batch: pa.RecordBatch) -> I
                 linked = near & (_units(probes, rows, size) @ _units(batch, others, size).T >= threshold)
                 listed[rows] += np.count_nonzero(near, axis=1)
                 due[rows] += linked @ copies[others]
-    yield keys[listed > 0], listed[listed > 0], due[listed > 0]
+    return keys[listed > 0], listed[listed > 0], due[listed > 0]
 
 
-def _true_links(points: DataFrame, probes: int, threshold: float) -> DataFrame:
+def _probe_cells(threshold: float, cells: pa.Table) -> Iterator[Columns]:
+    for start, end in pairwise(runs(cells["cell"].to_numpy()).tolist()):
+        is_probe = cells["is_probe"][start:end].to_numpy()
+        if is_probe.any() and not is_probe.all():
+            sides = (cells[start:end].filter(side).combine_chunks() for side in (is_probe, ~is_probe))
+            yield _probe_links(*sides, threshold)
+
+
+def _true_links(points: DataFrame, count: int, probes: int, threshold: float) -> DataFrame:
     """By brute force, the points `near` each probe by their sketches, and the rows that it is `due` to link to.
 
-    Keys are hashes, so the first are a sample. They are sent to the executors in blocks of a bounded size.
+    Keys are hashes, so the lowest are a sample. Each block of probes meets each block of points, all in one job.
     """
-    spark, schema = points.sparkSession, "key long, near long, due long"
-    unprobed, parts = points, [spark.createDataFrame([], schema).limit(0)]
-    for done in range(0, probes, _PROBES_AT_ONCE):
-        chosen = unprobed.orderBy("key").limit(min(probes - done, _PROBES_AT_ONCE)).toArrow()
-        block = spark.sparkContext.broadcast(chosen)
-        counts = map_batches(points, partial(_probe_links, block, threshold), schema)
-        totals = counts.groupBy("key").agg(F.sum("near").alias("near"), F.sum("due").alias("due"))
-        parts.append(materialize_step(totals.where(F.col("due") > 0)))
-        block.unpersist()
-        unprobed = points.where(F.col("key") > chosen["key"][-1].as_py())
-    return reduce(lambda first, second: first.union(second), parts)
+
+    def own_block(blocks: int) -> Column:
+        return F.pmod("key", F.lit(blocks))
+
+    def every_block(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    across, down = max(ceil(probes / _PROBES_AT_ONCE), 1), max(ceil(count / _POINTS_AT_ONCE), 1)
+    sample = points.where(F.col("key") / 2.0**64 + 0.5 <= probes / max(count, 1))
+    probing = sample.select("*", F.lit(True), own_block(across), every_block(down))
+    probed = points.select("*", F.lit(False), every_block(across), own_block(down))
+    grid = probing.union(probed).toDF(*points.columns, "is_probe", "x", "y")
+    cells = grid.withColumn("cell", F.col("x") * down + F.col("y"))
+    counts = map_groups(cells, "cell", partial(_probe_cells, threshold), "key long, near long, due long")
+    totals = counts.groupBy("key").agg(F.sum("near").alias("near"), F.sum("due").alias("due"))
+    return materialize_step(totals.where(F.col("due") > 0))
 
 
 def _audit_lists(graph: DataFrame, truth: DataFrame, descent: Descent) -> float:
@@ -258,7 +273,7 @@ def _audit(findings: DataFrame, truth: DataFrame, descent: Descent) -> float | N
 def find_links(
     points: DataFrame, threshold: float, descent: Descent, confirm: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, float | None]:
-    """The findings for distinct points (key, copies, unit, sketch), and their audited recall. Warns if that is too low.
+    """The findings for distinct points (key, copies, unit, sketch), and their audited recall, however low.
 
     A row of the graph has the `key`, its `neighbours`, how many of these are `links`, and `bridges` to keys that it is
     connected to. `confirm` turns the graph into findings, whose `links` add up to the rows that a `key` links to.
@@ -266,7 +281,7 @@ def find_links(
     """
     count, sketches, loose = points.count(), points.select("key", "sketch"), threshold - SKETCH_ERROR
     probes = min(max(descent.probes, ceil(count / descent.probe_every)), count)
-    truth = _true_links(points, probes, threshold)
+    truth = _true_links(points, count, probes, threshold)
     graph, seedings = _refined(sketches, None, _seed_groups(sketches, count, descent, 0), loose, descent), 1
     for turn in range(descent.max_passes + 1):
         is_last = turn == descent.max_passes
@@ -285,6 +300,4 @@ def find_links(
         if is_short:
             groups, seedings = groups.union(_seed_groups(sketches, count, descent, seedings)), seedings + 1
         graph = _refined(sketches, graph, groups, loose, descent)
-    if is_short:
-        warn(f"The neighbour graph has a recall of only {recall:.3f} after {descent.max_passes} passes", stacklevel=2)
     return findings, 1.0 if recall is None and probes == count else recall

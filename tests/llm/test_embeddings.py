@@ -1,8 +1,11 @@
+import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from corretaje.llm import embeddings
 from corretaje.llm.embeddings import near_duplicate_vectors
 from corretaje.llm.nn_descent import Descent
 from corretaje.llm.queries import near_duplicate_embeddings
@@ -39,13 +42,25 @@ def test_pairs_chains_and_crowds_equal_brute_force(spark):
     assert all(row.kept == (row.vec_id == row.component_id) and row.audited_recall > 0.99 for row in found)
 
 
+def test_a_tight_crowd_is_only_counted_and_the_chain_that_hangs_on_it_is_not_tiled(spark, monkeypatch):
+    random, tiled, compare = np.random.default_rng(15), [], embeddings._tiled_findings
+    chain = [np.eye(48)[0]]
+    for step in random.normal(size=(300, 48)):
+        step -= step @ chain[-1] * chain[-1]
+        chain.append(0.93 * chain[-1] + np.sqrt(1 - 0.93**2) * step / np.linalg.norm(step))
+    vectors = np.concatenate([chain, chain[0] + 0.002 * random.normal(size=(500, 48))])
+
+    monkeypatch.setattr(embeddings, "_tiled_findings", lambda *given: tiled.append(given[0]) or compare(*given))
+    assert [(row.component_id, row.n_links) for row in searched(spark, vectors)] == brute_force(vectors)
+    assert Counter(values(tiled[-1], "shell")) == {0: 501, 1: 1}
+
+
 def test_the_descent_recovers_what_poor_seeds_miss_and_the_audit_knows(spark):
     random = np.random.default_rng(12)
     vectors = np.repeat(random.normal(size=(40, 32)), 25, axis=0) + 0.15 * random.normal(size=(1000, 32))
     due = sum(links for _, links in brute_force(vectors))
 
-    with pytest.warns(UserWarning, match="recall of only"):
-        seeded = searched(spark, vectors, descent=Descent(tables=3, bucket_size=2, max_passes=0))
+    seeded = searched(spark, vectors, descent=Descent(tables=3, bucket_size=2, max_passes=0, recall=0))
     share = sum(row.n_links for row in seeded) / due
     assert share < 0.5 and seeded[0].audited_recall == pytest.approx(share, abs=0.05)
     descended = searched(spark, vectors, descent=Descent(tables=3, bucket_size=2, recall=0, tolerance=0.05))
@@ -58,22 +73,25 @@ def test_links_between_two_crowds_are_audited_and_sought(spark):
     centres = np.concatenate([np.array([[1, 0], [np.cos(angle), np.sin(angle)]]) @ plane.T for plane in planes])
     vectors = np.repeat(centres, 70, axis=0) + 1e-5 * random.normal(size=(16 * 70, 32))
 
-    with pytest.warns(UserWarning, match="recall of only"):
-        seeded = searched(spark, vectors, descent=Descent(tables=1, max_passes=0))
+    seeded = searched(spark, vectors, descent=Descent(tables=1, max_passes=0, recall=0))
     assert seeded[0].audited_recall == pytest.approx(np.mean([row.n_links / 139 for row in seeded]))
     found = searched(spark, vectors, descent=Descent(tables=1))
     assert [(row.component_id, row.n_links) for row in found] == brute_force(vectors)
 
 
-def test_probes_grow_with_the_table_and_no_link_among_them_proves_nothing(spark, monkeypatch):
+def test_probes_grow_with_the_table_and_a_short_search_is_completed(spark, monkeypatch):
     monkeypatch.setattr("corretaje.llm.nn_descent._PROBES_AT_ONCE", 150)
+    monkeypatch.setattr("corretaje.llm.nn_descent._POINTS_AT_ONCE", 110)
     random = np.random.default_rng(14)
     lone = random.normal(size=(360, 32))
     vectors = np.concatenate([lone, lone[:40] + 0.2 * random.normal(size=(40, 32))])
     descent = Descent(tables=1, bucket_size=2, probes=1, probe_every=1, max_passes=0)
-    with pytest.warns(UserWarning, match="recall of only"):
-        found = searched(spark, vectors, descent=descent)
+    found = searched(spark, vectors, descent=replace(descent, recall=0))
     assert found[0].audited_recall == pytest.approx(sum(row.n_links for row in found) / 80)
+
+    with pytest.warns(UserWarning, match=re.escape(f"recall of only {found[0].audited_recall:.6f}")):
+        completed = searched(spark, vectors, descent=descent, tile_points=150)
+    assert [(row.component_id, row.n_links) for row in completed] == brute_force(vectors)
     assert searched(spark, lone, descent=Descent(probes=1, max_passes=0))[0].audited_recall is None
 
 
