@@ -1,33 +1,52 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but the last return
-documents again.
+documents again, with every column that they came with, whatever its name. Every stage reads whole texts, however long,
+and gives an empty result for an empty table.
 """
 
+from warnings import warn
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corretaje.llm.jaccard import drop_near_duplicates
 from corretaje.llm.language import identify_language
+from corretaje.llm.packing import sequences
 from corretaje.llm.passages import remove_repeated_passages
-from corretaje.llm.queries import learn_languages, packing_manifest, read_table
+from corretaje.llm.queries import END_OF_DOCUMENT, learn_languages, packed_pieces, read_table
 from corretaje.llm.tasks import boxed, unboxed
-from corretaje.sources.workspace import materialize_step
+from corretaje.sources.workspace import materialized
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fit none of the languages in the corpus's own labels, and those without a letter."""
-    identified = identify_language(boxed(docs, text=F.col("text")), learn_languages(docs))
-    return unboxed(identified.where(~F.col("rejected")))
+    """Drop the documents that fit none of the languages in the corpus's own labels, and those without a letter.
+
+    Null and empty texts have none. A document with a null id or label is judged but not learnt from, repeated rows
+    share their fate, and a tie between languages drops nothing. If no language can be learnt, there is nothing to judge
+    by: the stage warns, and keeps every document that has a letter.
+    """
+    learnt = learn_languages(docs)
+    if not learnt.languages and not docs.isEmpty():
+        warn("No language could be learnt from `lang`, so no document is dropped for its language", stacklevel=2)
+    identified = identify_language(boxed(docs, text=F.col("text")), learnt)
+    return unboxed(identified.where(~F.col("rejected") if learnt.languages else F.col("characters") > 0))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Repeated rows are copies, null ids come last, and of tied ids one row stays. Texts without a word all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages from all but the first document that has them, and drop the documents that this empties."""
+    """Cut long passages from all but the first document that has them, and drop the documents that this empties.
+
+    Null ids come last and tied ones go by a hash of the text. Repeated rows are one document, and null, empty and short
+    texts stay as they are. `n_chars` is counted again.
+    """
     texts = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     # The box keeps the other columns safe from the operator's own. It need not carry a second copy of the text.
     cut = remove_repeated_passages(texts.withColumn("row", F.col("row").withField("text", F.lit(""))))
@@ -36,8 +55,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence."""
-    return packing_manifest(docs)
+    """Tokenize the documents, and return each piece with its place in a sequence and its `ids`.
+
+    A null or empty text is just the end id. Every row gives pieces of its own, also if it is repeated or its id is
+    null, and pieces of one length are placed in the order of a hash. Other columns are ignored.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -48,9 +71,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each result is written to shared storage and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`. Each result is written to shared storage and read again.
+
+    Returns the packed pieces. Given an `out_dir`, two new tables there outlast the session: `sequences`, padded with
+    the end id and ready for training, and `pieces`, which tells where in them each document lies.
+    """
+    rows = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_step(stage(spark, docs, sf_dir))
-    return docs
+        rows = materialized(stage)(spark, rows, sf_dir)
+    if out_dir:
+        sequences(rows, pad_id=END_OF_DOCUMENT).write.parquet(f"{out_dir}/sequences")
+        rows.drop("ids").write.parquet(f"{out_dir}/pieces")
+    return rows

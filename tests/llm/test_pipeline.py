@@ -1,12 +1,17 @@
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from corretaje.llm.queries import PACKING_TOKENIZER
-from corretaje.llm.vocabularies import library_encoder, load_tokenizer, read_vocabulary
+from corretaje.llm.vocabularies import ID_TYPE, library_encoder, load_tokenizer, read_vocabulary
+from tests.llm.texts import CLASHING
+
+# Besides the usual ones, the names of the columns that the stages' operators add.
+EXTRA = [*CLASHING, "score", "rejected", "component_id", "removed_words", "rank", "length", "ids"]
 
 
 @pytest.fixture
@@ -31,23 +36,41 @@ def test_each_stage_takes_effect(spark, sample, sample_texts, tmp_path, stage_in
     # Copies, excerpts and texts in no known language, made up for the test.
     planted = [original, original, original + " the", f"{before}\n{original}\n{after}", " ".join(original.split()[:70])]
     planted += [None, "", "1 2 3", "слово " * 50]
+    planted.append(" ".join(random.choices(sample_texts[253].split(), k=200_000)))
     table = pq.read_table(f"{sample}/documents.parquet")
     added = [{"doc_id": 2000 + n, "text": text, "n_chars": len(text or "")} for n, text in enumerate(planted)]
     table = pa.concat_tables([table, pa.Table.from_pylist([*added, added[0]], table.schema)])
-    pq.write_table(table.append_column("score", table["doc_id"]), tmp_path / "documents.parquet")
+    widened = pa.table([*table.columns, *[table["doc_id"]] * len(EXTRA)], [*table.column_names, *EXTRA])
+    pq.write_table(widened, tmp_path / "documents.parquet")
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert all(docs.column_names == [*table.column_names, "score"] for docs in stage_inputs)
+    pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert all(docs.column_names == widened.column_names for docs in stage_inputs)
     ids = [docs["doc_id"].to_pylist() for docs in stage_inputs]
-    assert [[n - 2000 for n in kept if n >= 2000] for kept in ids[1:]] == [[0, 0, 1, 2, 3, 4], [0, 3, 4], [0, 3]]
+    survivors = [[n - 2000 for n in kept if n >= 2000] for kept in ids[1:]]
+    assert survivors == [[0, 0, 1, 2, 3, 4, 9], [0, 3, 4, 9], [0, 3, 9]]
     assert len(ids[1]) > 0.98 * len(sample_texts)
 
     final = stage_inputs[-1].to_pylist()
-    assert final[-1]["text"] == f"{before}\n{after}"
-    assert all(row["n_chars"] == len(row["text"]) and row["score"] == row["doc_id"] for row in final)
+    assert final[-2]["text"] == f"{before}\n{after}"
+    assert all(row["n_chars"] == len(row["text"]) and row[name] == row["doc_id"] for row in final for name in EXTRA)
     encoded = library_encoder(load_tokenizer(read_vocabulary(PACKING_TOKENIZER)))([row["text"] for row in final])
     assert {piece.doc_id: piece.doc_tokens - 1 for piece in pieces} == dict(zip(ids[-1], map(len, encoded)))
 
+    saved = {name: pq.read_table(tmp_path / "out" / name).to_pylist() for name in ("pieces", "sequences")}
+    built = {row["sequence_id"]: np.frombuffer(row["ids"], ID_TYPE).tolist() for row in saved["sequences"]}
+    read_back = {doc_id: [] for doc_id in ids[-1]}
+    for piece in sorted(saved["pieces"], key=lambda piece: piece["start"]):
+        read_back[piece["doc_id"]] += built[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+    decode = load_tokenizer(read_vocabulary(PACKING_TOKENIZER)).decode
+    assert [decode(tokens[:-1], False) for tokens in read_back.values()] == [row["text"] for row in final]
+
+
+def test_a_corpus_without_labels_is_not_thrown_away(spark):
+    rows = [(1, "some words", None), (None, "more words", None), (2, None, None), (3, "1 2 3", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    with pytest.warns(UserWarning, match="No language"):
+        assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == rows[:2]
+
 
 def test_an_empty_corpus_gives_no_sequences(spark, sample, tmp_path):
     pq.write_table(pq.read_schema(f"{sample}/documents.parquet").empty_table(), tmp_path / "documents.parquet")
