@@ -16,6 +16,9 @@ from corretaje.sources.workspace import materialize
 # Columns that both sides have, or for each key column of the lookup side the value that it must equal.
 JoinKeys = Sequence[str] | Mapping[str, ColumnOrName]
 
+# One task makes this many copies of a row at a time.
+COPIES_AT_ONCE = 1000
+
 
 def attach(
     rows: DataFrame,
@@ -87,6 +90,18 @@ def flag_matching(rows: DataFrame, other: DataFrame, on: JoinKeys, flag: str) ->
     return attach(rows, marked, on).withColumn(flag, holds(F.col(flag)))
 
 
+def repeated(rows: DataFrame, copies: str, spread_by: str) -> DataFrame:
+    """Each row as many times as its positive `copies` says, for a join that was made on counts of equal rows.
+
+    Adaptive execution finds a hot key by its compressed bytes, and equal rows have next to none, so it never splits
+    them. Here they are made last, in lots that are dealt to all tasks.
+    """
+    lots = rows.withColumn("_made", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_AT_ONCE))))
+    size = F.least(F.col(copies) - F.col("_made"), F.lit(COPIES_AT_ONCE)).cast("int")
+    dealt = lots.repartition(spread_by, "_made")
+    return dealt.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop(copies, "_made", "_copy")
+
+
 def surely_not_matching(rows: DataFrame, other: DataFrame, on: Sequence[str], unknown_in: Collection[str]) -> DataFrame:
     """SQL's NOT IN over several columns: a null on either side may stand for any value.
 

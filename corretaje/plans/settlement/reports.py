@@ -10,7 +10,7 @@ from corretaje.functions import holds, mapped
 from corretaje.functions.amounts import MONEY_TOTAL, total
 from corretaje.functions.dates import Months, instant
 from corretaje.functions.text import full_name
-from corretaje.operators.joins import attach, flag_matching, matching
+from corretaje.operators.joins import attach, flag_matching, matching, repeated
 from corretaje.plans.commissions.statistics import commissions
 from corretaje.sources.back_office import of_kind
 from corretaje.sources.catalog import currencies, live_entries, of_months, periods
@@ -44,7 +44,7 @@ def _payments(documents: DataFrame, catalog: DataFrame, months: Months) -> DataF
 
 def _deposits(documents: DataFrame) -> DataFrame:
     regular = of_kind(documents, codes.DEPOSIT).where(F.col("concepto") != MANUAL_ADJUSTMENTS)
-    return regular.select("iddoc", F.col("genericattribute1").alias("mark"))
+    return regular.select("iddoc", holds(F.col("genericattribute1") == FOREIGN_MARK).alias("is_foreign"))
 
 
 def backed_payments(documents: DataFrame, catalog: DataFrame, months: Months = None) -> DataFrame:
@@ -53,7 +53,10 @@ def backed_payments(documents: DataFrame, catalog: DataFrame, months: Months = N
 
 
 def traced_payments(documents: DataFrame, agents: DataFrame, catalog: DataFrame, months: Months = None) -> DataFrame:
-    """Each payment once per regular deposit. The whole amount shows on each row, so it must not be summed."""
+    """Each payment once per regular deposit. The whole amount shows on each row, so it must not be summed.
+
+    A payment's deposits pass through the joins as counts, so one with very many does not hold up a task.
+    """
     payees = agents.select(
         "positionseq",
         F.col("positionname").alias("mediador"),
@@ -68,11 +71,11 @@ def traced_payments(documents: DataFrame, agents: DataFrame, catalog: DataFrame,
     routes = of_kind(catalog, "PAYMETHOD").select("codigo", "name").toDF("method", "route")
     companies = of_kind(catalog, "COMPANY").select("idpais", F.col("name").alias("idsociedad"))
 
-    payer_country = F.when(F.col("mark") == FOREIGN_MARK, FOREIGN_PAYER_COUNTRY).otherwise(F.col("cod_pais"))
+    payer_country = F.when(F.col("is_foreign"), FOREIGN_PAYER_COUNTRY).otherwise(F.col("cod_pais"))
     route = F.when(F.col("businessunit") == "Portugal", PORTUGAL_ROUTE).otherwise(F.col("route"))
-    return (
-        _payments(documents, catalog, months)
-        .join(_deposits(documents), "iddoc")
+    deposits = _deposits(documents).groupBy("iddoc", "is_foreign").count()
+    traced = (
+        attach(_payments(documents, catalog, months), deposits, ["iddoc"], "inner")
         .join(payees, "positionseq", "left")
         .join(concepts, "concepto", "left")
         .join(currencies(catalog), "unittypeforvalue", "left")
@@ -92,8 +95,10 @@ def traced_payments(documents: DataFrame, agents: DataFrame, catalog: DataFrame,
             "idsociedad",
             F.concat(F.lit(TERMS_PREFIX), route).alias("cond_pago"),
             route.alias("viapago"),
+            "count",
         )
     )
+    return repeated(traced, "count", spread_by="iddoc")
 
 
 def items(documents: DataFrame, catalog: DataFrame, months: Months = None) -> DataFrame:

@@ -89,6 +89,15 @@ def test_the_provisional_settlement_can_be_limited_to_a_month(spark, open_period
     assert values(queries.provisional_settlement(spark, open_period, months=[SEPTEMBER]), "iddoc") == [7, 7]
 
 
+def test_a_payment_with_a_third_of_all_deposits_is_spread_over_the_tasks(spark, tables, settings):
+    ordinary = [row for number in range(1, 40_001) for row in payment(number, number % 500, "OTROS", 1)]
+    header, deposit = payment(0, 1, "OTROS", 1)
+    data = tables(modificar_mediador=[{}] * 500, liquidaciones=[*ordinary, header, *[deposit] * 20_500])
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = values(queries.provisional_settlement(spark, data).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 60_500 and max(sizes) < 12_000
+
+
 def test_every_issued_document_balances_on_damaged_tables(spark, scrambled):
     issued = queries.settle_open_period(spark, scrambled)
     stored = BackOffice(spark, scrambled).documents
