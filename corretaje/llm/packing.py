@@ -29,8 +29,8 @@ from corretaje.operators.ordering import number_within
 from corretaje.sources.workspace import materialize
 
 WINDOW = 2048
-# The pieces of one length are numbered in this many lanes, so that a frequent length is not the work of one task.
-LANES = 32
+# The pieces of one length are numbered in lanes of about this size, so that a frequent length is not one task's work.
+TOKENS_PER_LANE = 500_000
 
 
 @lru_cache(maxsize=1)
@@ -64,7 +64,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: i
 
 def _stored(pieces: DataFrame) -> DataFrame:
     length, mixing = F.coalesce("length", F.lit(0)), F.xxhash64("doc_id", "start")
-    return materialize(boxed(pieces, length=length, mixing=mixing)).withColumn("lane", F.pmod("mixing", F.lit(LANES)))
+    return materialize(boxed(pieces, length=length, mixing=mixing))
 
 
 def _plan(stored: DataFrame, window: int, max_padding: float) -> Plan:
@@ -110,17 +110,21 @@ def _places(plan: Plan) -> list[tuple]:
     return places
 
 
-def _numbered(stored: DataFrame) -> DataFrame:
-    """Add each piece's `number` among those of its length. The broadcast has at most LANES rows per valid length."""
-    lane = ["length", "lane"]
+def _numbered(stored: DataFrame, plan: Plan) -> DataFrame:
+    """Add each piece's `number` among those of its length."""
+    tokens = np.zeros(plan.window + 1, np.int64)
+    for parts, count in plan.cuts.items():
+        tokens[sum(parts)] += sum(parts) * count
+    n_lanes = F.from_json(F.lit(str((tokens // TOKENS_PER_LANE + 1).tolist())), "array<bigint>")[F.col("length")]
+    stored, lane = stored.withColumn("lane", F.pmod("mixing", n_lanes)), ["length", "lane"]
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = stored.groupBy(lane).count().select(*lane, before.alias("before"))
     within_lane = number_within(stored, lane, ["mixing"], "number")
-    return within_lane.join(F.broadcast(lanes), lane).withColumn("number", F.col("before") + F.col("number"))
+    return within_lane.join(lanes, lane).withColumn("number", F.col("before") + F.col("number"))
 
 
 def _placed(stored: DataFrame, plan: Plan) -> DataFrame:
-    numbered = _numbered(stored)
+    numbered = _numbered(stored, plan)
     placed = _by_number(_cut(numbered, plan) if plan.cut_lengths else numbered, _places(plan), "times", "position")
     return unboxed(
         placed,
