@@ -54,7 +54,7 @@ def all_pairs(found) -> list[tuple]:
 def test_the_range_search_finds_exactly_the_vectors_in_range(surplus, deficit):
     random = Random(1)
     sides = [np.unique(letter_counts(letters(random_words(random, "abcdefé", n, 400))), axis=0) for n in (5, 6)]
-    vectors = np.concatenate(sides)
+    vectors = np.concatenate(sides).astype(np.int16)
     points = Planes.dividing(vectors).points(vectors)
     vectors, tree = vectors[np.argsort(points)], tight_tree(np.sort(points))
     more = (vectors[:, None] - vectors).clip(min=0).sum(axis=2)
