@@ -38,25 +38,29 @@ def from_files(patterns: Sequence[str], file_name: str = "batchname") -> Column:
     return any_of(like(file_name, pattern) for pattern in patterns)
 
 
-def _tally(table: str, before: DataFrame, after: DataFrame, weight: Column) -> DataFrame:
-    """One row, also for an empty table. The same aggregation counts both states."""
-    remaining = after.select(weight.alias("n_after"), F.lit(0).alias("n_before"), "batchname")
-    both = remaining.union(before.select(F.lit(0), weight, F.lit(None)))
-    n_before, n_after = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_before", "n_after"))
+def _tally(table: str, deleted: DataFrame, after: DataFrame, weight: Column) -> DataFrame:
+    """One row, also for an empty table. The same aggregation counts both sets of rows."""
+    remaining = after.select(weight.alias("n_after"), F.lit(0).alias("n_deleted"), "batchname")
+    both = remaining.union(deleted.select(F.lit(0), weight, F.lit(None)))
+    n_deleted, n_after = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_deleted", "n_after"))
     return both.agg(
         F.lit(table).alias("table_name"),
-        n_before.alias("n_before"),
-        (n_before - n_after).alias("n_deleted"),
+        (n_deleted + n_after).alias("n_before"),
+        n_deleted.alias("n_deleted"),
         n_after.alias("n_after"),
         F.count_distinct(F.when(F.col("n_after") > 0, F.col("batchname"))).alias("n_batches_after"),
     )
 
 
-def purge_counts(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, its rows before and after a purge and the files that remain. Nested assignments count as a table."""
+def purge_counts(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], purged: Column) -> DataFrame:
+    """Per table, its rows before and after a purge and the files that remain. Nested assignments count as a table.
+
+    A row that the purge brought back from history counts as having been there before.
+    """
     tallies = []
     for table in before:
-        old, new = (rows[table].withColumnRenamed("modif_source", "batchname") for rows in (before, after))
+        sides = before[table].where(purged), after[table]
+        old, new = (rows.withColumnRenamed("modif_source", "batchname") for rows in sides)
         tallies.append(_tally(table, old, new, F.lit(1)))
         if "assignments" in old.columns:
             tallies.append(_tally("assignments", old, new, F.array_size("assignments.setnumber")))

@@ -141,10 +141,10 @@ def _deletion(office: BackOffice, table: Table, condition: Column) -> Change:
     return replace(table.name, delete_where(office.read(table), condition))
 
 
-def _purge(office: BackOffice, tables: Sequence[Table], changes: Sequence[Change]) -> DataFrame:
+def _purge(office: BackOffice, tables: Sequence[Table], condition: Column, changes: Sequence[Change]) -> DataFrame:
     before = {table.name: office.read(table) for table in tables}
     office.warehouse.publish(*changes)
-    return loads.purge_counts(before, {name: office.warehouse.read(name) for name in before})
+    return loads.purge_counts(before, {name: office.warehouse.read(name) for name in before}, condition)
 
 
 def purge_batch(
@@ -163,7 +163,7 @@ def purge_batch(
     sources = [schemas.RECEIPTS, schemas.MOVEMENTS, schemas.LINES]
     first_states = [_deletion(office, table, purged) for table in sources if table.name not in office.warehouse]
     withdrawal = Withdrawal(office, patterns, Reach.EVERY_TABLE)
-    return _purge(office, [*sources, schemas.TRANSACTIONS], [*first_states, *withdrawal.changes])
+    return _purge(office, [*sources, schemas.TRANSACTIONS], purged, [*first_states, *withdrawal.changes])
 
 
 def purge_line(
@@ -171,7 +171,8 @@ def purge_line(
 ) -> DataFrame:
     """Clear a line of business from the portfolio and its feed, ahead of a new initial load. Returns the counts."""
     office, tables = BackOffice(spark, data_dir, out_dir), [schemas.PORTFOLIO, schemas.MOVEMENTS]
-    return _purge(office, tables, [_deletion(office, table, F.col("ramo") == line) for table in tables])
+    of_line = F.col("ramo") == line
+    return _purge(office, tables, of_line, [_deletion(office, table, of_line) for table in tables])
 
 
 def lay_out_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

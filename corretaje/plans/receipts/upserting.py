@@ -12,7 +12,9 @@ from corretaje.functions import holds
 from corretaje.functions.dates import instant
 from corretaje.operators.edits import checksum
 from corretaje.operators.joins import flag_matching, measured_keys, not_matching
+from corretaje.operators.ordering import highest_key
 from corretaje.operators.partitions import Partitions
+from corretaje.plans.staging.store import RELOAD_NUMBER, history_of
 from corretaje.sources.schemas import RECEIPTS
 from corretaje.sources.warehouse import Change, append, run_part
 from corretaje.sources.workspace import materialize
@@ -45,19 +47,26 @@ def of_new_rows(receipts: Partitions, load: DataFrame) -> Reload:
 
 
 def upsert(receipts: Partitions, reload: Reload) -> list[Change]:
-    """The changes that delete what the load sends again, add what is missing of it, and record both numbers."""
+    """The changes that delete what the load sends again, add what is missing of it, and record both numbers.
+
+    The deleted rows are kept aside, so that they can come back if the load is purged.
+    """
+    warehouse, replaced = receipts.warehouse, history_of(RECEIPTS.name)
+    number = 1 + (highest_key(warehouse.read(replaced).select(RELOAD_NUMBER)) if replaced in warehouse else 0)
     keys, is_replaced = measured_keys(reload.rows, RECEIPT_KEY), F.col("is_resent") & ~F.col("is_loaded")
 
     def judged(rows: DataFrame) -> DataFrame:
         return flag_matching(reload.flag(rows), keys, RECEIPT_KEY, "is_resent")
 
     touched = receipts.near(keys).with_rows(lambda rows: judged(rows).where(is_replaced))
-    changes = [touched.replaced_by(judged(touched.rows).where(~is_replaced))]
+    rows = judged(touched.rows)
+    deleted = materialize(rows.where(is_replaced).select(*RECEIPTS.columns, F.lit(number).alias(RELOAD_NUMBER)))
+    changes = [touched.replaced_by(rows.where(~is_replaced)), append(replaced, deleted)]
     if reload.unstored is not None:
         changes.append(receipts.appended(reload.unstored))
     # A rerun has nothing left to delete, so the counts of the first run stand.
-    if not receipts.warehouse.has_part(RELOAD_COUNTS, reload.name):
-        deleted = judged(touched.rows).agg(F.count_if(is_replaced).alias("n_deleted"))
-        counts = deleted.withColumns({"n_appended": reload.rows.agg(F.count("*")).scalar(), "load": F.lit(reload.name)})
+    if not warehouse.has_part(RELOAD_COUNTS, reload.name):
+        appended = {"n_appended": reload.rows.agg(F.count("*")).scalar(), "load": F.lit(reload.name)}
+        counts = deleted.agg(F.count("*").alias("n_deleted")).withColumns(appended)
         changes.append(append(RELOAD_COUNTS, counts, part=reload.name))
     return changes

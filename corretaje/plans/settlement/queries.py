@@ -198,7 +198,8 @@ def accounting_extract(
 
 def overdue_instalments(spark: SparkSession, data_dir: str, *, due_before: date = _DUE_BEFORE) -> DataFrame:
     """Instalments that fell due before a day and are still unpaid."""
-    return instalments.current_instalments(BackOffice(spark, data_dir).lines).where(instalments.is_overdue(due_before))
+    current = instalments.current_instalments(BackOffice(spark, data_dir).lines)
+    return current.where(instalments.is_overdue(due_before)).drop("batchname")
 
 
 def reload_instalments(

@@ -40,6 +40,9 @@ BY_LOAD = "load_transactions"
 BY_INSERT = "stage_transactions"
 BY_ASSIGNING = "stage_assignments"
 
+# In the history of the receipts: which reload replaced a row, counted from 1.
+RELOAD_NUMBER = "reload_number"
+
 
 def history_of(table: str) -> str:
     return f"{table}_hist"

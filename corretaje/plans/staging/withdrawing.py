@@ -11,19 +11,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corretaje.codes import TRANSACTION_KEY
+from corretaje.codes import RECEIPT_KEY, TRANSACTION_KEY
 from corretaje.functions import holds
-from corretaje.operators.joins import attach, flag_matching, matching, measured_keys
+from corretaje.operators.joins import attach, flag_matching, matching, measured_keys, not_matching
 from corretaje.operators.maintenance import delete_rows, is_backup
 from corretaje.operators.ordering import next_within
-from corretaje.operators.partitions import Partitions
+from corretaje.operators.partitions import Layout, Partitions, partitions_of
 from corretaje.plans.operations.loads import from_files
 from corretaje.plans.staging import store
 from corretaje.plans.staging.archiving import PROCESS, assignments_of
-from corretaje.plans.staging.store import ASSIGNMENTS, CLAIMS, RECEIPT_VERSIONS, history_of
+from corretaje.plans.staging.store import ASSIGNMENTS, CLAIMS, RECEIPT_VERSIONS, RELOAD_NUMBER, history_of
 from corretaje.plans.staging.tables import STAGED_TRANSACTIONS
 from corretaje.sources.back_office import BackOffice
-from corretaje.sources.schemas import TRANSACTIONS
+from corretaje.sources.schemas import RECEIPTS, TRANSACTIONS
 from corretaje.sources.warehouse import Change, append
 from corretaje.sources.workspace import materialize
 
@@ -90,6 +90,8 @@ class Withdrawal:
                 self._withdraw_versions(is_withdrawn)
         if reach >= Reach.EVERY_TABLE:
             self._delete(store.STAGED_FILES, from_files(patterns, "file_name"))
+            if history_of(RECEIPTS.name) in self._warehouse:
+                self._withdraw_receipts(partitions_of(office, RECEIPTS), is_withdrawn)
             for table in set(self._warehouse) - set(self.deleted):
                 is_record = is_backup(table) or table.startswith("close_")
                 if not is_record and "batchname" in self._warehouse.read(table, ()).columns:
@@ -137,16 +139,25 @@ class Withdrawal:
         return materialize(last.withColumn("is_freed", F.lit(True)))
 
     def _undo_archiving(self, live: Partitions, freed: DataFrame, goes: Column, is_free: Column) -> None:
-        returns = holds(F.col("is_freed") & is_free) & ~goes
-        history = store.by_transaction(self._warehouse, history_of(live.table))
-        touched = history.with_rows(lambda rows: attach(rows, freed, TRANSACTION_KEY).where(goes | returns))
+        """Delete from a table's history what goes, and move back the rows of the `freed` keys that are free."""
+        key, returns = live.layout.key, holds(F.col("is_freed") & is_free) & ~goes
+        history = Partitions.of(self._warehouse, history_of(live.table), Layout(key))
+        touched = history.with_rows(lambda rows: attach(rows, freed, key).where(goes | returns))
         self.deleted[history.table] = touched.rows.where(goes).count() if touched.names else 0
         if touched.names:
-            judged = attach(touched.rows, freed, TRANSACTION_KEY)
+            judged = attach(touched.rows, freed, key)
             self.changes += [touched.replaced_by(judged.where(~goes & ~returns)), live.appended(judged.where(returns))]
             if live.table in _KINDS:
                 self._restored.append(_identified(judged.where(returns), live.table))
 
+    def _withdraw_receipts(self, live: Partitions, is_withdrawn: Column) -> None:
+        """A key that loses all its live rows gets back those that were replaced last."""
+        keys = measured_keys(live.rows.where(is_withdrawn), RECEIPT_KEY)
+        emptied = not_matching(keys, live.near(keys).rows.where(~is_withdrawn), RECEIPT_KEY)
+        replaced = matching(self._warehouse.read(history_of(live.table)).where(~is_withdrawn), emptied, RECEIPT_KEY)
+        last = replaced.groupBy(*RECEIPT_KEY).agg(F.max(RELOAD_NUMBER).alias("last"), F.lit(True).alias("is_freed"))
+        self._undo_archiving(live, materialize(last), is_withdrawn, F.col(RELOAD_NUMBER) == F.col("last"))
+
     def _withdraw_versions(self, is_withdrawn: Column) -> None:
         tables = store.version_tables(self._warehouse)
         gone = {copies.table: copies.rows.where(is_withdrawn).drop(PROCESS) for copies in tables}

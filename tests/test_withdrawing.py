@@ -6,6 +6,7 @@ import pytest
 
 from corretaje.plans.operations.queries import purge_batch
 from corretaje.plans.portfolio.queries import repair_and_requeue
+from corretaje.plans.receipts.queries import reload_receipts
 from corretaje.plans.staging import queries
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.warehouse import Warehouse
@@ -62,6 +63,17 @@ def test_a_purge_reaches_every_table_and_brings_back_what_was_displaced(spark, d
     assert values(published("receipt_versions"), "line_id") == [2]
 
 
+def test_a_purge_brings_back_the_receipts_that_only_its_load_had_replaced(spark, tables, out, published):
+    folder = tables(movimiento_recibos=[receipt(number) for number in (1, 2, 3)])
+    for first_id, (file, numbers) in zip((10, 20, 30), [("early", [3]), ("bad", [1, 2, 3, 4]), ("late", [2])]):
+        rows = in_file(file, *(receipt(number, id=first_id + number) for number in numbers))
+        reload_receipts(spark, folder, out, load=BackOffice(spark, tables(movimiento_recibos=rows)).receipts)
+    counts = purge_batch(spark, folder, out, patterns=["bad"]).where("n_before > 0")
+    assert values(counts, "n_deleted", "n_after") == [(3, 3)]
+    assert values(published("movimiento_recibos"), "id") == [1, 13, 32]
+    assert values(published("movimiento_recibos_hist"), "id") == [2, 3]
+
+
 def test_a_revert_closes_the_chains_and_survives_a_stop(spark, data, out, stop_once, tables_holding):
     lines = [
         *in_file("good", sale("between"), sale("last"), VERSION),
