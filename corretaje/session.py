@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One job generates more classes than the default cache of 100 holds, so repeated steps would be compiled again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Listing a few hundred partitions directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every expression takes longer than running the smaller reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
