@@ -31,6 +31,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def bytes_in(self, name: str) -> int:
+        return self._system.getContentSummary(self._new_path(self._path, name)).getLength()
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

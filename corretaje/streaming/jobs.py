@@ -4,6 +4,8 @@ Running aggregates live in Spark's state store. A table gets only the rows that
 `current`.
 """
 
+from math import inf
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,12 +15,11 @@ from corretaje.codes import RECEIPT_KEY
 from corretaje.functions import any_of
 from corretaje.functions.amounts import total
 from corretaje.operators.joins import matching
-from corretaje.operators.ordering import greatest_per
 from corretaje.plans.operations import chains
 from corretaje.sources.slots import named_credits
 from corretaje.sources.workspace import materialize
 from corretaje.streaming.runner import keep_current, state_partitions
-from corretaje.streaming.sinks import BATCH, BatchTable
+from corretaje.streaming.sinks import BatchTable, KeyedTable
 
 DAILY_LOADS = "daily_loads"
 CURRENT_RECEIPTS = "current_receipts"
@@ -38,9 +39,13 @@ _KEYS = {
 }
 
 
-def current(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """The present state of one of the four tables: each key's row from the last batch that changed it."""
-    return greatest_per(BatchTable(spark, out_dir, table).read(), _KEYS[table], [BATCH]).drop(BATCH, _LONE_ID)
+def _table(spark: SparkSession, out_dir: str, name: str) -> KeyedTable:
+    return KeyedTable(spark, out_dir, name, _KEYS[name])
+
+
+def current(spark: SparkSession, out_dir: str, table: str, as_of_batch: float = inf) -> DataFrame:
+    """The present state of one of the four tables, or the state that an earlier batch left."""
+    return _table(spark, out_dir, table).read(as_of_batch).drop(_LONE_ID)
 
 
 def watch_daily_loads(receipts: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -58,7 +63,7 @@ def watch_daily_loads(receipts: DataFrame, out_dir: str, every: str | None = Non
     )
     # Each state partition writes files for every batch, and a row per day needs few of them whatever the volume.
     with state_partitions(receipts.sparkSession, 2):
-        return keep_current(totals, out_dir, DAILY_LOADS, every)
+        return keep_current(totals, _table(totals.sparkSession, out_dir, DAILY_LOADS), every)
 
 
 def upsert_receipts(receipts: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -75,7 +80,7 @@ def upsert_receipts(receipts: DataFrame, out_dir: str, every: str | None = None)
         .select("*", "latest.*")
         .select(*receipts.columns, "n_copies", _LONE_ID)
     )
-    return keep_current(latest, out_dir, CURRENT_RECEIPTS, every)
+    return keep_current(latest, _table(latest.sparkSession, out_dir, CURRENT_RECEIPTS), every)
 
 
 def _match_states(evidence: DataFrame) -> DataFrame:
@@ -112,7 +117,7 @@ def match_credits(
     both = from_transactions.unionByName(from_credits, allowMissingColumns=True)
     evidence = both.fillna({"is_stored": False, "is_sent": False, "n_credits": 0})
     states = _match_states(evidence.dropna(subset="salestransactionseq"))
-    return keep_current(states, out_dir, CREDIT_MATCHES, every)
+    return keep_current(states, _table(states.sparkSession, out_dir, CREDIT_MATCHES), every)
 
 
 def track_load_chains(records: DataFrame, out_dir: str, every: str | None = None, buckets: int = 8) -> StreamingQuery:
@@ -141,4 +146,4 @@ def track_load_chains(records: DataFrame, out_dir: str, every: str | None = None
         return chains.control_rows(chains.replay(materialize(own)))
 
     both = placed.unionByName(index, allowMissingColumns=True)
-    return keep_current(both, out_dir, CHAIN_CONTROL, every, replay_touched)
+    return keep_current(both, _table(spark, out_dir, CHAIN_CONTROL), every, replay_touched)

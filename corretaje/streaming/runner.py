@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from corretaje.operators.joins import not_matching
 from corretaje.sources.files import file_stamp
 from corretaje.sources.workspace import short_lived_tables
-from corretaje.streaming.sinks import BatchTable
+from corretaje.streaming.sinks import BatchTable, KeyedTable
 
 # Turns one micro-batch into the rows to store for it.
 BatchJob = Callable[[DataFrame], DataFrame]
@@ -39,24 +39,24 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
 
 
 def keep_current(
-    stream: DataFrame, out_dir: str, name: str, every: str | None, job: BatchJob = lambda batch: batch
+    stream: DataFrame, table: KeyedTable, every: str | None, job: BatchJob = lambda batch: batch
 ) -> StreamingQuery:
     """Start adding each batch's changed rows to a table: at an interval, or until the files now there are used up.
 
     When Spark repeats a batch after a stop, the batch's partition tells whether it has taken effect already. It is then
     only computed, so that Spark can save its own state.
     """
-    table = BatchTable(stream.sparkSession, out_dir, name)
 
     def store(batch: DataFrame, number: int) -> None:
-        if number in table:
+        if number in table.changes:
             batch.write.format("noop").mode("append").save()
         else:
             with short_lived_tables():
-                table.add(number, job(batch))
+                table.changes.add(number, job(batch))
+        table.snapshot_if_due(number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/_streams/{name}")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", table.checkpoints)
     return writer.foreachBatch(store).trigger(**trigger).start()
 
 

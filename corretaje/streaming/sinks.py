@@ -1,13 +1,22 @@
 """The tables that streams write: plain partitioned Parquet, with one partition per micro-batch."""
 
+from collections.abc import Sequence
+from math import inf
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corretaje.operators.joins import attach
+from corretaje.operators.ordering import greatest_per
 from corretaje.sources.files import Folder
 
 BATCH = "batch_number"
 
+# A stream asks itself after every so many batches whether a snapshot would pay.
+SNAPSHOT_INTERVAL = 16
+# Listing and opening a batch takes about as long as reading this much.
+OPENING_BYTES = 4 << 20
+
 
 class BatchTable:
     """The folder `<out_dir>/<name>`, with a subfolder `<column>=<number>` per batch. Any Parquet reader can open it."""
@@ -20,16 +29,64 @@ class BatchTable:
         return self._folder.has(f"{self._prefix}{number}")
 
     def __len__(self) -> int:
-        return sum(name.startswith(self._prefix) for name in self._folder.names())
+        return len(self.numbers())
+
+    def numbers(self, up_to: float = inf) -> list[int]:
+        names = (name.removeprefix(self._prefix) for name in self._folder.names() if name.startswith(self._prefix))
+        return sorted(number for number in map(int, names) if number <= up_to)
+
+    def reading_cost(self, numbers: Sequence[int]) -> int:
+        return sum(OPENING_BYTES + self._folder.bytes_in(f"{self._prefix}{number}") for number in numbers)
 
     def folder_of(self, number: int) -> str:
         return f"{self.path}/{self._prefix}{number}"
 
-    def read(self) -> DataFrame:
-        return self._spark.read.parquet(self.path)
+    def read(self, *numbers: int) -> DataFrame:
+        """Some batches, or else all."""
+        return self._spark.read.option("basePath", self.path).parquet(*[*map(self.folder_of, numbers)] or [self.path])
 
     def add(self, number: int, rows: DataFrame, partition_by: str | None = None, **options: str) -> None:
         """Make a batch appear whole or not at all. Until then it has a name that readers skip."""
         draft = f"_draft-{uuid4().hex}"
         rows.write.options(**options).parquet(f"{self.path}/{draft}", partitionBy=partition_by)
         self._folder.finish(draft, f"{self._prefix}{number}")
+
+
+class KeyedTable:
+    """A table with one row per key, stored as the `changes` of each batch and now and then as a whole snapshot.
+
+    A snapshot is taken once the changes since the last one cost more to read than it does. Reading the table thus
+    follows its size and not its history, and all snapshots together cost at most twice what the changes do.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, name: str, key: Sequence[str]):
+        self.changes = BatchTable(spark, out_dir, name)
+        self.snapshots = BatchTable(spark, out_dir, f"{name}_snapshots")
+        self.checkpoints = f"{out_dir}/_streams/{name}"
+        self._key = key
+
+    def read(self, as_of_batch: float = inf) -> DataFrame:
+        """Each key's row from the last batch that changed it. Nulls in a key are equal."""
+        snapshot, later = self._needed_for(as_of_batch)
+        if snapshot and not later:
+            return self.snapshots.read(*snapshot).drop(BATCH)
+        if not later:
+            raise LookupError(f"{self.changes.path} has no batch that early")
+        changed = greatest_per(self.changes.read(*later), self._key, [BATCH])
+        if not snapshot:
+            return changed.drop(BATCH)
+        keys = self.changes.read(*later).select(*self._key).distinct()
+        unchanged = attach(self.snapshots.read(*snapshot), keys, self._key, "left_anti", nulls_equal=True)
+        return changed.unionByName(unchanged).drop(BATCH)
+
+    def snapshot_if_due(self, number: int) -> None:
+        """Call this after a batch is stored, and again if the batch is repeated."""
+        if (number + 1) % SNAPSHOT_INTERVAL == 0:
+            snapshot, later = self._needed_for(number)
+            if self.changes.reading_cost(later) > self.snapshots.reading_cost(snapshot):
+                self.snapshots.add(number, self.read(number).hint("rebalance"))
+
+    def _needed_for(self, batch: float) -> tuple[list[int], list[int]]:
+        """The last snapshot up to a batch, if there is one, and the batches that follow it."""
+        snapshot = self.snapshots.numbers(batch)[-1:]
+        return snapshot, [number for number in self.changes.numbers(batch) if number > max(snapshot, default=-1)]

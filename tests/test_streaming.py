@@ -11,7 +11,7 @@ from corretaje.registry import entry_points
 from corretaje.sources.files import Folder
 from corretaje.sources.schemas import CREDITS, RECEIPTS, RECORDS, TABLES, TRANSACTIONS, Table
 from corretaje.statements import statement_for
-from corretaje.streaming import jobs, queries
+from corretaje.streaming import jobs, queries, sinks
 from corretaje.streaming.runner import arriving_files
 from tests.building import arrow_table, receipt, rows_written, values
 from tests.comparing import assert_same_result
@@ -177,3 +177,44 @@ def test_a_batch_reads_only_its_own_chains_however_long_the_history(landing, out
     jobs.track_load_chains(stream, out).awaitTermination()
     assert read == [2, 100, 100, 100, 3]
     assert values(current(jobs.CHAIN_CONTROL).where("cadena = 'ODL_m'"), "num_fich") == [3]
+
+
+@pytest.mark.parametrize("name", entry_points(queries))
+def test_a_table_is_read_from_its_last_snapshot_even_if_that_was_stopped_once(
+    spark, tiny, out, monkeypatch, for_each_name, name
+):
+    finish, stopped = Folder.finish, set()
+
+    def finish_or_stop(folder, draft, batch):
+        if folder.path.endswith("_snapshots") and folder.path not in stopped:
+            stopped.add(folder.path)
+            raise RuntimeError("stopped on purpose")
+        finish(folder, draft, batch)
+
+    def check(name):
+        query, folder = entry_points(queries)[name], f"{out}/{name}"
+        with pytest.raises(Exception, match="stopped on purpose"):
+            query(spark, tiny, folder, batches=5)
+        result = query(spark, tiny, folder, batches=5)
+        assert_same_result(result, statement_for(query), tiny)
+        opened = {("_snapshots/" in file, Path(file).parent.name) for file in result.inputFiles()}
+        assert opened == {(True, "batch_number=3"), (False, "batch_number=4")}
+
+    monkeypatch.setattr(sinks, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr(Folder, "finish", finish_or_stop)
+    for_each_name(check)
+
+
+def test_a_snapshot_waits_until_the_changes_outweigh_it_and_earlier_states_stay(spark, out, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_INTERVAL", 1)
+    monkeypatch.setattr(sinks, "OPENING_BYTES", 0)
+    table, states = sinks.KeyedTable(spark, out, "numbers", ["key"]), [{}]
+    for number, size in enumerate([5000, 3, 0, 8000, 2]):
+        table.changes.add(number, spark.range(0, size, 1, 1).selectExpr("nullif(id, 0) AS key", f"{number} AS value"))
+        for _ in range(2):
+            table.snapshot_if_due(number)
+        states.append(states[-1] | {key or None: number for key in range(size)})
+    assert table.snapshots.numbers() == [0, 3]
+    assert [values(table.read(number)) for number in range(5)] == [list(state.items()) for state in states[1:]]
+    with pytest.raises(LookupError):
+        table.read(-1)
