@@ -197,8 +197,6 @@ def late_items(documents: DataFrame, catalog: DataFrame, month: Month, cutoff: d
     return measured_keys(of_months(late, catalog, [month]), ["iddoc"])
 
 
-def without_items(documents: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The documents without some items and their lines."""
-    flagged = flag_matching(documents, numbers, ["iddoc"], "late")
-    # Invoices and payments have their own numbering, so the same number means nothing for them.
-    return flagged.where(~(F.col("late") & F.col("tipo").isin(codes.ITEM, codes.ITEM_LINE))).drop("late")
+def with_their_lines(items: DataFrame) -> DataFrame:
+    """(iddoc, tipo) of some items and their lines. Invoices and payments have numberings of their own."""
+    return items.select("iddoc", F.explode(F.lit([codes.ITEM, codes.ITEM_LINE])).alias("tipo"))

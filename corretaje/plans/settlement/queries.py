@@ -10,7 +10,7 @@ from corretaje import codes
 from corretaje.defaults import RUN_TIME
 from corretaje.functions.dates import Month, Months
 from corretaje.operators.edits import delete_where
-from corretaje.operators.joins import flag_matching, matching, not_matching, within_range_of
+from corretaje.operators.joins import flag_matching, not_matching, within_range_of
 from corretaje.operators.maintenance import back_up, delete_keys
 from corretaje.operators.partitions import Layout, Partitions
 from corretaje.plans.operations.runs import named_pay_run, pay_runs
@@ -158,20 +158,21 @@ def rollback_settlement(
     """Undo a month's late settlement run. Returns the items and lines that remain, of all periods.
 
     All documents are backed up first. The run's items and their lines then leave in one change, which opens their
-    payments again. Invoices stay.
+    payments again. Invoices stay. Once the documents are in the output folder, only what that run wrote is rewritten.
     """
     office = BackOffice(spark, data_dir, out_dir)
-    back_up(office.warehouse, {DOCUMENTS.name: office.documents}, run_time.date())
+    warehouse = office.warehouse
+    back_up(warehouse, {DOCUMENTS.name: office.documents}, run_time.date())
     late = issuing.late_items(office.documents, office.catalog, month, cutoff)
-    unbooked = delete_keys(office.warehouse, [booking.BOOKED], late, ["iddoc"])
-    with office.warehouse.publication() as publication:
-        remaining = replace(DOCUMENTS.name, issuing.without_items(office.documents, late))
-        stored = publication.write(remaining, *unbooked)[DOCUMENTS.name]
-        if SETTLED in office.warehouse:
-            still_settled = matching(office.warehouse.read(SETTLED), of_kind(stored, codes.ITEM), {"iddoc": "item"})
-            publication.write(replace(SETTLED, still_settled))
+    undone = issuing.with_their_lines(late)
+    first_state = replace(DOCUMENTS.name, not_matching(office.documents, undone, undone.columns))
+    warehouse.publish(
+        *(delete_keys(warehouse, [DOCUMENTS.name], undone, undone.columns) or [first_state]),
+        *delete_keys(warehouse, [booking.BOOKED], late, ["iddoc"]),
+        *delete_keys(warehouse, [SETTLED], late.toDF("item"), ["item"]),
+    )
     shown = ["tipo", "iddoc", "idlinea", "periodseq", "concepto", "importe", "createdate"]
-    return of_kind(stored, codes.ITEM, codes.ITEM_LINE).select(shown)
+    return of_kind(office.documents, codes.ITEM, codes.ITEM_LINE).select(shown)
 
 
 def accounting_extract(

@@ -128,6 +128,16 @@ def test_a_rollback_takes_items_and_lines_but_not_other_documents_of_their_numbe
     assert bag(published("liquidaciones_bkp_20241105")) == bag(BackOffice(spark, data).documents)
 
 
+def test_a_rollback_rewrites_only_what_its_run_wrote(spark, open_period, out, published):
+    issued = queries.settle_open_period(spark, open_period, out)
+    invoices = of_kind(issued, "FACTURA", "DETALLE_FACTURA")
+    expected = rows_written(out, "liquidaciones") + invoices.count()
+    for _ in range(2):
+        queries.rollback_settlement(spark, open_period, out, month=OCTOBER, cutoff=datetime(2024, 11, 1))
+        assert bag(published("liquidaciones")) == bag(BackOffice(spark, open_period).documents) + bag(invoices)
+        assert rows_written(out, "liquidaciones") == expected and published(queries.SETTLED).isEmpty()
+
+
 def test_extracting_a_period_again_replaces_its_postings_only(spark, tables, out, published):
     first = tables(catalogo=CATALOG, cs_credit=[credit(1, "PP"), credit(2, "PP", periodseq=2)])
     queries.accounting_extract(spark, first, out)
