@@ -89,6 +89,9 @@ class Partitions:
     def starting_from(self, first_state: Callable[[], DataFrame]) -> Partitions:
         return self if self.table in self.warehouse else dataclasses.replace(self, unpublished=first_state())
 
+    def __or__(self, other: Partitions) -> Partitions:
+        return self._only([*self.names, *other.names])
+
     @cached_property
     def rows(self) -> DataFrame:
         return self.warehouse.read(self.table, self.names) if self.unpublished is None else self.unpublished

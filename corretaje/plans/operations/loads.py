@@ -38,6 +38,16 @@ def from_files(patterns: Sequence[str], file_name: str = "batchname") -> Column:
     return any_of(like(file_name, pattern) for pattern in patterns)
 
 
+def affected(table: str, rows: DataFrame, *, is_deleted: bool, file_name: str = "batchname") -> DataFrame:
+    """For `effects_per_file`: some rows that a purge deletes from a table, or else brings back to it."""
+    return rows.select(F.lit(table), file_name, F.lit(is_deleted)).toDF("table_name", "batchname", "is_deleted")
+
+
+def effects_per_file(effects: Sequence[DataFrame]) -> DataFrame:
+    counts = F.count_if("is_deleted").alias("n_deleted"), F.count_if(~F.col("is_deleted")).alias("n_restored")
+    return reduce(DataFrame.union, effects).groupBy("table_name", "batchname").agg(*counts)
+
+
 def _tally(table: str, deleted: DataFrame, after: DataFrame, weight: Column) -> DataFrame:
     """One row, also for an empty table. The same aggregation counts both sets of rows."""
     remaining = after.select(weight.alias("n_after"), F.lit(0).alias("n_deleted"), "batchname")

@@ -27,6 +27,10 @@ CHAIN_CONTROL = "load_chain_control"
 CHAIN_WARNINGS = "load_chain_warnings"
 PROCESS_LOG = "process_log"
 
+_BAD_LOADS = ("%MVREC%202311%", "%OC_202310%")
+_FEEDS = (schemas.RECEIPTS, schemas.MOVEMENTS, schemas.LINES)
+_LOADED = (*_FEEDS, schemas.TRANSACTIONS)
+
 IBERIAN_AGENTS = Search(like={"positionname": "%-0%"}, among={"businessunit": ["Spain", "Portugal"]})
 
 
@@ -147,12 +151,22 @@ def _purge(office: BackOffice, tables: Sequence[Table], condition: Column, chang
     return loads.purge_counts(before, {name: office.warehouse.read(name) for name in before}, condition)
 
 
+def preview_purge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, patterns: Sequence[str] = _BAD_LOADS
+) -> DataFrame:
+    """What `purge_batch` would do: per table and file, the rows that would go and those that would be live again.
+
+    Nothing is changed. A pattern that catches more files than were meant shows here, and so does all that a load has
+    reached since it came.
+    """
+    office, purged = BackOffice(spark, data_dir, out_dir), loads.from_files(patterns)
+    unpublished = [table for table in _LOADED if table.name not in office.warehouse]
+    sources = [loads.affected(table.name, office.read(table).where(purged), is_deleted=True) for table in unpublished]
+    return loads.effects_per_file([*sources, *Withdrawal(office, patterns, Reach.EVERY_TABLE).effects])
+
+
 def purge_batch(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    patterns: Sequence[str] = ("%MVREC%202311%", "%OC_202310%"),
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, patterns: Sequence[str] = _BAD_LOADS
 ) -> DataFrame:
     """Remove the loads whose file name is LIKE one of the patterns, from all tables at once.
 
@@ -160,10 +174,9 @@ def purge_batch(
     but no backup. What the loads had displaced is live again. Returns the counts of the four source tables.
     """
     office, purged = BackOffice(spark, data_dir, out_dir), loads.from_files(patterns)
-    sources = [schemas.RECEIPTS, schemas.MOVEMENTS, schemas.LINES]
-    first_states = [_deletion(office, table, purged) for table in sources if table.name not in office.warehouse]
+    first_states = [_deletion(office, table, purged) for table in _FEEDS if table.name not in office.warehouse]
     withdrawal = Withdrawal(office, patterns, Reach.EVERY_TABLE)
-    return _purge(office, [*sources, schemas.TRANSACTIONS], purged, [*first_states, *withdrawal.changes])
+    return _purge(office, _LOADED, purged, [*first_states, *withdrawal.changes])
 
 
 def purge_line(
@@ -178,12 +191,15 @@ def purge_line(
 def lay_out_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Fit the partitions of the folder's large tables to their size again, merging those that daily loads have added.
 
-    No row changes. Returns each table's number of partitions before and after.
+    That includes their histories and the claims to transaction keys, in which a withdrawal then finds a key by its
+    hash. No row changes. Returns each table's number of partitions before and after.
     """
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
     tables = [partitions_of(office, table) for table in (schemas.RECEIPTS, schemas.PORTFOLIO)]
-    tables += [*store.stored_tables(office), *store.staging_tables(warehouse), *store.version_tables(warehouse)]
+    tables += [*store.stored_tables(office), *store.staging_tables(warehouse)]
+    tables += [store.history_partitions(live) for live in tables]
+    tables += [*store.version_tables(warehouse), store.by_transaction(warehouse, store.CLAIMS)]
     published = [whole for whole in tables if whole.table in warehouse]
     warehouse.publish(*(whole.laid_out(whole.rows) for whole in published))
     counts = [(whole.table, len(whole.names), len(warehouse.folders(whole.table))) for whole in published]

@@ -53,6 +53,11 @@ def by_transaction(warehouse: Warehouse, table: str) -> Partitions:
     return Partitions.of(warehouse, table, Layout(TRANSACTION_KEY))
 
 
+def history_partitions(live: Partitions) -> Partitions:
+    """A table's history. Each load adds a part to it, and these are merged by the hash of the table's key."""
+    return Partitions.of(live.warehouse, history_of(live.table), Layout(live.layout.key))
+
+
 def staging_tables(warehouse: Warehouse) -> list[Partitions]:
     tables = (STAGED_TRANSACTIONS.name, STAGED_ASSIGNMENTS.name)
     return [by_transaction(warehouse, table) for table in tables if table in warehouse]
@@ -113,8 +118,8 @@ def record_files(lines: DataFrame, job: str) -> Change:
 
 def version_tables(warehouse: Warehouse) -> list[Partitions]:
     """The live receipt versions and their history."""
-    tables = (RECEIPT_VERSIONS, history_of(RECEIPT_VERSIONS))
-    return [Partitions.of(warehouse, table, Layout(RECEIPT_VERSION)) for table in tables]
+    live = Partitions.of(warehouse, RECEIPT_VERSIONS, Layout(RECEIPT_VERSION))
+    return [live, history_partitions(live)]
 
 
 def rechain_versions(warehouse: Warehouse, versions: DataFrame, is_gone: Column) -> tuple[list[Change], DataFrame]:

@@ -1,7 +1,8 @@
 """Taking load files out of an output folder, as if they had never come.
 
 Their rows go from the live and the history tables alike. What they had displaced is live again, with all its columns,
-unless a line that stays has a later claim to its key. Only the partitions that lose a row are rewritten.
+unless a line that stays has a later claim to its key. Only the partitions that lose a row are rewritten, and
+displaced rows are looked for only where the hash of their key can be.
 """
 
 from collections.abc import Sequence
@@ -16,8 +17,8 @@ from corretaje.functions import holds
 from corretaje.operators.joins import attach, flag_matching, matching, measured_keys, not_matching
 from corretaje.operators.maintenance import delete_rows, is_backup
 from corretaje.operators.ordering import next_within
-from corretaje.operators.partitions import Layout, Partitions, partitions_of
-from corretaje.plans.operations.loads import from_files
+from corretaje.operators.partitions import Partitions, partitions_of
+from corretaje.plans.operations.loads import affected, from_files
 from corretaje.plans.staging import store
 from corretaje.plans.staging.archiving import PROCESS, assignments_of
 from corretaje.plans.staging.store import ASSIGNMENTS, CLAIMS, RECEIPT_VERSIONS, RELOAD_NUMBER, history_of
@@ -70,12 +71,14 @@ def _identified(rows: DataFrame, table: str, *more: Column | str) -> DataFrame:
 class Withdrawal:
     """The `changes` that withdraw the files whose name is LIKE a pattern, and the rows `deleted` from each table.
 
-    Publish the changes together. Backups and closed workbooks are records of their day, and are never touched.
+    Nothing happens until the changes are published, together. The `effects` name the file of each row that goes or
+    comes back. Backups and closed workbooks are records of their day, and are never touched.
     """
 
     def __init__(self, office: BackOffice, patterns: Sequence[str], reach: Reach):
         self.changes: list[Change] = []
         self.deleted: dict[str, int] = {}
+        self.effects: list[DataFrame] = []
         self._warehouse, self._restored = office.warehouse, []
         is_withdrawn = holds(from_files(patterns))
 
@@ -89,7 +92,7 @@ class Withdrawal:
             if RECEIPT_VERSIONS in self._warehouse:
                 self._withdraw_versions(is_withdrawn)
         if reach >= Reach.EVERY_TABLE:
-            self._delete(store.STAGED_FILES, from_files(patterns, "file_name"))
+            self._delete(store.STAGED_FILES, from_files(patterns, "file_name"), "file_name")
             if history_of(RECEIPTS.name) in self._warehouse:
                 self._withdraw_receipts(partitions_of(office, RECEIPTS), is_withdrawn)
             for table in set(self._warehouse) - set(self.deleted):
@@ -100,10 +103,12 @@ class Withdrawal:
             restored = reduce(DataFrame.union, self._restored).withColumn("request", _request(patterns))
             self.changes.append(append(RESTORED, restored))
 
-    def _delete(self, table: str, condition: Column) -> None:
+    def _delete(self, table: str, condition: Column, file_name: str = "batchname") -> None:
         if table in self._warehouse:
             change, self.deleted[table] = delete_rows(self._warehouse, table, condition)
             self.changes += [change] if self.deleted[table] else []
+            gone = self._warehouse.read(table, change.dropped_parts).where(condition)
+            self.effects.append(affected(table, gone, is_deleted=True, file_name=file_name))
 
     def _withdraw_transactions(self, office: BackOffice, is_withdrawn: Column, reach: Reach) -> None:
         goes_from_store = is_withdrawn & F.lit(reach >= Reach.LOADED_TABLES)
@@ -132,7 +137,8 @@ class Withdrawal:
         staged = [live.rows.where(is_withdrawn) for live in store.staging_tables(self._warehouse)]
         losses = [rows.select(*TRANSACTION_KEY) for rows in (claims.where(is_void), *staged)]
         keys = measured_keys(reduce(DataFrame.union, losses), TRANSACTION_KEY)
-        standing = matching(claims.where(~is_void), keys, TRANSACTION_KEY).unionByName(keys, allowMissingColumns=True)
+        nearby = store.by_transaction(self._warehouse, CLAIMS).near(keys).rows.where(~is_void)
+        standing = matching(nearby, keys, TRANSACTION_KEY).unionByName(keys, allowMissingColumns=True)
         last = standing.groupBy(*TRANSACTION_KEY).agg(
             F.max("line_id").alias("last_claim"), F.max(F.when(is_staging, F.col("line_id"))).alias("last_staged")
         )
@@ -141,12 +147,15 @@ class Withdrawal:
     def _undo_archiving(self, live: Partitions, freed: DataFrame, goes: Column, is_free: Column) -> None:
         """Delete from a table's history what goes, and move back the rows of the `freed` keys that are free."""
         key, returns = live.layout.key, holds(F.col("is_freed") & is_free) & ~goes
-        history = Partitions.of(self._warehouse, history_of(live.table), Layout(key))
-        touched = history.with_rows(lambda rows: attach(rows, freed, key).where(goes | returns))
+        history = store.history_partitions(live)
+        returning = history.near(freed).with_rows(lambda rows: attach(rows, freed, key).where(returns))
+        touched = history.where(goes) | returning
         self.deleted[history.table] = touched.rows.where(goes).count() if touched.names else 0
         if touched.names:
             judged = attach(touched.rows, freed, key)
             self.changes += [touched.replaced_by(judged.where(~goes & ~returns)), live.appended(judged.where(returns))]
+            self.effects.append(affected(history.table, touched.rows.where(goes), is_deleted=True))
+            self.effects.append(affected(live.table, judged.where(returns), is_deleted=False))
             if live.table in _KINDS:
                 self._restored.append(_identified(judged.where(returns), live.table))
 
@@ -154,7 +163,7 @@ class Withdrawal:
         """A key that loses all its live rows gets back those that were replaced last."""
         keys = measured_keys(live.rows.where(is_withdrawn), RECEIPT_KEY)
         emptied = not_matching(keys, live.near(keys).rows.where(~is_withdrawn), RECEIPT_KEY)
-        replaced = matching(self._warehouse.read(history_of(live.table)).where(~is_withdrawn), emptied, RECEIPT_KEY)
+        replaced = matching(store.history_partitions(live).near(keys).rows.where(~is_withdrawn), emptied, RECEIPT_KEY)
         last = replaced.groupBy(*RECEIPT_KEY).agg(F.max(RELOAD_NUMBER).alias("last"), F.lit(True).alias("is_freed"))
         self._undo_archiving(live, materialize(last), is_withdrawn, F.col(RELOAD_NUMBER) == F.col("last"))
 
@@ -164,6 +173,8 @@ class Withdrawal:
         self.deleted |= {table: rows.count() for table, rows in gone.items()}
         changes, returned = store.rechain_versions(self._warehouse, DataFrame.union(*gone.values()), is_withdrawn)
         self.changes += changes
+        self.effects += [affected(table, rows, is_deleted=True) for table, rows in gone.items()]
+        self.effects.append(affected(RECEIPT_VERSIONS, returned, is_deleted=False))
         self._restored.append(_identified(returned, RECEIPT_VERSIONS))
 
 

@@ -107,7 +107,8 @@ def test_a_reload_writes_the_load_and_the_partitions_of_its_resent_keys(spark, t
     assert rows_written(out, "movimiento_recibos") - 300 == written[0] + 2
 
     before = bag(published("movimiento_recibos"))
-    assert values(lay_out_tables(spark, data, out)) == [("movimiento_recibos", 17, 16)]
+    merged = values(lay_out_tables(spark, data, out))
+    assert merged == [("movimiento_recibos", 17, 16), ("movimiento_recibos_hist", 3, 1)]
     assert bag(published("movimiento_recibos")) == before
 
 

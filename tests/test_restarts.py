@@ -20,8 +20,9 @@ def runs_with_defaults(query) -> bool:
     return "out_dir" in options and all(option.default is not option.empty for option in options.values())
 
 
-# These publish nothing but backups, save a new model each time, or write plain files. They have tests of their own.
-EXCEPTIONS = ("snapshot_backup", "late_collection_model", "export_commission_sheets", *entry_points(streams))
+# These publish backups at most, save a new model each time, or write plain files. They have tests of their own.
+EXCEPTIONS = ("preview_purge", "snapshot_backup", "late_collection_model", "export_commission_sheets")
+EXCEPTIONS += tuple(entry_points(streams))
 
 JOBS = [name for name, query in QUERIES.items() if runs_with_defaults(query) and name not in EXCEPTIONS]
 

@@ -1,16 +1,18 @@
 """A load that is withdrawn leaves the tables as if it had never come."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from corretaje.plans.operations.queries import purge_batch
+from corretaje.operators import partitions
+from corretaje.plans.operations.queries import lay_out_tables, preview_purge, purge_batch
 from corretaje.plans.portfolio.queries import repair_and_requeue
 from corretaje.plans.receipts.queries import reload_receipts
-from corretaje.plans.staging import queries
+from corretaje.plans.staging import queries, withdrawing
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.warehouse import Warehouse
-from tests.building import bag, line, receipt, sale, stored, transaction_key, values
+from tests.building import bag, line, receipt, rows_written, sale, stored, transaction_key, values
 
 SWITCH = {"tipo": "FLAG", "name": "CARGA_TXN", "genericboolean1": 1, "effectivestartdate": date(2024, 1, 1)}
 VERSION = line("RECIBOS", id_poliza="p", id_recibo="r", vers_recibo=1)
@@ -51,7 +53,21 @@ def test_a_purge_reaches_every_table_and_brings_back_what_was_displaced(spark, d
     for job in (queries.stage_feed, queries.archive_transactions, queries.archive_receipt_versions, repair_and_requeue):
         job(spark, folder, out)
     histories = {f"{table}_hist" for table in ("cs_salestransaction", "cs_transactionassignment", "receipt_versions")}
-    assert {*histories, "receipts_for_review"} <= set(tables_holding("bad"))
+    holding = set(tables_holding("bad"))
+    assert {*histories, "receipts_for_review"} <= holding
+
+    files = set(Path(out).rglob("*"))
+    preview = values(preview_purge(spark, folder, out, patterns=["bad"]))
+    assert set(Path(out).rglob("*")) == files
+    reached = {*holding, "staged_files", "lineas_fichero", "movimiento_recibos"}
+    assert {table for table, _, deleted, _ in preview if deleted} == reached
+    assert [(table, file, restored) for table, file, _, restored in preview if restored] == [
+        ("cs_salestransaction", None, 1),
+        ("cs_transactionassignment", None, 2),
+        ("receipt_versions", "good", 1),
+        ("staged_assignments", "good", 1),
+        ("staged_transactions", "good", 1),
+    ]
 
     purge_batch(spark, folder, out, patterns=["bad"])
     assert tables_holding("bad") == []
@@ -116,3 +132,23 @@ def test_restaging_keeps_the_checks_of_the_feed_and_takes_up_a_corrected_file(sp
     products = values(published("staged_transactions"), "line_id", "productid")
     assert products == [(1, "11_01"), (2, "11_01"), (3, "11_01")]
     assert values(published("staged_assignments"), "line_id") == [1, 2, 3]
+
+
+def test_a_small_revert_looks_up_and_rewrites_little_of_a_long_history(spark, data, out, published, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 20)
+    orders = [f"order {number}" for number in range(300)]
+    lines = in_file("good", *map(sale, orders[1:])) + in_file("bad", sale(orders[0]))
+    folder, history = data(lineas_fichero=lines, cs_salestransaction=[*map(stored, orders)]), "cs_salestransaction_hist"
+    queries.archive_transactions(spark, folder, out)
+    assert {(history, 1, 16), ("transaction_claims", 1, 16)} <= set(values(lay_out_tables(spark, folder, out)))
+
+    attach, joined, written = withdrawing.attach, [], rows_written(out, history, "transaction_claims")
+
+    def counting_attach(rows, *arguments):
+        joined.append(rows.count())
+        return attach(rows, *arguments)
+
+    monkeypatch.setattr(withdrawing, "attach", counting_attach)
+    purge_batch(spark, folder, out, patterns=["bad"])
+    assert values(published("cs_salestransaction"), "orderid") == orders[:1] and published(history).count() == 299
+    assert 0 < max(joined) < 40 and rows_written(out, history, "transaction_claims") - written < 80
