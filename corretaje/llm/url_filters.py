@@ -13,10 +13,12 @@ from corretaje.functions.text import ascii_lower
 from corretaje.llm.path_templates import TemplateRule, lexical_shape, path_templates
 from corretaje.llm.tasks import boxed, unboxed
 from corretaje.operators.joins import attach
+from corretaje.sources.workspace import materialize_step
 
 ALLOW = "allow"
 BLOCK = "block"
 
+_UNKNOWN_VERDICT = f"A verdict is {ALLOW} or {BLOCK}"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -30,7 +32,7 @@ class UrlRule:
 
     def __post_init__(self):
         if self.verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"A verdict is {ALLOW} or {BLOCK}")
+            raise ValueError(_UNKNOWN_VERDICT)
 
     def __str__(self) -> str:
         return self.host + self.path
@@ -51,8 +53,49 @@ def _winning_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("array<string>"))
 
 
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    """One `verdict` per `domain` and `prefix`: the blocking one, if a table has both."""
+    is_known = F.col("verdict").isin(ALLOW, BLOCK)
+    blocks = F.when(is_known, F.col("verdict") == BLOCK).otherwise(F.raise_error(_UNKNOWN_VERDICT))
+    place = ascii_lower("host").alias("domain"), F.coalesce("path", F.lit(UrlRule.path)).alias("prefix")
+    verdict = F.when(F.bool_or(blocks), BLOCK).otherwise(ALLOW)
+    return rules.dropna(subset=["host", "verdict"]).groupBy(*place).agg(verdict.alias("verdict"))
+
+
+def _depth(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
+
+
+def _ruled_hosts(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each `host` with each `domain` that has rules for it, and the `lengths` that their prefixes have."""
+    deepest = rules.agg(F.max(_depth("domain"))).first()[0] or 1
+    depths = F.explode(F.sequence(F.lit(1), F.least(_depth("host"), F.lit(deepest))))
+    domain = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("depth"))
+    domains = urls.select("host").distinct().withColumn("depth", depths).select("host", domain.alias("domain"))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    return attach(domains, lengths, ["domain"], "inner")
+
+
+def _winning_rules(urls: DataFrame, table: DataFrame) -> DataFrame:
+    """`_winning_rule` by joins: (host, path, rule) for the distinct URLs that a rule of the table fits.
+
+    A URL looks its own prefixes up, so it never meets a rule that does not fit, however many its host has.
+    """
+    rules = materialize_step(_distinct_rules(table))
+    covered = attach(urls, _ruled_hosts(urls, rules), ["host"], "inner")
+    lengths = F.explode(F.filter("lengths", lambda length: length <= F.length("path")))
+    prefixes = covered.withColumn("length", lengths).withColumn("prefix", F.left("path", "length"))
+    name = F.concat("domain", "prefix")
+    rank = F.struct(-F.length(name), F.col("verdict") != BLOCK, F.array(name, "verdict").alias("rule"))
+    fitting = attach(prefixes, rules, ["domain", "prefix"], "inner")
+    return fitting.groupBy("host", "path").agg(F.min(rank)["rule"].alias("rule"))
+
+
 def judge_urls(
-    pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule] = (), templates: TemplateRule = TemplateRule()
+    pages: DataFrame,
+    labelled: DataFrame,
+    rules: Sequence[UrlRule] | DataFrame = (),
+    templates: TemplateRule = TemplateRule(),
 ) -> DataFrame:
     """Judge the `url` of each page, given some `labelled` URLs (url, is_bad). Adds or replaces these columns:
 
@@ -65,12 +108,19 @@ def judge_urls(
     A URL that is null, empty or without `://` has an empty host and path, and paths may have any length and depth.
     Null labels are ignored, and a template without labels is allowed. Every row stays, repeated or not, with its other
     columns, and an empty table gives an empty result.
+
+    Give a long list of rules, such as a block list of millions of domains, as a table (verdict, host, path). There, a
+    null path stands for `/`, a row without a verdict or a host is ignored, and an unknown verdict fails the job.
     """
     parts = _host_and_path()
     urls = pages.select("url").unionByName(labelled.select("url", "is_bad"), allowMissingColumns=True)
     judged = path_templates(urls.withColumns(parts), templates).drop("paths", "labelled")
     shaped = boxed(pages, **parts).withColumn("shape", lexical_shape(F.col("path")))
-    found = attach(shaped, judged, ["host", "shape"]).withColumn("rule", _winning_rule(rules))
+    found = attach(shaped, judged, ["host", "shape"])
+    if isinstance(rules, DataFrame):
+        found = attach(found, _winning_rules(shaped.select(*parts), rules), list(parts))
+    else:
+        found = found.withColumn("rule", _winning_rule(rules))
     return unboxed(
         found,
         host=F.col("host"),

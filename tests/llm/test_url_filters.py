@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from dataclasses import astuple
 from math import log
 from random import Random
 from string import ascii_lowercase
@@ -24,6 +25,10 @@ def judged(spark, labels: dict[str, bool | None], rules=()) -> dict:
     return {row.url: row for row in judge_urls(urls.select("url"), urls.dropna(), rules).collect()}
 
 
+def rule_table(spark, rules: list[UrlRule], *more: tuple):
+    return spark.createDataFrame([*map(astuple, rules), *more], "verdict string, host string, path string").coalesce(2)
+
+
 def differ(first: list[float], second: list[float]) -> bool:
     """The G-test of two rows of (bad, good) counts, as in the textbook."""
     rows, total = [first, second], sum(first + second)
@@ -129,7 +134,8 @@ def test_a_rule_overrides_labels_and_a_bad_branch_does_not_taint_unlabelled_ones
     assert {url: found[url].verdict for url in unlabelled} == unlabelled
 
 
-def test_odd_urls_and_ties_between_rules(spark):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_odd_urls_and_ties_between_rules(spark, as_table):
     deep = "/a" * 20_000
     expected = [
         (None, "", "", None, "allow"),
@@ -148,12 +154,37 @@ def test_odd_urls_and_ties_between_rules(spark):
     ]
     pages = with_clashing(spark.createDataFrame([row[:1] for row in expected], "url string"))
     labelled = spark.createDataFrame([(None, True), ("http://deep.test/", None)], "url string, is_bad boolean")
-    tied = [UrlRule("allow", "a.org"), UrlRule("block", "org", "/bc")]
-    rows = judge_urls(pages, labelled, [*URL_RULES, *tied]).collect()
+    rules = [*URL_RULES, UrlRule("allow", "a.org"), UrlRule("block", "org", "/bc")]
+    if as_table:
+        rules = rule_table(spark, rules, ("allow", "COM", None), (None, "test", "/"), ("block", None, ""))
+    rows = judge_urls(pages, labelled, rules).collect()
     assert Counter((row.url, row.host, row.path, row.rule, row.verdict) for row in rows) == Counter(expected)
     assert all(row[name] == name for row in rows for name in CLASHING if name != "host")
 
 
+def test_a_table_of_rules_gives_what_trying_every_rule_does(spark):
+    random = Random(2)
+
+    def place(longest: int) -> tuple[str, str]:
+        host = ".".join(random.choices(["a", "b", "ab", "c", ""], k=random.randint(1, longest - 1)))
+        return host, "/" + "".join(random.choices("xé😀/", k=random.randint(longest - 3, longest)))
+
+    rules = [UrlRule(random.choice(["allow", "block"]), *place(5)) for _ in range(1500)]
+    found = judged(spark, {"http://" + "".join(place(6)): None for _ in range(500)}, rule_table(spark, rules))
+    for row in found.values():
+        on_host = [rule for rule in rules if f".{row.host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in on_host if row.path.startswith(rule.path)]
+        best = min(fitting, key=lambda rule: (-len(str(rule)), rule.verdict == "allow", str(rule)), default=None)
+        assert (row.rule, row.verdict) == ((str(best), best.verdict) if best else (None, "allow"))
+    assert len({(row.rule is None, row.verdict) for row in found.values()}) == 3
+
+
+def test_a_table_of_rules_may_be_empty_but_not_hold_an_unknown_verdict(spark):
+    assert judged(spark, {"http://a.test/": None}, rule_table(spark, []))["http://a.test/"].rule is None
+    with pytest.raises(Exception, match="allow or block"):
+        judged(spark, {}, rule_table(spark, [], ("deny", "test", "/")))
+
+
 def test_pages_take_the_label_of_their_document(spark):
     urls = ["a://h/en/1.html", "a://h/2/?p=/4", "a://h/3#top", "a://h/4/x", "a://4", "a://h/" + "9" * 30, None]
     labels = [(1, 1, 0), (2, 1, 0), (2, 1, 1), (3, 0, None), (4, 0, 1), (None, 0, 1)]
