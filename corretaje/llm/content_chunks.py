@@ -18,6 +18,8 @@ from corretaje.llm.arrays import from_binary, salts, spread
 USUAL_CHUNK_BYTES = 512
 MAX_CHUNK_BYTES = 2048
 REMEMBERED_CHUNKS = 1 << 14
+# Hashing needs twelve bytes of working memory per byte, so even the longest text is hashed in stretches of this size.
+HASHED_AT_ONCE = 1 << 15
 
 # Each step shifts the hash by one bit, so its 16 bits depend on the last 16 bytes.
 _GEAR = salts(256).astype(np.uint16)
@@ -35,9 +37,18 @@ def rolling_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _after_small_hashes(data: np.ndarray) -> np.ndarray:
+    found = [np.empty(0, np.int64)]
+    for start in range(0, len(data), HASHED_AT_ONCE):
+        lead = min(start, _WINDOW - 1)
+        hashes = rolling_hashes(data[start - lead : start + HASHED_AT_ONCE])[lead:]
+        found.append(np.flatnonzero(hashes < 2**_WINDOW // USUAL_CHUNK_BYTES) + start + 1)
+    return np.concatenate(found)
+
+
 def chunk_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where the chunks of some texts begin and end, in order. No chunk is empty or spans two texts."""
-    small = np.flatnonzero(rolling_hashes(data) < 2**_WINDOW // USUAL_CHUNK_BYTES) + 1
+    small = _after_small_hashes(data)
     # Monotonous text has a small hash either everywhere or nowhere.
     borders = np.union1d(small[np.diff(small, prepend=0) > _WINDOW], offsets)
     parts = -(-np.diff(borders) // MAX_CHUNK_BYTES)

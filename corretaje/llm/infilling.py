@@ -64,7 +64,7 @@ def _locate_cuts(rule: InfillRule, texts: pa.Array, *draws: pa.Array) -> Columns
 
 def _parts() -> list[Column]:
     """Prefix, middle and suffix. They are taken as bytes, so Spark need not count code points again."""
-    content = F.col("row.text").cast("binary")
+    content = F.col("content")
     borders = [F.lit(0), F.col("cuts.prefix_end_byte"), F.col("cuts.middle_end_byte"), F.length(content)]
     return [F.substring(content, start + 1, end - start).cast("string") for start, end in zip(borders, borders[1:])]
 
@@ -82,7 +82,7 @@ def fill_in_middle(docs: DataFrame, rule: InfillRule = InfillRule()) -> DataFram
     """
     first, second, chosen, suffix_first = _draws(rule)
     cuts = from_text(partial(_locate_cuts, rule), _CUTS, "text", first, second)
-    located = boxed(docs, cuts=cuts, chosen=chosen, suffix_first=suffix_first)
+    located = boxed(docs, cuts=cuts, chosen=chosen, suffix_first=suffix_first, content=F.col("text").cast("binary"))
 
     is_cut = (F.col("cuts.units") > 0) & ~F.col("cuts.has_marker") & (F.col("chosen") % 100 < rule.percent)
     is_spm = F.col("suffix_first") % 100 < rule.suffix_first_percent

@@ -36,6 +36,14 @@ def test_the_rolling_hash_is_that_of_one_byte_after_the_other():
     assert rolling_hashes(data).tolist() == expected[1:]
 
 
+@pytest.mark.parametrize("size", [1, 15, 16, 1000])
+def test_borders_do_not_depend_on_how_much_is_hashed_at_once(monkeypatch, size):
+    data, offsets = np.frombuffer(Random(1).randbytes(20_000), np.uint8), np.array([0, 20_000])
+    expected = chunk_borders(data, offsets).tolist()
+    monkeypatch.setattr(content_chunks, "HASHED_AT_ONCE", size)
+    assert chunk_borders(data, offsets).tolist() == expected and len(expected) > 20
+
+
 @pytest.mark.parametrize("byte", range(0, 256, 5))
 def test_monotonous_text_has_neither_huge_nor_countless_chunks(byte):
     borders = chunk_borders(np.full(50_000, byte, np.uint8), np.array([0, 0, 7, 50_000]))
