@@ -34,8 +34,12 @@ def difference(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Dat
     return both.groupBy(*columns).agg(F.max("_on_right").alias("_on_right")).where(~F.col("_on_right")).select(*columns)
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of some columns. Spark's own skips nulls, so it is told where they are."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def checksum(rows: DataFrame) -> str:
     """A name for the content of a table, whatever its order, by which a job can tell a retry from a new request."""
-    # The hash skips nulls, so it is told where they are.
-    hashes = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
+    hashes = row_hash(rows.columns).cast("decimal(20,0)")
     return f"{int(rows.agg(F.sum(hashes)).first()[0] or 0) % 2**64:016x}"

@@ -36,6 +36,19 @@ def _moment() -> Column:
     return F.struct("fecha_hora", "id")
 
 
+def _is_late() -> Column:
+    return _moment() <= F.col("last_moment")
+
+
+def _can_start() -> Column:
+    return F.col("estado").isin(LOADING, LOAD_ERROR)
+
+
+def _changes(state: Column, reported: Column) -> Column:
+    """Whether an event gives a started chain another state or another file."""
+    return (reported > state) | (state == LOADING) & (reported == LOADING)
+
+
 def _snapshot(event: Column, state: Column, files: Column) -> Column:
     return F.struct(event["moment"].alias("moment"), state.alias("estado"), files.alias("files"))
 
@@ -52,10 +65,12 @@ def _after(chain: Column, event: Column, expected_files: int, exact_names: bool)
     )
 
 
-def _courses(events: DataFrame, expected_files: int, exact_names: bool) -> DataFrame:
-    """Per started `cadena`, its `course`: a snapshot after each event that could have changed it, in order."""
-    openers = events.where(F.col("estado").isin(LOADING, LOAD_ERROR))
-    starts = openers.groupBy("cadena").agg(F.min(_moment()).alias("start"))
+def _decisive(events: DataFrame, begun: DataFrame | None, expected_files: int) -> DataFrame:
+    """Per `cadena`, the `events` from its start on that could change it, in order."""
+    openers = events.where(_can_start()).select("cadena", _moment().alias("start"))
+    if begun is not None:
+        openers = openers.union(begun.select("cadena", F.col("course")[0]["moment"]))
+    starts = openers.groupBy("cadena").agg(F.min("start").alias("start"))
     counts = (F.col("estado") >= LOADING) & (_moment() >= F.col("start"))
     started = attach(events, starts, ["cadena"], "inner", where=counts)
     # Loading uses up at most `expected_files` events, so the next of a state is the last that can raise the chain.
@@ -63,44 +78,88 @@ def _courses(events: DataFrame, expected_files: int, exact_names: bool) -> DataF
     place = F.row_number().over(Window.partitionBy("cadena", "estado").orderBy("fecha_hora", "id"))
     decisive = started.withColumn("place", place).where(F.col("place") <= expected_files + 1)
     event = F.struct(_moment().alias("moment"), "estado", F.concat(F.lit(PREFIX), "raiz").alias("file"))
-    ordered = decisive.groupBy("cadena").agg(F.sort_array(F.collect_list(event)).alias("events"))
+    return decisive.groupBy("cadena").agg(F.sort_array(F.collect_list(event)).alias("events"))
+
+
+def _courses(events: DataFrame, earlier: DataFrame | None, expected_files: int, exact_names: bool) -> DataFrame:
+    """Per started `cadena`, its `course`: a snapshot after each event that changed it, in order."""
 
     def advance(course: Column, event: Column) -> Column:
-        return F.array_append(course, _after(F.element_at(course, -1), event, expected_files, exact_names))
+        chain = F.element_at(course, -1)
+        longer = F.array_append(course, _after(chain, event, expected_files, exact_names))
+        return F.when(_changes(chain["estado"], event["estado"]), longer).otherwise(course)
 
     first, others = F.col("events")[0], F.slice("events", 2, F.size("events"))
-    opening = F.array(_snapshot(first, first["estado"], F.array(first["file"])))
-    return ordered.select("cadena", F.aggregate(others, opening, advance).alias("course"))
+    from_start = F.aggregate(others, F.array(_snapshot(first, first["estado"], F.array(first["file"]))), advance)
+    if earlier is None:
+        return _decisive(events, None, expected_files).select("cadena", from_start.alias("course"))
+
+    begun = earlier.select("cadena", "course").dropna()
+    in_order = attach(events, earlier.select("cadena", "last_moment"), ["cadena"], "left_anti", where=_is_late())
+    course = (
+        F.when(F.isnull("course"), from_start)
+        .when(F.isnull("events"), F.col("course"))
+        .otherwise(F.aggregate("events", F.col("course"), advance))
+    )
+    both = _decisive(in_order, begun, expected_files).join(begun, "cadena", "full")
+    return both.select("cadena", course.alias("course"))
 
 
-def replay(events: DataFrame, *, expected_files: int = EXPECTED_FILES, exact_names: bool = False) -> DataFrame:
-    """Each event with whether it was `ignored`, and the `final` snapshot of its chain (null if that never starts).
+def replay(
+    events: DataFrame,
+    earlier: DataFrame | None = None,
+    *,
+    expected_files: int = EXPECTED_FILES,
+    exact_names: bool = False,
+) -> DataFrame:
+    """Each event with whether it was `ignored`, and the `course` of its chain (null if that never starts).
 
+    A chain goes on from its `earlier` summary, if it has one; none of the events may then be `changing_the_past` of it.
     A file counts as repeated if its name occurs anywhere in the chain's file list, as REC does in RECIBOS; with
     `exact_names`, only if it is on the list.
     """
     course = F.col("course")
     too_early = ~holds(_moment() >= course[0]["moment"])
     too_low = F.exists(course, lambda past: (past["estado"] > F.col("estado")) & (past["moment"] < _moment()))
-    judged = attach(events, _courses(events, expected_files, exact_names), ["cadena"])
-    final = F.element_at(course, -1)
-    return judged.select(*EVENT_COLUMNS, (too_early | too_low).alias("ignored"), final.alias("final"))
+    judged = attach(events, _courses(events, earlier, expected_files, exact_names), ["cadena"])
+    return judged.select(*EVENT_COLUMNS, (too_early | too_low).alias("ignored"), "course")
+
+
+def summarised(replayed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One small row per chain, started or not, with all that later events need to know of the earlier ones."""
+    rows = replayed.select(
+        "cadena",
+        "course",
+        _moment().alias("last_moment"),
+        F.when(~F.col("ignored"), F.col("fecha_hora")).alias("fec_modif"),
+        F.col("ignored").cast("bigint").alias("n_ignored"),
+    )
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(rows.drop("course").columns), allowMissingColumns=True)
+    latest = (F.max(name).alias(name) for name in ("course", "last_moment", "fec_modif"))
+    return rows.groupBy("cadena").agg(*latest, F.sum("n_ignored").alias("n_ignored"))
 
 
-def control_rows(replayed: DataFrame) -> DataFrame:
+def changing_the_past(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The events that would have changed their chain before the end of its `earlier` summary, which is then void.
+
+    Other late events are merely counted, since those that followed them mean what they meant.
+    """
+    late = attach(events, earlier.select("cadena", "course", "last_moment"), ["cadena"], "inner", where=_is_late())
+    state = F.try_element_at(F.filter("course", lambda past: past["moment"] < _moment()), F.lit(-1))["estado"]
+    return late.where(F.coalesce(_changes(state, F.col("estado")), _can_start())).select(events.columns)
+
+
+def control_rows(summaries: DataFrame) -> DataFrame:
     """One row per started chain, with its state, its files, its last change and the number of ignored events."""
-    return (
-        replayed.where(F.col("final").isNotNull())
-        .groupBy(
-            chain_name().alias("cadena"),
-            F.col("final.estado").alias("estado"),
-            F.size("final.files").alias("num_fich"),
-            F.array_join("final.files", "_").alias("fich_proc"),
-        )
-        .agg(
-            F.max(F.when(~F.col("ignored"), F.col("fecha_hora"))).alias("fec_modif"),
-            F.count_if("ignored").alias("n_ignored"),
-        )
+    final = F.element_at("course", -1)
+    return summaries.where(F.isnotnull("course")).select(
+        chain_name().alias("cadena"),
+        final["estado"].alias("estado"),
+        F.size(final["files"]).alias("num_fich"),
+        F.array_join(final["files"], "_").alias("fich_proc"),
+        "fec_modif",
+        "n_ignored",
     )
 
 

@@ -38,6 +38,11 @@ def from_files(patterns: Sequence[str], file_name: str = "batchname") -> Column:
     return any_of(like(file_name, pattern) for pattern in patterns)
 
 
+def request_name(patterns: Sequence[str]) -> Column:
+    """The same text for the same patterns in any order, by which a rerun finds what the first run did."""
+    return F.lit("\n".join(sorted(set(patterns))))
+
+
 def affected(table: str, rows: DataFrame, *, is_deleted: bool, file_name: str = "batchname") -> DataFrame:
     """For `effects_per_file`: some rows that a purge deletes from a table, or else brings back to it."""
     return rows.select(F.lit(table), file_name, F.lit(is_deleted)).toDF("table_name", "batchname", "is_deleted")

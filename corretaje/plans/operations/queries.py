@@ -15,6 +15,7 @@ from corretaje.operators.maintenance import back_up, backup_name, delete_rows, n
 from corretaje.operators.partitions import TABLE_LAYOUTS, partitions_of
 from corretaje.operators.search import Search
 from corretaje.plans.operations import chains, loads, logs, runs
+from corretaje.plans.rates.history import rate_tables
 from corretaje.plans.staging import store
 from corretaje.plans.staging.withdrawing import Reach, Withdrawal
 from corretaje.sources import schemas
@@ -50,7 +51,7 @@ def load_chain_state(
     events = chains.chain_events(office.records)
     replayed = materialize(chains.replay(events, expected_files=expected_files, exact_names=exact_names))
     changes = [
-        replace(CHAIN_CONTROL, chains.control_rows(replayed)),
+        replace(CHAIN_CONTROL, chains.control_rows(chains.summarised(replayed))),
         replace(CHAIN_WARNINGS, chains.warnings(replayed)),
     ]
     return office.warehouse.publish(*changes)[CHAIN_CONTROL]
@@ -166,16 +167,22 @@ def preview_purge(
 
 
 def purge_batch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, patterns: Sequence[str] = _BAD_LOADS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    patterns: Sequence[str] = _BAD_LOADS,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Remove the loads whose file name is LIKE one of the patterns, from all tables at once.
 
     That includes every table of the output folder whose rows name their file: staging, rejects, histories and queues,
-    but no backup. What the loads had displaced is live again. Returns the counts of the four source tables.
+    but no backup. What the loads had displaced is live again. If a job has published the portfolio to the folder, that
+    is treated as by `revert_portfolio_load`. Returns the counts of the four source tables.
     """
     office, purged = BackOffice(spark, data_dir, out_dir), loads.from_files(patterns)
     first_states = [_deletion(office, table, purged) for table in _FEEDS if table.name not in office.warehouse]
-    withdrawal = Withdrawal(office, patterns, Reach.EVERY_TABLE)
+    withdrawal = Withdrawal(office, patterns, Reach.EVERY_TABLE, run_time)
     return _purge(office, _LOADED, purged, [*first_states, *withdrawal.changes])
 
 
@@ -191,15 +198,15 @@ def purge_line(
 def lay_out_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Fit the partitions of the folder's large tables to their size again, merging those that daily loads have added.
 
-    That includes their histories and the claims to transaction keys, in which a withdrawal then finds a key by its
-    hash. No row changes. Returns each table's number of partitions before and after.
+    That includes their histories, the claims to transaction keys and the record of special rates, in which a withdrawal
+    then finds a key by its hash. No row changes. Returns each table's number of partitions before and after.
     """
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
     tables = [partitions_of(office, table) for table in (schemas.RECEIPTS, schemas.PORTFOLIO)]
     tables += [*store.stored_tables(office), *store.staging_tables(warehouse)]
     tables += [store.history_partitions(live) for live in tables]
-    tables += [*store.version_tables(warehouse), store.by_transaction(warehouse, store.CLAIMS)]
+    tables += [*store.version_tables(warehouse), store.by_transaction(warehouse, store.CLAIMS), *rate_tables(warehouse)]
     published = [whole for whole in tables if whole.table in warehouse]
     warehouse.publish(*(whole.laid_out(whole.rows) for whole in published))
     counts = [(whole.table, len(whole.names), len(warehouse.folders(whole.table))) for whole in published]

@@ -151,20 +151,24 @@ def replace_policies(portfolio: DataFrame, fixes: DataFrame, line: str) -> DataF
     return not_matching(portfolio, replaced, replaced.columns).unionByName(fixes)
 
 
+def latest_rows(movements: DataFrame, catalog: DataFrame, line: str, run_time: datetime) -> DataFrame:
+    """The rows of a line's latest movements, with a stamp of their own, so that no reload takes them for hand fixes."""
+    key = _FEEDS[line].version_key
+    versions = of_line(movements, line)
+    load_times = versions.groupBy(*key).agg(F.max("createdate").alias("createdate"))
+    latest = attach(versions, load_times, [*key, "createdate"], "left_semi", nulls_equal=True)
+    rows = portfolio_rows(latest, catalog, line, run_time).withColumns(stamp(codes.RELOAD_USER, run_time))
+    return greatest_per(rows, IDENTIFYING_COLUMNS, ["fecha_fin"])
+
+
 def reloaded(
     portfolio: DataFrame, fixes: DataFrame, movements: DataFrame, catalog: DataFrame, line: str, run_time: datetime
 ) -> DataFrame:
     """The portfolio with one line rebuilt from the latest movements of its feed, and `fixes` put back over that.
 
-    `origen` tells the rows apart: KEPT for other lines, LOADED and FIX. Loaded rows get a stamp of their own, so that
-    the next reload does not take them for hand fixes.
+    `origen` tells the rows apart: KEPT for other lines, LOADED and FIX.
     """
-    key = _FEEDS[line].version_key
-    versions = of_line(movements, line)
-    load_times = versions.groupBy(*key).agg(F.max("createdate").alias("createdate"))
-    latest = attach(versions, load_times, [*key, "createdate"], "left_semi", nulls_equal=True)
-    rows = portfolio_rows(latest, catalog, line, run_time).withColumns(stamp(codes.RELOAD_USER, run_time))
-    loaded = greatest_per(rows, IDENTIFYING_COLUMNS, ["fecha_fin"])
+    loaded = latest_rows(movements, catalog, line, run_time)
 
     def labelled(rows: DataFrame, origin: str) -> DataFrame:
         return rows.withColumn("origen", F.lit(origin))

@@ -18,8 +18,10 @@ from corretaje.operators.edits import checksum, update_where
 from corretaje.operators.joins import attach, matching, not_matching
 from corretaje.operators.maintenance import back_up, not_stored
 from corretaje.operators.partitions import partitions_of
+from corretaje.plans.operations.loads import request_name
 from corretaje.plans.portfolio import checks, loading, repairs, transfers
 from corretaje.plans.portfolio.repairs import POLICY_YEAR
+from corretaje.plans.portfolio.withdrawing import withdraw_from_portfolio
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.schemas import PORTFOLIO
 from corretaje.sources.warehouse import Change, append, replace, run_part
@@ -34,6 +36,7 @@ REPAIR_OUTCOMES = "repair_outcomes"
 REPAIR_INSERTS = "portfolio_repair_inserts"
 FEED_LOADS = "portfolio_feed_loads"
 APPLIED_FIXES = "portfolio_applied_fixes"
+REVERTED = "portfolio_reverted_rows"
 
 _ROW = ["num_poliza", "num_anualidad", "num_fianza", "cod_mediador", "cod_subclave"]
 _INSERTED_ROW = [*_ROW, "fecha_efecto"]
@@ -134,6 +137,29 @@ def apply_portfolio_fixes(
     return kept.union(warehouse.read(APPLIED_FIXES, [run]).select(shown))
 
 
+def revert_portfolio_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    patterns: Sequence[str] = ("%202311%",),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Undo what the files whose name is LIKE a pattern have done to the portfolio, after backing it up.
+
+    Their rows go (DELETE). An agent who is left without a row for a policy year or bond gets that of the latest
+    movement in another file (INSERT); as after a reload, it has no special rate until those are applied again. Rows
+    that took a special rate from the files get the rates and end that they would have without it (RERATE). The feeds
+    stay as they are; `purge_batch` clears those too. Returns the rows that these patterns have changed, with `accion`.
+    """
+    office, request = BackOffice(spark, data_dir, out_dir), request_name(patterns)
+    back_up(office.warehouse, {PORTFOLIO.name: office.portfolio}, run_time.date())
+    changes, rows = withdraw_from_portfolio(office, patterns, run_time)
+    shown = ["accion", *loading.IDENTIFYING_COLUMNS, "p_especial_emision", "p_especial_renovacion", "fecha_fin"]
+    office.warehouse.publish(*changes, append(REVERTED, rows.select(*shown, "modif_user", request.alias("request"))))
+    return office.warehouse.read(REVERTED).where(F.col("request") == request).drop("request")
+
+
 def portfolio_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit rows that the feed does not explain, and that a reload would therefore change or lose."""
     office = BackOffice(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corretaje.defaults import AS_OF, RUN_TIME
 from corretaje.operators.partitions import partitions_of
-from corretaje.plans.rates import coverage, pricing, special
+from corretaje.plans.rates import coverage, history, pricing, special
 from corretaje.plans.rates.coverage import SHEET
 from corretaje.plans.staging.store import RATE_QUARANTINE
 from corretaje.sources.back_office import BackOffice
@@ -33,6 +33,7 @@ def apply_special_rates(
     """Write the special rates of the inbound files into the portfolio. Returns all its rows, marked if `updated`.
 
     Lines with an incomplete key, or that contradict each other, change nothing and go to `special_rate_quarantine`.
+    The other lines and the values that they overwrite are recorded, so that `revert_portfolio_load` can take them back.
     """
     office = BackOffice(spark, data_dir, out_dir)
     rates = special.rate_lines(office.lines)
@@ -40,7 +41,8 @@ def apply_special_rates(
     touched = partitions_of(office, PORTFOLIO).holding(accepted, special.KEY)
     rows = special.with_special_rates(touched.rows, accepted, run_time)
     quarantine = replace(RATE_QUARANTINE, special.set_aside(rates, accepted))
-    return touched.published_as(rows, quarantine, notes={"updated": F.lit(False)}).select(_UPDATED_COLUMNS)
+    records = history.recorded(touched, rates, accepted, run_time)
+    return touched.published_as(rows, quarantine, *records, notes={"updated": F.lit(False)}).select(_UPDATED_COLUMNS)
 
 
 def commission_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from corretaje.sources.feeds import LAYOUTS, raw_field, read_feed
 SPECIAL_RATE_USER = "OP_ESP"
 
 KEY = ["idmodalidad", "num_poliza", "cod_mediador", "cod_subclave"]
+ASKED = ["p_emision", "p_renovacion", "keeps_end", "fec_fin"]
 
 _PREVIEW_COLUMNS = """
     line_id idmodalidad num_poliza num_anualidad num_fianza cod_mediador cod_subclave
@@ -36,7 +37,7 @@ def _new_end() -> Column:
 
 def instructions(rates: DataFrame) -> DataFrame:
     """One row per complete key whose lines all ask for the same rates and end."""
-    asked = F.struct("p_emision", "p_renovacion", "keeps_end", "fec_fin")
+    asked = F.struct(*ASKED)
     extremes = rates.dropna(subset=KEY).groupBy(*KEY).agg(F.min(asked).alias("least"), F.max(asked).alias("most"))
     return extremes.where(F.col("least") == F.col("most")).select(*KEY, "most.*")
 

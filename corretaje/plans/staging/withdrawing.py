@@ -5,7 +5,8 @@ unless a line that stays has a later claim to its key. Only the partitions that
 displaced rows are looked for only where the hash of their key can be.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 from enum import IntEnum
 from functools import reduce
 
@@ -13,18 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corretaje.codes import RECEIPT_KEY, TRANSACTION_KEY
+from corretaje.defaults import RUN_TIME
 from corretaje.functions import holds
 from corretaje.operators.joins import attach, flag_matching, matching, measured_keys, not_matching
 from corretaje.operators.maintenance import delete_rows, is_backup
 from corretaje.operators.ordering import next_within
 from corretaje.operators.partitions import Partitions, partitions_of
-from corretaje.plans.operations.loads import affected, from_files
+from corretaje.plans.operations.loads import affected, from_files, request_name
+from corretaje.plans.portfolio.withdrawing import DELETE, withdraw_from_portfolio
+from corretaje.plans.rates.history import APPLIED_RATES
 from corretaje.plans.staging import store
 from corretaje.plans.staging.archiving import PROCESS, assignments_of
 from corretaje.plans.staging.store import ASSIGNMENTS, CLAIMS, RECEIPT_VERSIONS, RELOAD_NUMBER, history_of
 from corretaje.plans.staging.tables import STAGED_TRANSACTIONS
 from corretaje.sources.back_office import BackOffice
-from corretaje.sources.schemas import RECEIPTS, TRANSACTIONS
+from corretaje.sources.schemas import PORTFOLIO, RECEIPTS, TRANSACTIONS
 from corretaje.sources.warehouse import Change, append
 from corretaje.sources.workspace import materialize
 
@@ -59,10 +63,6 @@ class Reach(IntEnum):
     EVERY_TABLE = 3
 
 
-def _request(patterns: Sequence[str]) -> Column:
-    return F.lit("\n".join(sorted(set(patterns))))
-
-
 def _identified(rows: DataFrame, table: str, *more: Column | str) -> DataFrame:
     kind, identity = _KINDS[table]
     return rows.select(F.lit(kind).alias("kind"), F.col(identity).alias("id"), "batchname", *more)
@@ -75,7 +75,7 @@ class Withdrawal:
     comes back. Backups and closed workbooks are records of their day, and are never touched.
     """
 
-    def __init__(self, office: BackOffice, patterns: Sequence[str], reach: Reach):
+    def __init__(self, office: BackOffice, patterns: Sequence[str], reach: Reach, run_time: datetime = RUN_TIME):
         self.changes: list[Change] = []
         self.deleted: dict[str, int] = {}
         self.effects: list[DataFrame] = []
@@ -95,12 +95,14 @@ class Withdrawal:
             self._delete(store.STAGED_FILES, from_files(patterns, "file_name"), "file_name")
             if history_of(RECEIPTS.name) in self._warehouse:
                 self._withdraw_receipts(partitions_of(office, RECEIPTS), is_withdrawn)
+            if PORTFOLIO.name in self._warehouse:
+                self._withdraw_policies(office, patterns, run_time)
             for table in set(self._warehouse) - set(self.deleted):
                 is_record = is_backup(table) or table.startswith("close_")
                 if not is_record and "batchname" in self._warehouse.read(table, ()).columns:
                     self._delete(table, is_withdrawn)
         if self._restored:
-            restored = reduce(DataFrame.union, self._restored).withColumn("request", _request(patterns))
+            restored = reduce(DataFrame.union, self._restored).withColumn("request", request_name(patterns))
             self.changes.append(append(RESTORED, restored))
 
     def _delete(self, table: str, condition: Column, file_name: str = "batchname") -> None:
@@ -167,13 +169,27 @@ class Withdrawal:
         last = replaced.groupBy(*RECEIPT_KEY).agg(F.max(RELOAD_NUMBER).alias("last"), F.lit(True).alias("is_freed"))
         self._undo_archiving(live, materialize(last), is_withdrawn, F.col(RELOAD_NUMBER) == F.col("last"))
 
+    def _withdraw_policies(self, office: BackOffice, patterns: Sequence[str], run_time: datetime) -> None:
+        """A row that gets other rates counts as coming back."""
+        (changes, rows), goes = withdraw_from_portfolio(office, patterns, run_time), F.col("accion") == DELETE
+        self.changes += changes
+        rows = rows.withColumnRenamed("modif_source", "batchname")
+        gone = {PORTFOLIO.name: rows.where(goes)}
+        if APPLIED_RATES in self._warehouse:
+            gone[APPLIED_RATES] = self._warehouse.read(APPLIED_RATES).where(from_files(patterns))
+        self._note_deleted(gone)
+        self.effects.append(affected(PORTFOLIO.name, rows.where(~goes), is_deleted=False))
+
+    def _note_deleted(self, gone: Mapping[str, DataFrame]) -> None:
+        self.deleted |= {table: rows.count() for table, rows in gone.items()}
+        self.effects += [affected(table, rows, is_deleted=True) for table, rows in gone.items()]
+
     def _withdraw_versions(self, is_withdrawn: Column) -> None:
         tables = store.version_tables(self._warehouse)
         gone = {copies.table: copies.rows.where(is_withdrawn).drop(PROCESS) for copies in tables}
-        self.deleted |= {table: rows.count() for table, rows in gone.items()}
+        self._note_deleted(gone)
         changes, returned = store.rechain_versions(self._warehouse, DataFrame.union(*gone.values()), is_withdrawn)
         self.changes += changes
-        self.effects += [affected(table, rows, is_deleted=True) for table, rows in gone.items()]
         self.effects.append(affected(RECEIPT_VERSIONS, returned, is_deleted=False))
         self._restored.append(_identified(returned, RECEIPT_VERSIONS))
 
@@ -219,5 +235,5 @@ def with_restored(copies: DataFrame, office: BackOffice, patterns: Sequence[str]
     """Add `restored`: whether a copy is live because the files of these patterns were withdrawn."""
     if RESTORED not in office.warehouse:
         return copies.withColumn("restored", F.lit(False))
-    restored = office.warehouse.read(RESTORED).where(F.col("request") == _request(patterns))
+    restored = office.warehouse.read(RESTORED).where(F.col("request") == request_name(patterns))
     return flag_matching(copies, restored.withColumn("place", F.lit("LIVE")), ["id", "kind", "place"], "restored")

@@ -14,17 +14,15 @@ from corretaje import codes
 from corretaje.codes import RECEIPT_KEY
 from corretaje.functions import any_of
 from corretaje.functions.amounts import total
-from corretaje.operators.joins import matching
 from corretaje.plans.operations import chains
 from corretaje.sources.slots import named_credits
-from corretaje.sources.workspace import materialize
+from corretaje.streaming.chain_store import ChainStore
 from corretaje.streaming.runner import keep_current, state_partitions
 from corretaje.streaming.sinks import BatchTable, KeyedTable
 
 DAILY_LOADS = "daily_loads"
 CURRENT_RECEIPTS = "current_receipts"
 CREDIT_MATCHES = "credit_matches"
-CHAIN_EVENTS = "streamed_chain_events"
 CHAIN_CONTROL = "streamed_chain_control"
 
 # A receipt is late if it is loaded more than this many days after its data day.
@@ -121,29 +119,13 @@ def match_credits(
 
 
 def track_load_chains(records: DataFrame, out_dir: str, every: str | None = None, buckets: int = 8) -> StreamingQuery:
-    """Keep `streamed_chain_control` current.
+    """Keep `streamed_chain_control` current, by the same rules as the batch job.
 
-    A late event can change the meaning of all that follow it, so each batch replays the chains that it touches, by the
-    same rules as the batch job. One chain may have too many events for a row of Spark's state. They are stored in
-    `streamed_chain_events` instead, by arrival and in `buckets` by a hash of the chain, and the state only lists the
-    partitions that hold each chain. A batch opens those of its own chains and no others, however long the history.
+    Each chain goes on from its summary, and is replayed only if a late event changes the meaning of those after it.
+    Summaries and events are stored in `buckets` by a hash of the chain. A batch opens the partitions of its own chains
+    and no others, however long the history.
     """
-    spark, events = records.sparkSession, chains.chain_events(records)
-    stored = BatchTable(spark, out_dir, CHAIN_EVENTS, "arrival")
-    # In a stream this is the time of the batch, which Spark logs and uses again when it repeats the batch.
-    place = {"arrival": F.unix_millis(F.current_timestamp()), "bucket": F.pmod(F.xxhash64("cadena"), F.lit(buckets))}
-    placed = events.withColumns(place)
-    index = placed.groupBy("cadena").agg(F.collect_set(F.struct(*place)).alias("partitions"))
-
-    def replay_touched(batch: DataFrame) -> DataFrame:
-        batch = materialize(batch)
-        arrived, touched = batch.where(F.isnull("partitions")), batch.where(F.isnotnull("partitions"))
-        if (event := arrived.first()) and event.arrival not in stored:
-            stored.add(event.arrival, arrived.select(*events.columns, "bucket"), partition_by="bucket")
-        partitions = touched.select(F.inline("partitions")).distinct().collect()
-        folders = [f"{stored.folder_of(arrival)}/bucket={bucket}" for arrival, bucket in partitions]
-        own = matching(spark.read.load(folders, "parquet", events.schema), touched, ["cadena"])
-        return chains.control_rows(chains.replay(materialize(own)))
-
-    both = placed.unionByName(index, allowMissingColumns=True)
-    return keep_current(both, _table(spark, out_dir, CHAIN_CONTROL), every, replay_touched)
+    spark = records.sparkSession
+    store, table = ChainStore(spark, out_dir, buckets), _table(spark, out_dir, CHAIN_CONTROL)
+    indexed = store.indexed(chains.chain_events(records))
+    return keep_current(indexed, table, every, lambda batch: chains.control_rows(store.take_in(batch)))

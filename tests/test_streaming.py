@@ -1,7 +1,8 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from corretaje.sources.files import Folder
 from corretaje.sources.schemas import CREDITS, RECEIPTS, RECORDS, TABLES, TRANSACTIONS, Table
 from corretaje.statements import statement_for
 from corretaje.streaming import jobs, queries, sinks
+from corretaje.streaming.chain_store import CHAIN_EVENTS, CHAIN_SUMMARIES
 from corretaje.streaming.runner import arriving_files
 from tests.building import arrow_table, receipt, rows_written, values
 from tests.comparing import assert_same_result
@@ -149,36 +151,63 @@ def test_a_running_monitor_adds_very_late_rows_to_their_own_day(spark, landing,
         monitor.stop()
 
 
-def test_chains_are_right_after_each_batch_of_events_in_any_order(landing, out, current):
+@pytest.mark.parametrize("delay", [0, 30, 10_000])
+def test_chains_are_right_after_each_batch_of_events_in_any_order(landing, out, current, delay):
     stream, deliver = landing(RECORDS)
-    events = random_chain_events(330)
-    for start, end in [(0, 200), (200, 325), (325, 330)]:
+    events, chance = random_chain_events(330), Random(delay)
+    events.sort(key=lambda event: event["fecha_hora"] + timedelta(minutes=chance.randint(0, delay)))
+    for start, end in [(0, 40), (40, 200), (200, 325), (325, 330)]:
         deliver(*events[start:end])
         jobs.track_load_chains(stream, out).awaitTermination()
         assert values(current(jobs.CHAIN_CONTROL)) == replay_one_by_one(events[:end])[0]
 
 
-def test_a_batch_reads_only_its_own_chains_however_long_the_history(landing, out, current, monkeypatch):
-    stream, deliver = landing(RECORDS)
-    numbers, load, read = count(1), DataFrameReader.load, []
-
-    def event(chain: str) -> dict:
-        return {"id": (number := next(numbers)), "tipo": "CONTROL", "cadena": chain, "raiz": f"R{number}.", "estado": 1}
+@pytest.fixture
+def rows_opened(monkeypatch):
+    """The table and the number of rows of each read of stored chain partitions."""
+    load, opened = DataFrameReader.load, []
 
     def counting_load(reader, folders, *arguments, **options):
-        read.append(sum(rows_written(folder, "") for folder in folders))
+        opened.append((Path(folders[0]).parents[1].name, sum(rows_written(folder, "") for folder in folders)))
         return load(reader, folders, *arguments, **options)
 
-    deliver(event("m"), event("m"))
-    for history in range(3):
-        deliver(*(event(f"{letter}{history}-{number}") for letter in "az" for number in range(50)))
-    deliver(event("m"))
     monkeypatch.setattr(DataFrameReader, "load", counting_load)
+    return opened
+
+
+def chain_event(number: int, chain: str, state: int = 1) -> dict:
+    event = {"id": number, "fecha_hora": datetime(2024, 1, 1), "cadena": chain, "estado": state}
+    return {**event, "tipo": "CONTROL", "raiz": f"R{number}."}
+
+
+def test_a_batch_reads_only_its_own_chains_however_long_the_history(landing, out, current, rows_opened):
+    (stream, deliver), numbers = landing(RECORDS), count(1)
+    deliver(*(chain_event(next(numbers), "m") for _ in range(2)))
+    for history in range(3):
+        deliver(*(chain_event(next(numbers), f"{letter}{history}-{n}") for letter in "az" for n in range(50)))
+    deliver(chain_event(0, "m"))
     jobs.track_load_chains(stream, out).awaitTermination()
-    assert read == [2, 100, 100, 100, 3]
+    assert rows_opened == [(CHAIN_SUMMARIES, 1), (CHAIN_EVENTS, 2)]
     assert values(current(jobs.CHAIN_CONTROL).where("cadena = 'ODL_m'"), "num_fich") == [3]
 
 
+def test_a_busy_chain_is_replayed_only_when_a_late_event_changes_its_past(landing, out, current, rows_opened):
+    (stream, deliver), events = landing(RECORDS), []
+
+    def opened_for(*states: tuple[int, int]) -> list:
+        rows_opened.clear()
+        events.extend(chain_event(number, "busy", state) for number, state in states)
+        deliver(*events[-len(states) :])
+        jobs.track_load_chains(stream, out).awaitTermination()
+        assert values(current(jobs.CHAIN_CONTROL)) == replay_one_by_one(events)[0]
+        return rows_opened
+
+    assert opened_for(*((number, 1 if number < 100 else 4) for number in range(2, 2002, 2))) == []
+    in_order, too_early, too_low, repeated = (3000, 5), (1, 4), (501, 1), (503, 4)
+    assert opened_for(in_order, too_early, too_low, repeated) == [(CHAIN_SUMMARIES, 1)]
+    assert opened_for((505, 6)) == [(CHAIN_SUMMARIES, 1), (CHAIN_EVENTS, 1004)]
+
+
 @pytest.mark.parametrize("name", entry_points(queries))
 def test_a_table_is_read_from_its_last_snapshot_even_if_that_was_stopped_once(
     spark, tiny, out, monkeypatch, for_each_name, name
