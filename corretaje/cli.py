@@ -16,6 +16,7 @@ from corretaje.sources.sheets import SHEET_OPTIONS, as_sheet
 _READERS = {
     str: str,
     int: int,
+    float: float,
     Decimal: Decimal,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,

@@ -9,8 +9,8 @@ of their own, and are merged with others of the same name whenever these are rew
 from __future__ import annotations
 
 import dataclasses
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -31,6 +31,10 @@ MIN_BITS = 2
 MAX_BITS = 12
 
 
+def _bits_for(n_rows: int) -> int:
+    return min((n_rows // ROWS_PER_PARTITION).bit_length(), MAX_BITS)
+
+
 @dataclass(frozen=True)
 class Layout:
     """The columns whose hash places a row, and the date column, if any, whose month does."""
@@ -47,11 +51,14 @@ class Layout:
     def partition(self, bits: int | Column) -> Column:
         return F.concat(self.month(), F.lit("_"), F.substring(self.hash_bits(), 1, bits))
 
-    def fitted_to(self, rows: DataFrame, min_bits: int) -> Column:
-        """A row's partition, with as many bits as its month needs to hold these rows."""
+    def month_sizes(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self.month()).count().collect())
+
+    def fitted_to(self, month_sizes: Mapping[str, int], min_bits: int) -> Column:
+        """A row's partition, with as many bits as its month needs to hold its rows."""
         months = defaultdict(list)
-        for month, size in rows.groupBy(self.month()).count().collect():
-            months[min((size // ROWS_PER_PARTITION).bit_length(), MAX_BITS)].append(month)
+        for month, size in month_sizes.items():
+            months[_bits_for(size)].append(month)
         deeper = [F.when(self.month().isin(names), bits) for bits, names in months.items() if bits > min_bits]
         return self.partition(F.coalesce(*deeper, F.lit(min_bits)))
 
@@ -130,9 +137,38 @@ class Partitions:
             partition = F.when(candidate.isin(kept), candidate).otherwise(partition)
         return self._change(rows, partition, self.names, notes)
 
-    def laid_out(self, rows: DataFrame, notes: Sequence[str] = ()) -> Change:
+    def laid_out(self, rows: DataFrame, notes: Sequence[str] = (), min_bits: int = MIN_BITS) -> Change:
         """Like `replaced_by`, but in partitions that are fitted afresh, which merges those that loads have added."""
-        return self._change(rows, self.layout.fitted_to(self.rows, MIN_BITS), self.names, notes)
+        sizes = self.layout.month_sizes(self.rows)
+        # Small months fill so few bytes that Spark would have one task write all their files, one after the other.
+        tasks = len(sizes) if len(sizes) > 1 and max(sizes.values()) < ROWS_PER_PARTITION else None
+        return self._change(rows, self.layout.fitted_to(sizes, min_bits), self.names, notes, tasks)
+
+    def compacted(self, min_share: float = 0) -> list[Change]:
+        """The changes that merge or split the loose partitions: those that loads have added, or that no longer fit.
+
+        A month without any is left alone. One is rewritten once they hold `min_share` of its rows; until then they
+        are merged only with each other, so that a trickle of small loads does not have a large month rewritten.
+        """
+        if not self.names:
+            return []
+        sizes = Counter(dict(self.rows.groupBy(stored_part()).count().collect()))
+        months, whole, merged = defaultdict(list), [], []
+        for name in sorted(self.names, key=sizes.__getitem__):
+            if self.layout.month_of and _bits_of(name) is None:
+                return [self.laid_out(self.rows)]
+            months[self.layout.month_of and name.partition("_")[0]].append(name)
+        for names in months.values():
+            total = sum(sizes[name] for name in names)
+            depth = max(_bits_for(total), MIN_BITS)
+            largest = {bits: name for name in names if len(bits := _bits_of(name) or "") == depth}
+            loose = set(names) - set(largest.values())
+            if loose and sum(sizes[name] for name in loose) >= min_share * total:
+                whole += names
+            elif len(loose) > 1:
+                merged += loose
+        chosen = [(self._only(names), bits) for names, bits in [(whole, MIN_BITS), (merged, 0)] if names]
+        return [some.laid_out(some.rows, min_bits=bits) for some, bits in chosen]
 
     def deleted(self, condition: Column) -> Change:
         touched = self.where(condition)
@@ -146,7 +182,8 @@ class Partitions:
     def appended(self, rows: DataFrame) -> Change:
         """The change that adds rows. For an unpublished table, it must go with one that replaces the rest."""
         is_first = self.table not in self.warehouse and self.unpublished is None
-        return self._change(rows, self.layout.fitted_to(rows, MIN_BITS if is_first else 0), frozenset())
+        partition = self.layout.fitted_to(self.layout.month_sizes(rows), MIN_BITS if is_first else 0)
+        return self._change(rows, partition, frozenset())
 
     def extended(self, rows: DataFrame, required: Sequence[str] = ()) -> list[Change]:
         """The changes that add rows and leave all others as they are."""
@@ -176,11 +213,19 @@ class Partitions:
         """The table's columns, for which no folder is listed; None if it has none yet."""
         return self.warehouse.read(self.table, ()) if self.table in self.warehouse else self.unpublished
 
-    def _change(self, rows: DataFrame, partition: Column, dropped: frozenset[str], notes: Sequence[str] = ()) -> Change:
+    def _change(
+        self,
+        rows: DataFrame,
+        partition: Column,
+        dropped: frozenset[str],
+        notes: Sequence[str] = (),
+        tasks: int | None = None,
+    ) -> Change:
         if (stored := self._no_rows) is not None:
             rows = constrained_like(rows.select(*stored.columns, *notes), stored)
+        named = rows.withColumn(PART, F.concat(partition, F.lit(f"_{unique_name()}")))
         # Rebalancing gathers a partition in one file, and still splits that of a hot key over many tasks.
-        placed = rows.withColumn(PART, F.concat(partition, F.lit(f"_{unique_name()}"))).hint("rebalance", PART)
+        placed = named.repartition(tasks, PART) if tasks else named.hint("rebalance", PART)
         return dataclasses.replace(replace_parts(self.table, placed, F.col(PART), dropped), notes=notes)
 
 

@@ -195,11 +195,12 @@ def purge_line(
     return _purge(office, tables, of_line, [_deletion(office, table, of_line) for table in tables])
 
 
-def lay_out_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def lay_out_tables(spark: SparkSession, data_dir: str, out_dir: str, *, min_share: float = 0.0) -> DataFrame:
     """Fit the partitions of the folder's large tables to their size again, merging those that daily loads have added.
 
     That includes their histories, the claims to transaction keys and the record of special rates, in which a withdrawal
-    then finds a key by its hash. No row changes. Returns each table's number of partitions before and after.
+    then finds a key by its hash. A month is rewritten only if it has added or ill-fitting partitions, and these hold
+    `min_share` of its rows. No row changes. Returns each table's number of partitions before and after.
     """
     office = BackOffice(spark, data_dir, out_dir)
     warehouse = office.warehouse
@@ -208,7 +209,7 @@ def lay_out_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     tables += [store.history_partitions(live) for live in tables]
     tables += [*store.version_tables(warehouse), store.by_transaction(warehouse, store.CLAIMS), *rate_tables(warehouse)]
     published = [whole for whole in tables if whole.table in warehouse]
-    warehouse.publish(*(whole.laid_out(whole.rows) for whole in published))
+    warehouse.publish(*(change for whole in published for change in whole.compacted(min_share)))
     counts = [(whole.table, len(whole.names), len(warehouse.folders(whole.table))) for whole in published]
     return spark.createDataFrame(counts, "table_name string, n_before bigint, n_after bigint")
 

@@ -55,6 +55,25 @@ def test_a_key_is_looked_for_in_one_partition_per_month_and_load(spark, numbers)
         assert key in values(numbers().near(spark.range(key, key + 1)).rows, "id")
 
 
+def test_merging_spares_tidy_months_and_waits_until_small_loads_add_up(spark, numbers, out):
+    def written_by_merging(*loads: tuple[int, int, int]) -> int:
+        for start, end, month in loads:
+            table = numbers()
+            table.warehouse.publish(table.appended(dated(spark, start, end, date(2024, month, 5))))
+        table, rows, written = numbers(), bag(numbers().rows), rows_written(out, "numbers")
+        table.warehouse.publish(*table.compacted(min_share=0.2))
+        assert bag(numbers().rows) == rows
+        return rows_written(out, "numbers") - written
+
+    assert written_by_merging((0, 200, 1)) == 0
+    assert written_by_merging((200, 300, 2), (300, 305, 1), (305, 310, 1)) == 10
+    assert written_by_merging() == 0
+    assert written_by_merging((310, 340, 2)) == 130
+    assert written_by_merging((340, 400, 2)) == 190 and len(numbers().names) == 16 + 1 + 16
+    for key in (7, 303, 399):
+        assert key in values(numbers().near(spark.range(key, key + 1)).rows, "id")
+
+
 def test_only_the_keys_that_differ_are_written(spark, numbers, out):
     first = dated(spark, 0, 200, date(2024, 1, 5))
     second = update_where(dated(spark, 1, 201, date(2024, 1, 5)), F.col("id") == 9, {"day": F.lit(None)})
