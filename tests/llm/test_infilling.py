@@ -6,6 +6,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from corretaje.llm import content_chunks
 from corretaje.llm.content_chunks import ChunkedText, chunk_borders, chunked_texts, rolling_hashes, summarise
@@ -70,6 +72,19 @@ def test_summaries_combine_alike_wherever_the_borders_fall(text, size):
     assert all(chunked.bytes_of(units) == len(text[:units].encode()) for units in range(len(text) + 1))
 
 
+STRETCHES = st.builds(str.__mul__, st.text(max_size=12) | st.text("<PSM>", max_size=3), st.sampled_from([1, 1, 683]))
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.none() | st.lists(STRETCHES, max_size=6).map("".join), max_size=5), st.integers(0, 10**6))
+def test_any_batch_of_texts_is_counted_and_cut_as_its_strings_are(texts, draw):
+    batch = pa.array(["a row before <P", *texts], pa.string())[1:]
+    for text, chunked in zip((text or "" for text in texts), chunked_texts(batch, MARKERS), strict=True):
+        cut = draw % (len(text) + 1)
+        assert (chunked.units, chunked.has_marker) == (len(text), any(marker in text for marker in MARKERS))
+        assert chunked.bytes_of(cut) == len(text[:cut].encode())
+
+
 @pytest.mark.parametrize("rule", [InfillRule(), InfillRule(7, 100, 50, ("<|pre|>", "«suf»", "\x00"))])
 def test_odd_rows_equal_plain_slicing_and_come_back_exactly(spark, rule):
     random = Random(3)

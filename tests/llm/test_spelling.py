@@ -6,9 +6,11 @@ from random import Random
 import duckdb
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from corretaje.llm import spelling
-from corretaje.llm.kd_trees import Planes, covering_tree, letter_counts, range_search, tight_tree
+from corretaje.llm.kd_trees import DIMENSIONS, Planes, covering_tree, letter_counts, range_search, tight_tree
 from corretaje.llm.queries import spelling_variants
 from corretaje.llm.spelling import count_words, group_variants, near_pairs, word_occurrences
 from corretaje.statements import statement_for
@@ -90,6 +92,21 @@ def test_variants_equal_brute_force_however_small_the_cells(spark, monkeypatch,
     assert any(form and root != form for _, form, root, *_ in found)
 
 
+@settings(deadline=None, derandomize=True, database=None, max_examples=60)
+@given(st.text(min_size=1, max_size=120), st.sampled_from([2, 3, 5, 64, 255, 256, 257]), st.integers())
+def test_edits_are_found_in_any_alphabet_also_between_letters_that_share_a_dimension(alphabet, length, seed):
+    random, alphabet = Random(seed), alphabet + "a" + chr(ord("a") + DIMENSIONS)
+    family = ["".join(random.choices(alphabet, k=length)), "a" * length]
+    for _ in range(40):
+        word = random.choice(family)
+        at = random.randrange(len(word) + 1)
+        family.append(word[:at] + random.choice(["", *random.choices(alphabet, k=3), alphabet[-1]]) + word[at + 1 :])
+    words, shorter = (sorted({word for word in family if len(word) == n} | {"a" * n}) for n in (length, length - 1))
+    for others in (words, shorter):
+        expected = [(i, j) for i, word in enumerate(words) for j, other in enumerate(others) if is_near(word, other)]
+        assert all_pairs(near_pairs(letters(words), letters(others))) == expected
+
+
 def test_odd_words_and_ties(spark):
     rows = [(None, 9), ("", 9), ("hausa", None), ("hausi", 0), ("hause", 1), ("hause", 2), ("house", 6), ("haute", 6)]
     assert values(group_variants(with_clashing(spark.createDataFrame(rows, "word string, n long")))) == [
