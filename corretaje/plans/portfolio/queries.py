@@ -147,10 +147,11 @@ def revert_portfolio_load(
 ) -> DataFrame:
     """Undo what the files whose name is LIKE a pattern have done to the portfolio, after backing it up.
 
-    Their rows go (DELETE). An agent who is left without a row for a policy year or bond gets that of the latest
-    movement in another file (INSERT); as after a reload, it has no special rate until those are applied again. Rows
-    that took a special rate from the files get the rates and end that they would have without it (RERATE). The feeds
-    stay as they are; `purge_batch` clears those too. Returns the rows that these patterns have changed, with `accion`.
+    Their rows go, also if they were corrected by hand since (DELETE). An agent who is left without a row for a policy
+    year or bond gets that of the latest movement in another file (INSERT); as after a reload, it has no special rate
+    until those are applied again. Rows that took a special rate from the files get the rates and end that they would
+    have without it (RERATE). The feeds stay as they are; `purge_batch` clears those too. Returns the rows that these
+    patterns have changed, with `accion`.
     """
     office, request = BackOffice(spark, data_dir, out_dir), request_name(patterns)
     back_up(office.warehouse, {PORTFOLIO.name: office.portfolio}, run_time.date())
