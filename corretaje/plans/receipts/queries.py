@@ -14,6 +14,7 @@ from corretaje.operators.maintenance import delete_keys
 from corretaje.operators.partitions import partitions_of
 from corretaje.operators.search import Search, search
 from corretaje.plans.receipts import lateness, loading, reprocessing, upserting
+from corretaje.plans.receipts.reprocessing import REPROCESSED
 from corretaje.plans.staging import store
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.schemas import RECEIPTS
@@ -23,7 +24,6 @@ from corretaje.sources.workspace import materialize
 HISTORY = store.RECEIPT_HISTORY
 NOT_VALIDATED = store.RECEIPTS_NOT_VALIDATED
 RELOAD_COUNTS = upserting.RELOAD_COUNTS
-REPROCESSED = "reprocessed_receipts"
 LATE_SCORES = "late_collection_scores"
 LATE_QUALITY = "late_collection_quality"
 

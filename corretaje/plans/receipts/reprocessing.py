@@ -20,6 +20,8 @@ from corretaje.sources.schemas import TIME, TRANSACTIONS, copied
 from corretaje.sources.slots import TRANSACTION_SLOTS
 from corretaje.sources.workspace import materialize
 
+REPROCESSED = "reprocessed_receipts"
+
 INVALID = "INVALID"
 DUPLICATE = "DUPLICATE"
 PROCESSED = "PROCESADO"
@@ -132,6 +134,12 @@ def marked_processed(receipts: DataFrame, settled: DataFrame) -> DataFrame:
     return update_where(flagged, F.col("settled"), {"estadoreg": F.lit(PROCESSED)}).drop("settled")
 
 
+def no_longer_duplicates(duplicates: DataFrame, transactions: DataFrame, is_withdrawn: Column) -> DataFrame:
+    """The receipts that were duplicates only of transactions which are now withdrawn."""
+    rivals = matching(transactions, duplicates, TRANSACTION_KEY).groupBy(*TRANSACTION_KEY)
+    return matching(duplicates, rivals.agg(F.bool_and(is_withdrawn).alias("all_go")).where("all_go"), TRANSACTION_KEY)
+
+
 def outcomes(rematched: DataFrame) -> DataFrame:
     """Each receipt's state, once per assignment of its new transaction."""
     assignment = F.explode_outer(F.when(F.col("estado") == codes.SENT, F.col("assignments")))

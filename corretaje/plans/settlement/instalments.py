@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from corretaje.functions import holds
 from corretaje.operators.edits import update_where
 from corretaje.operators.ordering import greatest_per
+from corretaje.operators.partitions import Layout
 from corretaje.sources.feeds import read_feed
 
+INSTALMENTS = "instalments"
+INSTALMENT_LAYOUT = Layout(["id_cuota"])
+
 # States of an instalment that has not been paid, and of one that the next load is to pick up.
 UNPAID = "PENDIENTE"
 TO_BE_PAID = "PTE_PAGO"

@@ -12,11 +12,12 @@ from corretaje.functions.dates import Month, Months
 from corretaje.operators.edits import delete_where
 from corretaje.operators.joins import flag_matching, not_matching, within_range_of
 from corretaje.operators.maintenance import back_up, delete_keys
-from corretaje.operators.partitions import Layout, Partitions
+from corretaje.operators.partitions import Partitions
 from corretaje.plans.operations.runs import named_pay_run, pay_runs
 from corretaje.plans.settlement import booking, instalments, issuing, reports
 from corretaje.plans.settlement.accounting import ledger_entries
 from corretaje.plans.settlement.auditing import traced_collections
+from corretaje.plans.settlement.instalments import INSTALMENT_LAYOUT, INSTALMENTS
 from corretaje.sources.back_office import BackOffice, of_kind
 from corretaje.sources.catalog import of_months, period_keys, period_parts
 from corretaje.sources.schemas import DOCUMENTS, INVOICE_REGISTER, TIME
@@ -27,7 +28,6 @@ from corretaje.sources.workspace import materialize
 SETTLED = "settled_payments"
 UNSETTLED = "unsettled_payments"
 LEDGER = "accounting_entries"
-INSTALMENTS = "instalments"
 
 _LATE_RUN_CUTOFF = datetime(2024, 2, 8, 17)
 _DUE_BEFORE = date(2024, 2, 1)
@@ -214,6 +214,6 @@ def reload_instalments(
     """Reopen the instalments paid on one day so that they load again. Returns all, with the overdue ones flagged."""
     office = BackOffice(spark, data_dir, out_dir)
     rows = materialize(instalments.reopened(instalments.current_instalments(office.lines), paid_on, due_before))
-    stored = Partitions.of(office.warehouse, INSTALMENTS, Layout(["id_cuota"]))
+    stored = Partitions.of(office.warehouse, INSTALMENTS, INSTALMENT_LAYOUT)
     office.warehouse.publish(*stored.made_equal_to(rows.drop("old_estado", "overdue")))
     return rows.select(*instalments.DETAILS, "old_estado", "estado", "overdue")

@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corretaje.codes import RECEIPT_KEY, TRANSACTION_KEY
+from corretaje.codes import RECEIPT_KEY, TRANSACTION_KEY, UNMATCHED
 from corretaje.defaults import RUN_TIME
 from corretaje.functions import holds
+from corretaje.operators.edits import update_where
 from corretaje.operators.joins import attach, flag_matching, matching, measured_keys, not_matching
 from corretaje.operators.maintenance import delete_rows, is_backup
 from corretaje.operators.ordering import next_within
@@ -23,6 +24,8 @@ from corretaje.operators.partitions import Partitions, partitions_of
 from corretaje.plans.operations.loads import affected, from_files, request_name
 from corretaje.plans.portfolio.withdrawing import DELETE, withdraw_from_portfolio
 from corretaje.plans.rates.history import APPLIED_RATES
+from corretaje.plans.receipts.reprocessing import DUPLICATE, PROCESSED, REPROCESSED, no_longer_duplicates
+from corretaje.plans.settlement.instalments import INSTALMENT_LAYOUT, INSTALMENTS, current_instalments
 from corretaje.plans.staging import store
 from corretaje.plans.staging.archiving import PROCESS, assignments_of
 from corretaje.plans.staging.store import ASSIGNMENTS, CLAIMS, RECEIPT_VERSIONS, RELOAD_NUMBER, history_of
@@ -95,6 +98,10 @@ class Withdrawal:
             self._delete(store.STAGED_FILES, from_files(patterns, "file_name"), "file_name")
             if history_of(RECEIPTS.name) in self._warehouse:
                 self._withdraw_receipts(partitions_of(office, RECEIPTS), is_withdrawn)
+            if REPROCESSED in self._warehouse:
+                self._withdraw_reprocessed(office, is_withdrawn)
+            if INSTALMENTS in self._warehouse:
+                self._withdraw_instalments(office, is_withdrawn)
             if PORTFOLIO.name in self._warehouse:
                 self._withdraw_policies(office, patterns, run_time)
             for table in set(self._warehouse) - set(self.deleted):
@@ -169,6 +176,31 @@ class Withdrawal:
         last = replaced.groupBy(*RECEIPT_KEY).agg(F.max(RELOAD_NUMBER).alias("last"), F.lit(True).alias("is_freed"))
         self._undo_archiving(live, materialize(last), is_withdrawn, F.col(RELOAD_NUMBER) == F.col("last"))
 
+    def _withdraw_reprocessed(self, office: BackOffice, is_withdrawn: Column) -> None:
+        """A receipt that got no transaction because a withdrawn one had its key is unmatched again, for a new try."""
+        duplicates = self._warehouse.read(REPROCESSED).where((F.col("estado") == DUPLICATE) & ~is_withdrawn)
+        live, receipts = partitions_of(office, TRANSACTIONS), partitions_of(office, RECEIPTS)
+        tables = [table for table in (live, store.history_partitions(live)) if table.table in self._warehouse]
+        stored = reduce(DataFrame.union, (table.near(duplicates).rows.drop(PROCESS) for table in tables))
+        waiting = measured_keys(no_longer_duplicates(duplicates, stored, is_withdrawn), ["id"])
+
+        touched = receipts.where(is_withdrawn) | receipts.holding(waiting, ["id"])
+        rows = flag_matching(touched.rows.where(~is_withdrawn), waiting, ["id"], "waits")
+        is_freed = F.col("waits") & (F.col("estadoreg") == PROCESSED)
+        self.changes.append(touched.replaced_by(update_where(rows, is_freed, {"estadoreg": F.lit(UNMATCHED)})))
+        self._note_deleted({RECEIPTS.name: touched.rows.where(is_withdrawn)})
+        self.effects.append(affected(RECEIPTS.name, rows.where(is_freed), is_deleted=False))
+
+    def _withdraw_instalments(self, office: BackOffice, is_withdrawn: Column) -> None:
+        """An instalment that loses its line is again as the last line of another file describes it."""
+        stored, key = Partitions.of(self._warehouse, INSTALMENTS, INSTALMENT_LAYOUT), INSTALMENT_LAYOUT.key
+        self._delete(INSTALMENTS, is_withdrawn)
+        if self.deleted[INSTALMENTS]:
+            lost = measured_keys(stored.rows.where(is_withdrawn), key)
+            returning = materialize(matching(current_instalments(office.lines.where(~is_withdrawn)), lost, key))
+            self.changes.append(stored.appended(returning))
+            self.effects.append(affected(INSTALMENTS, returning, is_deleted=False))
+
     def _withdraw_policies(self, office: BackOffice, patterns: Sequence[str], run_time: datetime) -> None:
         """A row that gets other rates counts as coming back."""
         (changes, rows), goes = withdraw_from_portfolio(office, patterns, run_time), F.col("accion") == DELETE

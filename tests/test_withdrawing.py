@@ -1,6 +1,6 @@
 """A load that is withdrawn leaves the tables as if it had never come."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +8,9 @@ import pytest
 from corretaje.operators import partitions
 from corretaje.plans.operations.queries import lay_out_tables, preview_purge, purge_batch
 from corretaje.plans.portfolio.queries import repair_and_requeue
-from corretaje.plans.receipts.queries import reload_receipts
+from corretaje.plans.receipts.queries import reload_receipts, reprocess_receipts
+from corretaje.plans.settlement.instalments import INSTALMENTS
+from corretaje.plans.settlement.queries import reload_instalments
 from corretaje.plans.staging import queries, withdrawing
 from corretaje.sources.back_office import BackOffice
 from corretaje.sources.warehouse import Warehouse
@@ -90,6 +92,30 @@ def test_a_purge_brings_back_the_receipts_that_only_its_load_had_replaced(spark,
     assert values(published("movimiento_recibos_hist"), "id") == [2, 3]
 
 
+def test_a_purge_gives_the_duplicates_of_its_transactions_another_try(spark, tables, out, published):
+    start, policy_year = date(2024, 1, 1), {"num_poliza": 1, "num_anualidad": 1, "idpais": 116, "activo": 1}
+    unmatched = {"estadoreg": "NO_CARTERA", "num_periodo": 1, "idpais": 116, "fecha_efecto_anualidad": start}
+    receipts = [receipt(number, batchname=file, **unmatched) for number, file in zip((1, 1, 2, 2), "abba")]
+    covers = [{**policy_year, "fecha_efecto": start, "fecha_inicio": start}]
+    folder = tables(movimiento_recibos=receipts, cartera=covers)
+    assert values(reprocess_receipts(spark, folder, out).where("estado = 'DUPLICATE'"), "id") == [1, 3]
+
+    purge_batch(spark, folder, out, patterns=["b"])
+    assert values(published("movimiento_recibos"), "id", "estadoreg") == [(1, "NO_CARTERA"), (4, "PROCESADO")]
+    reprocess_receipts(spark, folder, out, run_time=datetime(2024, 12, 1))
+    assert values(published("cs_salestransaction"), "batchname") == ["a", "a"]
+
+
+def test_a_purge_brings_back_the_instalments_that_its_lines_had_overtaken(spark, tables, out, published):
+    good = in_file("good", *(line("CUOTAS", id_cuota=number, importe=10) for number in (1, 2)))
+    bad = in_file("bad", *(line("CUOTAS", id_cuota=number, importe=99) for number in (2, 3)))
+    folder = tables(lineas_fichero=good + bad)
+    reload_instalments(spark, folder, out)
+    for _ in range(2):
+        purge_batch(spark, folder, out, patterns=["bad"])
+        assert values(published(INSTALMENTS), "id_cuota", "importe") == [(1, 10), (2, 10)]
+
+
 def test_a_revert_closes_the_chains_and_survives_a_stop(spark, data, out, stop_once, tables_holding):
     lines = [
         *in_file("good", sale("between"), sale("last"), VERSION),
