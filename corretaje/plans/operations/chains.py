@@ -127,17 +127,16 @@ def replay(
 
 def summarised(replayed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """One small row per chain, started or not, with all that later events need to know of the earlier ones."""
-    rows = replayed.select(
-        "cadena",
-        "course",
-        _moment().alias("last_moment"),
-        F.when(~F.col("ignored"), F.col("fecha_hora")).alias("fec_modif"),
-        F.col("ignored").cast("bigint").alias("n_ignored"),
+    own = replayed.groupBy("cadena", "course").agg(
+        F.max(_moment()).alias("last_moment"),
+        F.max(F.when(~F.col("ignored"), F.col("fecha_hora"))).alias("fec_modif"),
+        F.count_if("ignored").alias("n_ignored"),
     )
-    if earlier is not None:
-        rows = rows.unionByName(earlier.select(rows.drop("course").columns), allowMissingColumns=True)
+    if earlier is None:
+        return own
+    both = own.unionByName(earlier.select(own.drop("course").columns), allowMissingColumns=True)
     latest = (F.max(name).alias(name) for name in ("course", "last_moment", "fec_modif"))
-    return rows.groupBy("cadena").agg(*latest, F.sum("n_ignored").alias("n_ignored"))
+    return both.groupBy("cadena").agg(*latest, F.sum("n_ignored").alias("n_ignored"))
 
 
 def changing_the_past(events: DataFrame, earlier: DataFrame) -> DataFrame:
