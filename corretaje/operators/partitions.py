@@ -13,6 +13,8 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,11 @@ ROWS_PER_PARTITION = 500_000
 # A month of a table has 4 to 4,096 partitions. A small load that is added to it has one.
 MIN_BITS = 2
 MAX_BITS = 12
+# Rows times columns that one task sorts and writes. In memory a value takes 8 bytes even if null, and a text some more.
+VALUES_PER_TASK = 8_000_000
+
+# Partitions are counted by hash slot. Two that share one are merely written by the same tasks.
+_SLOTS_PER_TASK = 32
 
 
 def _bits_for(n_rows: int) -> int:
@@ -75,6 +82,30 @@ def _bits_of(name: str) -> str | None:
     return name.split("_")[1] if name.count("_") == 2 else None
 
 
+def _tasks_for(n_rows: int, n_columns: int) -> int:
+    """Enough tasks to keep each within its limit, with four standard deviations to spare for dealing rows by hash."""
+    most_rows = VALUES_PER_TASK / n_columns
+    return ceil(n_rows / most_rows * (1 + 4 / sqrt(most_rows)))
+
+
+def _dealt_evenly(rows: DataFrame, counted: DataFrame, partition: Column, tasks: int) -> DataFrame:
+    """The rows in tasks of about equal size, if they are spread over the partitions as the `counted` ones are.
+
+    The partitions are lined up and cut into equal stretches, so a small one mostly stays in one file and a large one
+    is shared by many tasks. Counting them reads the key columns only, where sampling for ranges would read all.
+    """
+    slots = tasks * _SLOTS_PER_TASK
+    slot = F.pmod(F.hash(partition), F.lit(slots))
+    counts = dict(counted.groupBy(slot).count().collect())
+    sizes = [counts.get(index, 0) for index in range(slots)]
+    starts = list(accumulate(sizes, initial=0))
+    size, start = (F.from_json(F.lit(str(numbers)), "array<bigint>")[slot] for numbers in (sizes, starts))
+    # The hash of the whole row also divides the rows of a hot key, and is the same when a task is retried.
+    place = start + F.pmod(F.xxhash64(*rows.drop(PART).columns), F.greatest(size, F.lit(1)))
+    task = (place * tasks / max(starts[-1], 1)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
+
+
 @dataclass(frozen=True)
 class Partitions:
     """Some partitions of a table. Start with `of`, narrow them down, and ask for the change that replaces them.
@@ -131,18 +162,25 @@ class Partitions:
         """The change that puts the edited rows of these partitions in their place."""
         depths = set(map(_bits_of, self.names))
         if self.unpublished is not None or None in depths:
-            return self.laid_out(rows, notes)
+            return self.laid_out(rows, notes, counted=self.rows)
         partition, kept = self.layout.partition(0), sorted({name.rpartition("_")[0] for name in self.names})
         for candidate in map(self.layout.partition, sorted(set(map(len, depths)))):
             partition = F.when(candidate.isin(kept), candidate).otherwise(partition)
-        return self._change(rows, partition, self.names, notes)
+        return self._change(rows, partition, self.names, self.rows, self.rows.count() if self.names else 0, notes)
 
-    def laid_out(self, rows: DataFrame, notes: Sequence[str] = (), min_bits: int = MIN_BITS) -> Change:
-        """Like `replaced_by`, but in partitions that are fitted afresh, which merges those that loads have added."""
-        sizes = self.layout.month_sizes(self.rows)
+    def laid_out(
+        self, rows: DataFrame, notes: Sequence[str] = (), min_bits: int = MIN_BITS, counted: DataFrame | None = None
+    ) -> Change:
+        """Like `replaced_by`, but in partitions that are fitted afresh, which merges those that loads have added.
+
+        They are fitted to the rows, or to `counted`: much the same rows, which are cheaper to read.
+        """
+        counted = rows if counted is None else counted
+        sizes = self.layout.month_sizes(counted)
         # Small months fill so few bytes that Spark would have one task write all their files, one after the other.
-        tasks = len(sizes) if len(sizes) > 1 and max(sizes.values()) < ROWS_PER_PARTITION else None
-        return self._change(rows, self.layout.fitted_to(sizes, min_bits), self.names, notes, tasks)
+        tasks = len(sizes) if len(sizes) > 1 and max(sizes.values()) < ROWS_PER_PARTITION else 1
+        partition = self.layout.fitted_to(sizes, min_bits)
+        return self._change(rows, partition, self.names, counted, sum(sizes.values()), notes, tasks)
 
     def compacted(self, min_share: float = 0) -> list[Change]:
         """The changes that merge or split the loose partitions: those that loads have added, or that no longer fit.
@@ -182,8 +220,9 @@ class Partitions:
     def appended(self, rows: DataFrame) -> Change:
         """The change that adds rows. For an unpublished table, it must go with one that replaces the rest."""
         is_first = self.table not in self.warehouse and self.unpublished is None
-        partition = self.layout.fitted_to(self.layout.month_sizes(rows), MIN_BITS if is_first else 0)
-        return self._change(rows, partition, frozenset())
+        sizes = self.layout.month_sizes(rows)
+        partition = self.layout.fitted_to(sizes, MIN_BITS if is_first else 0)
+        return self._change(rows, partition, frozenset(), rows, sum(sizes.values()))
 
     def extended(self, rows: DataFrame, required: Sequence[str] = ()) -> list[Change]:
         """The changes that add rows and leave all others as they are."""
@@ -218,14 +257,21 @@ class Partitions:
         rows: DataFrame,
         partition: Column,
         dropped: frozenset[str],
+        counted: DataFrame,
+        n_counted: int,
         notes: Sequence[str] = (),
-        tasks: int | None = None,
+        min_tasks: int = 1,
     ) -> Change:
         if (stored := self._no_rows) is not None:
             rows = constrained_like(rows.select(*stored.columns, *notes), stored)
         named = rows.withColumn(PART, F.concat(partition, F.lit(f"_{unique_name()}")))
-        # Rebalancing gathers a partition in one file, and still splits that of a hot key over many tasks.
-        placed = named.repartition(tasks, PART) if tasks else named.hint("rebalance", PART)
+        # A task sorts all that it writes. Rebalancing sizes it by compressed bytes, which for a wide row of mostly
+        # nulls are a twentieth of its memory, so that is left to changes which one task could hold whole.
+        tasks = _tasks_for(n_counted, len(named.columns))
+        if tasks > 1:
+            placed = _dealt_evenly(named, counted, partition, max(tasks, min_tasks))
+        else:
+            placed = named.repartition(min_tasks, PART) if min_tasks > 1 else named.hint("rebalance", PART)
         return dataclasses.replace(replace_parts(self.table, placed, F.col(PART), dropped), notes=notes)
 
 

@@ -93,3 +93,12 @@ def bag(rows: DataFrame) -> Counter:
 def rows_written(out: str, *tables: str) -> int:
     """All rows that were ever written for some tables of an output folder, replaced ones included."""
     return sum(pq.read_metadata(file).num_rows for table in tables for file in Path(out, table).rglob("*.parquet"))
+
+
+def most_values_in_a_task(out: str, table: str) -> int:
+    """The most rows times columns that one task ever wrote for a table. A file is named after its task."""
+    by_task = Counter()
+    for file in Path(out, table).rglob("*.parquet"):
+        write, task = file.parents[1], file.name.split("-")[1]
+        by_task[write, task] += pq.read_metadata(file).num_rows * len(pq.read_schema(file))
+    return max(by_task.values())

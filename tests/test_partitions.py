@@ -15,7 +15,7 @@ from corretaje.plans.receipts.queries import RELOAD_COUNTS, hold_collected_befor
 from corretaje.plans.staging.queries import archive_receipt_versions
 from corretaje.sources.schemas import Table
 from corretaje.sources.warehouse import Warehouse, append
-from tests.building import bag, line, receipt, rows_written, values
+from tests.building import bag, line, most_values_in_a_task, receipt, rows_written, values
 
 
 @pytest.fixture(autouse=True)
@@ -84,6 +84,32 @@ def test_only_the_keys_that_differ_are_written(spark, numbers, out):
     assert rows_written(out, "numbers") < 250
 
 
+@pytest.mark.parametrize("key", ["id", "7L", "CAST(NULL AS bigint)"], ids=["distinct", "hot", "null"])
+def test_no_task_writes_more_than_its_share_of_a_large_change(spark, numbers, out, monkeypatch, key):
+    monkeypatch.setattr(partitions, "VALUES_PER_TASK", 200)
+    rows = dated(spark, 0, 600, date(2024, 1, 5)).selectExpr(f"{key} AS id", "day", "id AS serial")
+    for change in [
+        lambda table: table.starting_from(lambda: rows.where("serial < 300")).deleted(F.col("serial") == 0),
+        lambda table: table.appended(rows.where("serial >= 300")),
+        lambda table: table.deleted(F.col("serial") % 10 == 0),
+    ]:
+        table = numbers()
+        table.warehouse.publish(change(table))
+        assert most_values_in_a_task(out, "numbers") <= 200
+    staying = rows.where("serial % 10 != 0")
+    assert bag(numbers().rows) == bag(staying)
+    assert bag(numbers().near(spark.range(7, 8)).rows.where("id = 7")) == bag(staying.where("id = 7"))
+
+
+def test_a_table_that_is_laid_out_anew_gets_the_tasks_of_its_new_size(spark, numbers, out, monkeypatch):
+    monkeypatch.setattr(partitions, "VALUES_PER_TASK", 200)
+    for size in (100, 1000):
+        table, rows = numbers(), dated(spark, 0, size, date(2024, 1, 5))
+        table.warehouse.publish(table.laid_out(rows))
+        assert most_values_in_a_task(out, "numbers") <= 200
+        assert bag(numbers().rows) == bag(rows)
+
+
 def test_an_update_is_held_to_the_required_columns(spark, numbers):
     declared = Table("numbers", {"id": "bigint", "day": "date"}, required=("day",))
     create_table(numbers().warehouse, declared, dated(spark, 0, 5, date(2024, 1, 5)))

@@ -2,6 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
+from corretaje.operators import partitions
 from corretaje.operators.partitions import MIN_BITS, TABLE_LAYOUTS
 from corretaje.plans.operations.queries import purge_batch
 from corretaje.plans.staging import queries
@@ -10,7 +11,7 @@ from corretaje.plans.staging.tables import STAGED_ASSIGNMENTS, STAGED_TRANSACTIO
 from corretaje.sources.back_office import BackOffice, of_kind
 from corretaje.sources.schemas import TRANSACTIONS
 from corretaje.sources.warehouse import Warehouse
-from tests.building import line, rows_written, sale, stored, transaction_key, values
+from tests.building import line, most_values_in_a_task, rows_written, sale, stored, transaction_key, values
 
 
 def test_every_line_is_either_typed_or_quarantined(spark, scrambled, out):
@@ -168,6 +169,16 @@ def test_what_is_written_follows_the_load_and_not_the_history(spark, history_wit
     assert rows_written(out, *facts) - sum(written) == 29
 
 
+def test_a_large_feed_is_written_by_more_tasks_and_not_by_larger_ones(spark, history_with, out, published, monkeypatch):
+    monkeypatch.setattr(partitions, "VALUES_PER_TASK", 5000)
+    outcomes = queries.stage_feed(spark, history_with(*(sale(f"1-{n}") for n in range(400))), out)
+    assert values(outcomes, "id", "replaces", "stageseq") == [(n, n <= 10, 30 + n) for n in range(1, 401)]
+    for table in (STAGED_TRANSACTIONS, STAGED_ASSIGNMENTS):
+        assert most_values_in_a_task(out, table.name) <= 5000
+        assert values(published(table.name), "line_id") == list(range(1, 401))
+        assert published(table.name).dtypes == list(table.types.items())
+
+
 def test_loads_purges_and_reloads_in_one_folder_leave_no_double_and_no_orphan(spark, history_with, out, published):
     early = {**sale("off"), "createdate": datetime(2023, 1, 1)}
     second_file = [{**sent, "batchname": "load 2"} for sent in (sale("b"), sale(""))]
